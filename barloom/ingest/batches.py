@@ -42,7 +42,7 @@ def commit_accepted(
     )
     copy = ["delivery_id", *SERIES]
     winning_bars = lookup_join(bars, winners.select(copy), copy, "left_semi")
-    store.commit(winning_bars, winners, {logs.VERDICTS: verdicts, **(other_logs or {})})
+    store.replace_series(winning_bars, winners, {logs.VERDICTS: verdicts, **(other_logs or {})})
 
 
 def merge_increments(store: BarStore, batches: DataFrame) -> None:
@@ -66,4 +66,4 @@ def merge_increments(store: BarStore, batches: DataFrame) -> None:
     with store.staging() as staging:
         merged = written(merged, f"{staging}/merged")
         spans = merged.groupBy(SERIES).agg(*span(), F.max("delivery_id").alias("delivery_id"))
-        store.commit(merged, spans, {logs.REFUSED_INCREMENTS: refused})
+        store.replace_series(merged, spans, {logs.REFUSED_INCREMENTS: refused})

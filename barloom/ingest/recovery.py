@@ -42,6 +42,6 @@ def recover(store: BarStore) -> DataFrame:
 
     survivors = lookup_join(stored, kept.where("copies > 1").select(copy), copy, "left_semi")
     with store.staging() as staging:
-        version = store.write_series(written(survivors, f"{staging}/survivors"))
-    store.catalog_table.replace(kept.select(*SERIES, *SPAN, "delivery_id"), version=version)
+        survivors = written(survivors, f"{staging}/survivors")
+        store.commit(survivors, kept.select(*SERIES, *SPAN, "delivery_id"))
     return kept.select(*SERIES, "rows_found", *SPAN, repaired.alias("repaired"))

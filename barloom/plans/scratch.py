@@ -2,13 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Spark's default, INT96, carries no statistics, so time filters could not skip row groups.
-MICROSECOND_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+from barloom.plans.session import MICROSECOND_TIMESTAMPS, session_settings
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -42,19 +39,3 @@ def written(table: DataFrame, path: str, folders: list[str] | None = None) -> Da
     with session_settings(table.sparkSession, MICROSECOND_TIMESTAMPS):
         table.write.parquet(path, partitionBy=folders)
     return table.sparkSession.read.schema(table.schema).parquet(path)
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings that have no reader or writer option, then restore the caller's."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -18,6 +18,7 @@ from barloom import model
 from barloom.model import BAR_COLUMNS, BAR_TYPE, SERIES, SPAN
 from barloom.operators import filters
 from barloom.operators.catalog import series_spans, upsert_spans
+from barloom.plans.session import MICROSECOND_TIMESTAMPS, run_together, session_settings
 from barloom.sources import files
 from barloom.store.partitions import read_partitions, write_partitions
 from barloom.store.snapshots import SnapshotTable
@@ -134,29 +135,35 @@ class BarStore:
     def import_bars(self, bars: DataFrame) -> None:
         """Store a table of bars unchecked, each of its series replacing any held copy."""
         no_delivery = F.lit(None).cast("bigint")
-        self.commit(
+        self.replace_series(
             bars.withColumn("delivery_id", no_delivery),
             series_spans(bars).withColumn("delivery_id", no_delivery),
         )
 
-    def commit(
+    def replace_series(
         self, bars: DataFrame, spans: DataFrame, logs: Mapping[str, DataFrame] | None = None
     ) -> None:
-        """Replace the series in ``bars`` whole, then publish their ``spans`` and the logs together.
-
-        A job that stops before the second step leaves the old catalog in force, so running it
-        again reaches the same verdicts and writes the same series.
-        """
-        version = self.write_series(bars)
+        """Commit the series in ``bars``, with their ``spans`` in place of the catalog's."""
         catalog = upsert_spans(self.catalog(), spans.select(*SERIES, *SPAN, "delivery_id"))
-        self.catalog_table.replace(catalog, logs, version)
+        self.commit(bars, catalog, logs)
 
-    def write_series(self, bars: DataFrame) -> int:
-        """The first step of a commit. Returns the catalog version that must describe the bars."""
+    def commit(
+        self, bars: DataFrame, catalog: DataFrame, logs: Mapping[str, DataFrame] | None = None
+    ) -> None:
+        """Replace the series in ``bars`` whole, then publish ``catalog`` and the logs in one step.
+
+        A job that stops before that step leaves the old catalog in force, so running it again
+        reaches the same verdicts and writes the same series.
+        """
         version = self.catalog_table.reserve_version()
         stored = bars.selectExpr(*BAR_COLUMNS, "delivery_id", f"{version}L AS version")
-        write_partitions(stored, self.bars_path, SERIES, ["ts"])
-        return version
+        with session_settings(self.spark, MICROSECOND_TIMESTAMPS):
+            run_together(
+                self.spark,
+                lambda: write_partitions(stored, self.bars_path, SERIES, ["ts"]),
+                lambda: self.catalog_table.write(version, catalog, logs),
+            )
+        self.catalog_table.publish(version)
 
     def _scan(self, pattern: str = "") -> DataFrame:
         bars = read_partitions(self.spark, self.bars_path, _STORED_BAR_SCHEMA, pattern)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from barloom.plans.scratch import MICROSECOND_TIMESTAMPS, session_settings
+from barloom.plans.session import MICROSECOND_TIMESTAMPS, session_settings
 from barloom.sources.tables import empty_table
 from barloom.sources import files
 

@@ -1,10 +1,11 @@
 """Tables that are replaced whole, such as the catalog and the splits."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.plans.scratch import MICROSECOND_TIMESTAMPS, session_settings
+from barloom.plans.session import MICROSECOND_TIMESTAMPS, run_together, session_settings
 from barloom.sources.tables import empty_table
 from barloom.sources import files
 
@@ -58,18 +59,24 @@ class SnapshotTable:
         files.create_marker(self.spark, f"{self._folder(version)}/_RESERVED")
         return version
 
-    def replace(
-        self,
-        rows: DataFrame,
-        logs: Mapping[str, DataFrame] | None = None,
-        version: int | None = None,
-    ) -> None:
-        """Publish ``rows`` and their logs, as a new version or as one reserved earlier."""
-        folder = self._folder(version or self.reserve_version())
-        for name, table in {**(logs or {}), "rows": rows}.items():
-            with session_settings(table.sparkSession, MICROSECOND_TIMESTAMPS):
-                table.write.parquet(f"{folder}/{name}", compression="zstd")
-        files.create_marker(self.spark, f"{folder}/{_MARKER}")
+    def write(self, version: int, rows: DataFrame, logs: Mapping[str, DataFrame] | None = None) -> None:
+        """Write the rows and logs of a reserved version, which stays invisible for now."""
+        writers = [
+            partial(table.write.parquet, f"{self._folder(version)}/{name}", compression="zstd")
+            for name, table in {"rows": rows, **(logs or {})}.items()
+        ]
+        with session_settings(rows.sparkSession, MICROSECOND_TIMESTAMPS):
+            run_together(self.spark, *writers)
+
+    def publish(self, version: int) -> None:
+        """Make a written version the current one."""
+        files.create_marker(self.spark, f"{self._folder(version)}/{_MARKER}")
+
+    def replace(self, rows: DataFrame, logs: Mapping[str, DataFrame] | None = None) -> None:
+        """Reserve, write and publish a new version."""
+        version = self.reserve_version()
+        self.write(version, rows, logs)
+        self.publish(version)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version:010d}"

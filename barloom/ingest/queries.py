@@ -17,8 +17,7 @@ from barloom.operators.catalog import series_spans
 from barloom.operators.listings import compare_listings
 from barloom.sources.listings import parse_listings
 from barloom.sources.tables import read_table
-from barloom.store.bar_store import BarStore
-from barloom.store.queries import scratch_store
+from barloom.store.bar_store import BarStore, scratch_store
 
 
 def ingest_bar_archives(spark: SparkSession, data_dir: str) -> DataFrame:

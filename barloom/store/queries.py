@@ -7,17 +7,8 @@ from pyspark.sql import functions as F
 
 from barloom.model import SERIES, SPAN
 from barloom.operators.catalog import series_spans
-from barloom.plans.scratch import scratch_path
 from barloom.sources.tables import read_table
-from barloom.store.bar_store import BarStore
-
-
-def scratch_store(spark: SparkSession, bars: DataFrame | None = None) -> BarStore:
-    """A new store under ``spark.checkpoint.dir``, empty or holding ``bars``."""
-    store = BarStore(spark, scratch_path(spark, "store"))
-    if bars is not None:
-        store.import_bars(bars)
-    return store
+from barloom.store.bar_store import scratch_store
 
 
 def build_bar_store(spark: SparkSession, data_dir: str) -> DataFrame:

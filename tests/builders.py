@@ -1,7 +1,9 @@
 """Small inputs for tests. Every ticker, name and price here is made up."""
 
 import io
+import math
 import zipfile
+from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
@@ -101,3 +103,25 @@ def rows(table: DataFrame, *columns: str) -> list:
     arrow = table.select(*columns).orderBy(*columns).toArrow()
     values = [column.to_pylist() for column in arrow.columns]
     return values[0] if len(columns) == 1 else list(zip(*values))
+
+
+def metafile_lines(spark: SparkSession, kind: str, served: list[tuple]) -> DataFrame:
+    """Metafile lines of one kind from ``(asset_type, served_on, member, line)`` tuples."""
+    return spark.createDataFrame(
+        [
+            (line_id, asset_type, kind, day(served_on), member, line)
+            for line_id, (asset_type, served_on, member, line) in enumerate(served)
+        ],
+        "line_id bigint, asset_type string, kind string, served_on date, member string, line string",
+    )
+
+
+def returns_table(spark: SparkSession, returns: Mapping[str, Iterable[float]]) -> DataFrame:
+    """Daily returns by ticker on consecutive days from 2024-01-01; a NaN is a day without one."""
+    made = [
+        (ticker, day("2024-01-01") + timedelta(days=offset), float(value))
+        for ticker, values in returns.items()
+        for offset, value in enumerate(values)
+        if not math.isnan(value)
+    ]
+    return spark.createDataFrame(made, "ticker string, day date, daily_return double")

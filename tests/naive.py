@@ -1,4 +1,4 @@
-"""The filing rules in plain Python, one delivery at a time, to hold the Spark jobs against."""
+"""Plain single-machine Python, one delivery or series at a time, to hold the Spark jobs against."""
 
 import io
 import re
@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
+import pandas as pd
 import pyarrow.parquet as pq
 
 from barloom.model import BAR_TYPE, RESTATED_ADJUSTMENTS, SERIES, VALUES
@@ -23,6 +24,12 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def series_closes(data_dir: str) -> dict[tuple, pd.Series]:
+    """Each series' highest positive close per instant, in time order."""
+    bars = pq.read_table(f"{data_dir}/bars.parquet").to_pandas().query("close > 0")
+    return {key: series.groupby("ts").close.max() for key, series in bars.groupby(SERIES)}
+
+
 def by_series(bars: list[dict]) -> dict[tuple, list[dict]]:
     series = defaultdict(list)
     for bar in bars:

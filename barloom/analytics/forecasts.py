@@ -57,7 +57,7 @@ def range_forecasts(bars: DataFrame, train_before: date) -> DataFrame:
         .agg(F.expr("max(ln(high / low)) AS actual"))
         .withColumn("label", F.log("actual"))
     )
-    in_order = Window.partitionBy(*key).orderBy("day")
+    in_order = Window.partitionBy(*reversed(key)).orderBy("day")
     features = {f"mean_{days}": F.avg("label").over(_last(in_order, days)) for days in _RANGE_HORIZONS}
     baseline = F.avg("actual").over(_last(in_order, _BASELINE_DAYS))
     described = ranges.withColumns({**features, "baseline": baseline, "number": F.row_number().over(in_order)})

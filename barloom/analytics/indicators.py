@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.model import SERIES
@@ -16,19 +16,32 @@ _LOG_DOUBLE_RANGE = 746
 
 
 def rolling_stats(bars: DataFrame, band: int = 20, year: int = 252) -> DataFrame:
-    """Per daily series: mean and deviation of the last ``band`` closes, extremes of the last ``year``."""
+    """Mean and deviation of each daily series' last ``band`` closes; extremes of the last ``year``.
+
+    Spark goes through a sliding frame anew for every row. So the long extremes are not a frame of
+    their own, but are picked from the short frames that tile the long one.
+    """
+    if year <= band:
+        raise ValueError("the year must be longer than the band")
     key = ["asset_type", "adjustment", "ticker"]
-    in_order = Window.partitionBy(*key).orderBy("day")
-    short, long = in_order.rowsBetween(1 - band, 0), in_order.rowsBetween(1 - year, 0)
-    is_full = F.row_number().over(in_order) >= band
-    return daily_closes(bars.where("timeframe = '1day'"), key).select(
+    in_order = Window.partitionBy(*reversed(key)).orderBy("day")
+    short = in_order.rowsBetween(1 - band, 0)
+    is_full = F.count("*").over(short) == band
+    bands = daily_closes(bars.where("timeframe = '1day'"), key).select(
         "*",
         F.when(is_full, F.avg("close").over(short)).alias(f"mean_{band}"),
         F.when(is_full, F.stddev_samp("close").over(short)).alias(f"std_{band}"),
-        F.max("close").over(long).alias(f"high_{year}"),
-        F.min("close").over(long).alias(f"low_{year}"),
+        F.max("close").over(short).alias("high"),
+        F.min("close").over(short).alias("low"),
     )
 
+    def tiles(name: str) -> list[Column]:
+        offsets = (*range(band, year - band, band), year - band)
+        return [F.col(name), *(F.lag(name, offset).over(in_order) for offset in offsets)]
+
+    extremes = {f"high_{year}": F.greatest(*tiles("high")), f"low_{year}": F.least(*tiles("low"))}
+    return bands.withColumns(extremes).drop("high", "low")
+
 
 def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """A fast and a slow exponential average of every series, and the ``signal`` average of their gap.

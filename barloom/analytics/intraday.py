@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barloom.analytics.kmeans import with_clusters
 from barloom.functions.aggregates import latest
 from barloom.functions.clock import SESSION_CLOSE, SESSION_OPEN, bucket_start, market_day, second_of_day
-from barloom.model import EQUITY_TYPES, SERIES, TIMEFRAME_SECONDS
+from barloom.model import EQUITY_TYPES, SERIES, TICKER_FIRST, TIMEFRAME_SECONDS
 from barloom.operators.filters import session_minutes
 
 _HALF_HOUR = TIMEFRAME_SECONDS["30min"]
@@ -21,7 +21,7 @@ def running_vwap(bars: DataFrame) -> DataFrame:
         .groupBy(*SERIES, "ts")
         .agg(F.sum("volume").alias("volume"), F.expr("sum((high + low + close) / 3 * volume) AS value"))
     )
-    so_far = Window.partitionBy(*SERIES, "day").orderBy("ts")
+    so_far = Window.partitionBy(*TICKER_FIRST, "day").orderBy("ts")
     volume = F.sum("volume").over(so_far)
     return instants.withColumn("day", market_day()).select(
         *SERIES, "ts", volume.alias("cumulative_volume"), (F.sum("value").over(so_far) / volume).alias("vwap")
@@ -36,7 +36,7 @@ def daily_realized_volatility(bars: DataFrame) -> DataFrame:
         .agg(latest("close").alias("price"))
         .withColumn("day", market_day("start"))
     )
-    previous = F.lag("price").over(Window.partitionBy(*SERIES, "day").orderBy("start"))
+    previous = F.lag("price").over(Window.partitionBy(*TICKER_FIRST, "day").orderBy("start"))
     return (
         prices.withColumn("move", F.log(F.col("price") / previous))
         .where("move IS NOT NULL")
@@ -54,7 +54,7 @@ def volume_profiles(bars: DataFrame) -> DataFrame:
         .groupBy(*SERIES, market_day().alias("day"), slot.alias("slot"))
         .agg(F.sum("volume").alias("volume"))
     )
-    share = F.col("volume") / F.sum("volume").over(Window.partitionBy(*SERIES, "day"))
+    share = F.col("volume") / F.sum("volume").over(Window.partitionBy(*TICKER_FIRST, "day"))
     slots = (
         cells.withColumn("share", share)
         .groupBy(*SERIES, "slot")

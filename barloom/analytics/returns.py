@@ -11,6 +11,7 @@ from barloom.operators.adjust import dividend_days, split_days
 from barloom.operators.closes import bar_returns, daily_closes, instant_closes, with_events
 from barloom.operators.filters import unadjusted_equities
 from barloom.plans.blocks import BLOCK, across_blocks, with_block, within_block
+from barloom.plans.scratch import materialize
 
 _QUANTILE_ACCURACY = 5000
 
@@ -46,7 +47,7 @@ def worst_drawdowns(bars: DataFrame) -> DataFrame:
     A block learns the peak it starts from through the highs of the blocks before it. It then reports
     its own worst trough and when it stood at a peak, and those reports settle the series.
     """
-    closes = with_block(instant_closes(bars))
+    closes = materialize(_records(with_block(instant_closes(bars))))
     # Of two equal closes the earlier is the greater, so a peak keeps the instant it was first set.
     high = F.struct("close", (-F.unix_micros("ts")).alias("age"))
     blocks_before = across_blocks().rowsBetween(Window.unboundedPreceding, -1)
@@ -100,3 +101,17 @@ def return_quantiles(bars: DataFrame, percents: Sequence[int] = (1, 5, 50, 95, 9
     by_percent = F.map_from_arrays(F.lit(list(percents)), "values")
     quantiles = pools.select("*", F.explode(by_percent).alias("percent", "value"))
     return quantiles.select(*BAR_TYPE, "year", "percent", "returns", "value")
+
+
+def _records(closes: DataFrame) -> DataFrame:
+    """The closes at their block's high so far, its low so far or its deepest fall so far.
+
+    Whatever peak a block inherits, no other close can be a peak, the worst trough or a recovery.
+    """
+    so_far = within_block().rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        closes.withColumns({"high": F.max("close").over(so_far), "low": F.min("close").over(so_far)})
+        .withColumn("deepest", F.min(F.expr("close / high")).over(so_far))
+        .where("close IN (high, low) OR close / high = deepest")
+        .select(closes.columns)
+    )

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from barloom import model
 from barloom.model import SERIES, SPAN
 from barloom.plans.scratch import materialize
-from barloom.sources.tables import empty_table
 
 HELD_SPAN = [f"held_{name}" for name in SPAN]
 IS_CONFLICT = "status IN ('conflict_start', 'conflict_end')"
@@ -31,10 +30,15 @@ def span_status() -> Column:
     )
 
 
+def against_catalog(spans: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add to arriving spans the catalog's span of the same series, and their ``status``."""
+    held = catalog.select(*SERIES, *SPAN).toDF(*SERIES, *HELD_SPAN)
+    return spans.join(held, SERIES, "left").withColumn("status", span_status())
+
+
 def preview_batches(spans: DataFrame, catalog: DataFrame) -> DataFrame:
     """Weigh each ``batch_id``'s spans against the catalog alone, as if it were filed next."""
-    held = catalog.select(*SERIES, *SPAN).toDF(*SERIES, *HELD_SPAN)
-    weighed = materialize(spans.join(held, SERIES, "left").withColumn("status", span_status()))
+    weighed = materialize(against_catalog(spans, catalog))
     batches = weighed.groupBy("batch_id").agg(F.expr(f"NOT any({IS_CONFLICT}) AS batch_accepted"))
     return weighed.join(batches, "batch_id").select(
         "batch_id", *SERIES, *SPAN, *HELD_SPAN, "status", "batch_accepted"
@@ -49,25 +53,23 @@ def admit(copies: DataFrame, catalog: DataFrame, on_conflict: str = "refuse") ->
     ``on_conflict="replace"`` every delivery is.
     """
     model.require_one_of(on_conflict, CONFLICT_POLICIES, "on_conflict")
-    held = catalog.select(*SERIES, *SPAN).join(copies, SERIES, "left_semi")
-    # A held span has no position, and so comes before every arriving copy of its series.
-    history = materialize(copies.unionByName(held, allowMissingColumns=True))
-    refused = empty_table(copies.sparkSession, "delivery_id bigint")
-    if on_conflict == "refuse":
-        refused = _refused_deliveries(history, refused)
-
-    last_accepted = _over_earlier(F.last(F.when(F.col("accepted"), F.struct(*SPAN)), True))
-    return (
-        _with_accepted(history, refused)
-        .withColumn("held", last_accepted)
-        .where("delivery_id IS NOT NULL")
-        .selectExpr(*copies.columns, *(f"held.{name} AS held_{name}" for name in SPAN), "accepted")
-        .withColumn("status", span_status())
-    )
+    copies = against_catalog(copies, catalog)
+    if on_conflict == "replace":
+        judged = copies.withColumn("accepted", F.lit(True))
+    else:
+        copies = materialize(copies)
+        judged = _with_accepted(copies, _refused_deliveries(copies))
+
+    def at_its_turn(name: str) -> Column:
+        last_accepted = _over_earlier(f"last(if(accepted, {name}, NULL), true)")
+        return F.coalesce(last_accepted, f"held_{name}")
+
+    judged = judged.withColumns({f"held_{name}": at_its_turn(name) for name in SPAN})
+    return materialize(judged.withColumn("status", span_status()))
 
 
-def _refused_deliveries(history: DataFrame, refused: DataFrame) -> DataFrame:
-    """Find the refusals for all deliveries at once, starting from none.
+def _refused_deliveries(copies: DataFrame) -> DataFrame:
+    """Find the refusals of all deliveries at once, starting from the conflicts with the catalog.
 
     A verdict depends on the verdicts before it. Suppose that too few deliveries are refused: too
     many copies then stand, and they refuse too many deliveries. Those in turn leave too few copies
@@ -76,24 +78,25 @@ def _refused_deliveries(history: DataFrame, refused: DataFrame) -> DataFrame:
     that hinge on each other, however many deliveries there are.
     """
     clashes = (
-        (_over_earlier(F.expr("min(if(accepted, first_ts, NULL))")) != F.col("first_ts"))
-        | (_over_earlier(F.expr("max(if(accepted, first_ts, NULL))")) != F.col("first_ts"))
-        | (_over_earlier(F.expr("max(if(accepted, last_ts, NULL))")) > F.col("last_ts"))
+        F.expr(IS_CONFLICT)
+        | (_over_earlier("min(if(accepted, first_ts, NULL))") != F.col("first_ts"))
+        | (_over_earlier("max(if(accepted, first_ts, NULL))") != F.col("first_ts"))
+        | (_over_earlier("max(if(accepted, last_ts, NULL))") > F.col("last_ts"))
     )
-    size, previous_size = 0, None
+    refused = copies.where(IS_CONFLICT).select("delivery_id").distinct()
+    size, previous_size = refused.count(), None
     while size != previous_size:
-        judged = _with_accepted(history, refused).withColumn("clashes", clashes)
+        judged = _with_accepted(copies, refused).withColumn("clashes", clashes)
         refused = materialize(judged.where("clashes").select("delivery_id").distinct())
         size, previous_size = refused.count(), size
     return refused
 
 
-def _with_accepted(history: DataFrame, refused: DataFrame) -> DataFrame:
-    accepted = history.join(refused, "delivery_id", "left_anti").withColumn("accepted", F.lit(True))
-    others = history.join(refused, "delivery_id", "left_semi").withColumn("accepted", F.lit(False))
-    return accepted.unionByName(others)
+def _with_accepted(copies: DataFrame, refused: DataFrame) -> DataFrame:
+    marked = copies.join(refused.withColumn("accepted", F.lit(False)), "delivery_id", "left")
+    return marked.fillna(True, ["accepted"])
 
 
-def _over_earlier(aggregate: Column) -> Column:
-    in_order = Window.partitionBy(*SERIES).orderBy(F.asc_nulls_first("position"))
-    return aggregate.over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+def _over_earlier(aggregate: str) -> Column:
+    in_order = Window.partitionBy(*SERIES).orderBy("position")
+    return F.expr(aggregate).over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -57,7 +57,6 @@ def file_archives(
         faulty = copies.where("unreadable OR damaged")
         sound = copies.where("rows > 0").join(faulty, "delivery_id", "left_anti")
         verdicts = admit(sound.select(*_DELIVERY, *SERIES, *SPAN), store.catalog(), on_conflict)
-        verdicts = materialize(verdicts)
         outcomes = materialize(_outcomes(inspected, verdicts))
 
         reached = F.lit(True)

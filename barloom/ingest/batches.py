@@ -11,7 +11,7 @@ from barloom.ingest.admission import admit
 from barloom.model import RAW_ADJUSTMENTS, SERIES, SPAN
 from barloom.operators.catalog import series_spans
 from barloom.plans.joins import lookup_join
-from barloom.plans.scratch import materialize, written
+from barloom.plans.scratch import written
 from barloom.store.bar_store import BarStore
 
 
@@ -23,7 +23,7 @@ def file_batches(store: BarStore, batches: DataFrame, on_conflict: str = "refuse
     """
     bars = batches.withColumnRenamed("batch_id", "delivery_id")
     copies = series_spans(bars, "delivery_id").withColumn("position", F.col("delivery_id"))
-    verdicts = materialize(admit(materialize(copies), store.catalog(), on_conflict))
+    verdicts = admit(copies, store.catalog(), on_conflict)
     commit_accepted(store, bars, verdicts)
     return verdicts
 

@@ -15,6 +15,7 @@ from barloom.model import BAR_COLUMNS, SERIES, SPAN
 from barloom.operators.bundles import Bundle
 from barloom.operators.catalog import series_spans
 from barloom.operators.listings import compare_listings
+from barloom.plans.scratch import materialize
 from barloom.sources.listings import parse_listings
 from barloom.sources.tables import read_table
 from barloom.store.bar_store import BarStore, scratch_store
@@ -151,7 +152,7 @@ def load_bare_metafiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what the newly served listings would add, drop, delist or rename, without storing them."""
     held = read_table(spark, data_dir, "listings")
-    parsed = parse_listings(read_table(spark, data_dir, "listing_lines"))
+    parsed = materialize(parse_listings(read_table(spark, data_dir, "listing_lines")))
     served = side_tables.apply_snapshots(held, parsed, side_tables.judge_snapshots(parsed))
     return compare_listings(held, served)
 

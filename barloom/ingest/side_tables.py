@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from barloom import model
 from barloom.errors import DamagedPayloadError
 from barloom.ingest import logs
-from barloom.plans.joins import lookup_join
 from barloom.plans.scratch import materialize
 from barloom.sources import metafiles
 from barloom.sources.listings import parse_listings, read_listing
@@ -43,9 +42,11 @@ def judge_snapshots(parsed: DataFrame) -> DataFrame:
 def apply_snapshots(held: DataFrame, parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The table ``held`` with each loaded snapshot's records in place of its asset type's rows."""
     loaded = verdicts.where("status = 'loaded'").select(_SNAPSHOT)
-    arriving = lookup_join(parsed, loaded, _SNAPSHOT, "left_semi").where("state = 'record'")
-    kept = lookup_join(held, loaded.drop("served_on"), ["asset_type"], "left_anti")
-    return kept.unionByName(arriving.select(held.columns))
+    # At most one snapshot is loaded for each of the few asset types, so this side may be broadcast.
+    loaded = F.broadcast(loaded)
+    arriving = parsed.where("state = 'record'").join(loaded, _SNAPSHOT, "left_semi")
+    kept = held.join(loaded, "asset_type", "left_anti")
+    return arriving.select(held.columns).unionByName(kept)
 
 
 def load_events(store: BarStore, lines: DataFrame, kind: str) -> DataFrame:
@@ -109,6 +110,7 @@ def load_listing_file(store: BarStore, path: str, asset_type: str) -> int:
 
 def _load(store: BarStore, name: str, parsed: DataFrame) -> DataFrame:
     table = store.side_table(name)
+    parsed = materialize(parsed)
     verdicts = materialize(judge_snapshots(parsed))
     # A refusal must not turn a table that was never stored into an empty one.
     if table.exists() or not verdicts.where("status = 'loaded'").isEmpty():

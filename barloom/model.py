@@ -4,6 +4,8 @@ from collections.abc import Collection
 
 BAR_TYPE = ["asset_type", "adjustment", "timeframe"]
 SERIES = [*BAR_TYPE, "ticker"]
+# The same key for sorts and windows, which run faster when the first column tells most rows apart.
+TICKER_FIRST = ["ticker", *BAR_TYPE]
 INSTRUMENT = ["asset_type", "ticker"]
 PRICES = ["open", "high", "low", "close"]
 VALUES = [*PRICES, "volume", "open_interest"]
@@ -25,11 +27,41 @@ REQUEST_SCHEMA = (
 )
 SPLIT_SCHEMA = "ticker string, date date, ratio double, asset_type string"
 DIVIDEND_SCHEMA = "ticker string, date date, amount double, asset_type string"
-ROLL_SCHEMA = "root string, date date, contract string, asset_type string"
+ROLL_SCHEMA = "root string, date date, contract string"
 LISTING_SCHEMA = (
     "ticker string, full_name string, start_date date, end_date date, "
     "is_delisted boolean, asset_type string"
 )
+BUNDLE_SCHEMA = (
+    "bundle_id bigint, asset_type string, adjustment string, timeframes array<string>, "
+    "ticker_range array<string>, delisted_archives array<string>, "
+    "contract_timeframes array<string>, include_splits boolean, include_dividends boolean, "
+    "include_contract_dates boolean, force_refresh boolean, last_update date"
+)
+
+# The tables of a data folder.
+TABLE_SCHEMAS = {
+    "bars": BAR_SCHEMA,
+    "listings": LISTING_SCHEMA,
+    "splits": SPLIT_SCHEMA,
+    "dividends": DIVIDEND_SCHEMA,
+    "contract_dates": ROLL_SCHEMA,
+    "bundles": BUNDLE_SCHEMA,
+    "arriving_bars": BATCH_SCHEMA,
+    "bar_archives": f"{REQUEST_SCHEMA}, content binary",
+    "payload_lines": (
+        "delivery_id bigint, asset_type string, adjustment string, timeframe string, "
+        "member string, line_no bigint, line string"
+    ),
+    "metafile_lines": (
+        "line_id bigint, asset_type string, kind string, served_on date, member string, line string"
+    ),
+    "listing_lines": "line_id bigint, asset_type string, served_on date, line string",
+    "read_requests": (
+        "request_id bigint, asset_type string, adjustment string, timeframe string, "
+        "tickers array<string>, start_date date, end_date date, hours string"
+    ),
+}
 
 # The vendor's words for each level and request field, as they appear in files and folder names.
 ASSET_TYPES = ("stock", "etf", "index", "futures", "crypto", "fx", "options")

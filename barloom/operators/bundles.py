@@ -15,13 +15,6 @@ from barloom.plans.joins import lookup_join
 from barloom.sources.requests import lacks_unadjusted_timeframe
 from barloom.sources.tables import single_row
 
-_BUNDLE_SCHEMA = (
-    "bundle_id bigint, asset_type string, adjustment string, timeframes array<string>, "
-    "ticker_range array<string>, delisted_archives array<string>, "
-    "contract_timeframes array<string>, include_splits boolean, include_dividends boolean, "
-    "include_contract_dates boolean, force_refresh boolean, last_update date"
-)
-
 
 @dataclass(frozen=True)
 class Bundle:
@@ -51,7 +44,7 @@ class Bundle:
         for name in ("timeframes", "ticker_range", "delisted_archives", "contract_timeframes"):
             values[name] = list(values[name])
         values.update(bundle_id=bundle_id, force_refresh=refresh, last_update=f"{last_update:%F}")
-        return single_row(spark, _BUNDLE_SCHEMA, values)
+        return single_row(spark, model.BUNDLE_SCHEMA, values)
 
 
 def bundle_plan(bundles: DataFrame) -> DataFrame:

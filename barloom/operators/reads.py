@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from barloom.functions.aggregates import merged_span, span
 from barloom.functions.clock import in_regular_session, market_day
-from barloom.model import BAR_TYPE, SERIES, SESSION_TYPES
+from barloom.model import BAR_TYPE, SERIES, SESSION_TYPES, SPAN, TICKER_FIRST
 from barloom.plans.scratch import materialize
 
-_VIEW = [*SERIES, "hours"]
+_VIEW = [*TICKER_FIRST, "hours"]
 _OPEN_END = 2**31 - 1
 
 
@@ -25,7 +25,7 @@ def summarise_reads(requests: DataFrame, bars: DataFrame) -> DataFrame:
     days = materialize(_day_spans(bars))
     reads = materialize(_matching_series(requests.where("is_ok"), days.select(SERIES).distinct()))
     cuts = reads.selectExpr(*_VIEW, "explode(array(start_cut, end_cut)) AS cut").distinct()
-    totals = _totals_at(cuts, days)
+    totals = materialize(_totals_at(cuts, days))
     at_start = totals.selectExpr(*_VIEW, "cut AS start_cut", "totals AS at_start")
     at_end = totals.selectExpr(*_VIEW, "cut AS end_cut", "totals AS at_end")
     answers = (
@@ -91,4 +91,4 @@ def _totals_at(cuts: DataFrame, days: DataFrame) -> DataFrame:
         F.max("last_ts").over(earlier).alias("last_before"),
         F.min("first_ts").over(later).alias("first_after"),
     )
-    return timeline.withColumn("totals", totals).where("rows IS NULL")
+    return timeline.withColumn("totals", totals).where("rows IS NULL").drop(*SPAN)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barloom import model
 from barloom.functions.aggregates import earliest, latest
 from barloom.functions.clock import SESSION_CLOSE, SESSION_OPEN, bucket_start, day_start, market_day, second_of_day
-from barloom.model import BAR_COLUMNS, INSTRUMENT, PRICES, SERIES, TIMEFRAME_SECONDS
+from barloom.model import BAR_COLUMNS, INSTRUMENT, PRICES, SERIES, TICKER_FIRST, TIMEFRAME_SECONDS
 from barloom.operators.filters import select_bar_type, session_minutes
 
 _SESSION_MINUTES = (SESSION_CLOSE - SESSION_OPEN) // 60
@@ -81,7 +81,7 @@ def session_grid(bars: DataFrame) -> DataFrame:
         .agg(latest("close").alias("close"), F.sum("volume").alias("volume"))
     )
     # Each traded minute emits the slots up to the next one; the day's first also those before it.
-    in_session = Window.partitionBy(*SERIES, "opening").orderBy("minute")
+    in_session = Window.partitionBy(*TICKER_FIRST, "opening").orderBy("minute")
     first_slot = F.when(F.row_number().over(in_session) > 1, F.col("minute")).otherwise(0)
     last_slot = F.lead("minute", 1, _SESSION_MINUTES).over(in_session) - 1
     return (

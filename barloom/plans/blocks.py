@@ -7,12 +7,12 @@ inside a block, and whatever must cross a boundary travels through a table with
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barloom.model import SERIES, TIMEFRAME_SECONDS
+from barloom.model import SERIES, TICKER_FIRST, TIMEFRAME_SECONDS
 
 BARS_PER_BLOCK_SETTING = "spark.barloom.barsPerBlock"
 _DEFAULT_BARS_PER_BLOCK = 16_384
 
-BLOCK = [*SERIES, "block"]
+BLOCK = [*TICKER_FIRST, "block"]
 
 
 def with_block(bars: DataFrame, bars_per_block: int | None = None) -> DataFrame:

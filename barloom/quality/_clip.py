@@ -17,11 +17,12 @@ def clip_summaries(summaries: pd.DataFrame) -> pd.DataFrame:
 def _clip(summary) -> tuple:
     """Clip until nothing goes, or until a limit cuts into the core, whose values are not at hand."""
     tails = np.sort(summary.tails)
-    core, low, high, removals = summary.core_size, summary.low, summary.high, summary.removals
+    sizes, means = summary.core_sizes_and_means.reshape(-1, 2).T
+    low, high, removals = summary.low, summary.high, summary.removals
     while True:
-        kept = core + len(tails)
-        mean = (core * summary.core_mean + tails.sum()) / kept
-        core_squares = core * (summary.core_variance + (summary.core_mean - mean) ** 2)
+        kept = summary.core_size + len(tails)
+        mean = (sizes @ means + tails.sum()) / kept
+        core_squares = summary.core_squares + sizes @ np.square(means - mean)
         std = math.sqrt((core_squares + np.square(tails - mean).sum()) / (kept - 1))
         least, greatest = tails.min(initial=summary.core_min), tails.max(initial=summary.core_max)
         reach = summary.deviations * std

@@ -2,12 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.model import SERIES
+from barloom.model import SERIES, TICKER_FIRST
 from barloom.operators.closes import bar_returns
-from barloom.plans.blocks import BLOCK
 from barloom.plans.joins import lookup_join
 from barloom.plans.scratch import materialize
 from barloom.plans.shipping import ship_with_tasks
@@ -15,6 +14,8 @@ from barloom.quality import _clip
 
 ship_with_tasks(_clip)
 
+_PROGRESS = [*TICKER_FIRST, "returns", "removals", "low", "high"]
+
 
 def clipped_stats(
     bars: DataFrame, deviations: float = 4.0, least_returns: int = 30, tail: int = 512
@@ -26,33 +27,39 @@ def clipped_stats(
     of scanning the data once each. Should a limit reach into a core, that series alone is summarised
     again within its limits so far; the result is exact whatever the ``tail``.
     """
-    returns = bar_returns(bars)
-    unclipped = _summaries(returns, SERIES, tail).selectExpr(
-        "*", "core_size + size(tails) AS returns", "0 AS removals", "double('-inf') AS low", "double('inf') AS high"
+    unclipped = _summaries(bar_returns(bars), TICKER_FIRST, tail).selectExpr(
+        "*",
+        "core_size + size(tails) AS returns",
+        "0 AS removals",
+        "double('-inf') AS low",
+        "double('inf') AS high",
     )
     passes = [_clipped(unclipped.where(F.col("returns") >= least_returns), deviations)]
-    while not (unsettled := passes[-1].where("NOT settled")).isEmpty():
-        progress = [*SERIES, "returns", "removals", "low", "high"]
-        left = lookup_join(returns, unsettled.select(progress), SERIES).where("bar_return BETWEEN low AND high")
-        passes.append(_clipped(_summaries(left, progress, tail), deviations))
+    while not (unsettled := passes[-1].where("NOT settled").select(_PROGRESS)).isEmpty():
+        returns = bar_returns(lookup_join(bars, unsettled.select(SERIES), SERIES, "left_semi"))
+        left = lookup_join(returns, unsettled, SERIES).where("bar_return BETWEEN low AND high")
+        passes.append(_clipped(_summaries(left, _PROGRESS, tail), deviations))
     settled = reduce(DataFrame.unionByName, passes).where("settled")
     return settled.selectExpr(*SERIES, "returns", "kept", "removals AS rounds", "mean", "std")
 
 
 def _summaries(returns: DataFrame, keys: list[str], tail: int) -> DataFrame:
-    by_size = Window.partitionBy(*BLOCK).orderBy("bar_return")
-    in_core = (F.row_number().over(by_size) > tail) & F.lead("bar_return", tail).over(by_size).isNotNull()
-    return (
-        returns.withColumn("core", F.when(in_core, F.col("bar_return")))
-        .groupBy(keys)
-        .agg(
-            F.expr("collect_list(nvl2(core, NULL, bar_return)) AS tails"),
-            F.expr("count(core) AS core_size"),
-            F.expr("coalesce(avg(core), 0) AS core_mean"),
-            F.expr("coalesce(var_pop(core), 0) AS core_variance"),
-            F.expr("coalesce(min(core), double('inf')) AS core_min"),
-            F.expr("coalesce(max(core), double('-inf')) AS core_max"),
-        )
+    """Per series, the ``tails`` of all its blocks, and the size, moments and limits of the rest."""
+    blocks = (
+        returns.groupBy(*keys, "block")
+        .agg(F.sort_array(F.collect_list("bar_return")).alias("sorted"))
+        .withColumn("n", F.expr(f"greatest(size(sorted) - {2 * tail}, 0)"))
+        .withColumn("core", F.expr(f"slice(sorted, {tail + 1}, n)"))
+        .withColumn("mean", F.expr("aggregate(core, 0D, (total, x) -> total + x) / greatest(n, 1)"))
+    )
+    tails = f"slice(sorted, 1, {tail}) || slice(sorted, {tail + 1} + n, {tail})"
+    return blocks.groupBy(keys).agg(
+        F.expr(f"flatten(collect_list({tails})) AS tails"),
+        F.expr("sum(n) AS core_size"),
+        F.expr("flatten(collect_list(array(n, mean))) AS core_sizes_and_means"),
+        F.expr("sum(aggregate(core, 0D, (total, x) -> total + pow(x - mean, 2))) AS core_squares"),
+        F.expr("coalesce(min(get(core, 0)), double('inf')) AS core_min"),
+        F.expr("coalesce(max(get(core, n - 1)), double('-inf')) AS core_max"),
     )
 
 

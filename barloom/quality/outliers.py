@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import market_day
-from barloom.model import BAR_COLUMNS, BAR_TYPE, SERIES
+from barloom.model import BAR_COLUMNS, BAR_TYPE, SERIES, TICKER_FIRST
 from barloom.operators.closes import instant_closes
 from barloom.plans.blocks import with_neighbours
 from barloom.plans.joins import lookup_join
@@ -39,8 +39,8 @@ def spikes(bars: DataFrame, threshold: float = 0.1, reach: int = 5) -> DataFrame
 
     Neighbours are up to ``reach`` closes on either side within the day; at least four are needed.
     """
-    closes = instant_closes(bars.where("timeframe != '1day'"))
-    in_day = Window.partitionBy(*SERIES, market_day()).orderBy("ts")
+    closes = instant_closes(bars.where("timeframe != '1day'")).withColumn("day", market_day())
+    in_day = Window.partitionBy(*TICKER_FIRST, "day").orderBy("ts")
     around = [F.lag("close", offset).over(in_day) for offset in range(-reach, reach + 1) if offset]
     # Sorted descending, the nulls from beyond the ends of the day come last.
     neighbours = closes.withColumns(
@@ -96,9 +96,9 @@ def anomaly_scores(bars: DataFrame, threshold: float = 10.0) -> DataFrame:
 
 def _normal_bars(described: DataFrame) -> DataFrame:
     """Each series' ``<feature>_centre`` and ``<feature>_scale``."""
-    quantiles = described.groupBy(SERIES).agg(
+    quantiles = described.groupBy(TICKER_FIRST).agg(
         F.count("*").alias("bars"),
-        *(F.percentile_approx(name, [0.05, 0.5, 0.95], 1000).alias(name) for name in _FEATURES),
+        *(F.percentile_approx(name, [0.05, 0.5, 0.95], 200).alias(name) for name in _FEATURES),
     )
     quantiles = materialize(quantiles)
     spread = {name: f"({name}[2] - {name}[0]) / {_CENTRAL_WIDTH}" for name in _FEATURES}

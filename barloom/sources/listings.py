@@ -26,11 +26,12 @@ def parse_listings(lines: DataFrame) -> DataFrame:
     The symbol is the first field, the dates are the last two, and whatever lies between is the name.
     """
     record = F.concat(F.lit(","), "line")
-    split = F.zip_with(
+    unquoted = F.zip_with(
         F.regexp_extract_all(record, F.lit(_CSV_FIELD), 1),
         F.regexp_extract_all(record, F.lit(_CSV_FIELD), 2),
         lambda quoted, rest: F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest),
     )
+    split = F.when(F.col("line").contains('"'), unquoted).otherwise(F.split("line", ","))
     fields = F.col("fields")
     count, symbol = F.size(fields), F.get(fields, 0)
     name = F.array_join(F.slice(fields, 2, F.greatest(count - 3, F.lit(0))), ",")

@@ -15,6 +15,7 @@ from barloom.sources.archives import block_lines, unzip
 
 LINE_KEY = ["delivery_id", "member", "line_no"]
 
+_FIELD_COUNT = "octet_length(line) - octet_length(replace(line, ',')) + 1"
 _NUMBERS_AFTER_STAMP = rf"[^,]*+(?:,(?:{DECIMAL})?+){{4}}(?:,(?:{WHOLE})?+){{0,2}}"
 
 
@@ -27,11 +28,10 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
     """
     member, line = F.col("member"), F.col("line")
     lines = lines.where(is_payload(member) & ~is_blank(line))
-    fields = F.expr("octet_length(line) - octet_length(replace(line, ',')) + 1")
     widths = (
         lines.where(payload_ticker(member).isNotNull())
         .groupBy("delivery_id", "member")
-        .agg(F.min_by(fields, "line_no").alias("width"))
+        .agg(F.min_by(F.expr(_FIELD_COUNT), "line_no").alias("width"))
         .groupBy("delivery_id")
         .agg(F.min_by("width", "member").alias("width"))
     )
@@ -90,11 +90,11 @@ def clock_change_lines(lines: DataFrame) -> DataFrame:
 
 def _parse(lines: DataFrame) -> DataFrame:
     fields = F.col("fields")
-    count = F.size(fields)
+    count = F.expr(_FIELD_COUNT)
     reason = (
         F.when(F.col("ticker").isNull(), "no_ticker")
         .when(F.col("line").isNull(), None)
-        .when((count != F.col("width")) | ~count.between(5, 7), "field_count")
+        .when((count != F.col("width")) | ~F.col("width").between(5, 7), "field_count")
         .when(F.col("wall").isNull(), "stamp")
         .when(~matches(F.col("line"), _NUMBERS_AFTER_STAMP), "number")
     )
@@ -104,7 +104,7 @@ def _parse(lines: DataFrame) -> DataFrame:
     }
     return (
         lines.withColumns({"ticker": payload_ticker(F.col("member")), "fields": F.split("line", ",")})
-        .withColumn("wall", parse_stamp(F.get(fields, 0)))
+        .withColumn("wall", parse_stamp(F.substring_index("line", ",", 1)))
         .withColumns({"reason": reason, "ts": localize(F.col("wall"), F.col("asset_type")), **values})
         .withColumn("line", F.expr("nvl2(reason, line, NULL)"))
         .drop("fields", "wall", "width")

@@ -30,7 +30,7 @@ _CATALOG_SCHEMA = f"{model.SERIES_SCHEMA}, {model.SPAN_SCHEMA}, delivery_id bigi
 _SIDE_TABLE_SCHEMAS = {
     "splits": model.SPLIT_SCHEMA,
     "dividends": model.DIVIDEND_SCHEMA,
-    "contract_dates": model.ROLL_SCHEMA,
+    "contract_dates": f"{model.ROLL_SCHEMA}, asset_type string",
     "listings": model.LISTING_SCHEMA,
 }
 # Longer ticker lists are left to partition pruning rather than spelt out in a path.

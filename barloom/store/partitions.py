@@ -21,7 +21,9 @@ def write_partitions(rows: DataFrame, path: str, folders: list[str], order: list
     Each task writes its folders one after another, so memory does not grow with their number.
     """
     arranged = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *order)
-    writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # A first write has nothing to replace, and is spared the extra move of every folder.
+    mode = "overwrite" if files.any_match(rows.sparkSession, path) else "errorifexists"
+    writer = arranged.write.mode(mode).option("partitionOverwriteMode", "dynamic")
     with session_settings(rows.sparkSession, _WRITE_SETTINGS):
         writer.partitionBy(*folders).parquet(path, compression="zstd")
 

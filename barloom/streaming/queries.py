@@ -7,7 +7,7 @@ files added since. Without one it starts afresh in the shared folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.ingest import logs
-from barloom.model import BAR_SCHEMA, BATCH_SCHEMA, REQUEST_SCHEMA, SERIES
+from barloom.model import SERIES
 from barloom.plans.scratch import scratch_path
 from barloom.sources.tables import stream_table
 from barloom.store.bar_store import BarStore
@@ -19,7 +19,7 @@ from barloom.streaming.live_table import LiveTable, Summary
 def stream_ingest_archives(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """File each landed archive once; return the catalog and how often each series was filed."""
     store = BarStore(spark, location or scratch_path(spark, "store"))
-    archives = stream_table(spark, data_dir, "bar_archives", f"{REQUEST_SCHEMA}, content binary")
+    archives = stream_table(spark, data_dir, "bar_archives")
     file_as_they_land(store, archives, availableNow=True).awaitTermination()
     catalog = store.catalog().withColumnRenamed("delivery_id", "archive_id")
     return catalog.join(logs.filing_counts(store), SERIES, "left").fillna(0, ["filings"])
@@ -27,25 +27,25 @@ def stream_ingest_archives(spark: SparkSession, data_dir: str, location: str | N
 
 def stream_catalog(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Keep each series' span and last close current while bars stream in."""
-    bars = stream_table(spark, data_dir, "bars", BAR_SCHEMA)
+    bars = stream_table(spark, data_dir, "bars")
     return _caught_up(bars, summaries.catalog(), location)
 
 
 def stream_resample_bars(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Roll streaming minute bars up into five-minute bars, corrected when late bars arrive."""
-    bars = stream_table(spark, data_dir, "bars", BAR_SCHEMA)
+    bars = stream_table(spark, data_dir, "bars")
     return _caught_up(bars, summaries.five_minute_bars(), location)
 
 
 def stream_dedupe_bars(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Reduce a stream of overlapping re-deliveries to the latest version of each bar."""
-    batches = stream_table(spark, data_dir, "arriving_bars", BATCH_SCHEMA)
+    batches = stream_table(spark, data_dir, "arriving_bars")
     return _caught_up(batches, summaries.latest_versions(), location)
 
 
 def stream_activity_runs(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Group streaming minute bars into unbroken runs, so that halts and outages show as breaks."""
-    bars = stream_table(spark, data_dir, "bars", BAR_SCHEMA)
+    bars = stream_table(spark, data_dir, "bars")
     return _caught_up(bars, summaries.activity_runs(), location)
 
 

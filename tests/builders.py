@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom import model
 
 NEW_YORK = ZoneInfo("America/New_York")
-ARCHIVE_SCHEMA = f"{model.REQUEST_SCHEMA}, content binary"
 
 
 def ny(stamp: str) -> datetime:
@@ -95,7 +94,7 @@ def archive(archive_id: int, content: dict | bytes, **overrides) -> dict:
 
 
 def archives_table(spark: SparkSession, archives: list[dict]) -> DataFrame:
-    return spark.createDataFrame(archives, ARCHIVE_SCHEMA)
+    return spark.createDataFrame(archives, model.TABLE_SCHEMAS["bar_archives"])
 
 
 def rows(table: DataFrame, *columns: str) -> list:
@@ -112,7 +111,7 @@ def metafile_lines(spark: SparkSession, kind: str, served: list[tuple]) -> DataF
             (line_id, asset_type, kind, day(served_on), member, line)
             for line_id, (asset_type, served_on, member, line) in enumerate(served)
         ],
-        "line_id bigint, asset_type string, kind string, served_on date, member string, line string",
+        model.TABLE_SCHEMAS["metafile_lines"],
     )
 
 

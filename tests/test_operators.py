@@ -9,11 +9,6 @@ from barloom.operators import adjust, catalog, eras, filters, futures, listings,
 from tests.builders import bar, bars_table, daily, day, listing, ny, rows, utc
 from tests.compare import assert_same_rows, run_sql
 
-READS_SCHEMA = (
-    "request_id bigint, asset_type string, adjustment string, timeframe string, "
-    "tickers array<string>, start_date date, end_date date, hours string"
-)
-
 
 def events(spark, schema, dated_values):
     made = [("AA", date and day(date), value, "stock") for date, value in dated_values]
@@ -110,7 +105,7 @@ def test_read_requests_with_odd_selectors(spark):
         ({"hours": "regular"}, ("no_session", None, None)),
     ]
     requests = [{"request_id": number, "hours": "all", **case[0]} for number, case in enumerate(cases)]
-    answers = reads.summarise_reads(spark.createDataFrame(requests, READS_SCHEMA), bars)
+    answers = reads.summarise_reads(spark.createDataFrame(requests, model.TABLE_SCHEMAS["read_requests"]), bars)
     assert [row[1:] for row in rows(answers, "request_id", "status", "series", "rows")] == [case[1] for case in cases]
 
 

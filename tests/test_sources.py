@@ -5,22 +5,18 @@ import zipfile
 import pytest
 
 from barloom import ArchiveRequest, landed_zips, zip_files
-from barloom.model import REQUEST_SCHEMA
+from barloom.model import REQUEST_SCHEMA, TABLE_SCHEMAS
 from barloom.sources import archives, payloads
 from barloom.sources.requests import request_verdict
 from tests.builders import archive, archives_table, payload, rows, utc, zipped
 from tests.compare import assert_same_rows
 
-LINES_SCHEMA = (
-    "delivery_id bigint, asset_type string, adjustment string, timeframe string, "
-    "member string, line_no bigint, line string"
-)
 GOOD = "2020-01-02 16:00:00,1,2,.5,1.5,100"
 
 
 def lines_table(spark, lines, asset_type="stock", member="AA_1.txt"):
     numbered = [(1, asset_type, "UNADJUSTED", "1min", member, *line) for line in enumerate(lines, start=1)]
-    return spark.createDataFrame(numbered, LINES_SCHEMA)
+    return spark.createDataFrame(numbered, TABLE_SCHEMAS["payload_lines"])
 
 
 @pytest.mark.parametrize("block_chars", [1, 3, 1 << 20])

@@ -61,7 +61,9 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", "run a ready-made job on a folder of Parquet tables")
     run.add_argument("job", choices=named_queries(), metavar="job")
     run.add_argument("data_dir")
-    command("ingest", "file the zips of a landing folder that were not yet tried", "store", "landing")
+    command(
+        "ingest", "file the zips of a landing folder that were not yet tried", "store", "landing"
+    )
     command("recover", "repair a store after an interrupted commit", "store")
     command("catalog", "show what a store holds", "store")
 

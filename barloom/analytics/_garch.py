@@ -12,7 +12,9 @@ RESULT_COLUMNS = ["omega", "alpha", "beta", "log_likelihood", "next_volatility"]
 
 # A hair under the limit of 0.999, so that rounding cannot carry alpha + beta over it.
 _MAX_PERSISTENCE = 0.999 - 1e-12
-_BETAS = np.concatenate([np.linspace(0, 0.6, 6, endpoint=False), 1 - np.geomspace(0.4, 1 - _MAX_PERSISTENCE, 14)])
+_BETAS = np.concatenate(
+    [np.linspace(0, 0.6, 6, endpoint=False), 1 - np.geomspace(0.4, 1 - _MAX_PERSISTENCE, 14)]
+)
 _START_SHARES = (0.02, 0.98)
 _SCORING_STEPS = 12
 _REFINEMENTS = 2
@@ -40,7 +42,9 @@ def fit(returns: np.ndarray) -> tuple[float, ...]:
         room = (1 - grid) / (1 - beta)
         omega, alpha, beta = _best_fit(squares, omega * room, alpha * room, grid)
 
-    constant, shocks, start = (part[0] for part in _path_parts(np.append(squares, 0), np.array([beta])))
+    constant, shocks, start = (
+        part[0] for part in _path_parts(np.append(squares, 0), np.array([beta]))
+    )
     variances = omega * constant + alpha * shocks + start
     deviance = _deviance(squares, variances[:-1]) + len(returns) * np.log(2 * np.pi * scale)
     return omega * scale, alpha, beta, -deviance / 2, np.sqrt(variances[-1] * scale)
@@ -73,9 +77,13 @@ def _best_fit(
     deviance, stride = _deviance(squares, variances), np.ones(len(beta))
     for _ in range(_SCORING_STEPS):
         by_omega, by_alpha, surprise = constant / variances, shocks / variances, squares / variances - 1
-        oo, oa, aa = np.vecdot(by_omega, by_omega), np.vecdot(by_omega, by_alpha), np.vecdot(by_alpha, by_alpha)
+        oo, oa, aa = np.vecdot(by_omega, by_omega), np.vecdot(by_omega, by_alpha), np.vecdot(
+            by_alpha, by_alpha
+        )
         pull_omega, pull_alpha = np.vecdot(by_omega, surprise), np.vecdot(by_alpha, surprise)
-        free_step = (oo * pull_alpha - oa * pull_omega) / np.maximum(oo * aa - oa * oa, 1e-12 * oo * aa + 1e-100)
+        free_step = (oo * pull_alpha - oa * pull_omega) / np.maximum(
+            oo * aa - oa * oa, 1e-12 * oo * aa + 1e-100
+        )
         alpha_step = np.clip(alpha + free_step, 0, ceiling) - alpha
         omega_step = np.maximum((pull_omega - oa * alpha_step) / oo, -0.999 * omega)
 

@@ -103,7 +103,11 @@ def leading_factor(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     if day_sums @ weights < 0:
         weights = -weights
     yield pa.record_batch(
-        {"year": pa.array([key[0]]), "weights": [weights], "explained_share": [eigenvalues[-1] / tickers]}
+        {
+            "year": pa.array([key[0]]),
+            "weights": [weights],
+            "explained_share": [eigenvalues[-1] / tickers],
+        }
     )
 
 
@@ -143,7 +147,9 @@ def _correlate_tile(tile: pd.DataFrame, least_days: int) -> tuple[np.ndarray, ..
     traded = present.any(axis=0)
     values, present, tickers = values[:, traded], present[:, traded], tile.ticker.to_numpy()
     on_left, on_right = (tile.block == tile.left).to_numpy(), (tile.block == tile.right).to_numpy()
-    correlation, days = _correlate(values[on_left], present[on_left], values[on_right], present[on_right])
+    correlation, days = _correlate(
+        values[on_left], present[on_left], values[on_right], present[on_right]
+    )
     correlation[days < least_days] = -np.inf
     if tile.left.iloc[0] != tile.right.iloc[0]:
         return tickers[on_left], tickers[on_right], correlation, days
@@ -173,7 +179,11 @@ def _correlate(
 
 
 def _pairs(
-    tile: pd.DataFrame, tickers: np.ndarray, peers: np.ndarray, correlation: np.ndarray, days: np.ndarray
+    tile: pd.DataFrame,
+    tickers: np.ndarray,
+    peers: np.ndarray,
+    correlation: np.ndarray,
+    days: np.ndarray,
 ) -> pd.DataFrame:
     columns = {"ticker": tickers, "peer": peers, "correlation": correlation, "days": days}
     return pd.DataFrame({"year": tile.year.iloc[0], **columns})

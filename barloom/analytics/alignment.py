@@ -26,14 +26,20 @@ def with_index_level(bars: DataFrame, benchmark: str | None = None) -> DataFrame
         .unionByName(stocks.select("timeframe", "ts"), allowMissingColumns=True)
         .groupBy("timeframe", "ts")
         .agg(F.max("close").alias("close"))
-        .withColumn("level", F.expr("nvl2(close, struct(ts AS index_ts, close AS index_close), NULL)"))
+        .withColumn(
+            "level", F.expr("nvl2(close, struct(ts AS index_ts, close AS index_close), NULL)")
+        )
+    )
+    blocks_before = (
+        Window.partitionBy("timeframe").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     )
-    blocks_before = Window.partitionBy("timeframe").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     inherited = (
         timeline.groupBy("timeframe", "block")
         .agg(F.max("level").alias("level"))
         .select("block", F.max("level").over(blocks_before).alias("inherited"))
     )
     known = F.coalesce(F.max("level").over(Window.partitionBy("block").orderBy("ts")), "inherited")
-    as_of = timeline.join(inherited, "block").select("ts", known.alias("known")).select("ts", "known.*")
+    as_of = (
+        timeline.join(inherited, "block").select("ts", known.alias("known")).select("ts", "known.*")
+    )
     return lookup_join(stocks.select("adjustment", "ticker", "ts", "close"), as_of, ["ts"], "left")

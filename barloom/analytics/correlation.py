@@ -30,7 +30,10 @@ _PAIR_SCHEMA = "year int, ticker string, peer string, correlation double, days b
 
 
 def closest_peers(
-    returns: DataFrame, count: int = 5, least_days: int = LEAST_DAYS, block_tickers: int = BLOCK_TICKERS
+    returns: DataFrame,
+    count: int = 5,
+    least_days: int = LEAST_DAYS,
+    block_tickers: int = BLOCK_TICKERS,
 ) -> DataFrame:
     """Exactly the ``count`` tickers most correlated with each ticker in each year."""
     candidates = _for_each_tile(
@@ -40,7 +43,9 @@ def closest_peers(
         lambda tile: _matrices.best_peers(tile, least_days, count),
         _PAIR_SCHEMA,
     )
-    ranked = top_per_group(candidates, ["year", "ticker"], [F.desc("correlation"), F.col("peer")], count)
+    ranked = top_per_group(
+        candidates, ["year", "ticker"], [F.desc("correlation"), F.col("peer")], count
+    )
     return ranked.select("year", "ticker", "rank", "peer", "correlation", "days")
 
 
@@ -81,12 +86,17 @@ def strong_pairs(
         _PAIR_SCHEMA,
     )
     return pairs.groupBy(
-        "year", F.least("ticker", "peer").alias("ticker_a"), F.greatest("ticker", "peer").alias("ticker_b")
+        "year",
+        F.least("ticker", "peer").alias("ticker_a"),
+        F.greatest("ticker", "peer").alias("ticker_b"),
     ).agg(F.max("correlation").alias("correlation"), F.max("days").alias("days"))
 
 
 def linked_clusters(
-    returns: DataFrame, threshold: float = 0.6, least_days: int = LEAST_DAYS, block_tickers: int = BLOCK_TICKERS
+    returns: DataFrame,
+    threshold: float = 0.6,
+    least_days: int = LEAST_DAYS,
+    block_tickers: int = BLOCK_TICKERS,
 ) -> DataFrame:
     """Group each year's tickers by chains of strong correlation; a cluster is named by its least."""
     vectors = _year_vectors(returns, least_days)
@@ -120,7 +130,9 @@ def market_factor(
         .groupBy("year", "block")
         .applyInPandas(_matrices.day_products, "year int, products binary")
         .groupBy("year")
-        .applyInArrow(_matrices.leading_factor, "year int, weights array<double>, explained_share double")
+        .applyInArrow(
+            _matrices.leading_factor, "year int, weights array<double>, explained_share double"
+        )
     )
     loading = F.pandas_udf(_matrices.loadings, "double")(F.struct("days", "returns", "weights"))
     return lookup_join(vectors, factors, ["year"]).select(
@@ -130,8 +142,12 @@ def market_factor(
 
 def _year_vectors(returns: DataFrame, least_days: int) -> DataFrame:
     point = F.struct((F.dayofyear("day") - 1).cast("smallint").alias("day"), "daily_return")
-    years = returns.groupBy("ticker", F.year("day").alias("year")).agg(F.collect_list(point).alias("points"))
-    vectors = years.selectExpr("year", "ticker", "points.day AS days", "points.daily_return AS returns")
+    years = returns.groupBy("ticker", F.year("day").alias("year")).agg(
+        F.collect_list(point).alias("points")
+    )
+    vectors = years.selectExpr(
+        "year", "ticker", "points.day AS days", "points.daily_return AS returns"
+    )
     return materialize(vectors.where(F.size("days") >= least_days))
 
 

@@ -18,7 +18,9 @@ def biggest_moves(returns: DataFrame, count: int = 5) -> DataFrame:
     """Each day's ``count`` biggest gainers and losers."""
     moves = returns.where("daily_return != 0")
     moves = moves.withColumn("side", F.expr("if(daily_return > 0, 'gainer', 'loser')"))
-    ranked = top_per_group(moves, ["day", "side"], [F.abs("daily_return").desc(), F.col("ticker")], count)
+    ranked = top_per_group(
+        moves, ["day", "side"], [F.abs("daily_return").desc(), F.col("ticker")], count
+    )
     return ranked.select("day", "side", "rank", "ticker", "close", "daily_return")
 
 
@@ -41,7 +43,9 @@ def yearly_betas(returns: DataFrame, least_days: int = 30) -> DataFrame:
             F.covar_pop("daily_return", "market").alias("covariance"),
         )
         .where(F.col("days") >= least_days)
-        .withColumn("beta", F.expr("if(market_varies, try_divide(covariance, market_variance), NULL)"))
+        .withColumn(
+            "beta", F.expr("if(market_varies, try_divide(covariance, market_variance), NULL)")
+        )
     )
     return years.selectExpr(
         "ticker",

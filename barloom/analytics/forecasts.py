@@ -32,13 +32,21 @@ def garch_fits(returns: DataFrame, least_returns: int = 90) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("day", "daily_return")))["daily_return"]
     histories = (
         returns.groupBy("ticker")
-        .agg(in_order.alias("history"), F.count("*").alias("returns"), F.expr("any(daily_return != 0) AS moves"))
+        .agg(
+            in_order.alias("history"),
+            F.count("*").alias("returns"),
+            F.expr("any(daily_return != 0) AS moves"),
+        )
         .where((F.col("returns") >= least_returns) & F.col("moves"))
     )
     # Fitting costs far more than a history's bytes suggest, so its tasks must not be coalesced.
     spark = returns.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    fit = F.pandas_udf(_garch.fit_all, ", ".join(f"{name} double" for name in _garch.RESULT_COLUMNS))
+    tasks = max(
+        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    )
+    fit = F.pandas_udf(
+        _garch.fit_all, ", ".join(f"{name} double" for name in _garch.RESULT_COLUMNS)
+    )
     fitted = histories.repartition(tasks, "ticker").withColumn("fit", fit("history"))
     return fitted.select("ticker", "returns", "fit.*")
 
@@ -58,9 +66,13 @@ def range_forecasts(bars: DataFrame, train_before: date) -> DataFrame:
         .withColumn("label", F.log("actual"))
     )
     in_order = Window.partitionBy(*reversed(key)).orderBy("day")
-    features = {f"mean_{days}": F.avg("label").over(_last(in_order, days)) for days in _RANGE_HORIZONS}
+    features = {
+        f"mean_{days}": F.avg("label").over(_last(in_order, days)) for days in _RANGE_HORIZONS
+    }
     baseline = F.avg("actual").over(_last(in_order, _BASELINE_DAYS))
-    described = ranges.withColumns({**features, "baseline": baseline, "number": F.row_number().over(in_order)})
+    described = ranges.withColumns(
+        {**features, "baseline": baseline, "number": F.row_number().over(in_order)}
+    )
     examples = materialize(described.where(F.col("number") > _BASELINE_DAYS))
 
     regression = LinearRegression(solver="normal", regParam=1e-4)
@@ -93,10 +105,16 @@ def direction_probabilities(returns: DataFrame, train_before: date) -> DataFrame
     examples = materialize(described.where(F.col("number") > _RETURN_LAGS))
 
     classifier = LogisticRegression(family="binomial", regParam=1e-3)
-    log_odds = _linear_score(classifier, examples.where(F.col("day") < train_before), list(features))
+    log_odds = _linear_score(
+        classifier, examples.where(F.col("day") < train_before), list(features)
+    )
     probability = F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.5))
     return examples.where(F.col("day") >= train_before).select(
-        "ticker", "day", "previous_return", F.expr("label = 1 AS went_up"), probability.alias("probability")
+        "ticker",
+        "day",
+        "previous_return",
+        F.expr("label = 1 AS went_up"),
+        probability.alias("probability"),
     )
 
 
@@ -111,7 +129,9 @@ def _linear_score(
     """Fit a linear model of ``label`` and return its score; null without two different labels."""
     if not training.selectExpr("min(label) < max(label)").first()[0]:
         return F.lit(None).cast("double")
-    model = estimator.fit(VectorAssembler(inputCols=features, outputCol="features").transform(training))
+    model = estimator.fit(
+        VectorAssembler(inputCols=features, outputCol="features").transform(training)
+    )
     score = F.lit(round(model.intercept, _COEFFICIENT_DIGITS))
     for name, coefficient in zip(features, model.coefficients):
         score += F.col(name) * round(float(coefficient), _COEFFICIENT_DIGITS)

@@ -57,7 +57,12 @@ def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> Da
 
     averages = with_exponential_averages(instant_closes(bars), (fast, slow, signal))
     return averages.selectExpr(
-        *SERIES, "ts", "close", f"ema_{fast}", f"ema_{slow}", f"{smoothed(fast)} - {smoothed(slow)} AS signal"
+        *SERIES,
+        "ts",
+        "close",
+        f"ema_{fast}",
+        f"ema_{slow}",
+        f"{smoothed(fast)} - {smoothed(slow)} AS signal",
     )
 
 
@@ -75,14 +80,24 @@ def with_exponential_averages(closes: DataFrame, lengths: Sequence[int]) -> Data
 
     def numbered(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("index", F.row_number().over(within_block()) - 1)
-        return rows.selectExpr("*", f"index div {part_rows} AS part", f"index % {part_rows} + 1 AS k")
+        return rows.selectExpr(
+            "*", f"index div {part_rows} AS part", f"index % {part_rows} + 1 AS k"
+        )
 
     closes = with_block(closes)
     rows = numbered(closes.join(_part_starts(numbered(closes), decays, part_rows), BLOCK))
-    so_far = Window.partitionBy(*BLOCK, "part").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
-    weighted = rows.withColumns({f"{name}_weight": F.pow(1 / decay, "k") for name, decay in decays.items()})
+    so_far = (
+        Window.partitionBy(*BLOCK, "part").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    weighted = rows.withColumns(
+        {f"{name}_weight": F.pow(1 / decay, "k") for name, decay in decays.items()}
+    )
     averages = {
-        name: (F.expr(f"starts[part].{name}") + (1 - decay) * F.expr(f"sum(close * {name}_weight)").over(so_far))
+        name: (
+            F.expr(f"starts[part].{name}") + (1 - decay) * F.expr(
+                f"sum(close * {name}_weight)"
+            ).over(so_far)
+        )
         / F.col(f"{name}_weight")
         for name, decay in decays.items()
     }
@@ -95,7 +110,11 @@ def _part_starts(rows: DataFrame, decays: dict[str, float], part_rows: int) -> D
         F.count("*").alias("size"),
         F.min_by("close", "k").alias("first_close"),
         *(
-            ((1 - decay) * F.sum(F.col("close") * F.pow(1 / decay, "k")) * F.pow(decay, F.count("*"))).alias(name)
+            (
+                (1 - decay) * F.sum(F.col("close") * F.pow(1 / decay, "k")) * F.pow(
+                    decay, F.count("*")
+                )
+            ).alias(name)
             for name, decay in decays.items()
         ),
     )
@@ -106,7 +125,9 @@ def _part_starts(rows: DataFrame, decays: dict[str, float], part_rows: int) -> D
     # Further back than this, a part's weight is below the smallest double and adds exactly nothing.
     memory = int(_LOG_DOUBLE_RANGE / -math.log(max(decays.values()))) + part_rows
     remembered = Window.partitionBy(*SERIES).orderBy("reached").rangeBetween(-memory, -1)
-    parts = parts.withColumn("earlier", F.collect_list(F.struct("reached", *decays)).over(remembered))
+    parts = parts.withColumn(
+        "earlier", F.collect_list(F.struct("reached", *decays)).over(remembered)
+    )
     starts = [
         F.expr(
             f"""aggregate(earlier, seed * pow({decay!r}D, reached - size),
@@ -114,4 +135,6 @@ def _part_starts(rows: DataFrame, decays: dict[str, float], part_rows: int) -> D
         ).alias(name)
         for name, decay in decays.items()
     ]
-    return parts.groupBy(BLOCK).agg(F.sort_array(F.collect_list(F.struct("part", *starts))).alias("starts"))
+    return parts.groupBy(BLOCK).agg(
+        F.sort_array(F.collect_list(F.struct("part", *starts))).alias("starts")
+    )

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from barloom.analytics.kmeans import with_clusters
 from barloom.functions.aggregates import latest
-from barloom.functions.clock import SESSION_CLOSE, SESSION_OPEN, bucket_start, market_day, second_of_day
+from barloom.functions.clock import (
+    SESSION_CLOSE,
+    SESSION_OPEN,
+    bucket_start,
+    market_day,
+    second_of_day,
+)
 from barloom.model import EQUITY_TYPES, SERIES, TICKER_FIRST, TIMEFRAME_SECONDS
 from barloom.operators.filters import session_minutes
 
@@ -19,12 +25,18 @@ def running_vwap(bars: DataFrame) -> DataFrame:
         .where("high > 0 AND low > 0 AND close > 0 AND volume > 0")
         .distinct()
         .groupBy(*SERIES, "ts")
-        .agg(F.sum("volume").alias("volume"), F.expr("sum((high + low + close) / 3 * volume) AS value"))
+        .agg(
+            F.sum("volume").alias("volume"),
+            F.expr("sum((high + low + close) / 3 * volume) AS value"),
+        )
     )
     so_far = Window.partitionBy(*TICKER_FIRST, "day").orderBy("ts")
     volume = F.sum("volume").over(so_far)
     return instants.withColumn("day", market_day()).select(
-        *SERIES, "ts", volume.alias("cumulative_volume"), (F.sum("value").over(so_far) / volume).alias("vwap")
+        *SERIES,
+        "ts",
+        volume.alias("cumulative_volume"),
+        (F.sum("value").over(so_far) / volume).alias("vwap"),
     )
 
 
@@ -58,7 +70,11 @@ def volume_profiles(bars: DataFrame) -> DataFrame:
     slots = (
         cells.withColumn("share", share)
         .groupBy(*SERIES, "slot")
-        .agg(F.sum("volume").alias("volume"), F.count("*").alias("days"), F.sum("share").alias("shares"))
+        .agg(
+            F.sum("volume").alias("volume"),
+            F.count("*").alias("days"),
+            F.sum("share").alias("shares"),
+        )
     )
     # Each day's shares add up to 1, so all of a series' shares add up to its number of days.
     series_days = F.round(F.sum("shares").over(Window.partitionBy(*SERIES)))
@@ -75,7 +91,9 @@ def session_profile_clusters(bars: DataFrame, clusters: int = 4) -> DataFrame:
         .withColumn("slot", F.floor((second_of_day() - SESSION_OPEN) / _HALF_HOUR))
         .groupBy(SERIES)
         .agg(
-            F.array(*(F.expr(f"sum(if(slot = {slot}, volume, 0))") for slot in slots)).alias("volumes"),
+            F.array(
+                *(F.expr(f"sum(if(slot = {slot}, volume, 0))") for slot in slots)
+            ).alias("volumes"),
             F.sum("volume").alias("total"),
         )
     )

@@ -31,12 +31,18 @@ def with_clusters(points: DataFrame, clusters: int, unsettled_share: float = 0.0
     assigned_by = None
     while True:
         groups = (
-            points.select("point", _nearest(centres).alias("cluster"), _nearest(assigned_by or centres).alias("before"))
+            points.select(
+                "point",
+                _nearest(centres).alias("cluster"),
+                _nearest(assigned_by or centres).alias("before"),
+            )
             .groupBy("cluster")
             .agg(
                 F.count("*").alias("size"),
                 F.expr("count_if(cluster != before) AS moved"),
-                F.array(*(F.expr(f"avg(point[{axis}])") for axis in range(len(centres[0])))).alias("mean"),
+                F.array(
+                    *(F.expr(f"avg(point[{axis}])") for axis in range(len(centres[0])))
+                ).alias("mean"),
             )
             .collect()
         )
@@ -50,13 +56,19 @@ def with_clusters(points: DataFrame, clusters: int, unsettled_share: float = 0.0
         centres = means
 
     assigned = points.withColumn("cluster", _nearest(assigned_by))
-    return assigned.withColumn("distance", F.sqrt(F.get(_squared_distances(centres), F.col("cluster"))))
+    return assigned.withColumn(
+        "distance", F.sqrt(F.get(_squared_distances(centres), F.col("cluster")))
+    )
 
 
 def _squared_distances(centres: Centres) -> Column:
-    listed = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres)
+    listed = ", ".join(
+        f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres
+    )
     squares = "zip_with(point, centre, (p, c) -> (p - c) * (p - c))"
-    return F.expr(f"transform(array({listed}), centre -> aggregate({squares}, 0D, (a, b) -> a + b))")
+    return F.expr(
+        f"transform(array({listed}), centre -> aggregate({squares}, 0D, (a, b) -> a + b))"
+    )
 
 
 def _nearest(centres: Centres) -> Column:

@@ -4,7 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.analytics import alignment, correlation, cross_section, forecasts, indicators, intraday, returns
+from barloom.analytics import (
+    alignment,
+    correlation,
+    cross_section,
+    forecasts,
+    indicators,
+    intraday,
+    returns,
+)
 from barloom.operators.closes import stock_returns
 from barloom.sources.tables import read_table, read_tables
 

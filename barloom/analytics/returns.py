@@ -68,7 +68,9 @@ def worst_drawdowns(bars: DataFrame) -> DataFrame:
     )
 
     blocks_after = Window.partitionBy(*SERIES).orderBy(F.desc("block"))
-    recovered_later = F.min("first_at_peak").over(blocks_after.rowsBetween(Window.unboundedPreceding, -1))
+    recovered_later = F.min("first_at_peak").over(
+        blocks_after.rowsBetween(Window.unboundedPreceding, -1)
+    )
     recovered = F.coalesce("trough.recovered_ts", recovered_later)
     return (
         blocks.withColumn("trough", F.col("trough").withField("recovered_ts", recovered))
@@ -110,7 +112,9 @@ def _records(closes: DataFrame) -> DataFrame:
     """
     so_far = within_block().rowsBetween(Window.unboundedPreceding, 0)
     return (
-        closes.withColumns({"high": F.max("close").over(so_far), "low": F.min("close").over(so_far)})
+        closes.withColumns(
+            {"high": F.max("close").over(so_far), "low": F.min("close").over(so_far)}
+        )
         .withColumn("deepest", F.min(F.expr("close / high")).over(so_far))
         .where("close IN (high, low) OR close / high = deepest")
         .select(closes.columns)

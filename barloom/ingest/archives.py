@@ -12,7 +12,12 @@ from barloom.ingest.batches import commit_accepted
 from barloom.model import SERIES, SPAN
 from barloom.plans.scratch import materialize, written
 from barloom.sources import payloads
-from barloom.sources.requests import ArchiveRequest, is_restated_increment, request_verdict, zip_files
+from barloom.sources.requests import (
+    ArchiveRequest,
+    is_restated_increment,
+    request_verdict,
+    zip_files,
+)
 from barloom.store.bar_store import BarStore
 
 _DELIVERY = ["delivery_id", "position"]
@@ -46,7 +51,11 @@ def file_archives(
     the first refusal are ``not_reached``. Conflicts and damaged lines go to the store's logs.
     """
     archives = archives.withColumns(
-        {"delivery_id": F.col("archive_id"), "position": F.col(order_by), "offered": ~is_restated_increment()}
+        {
+            "delivery_id": F.col("archive_id"),
+            "position": F.col(order_by),
+            "offered": ~is_restated_increment(),
+        }
     )
     with store.staging() as staging:
         parsed = payloads.parse_archives(archives.where("offered"), _DELIVERY)
@@ -66,9 +75,14 @@ def file_archives(
             store,
             payloads.sound_bars(parsed),
             verdicts.where(reached),
-            {logs.OUTCOMES: outcomes.where(reached), logs.DAMAGE: payloads.damage(parsed.where(reached))},
+            {
+                logs.OUTCOMES: outcomes.where(reached),
+                logs.DAMAGE: payloads.damage(parsed.where(reached)),
+            },
         )
-    unreached = outcomes.where(~reached).selectExpr("position", "archive_id", "'not_reached' AS outcome")
+    unreached = outcomes.where(~reached).selectExpr(
+        "position", "archive_id", "'not_reached' AS outcome"
+    )
     return outcomes.where(reached).unionByName(unreached, allowMissingColumns=True)
 
 
@@ -96,7 +110,9 @@ def file_archive(
         raise errors.UnreadableArchiveError(f"{path} is not an intact zip")
     if result.outcome == "damaged":
         line = "format_string('%s line %d: %s', member, line_no, reason)"
-        found = _examples(logs.damaged_lines(store), archive_id, line) or "a payload names no ticker"
+        found = _examples(
+            logs.damaged_lines(store), archive_id, line
+        ) or "a payload names no ticker"
         raise errors.DamagedPayloadError(f"{path} is damaged: {found}")
     if result.outcome == "conflict":
         spans = (

@@ -36,7 +36,9 @@ def archive_outcomes(store: BarStore) -> DataFrame:
 
 def untried_archives(store: BarStore, archives: DataFrame) -> DataFrame:
     """The archives that the store has neither filed nor set aside."""
-    return lookup_join(archives, archive_outcomes(store).select("archive_id"), ["archive_id"], "left_anti")
+    return lookup_join(
+        archives, archive_outcomes(store).select("archive_id"), ["archive_id"], "left_anti"
+    )
 
 
 def series_verdicts(store: BarStore) -> DataFrame:

@@ -47,7 +47,9 @@ def ingest_delisted_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_futures_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load continuous futures and single contracts, with open interest, into one new store."""
     store = scratch_store(spark)
-    file_archives(store, read_table(spark, data_dir, "bar_archives").where("asset_type = 'futures'"))
+    file_archives(
+        store, read_table(spark, data_dir, "bar_archives").where("asset_type = 'futures'")
+    )
     return store.bars()
 
 

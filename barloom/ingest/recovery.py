@@ -35,7 +35,10 @@ def recover(store: BarStore) -> DataFrame:
         copies.groupBy(SERIES).agg(
             F.count("*").alias("copies"),
             F.sum("rows").alias("rows_found"),
-            *(F.max_by(name, usable_version).alias(name) for name in (*SPAN, "delivery_id", "version")),
+            *(
+                F.max_by(name, usable_version).alias(name)
+                for name in (*SPAN, "delivery_id", "version")
+            ),
         )
     )
     repaired = F.col("version") > store.catalog_table.current_version()

@@ -25,13 +25,17 @@ def judge_snapshots(parsed: DataFrame) -> DataFrame:
     snapshots = parsed.groupBy(_SNAPSHOT).agg(
         F.expr("count_if(state = 'record') AS records"),
         F.expr("count_if(state = 'damaged') AS damaged_lines"),
-        F.expr("min(if(state = 'damaged', struct(line_id, line), NULL)).line AS first_damaged_line"),
+        F.expr(
+            "min(if(state = 'damaged', struct(line_id, line), NULL)).line AS first_damaged_line"
+        ),
     )
     newest_usable = F.expr("max(if(damaged_lines = 0 AND records > 0, served_on, NULL))")
     status = (
         F.when(F.col("damaged_lines") > 0, "damaged")
         .when(F.col("records") == 0, "empty")
-        .when(F.col("served_on") < newest_usable.over(Window.partitionBy("asset_type")), "superseded")
+        .when(
+            F.col("served_on") < newest_usable.over(Window.partitionBy("asset_type")), "superseded"
+        )
         .otherwise("loaded")
     )
     return snapshots.select(
@@ -81,7 +85,9 @@ def load_bare_tables(store: BarStore, lines: DataFrame) -> DataFrame:
         own = records
         for name in metafiles.BARE_FILE:
             own = own.where(F.col(name) == file[name])
-        typed = metafiles.typed_table(own, [(field.column_name, field.data_type) for field in file.header])
+        typed = metafiles.typed_table(
+            own, [(field.column_name, field.data_type) for field in file.header]
+        )
         store.metafile_table(file.asset_type, file.kind).replace(typed)
     return columns
 

@@ -48,7 +48,9 @@ def sweep_bundle(
         _load_side_tables(store, bundles, metafile_lines)
 
     passed_over = F.when(F.col("position") > F.lit(stop), "not_reached").otherwise("skipped")
-    current = planned.where("NOT must_load").select("position", "archive_id", passed_over.alias("outcome"))
+    current = planned.where("NOT must_load").select(
+        "position", "archive_id", passed_over.alias("outcome")
+    )
     return outcomes.unionByName(current, allowMissingColumns=True)
 
 

@@ -32,14 +32,18 @@ def apply_splits(bars: DataFrame, splits: DataFrame, day: Column) -> DataFrame:
     return _rebase(stepped.withColumn("discount", F.lit(1.0))).select(bars.columns)
 
 
-def split_and_dividend_adjusted(bars: DataFrame, splits: DataFrame, dividends: DataFrame) -> DataFrame:
+def split_and_dividend_adjusted(
+    bars: DataFrame, splits: DataFrame, dividends: DataFrame
+) -> DataFrame:
     """``adj_splitdiv`` bars from the unadjusted stock and ETF bars of a table.
 
     On top of the splits, each later dividend multiplies prices by ``1 - amount / close``, at the
     series' last close before the ex-date. It is ignored unless it lies between 0 and that close.
     """
     bars = unadjusted_equities(bars)
-    closes = bars.groupBy(market_day().alias("day"), *_EQUITY_SERIES).agg(latest("close").alias("close"))
+    closes = bars.groupBy(market_day().alias("day"), *_EQUITY_SERIES).agg(
+        latest("close").alias("close")
+    )
     events = split_days(splits).unionByName(dividend_days(dividends), allowMissingColumns=True)
     series_events = events.join(bars.select(_EQUITY_SERIES).distinct(), INSTRUMENT)
 
@@ -60,13 +64,17 @@ def split_and_dividend_adjusted(bars: DataFrame, splits: DataFrame, dividends: D
 def split_days(splits: DataFrame) -> DataFrame:
     """The combined ``ratio`` of each instrument's usable splits per ``day``."""
     usable = splits.where("date IS NOT NULL AND ratio > 0")
-    return usable.groupBy(*INSTRUMENT, F.col("date").alias("day")).agg(F.product("ratio").alias("ratio"))
+    return usable.groupBy(*INSTRUMENT, F.col("date").alias("day")).agg(
+        F.product("ratio").alias("ratio")
+    )
 
 
 def dividend_days(dividends: DataFrame) -> DataFrame:
     """The summed ``amount`` of each instrument's dividends per ex-``day``."""
     dated = dividends.where("date IS NOT NULL")
-    return dated.groupBy(*INSTRUMENT, F.col("date").alias("day")).agg(F.sum("amount").alias("amount"))
+    return dated.groupBy(*INSTRUMENT, F.col("date").alias("day")).agg(
+        F.sum("amount").alias("amount")
+    )
 
 
 def backward_steps(events: DataFrame, keys: list[str], totals: Mapping[str, Column]) -> DataFrame:
@@ -83,7 +91,8 @@ def backward_steps(events: DataFrame, keys: list[str], totals: Mapping[str, Colu
 
 def _rebase(bars: DataFrame) -> DataFrame:
     prices = {
-        name: F.expr(f"try_divide({name} * coalesce(discount, 1), coalesce(shares, 1))") for name in PRICES
+        name: F.expr(f"try_divide({name} * coalesce(discount, 1), coalesce(shares, 1))")
+        for name in PRICES
     }
     volume = F.expr("nvl2(shares, try_cast(round(volume * shares) AS bigint), volume)")
     return bars.withColumns({**prices, "volume": volume})

@@ -106,7 +106,11 @@ def plan_status(bundles: DataFrame, catalog: DataFrame) -> DataFrame:
     held = (
         lookup_join(catalog, slices, BAR_TYPE, where=F.expr("startswith(ticker, selector)"))
         .groupBy(slice_key)
-        .agg(F.count("*").alias("tickers"), F.sum("rows").alias("rows"), F.max("last_ts").alias("last_ts"))
+        .agg(
+            F.count("*").alias("tickers"),
+            F.sum("rows").alias("rows"),
+            F.max("last_ts").alias("last_ts"),
+        )
     )
     is_slice = F.col("kind") == "bars"
     status = (

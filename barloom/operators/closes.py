@@ -51,7 +51,9 @@ def with_events(days: DataFrame, events: DataFrame, totals: list[Column]) -> Dat
     Both tables have a ``day``, and few rows for each. An event that falls on a holiday or in a gap
     counts on the next day that is present.
     """
-    timeline = days.withColumn("own_day", F.col("day")).unionByName(events, allowMissingColumns=True)
+    timeline = days.withColumn("own_day", F.col("day")).unionByName(
+        events, allowMissingColumns=True
+    )
     counted_on = F.min("own_day").over(Window.partitionBy(*INSTRUMENT).orderBy(F.desc("day")))
     carried = [F.max(name).alias(name) for name in days.columns if name not in (*INSTRUMENT, "day")]
     return (
@@ -59,5 +61,7 @@ def with_events(days: DataFrame, events: DataFrame, totals: list[Column]) -> Dat
         .where("day IS NOT NULL")
         .groupBy(*INSTRUMENT, "day")
         .agg(*carried, *totals)
-        .withColumn("previous_day", F.lag("day").over(Window.partitionBy(*INSTRUMENT).orderBy("day")))
+        .withColumn(
+            "previous_day", F.lag("day").over(Window.partitionBy(*INSTRUMENT).orderBy("day"))
+        )
     )

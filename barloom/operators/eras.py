@@ -24,7 +24,13 @@ def reused_symbols(bars: DataFrame) -> DataFrame:
         for end, pick in (("first", "min"), ("last", "max"))
     ]
     overlap = F.expr("listed_first_ts <= delisted_last_ts AND delisted_first_ts <= listed_last_ts")
-    return _stock_bars(bars).groupBy(_SYMBOL_SERIES).agg(*bounds).dropna().withColumn("spans_overlap", overlap)
+    return (
+        _stock_bars(bars)
+        .groupBy(_SYMBOL_SERIES)
+        .agg(*bounds)
+        .dropna()
+        .withColumn("spans_overlap", overlap)
+    )
 
 
 def era_collisions(bars: DataFrame) -> DataFrame:
@@ -43,7 +49,9 @@ def era_collisions(bars: DataFrame) -> DataFrame:
             F.max("ts").alias("last_shared_ts"),
         )
     )
-    collisions = reused.select(*_SYMBOL_SERIES, "spans_overlap").join(shared, _SYMBOL_SERIES, "left")
+    collisions = reused.select(*_SYMBOL_SERIES, "spans_overlap").join(
+        shared, _SYMBOL_SERIES, "left"
+    )
     return collisions.fillna(0, ["shared_instants"])
 
 
@@ -51,7 +59,9 @@ def merge_eras(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Stock bars under their bare symbol, and the symbols withheld because their eras overlap."""
     withheld = materialize(reused_symbols(bars).where("spans_overlap").drop("spans_overlap"))
     merged = lookup_join(_stock_bars(bars), withheld, _SYMBOL_SERIES, "left_anti")
-    return merged.withColumn("ticker", F.col("symbol")).select(*BAR_COLUMNS, "from_delisted"), withheld
+    return merged.withColumn("ticker", F.col("symbol")).select(
+        *BAR_COLUMNS, "from_delisted"
+    ), withheld
 
 
 def company_histories(bars: DataFrame, listings: DataFrame) -> DataFrame:
@@ -68,13 +78,17 @@ def company_histories(bars: DataFrame, listings: DataFrame) -> DataFrame:
     Where a company has several bars at an instant, its own era's most traded one is kept.
     """
     stocks = _stock_bars(bars)
-    reused = stocks.groupBy("symbol").agg(F.expr("min(from_delisted) != max(from_delisted) AS reused"))
+    reused = stocks.groupBy("symbol").agg(
+        F.expr("min(from_delisted) != max(from_delisted) AS reused")
+    )
     stocks = lookup_join(stocks, reused.where("reused").select("symbol"), ["symbol"], "left_semi")
     stocks = stocks.withColumn("day", market_day())
 
     owned = lookup_join(stocks, _daily_owners(stocks, listings), [*_ERA, "day"])
     own_era = (F.col("from_delisted") == F.col("is_delisted")).alias("own_era")
-    preference = F.struct(own_era, "volume", "close", "open", "high", "low", "open_interest", "ticker", "basis")
+    preference = F.struct(
+        own_era, "volume", "close", "open", "high", "low", "open_interest", "ticker", "basis"
+    )
     company = f"concat_ws('@', symbol || if(is_delisted, '{DELISTED_SUFFIX}', ''), start_date)"
     return (
         owned.groupBy("ts", *BAR_TYPE, "symbol", *HOLDER)
@@ -103,7 +117,10 @@ def _daily_owners(stocks: DataFrame, listings: DataFrame) -> DataFrame:
     claimed = (
         interval_join(days, holding_periods(companies), ["symbol"], F.col("day"), "left")
         .groupBy("day", *_ERA, "close")
-        .agg(F.max(F.when(same_era, holder)).alias("own"), F.max(F.when(~same_era, holder)).alias("other"))
+        .agg(
+            F.max(F.when(same_era, holder)).alias("own"),
+            F.max(F.when(~same_era, holder)).alias("other"),
+        )
     )
 
     both_eras = Window.partitionBy(*_SYMBOL_SERIES, "day").orderBy("from_delisted")
@@ -119,7 +136,8 @@ def _daily_owners(stocks: DataFrame, listings: DataFrame) -> DataFrame:
             {
                 "is_copy": F.coalesce(F.avg("agrees").over(stretch), F.lit(1.0)) > 0.5,
                 "nearest": F.coalesce(
-                    known_holder.over(era.orderBy("day")), known_holder.over(era.orderBy(F.desc("day")))
+                    known_holder.over(era.orderBy("day")),
+                    known_holder.over(era.orderBy(F.desc("day"))),
                 ),
             }
         )
@@ -129,7 +147,9 @@ def _daily_owners(stocks: DataFrame, listings: DataFrame) -> DataFrame:
                     WHEN nearest IS NOT NULL THEN 'same_era'
                     ELSE 'unlisted' END AS basis"""
     return (
-        weighed.selectExpr(*_ERA, "day", basis, "coalesce(own, if(is_copy, other, NULL), nearest) AS owner")
+        weighed.selectExpr(
+            *_ERA, "day", basis, "coalesce(own, if(is_copy, other, NULL), nearest) AS owner"
+        )
         .select(*_ERA, "day", "basis", "owner.*")
         .withColumn("is_delisted", F.coalesce("is_delisted", "from_delisted"))
     )

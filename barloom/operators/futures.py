@@ -86,7 +86,9 @@ def rolls_by_open_interest(bars: DataFrame, contract_dates: DataFrame) -> DataFr
     )
     in_order = Window.partitionBy("root").orderBy("day")
     rolls = (
-        leaders.withColumn("contract", F.max_by("leader.contract", "leader.delivery").over(in_order))
+        leaders.withColumn(
+            "contract", F.max_by("leader.contract", "leader.delivery").over(in_order)
+        )
         .withColumn("previous_contract", F.lag("contract").over(in_order))
         .where("contract IS DISTINCT FROM previous_contract")
     )
@@ -106,7 +108,9 @@ def _daily_contracts(bars: DataFrame) -> DataFrame:
 
 def _with_delivery(table: DataFrame) -> DataFrame:
     contract = F.col("contract")
-    return table.withColumns({"root": contract_root(contract), "delivery": delivery_month(contract)})
+    return table.withColumns(
+        {"root": contract_root(contract), "delivery": delivery_month(contract)}
+    )
 
 
 def _stitch(contracts: DataFrame, schedule: DataFrame, adjustment: str) -> DataFrame:

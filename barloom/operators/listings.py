@@ -17,13 +17,19 @@ from barloom.plans.joins import interval_join, lookup_join
 def holding_periods(listings: DataFrame) -> DataFrame:
     """Listings as intervals of a ``symbol``, less those that start after they end."""
     return listings.where("start_date <= end_date").selectExpr(
-        "asset_type", "ticker AS symbol", *HOLDER, "start_date AS valid_from", "end_date AS valid_to"
+        "asset_type",
+        "ticker AS symbol",
+        *HOLDER,
+        "start_date AS valid_from",
+        "end_date AS valid_to",
     )
 
 
 def listings_for_requests(requests: DataFrame, listings: DataFrame) -> DataFrame:
     """Every listing of each symbol that a request names, within its asset type if it states one."""
-    asked = requested_tickers(requests).selectExpr("request_id", "ticker", "asset_type AS asked_type")
+    asked = requested_tickers(requests).selectExpr(
+        "request_id", "ticker", "asset_type AS asked_type"
+    )
     found = asked.join(listings, "ticker").where("asked_type IS NULL OR asked_type = asset_type")
     return found.select("request_id", *LISTING_COLUMNS)
 
@@ -43,7 +49,11 @@ def overlapping_listings(listings: DataFrame) -> DataFrame:
     pairs among their copies are counted out at the end.
     """
     holder = F.struct("start_date", "end_date", "full_name", "is_delisted")
-    holders = listings.where("start_date <= end_date").groupBy(*INSTRUMENT, holder.alias("holder")).count()
+    holders = (
+        listings.where("start_date <= end_date")
+        .groupBy(*INSTRUMENT, holder.alias("holder"))
+        .count()
+    )
     earlier = holders.selectExpr(
         *INSTRUMENT,
         "holder AS a",
@@ -87,7 +97,10 @@ def reconcile_listings(listings: DataFrame, catalog: DataFrame) -> DataFrame:
         catalog.where("NOT (asset_type = 'futures' AND adjustment = 'UNADJUSTED')")
         .withColumns({"symbol": bare_symbol(ticker), "is_delisted": is_delisted(ticker)})
         .groupBy(key)
-        .agg(market_day(F.min("first_ts")).alias("first_day"), market_day(F.max("last_ts")).alias("last_day"))
+        .agg(
+            market_day(F.min("first_ts")).alias("first_day"),
+            market_day(F.max("last_ts")).alias("last_day"),
+        )
     )
     status = """CASE WHEN first_day IS NULL THEN 'no_bars'
                      WHEN listed_from IS NULL THEN 'unlisted'

@@ -7,7 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.model import BAR_TYPE
-from barloom.operators import adjust, bundles, catalog, eras, filters, futures, listings, reads, resample
+from barloom.operators import (
+    adjust,
+    bundles,
+    catalog,
+    eras,
+    filters,
+    futures,
+    listings,
+    reads,
+    resample,
+)
 from barloom.plans.scratch import scratch_path, written
 from barloom.sources.tables import read_table, read_tables
 
@@ -76,7 +86,9 @@ def bundle_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up who held each requested symbol, and over which days."""
-    return listings.listings_for_requests(*read_tables(spark, data_dir, "read_requests", "listings"))
+    return listings.listings_for_requests(
+        *read_tables(spark, data_dir, "read_requests", "listings")
+    )
 
 
 def attribute_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +103,9 @@ def symbol_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find symbols without bars, bars without a listing, and bars outside their listed dates."""
-    return listings.reconcile_listings(read_table(spark, data_dir, "listings"), _spans(spark, data_dir))
+    return listings.reconcile_listings(
+        read_table(spark, data_dir, "listings"), _spans(spark, data_dir)
+    )
 
 
 def listed_delisted_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +113,9 @@ def listed_delisted_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return eras.era_collisions(read_table(spark, data_dir, "bars"))
 
 
-def merge_symbol_eras(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_symbol_eras(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Present each stock symbol as one series across its eras.
 
     Symbols whose eras overlap are left out, and written with both spans to ``<output_dir>/withheld``.
@@ -138,7 +154,9 @@ def adjust_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjust_splits_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive stock and ETF bars adjusted for both splits and dividends."""
-    return adjust.split_and_dividend_adjusted(*read_tables(spark, data_dir, "bars", "splits", "dividends"))
+    return adjust.split_and_dividend_adjusted(
+        *read_tables(spark, data_dir, "bars", "splits", "dividends")
+    )
 
 
 def adjusted_session_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from barloom import model
 from barloom.functions.aggregates import earliest, latest
-from barloom.functions.clock import SESSION_CLOSE, SESSION_OPEN, bucket_start, day_start, market_day, second_of_day
+from barloom.functions.clock import (
+    SESSION_CLOSE,
+    SESSION_OPEN,
+    bucket_start,
+    day_start,
+    market_day,
+    second_of_day,
+)
 from barloom.model import BAR_COLUMNS, INSTRUMENT, PRICES, SERIES, TICKER_FIRST, TIMEFRAME_SECONDS
 from barloom.operators.filters import select_bar_type, session_minutes
 
@@ -35,14 +42,18 @@ def resample(bars: DataFrame, target: str, source: str = "1min") -> DataFrame:
         F.sum("volume").alias("volume"),
         latest("open_interest").alias("open_interest"),
     )
-    return buckets.withColumns({"ts": F.col("start"), "timeframe": F.lit(target)}).select(BAR_COLUMNS)
+    return buckets.withColumns(
+        {"ts": F.col("start"), "timeframe": F.lit(target)}
+    ).select(BAR_COLUMNS)
 
 
 def resample_many(bars: DataFrame, targets: Sequence[str], source: str = "1min") -> DataFrame:
     """Build several timeframes with one scan: the lowest from the source, the others from that."""
     lowest, *higher = sorted(set(targets), key=lambda target: TIMEFRAME_SECONDS.get(target, 0))
     base = resample(bars, lowest, source)
-    return reduce(DataFrame.unionByName, (resample(base, target, lowest) for target in higher), base)
+    return reduce(
+        DataFrame.unionByName, (resample(base, target, lowest) for target in higher), base
+    )
 
 
 def session_days(bars: DataFrame) -> DataFrame:
@@ -77,7 +88,11 @@ def session_grid(bars: DataFrame) -> DataFrame:
     traded = (
         session_minutes(bars, model.SESSION_TYPES)
         .where("close > 0")
-        .groupBy(F.floor(second / 60).alias("minute"), (F.unix_seconds("ts") - second).alias("opening"), *SERIES)
+        .groupBy(
+            F.floor(second / 60).alias("minute"),
+            (F.unix_seconds("ts") - second).alias("opening"),
+            *SERIES,
+        )
         .agg(latest("close").alias("close"), F.sum("volume").alias("volume"))
     )
     # Each traded minute emits the slots up to the next one; the day's first also those before it.

@@ -106,7 +106,9 @@ def _salted(facts: DataFrame, lookup: DataFrame, keys: list[str]) -> tuple[DataF
     heaviest = F.broadcast(materialize(heaviest))
 
     def with_salt(table: DataFrame, salt: str) -> DataFrame:
-        return table.join(heaviest, keys, "left").select(*table.columns, F.expr(salt).alias("_salt"))
+        return table.join(heaviest, keys, "left").select(
+            *table.columns, F.expr(salt).alias("_salt")
+        )
 
     return (
         with_salt(facts, "spark_partition_id() % coalesce(_shards, 1)"),

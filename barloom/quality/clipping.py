@@ -67,4 +67,6 @@ def _clipped(summaries: DataFrame, deviations: float) -> DataFrame:
     clip = F.pandas_udf(_clip.clip_summaries, _clip.RESULT_SCHEMA)
     fields = [name for name in summaries.columns if name not in SERIES]
     result = clip(F.struct(*fields, F.lit(deviations).alias("deviations")))
-    return materialize(summaries.withColumn("result", result).select(*SERIES, "returns", "result.*"))
+    return materialize(
+        summaries.withColumn("result", result).select(*SERIES, "returns", "result.*")
+    )

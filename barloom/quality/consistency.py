@@ -29,7 +29,9 @@ def daily_against_minutes(bars: DataFrame, tolerance: float = 0.005) -> DataFram
         .agg(latest("close").alias("minute_close"), F.sum("volume").alias("minute_volume"))
     )
     daily_bars = select_bar_type(priced, timeframe="1day")
-    days = daily_bars.groupBy(day, *key).agg(F.max(F.struct("ts", "close", "volume")).alias("daily"))
+    days = daily_bars.groupBy(day, *key).agg(
+        F.max(F.struct("ts", "close", "volume")).alias("daily")
+    )
     daily_close = F.col("daily.close")
     status = (
         F.when(daily_close.isNull(), "no_daily_bar")
@@ -61,7 +63,9 @@ def batch_differences(batches: DataFrame, bars: DataFrame) -> DataFrame:
     instant, copy = [*SERIES, "ts"], ["batch_id", *SERIES]
     bar = F.struct(*VALUES).alias("bar")
     held = lookup_join(bars, batches.select(SERIES).distinct(), SERIES, "left_semi")
-    held = materialize(held.select(BAR_COLUMNS).distinct()).select(*instant, bar, F.lit(1).alias("is_held"))
+    held = materialize(held.select(BAR_COLUMNS).distinct()).select(
+        *instant, bar, F.lit(1).alias("is_held")
+    )
     held_instants = held.groupBy(instant).agg(F.count("*").alias("held_bars"))
     held_series = held_instants.groupBy(SERIES).agg(F.count("*").alias("held_instants"))
 
@@ -104,7 +108,9 @@ def stale_series(
         (rolls, ["ticker"], ("contin_adj_ratio", "contin_adj_absolute")),
     ]
     affected = (
-        series.where(F.col("adjustment").isin(*adjustments)).join(events.select(*key, "date").distinct(), key)
+        series.where(F.col("adjustment").isin(*adjustments)).join(
+            events.select(*key, "date").distinct(), key
+        )
         for events, key, adjustments in restated_by
     )
     return (
@@ -137,6 +143,10 @@ def adjustment_steps(
         F.expr("count_if(NOT is_split) > 0 AS has_dividend"),
     ]
     days = with_events(factors, events.where("day IS NOT NULL").distinct(), flags)
-    step = F.try_divide("factor", F.lag("factor").over(Window.partitionBy(*INSTRUMENT).orderBy("day")))
-    steps = days.select(*INSTRUMENT, "day", "previous_day", step.alias("step"), "has_split", "has_dividend")
+    step = F.try_divide(
+        "factor", F.lag("factor").over(Window.partitionBy(*INSTRUMENT).orderBy("day"))
+    )
+    steps = days.select(
+        *INSTRUMENT, "day", "previous_day", step.alias("step"), "has_split", "has_dividend"
+    )
     return steps.where(F.abs(F.col("step") - 1) > threshold)

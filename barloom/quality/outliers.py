@@ -75,7 +75,8 @@ def anomaly_scores(bars: DataFrame, threshold: float = 10.0) -> DataFrame:
     )
     described = materialize(described)
     distances = {
-        name: F.expr(f"coalesce(abs({name} - {name}_centre) / {name}_scale, 0)") for name in _FEATURES
+        name: F.expr(f"coalesce(abs({name} - {name}_centre) / {name}_scale, 0)")
+        for name in _FEATURES
     }
     main_feature = F.greatest(
         *(F.struct(F.col(name).alias("distance"), F.lit(name).alias("name")) for name in _FEATURES)

@@ -36,7 +36,9 @@ def stale_adjusted_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def implied_adjustment_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover corporate actions from adjusted prices, and flag those the side tables lack."""
-    return consistency.adjustment_steps(*read_tables(spark, data_dir, "bars", "splits", "dividends"))
+    return consistency.adjustment_steps(
+        *read_tables(spark, data_dir, "bars", "splits", "dividends")
+    )
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,10 @@ def landed_zips(reader: DataFrameReader | DataStreamReader, folder: str) -> Data
     stated = ("kind", *BAR_TYPE, "period", "ticker_range", "selector")
     archives = zips.select(
         F.regexp_extract("path", r"/([0-9]+)\.zip\z", 1).try_cast("bigint").alias("archive_id"),
-        *(non_empty(F.regexp_extract("path", f"/{name}=([^/]*)/", 1)).alias(name) for name in stated),
+        *(
+            non_empty(F.regexp_extract("path", f"/{name}=([^/]*)/", 1)).alias(name)
+            for name in stated
+        ),
         "path",
     )
     is_complete = " AND ".join(f"{name} IS NOT NULL" for name in ("archive_id", "kind", *BAR_TYPE))
@@ -66,7 +69,9 @@ def unzip(
         work = archives.select(*keep, "content")
     else:
         work = _byte_ranges(archives.select(*keep, "path"), split_bytes)
-    schema = StructType([*(work.schema[name] for name in keep), *from_arrow_schema(_unzip.BLOCK_FIELDS)])
+    schema = StructType(
+        [*(work.schema[name] for name in keep), *from_arrow_schema(_unzip.BLOCK_FIELDS)]
+    )
     inflate = partial(_unzip.unzip_batches, keep=keep, block_chars=block_chars, with_text=with_text)
     return work.mapInArrow(inflate, schema)
 
@@ -76,19 +81,25 @@ def block_lines(blocks: DataFrame) -> DataFrame:
     others = [name for name in blocks.columns if name not in ("first_line_no", "text")]
     return (
         blocks.repartition(*others, "first_line_no")
-        .select(*others, "first_line_no", F.posexplode(F.split("text", "\n")).alias("offset", "line"))
+        .select(
+            *others, "first_line_no", F.posexplode(F.split("text", "\n")).alias("offset", "line")
+        )
         .selectExpr(*others, "first_line_no + offset AS line_no", "line")
     )
 
 
 def unreadable_archives(blocks: DataFrame) -> DataFrame:
     """The archives that are no intact zip, each with its ``error``."""
-    return blocks.where("error IS NOT NULL").groupBy("archive_id").agg(F.min("error").alias("error"))
+    return (
+        blocks.where("error IS NOT NULL").groupBy("archive_id").agg(F.min("error").alias("error"))
+    )
 
 
 def payload_lines(blocks: DataFrame) -> DataFrame:
     """The non-blank lines of the payloads of intact archives. Reads ``blocks`` twice."""
-    intact = lookup_join(blocks, unreadable_archives(blocks).drop("error"), ["archive_id"], "left_anti")
+    intact = lookup_join(
+        blocks, unreadable_archives(blocks).drop("error"), ["archive_id"], "left_anti"
+    )
     payloads = intact.where(is_payload(F.col("member")))
     lines = block_lines(payloads.select("archive_id", "member", "first_line_no", "text"))
     return lines.where(~is_blank(F.col("line")))

@@ -49,7 +49,9 @@ def read_metafile(
     """One served file as metafile lines. Its first bytes, not its name, tell a zip from a bare CSV."""
     path = absolute_path(path)
     if files.leading_bytes(spark, path, 4) in (b"PK\x03\x04", b"PK\x05\x06"):
-        archive = single_row(spark, "archive_id bigint, path string", {"archive_id": 1, "path": path})
+        archive = single_row(
+            spark, "archive_id bigint, path string", {"archive_id": 1, "path": path}
+        )
         blocks = materialize(unzip(archive))
         if broken := unreadable_archives(blocks).first():
             raise UnreadableArchiveError(f"{path}: {broken.error}")
@@ -63,7 +65,9 @@ def read_metafile(
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """One text file as ``line`` and a ``line_id`` that rises through it."""
-    return spark.read.text(path).selectExpr("monotonically_increasing_id() AS line_id", "value AS line")
+    return spark.read.text(path).selectExpr(
+        "monotonically_increasing_id() AS line_id", "value AS line"
+    )
 
 
 def parse_events(lines: DataFrame, kind: str) -> DataFrame:

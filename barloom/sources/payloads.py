@@ -79,7 +79,9 @@ def clock_change_lines(lines: DataFrame) -> DataFrame:
     # Both kinds, and every line that can share an instant with them, land within an hour of a change.
     hour_before = F.timestamp_seconds(F.unix_seconds("ts") - HOUR)
     near = stamped.withColumn("shift", utc_offset("ts") - utc_offset(hour_before))
-    kind = F.when(F.col("shift") < 0, "repeated").when(wall_seconds() != F.unix_seconds("wall"), "skipped")
+    kind = F.when(F.col("shift") < 0, "repeated").when(
+        wall_seconds() != F.unix_seconds("wall"), "skipped"
+    )
     near = near.where(F.abs("shift") == HOUR)
     near = materialize(near.select(*LINE_KEY, "ticker", "stamp", kind.alias("kind"), "ts"))
 
@@ -103,9 +105,13 @@ def _parse(lines: DataFrame) -> DataFrame:
         for place, name in enumerate(VALUES, start=1)
     }
     return (
-        lines.withColumns({"ticker": payload_ticker(F.col("member")), "fields": F.split("line", ",")})
+        lines.withColumns(
+            {"ticker": payload_ticker(F.col("member")), "fields": F.split("line", ",")}
+        )
         .withColumn("wall", parse_stamp(F.substring_index("line", ",", 1)))
-        .withColumns({"reason": reason, "ts": localize(F.col("wall"), F.col("asset_type")), **values})
+        .withColumns(
+            {"reason": reason, "ts": localize(F.col("wall"), F.col("asset_type")), **values}
+        )
         .withColumn("line", F.expr("nvl2(reason, line, NULL)"))
         .drop("fields", "wall", "width")
     )

@@ -31,7 +31,9 @@ def payload_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.manifest(read_table(spark, data_dir, "bar_archives"))
 
 
-def parse_bar_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def parse_bar_payloads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn payload lines into uniform bars with true instants, and set the damaged lines aside.
 
     One pass writes both: ``<output_dir>/table=staged`` and ``<output_dir>/table=quarantine``.

@@ -26,7 +26,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def single_row(spark: SparkSession, schema: StructType | str, values: Mapping[str, Any]) -> DataFrame:
+def single_row(
+    spark: SparkSession, schema: StructType | str, values: Mapping[str, Any]
+) -> DataFrame:
     """A one-row table of literals; the columns that ``values`` does not name are null."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     row = [F.lit(values.get(field.name)).cast(field.dataType).alias(field.name) for field in fields]

@@ -126,7 +126,9 @@ class BarStore:
 
     def metafile_table(self, asset_type: str, kind: str) -> SnapshotTable:
         """A side table that arrived as a bare CSV and has the schema inferred from it."""
-        folders = (files.partition_folder("asset_type", asset_type), files.partition_folder("kind", kind))
+        folders = (
+            files.partition_folder("asset_type", asset_type), files.partition_folder("kind", kind)
+        )
         return SnapshotTable(self.spark, "/".join((self.root, "metafiles", *folders)))
 
     def staging(self) -> files.WorkFolder:
@@ -183,7 +185,8 @@ def scratch_store(spark: SparkSession, bars: DataFrame | None = None) -> BarStor
 def _folder_pattern(levels: Mapping[str, str], tickers: list[str] | None) -> str:
     """The shortest glob below ``bars/`` that covers a selector."""
     parts = [
-        files.partition_folder(level, levels[level]) if level in levels else "*" for level in BAR_TYPE
+        files.partition_folder(level, levels[level]) if level in levels else "*"
+        for level in BAR_TYPE
     ]
     if tickers and len(tickers) <= _TICKERS_IN_PATH:
         names = (files.glob_literal(files.partition_folder("ticker", ticker)) for ticker in tickers)

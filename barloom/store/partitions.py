@@ -41,5 +41,7 @@ def read_partitions(
         return empty_table(spark, schema)
     # Spark would start a task for every folder it lists; one per core does the same work sooner.
     cores = str(spark.sparkContext.defaultParallelism)
-    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+    with session_settings(
+        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    ):
         return spark.read.schema(schema).option("basePath", path).parquet(wanted)

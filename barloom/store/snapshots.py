@@ -59,7 +59,9 @@ class SnapshotTable:
         files.create_marker(self.spark, f"{self._folder(version)}/_RESERVED")
         return version
 
-    def write(self, version: int, rows: DataFrame, logs: Mapping[str, DataFrame] | None = None) -> None:
+    def write(
+        self, version: int, rows: DataFrame, logs: Mapping[str, DataFrame] | None = None
+    ) -> None:
         """Write the rows and logs of a reserved version, which stays invisible for now."""
         writers = [
             partial(table.write.parquet, f"{self._folder(version)}/{name}", compression="zstd")

@@ -76,11 +76,15 @@ class LiveTable:
         """
         spark, prefix = fresh.sparkSession, f"{self._location}/pending/{batch_id}"
         if saved := files.glob(spark, f"{prefix}-*/{_COMPLETE}"):
-            return spark.read.schema(self._schema).parquet(saved[0].removesuffix(_COMPLETE) + "rows")
+            return spark.read.schema(self._schema).parquet(
+                saved[0].removesuffix(_COMPLETE) + "rows"
+            )
 
         fresh = materialize(fresh)
         touched = [row.folder for row in fresh.select("folder").distinct().collect()]
-        held = read_partitions(spark, self._table_path, self._schema).where(F.col("folder").isin(touched))
+        held = read_partitions(spark, self._table_path, self._schema).where(
+            F.col("folder").isin(touched)
+        )
         pending = files.WorkFolder(spark, prefix)
         merged = written(self._summary.combine(held.unionByName(fresh)), f"{pending.path}/rows")
         files.create_marker(spark, f"{pending.path}/{_COMPLETE}")

@@ -16,7 +16,9 @@ from barloom.streaming.landing import file_as_they_land
 from barloom.streaming.live_table import LiveTable, Summary
 
 
-def stream_ingest_archives(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stream_ingest_archives(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """File each landed archive once; return the catalog and how often each series was filed."""
     store = BarStore(spark, location or scratch_path(spark, "store"))
     archives = stream_table(spark, data_dir, "bar_archives")
@@ -31,23 +33,31 @@ def stream_catalog(spark: SparkSession, data_dir: str, location: str | None = No
     return _caught_up(bars, summaries.catalog(), location)
 
 
-def stream_resample_bars(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stream_resample_bars(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Roll streaming minute bars up into five-minute bars, corrected when late bars arrive."""
     bars = stream_table(spark, data_dir, "bars")
     return _caught_up(bars, summaries.five_minute_bars(), location)
 
 
-def stream_dedupe_bars(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stream_dedupe_bars(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Reduce a stream of overlapping re-deliveries to the latest version of each bar."""
     batches = stream_table(spark, data_dir, "arriving_bars")
     return _caught_up(batches, summaries.latest_versions(), location)
 
 
-def stream_activity_runs(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stream_activity_runs(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Group streaming minute bars into unbroken runs, so that halts and outages show as breaks."""
     bars = stream_table(spark, data_dir, "bars")
     return _caught_up(bars, summaries.activity_runs(), location)
 
 
 def _caught_up(stream: DataFrame, summary: Summary, location: str | None) -> DataFrame:
-    return LiveTable(stream, summary, location or scratch_path(stream.sparkSession, "live")).catch_up()
+    return LiveTable(
+        stream, summary, location or scratch_path(stream.sparkSession, "live")
+    ).catch_up()

@@ -70,7 +70,9 @@ def latest_versions() -> Summary:
     precedence = ["batch_id", "volume", "close", "open", "high", "low", "open_interest"]
 
     def prepare(batches: DataFrame) -> DataFrame:
-        return _in_time_folders(batches).selectExpr(*BAR_COLUMNS, "batch_id", "1L AS versions", "folder")
+        return _in_time_folders(batches).selectExpr(
+            *BAR_COLUMNS, "batch_id", "1L AS versions", "folder"
+        )
 
     def combine(bars: DataFrame) -> DataFrame:
         instants = bars.groupBy("ts", *SERIES, "folder").agg(
@@ -104,10 +106,14 @@ def activity_runs(longest_pause_minutes: int = 30) -> Summary:
         reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         follows_break = F.unix_micros("first_ts") - F.unix_micros(reached) > pause * 1_000_000
         pieces = pieces.withColumn("follows_break", follows_break)
-        return merged_by(pieces.withColumn("run", F.count_if("follows_break").over(in_order)), "run")
+        return merged_by(
+            pieces.withColumn("run", F.count_if("follows_break").over(in_order)), "run"
+        )
 
     def present(runs: DataFrame) -> DataFrame:
-        return runs.selectExpr(*SERIES, "first_ts AS run_start", "last_ts AS run_end", "rows", "volume")
+        return runs.selectExpr(
+            *SERIES, "first_ts AS run_start", "last_ts AS run_end", "rows", "volume"
+        )
 
     return Summary(prepare, combine, present)
 

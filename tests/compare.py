@@ -26,7 +26,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+            connection.read_parquet(
+                str(path / "*.parquet" if path.is_dir() else path)
+            ).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -49,7 +51,9 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | list[di
             np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-12, err_msg=field.name)
         elif not found.equals(wanted):
             row = next(index for index, (a, b) in enumerate(zip(found, wanted)) if a != b)
-            raise AssertionError(f"{actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
+            raise AssertionError(
+                f"{actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
+            )
 
 
 def _in_order(table: pa.Table) -> pa.Table:

@@ -66,7 +66,10 @@ def parse_line(line: str, asset_type: str) -> dict:
         raise ValueError(line)
     stamp, *numbers = line.split(",")
     wall = datetime.fromisoformat(stamp).replace(tzinfo=UTC if asset_type == "crypto" else NEW_YORK)
-    bar = {"ts": max(wall.replace(fold=fold).astimezone(UTC) for fold in (0, 1)), **dict.fromkeys(VALUES)}
+    bar = {
+        "ts": max(wall.replace(fold=fold).astimezone(UTC) for fold in (0, 1)),
+        **dict.fromkeys(VALUES),
+    }
     for place, (name, number) in enumerate(zip(VALUES, numbers)):
         if number:
             bar[name] = float(number) if place < 4 else int(number)
@@ -94,15 +97,24 @@ class NaiveStore:
 
     def file_archive(self, archive: dict) -> dict:
         def result(outcome: str, tickers: int | None = None, count: int | None = None) -> dict:
-            return {"archive_id": archive["archive_id"], "outcome": outcome, "tickers": tickers, "rows": count}
+            return {
+                "archive_id": archive["archive_id"],
+                "outcome": outcome,
+                "tickers": tickers,
+                "rows": count,
+            }
 
-        if archive["adjustment"] in RESTATED_ADJUSTMENTS and archive["period"] in ("month", "week", "day"):
+        if archive["adjustment"] in RESTATED_ADJUSTMENTS and archive["period"] in (
+            "month", "week", "day"
+        ):
             return result("not_offered")
         payloads = payloads_of(archive["content"])
         if payloads is None:
             return result("unreadable")
         lines = [(name, line) for name, data in payloads.items() for _, line in lines_of(data)]
-        if any("_" not in name for name in payloads) or len({line.count(",") for _, line in lines}) > 1:
+        if any("_" not in name for name in payloads) or len(
+            {line.count(",") for _, line in lines}
+        ) > 1:
             return result("damaged")
         levels = {level: archive[level] for level in BAR_TYPE}
         try:
@@ -117,7 +129,9 @@ class NaiveStore:
         return result("filed", len({name.split("_")[0] for name in payloads}), len(bars))
 
     def file_archives(self, archives: list[dict]) -> list[dict]:
-        return [self.file_archive(one) for one in sorted(archives, key=lambda one: one["archive_id"])]
+        return [
+            self.file_archive(one) for one in sorted(archives, key=lambda one: one["archive_id"])
+        ]
 
     def bars(self) -> list[dict]:
         return [bar for bars in self.series.values() for bar in bars]

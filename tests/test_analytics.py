@@ -18,7 +18,9 @@ def assert_recursive_averages(found: pd.DataFrame, closes: pd.Series) -> None:
     fast, slow = (closes.ewm(span=span, adjust=False).mean() for span in (12, 26))
     signal = (fast - slow).ewm(span=9, adjust=False).mean()
     found = found.sort_values("ts")
-    np.testing.assert_allclose(found[["close", "ema_12", "ema_26"]].T, [closes, fast, slow], rtol=1e-11)
+    np.testing.assert_allclose(
+        found[["close", "ema_12", "ema_26"]].T, [closes, fast, slow], rtol=1e-11
+    )
     assert (abs(found.signal.to_numpy() - signal) <= 1e-11 * slow).all()
 
 
@@ -65,7 +67,14 @@ def test_return_quantiles_are_returns_of_about_the_right_rank(spark, data_dir):
             pools.setdefault((*key[:3], year), []).extend(values)
 
     with session_settings(spark, {BARS_PER_BLOCK_SETTING: "50"}):
-        found = rows(queries.approx_return_quantiles(spark, data_dir), *BAR_TYPE, "year", "percent", "returns", "value")
+        found = rows(
+            queries.approx_return_quantiles(spark, data_dir),
+            *BAR_TYPE,
+            "year",
+            "percent",
+            "returns",
+            "value",
+        )
     assert len(found) == 5 * len(pools)
     for *key, percent, count, value in found:
         pool = np.sort(pools[tuple(key)])
@@ -87,7 +96,9 @@ def test_betas_of_constant_returns(spark):
     assert rows(flat_market, "beta", "alpha", "r_squared") == [(None, None, None)] * 2
 
 
-def assert_settled(points: np.ndarray, clusters: np.ndarray, distances: np.ndarray, count: int) -> None:
+def assert_settled(
+    points: np.ndarray, clusters: np.ndarray, distances: np.ndarray, count: int
+) -> None:
     assert set(clusters) == set(range(count))
     means = np.array([points[clusters == cluster].mean(axis=0) for cluster in range(count)])
     to_means = np.linalg.norm(points[:, None] - means, axis=2)
@@ -101,8 +112,15 @@ def test_volume_profile_clusters_are_settled(spark, data_dir):
         FROM (SELECT DISTINCT *, epoch(timezone('America/New_York', ts)::TIME)::INT // 1800 - 19 AS slot FROM bars)
         WHERE asset_type IN ('stock', 'etf') AND timeframe = '1min' AND volume > 0 AND slot BETWEEN 0 AND 12
         GROUP BY ALL"""
-    table = run_sql(volumes, data_dir).to_pandas().pivot(index=SERIES, columns="slot", values="volume").fillna(0)
-    found = queries.volume_profile_clusters(spark, data_dir).toPandas().set_index(SERIES).sort_index()
+    table = (
+        run_sql(volumes, data_dir)
+        .to_pandas()
+        .pivot(index=SERIES, columns="slot", values="volume")
+        .fillna(0)
+    )
+    found = (
+        queries.volume_profile_clusters(spark, data_dir).toPandas().set_index(SERIES).sort_index()
+    )
     assert found.peak_slot.to_dict() == table.idxmax(axis=1).to_dict()
     profiles = table.div(table.sum(axis=1), axis=0).sort_index().to_numpy()
     assert_settled(profiles, found.cluster.to_numpy(), found.distance.to_numpy(), 4)
@@ -112,6 +130,8 @@ def test_volume_profile_clusters_are_settled(spark, data_dir):
 def test_clusters_do_not_depend_on_the_layout_of_the_points(spark, distinct, copies, count):
     points = np.tile(np.random.default_rng(1).random((distinct, 3)), (copies, 1))
     table = spark.createDataFrame(list(enumerate(points.tolist())), "id int, point array<double>")
-    one, other = (with_clusters(table.repartition(parts), 4).toPandas().sort_values("id") for parts in (1, 7))
+    one, other = (
+        with_clusters(table.repartition(parts), 4).toPandas().sort_values("id") for parts in (1, 7)
+    )
     assert one.cluster.tolist() == other.cluster.tolist()
     assert_settled(points, one.cluster.to_numpy(), one.distance.to_numpy(), count)

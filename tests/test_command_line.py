@@ -34,5 +34,7 @@ def test_ingest_twice_then_read(spark, store, tmp_path):
     ingest = ("ingest", store.root, str(tmp_path / "landing"))
     assert rows(output_of("first", *ingest), "outcome") == ["filed"]
     assert rows(output_of("second", *ingest), "outcome") == []
-    extract = output_of("extract", "read", store.root, "--ticker", "EURUSD", "--start", "2020-01-02")
+    extract = output_of(
+        "extract", "read", store.root, "--ticker", "EURUSD", "--start", "2020-01-02"
+    )
     assert extract.count() == 2

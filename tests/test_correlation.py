@@ -15,7 +15,10 @@ def universe() -> pd.DataFrame:
     random = np.random.default_rng(0)
     sectors = random.normal(0, 0.01, (250, 8))
     returns = pd.DataFrame(
-        {f"T{number:02}": sectors[:, number % 8] + random.normal(0, 0.008, 250) for number in range(60)}
+        {
+            f"T{number:02}": sectors[:, number % 8] + random.normal(0, 0.008, 250)
+            for number in range(60)
+        }
     )
     returns = returns.mask(random.random(returns.shape) < 0.05)
     returns.loc[:179, "T01"] = returns.loc[100:, "T09"] = returns.loc[59:, "T17"] = np.nan
@@ -28,14 +31,20 @@ def universe() -> pd.DataFrame:
 
 def pair_table(returns: pd.DataFrame) -> pd.DataFrame:
     present = returns.notna().astype(int)
-    pairs = pd.DataFrame({"correlation": returns.corr(min_periods=60).stack(), "days": (present.T @ present).stack()})
+    pairs = pd.DataFrame(
+        {"correlation": returns.corr(min_periods=60).stack(), "days": (present.T @ present).stack()}
+    )
     return pairs.dropna().rename_axis(["ticker", "peer"]).reset_index().query("ticker != peer")
 
 
 @pytest.mark.parametrize("block_tickers", [2048, 9])
 def test_closest_peers(spark, universe, block_tickers):
-    pairs = pair_table(universe).round(12).sort_values(["correlation", "peer"], ascending=[False, True])
-    expected = pairs.assign(year=2024, rank=pairs.groupby("ticker").cumcount() + 1).query("rank <= 5")
+    pairs = (
+        pair_table(universe).round(12).sort_values(["correlation", "peer"], ascending=[False, True])
+    )
+    expected = pairs.assign(
+        year=2024, rank=pairs.groupby("ticker").cumcount() + 1
+    ).query("rank <= 5")
     found = correlation.closest_peers(returns_table(spark, universe), block_tickers=block_tickers)
     assert_same_rows(found, expected.to_dict("records"))
 
@@ -67,11 +76,15 @@ def test_hashing_finds_nine_in_ten_barely_strong_pairs(spark):
 @pytest.mark.parametrize("block_tickers", [2048, 5])
 def test_clusters_follow_chains_of_links(spark, universe, block_tickers):
     tickers = sorted(universe.columns[universe.count() >= 60])
-    linked = (universe[tickers].corr(min_periods=60) >= 0.62).to_numpy() | np.eye(len(tickers), dtype=bool)
+    linked = (universe[tickers].corr(min_periods=60) >= 0.62).to_numpy() | np.eye(
+        len(tickers), dtype=bool
+    )
     reached = np.linalg.matrix_power(linked, len(tickers))
     expected = [(ticker, tickers[row.argmax()], row.sum()) for ticker, row in zip(tickers, reached)]
     assert (reached != linked).any()
-    found = correlation.linked_clusters(returns_table(spark, universe), 0.62, block_tickers=block_tickers)
+    found = correlation.linked_clusters(
+        returns_table(spark, universe), 0.62, block_tickers=block_tickers
+    )
     assert rows(found, "ticker", "cluster", "cluster_size") == expected
 
 
@@ -84,4 +97,6 @@ def test_the_market_factor_is_the_first_singular_vector(spark, universe):
         {"year": 2024, "ticker": ticker, "loading": loading, "explained_share": share}
         for ticker, loading in zip(usable.columns, components[0] * np.sign(components[0].sum()))
     ]
-    assert_same_rows(correlation.market_factor(returns_table(spark, universe), block_tickers=9), expected)
+    assert_same_rows(
+        correlation.market_factor(returns_table(spark, universe), block_tickers=9), expected
+    )

@@ -11,7 +11,17 @@ from barloom.ingest import logs
 from barloom.model import SERIES, SPAN
 from barloom.operators.catalog import series_spans
 from barloom.store.snapshots import SnapshotTable
-from tests.builders import archive, archives_table, bars_table, batches_table, daily, ny, payload, rows, zipped
+from tests.builders import (
+    archive,
+    archives_table,
+    bars_table,
+    batches_table,
+    daily,
+    ny,
+    payload,
+    rows,
+    zipped,
+)
 from tests.compare import assert_same_rows
 from tests.naive import NaiveStore
 
@@ -41,7 +51,9 @@ def assert_catalog_describes_bars(store) -> None:
 
 
 def test_a_history_can_be_filed_again_and_extended(store, file_zip):
-    members = {"AA_1.txt": payload("2020-01-01", 2), "AA_2.txt": payload("2020-01-03", 1), "AB_1.txt": ""}
+    members = {
+        "AA_1.txt": payload("2020-01-01", 2), "AA_2.txt": payload("2020-01-03", 1), "AB_1.txt": ""
+    }
     assert file_zip(members) == Filed(archive_id=1, tickers=2, rows=3)
     file_zip(members)
     assert store.bars().count() == 3
@@ -58,11 +70,15 @@ def test_one_conflict_refuses_the_whole_archive_unless_overridden(store, file_zi
     file_zip({"AA_1.txt": payload("2020-01-01", 8)})
     before = bar_files(store)
     another_history = {"AA_1.txt": payload("2020-01-03", 20), "AB_1.txt": payload("2020-01-01", 1)}
-    with pytest.raises(barloom.ConflictingBarsError, match="AA is held from 2020-01-01.*arrives from 2020-01-03"):
+    with pytest.raises(
+        barloom.ConflictingBarsError, match="AA is held from 2020-01-01.*arrives from 2020-01-03"
+    ):
         file_zip(another_history)
     assert bar_files(store) == before
     assert rows(store.catalog(), "ticker", "rows") == [("AA", 8)]
-    assert rows(logs.conflicts(store), "ticker", "status", "held_rows", "rows") == [("AA", "conflict_start", 8, 20)]
+    assert rows(logs.conflicts(store), "ticker", "status", "held_rows", "rows") == [
+        ("AA", "conflict_start", 8, 20)
+    ]
 
     file_zip(another_history, on_conflict="replace")
     assert rows(store.catalog(), "ticker", "rows") == [("AA", 20), ("AB", 1)]
@@ -96,10 +112,14 @@ def test_every_outcome_in_one_run(spark, store):
     naive = NaiveStore()
     expected = naive.file_archives(archives)
     assert len({row["outcome"] for row in expected}) == 5
-    assert_same_rows(file_archives(store, archives_table(spark, archives)).drop("position"), expected)
+    assert_same_rows(
+        file_archives(store, archives_table(spark, archives)).drop("position"), expected
+    )
     assert_same_rows(logs.archive_outcomes(store), expected)
     assert_same_rows(store.bars(), naive.bars())
-    assert rows(logs.damaged_lines(store), "delivery_id", "member", "reason") == [(7, "AC_1.txt", "field_count")]
+    assert rows(logs.damaged_lines(store), "delivery_id", "member", "reason") == [
+        (7, "AC_1.txt", "field_count")
+    ]
 
 
 def test_a_chain_of_refusals_that_hinge_on_each_other(spark, store):
@@ -117,13 +137,22 @@ def test_a_chain_of_refusals_that_hinge_on_each_other(spark, store):
 @pytest.mark.parametrize("seed", range(3))
 def test_random_batches_are_judged_as_if_one_at_a_time(spark, store, seed):
     pick = random.Random(seed)
-    held = [bar for ticker in "ABC" for bar in daily("2020-01-01", [1] * 3, ticker=ticker, batch_id=None)]
+    held = [
+        bar
+        for ticker in "ABC"
+        for bar in daily("2020-01-01", [1] * 3, ticker=ticker, batch_id=None)
+    ]
     naive, arriving = NaiveStore(held), []
     for batch_id in range(40):
         batch = []
         for ticker in pick.sample("ABCDEFGH", pick.randint(1, 3)):
             first = pick.choices(["2020-01-01", "2020-01-02"], [6, 1])[0]
-            batch += daily(first, [batch_id] * pick.randint(1, 4 + batch_id // 4), ticker=ticker, batch_id=batch_id)
+            batch += daily(
+                first,
+                [batch_id] * pick.randint(1, 4 + batch_id // 4),
+                ticker=ticker,
+                batch_id=batch_id,
+            )
         naive.file_bars(batch_id, batch)
         arriving += batch
 
@@ -131,12 +160,18 @@ def test_random_batches_are_judged_as_if_one_at_a_time(spark, store, seed):
     file_batches(store, batches_table(spark, arriving))
     stored = store.bars_with_origin().drop("version").withColumnRenamed("delivery_id", "batch_id")
     assert_same_rows(stored, naive.bars())
-    assert dict(rows(logs.filing_counts(store), "ticker", "filings")) == {key[3]: n for key, n in naive.filings.items()}
+    assert dict(rows(logs.filing_counts(store), "ticker", "filings")) == {
+        key[3]: n for key, n in naive.filings.items()
+    }
     assert_catalog_describes_bars(store)
 
 
 def test_other_series_keep_their_files(spark, store):
-    store.import_bars(bars_table(spark, daily("2020-01-01", [1], ticker="AA") + daily("2020-01-01", [1], ticker="BB")))
+    store.import_bars(
+        bars_table(
+            spark, daily("2020-01-01", [1], ticker="AA") + daily("2020-01-01", [1], ticker="BB")
+        )
+    )
     before = bar_files(store)
     file_batches(store, batches_table(spark, daily("2020-01-01", [1, 2], ticker="AA", batch_id=1)))
     assert [file.parent.name for file in before & bar_files(store)] == ["ticker=BB"]
@@ -181,7 +216,11 @@ def test_a_commit_that_dies_before_the_catalog_can_be_finished(spark, store, mon
 
 
 def test_recovery_keeps_the_newest_complete_copy(spark, store):
-    held = [bar for ticker in ("DOUBLED", "CUT", "FINE") for bar in daily("2020-01-01", [1, 1], ticker=ticker)]
+    held = [
+        bar
+        for ticker in ("DOUBLED", "CUT", "FINE")
+        for bar in daily("2020-01-01", [1, 1], ticker=ticker)
+    ]
     store.import_bars(bars_table(spark, held))
     landed = [
         *daily("2020-01-01", [2, 2, 2], ticker="DOUBLED") * 2,
@@ -189,7 +228,9 @@ def test_recovery_keeps_the_newest_complete_copy(spark, store):
         *daily("2020-01-01", [2], ticker="NEW"),
     ]
     version = store.catalog_table.reserve_version()
-    beside = bars_table(spark, landed).selectExpr("*", "1L AS delivery_id", f"{version}L AS version")
+    beside = bars_table(spark, landed).selectExpr(
+        "*", "1L AS delivery_id", f"{version}L AS version"
+    )
     beside.write.parquet(store.bars_path, mode="append", partitionBy=SERIES)
 
     assert rows(barloom.recover(store), "ticker", "rows_found", "rows", "repaired") == [

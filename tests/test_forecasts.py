@@ -40,13 +40,19 @@ def test_garch_fits_are_no_worse_than_a_dense_grid(spark):
     fits = forecasts.garch_fits(returns_table(spark, histories | unfit)).collect()
     assert {fit.ticker for fit in fits} == set(histories)
 
-    level, persistence, share = np.meshgrid(np.geomspace(1e-8, 2, 50), 1 - np.geomspace(1, 0.001, 30), np.linspace(0, 1, 25) ** 2)
+    level, persistence, share = np.meshgrid(
+        np.geomspace(1e-8, 2, 50), 1 - np.geomspace(1, 0.001, 30), np.linspace(0, 1, 25) ** 2
+    )
     for fit in fits:
         returns = histories[fit.ticker]
         assert fit.omega > 0 and fit.alpha >= 0 and fit.beta >= 0 and fit.alpha + fit.beta <= 0.999
         likelihood, variance = garch_path(returns, fit.omega, fit.alpha, fit.beta)
-        assert (fit.log_likelihood, fit.next_volatility) == pytest.approx((likelihood, variance**0.5))
-        grid, _ = garch_path(returns, level * np.mean(returns**2), persistence * share, persistence * (1 - share))
+        assert (fit.log_likelihood, fit.next_volatility) == pytest.approx(
+            (likelihood, variance**0.5)
+        )
+        grid, _ = garch_path(
+            returns, level * np.mean(returns**2), persistence * share, persistence * (1 - share)
+        )
         assert fit.log_likelihood > grid.max() - 0.1
 
 
@@ -71,12 +77,16 @@ def test_range_forecasts_beat_the_baseline_without_looking_ahead(spark):
     odd = daily("2024-01-01", [None, 0, -1, 5] * 40, ticker="ODD")
 
     def forecast():
-        found = forecasts.range_forecasts(bars_table(spark, range_bars(log_ranges) + odd), TRAIN_BEFORE)
+        found = forecasts.range_forecasts(
+            bars_table(spark, range_bars(log_ranges) + odd), TRAIN_BEFORE
+        )
         return found.toPandas().sort_values(["ticker", "day"], ignore_index=True)
 
     found = forecast()
     assert len(found) == 20 * 59
-    model, baseline = ((np.log(found[name] / found.actual) ** 2).mean() for name in ("forecast", "baseline"))
+    model, baseline = (
+        (np.log(found[name] / found.actual) ** 2).mean() for name in ("forecast", "baseline")
+    )
     assert model < 0.6 * baseline
     for values in log_ranges.values():
         values[-1] += 1
@@ -108,8 +118,12 @@ def test_direction_is_learnt_from_the_data_without_looking_ahead(spark, carry):
 
 def test_with_nothing_to_train_on_the_models_stay_neutral(spark):
     too_early = day("2020-01-01")
-    directions = forecasts.direction_probabilities(returns_table(spark, {"A": [0.01] * 7}), too_early)
+    directions = forecasts.direction_probabilities(
+        returns_table(spark, {"A": [0.01] * 7}), too_early
+    )
     assert rows(directions, "probability") == [0.5, 0.5]
-    ranges = forecasts.range_forecasts(bars_table(spark, range_bars({"A": np.zeros(21)})), too_early)
+    ranges = forecasts.range_forecasts(
+        bars_table(spark, range_bars({"A": np.zeros(21)})), too_early
+    )
     [(forecast, baseline)] = rows(ranges, "forecast", "baseline")
     assert forecast == baseline > 0

@@ -41,7 +41,11 @@ def test_archive_lines(spark, data_dir, archives):
 def test_payload_manifest(spark, data_dir, archives):
     expected = []
     for archive in archives:
-        named = {name: data for name, data in (payloads_of(archive["content"]) or {}).items() if "_" in name}
+        named = {
+            name: data
+            for name, data in (payloads_of(archive["content"]) or {}).items()
+            if "_" in name
+        }
         widths = (line.count(",") + 1 for data in named.values() for _, line in lines_of(data))
         width = next(widths, 6)
         for ticker in {name.split("_")[0] for name in named}:
@@ -118,14 +122,21 @@ def test_sweep_stock_bundle(spark, data_dir, bars, archives):
     for timeframe in ("1day", "1min"):
         offered = having(archives, timeframe=(timeframe,), **stocks)
         for letter in ascii_uppercase:
-            full = having(offered, kind=("bars",), period=("full",), ticker_range=(letter, letter.lower()))
+            full = having(
+                offered, kind=("bars",), period=("full",), ticker_range=(letter, letter.lower())
+            )
             plan += [(archive, (timeframe, letter) in current) for archive in full]
         for selector in "12345":
-            plan += [(archive, False) for archive in having(offered, kind=("delisted",), selector=(selector,))]
+            plan += [
+                (archive, False)
+                for archive in having(offered, kind=("delisted",), selector=(selector,))
+            ]
 
     naive, expected, stopped = NaiveStore(bars), [], False
     for position, (archive, is_current) in enumerate(plan, start=1):
-        row = {"position": position, "archive_id": archive["archive_id"], "tickers": None, "rows": None}
+        row = {
+            "position": position, "archive_id": archive["archive_id"], "tickers": None, "rows": None
+        }
         if stopped or is_current:
             row["outcome"] = "not_reached" if stopped else "skipped"
         else:
@@ -150,6 +161,8 @@ def test_sweep_bundles_with_resume(spark, data_dir, bars, archives):
     for archive in archives:
         is_slice = archive["kind"] == "bars"
         selector = (archive["ticker_range"] or "").upper() if is_slice else archive["selector"]
-        if item(archive, archive["kind"], selector) in wanted and (not is_slice or archive["period"] == "full"):
+        if item(archive, archive["kind"], selector) in wanted and (
+            not is_slice or archive["period"] == "full"
+        ):
             naive.file_archive(archive)
     assert_same_rows(queries.sweep_bundles_with_resume(spark, data_dir), naive.catalog())

@@ -5,7 +5,17 @@ from collections import Counter
 import pytest
 
 from barloom import model
-from barloom.operators import adjust, catalog, eras, filters, futures, listings, queries, reads, resample
+from barloom.operators import (
+    adjust,
+    catalog,
+    eras,
+    filters,
+    futures,
+    listings,
+    queries,
+    reads,
+    resample,
+)
 from tests.builders import bar, bars_table, daily, day, listing, ny, rows, utc
 from tests.compare import assert_same_rows, run_sql
 
@@ -20,7 +30,13 @@ def in_time_order(table, *columns):
 
 
 def test_later_splits_compound_and_unusable_ones_are_ignored(spark):
-    ratios = [("2020-01-02", 2.0), ("2020-01-03", 2.5), ("2020-01-03", 2.0), ("2020-01-03", 0.0), (None, 9.0)]
+    ratios = [
+        ("2020-01-02", 2.0),
+        ("2020-01-03", 2.5),
+        ("2020-01-03", 2.0),
+        ("2020-01-03", 0.0),
+        (None, 9.0),
+    ]
     bars = bars_table(spark, daily("2020-01-01", [100, None, 100], volume=10))
     adjusted = adjust.split_adjusted(bars, events(spark, model.SPLIT_SCHEMA, ratios))
     assert in_time_order(adjusted, "close", "volume") == [(10, 100), (None, 50), (100, 10)]
@@ -39,7 +55,9 @@ def test_a_dividend_is_measured_on_the_last_close_before_its_day(spark):
         events(spark, model.SPLIT_SCHEMA, [("2020-01-03", 2.0)]),
         events(spark, model.DIVIDEND_SCHEMA, paid),
     )
-    assert in_time_order(adjusted, "close", "volume") == [(24.5, 200), (None, 200), (24, 100), (24, 100)]
+    assert in_time_order(adjusted, "close", "volume") == [
+        (24.5, 200), (None, 200), (24, 100), (24, 100)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -53,11 +71,19 @@ def test_a_dividend_is_measured_on_the_last_close_before_its_day(spark):
 def test_a_roll_is_measured_where_both_contracts_last_traded(spark, build, closes):
     old = daily("2024-03-01", [70, 80, 100, 105, 1], ticker="ESH24", asset_type="futures")
     new = daily("2024-03-03", [110, None, 120], ticker="ESM24", asset_type="futures")
-    rolls = [("2024-03-02", "ESH24"), ("2024-03-05", "ESH24"), ("2024-03-05", "ESM24"), ("2024-03-04", None)]
+    rolls = [
+        ("2024-03-02", "ESH24"),
+        ("2024-03-05", "ESH24"),
+        ("2024-03-05", "ESM24"),
+        ("2024-03-04", None),
+    ]
     contract_dates = spark.createDataFrame(
-        [("ES", day(date), contract) for date, contract in rolls * 2], "root string, date date, contract string"
+        [("ES", day(date), contract) for date, contract in rolls * 2],
+        "root string, date date, contract string",
     )
-    assert in_time_order(build(bars_table(spark, old + new), contract_dates), "close") == pytest.approx(closes)
+    assert in_time_order(
+        build(bars_table(spark, old + new), contract_dates), "close"
+    ) == pytest.approx(closes)
 
 
 def test_the_autumn_night_has_two_one_o_clock_hours_but_is_one_day(spark):
@@ -68,13 +94,19 @@ def test_the_autumn_night_has_two_one_o_clock_hours_but_is_one_day(spark):
 
 
 def test_resampling_skips_nulls_and_breaks_ties_on_the_value(spark):
-    prices = [("10:00", None), ("10:06", 3), ("10:06", 2), ("10:11", 5), ("10:11", 4), ("10:29", None)]
-    bars = bars_table(spark, [bar(f"2024-01-02 {time}", price, volume=None) for time, price in prices])
+    prices = [
+        ("10:00", None), ("10:06", 3), ("10:06", 2), ("10:11", 5), ("10:11", 4), ("10:29", None)
+    ]
+    bars = bars_table(
+        spark, [bar(f"2024-01-02 {time}", price, volume=None) for time, price in prices]
+    )
     half_hours = resample.resample_many(bars, ["30min", "5min"]).where("timeframe = '30min'")
     assert rows(half_hours, *model.VALUES) == [(2, 5, 2, 5, None, None)]
 
 
-@pytest.mark.parametrize(("source", "target"), [("1min", "1min"), ("1day", "1hour"), ("1min", "2min")])
+@pytest.mark.parametrize(
+    ("source", "target"), [("1min", "1min"), ("1day", "1hour"), ("1min", "2min")]
+)
 def test_resampling_needs_a_higher_timeframe(spark, source, target):
     with pytest.raises(ValueError):
         resample.resample(bars_table(spark, []), target, source)
@@ -87,13 +119,17 @@ def test_the_session_grid_never_looks_ahead(spark):
 
 
 def test_a_trailing_week_may_reach_into_the_month_before(spark):
-    bars = bars_table(spark, daily("2024-01-25", [1] * 9) + daily("2024-01-25", [1] * 9, ticker="BB"))
+    bars = bars_table(
+        spark, daily("2024-01-25", [1] * 9) + daily("2024-01-25", [1] * 9, ticker="BB")
+    )
     periods = filters.trailing_periods(bars, model.PERIODS, letter="b")
     assert Counter(rows(periods, "period")) == {"full": 9, "week": 5, "month": 2, "day": 1}
 
 
 def test_read_requests_with_odd_selectors(spark):
-    bars = bars_table(spark, [*daily("2024-01-01", [1] * 5), *[bar("2024-01-02 10:00", ticker="BB")] * 2])
+    bars = bars_table(
+        spark, [*daily("2024-01-01", [1] * 5), *[bar("2024-01-02 10:00", ticker="BB")] * 2]
+    )
     cases = [
         ({}, ("ok", 2, 7)),
         ({"tickers": []}, ("ok", 0, 0)),
@@ -104,9 +140,15 @@ def test_read_requests_with_odd_selectors(spark):
         ({"hours": "regular", "asset_type": "stock"}, ("ok", 1, 2)),
         ({"hours": "regular"}, ("no_session", None, None)),
     ]
-    requests = [{"request_id": number, "hours": "all", **case[0]} for number, case in enumerate(cases)]
-    answers = reads.summarise_reads(spark.createDataFrame(requests, model.TABLE_SCHEMAS["read_requests"]), bars)
-    assert [row[1:] for row in rows(answers, "request_id", "status", "series", "rows")] == [case[1] for case in cases]
+    requests = [
+        {"request_id": number, "hours": "all", **case[0]} for number, case in enumerate(cases)
+    ]
+    answers = reads.summarise_reads(
+        spark.createDataFrame(requests, model.TABLE_SCHEMAS["read_requests"]), bars
+    )
+    assert [row[1:] for row in rows(answers, "request_id", "status", "series", "rows")] == [
+        case[1] for case in cases
+    ]
 
 
 def test_repeated_listings_pair_with_each_other(spark):
@@ -143,7 +185,9 @@ def test_overlapping_eras_are_split_into_companies(spark):
             *[listing(symbol, "New Co", "2020-01-05", "2021-01-01")] * 2,
         )
     ]
-    resolved = eras.company_histories(bars_table(spark, bars), spark.createDataFrame(holders, model.LISTING_SCHEMA))
+    resolved = eras.company_histories(
+        bars_table(spark, bars), spark.createDataFrame(holders, model.LISTING_SCHEMA)
+    )
     assert rows(resolved, "company", "close", "basis") == [
         *(("COPY-DELISTED@2020-01-01", close, "listing") for close in (10, 11, 12)),
         ("COPY-DELISTED@2020-01-01", 13, "handed_over"),
@@ -162,7 +206,10 @@ def test_activity_estimates_are_exact_at_small_counts(spark, data_dir):
                count(DISTINCT (adjustment, timeframe, ticker, ts)) AS distinct_bars
         FROM (SELECT *, strftime(timezone('America/New_York', ts), '%Y-%m') AS period FROM bars)
         GROUP BY ALL"""
-    assert_same_rows(queries.approx_active_tickers(spark, data_dir).where("period != 'all'"), run_sql(exact, data_dir))
+    assert_same_rows(
+        queries.approx_active_tickers(spark, data_dir).where("period != 'all'"),
+        run_sql(exact, data_dir),
+    )
 
 
 def test_large_activity_estimates_are_close_and_ignore_repeats_and_order(spark):

@@ -30,12 +30,16 @@ def plan_of(table) -> str:
 @pytest.fixture
 def facts(spark):
     """Nine rows in ten are copies of one row."""
-    return spark.range(0, 20_000, numPartitions=40).selectExpr("if(id % 10 > 0, 0, nullif(id % 7, 6)) AS key")
+    return spark.range(0, 20_000, numPartitions=40).selectExpr(
+        "if(id % 10 > 0, 0, nullif(id % 7, 6)) AS key"
+    )
 
 
 @pytest.fixture
 def lookup(spark):
-    return spark.createDataFrame([(0, "a"), (0, "b"), (3, None), (None, "c")], "key bigint, label string")
+    return spark.createDataFrame(
+        [(0, "a"), (0, "b"), (3, None), (None, "c")], "key bigint, label string"
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -65,22 +69,33 @@ def test_interval_join_with_a_crowded_key_and_extreme_dates(spark, how):
         return date(1960, 1, 1) + timedelta(days=pick.randrange(45_000))
 
     starts = [some_day() for _ in range(400)]
-    intervals = [("hot", start, start + timedelta(days=pick.randrange(-200, 400))) for start in starts]
+    intervals = [
+        ("hot", start, start + timedelta(days=pick.randrange(-200, 400))) for start in starts
+    ]
     for key in ("hot", "cold"):
-        intervals += [(key, None, some_day()), (key, some_day(), None), (key, date(1600, 1, 1), date.max)]
+        intervals += [
+            (key, None, some_day()), (key, some_day(), None), (key, date(1600, 1, 1), date.max)
+        ]
     intervals = spark.createDataFrame(intervals, "key string, valid_from date, valid_to date")
     intervals = intervals.withColumn("label", F.concat_ws("..", "valid_from", "valid_to"))
-    days = [(pick.choice(["hot", "cold", "none"]), day) for day in (*starts, *(some_day() for _ in range(300)))]
+    days = [
+        (pick.choice(["hot", "cold", "none"]), day)
+        for day in (*starts, *(some_day() for _ in range(300)))
+    ]
     facts = spark.createDataFrame(days, "key string, day date")
 
-    holds = F.expr("key = other AND day BETWEEN coalesce(valid_from, day) AND coalesce(valid_to, day)")
+    holds = F.expr(
+        "key = other AND day BETWEEN coalesce(valid_from, day) AND coalesce(valid_to, day)"
+    )
     plain = facts.join(intervals.withColumnRenamed("key", "other"), holds, how)
     joined = joins.interval_join(facts, intervals, ["key"], F.col("day"), how)
     assert_same_rows(joined, plain.drop("other", "valid_from", "valid_to"))
 
 
 def test_ranks_across_tasks_equal_a_window(spark):
-    table = spark.range(3000).selectExpr("least(id % 10, 2) AS team", "id * 7919 % 13 AS score", "id")
+    table = spark.range(3000).selectExpr(
+        "least(id % 10, 2) AS team", "id * 7919 % 13 AS score", "id"
+    )
     team = Window.partitionBy("team")
     expected = table.select(
         "*",
@@ -92,7 +107,11 @@ def test_ranks_across_tasks_equal_a_window(spark):
 
 
 def test_top_rows_are_cut_before_the_shuffle(facts):
-    limits = [line for line in plan_of(top_per_group(facts, ["key"], [F.col("key")], 3)).splitlines() if "GroupLimit" in line]
+    limits = [
+        line
+        for line in plan_of(top_per_group(facts, ["key"], [F.col("key")], 3)).splitlines()
+        if "GroupLimit" in line
+    ]
     assert any("Partial" in line for line in limits)
 
 
@@ -100,8 +119,12 @@ def test_components_of_a_long_chain_a_hub_and_separate_groups(spark):
     nodes = list(range(200))
     random.Random(0).shuffle(nodes)
     edges = [("chain", a, b) for a, b in zip(nodes, nodes[1:])]
-    edges += [("hub", 500, leaf) for leaf in range(5, 50)] + [("hub", 1, 2), ("hub", 2, 1), ("hub", 3, 3)]
-    labels = connected_components(spark.createDataFrame(edges, "graph string, a int, b int"), ["graph"])
+    edges += [("hub", 500, leaf) for leaf in range(5, 50)] + [
+        ("hub", 1, 2), ("hub", 2, 1), ("hub", 3, 3)
+    ]
+    labels = connected_components(
+        spark.createDataFrame(edges, "graph string, a int, b int"), ["graph"]
+    )
     assert rows(labels, "graph", "node", "component") == [
         *(("chain", node, 0) for node in range(1, 200)),
         ("hub", 2, 1),
@@ -118,5 +141,7 @@ def test_scratch_space_is_where_the_session_says(spark):
 def test_actions_run_together_all_end_before_an_error_is_raised(spark):
     done = []
     with pytest.raises(ZeroDivisionError):
-        run_together(spark, lambda: None, lambda: 1 / 0, lambda: done.append(spark.range(3).count()))
+        run_together(
+            spark, lambda: None, lambda: 1 / 0, lambda: done.append(spark.range(3).count())
+        )
     assert done == [3]

@@ -25,11 +25,15 @@ def test_clipping_equals_clipping_each_series_whole(spark, data_dir, tail, bars_
         removals = 0
         while (far := abs(kept - kept.mean()) > 4 * kept.std(ddof=1)).any():
             kept, removals = kept[~far], removals + 1
-        stats = {"kept": len(kept), "rounds": removals, "mean": kept.mean(), "std": kept.std(ddof=1)}
+        stats = {
+            "kept": len(kept), "rounds": removals, "mean": kept.mean(), "std": kept.std(ddof=1)
+        }
         expected.append({**dict(zip(SERIES, key)), "returns": len(returns), **stats})
 
     with session_settings(spark, {BARS_PER_BLOCK_SETTING: bars_per_block}):
-        assert_same_rows(clipping.clipped_stats(read_table(spark, data_dir, "bars"), tail=tail), expected)
+        assert_same_rows(
+            clipping.clipped_stats(read_table(spark, data_dir, "bars"), tail=tail), expected
+        )
 
 
 def test_clipping_flat_short_and_missing_series(spark):
@@ -39,7 +43,9 @@ def test_clipping_flat_short_and_missing_series(spark):
         *daily("2020-01-01", range(1, 31), ticker="SHORT"),
     ]
     stats = clipping.clipped_stats(bars_table(spark, bars))
-    assert rows(stats, "ticker", "returns", "kept", "rounds", "std") == [("FLAT", 39, 39, 0, 0), ("JUMP", 40, 39, 1, 0)]
+    assert rows(stats, "ticker", "returns", "kept", "rounds", "std") == [
+        ("FLAT", 39, 39, 0, 0), ("JUMP", 40, 39, 1, 0)
+    ]
 
 
 def test_planted_errors_score_highest_and_a_split_does_not(spark):
@@ -49,7 +55,12 @@ def test_planted_errors_score_highest_and_a_split_does_not(spark):
         closes = 100 * np.exp(random.normal(0, move, 1001).cumsum())
         for minute, (start, close) in enumerate(zip(closes, closes[1:])):
             up, down = 1 + abs(random.normal(0, move, 2))
-            prices = {"open": start, "high": max(start, close) * up, "low": min(start, close) / down, "close": close}
+            prices = {
+                "open": start,
+                "high": max(start, close) * up,
+                "low": min(start, close) / down,
+                "close": close,
+            }
             split = 2 if minute >= 700 else 1
             bars.append(
                 bar(
@@ -87,5 +98,7 @@ def test_a_day_on_which_nothing_traded_neither_counts_nor_breaks_a_gap(spark):
 def test_restatements_compare_sets_of_bars_with_nulls_equal(spark):
     held = daily("2020-01-01", [None, 0.0, 3, 4, 5]) + daily("2020-01-03", [33])
     arriving = daily("2019-12-31", [1, None, -0.0, 3, 44], batch_id=1) * 2
-    differences = consistency.batch_differences(batches_table(spark, arriving), bars_table(spark, held))
+    differences = consistency.batch_differences(
+        batches_table(spark, arriving), bars_table(spark, held)
+    )
     assert rows(differences, "added", "dropped", "unchanged", "changed") == [(1, 1, 2, 2)]

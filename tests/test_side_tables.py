@@ -36,20 +36,26 @@ def test_the_newest_sound_snapshot_replaces_only_its_asset_type(spark, store):
         ("empty", None),
     ]
 
-    later = [("etf", "2024-02-01", "QQQ.txt", "2021-01-01,2"), ("stock", "2024-02-01", "AA.txt", ",2,2")]
+    later = [
+        ("etf", "2024-02-01", "QQQ.txt", "2021-01-01,2"), ("stock", "2024-02-01", "AA.txt", ",2,2")
+    ]
     side_tables.load_events(store, metafile_lines(spark, "splits", later), "splits")
     assert rows(store.splits(), "ticker") == ["BRK.B", "BRK.B", "QQQ", "aa"]
 
 
 def test_zipped_metafiles_load_from_files(store, tmp_path):
     path = tmp_path / "served"
-    path.write_bytes(zipped({"AA_divs.txt": "2020-01-01,.25\r\n\r\n2020-04-01,.5", "_notes.txt": "x"}))
+    path.write_bytes(
+        zipped({"AA_divs.txt": "2020-01-01,.25\r\n\r\n2020-04-01,.5", "_notes.txt": "x"})
+    )
     assert load_metafile(store, path, "stock", "dividends") == 2
     assert rows(store.dividends(), "ticker", "amount") == [("AA", 0.25), ("AA", 0.5)]
 
     path.write_bytes(zipped({"ES.txt": "2024-03-08,ESM24"}))
     assert load_metafile(store, path, "futures", "contin_audit") == 1
-    assert rows(store.contract_dates(), "root", "date", "contract") == [("ES", day("2024-03-08"), "ESM24")]
+    assert rows(store.contract_dates(), "root", "date", "contract") == [
+        ("ES", day("2024-03-08"), "ESM24")
+    ]
 
 
 @pytest.mark.parametrize(
@@ -105,7 +111,8 @@ def test_a_listing_file_keeps_names_and_repeats_as_served(store, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "text", [f"A,{DATES}", "A,Name,2020-01-01,2021-13-01", "Ticker,Name,From,To", f'A,"Open quote,{DATES}']
+    "text",
+    [f"A,{DATES}", "A,Name,2020-01-01,2021-13-01", "Ticker,Name,From,To", f'A,"Open quote,{DATES}'],
 )
 def test_a_listing_with_a_bad_record_or_none_is_refused(store, tmp_path, text):
     (tmp_path / "listing.txt").write_text(text)
@@ -115,10 +122,14 @@ def test_a_listing_with_a_bad_record_or_none_is_refused(store, tmp_path, text):
 
 def test_quoting_is_read_as_pythons_csv_module_reads_it(spark):
     pick = random.Random(0)
-    lines = [f"A,{''.join(pick.choices([*'ab ,', chr(34), chr(34)], k=8))},{DATES}" for _ in range(500)]
+    lines = [
+        f"A,{''.join(pick.choices([*'ab ,', chr(34), chr(34)], k=8))},{DATES}" for _ in range(500)
+    ]
     parsed = parse_listings(spark.createDataFrame(list(enumerate(lines)), LISTING_LINES_SCHEMA))
     records = {number: next(csv.reader([line])) for number, line in enumerate(lines)}
     expected = [
-        (number, ",".join(fields[1:-2]).strip()) for number, fields in records.items() if fields[-1] == "2021-01-01"
+        (number, ",".join(fields[1:-2]).strip())
+        for number, fields in records.items()
+        if fields[-1] == "2021-01-01"
     ]
     assert rows(parsed.where("state = 'record'"), "line_id", "full_name") == expected

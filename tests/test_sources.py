@@ -15,24 +15,32 @@ GOOD = "2020-01-02 16:00:00,1,2,.5,1.5,100"
 
 
 def lines_table(spark, lines, asset_type="stock", member="AA_1.txt"):
-    numbered = [(1, asset_type, "UNADJUSTED", "1min", member, *line) for line in enumerate(lines, start=1)]
+    numbered = [
+        (1, asset_type, "UNADJUSTED", "1min", member, *line) for line in enumerate(lines, start=1)
+    ]
     return spark.createDataFrame(numbered, TABLE_SCHEMAS["payload_lines"])
 
 
 @pytest.mark.parametrize("block_chars", [1, 3, 1 << 20])
 def test_mixed_line_endings_blanks_and_bad_bytes(spark, block_chars):
     content = b"a\r\n\r\nb\r \t\nc\xe2\x82,\xff\n\x0c\n\xc3\xa9\xe2\x80\xa8 "
-    blocks = archives.unzip(archives_table(spark, [archive(1, {"AA.txt": content})]), block_chars=block_chars)
+    blocks = archives.unzip(
+        archives_table(spark, [archive(1, {"AA.txt": content})]), block_chars=block_chars
+    )
     expected = [(1, "a"), (3, "b"), (5, "c��,�"), (6, "\x0c"), (7, "é\N{LINE SEPARATOR} ")]
     assert rows(archives.payload_lines(blocks), "line_no", "line") == expected
 
 
 def test_content_that_is_no_intact_zip_gives_an_error_and_no_lines(spark):
     sound = zipped({"AA_1.txt": "first", "BB_1.txt": "second"}, zipfile.ZIP_STORED)
-    contents = [sound, sound[:-10], sound.replace(b"second", b"sec0nd"), b"Invalid user", b"", zipped({})]
+    contents = [
+        sound, sound[:-10], sound.replace(b"second", b"sec0nd"), b"Invalid user", b"", zipped({})
+    ]
     blocks = archives.unzip(archives_table(spark, [archive(*one) for one in enumerate(contents)]))
     assert rows(archives.unreadable_archives(blocks), "archive_id") == [1, 2, 3, 4]
-    assert rows(archives.payload_lines(blocks), "archive_id", "line") == [(0, "first"), (0, "second")]
+    assert rows(archives.payload_lines(blocks), "archive_id", "line") == [
+        (0, "first"), (0, "second")
+    ]
 
 
 def test_the_manifest_groups_payloads_by_ticker(spark):
@@ -58,7 +66,9 @@ def test_a_zip_file_shared_out_by_byte_range_reads_like_its_content(spark, tmp_p
     content = zipped({f"T{number}_1.txt": payload("2020-01-01", number) for number in range(30)})
     path = tmp_path / "with space.zip"
     path.write_bytes(content)
-    by_path = archives.unzip(zip_files(spark, [(path, ArchiveRequest("fx", "1day"))]), split_bytes=500)
+    by_path = archives.unzip(
+        zip_files(spark, [(path, ArchiveRequest("fx", "1day"))]), split_bytes=500
+    )
     by_content = archives.unzip(archives_table(spark, [archive(1, content)]))
     assert by_path.rdd.getNumPartitions() > 5
     assert_same_rows(by_path, by_content)
@@ -106,10 +116,14 @@ def test_only_payloads_with_a_ticker_set_the_width(spark):
     lines = lines_table(spark, ["", GOOD], member="B_1.txt")
     for member in ("A.txt", "._A_1.txt", "A_1.csv"):
         lines = lines.union(lines_table(spark, ["2020-01-02,1,2,.5,1.5"], member=member))
-    assert rows(payloads.parse_deliveries(lines), "member", "reason") == [("A.txt", "no_ticker"), ("B_1.txt", None)]
+    assert rows(payloads.parse_deliveries(lines), "member", "reason") == [
+        ("A.txt", "no_ticker"), ("B_1.txt", None)
+    ]
 
 
-@pytest.mark.parametrize(("tail", "expected"), [("", (None, None)), (",7", (7, None)), (",7,8", (7, 8))])
+@pytest.mark.parametrize(
+    ("tail", "expected"), [("", (None, None)), (",7", (7, None)), (",7,8", (7, 8))]
+)
 def test_absent_fields_are_null(spark, tail, expected):
     parsed = payloads.parse_deliveries(lines_table(spark, [f"2020-01-02,1,2,.5,1.5{tail}"]))
     assert rows(payloads.sound_bars(parsed), "volume", "open_interest") == [expected]
@@ -166,5 +180,9 @@ def test_request_verdicts(spark):
         ({"period": "day", "ticker_range": None, "adjustment": "adj_split"}, "restated_increment"),
     ]
     requests = [archive(number, b"", **fields) for number, (fields, _) in enumerate(cases)]
-    judged = spark.createDataFrame(requests, REQUEST_SCHEMA).withColumn("verdict", request_verdict())
-    assert rows(judged, "archive_id", "verdict") == [(number, case[1]) for number, case in enumerate(cases)]
+    judged = spark.createDataFrame(requests, REQUEST_SCHEMA).withColumn(
+        "verdict", request_verdict()
+    )
+    assert rows(judged, "archive_id", "verdict") == [
+        (number, case[1]) for number, case in enumerate(cases)
+    ]

@@ -49,4 +49,6 @@ def test_salting_and_small_blocks_change_no_result(spark, data_dir, name):
 def test_the_comparison_notices_a_difference(spark, wrong):
     schema = "key int, value double"
     with pytest.raises(AssertionError):
-        assert_same_rows(spark.createDataFrame([(1, 2.0)], schema), spark.createDataFrame(wrong, schema))
+        assert_same_rows(
+            spark.createDataFrame([(1, 2.0)], schema), spark.createDataFrame(wrong, schema)
+        )

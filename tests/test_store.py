@@ -13,7 +13,9 @@ from barloom.store.snapshots import SnapshotTable
 from tests.builders import bar, bars_table, daily, day, listing, ny, rows, utc
 from tests.compare import assert_same_rows
 
-AWKWARD_TICKERS = ["007", "7", "3D", "aa", "AA", "^GSPC", "A+", "BRK.B", "A*", "A/B", "50%", "{A,B}", "É T", ""]
+AWKWARD_TICKERS = [
+    "007", "7", "3D", "aa", "AA", "^GSPC", "A+", "BRK.B", "A*", "A/B", "50%", "{A,B}", "É T", ""
+]
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +70,9 @@ def test_selectors(filled, selector, count):
 
 def test_the_regular_session_is_half_open_in_winter_and_summer(filled):
     session = filled.bars(asset_type="stock", timeframe="1min", hours="regular")
-    stamps = [f"{date} {time}" for date in ("2024-01-02", "2024-07-01") for time in ("09:30", "15:59:59")]
+    stamps = [
+        f"{date} {time}" for date in ("2024-01-02", "2024-07-01") for time in ("09:30", "15:59:59")
+    ]
     assert rows(session, "ts") == [ny(stamp) for stamp in stamps]
 
 
@@ -81,7 +85,12 @@ def test_crypto_is_selected_by_new_york_days_in_any_session_zone(spark, filled,
 
 @pytest.mark.parametrize(
     "selector",
-    [{"hours": "regular"}, {"hours": "regular", "asset_type": "fx"}, {"hours": "late"}, {"timeframe": "2min"}],
+    [
+        {"hours": "regular"},
+        {"hours": "regular", "asset_type": "fx"},
+        {"hours": "late"},
+        {"timeframe": "2min"},
+    ],
 )
 def test_invalid_selectors_are_refused_even_by_an_empty_store(store, selector):
     with pytest.raises(ValueError, match="must be one of"):
@@ -119,9 +128,16 @@ def test_awkward_tickers_come_back_as_written(spark, store):
 
 
 def test_a_dominant_series_is_written_by_several_tasks(spark, store):
-    one_bar = {name: F.lit(value) for name, value in bar("2024-01-02 10:00", open_interest=0).items()}
+    one_bar = {
+        name: F.lit(value) for name, value in bar("2024-01-02 10:00", open_interest=0).items()
+    }
     bars = spark.range(0, 200_000, numPartitions=8).withColumns(
-        {**one_bar, "ts": F.timestamp_seconds("id"), "volume": F.col("id"), "open_interest": F.col("id")}
+        {
+            **one_bar,
+            "ts": F.timestamp_seconds("id"),
+            "volume": F.col("id"),
+            "open_interest": F.col("id"),
+        }
     )
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
         store.import_bars(bars.select(BAR_COLUMNS))
@@ -136,7 +152,9 @@ def test_listings_are_looked_up_by_symbol_and_asset_type(spark, store):
         listing("BB", "", "2010-01-01", "2020-01-01"),
     ]
     store.side_table("listings").replace(spark.createDataFrame(holders, LISTING_SCHEMA))
-    assert rows(store.ticker_listing(asset_type="stock", ticker="AA"), "full_name") == ["New Co", "Old Co"]
+    assert rows(
+        store.ticker_listing(asset_type="stock", ticker="AA"), "full_name"
+    ) == ["New Co", "Old Co"]
     with pytest.raises(FileNotFoundError):
         store.ticker_listing(asset_type="etf")
 

@@ -54,7 +54,9 @@ def test_shuffled_rows_over_three_restarts(spark, data_dir, tmp_path, name, tabl
 
 def test_a_late_bar_unites_two_runs(feed):
     runs = summaries.activity_runs()
-    apart = feed(runs, [bar("2024-01-02 23:30"), bar("2024-01-03 00:00"), bar("2024-01-03 00:30:01")])
+    apart = feed(
+        runs, [bar("2024-01-02 23:30"), bar("2024-01-03 00:00"), bar("2024-01-03 00:30:01")]
+    )
     assert rows(apart, "rows") == [1, 2]
     united = feed(runs, [bar("2024-01-03 00:15", volume=None)])
     assert rows(united, "run_start", "run_end", "rows", "volume") == [
@@ -64,7 +66,9 @@ def test_a_late_bar_unites_two_runs(feed):
 
 def test_a_late_bar_corrects_its_bucket_and_rewrites_no_other_folder(feed):
     buckets = summaries.five_minute_bars()
-    before = set(feed(buckets, [bar("2001-01-02 10:02", 2), bar("2024-01-02 10:00", 9)]).inputFiles())
+    before = set(
+        feed(buckets, [bar("2001-01-02 10:02", 2), bar("2024-01-02 10:00", 9)]).inputFiles()
+    )
     corrected = feed(buckets, [bar("2001-01-02 10:01", 1), bar("2001-01-02 10:04", None)])
     assert rows(corrected, "open", "close", "source_bars") == [(1, 2, 3), (9, 9, 1)]
     assert len(before & set(corrected.inputFiles())) == 1

@@ -5,7 +5,16 @@ import pytest
 from barloom import BarStore, Bundle, sweep_bundle, sweep_bundles
 from barloom.ingest import logs
 from barloom.operators.bundles import bundle_plan
-from tests.builders import archive, archives_table, bars_table, daily, day, metafile_lines, payload, rows
+from tests.builders import (
+    archive,
+    archives_table,
+    bars_table,
+    daily,
+    day,
+    metafile_lines,
+    payload,
+    rows,
+)
 from tests.compare import assert_same_rows
 
 PUBLISHED = day("2026-01-30")
@@ -14,7 +23,9 @@ DAILY_STOCKS = Bundle("stock", timeframes=["1day"], delisted_archives=["1"], inc
 
 @pytest.fixture
 def splits(spark):
-    served = [(asset_type, "2026-01-30", "AA.txt", "2020-01-01,2") for asset_type in ("stock", "etf")]
+    served = [
+        (asset_type, "2026-01-30", "AA.txt", "2020-01-01,2") for asset_type in ("stock", "etf")
+    ]
     return metafile_lines(spark, "splits", served)
 
 
@@ -27,11 +38,28 @@ def history(archive_id: int, ticker: str, **overrides) -> dict:
     ("bundle", "expected"),
     [
         (
-            Bundle("stock", timeframes=["1day", "1hour"], ticker_range="aBA", delisted_archives="2", include_splits=True),
-            [("bars", "UNADJUSTED", "A"), ("bars", "UNADJUSTED", "B"), ("delisted", "UNADJUSTED", "2"), ("splits", "", "")],
+            Bundle(
+                "stock",
+                timeframes=["1day", "1hour"],
+                ticker_range="aBA",
+                delisted_archives="2",
+                include_splits=True,
+            ),
+            [
+                ("bars", "UNADJUSTED", "A"),
+                ("bars", "UNADJUSTED", "B"),
+                ("delisted", "UNADJUSTED", "2"),
+                ("splits", "", ""),
+            ],
         ),
         (
-            Bundle("futures", "contin_UNadj", ["1day"], contract_timeframes=["1day", "1min"], include_contract_dates=True),
+            Bundle(
+                "futures",
+                "contin_UNadj",
+                ["1day"],
+                contract_timeframes=["1day", "1min"],
+                include_contract_dates=True,
+            ),
             [
                 ("bars", "contin_UNadj", ""),
                 ("contin_audit", "", ""),
@@ -39,20 +67,38 @@ def history(archive_id: int, ticker: str, **overrides) -> dict:
                 ("contracts", "UNADJUSTED", "update"),
             ],
         ),
-        (Bundle("crypto", ticker_range="A", include_dividends=True), [("bars", "UNADJUSTED", "")] * 5),
+        (
+            Bundle("crypto", ticker_range="A", include_dividends=True),
+            [("bars", "UNADJUSTED", "")] * 5,
+        ),
     ],
 )
 def test_plans(spark, bundle, expected):
-    assert rows(bundle_plan(bundle.to_table(spark, PUBLISHED)), "kind", "adjustment", "selector") == expected
+    assert rows(
+        bundle_plan(bundle.to_table(spark, PUBLISHED)), "kind", "adjustment", "selector"
+    ) == expected
 
 
 @pytest.mark.parametrize(("refresh", "first_outcome"), [(False, "skipped"), (True, "filed")])
 def test_only_a_current_slice_is_skipped(spark, store, splits, refresh, first_outcome):
-    store.import_bars(bars_table(spark, daily("2026-01-28", [1] * 3) + daily("2026-01-28", [1], ticker="BB")))
+    store.import_bars(
+        bars_table(spark, daily("2026-01-28", [1] * 3) + daily("2026-01-28", [1], ticker="BB"))
+    )
     delisted = history(1, "AX-DELISTED", kind="delisted", selector="1")
-    archives = [delisted, history(2, "CC"), history(3, "BB"), history(4, "AA"), history(5, "DD", timeframe="1min")]
+    archives = [
+        delisted,
+        history(2, "CC"),
+        history(3, "BB"),
+        history(4, "AA"),
+        history(5, "DD", timeframe="1min"),
+    ]
     outcomes = sweep_bundle(
-        store, DAILY_STOCKS, archives_table(spark, archives), PUBLISHED, refresh=refresh, metafile_lines=splits
+        store,
+        DAILY_STOCKS,
+        archives_table(spark, archives),
+        PUBLISHED,
+        refresh=refresh,
+        metafile_lines=splits,
     )
     assert rows(outcomes, "position", "archive_id", "outcome") == [
         (1, 4, first_outcome),
@@ -65,7 +111,12 @@ def test_only_a_current_slice_is_skipped(spark, store, splits, refresh, first_ou
 
 def test_the_first_refusal_stops_a_sweep_and_keeps_what_came_before(spark, store):
     store.import_bars(bars_table(spark, daily("2026-01-28", [1] * 3, ticker="DD")))
-    archives = [history(1, "AA"), archive(2, b"Server error", ticker_range="B"), history(3, "CC"), history(4, "DD")]
+    archives = [
+        history(1, "AA"),
+        archive(2, b"Server error", ticker_range="B"),
+        history(3, "CC"),
+        history(4, "DD"),
+    ]
     outcomes = sweep_bundle(store, DAILY_STOCKS, archives_table(spark, archives), PUBLISHED)
     assert rows(outcomes, "position", "outcome", "rows") == [
         (1, "filed", 3),
@@ -85,7 +136,9 @@ def test_restarting_after_every_stop_equals_one_run(spark, store, splits, tmp_pa
         archive(4, {"AA_1.txt": payload("2026-01-29", 2)}),
         history(5, "AB"),
     ]
-    inputs = (DAILY_STOCKS.to_table(spark, PUBLISHED), archives_table(spark, archives), splits, "january")
+    inputs = (
+        DAILY_STOCKS.to_table(spark, PUBLISHED), archives_table(spark, archives), splits, "january"
+    )
     finished = [sweep_bundles(store, *inputs, stop_at_refusal=True) for _ in range(3)]
     assert finished == [False, False, True]
 

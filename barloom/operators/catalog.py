@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barloom.functions.aggregates import merged_span, span
 from barloom.functions.clock import SESSION_CLOSE, SESSION_OPEN, market_day, second_of_day
 from barloom.model import BAR_TYPE, SERIES, SESSION_TYPES
+from barloom.sources.tables import single_row
 
 ANY = "*"
 _SKETCH_PRECISION = 14
@@ -42,14 +43,19 @@ def census(bars: DataFrame) -> DataFrame:
     per_series = bars.groupBy(SERIES).agg(
         *span(), *(F.count(column).alias(name) for name, column in filled.items())
     )
-    totals = per_series.rollup(BAR_TYPE).agg(
-        F.count("*").alias("series"),
+    # The rollup is spelt out, so that a row with no series can give an empty table its grand total.
+    stated = {level: F.when(F.col("depth") > place, F.col(level)) for place, level in enumerate(BAR_TYPE)}
+    depths = F.explode(F.lit(list(range(len(BAR_TYPE) + 1))))
+    levelled = per_series.withColumn("depth", depths).withColumns(stated)
+    blank = single_row(bars.sparkSession, "ticker string", {})
+    totals = levelled.unionByName(blank, allowMissingColumns=True).groupBy(BAR_TYPE).agg(
+        F.count("ticker").alias("series"),
         F.count_distinct("ticker").alias("tickers"),
         *(F.sum(name).alias(name) for name in ("rows", *filled)),
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
     )
-    return totals.fillna(ANY, BAR_TYPE)
+    return totals.fillna(ANY).fillna(0)
 
 
 def session_spans(bars: DataFrame) -> DataFrame:

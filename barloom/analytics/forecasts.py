@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from barloom.analytics import _garch
 from barloom.functions.clock import market_day
 from barloom.plans.scratch import materialize
+from barloom.plans.session import spread
 from barloom.plans.shipping import ship_with_tasks
 
 ship_with_tasks(_garch)
@@ -39,15 +40,10 @@ def garch_fits(returns: DataFrame, least_returns: int = 90) -> DataFrame:
         )
         .where((F.col("returns") >= least_returns) & F.col("moves"))
     )
-    # Fitting costs far more than a history's bytes suggest, so its tasks must not be coalesced.
-    spark = returns.sparkSession
-    tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
     fit = F.pandas_udf(
         _garch.fit_all, ", ".join(f"{name} double" for name in _garch.RESULT_COLUMNS)
     )
-    fitted = histories.repartition(tasks, "ticker").withColumn("fit", fit("history"))
+    fitted = spread(histories, "ticker").withColumn("fit", fit("history"))
     return fitted.select("ticker", "returns", "fit.*")
 
 

@@ -61,7 +61,7 @@ def file_archives(
         parsed = payloads.parse_archives(archives.where("offered"), _DELIVERY)
         parsed = written(parsed, f"{staging}/parsed")
         copies = materialize(_inspect_copies(parsed))
-        inspected = _inspect_archives(archives.select(*_DELIVERY, "offered"), copies)
+        inspected = _with_contents(archives.select(*_DELIVERY, "offered"), copies)
 
         faulty = copies.where("unreadable OR damaged")
         sound = copies.where("rows > 0").join(faulty, "delivery_id", "left_anti")
@@ -86,6 +86,15 @@ def file_archives(
     return outcomes.where(reached).unionByName(unreached, allowMissingColumns=True)
 
 
+def inspect_archives(archives: DataFrame) -> DataFrame:
+    """Parse archives without filing them: their ``tickers``, sound ``rows`` and any ``fault``."""
+    archives = archives.withColumns(dict.fromkeys(_DELIVERY, F.col("archive_id")))
+    copies = _inspect_copies(payloads.parse_archives(archives, _DELIVERY))
+    return _with_contents(archives.select("delivery_id"), copies).selectExpr(
+        "delivery_id AS archive_id", "tickers", "rows", "fault"
+    )
+
+
 def first_refusal(outcomes: DataFrame) -> int | None:
     """The ``position`` of the first archive that was tried and refused, if any was."""
     refused = outcomes.where("outcome NOT IN ('filed', 'not_reached')")
@@ -129,26 +138,25 @@ def _inspect_copies(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy(*_DELIVERY, *SERIES).agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
-        F.count("ts").alias("rows"),
+        F.expr("count_if(ts IS NOT NULL AND reason IS NULL) AS rows"),
         F.expr("any(reason <=> 'unreadable') AS unreadable"),
         F.expr("any(reason IS NOT NULL) AS damaged"),
     )
 
 
-def _inspect_archives(requests: DataFrame, copies: DataFrame) -> DataFrame:
+def _with_contents(requests: DataFrame, copies: DataFrame) -> DataFrame:
+    fault = F.when(F.bool_or("unreadable"), "unreadable").when(F.bool_or("damaged"), "damaged")
     contents = copies.groupBy("delivery_id").agg(
         F.count("ticker").alias("tickers"),
         F.sum("rows").alias("rows"),
-        F.bool_or("unreadable").alias("unreadable"),
-        F.bool_or("damaged").alias("damaged"),
+        fault.alias("fault"),
     )
     return requests.join(contents, "delivery_id", "left").fillna(0, ["tickers", "rows"])
 
 
 def _outcomes(inspected: DataFrame, verdicts: DataFrame) -> DataFrame:
     outcome = """CASE WHEN NOT offered THEN 'not_offered'
-                      WHEN unreadable THEN 'unreadable'
-                      WHEN damaged THEN 'damaged'
+                      WHEN fault IS NOT NULL THEN fault
                       WHEN NOT accepted THEN 'conflict'
                       ELSE 'filed' END"""
     return (

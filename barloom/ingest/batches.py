@@ -57,8 +57,7 @@ def merge_increments(store: BarStore, batches: DataFrame) -> None:
     instant = [*SERIES, "ts"]
     newest = arriving.groupBy(instant).agg(F.max("delivery_id").alias("delivery_id"))
 
-    held = store.bars_with_origin().drop("version")
-    held = lookup_join(held, arriving.select(SERIES).distinct(), SERIES, "left_semi")
+    held = store.bars_with_origin(arriving).drop("version")
     merged = held.join(newest, instant, "left_anti").unionByName(
         arriving.join(newest, [*instant, "delivery_id"], "left_semi")
     )

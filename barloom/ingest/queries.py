@@ -1,14 +1,15 @@
 """Ingest jobs over a folder of Parquet tables. Each works in a new store in the shared folder."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom import model
-from barloom.ingest import side_tables
+from barloom.ingest import logs, side_tables
 from barloom.ingest.admission import preview_batches
-from barloom.ingest.archives import file_archives
+from barloom.ingest.archives import file_archives, inspect_archives
 from barloom.ingest.batches import file_batches, merge_increments
 from barloom.ingest.sweeps import sweep_bundle, sweep_bundles
 from barloom.model import BAR_COLUMNS, SERIES, SPAN
@@ -17,6 +18,7 @@ from barloom.operators.catalog import series_spans
 from barloom.operators.listings import compare_listings
 from barloom.plans.scratch import materialize
 from barloom.sources.listings import parse_listings
+from barloom.sources.metafiles import EVENT_LAYOUTS, parse_events
 from barloom.sources.tables import read_table
 from barloom.store.bar_store import BarStore, scratch_store
 
@@ -27,6 +29,18 @@ def ingest_bar_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_archives(store, read_table(spark, data_dir, "bar_archives")).drop("position")
 
 
+def archive_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File every landed archive, and list the tickers that got one refused, with both spans."""
+    store = scratch_store(spark, read_table(spark, data_dir, "bars"))
+    file_archives(store, read_table(spark, data_dir, "bar_archives"))
+    return logs.conflicts(store).withColumnRenamed("delivery_id", "archive_id")
+
+
+def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the tickers and bars in every landed archive and note its faults, filing nothing."""
+    return inspect_archives(read_table(spark, data_dir, "bar_archives"))
+
+
 def ingest_equity_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stock and ETF histories from listed-equity archives, and read all bars back."""
     is_equity = F.col("asset_type").isin(*model.EQUITY_TYPES)
@@ -84,6 +98,12 @@ def sweep_bundles_with_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.catalog().withColumnRenamed("delivery_id", "archive_id")
 
 
+def held_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the held span of every series that a staged batch would touch."""
+    arriving = read_table(spark, data_dir, "arriving_bars").select(SERIES).distinct()
+    return series_spans(read_table(spark, data_dir, "bars")).join(arriving, SERIES)
+
+
 def span_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show beforehand which staged series are new, an update or a conflict."""
     arriving = series_spans(read_table(spark, data_dir, "arriving_bars"), "batch_id")
@@ -151,6 +171,18 @@ def load_bare_metafiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return side_tables.load_bare_tables(scratch_store(spark), lines)
 
 
+def snapshot_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say which served snapshots of the side tables would load, and why the others would not."""
+    lines = read_table(spark, data_dir, "metafile_lines")
+    judged = (
+        side_tables.judge_snapshots(parse_events(lines, kind)).select(
+            F.lit(kind).alias("kind"), "*"
+        )
+        for kind in EVENT_LAYOUTS
+    )
+    return reduce(DataFrame.unionByName, judged)
+
+
 def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what the newly served listings would add, drop, delist or rename, without storing them."""
     held = read_table(spark, data_dir, "listings")

@@ -44,7 +44,9 @@ def census(bars: DataFrame) -> DataFrame:
         *span(), *(F.count(column).alias(name) for name, column in filled.items())
     )
     # The rollup is spelt out, so that a row with no series can give an empty table its grand total.
-    stated = {level: F.when(F.col("depth") > place, F.col(level)) for place, level in enumerate(BAR_TYPE)}
+    stated = {
+        level: F.when(F.col("depth") > place, F.col(level)) for place, level in enumerate(BAR_TYPE)
+    }
     depths = F.explode(F.lit(list(range(len(BAR_TYPE) + 1))))
     levelled = per_series.withColumn("depth", depths).withColumns(stated)
     blank = single_row(bars.sparkSession, "ticker string", {})

@@ -12,6 +12,7 @@ from barloom.functions.symbols import bare_symbol, is_delisted
 from barloom.model import HOLDER, INSTRUMENT, LISTING_COLUMNS
 from barloom.operators.reads import requested_tickers
 from barloom.plans.joins import interval_join
+from barloom.plans.session import spread
 
 
 def holding_periods(listings: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def overlapping_listings(listings: DataFrame) -> DataFrame:
     )
     later = holders.selectExpr(*INSTRUMENT, "holder AS b", "explode(sequence(1L, count)) AS copy_b")
     return (
-        interval_join(later.repartition("b", "copy_b"), earlier, INSTRUMENT, F.col("b.start_date"))
+        interval_join(spread(later, *later.columns), earlier, INSTRUMENT, F.col("b.start_date"))
         .where("a < b OR (a = b AND copy_b > 1)")
         .withColumn("copy_a", F.expr("explode(sequence(1L, if(a = b, copy_b - 1, copies_a)))"))
         .withColumn("overlap_end", F.least("a.end_date", "b.end_date"))

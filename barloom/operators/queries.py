@@ -29,6 +29,26 @@ def serve_read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return reads.summarise_reads(*read_tables(spark, data_dir, "read_requests", "bars"))
 
 
+def select_bar_type(
+    spark: SparkSession,
+    data_dir: str,
+    asset_type: str | None = None,
+    adjustment: str | None = None,
+    timeframe: str | None = "1day",
+) -> DataFrame:
+    """Extract the bars of a partial bar type; by default, the daily bars of every series."""
+    bars = read_table(spark, data_dir, "bars")
+    return filters.select_bar_type(bars, asset_type, adjustment, timeframe)
+
+
+def filter_regular_hours(
+    spark: SparkSession, data_dir: str, asset_type: str = "stock"
+) -> DataFrame:
+    """Extract the bars of one asset type that lie in the regular session."""
+    bars = filters.select_bar_type(read_table(spark, data_dir, "bars"), asset_type)
+    return filters.filter_hours(bars, "regular", asset_type)
+
+
 def select_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the full history of every ticker that some read request names."""
     bars, requests = read_tables(spark, data_dir, "bars", "read_requests")

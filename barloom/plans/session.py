@@ -1,11 +1,12 @@
-"""Working within the caller's session: settings for the length of a job, and jobs side by side."""
+"""Working within the caller's session: temporary settings, and keeping all its cores busy."""
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Spark's default, INT96, carries no statistics, so time filters could not skip row groups.
 MICROSECOND_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -38,3 +39,14 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
         first()
     for action in running:
         action.result()
+
+
+def spread(table: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows over all cores, for a step that costs far more than the size of its input suggests.
+
+    Left to itself, Spark would merge such a small shuffle into a few tasks.
+    """
+    spark = table.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(spark.sparkContext.defaultParallelism, partitions)
+    return table.repartition(tasks, F.xxhash64(*columns))

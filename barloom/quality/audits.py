@@ -57,3 +57,31 @@ def trading_day_gaps(bars: DataFrame) -> DataFrame:
         (F.col("number") - F.lag("number").over(series_order) - 1).alias("missing_days"),
     )
     return gaps.where("missing_days > 0")
+
+
+def closed_weekdays(bars: DataFrame) -> DataFrame:
+    """The weekdays on which an asset type has no daily bar at all: holidays, or feed outages.
+
+    ``trading_day_gaps`` cannot see these. ``series_before`` and ``series_after`` count the series
+    with a bar on the trading days around each, which says how much the silence means.
+    """
+    days = (
+        bars.where("timeframe = '1day'")
+        .groupBy("asset_type", market_day().alias("traded"))
+        .agg(F.count_distinct("adjustment", "ticker").alias("series_before"))
+    )
+    in_order = Window.partitionBy("asset_type").orderBy("traded")
+    following = {
+        "next_traded": F.lead("traded").over(in_order),
+        "series_after": F.lead("series_before").over(in_order),
+    }
+    between = F.expr("explode(sequence(unix_date(traded) + 1, unix_date(next_traded) - 1))")
+    return (
+        days.withColumns(following)
+        .where("datediff(next_traded, traded) > 1")
+        .withColumn("number", between)
+        .selectExpr(
+            "asset_type", "date_from_unix_date(number) AS day", "series_before", "series_after"
+        )
+        .where("weekday(day) < 5")
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators.catalog import series_spans
-from barloom.quality import audits, clipping, consistency, outliers
+from barloom.quality import audits, clipping, consistency, outliers, reloads
 from barloom.sources.tables import read_table, read_tables
 
 
@@ -17,6 +17,11 @@ def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.trading_day_gaps(read_table(spark, data_dir, "bars"))
 
 
+def market_closures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the weekdays on which a whole asset type has no bar: its holidays and feed outages."""
+    return audits.closed_weekdays(read_table(spark, data_dir, "bars"))
+
+
 def daily_minute_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the vendor's daily bars against its minute bars for the same ticker and day."""
     return consistency.daily_against_minutes(read_table(spark, data_dir, "bars"))
@@ -34,6 +39,12 @@ def stale_adjusted_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.stale_series(catalog, *events)
 
 
+def reload_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the archives to request again for the series that are stale or have gaps."""
+    stale, gaps = stale_adjusted_series(spark, data_dir), missing_trading_days(spark, data_dir)
+    return reloads.reload_requests(stale, gaps)
+
+
 def implied_adjustment_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover corporate actions from adjusted prices, and flag those the side tables lack."""
     return consistency.adjustment_steps(

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from barloom.functions.symbols import is_payload, payload_ticker
+from barloom.functions.symbols import is_contract, is_delisted, is_payload, payload_ticker
 from barloom.functions.text import is_blank, non_empty
 from barloom.model import BAR_TYPE
 from barloom.plans.joins import lookup_join
@@ -122,6 +122,25 @@ def manifest(archives: DataFrame) -> DataFrame:
     )
 
 
+def misfiled_tickers(archives: DataFrame) -> DataFrame:
+    """The tickers that do not belong in the archive that carries them, each with the ``problem``.
+
+    Ingest files a payload under its own name whatever was asked for. A stray ticker thus lands
+    quietly, and can make another letter's slice look current when it was never loaded.
+    """
+    ticker, kind = F.col("ticker"), F.col("kind")
+    problem = (
+        F.when(~ticker.startswith(F.upper("ticker_range")), "wrong_letter")
+        .when((kind == "delisted") & ~is_delisted(ticker), "not_delisted")
+        .when((kind != "delisted") & is_delisted(ticker), "delisted")
+        .when((kind == "contracts") & ~is_contract(ticker), "no_contract")
+    )
+    named = lookup_join(
+        manifest(archives), archives.select("archive_id", "kind", "ticker_range"), ["archive_id"]
+    )
+    return named.select("archive_id", "ticker", "members", problem.alias("problem")).dropna()
+
+
 def _byte_ranges(archives: DataFrame, split_bytes: int) -> DataFrame:
     """One row, in a task of its own, for every ``split_bytes`` of each zip file."""
     size = F.udf(_unzip.file_size, "bigint", useArrow=True)("path")

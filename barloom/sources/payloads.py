@@ -24,18 +24,22 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
 
     Each row gets the bar columns and a ``reason``, which is null for a bar. A damaged line has the
     first that applies of ``no_ticker``, ``field_count``, ``stamp`` and ``number``, and alone keeps
-    its ``line``. All lines must be as wide as the first of the delivery's payloads with a ticker.
+    its ``line``. All lines must have their delivery's width.
     """
-    member, line = F.col("member"), F.col("line")
-    lines = lines.where(is_payload(member) & ~is_blank(line))
-    widths = (
-        lines.where(payload_ticker(member).isNotNull())
+    widths = delivery_widths(lines)
+    return _parse(lookup_join(_data_lines(lines), widths, ["delivery_id"], "left"))
+
+
+def delivery_widths(lines: DataFrame) -> DataFrame:
+    """Each delivery's ``width``: the fields in the first line of its payloads with a ticker."""
+    return (
+        _data_lines(lines)
+        .where(payload_ticker(F.col("member")).isNotNull())
         .groupBy("delivery_id", "member")
         .agg(F.min_by(F.expr(_FIELD_COUNT), "line_no").alias("width"))
         .groupBy("delivery_id")
         .agg(F.min_by("width", "member").alias("width"))
     )
-    return _parse(lookup_join(lines, widths, ["delivery_id"], "left"))
 
 
 def parse_archives(archives: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -90,6 +94,10 @@ def clock_change_lines(lines: DataFrame) -> DataFrame:
     return lookup_join(near.where("kind IS NOT NULL"), sharing, instant)
 
 
+def _data_lines(lines: DataFrame) -> DataFrame:
+    return lines.where(is_payload(F.col("member")) & ~is_blank(F.col("line")))
+
+
 def _parse(lines: DataFrame) -> DataFrame:
     fields = F.col("fields")
     count = F.expr(_FIELD_COUNT)

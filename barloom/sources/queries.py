@@ -3,7 +3,9 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barloom.functions.symbols import is_data_member
 from barloom.model import BAR_COLUMNS
 from barloom.plans.scratch import materialize, scratch_path, written
 from barloom.sources import archives, payloads
@@ -31,6 +33,23 @@ def payload_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.manifest(read_table(spark, data_dir, "bar_archives"))
 
 
+def misfiled_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the tickers that an archive carries although its request did not ask for them."""
+    return archives.misfiled_tickers(read_table(spark, data_dir, "bar_archives"))
+
+
+def payload_width(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probe how many fields the lines of each unzipped delivery have."""
+    return payloads.delivery_widths(read_table(spark, data_dir, "payload_lines"))
+
+
+def filter_metafile_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the members of each served side table that hold data, not sidecars or notes."""
+    lines = read_table(spark, data_dir, "metafile_lines").where(is_data_member(F.col("member")))
+    members = lines.groupBy("asset_type", "kind", "served_on", "member")
+    return members.agg(F.count("*").alias("lines"))
+
+
 def parse_bar_payloads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

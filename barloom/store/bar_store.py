@@ -18,7 +18,8 @@ from barloom import model
 from barloom.model import BAR_COLUMNS, BAR_TYPE, SERIES, SPAN
 from barloom.operators import filters
 from barloom.operators.catalog import series_spans, upsert_spans
-from barloom.plans.scratch import scratch_path
+from barloom.plans.joins import lookup_join
+from barloom.plans.scratch import materialize, scratch_path
 from barloom.plans.session import MICROSECOND_TIMESTAMPS, run_together, session_settings
 from barloom.sources import files
 from barloom.store.partitions import read_partitions, write_partitions
@@ -70,9 +71,19 @@ class BarStore:
         bars = filters.filter_dates(bars, start, end)
         return filters.filter_hours(bars, hours, asset_type)
 
-    def bars_with_origin(self) -> DataFrame:
-        """Every bar, with the ``delivery_id`` it came from and the ``version`` that wrote it."""
-        return self._scan().select(*BAR_COLUMNS, "delivery_id", "version")
+    def bars_with_origin(self, series: DataFrame | None = None) -> DataFrame:
+        """Bars with the ``delivery_id`` they came from and the ``version`` that wrote them.
+
+        Given a table of ``series``, only those are returned, and only their bar types are opened.
+        """
+        if series is None:
+            bars = self._scan()
+        else:
+            series = materialize(series.select(SERIES).distinct())
+            bar_types = [row.asDict() for row in series.select(BAR_TYPE).distinct().collect()]
+            folders = _any_of(_folder_pattern(levels, None) for levels in bar_types)
+            bars = lookup_join(self._scan(folders), series, SERIES, "left_semi")
+        return bars.select(*BAR_COLUMNS, "delivery_id", "version")
 
     def catalog(self) -> DataFrame:
         """Each series' first bar, last bar, row count and latest delivery; empty in a new store."""
@@ -184,13 +195,18 @@ def scratch_store(spark: SparkSession, bars: DataFrame | None = None) -> BarStor
 
 def _folder_pattern(levels: Mapping[str, str], tickers: list[str] | None) -> str:
     """The shortest glob below ``bars/`` that covers a selector."""
-    parts = [
-        files.partition_folder(level, levels[level]) if level in levels else "*"
-        for level in BAR_TYPE
-    ]
-    if tickers and len(tickers) <= _TICKERS_IN_PATH:
-        names = (files.glob_literal(files.partition_folder("ticker", ticker)) for ticker in tickers)
-        parts.append("{" + ",".join(names) + "}")
+    parts = [_folder(level, levels[level]) if level in levels else "*" for level in BAR_TYPE]
+    if tickers is not None and len(tickers) <= _TICKERS_IN_PATH:
+        parts.append(_any_of(_folder("ticker", ticker) for ticker in tickers))
     while parts and parts[-1] == "*":
         parts.pop()
     return "/".join(parts)
+
+
+def _folder(level: str, value: str) -> str:
+    return files.glob_literal(files.partition_folder(level, value))
+
+
+def _any_of(patterns: Iterable[str]) -> str:
+    """A glob for any of the patterns. With none, it names a folder that no store has."""
+    return "{" + (",".join(patterns) or "none") + "}"

@@ -7,7 +7,7 @@ state: each micro-batch is merged into the few folders it touches, and the rest
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,18 +19,24 @@ from barloom.store.partitions import read_partitions, write_partitions
 _COMPLETE = "_COMPLETE"
 
 
+def _same_folders(folders: list) -> Column:
+    return F.col("folder").isin(folders)
+
+
 @dataclass(frozen=True)
 class Summary:
     """What a live table holds.
 
     ``prepare`` turns each stream row into a row of the table, with the ``folder`` it belongs in.
     ``combine`` merges such rows, and gives the same result however they are ordered or grouped.
-    ``present`` drops the columns that only serve the merging.
+    ``present`` drops the columns that only serve the merging. ``reach`` picks the folders that
+    can change when rows arrive in some; by default, just those.
     """
 
     prepare: Callable[[DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
     present: Callable[[DataFrame], DataFrame]
+    reach: Callable[[list], Column] = _same_folders
 
 
 class LiveTable:
@@ -59,7 +65,10 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        return self._summary.present(read_partitions(self._spark, self._table_path, self._schema))
+        return self._summary.present(self._stored(self._spark))
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        return read_partitions(spark, self._table_path, self._schema).where("ticker IS NOT NULL")
 
     def _merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._drop_pending(running=batch_id)
@@ -68,30 +77,32 @@ class LiveTable:
         write_partitions(folders, self._table_path, ["folder"], ["ticker"])
 
     def _merged_folders(self, fresh: DataFrame, batch_id: int) -> DataFrame:
-        """The new content of the folders that a batch touches, saved before any of them is replaced.
+        """The new content of the folders that a batch changes, saved before any is replaced.
 
         Spark replays the batch that was running at a crash, when the table may hold some, all or
         none of it. The replay finds the saved content and only writes it again, so that no row is
         counted twice or lost.
         """
         spark, prefix = fresh.sparkSession, f"{self._location}/pending/{batch_id}"
-        if saved := files.glob(spark, f"{prefix}-*/{_COMPLETE}"):
-            return spark.read.schema(self._schema).parquet(
-                saved[0].removesuffix(_COMPLETE) + "rows"
-            )
-
-        fresh = materialize(fresh)
+        if markers := files.glob(spark, f"{prefix}-*/{_COMPLETE}"):
+            path = markers[0].removesuffix(f"/{_COMPLETE}")
+        else:
+            self._pending[batch_id] = files.WorkFolder(spark, prefix)
+            path = self._pending[batch_id].path
+            self._save_merged(materialize(fresh), path)
+            files.create_marker(spark, f"{path}/{_COMPLETE}")
+        return spark.read.schema(self._schema).parquet(f"{path}/merged", f"{path}/emptied")
+
+    def _save_merged(self, fresh: DataFrame, path: str) -> None:
         touched = [row.folder for row in fresh.select("folder").distinct().collect()]
-        held = read_partitions(spark, self._table_path, self._schema).where(
-            F.col("folder").isin(touched)
-        )
-        pending = files.WorkFolder(spark, prefix)
-        merged = written(self._summary.combine(held.unionByName(fresh)), f"{pending.path}/rows")
-        files.create_marker(spark, f"{pending.path}/{_COMPLETE}")
-        self._pending[batch_id] = pending
-        return merged
+        in_reach = self._summary.reach(touched) if touched else F.lit(False)
+        held = self._stored(fresh.sparkSession).where(in_reach)
+        merged = written(self._summary.combine(held.unionByName(fresh)), f"{path}/merged")
+        # Spark replaces only folders that get a row, so one whose rows all moved gets a blank row.
+        emptied = held.select("folder").distinct().subtract(merged.select("folder").distinct())
+        emptied.write.parquet(f"{path}/emptied")
 
     def _drop_pending(self, running: int | None = None) -> None:
-        """Remove the content that this object saved for batches which Spark has recorded as done."""
+        """Remove what this object saved for batches that Spark has since recorded as done."""
         for batch_id in self._pending.keys() - {running}:
             self._pending.pop(batch_id).remove()

@@ -1,31 +1,35 @@
 """The summaries of a stream of bars that a ``LiveTable`` can keep. Late bars always count."""
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.aggregates import merged_span, stamped
 from barloom.functions.clock import bucket_start
-from barloom.model import BAR_COLUMNS, SERIES, SPAN, TIMEFRAME_SECONDS
+from barloom.model import BAR_COLUMNS, SERIES, SPAN, TICKER_FIRST, TIMEFRAME_SECONDS
 from barloom.operators.filters import select_bar_type
 from barloom.plans.blocks import with_block
 from barloom.streaming.live_table import Summary
 
 _ONE_BAR_SPAN = ["ts AS first_ts", "ts AS last_ts", "1L AS rows"]
 
-# These two fix a table's folders, and so must not change while a table made with them is in use.
+# These fix a table's folders, and so must not change while a table made with them is in use.
 _SERIES_FOLDERS = 16
 _BARS_PER_TIME_FOLDER = 8192
+_MINUTES_PER_RUN_FOLDER = 65_536
 
 
 def catalog() -> Summary:
     """Each series' span and ``last_close``: the non-null close with the latest instant."""
 
     def prepare(bars: DataFrame) -> DataFrame:
-        bars = _in_series_folders(bars).withColumn("last_close", stamped("close"))
+        folder = F.pmod(F.xxhash64(*SERIES), F.lit(_SERIES_FOLDERS))
+        bars = bars.withColumns({"last_close": stamped("close"), "folder": folder})
         return bars.selectExpr(*SERIES, *_ONE_BAR_SPAN, "last_close", "folder")
 
     def combine(spans: DataFrame) -> DataFrame:
-        series = spans.groupBy(*reversed(SERIES), "folder")
+        series = spans.groupBy(*TICKER_FIRST, "folder")
         return series.agg(*merged_span(), F.max("last_close").alias("last_close"))
 
     def present(spans: DataFrame) -> DataFrame:
@@ -87,39 +91,45 @@ def latest_versions() -> Summary:
 
 
 def activity_runs(longest_pause_minutes: int = 30) -> Summary:
-    """The unbroken runs of each series' minute bars. A late bar can unite two runs."""
+    """The unbroken runs of each series' minute bars. A late bar can unite two runs.
+
+    A run is filed under the time of its end. A new bar can only join runs that end later than one
+    pause before it, so a live feed rewrites just the newest folders.
+    """
     pause = longest_pause_minutes * 60
 
     def prepare(bars: DataFrame) -> DataFrame:
-        minutes = _in_series_folders(select_bar_type(bars, timeframe="1min"))
-        return minutes.selectExpr(*SERIES, *_ONE_BAR_SPAN, "volume", "folder")
-
-    def merged_by(runs: DataFrame, piece: str) -> DataFrame:
-        totals = [*merged_span(), F.sum("volume").alias("volume")]
-        return runs.groupBy(*SERIES, "folder", piece).agg(*totals).drop(piece)
+        minutes = select_bar_type(bars, timeframe="1min")
+        minutes = with_block(minutes, _MINUTES_PER_RUN_FOLDER)
+        return minutes.selectExpr(*SERIES, *_ONE_BAR_SPAN, "volume", "block AS folder")
+
+    def merged_by(runs: DataFrame, piece: Column) -> DataFrame:
+        return (
+            runs.withColumn("piece", piece)
+            .groupBy(*SERIES, "piece")
+            .agg(*merged_span(), F.sum("volume").alias("volume"), F.max("folder").alias("folder"))
+            .drop("piece")
+        )
 
     def combine(runs: DataFrame) -> DataFrame:
         # Whatever starts within one pause is one run. Merging that first, map-side, leaves the
         # window a few dozen rows for each day of a series, however many bars the day has.
-        pieces = merged_by(runs.withColumn("slot", bucket_start(pause, "first_ts")), "slot")
-        in_order = Window.partitionBy(*SERIES).orderBy("first_ts")
+        pieces = merged_by(runs, bucket_start(pause, "first_ts"))
+        in_order = Window.partitionBy(*TICKER_FIRST).orderBy("first_ts")
         reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         follows_break = F.unix_micros("first_ts") - F.unix_micros(reached) > pause * 1_000_000
         pieces = pieces.withColumn("follows_break", follows_break)
-        return merged_by(
-            pieces.withColumn("run", F.count_if("follows_break").over(in_order)), "run"
-        )
+        return merged_by(pieces, F.count_if("follows_break").over(in_order))
 
     def present(runs: DataFrame) -> DataFrame:
-        return runs.selectExpr(
-            *SERIES, "first_ts AS run_start", "last_ts AS run_end", "rows", "volume"
-        )
-
-    return Summary(prepare, combine, present)
+        runs = runs.withColumnsRenamed({"first_ts": "run_start", "last_ts": "run_end"})
+        return runs.drop("folder")
 
+    def reach(folders: list[int]) -> Column:
+        folders_per_pause = math.ceil(longest_pause_minutes / _MINUTES_PER_RUN_FOLDER)
+        return F.col("folder") >= min(folders) - folders_per_pause
 
-def _in_series_folders(bars: DataFrame) -> DataFrame:
-    return bars.withColumn("folder", F.pmod(F.xxhash64(*SERIES), F.lit(_SERIES_FOLDERS)))
+    return Summary(prepare, combine, present, reach)
 
 
 def _in_time_folders(bars: DataFrame) -> DataFrame:

@@ -68,6 +68,24 @@ def test_ingest_bar_archives(spark, data_dir, bars, archives):
     assert_same_rows(queries.ingest_bar_archives(spark, data_dir), expected)
 
 
+def test_archive_conflicts_explain_every_conflict(spark, data_dir, bars, archives):
+    refused = having(NaiveStore(bars).file_archives(archives), outcome=("conflict",))
+    found = queries.archive_conflicts(spark, data_dir).collect()
+    assert {row.archive_id for row in found} == {row["archive_id"] for row in refused} != set()
+    assert all(row.first_ts != row.held_first_ts or row.last_ts < row.held_last_ts for row in found)
+
+
+def test_ingest_summary_foretells_filing_into_an_empty_store(spark, data_dir, archives):
+    found = {row.archive_id: row for row in queries.ingest_summary(spark, data_dir).collect()}
+    for archive in archives:
+        summary = found[archive["archive_id"]]
+        expected = NaiveStore().file_archive({**archive, "period": "full"})
+        assert (summary.fault or "filed") == expected["outcome"]
+        assert summary.fault or (summary.tickers, summary.rows) == (
+            expected["tickers"], expected["rows"]
+        )
+
+
 def test_ingest_equity_bars(spark, data_dir, bars, archives):
     naive = NaiveStore(having(bars, asset_type=("stock", "etf")))
     naive.file_archives(having(archives, asset_type=("stock", "etf"), kind=("bars",)))

@@ -62,6 +62,23 @@ def test_the_manifest_groups_payloads_by_ticker(spark):
     ]
 
 
+def test_misfiled_tickers(spark):
+    def carrying(archive_id, tickers, **request):
+        return archive(archive_id, {f"{ticker}_1.txt": "" for ticker in tickers}, **request)
+
+    landed = [
+        carrying(1, ["AA", "BB", "AB-DELISTED"], ticker_range="a"),
+        carrying(2, ["CC", "CC-DELISTED"], kind="delisted", ticker_range=None),
+        carrying(3, ["ES", "ESH24"], kind="contracts", ticker_range=None),
+    ]
+    assert rows(archives.misfiled_tickers(archives_table(spark, landed)), "ticker", "problem") == [
+        ("AB-DELISTED", "delisted"),
+        ("BB", "wrong_letter"),
+        ("CC", "not_delisted"),
+        ("ES", "no_contract"),
+    ]
+
+
 def test_a_zip_file_shared_out_by_byte_range_reads_like_its_content(spark, tmp_path):
     content = zipped({f"T{number}_1.txt": payload("2020-01-01", number) for number in range(30)})
     path = tmp_path / "with space.zip"

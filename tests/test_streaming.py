@@ -64,6 +64,18 @@ def test_a_late_bar_unites_two_runs(feed):
     ]
 
 
+def test_a_run_that_grows_into_the_next_folder_leaves_nothing_behind(feed, monkeypatch):
+    monkeypatch.setattr(summaries, "_MINUTES_PER_RUN_FOLDER", 60)
+    runs = summaries.activity_runs()
+    before = set(feed(runs, [bar("2001-01-02 10:00"), bar("2024-01-02 10:50")]).inputFiles())
+    grown = feed(runs, [bar("2024-01-02 11:10")])
+    assert rows(grown, "run_end", "rows") == [
+        (ny("2001-01-02 10:00"), 1), (ny("2024-01-02 11:10"), 2)
+    ]
+    assert len(before & set(grown.inputFiles())) == 1
+    assert feed(runs, [bar("2024-01-02", timeframe="1day")]).count() == 2
+
+
 def test_a_late_bar_corrects_its_bucket_and_rewrites_no_other_folder(feed):
     buckets = summaries.five_minute_bars()
     before = set(

@@ -76,23 +76,34 @@ def _best_fit(
     variances = omega[:, None] * constant + alpha[:, None] * shocks + start
     deviance, stride = _deviance(squares, variances), np.ones(len(beta))
     for _ in range(_SCORING_STEPS):
-        by_omega, by_alpha, surprise = constant / variances, shocks / variances, squares / variances - 1
-        oo, oa, aa = np.vecdot(by_omega, by_omega), np.vecdot(by_omega, by_alpha), np.vecdot(
-            by_alpha, by_alpha
+        omega_step, alpha_step = _scoring_step(
+            constant / variances, shocks / variances, squares / variances - 1, alpha, ceiling
         )
-        pull_omega, pull_alpha = np.vecdot(by_omega, surprise), np.vecdot(by_alpha, surprise)
-        free_step = (oo * pull_alpha - oa * pull_omega) / np.maximum(
-            oo * aa - oa * oa, 1e-12 * oo * aa + 1e-100
-        )
-        alpha_step = np.clip(alpha + free_step, 0, ceiling) - alpha
-        omega_step = np.maximum((pull_omega - oa * alpha_step) / oo, -0.999 * omega)
-
-        new_omega, new_alpha = omega + stride * omega_step, alpha + stride * alpha_step
+        new_omega = omega + stride * np.maximum(omega_step, -0.999 * omega)
+        new_alpha = alpha + stride * alpha_step
         new_variances = new_omega[:, None] * constant + new_alpha[:, None] * shocks + start
         new_deviance = _deviance(squares, new_variances)
+
         better = new_deviance < deviance
         omega, alpha = np.where(better, new_omega, omega), np.where(better, new_alpha, alpha)
         variances[better], deviance[better] = new_variances[better], new_deviance[better]
         stride = np.where(better, np.minimum(2 * stride, 1), stride / 4)
     best = deviance.argmin()
     return omega[best], alpha[best], beta[best]
+
+
+def _scoring_step(
+    by_omega: np.ndarray,
+    by_alpha: np.ndarray,
+    surprise: np.ndarray,
+    alpha: np.ndarray,
+    ceiling: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Regress the surprises on both derivatives, keeping alpha between 0 and its ceiling."""
+    omega_weight, alpha_weight = np.vecdot(by_omega, by_omega), np.vecdot(by_alpha, by_alpha)
+    omega_pull, alpha_pull = np.vecdot(by_omega, surprise), np.vecdot(by_alpha, surprise)
+    overlap, both = np.vecdot(by_omega, by_alpha), omega_weight * alpha_weight
+    determinant = np.maximum(both - overlap * overlap, 1e-12 * both + 1e-100)
+    free_step = (omega_weight * alpha_pull - overlap * omega_pull) / determinant
+    alpha_step = np.clip(alpha + free_step, 0, ceiling) - alpha
+    return (omega_pull - overlap * alpha_step) / omega_weight, alpha_step

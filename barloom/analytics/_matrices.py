@@ -46,7 +46,7 @@ def strong_pairs(tile: pd.DataFrame, least_days: int, threshold: float) -> pd.Da
 
 
 def spanning_links(tile: pd.DataFrame, least_days: int, threshold: float) -> pd.DataFrame:
-    """At most one link per ticker that together connect whatever the tile's strong pairs connect."""
+    """At most one link per ticker, connecting whatever the tile's strong pairs connect."""
     left, right, correlation, _ = _correlate_tile(tile, least_days)
     rows, columns = np.nonzero(correlation >= threshold)
     tickers = left if left is right else np.concatenate([left, right])
@@ -92,7 +92,7 @@ def day_products(block: pd.DataFrame) -> pd.DataFrame:
 
 
 def leading_factor(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A year's ``weights`` by day, whose product with a ticker's returns is the ticker's loading."""
+    """A year's ``weights`` by day, whose product with a ticker's returns is its loading."""
     total = np.zeros((YEAR_DAYS + 1, YEAR_DAYS + 1))
     for batch in batches:
         for products in batch["products"]:
@@ -171,7 +171,8 @@ def _correlate(
         sum_x, sum_y = x @ has_y, has_x @ y
         squares_x, squares_y = np.square(x) @ has_y, has_x @ y_squared
         with np.errstate(all="ignore"):
-            spread_x, spread_y = squares_x - sum_x * sum_x / common, squares_y - sum_y * sum_y / common
+            spread_x = squares_x - sum_x * sum_x / common
+            spread_y = squares_y - sum_y * sum_y / common
             pearson = (x @ y - sum_x * sum_y / common) / np.sqrt(spread_x * spread_y)
         varies = (spread_x > _CONSTANT_SHARE * squares_x) & (spread_y > _CONSTANT_SHARE * squares_y)
         correlation[strip] = np.where(varies, pearson.clip(-1, 1).round(_DIGITS), -np.inf)

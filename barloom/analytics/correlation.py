@@ -1,8 +1,8 @@
 """How stocks move together within each calendar year.
 
 A ticker's year is a vector of at most 366 returns. Tickers are hashed into blocks of bounded size,
-and a task takes one tile, a pair of blocks, as a few matrix products. It sends on only what is asked
-for, such as a ticker's best peers, so no table of all pairs is ever built or shuffled.
+and a task takes one tile, a pair of blocks, as a few matrix products. It sends on only what is
+asked for, such as a ticker's best peers, so no table of all pairs is ever built or shuffled.
 
 A pair's correlation is Pearson's over the days that both have. It exists only with ``least_days``
 such days and neither side constant on them.
@@ -67,17 +67,18 @@ def strong_pairs(
     A smaller year is cheaper to treat as one cell, and then no pair is missed.
     """
     vectors = _year_vectors(returns, least_days)
-    sizes = vectors.groupBy("year").count().where(F.col("count") > exact_up_to)
-    is_large = F.col("year").isin([row.year for row in sizes.collect()])
+    too_large = vectors.groupBy("year").count().where(F.col("count") > exact_up_to)
+    large_years = [row.year for row in too_large.collect()]
+    is_large = F.col("year").isin(large_years)
 
     @F.pandas_udf("array<int>")
     def cells(batch: pd.DataFrame) -> pd.Series:
         return pd.Series(_matrices.hash_cells(batch, directions, probes), dtype=object)
 
     placed = vectors.where(~is_large).withColumn("cell", F.lit(0))
-    if not (large := vectors.where(is_large)).isEmpty():
-        hashed = materialize(large.withColumn("cell", cells(F.struct("days", "returns"))))
-        placed = placed.unionByName(hashed.withColumn("cell", F.explode("cell")))
+    if large_years:
+        hashed = vectors.where(is_large).withColumn("cell", cells(F.struct("days", "returns")))
+        placed = placed.unionByName(materialize(hashed).withColumn("cell", F.explode("cell")))
     pairs = _for_each_tile(
         placed,
         ["year", "cell"],
@@ -85,11 +86,12 @@ def strong_pairs(
         lambda tile: _matrices.strong_pairs(tile, least_days, threshold),
         _PAIR_SCHEMA,
     )
-    return pairs.groupBy(
-        "year",
-        F.least("ticker", "peer").alias("ticker_a"),
-        F.greatest("ticker", "peer").alias("ticker_b"),
-    ).agg(F.max("correlation").alias("correlation"), F.max("days").alias("days"))
+    ordered = {"ticker_a": F.least("ticker", "peer"), "ticker_b": F.greatest("ticker", "peer")}
+    return (
+        pairs.withColumns(ordered)
+        .groupBy("year", *ordered)
+        .agg(F.max("correlation").alias("correlation"), F.max("days").alias("days"))
+    )
 
 
 def linked_clusters(
@@ -98,7 +100,7 @@ def linked_clusters(
     least_days: int = LEAST_DAYS,
     block_tickers: int = BLOCK_TICKERS,
 ) -> DataFrame:
-    """Group each year's tickers by chains of strong correlation; a cluster is named by its least."""
+    """Group each year's tickers by chains of strong correlation, under their least ticker."""
     vectors = _year_vectors(returns, least_days)
     links = _for_each_tile(
         vectors,

@@ -44,7 +44,7 @@ def rolling_stats(bars: DataFrame, band: int = 20, year: int = 252) -> DataFrame
 
 
 def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
-    """A fast and a slow exponential average of every series, and the ``signal`` average of their gap.
+    """Every series' fast and slow exponential average, and the ``signal`` average of their gap.
 
     By partial fractions, the m-bar average of an n-bar average equals
     ``ema_m + (n - 1) / (n - m) * (ema_n - ema_m)``. The signal line thus needs no second pass.
@@ -67,11 +67,11 @@ def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> Da
 
 
 def with_exponential_averages(closes: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """Add ``ema_<n>``, started at the first close, to a table with one close per series and instant.
+    """Add ``ema_<n>``, started at the first close, given one close per series and instant.
 
-    The recursion ``e = d * e + (1 - d) * x`` unrolls to a running sum of ``x / d**k``, which a window
-    can compute. Blocks are cut into parts short enough for ``d**k`` to stay in range, and each part
-    starts from the exact average that the parts before it add up to.
+    The recursion ``e = d * e + (1 - d) * x`` unrolls to a running sum of ``x / d**k``, which a
+    window can compute. Blocks are cut into parts short enough for ``d**k`` to stay in range, and
+    each part starts from the exact average that the parts before it add up to.
     """
     if min(lengths) < 2:
         raise ValueError("an exponential average needs a length of at least 2")
@@ -86,37 +86,30 @@ def with_exponential_averages(closes: DataFrame, lengths: Sequence[int]) -> Data
 
     closes = with_block(closes)
     rows = numbered(closes.join(_part_starts(numbered(closes), decays, part_rows), BLOCK))
-    so_far = (
-        Window.partitionBy(*BLOCK, "part").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
-    )
-    weighted = rows.withColumns(
-        {f"{name}_weight": F.pow(1 / decay, "k") for name, decay in decays.items()}
-    )
-    averages = {
-        name: (
-            F.expr(f"starts[part].{name}") + (1 - decay) * F.expr(
-                f"sum(close * {name}_weight)"
-            ).over(so_far)
-        )
-        / F.col(f"{name}_weight")
-        for name, decay in decays.items()
-    }
-    return weighted.withColumns(averages).select(*closes.drop("block").columns, *decays)
+    rows = rows.withColumns({f"{name}_weight": F.pow(1 / d, "k") for name, d in decays.items()})
+    in_part = Window.partitionBy(*BLOCK, "part").orderBy("k")
+
+    def average(name: str) -> Column:
+        start, weight = F.expr(f"starts[part].{name}"), F.col(f"{name}_weight")
+        so_far = F.sum(F.col("close") * weight).over(in_part)
+        return (start + (1 - decays[name]) * so_far) / weight
+
+    averages = [average(name).alias(name) for name in decays]
+    return rows.select(*closes.drop("block").columns, *averages)
 
 
 def _part_starts(rows: DataFrame, decays: dict[str, float], part_rows: int) -> DataFrame:
     """Per block, ``starts``: the averages just before each of its parts."""
+
+    def own_share(decay: float) -> Column:
+        """What a part's closes add to the average at its end."""
+        weighted = F.sum(F.col("close") * F.pow(1 / decay, "k"))
+        return (1 - decay) * weighted * F.pow(decay, F.count("*"))
+
     parts = rows.groupBy(*BLOCK, "part").agg(
         F.count("*").alias("size"),
         F.min_by("close", "k").alias("first_close"),
-        *(
-            (
-                (1 - decay) * F.sum(F.col("close") * F.pow(1 / decay, "k")) * F.pow(
-                    decay, F.count("*")
-                )
-            ).alias(name)
-            for name, decay in decays.items()
-        ),
+        *(own_share(decay).alias(name) for name, decay in decays.items()),
     )
     in_order = Window.partitionBy(*SERIES).orderBy("block", "part")
     parts = parts.withColumns(

@@ -19,7 +19,7 @@ _HALF_HOUR = TIMEFRAME_SECONDS["30min"]
 
 
 def running_vwap(bars: DataFrame) -> DataFrame:
-    """The volume-weighted average price so far, at every minute bar of a stock's or ETF's session."""
+    """The session's volume-weighted average price so far, at every stock and ETF minute bar."""
     instants = (
         session_minutes(bars, EQUITY_TYPES)
         .where("high > 0 AND low > 0 AND close > 0 AND volume > 0")
@@ -58,7 +58,7 @@ def daily_realized_volatility(bars: DataFrame) -> DataFrame:
 
 
 def volume_profiles(bars: DataFrame) -> DataFrame:
-    """Each series' volume by half-hour ``slot`` of the clock, and the slot's mean share of a day."""
+    """Each series' volume by half-hour ``slot`` of the clock, and its mean share of a day."""
     slot = F.floor(second_of_day() / _HALF_HOUR).cast("int")
     cells = (
         bars.where("timeframe = '1min' AND volume > 0")
@@ -84,18 +84,14 @@ def volume_profiles(bars: DataFrame) -> DataFrame:
 def session_profile_clusters(bars: DataFrame, clusters: int = 4) -> DataFrame:
     """Cluster stocks and ETFs by how their volume spreads over the half hours of the session."""
     slots = range((SESSION_CLOSE - SESSION_OPEN) // _HALF_HOUR)
+    by_slot = [F.expr(f"sum(if(slot = {slot}, volume, 0))") for slot in slots]
     volumes = (
         session_minutes(bars, EQUITY_TYPES)
         .where("volume > 0")
         .distinct()
         .withColumn("slot", F.floor((second_of_day() - SESSION_OPEN) / _HALF_HOUR))
         .groupBy(SERIES)
-        .agg(
-            F.array(
-                *(F.expr(f"sum(if(slot = {slot}, volume, 0))") for slot in slots)
-            ).alias("volumes"),
-            F.sum("volume").alias("total"),
-        )
+        .agg(F.array(*by_slot).alias("volumes"), F.sum("volume").alias("total"))
     )
     profiles = volumes.selectExpr(
         *SERIES,

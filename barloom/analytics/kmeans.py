@@ -4,7 +4,9 @@ MLlib seeds its centres per partition, so its clusters change with the layout of
 may leave one empty. Schedules that are shared by cluster must not reshuffle on a rerun.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from barloom.plans.scratch import materialize
@@ -18,8 +20,8 @@ _CENTRE_DIGITS = 13
 def with_clusters(points: DataFrame, clusters: int, unsettled_share: float = 0.005) -> DataFrame:
     """Add each ``point``'s ``cluster`` from 0, and its ``distance`` to that cluster's mean.
 
-    No cluster is empty; there are fewer only if there are fewer distinct points. Lloyd's passes go on
-    until no more than ``unsettled_share`` of the points lie nearer to another cluster's mean.
+    No cluster is empty; there are fewer only if there are fewer distinct points. Lloyd's passes go
+    on until no more than ``unsettled_share`` of the points lie nearer to another cluster's mean.
     """
     points = materialize(points)
     seeds = points.select("point").distinct().orderBy(F.xxhash64("point"), "point").take(clusters)
@@ -30,22 +32,7 @@ def with_clusters(points: DataFrame, clusters: int, unsettled_share: float = 0.0
     # The centres that gave the assignment of which the current ones are the means, if they are.
     assigned_by = None
     while True:
-        groups = (
-            points.select(
-                "point",
-                _nearest(centres).alias("cluster"),
-                _nearest(assigned_by or centres).alias("before"),
-            )
-            .groupBy("cluster")
-            .agg(
-                F.count("*").alias("size"),
-                F.expr("count_if(cluster != before) AS moved"),
-                F.array(
-                    *(F.expr(f"avg(point[{axis}])") for axis in range(len(centres[0])))
-                ).alias("mean"),
-            )
-            .collect()
-        )
+        groups = _regroup(points, centres, assigned_by or centres)
         moved, size = sum(group.moved for group in groups), sum(group.size for group in groups)
         if assigned_by and moved <= unsettled_share * size:
             break
@@ -55,20 +42,30 @@ def with_clusters(points: DataFrame, clusters: int, unsettled_share: float = 0.0
             means.append(_farthest_point(points, means))
         centres = means
 
-    assigned = points.withColumn("cluster", _nearest(assigned_by))
-    return assigned.withColumn(
-        "distance", F.sqrt(F.get(_squared_distances(centres), F.col("cluster")))
+    distance = F.sqrt(F.get(_squared_distances(centres), F.col("cluster")))
+    return points.withColumn("cluster", _nearest(assigned_by)).withColumn("distance", distance)
+
+
+def _regroup(points: DataFrame, centres: Centres, earlier: Centres) -> list[Row]:
+    """Each cluster's ``size`` and ``mean``, and how many ``moved`` in since the earlier centres."""
+    mean = [F.expr(f"avg(point[{axis}])") for axis in range(len(centres[0]))]
+    assigned = points.withColumns({"cluster": _nearest(centres), "before": _nearest(earlier)})
+    clusters = assigned.groupBy("cluster").agg(
+        F.count("*").alias("size"),
+        F.expr("count_if(cluster != before) AS moved"),
+        F.array(*mean).alias("mean"),
     )
+    return clusters.collect()
 
 
 def _squared_distances(centres: Centres) -> Column:
-    listed = ", ".join(
-        f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres
-    )
+    listed = _array(_array(f"{value!r}D" for value in centre) for centre in centres)
     squares = "zip_with(point, centre, (p, c) -> (p - c) * (p - c))"
-    return F.expr(
-        f"transform(array({listed}), centre -> aggregate({squares}, 0D, (a, b) -> a + b))"
-    )
+    return F.expr(f"transform({listed}, centre -> aggregate({squares}, 0D, (a, b) -> a + b))")
+
+
+def _array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"
 
 
 def _nearest(centres: Centres) -> Column:

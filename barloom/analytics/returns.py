@@ -44,8 +44,8 @@ def total_returns(bars: DataFrame, splits: DataFrame, dividends: DataFrame) -> D
 def worst_drawdowns(bars: DataFrame) -> DataFrame:
     """Each series' largest fall from a peak, with the instants of peak, trough and recovery.
 
-    A block learns the peak it starts from through the highs of the blocks before it. It then reports
-    its own worst trough and when it stood at a peak, and those reports settle the series.
+    A block learns the peak it starts from through the highs of the blocks before it. It then
+    reports its own worst trough and when it stood at a peak, and those reports settle the series.
     """
     closes = materialize(_records(with_block(instant_closes(bars))))
     # Of two equal closes the earlier is the greater, so a peak keeps the instant it was first set.
@@ -89,7 +89,8 @@ def worst_drawdowns(bars: DataFrame) -> DataFrame:
 def return_quantiles(bars: DataFrame, percents: Sequence[int] = (1, 5, 50, 95, 99)) -> DataFrame:
     """Percentiles of the pooled bar-to-bar returns of each bar type and year.
 
-    They come from mergeable sketches. Each is an actual return, within 0.02% of the pool of its rank.
+    They come from mergeable sketches. Each is an actual return, within 0.02% of the pool of its
+    rank.
     """
     shares = [percent / 100 for percent in percents]
     pools = (

@@ -104,12 +104,8 @@ def first_refusal(outcomes: DataFrame) -> int | None:
 def file_archive(
     store: BarStore, path: str, request: ArchiveRequest, on_conflict: str = "refuse"
 ) -> Filed:
-    """File one zip under the store's next archive id, or raise a ``RefusedError`` that says why not.
-
-    The file itself is left where it is.
-    """
-    archive_id = (logs.archive_outcomes(store).agg(F.max("archive_id")).first()[0] or 0) + 1
-    archive = zip_files(store.spark, [(path, request)], archive_id)
+    """File one zip, leaving the file in place, or raise a ``RefusedError`` that says why not."""
+    archive = zip_files(store.spark, [(path, request)])
     verdict = archive.select(request_verdict()).first()[0]
     if verdict != "ok":
         raise errors.NotOfferedError(f"{request} is not offered: {verdict}")
@@ -119,18 +115,16 @@ def file_archive(
         raise errors.UnreadableArchiveError(f"{path} is not an intact zip")
     if result.outcome == "damaged":
         line = "format_string('%s line %d: %s', member, line_no, reason)"
-        found = _examples(
-            logs.damaged_lines(store), archive_id, line
-        ) or "a payload names no ticker"
-        raise errors.DamagedPayloadError(f"{path} is damaged: {found}")
+        found = _examples(logs.damaged_lines(store), result.archive_id, line)
+        raise errors.DamagedPayloadError(f"{path}: {found or 'a payload names no ticker'}")
     if result.outcome == "conflict":
         spans = (
             "concat_ws(' ', ticker, 'is held from', held_first_ts, 'to', held_last_ts,"
             " 'but arrives from', first_ts, 'to', last_ts)"
         )
-        found = _examples(logs.conflicts(store), archive_id, spans)
+        found = _examples(logs.conflicts(store), result.archive_id, spans)
         raise errors.ConflictingBarsError(f"{path} conflicts with the store: {found}")
-    return Filed(archive_id, result.tickers, result.rows)
+    return Filed(result.archive_id, result.tickers, result.rows)
 
 
 def _inspect_copies(parsed: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def commit_accepted(
     verdicts: DataFrame,
     other_logs: Mapping[str, DataFrame] | None = None,
 ) -> None:
-    """Write the last accepted copy of each series. The copies it would replace are never written."""
+    """Write the last accepted copy of each series. Earlier copies are never written."""
     winners = (
         verdicts.where("accepted")
         .groupBy(SERIES)

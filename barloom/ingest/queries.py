@@ -24,7 +24,7 @@ from barloom.store.bar_store import BarStore, scratch_store
 
 
 def ingest_bar_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """File every landed archive into a store that holds ``bars``, and report what became of each."""
+    """File every landed archive into a store of ``bars``, and report what became of each."""
     store = scratch_store(spark, read_table(spark, data_dir, "bars"))
     return file_archives(store, read_table(spark, data_dir, "bar_archives")).drop("position")
 
@@ -51,7 +51,7 @@ def ingest_equity_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_delisted_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """File delisted stocks beside the listed ones, against survivorship bias; return the catalog."""
+    """File delisted stocks beside listed ones, against survivorship bias; return the catalog."""
     store = scratch_store(spark, read_table(spark, data_dir, "bars").where("asset_type = 'stock'"))
     archives = read_table(spark, data_dir, "bar_archives")
     file_archives(store, archives.where("asset_type = 'stock' AND kind = 'delisted'"))
@@ -184,7 +184,7 @@ def snapshot_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report what the newly served listings would add, drop, delist or rename, without storing them."""
+    """Report what the newly served listings would add, drop, delist or rename."""
     held = read_table(spark, data_dir, "listings")
     parsed = materialize(parse_listings(read_table(spark, data_dir, "listing_lines")))
     served = side_tables.apply_snapshots(held, parsed, side_tables.judge_snapshots(parsed))

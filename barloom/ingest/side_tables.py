@@ -130,7 +130,6 @@ def _records_loaded(verdicts: DataFrame, path: str) -> int:
     if verdict is None or verdict.status == "empty":
         raise DamagedPayloadError(f"{path} holds no records")
     if verdict.status == "damaged":
-        raise DamagedPayloadError(
-            f"{path} has {verdict.damaged_lines} damaged lines, such as {verdict.first_damaged_line!r}"
-        )
+        count, example = verdict.damaged_lines, verdict.first_damaged_line
+        raise DamagedPayloadError(f"{path} has {count} damaged lines, such as {example!r}")
     return verdict.records

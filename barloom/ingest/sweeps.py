@@ -1,4 +1,4 @@
-"""Sweeps: filing the landed archives that a bundle's plan asks for, and skipping what is current."""
+"""Sweeps: filing the landed archives that a bundle asks for, and skipping what is current."""
 
 from datetime import date
 

@@ -78,7 +78,7 @@ def dividend_days(dividends: DataFrame) -> DataFrame:
 
 
 def backward_steps(events: DataFrame, keys: list[str], totals: Mapping[str, Column]) -> DataFrame:
-    """The intervals between a key's event days, each with ``totals`` over all the events after it."""
+    """The intervals between a key's event days, each with ``totals`` over all later events."""
     newest_first = Window.partitionBy(*keys).orderBy(F.desc("day"))
     steps = events.select(
         *keys,

@@ -18,7 +18,7 @@ from barloom.sources.tables import single_row
 
 @dataclass(frozen=True)
 class Bundle:
-    """One asset type's universe. No ``timeframes`` means all five, and no ``ticker_range`` A to Z."""
+    """One asset type's universe. By default it has all five timeframes and the letters A to Z."""
 
     asset_type: str
     adjustment: str = "UNADJUSTED"

@@ -61,7 +61,7 @@ def census(bars: DataFrame) -> DataFrame:
 
 
 def session_spans(bars: DataFrame) -> DataFrame:
-    """Span, days and volume of each intraday series ``pre``, in and ``post`` the regular session."""
+    """Span, days and volume of each intraday series before, in and after the regular session."""
     clock = second_of_day()
     session = (
         F.when(clock < SESSION_OPEN, "pre").when(clock < SESSION_CLOSE, "regular").otherwise("post")

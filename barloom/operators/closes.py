@@ -27,7 +27,7 @@ def instant_closes(bars: DataFrame) -> DataFrame:
 
 
 def bar_returns(bars: DataFrame) -> DataFrame:
-    """Each instant's ``bar_return`` on the series' previous close, with the ``block`` it lies in."""
+    """Each instant's ``bar_return`` on the series' previous close, and its ``block``."""
     closes = with_neighbours(instant_closes(bars), "close").where("previous_close IS NOT NULL")
     return closes.selectExpr(*SERIES, "block", "ts", "close / previous_close - 1 AS bar_return")
 
@@ -46,7 +46,7 @@ def stock_returns(bars: DataFrame) -> DataFrame:
 
 
 def with_events(days: DataFrame, events: DataFrame, totals: list[Column]) -> DataFrame:
-    """Add to each instrument's day its ``previous_day`` and the ``totals`` of the events since then.
+    """Add to each instrument's day its ``previous_day`` and ``totals`` of the events since.
 
     Both tables have a ``day``, and few rows for each. An event that falls on a holiday or in a gap
     counts on the next day that is present.

@@ -1,4 +1,4 @@
-"""Reused stock symbols. ``X-DELISTED`` and ``X`` are two series, the two eras of the symbol ``X``."""
+"""Reused stock symbols. The series ``X-DELISTED`` and ``X`` are two eras of the symbol ``X``."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ _SAME_PRICE_TOLERANCE = 0.005
 
 
 def reused_symbols(bars: DataFrame) -> DataFrame:
-    """The symbols with both eras in one adjustment and timeframe: both spans, and if they overlap."""
+    """The symbols with both eras under one bar type: both spans, and whether they overlap."""
     bounds = [
         F.expr(f"{pick}(if({side}, ts, NULL)) AS {era}_{end}_ts")
         for era, side in (("listed", "NOT from_delisted"), ("delisted", "from_delisted"))
@@ -59,9 +59,8 @@ def merge_eras(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Stock bars under their bare symbol, and the symbols withheld because their eras overlap."""
     withheld = materialize(reused_symbols(bars).where("spans_overlap").drop("spans_overlap"))
     merged = lookup_join(_stock_bars(bars), withheld, _SYMBOL_SERIES, "left_anti")
-    return merged.withColumn("ticker", F.col("symbol")).select(
-        *BAR_COLUMNS, "from_delisted"
-    ), withheld
+    merged = merged.withColumn("ticker", F.col("symbol"))
+    return merged.select(*BAR_COLUMNS, "from_delisted"), withheld
 
 
 def company_histories(bars: DataFrame, listings: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def ticker_list(tickers: str | Iterable[str]) -> list[str]:
 def select_tickers(table: DataFrame, tickers: str | Iterable[str] | DataFrame | None) -> DataFrame:
     """Keep the rows of some tickers: ``None`` keeps all and an empty list none.
 
-    Matching is exact, with no wildcards. Pass a large watchlist as a table with a ``ticker`` column.
+    Matching is exact, with no wildcards. Pass a large watchlist as a table with a ``ticker``
+    column.
     """
     if tickers is None:
         return table

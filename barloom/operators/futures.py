@@ -32,7 +32,7 @@ def roll_schedule(contract_dates: DataFrame) -> DataFrame:
 
 
 def stitched(bars: DataFrame, contract_dates: DataFrame) -> DataFrame:
-    """``contin_UNadj`` series: each day's bars from the ``contract`` in force, named by the root."""
+    """``contin_UNadj`` series: each day's bars from the ``contract`` in force for the root."""
     return _stitch(_contract_bars(bars), roll_schedule(contract_dates), "contin_UNadj")
 
 
@@ -59,7 +59,7 @@ def difference_adjusted(bars: DataFrame, contract_dates: DataFrame) -> DataFrame
 
 
 def term_structure(bars: DataFrame) -> DataFrame:
-    """Each day's curve per root: contracts by delivery, with spread and yearly carry to the front."""
+    """Each root's daily curve: contracts by delivery, with spread and carry to the front one."""
     closes = _with_delivery(daily_closes(_daily_contracts(bars), ["contract"]))
     curve = Window.partitionBy("root", "day").orderBy("delivery")
     front_close = F.first("close").over(curve)
@@ -77,7 +77,7 @@ def term_structure(bars: DataFrame) -> DataFrame:
 
 
 def rolls_by_open_interest(bars: DataFrame, contract_dates: DataFrame) -> DataFrame:
-    """The days on which a later contract first leads in open interest, beside the vendor's dates."""
+    """The days when a later contract first leads in open interest, beside the vendor's dates."""
     interest = _daily_contracts(bars).where("open_interest > 0")
     leaders = (
         _with_delivery(interest)
@@ -120,7 +120,7 @@ def _stitch(contracts: DataFrame, schedule: DataFrame, adjustment: str) -> DataF
 
 
 def _closes_at_rolls(contracts: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Per roll and timeframe, the ``old`` and ``new`` close at their last common instant before it."""
+    """Per roll and timeframe, the ``old`` and ``new`` close when both last traded before it."""
     pair = ["outgoing", "incoming"]
     rolls = schedule.where("outgoing != contract").selectExpr(
         "root AS ticker", "valid_from AS day", "outgoing", "contract AS incoming"

@@ -84,8 +84,8 @@ def overlapping_listings(listings: DataFrame) -> DataFrame:
 def reconcile_listings(listings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Hold each symbol's listed dates against the days it has bars for.
 
-    ``status`` is no_bars, unlisted, outside, partial or complete. Single futures contracts are never
-    listed and are left out.
+    ``status`` is no_bars, unlisted, outside, partial or complete. Single futures contracts are
+    never listed and are left out.
     """
     key = ["asset_type", "symbol", "is_delisted"]
     listed = (

@@ -138,7 +138,8 @@ def merge_symbol_eras(
 ) -> DataFrame:
     """Present each stock symbol as one series across its eras.
 
-    Symbols whose eras overlap are left out, and written with both spans to ``<output_dir>/withheld``.
+    Symbols whose eras overlap are left out, and written with both spans to
+    ``<output_dir>/withheld``.
     """
     output_dir = output_dir or scratch_path(spark, "eras")
     merged, withheld = eras.merge_eras(read_table(spark, data_dir, "bars"))
@@ -163,7 +164,7 @@ def resample_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_session_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put sparse minute bars on a full session grid, carrying the last price through quiet minutes."""
+    """Put sparse minute bars on a full session grid, carrying prices through quiet minutes."""
     return resample.session_grid(read_table(spark, data_dir, "bars"))
 
 

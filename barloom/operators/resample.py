@@ -42,9 +42,8 @@ def resample(bars: DataFrame, target: str, source: str = "1min") -> DataFrame:
         F.sum("volume").alias("volume"),
         latest("open_interest").alias("open_interest"),
     )
-    return buckets.withColumns(
-        {"ts": F.col("start"), "timeframe": F.lit(target)}
-    ).select(BAR_COLUMNS)
+    labelled = buckets.withColumns({"ts": F.col("start"), "timeframe": F.lit(target)})
+    return labelled.select(BAR_COLUMNS)
 
 
 def resample_many(bars: DataFrame, targets: Sequence[str], source: str = "1min") -> DataFrame:

@@ -37,7 +37,7 @@ def across_blocks() -> WindowSpec:
 
 
 def with_neighbours(points: DataFrame, name: str) -> DataFrame:
-    """Add ``block``, ``previous_<name>`` and ``next_<name>``, given one row per series and instant."""
+    """Add ``block``, ``previous_<name>`` and ``next_<name>``, given one row per instant."""
     points = with_block(points)
     ends = points.groupBy(BLOCK).agg(
         F.min_by(name, "ts").alias("_first"), F.max_by(name, "ts").alias("_last")

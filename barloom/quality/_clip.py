@@ -1,11 +1,13 @@
-"""The task-side half of outlier clipping: clip one series from its tails and a summary of the rest."""
+"""The task-side half of outlier clipping: one series, from its tails and a summary of its core."""
 
 import math
 
 import numpy as np
 import pandas as pd
 
-RESULT_SCHEMA = "kept bigint, removals int, mean double, std double, low double, high double, settled boolean"
+RESULT_SCHEMA = (
+    "kept bigint, removals int, mean double, std double, low double, high double, settled boolean"
+)
 
 
 def clip_summaries(summaries: pd.DataFrame) -> pd.DataFrame:
@@ -15,7 +17,7 @@ def clip_summaries(summaries: pd.DataFrame) -> pd.DataFrame:
 
 
 def _clip(summary) -> tuple:
-    """Clip until nothing goes, or until a limit cuts into the core, whose values are not at hand."""
+    """Clip until nothing goes or a limit cuts into the core, whose values are not at hand."""
     tails = np.sort(summary.tails)
     sizes, means = summary.core_sizes_and_means.reshape(-1, 2).T
     low, high, removals = summary.low, summary.high, summary.removals

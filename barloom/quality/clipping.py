@@ -23,9 +23,9 @@ def clipped_stats(
     """Drop returns over ``deviations`` standard deviations from the mean, again and again.
 
     Clipping only ever removes extremes. So each block of a series sends on its ``tail`` lowest and
-    highest returns and just the moments of its core, and all repetitions run on that summary instead
-    of scanning the data once each. Should a limit reach into a core, that series alone is summarised
-    again within its limits so far; the result is exact whatever the ``tail``.
+    highest returns and just the moments of its core, and all repetitions run on that summary
+    instead of scanning the data once each. Should a limit reach into a core, that series alone is
+    summarised again within its limits so far; the result is exact whatever the ``tail``.
     """
     unclipped = _summaries(bar_returns(bars), TICKER_FIRST, tail).selectExpr(
         "*",

@@ -17,7 +17,8 @@ from barloom.plans.scratch import materialize
 def daily_against_minutes(bars: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Set each session's minute bars beside that day's daily bar, where a ticker has both kinds.
 
-    ``status`` is no_daily_bar, close_differs (by more than ``tolerance`` of the daily close) or agrees.
+    ``status`` is no_daily_bar, close_differs (by more than ``tolerance`` of the daily close) or
+    agrees.
     """
     key = ["asset_type", "adjustment", "ticker"]
     priced = bars.where(F.col("asset_type").isin(*SESSION_TYPES)).where("close > 0")
@@ -99,7 +100,7 @@ def batch_differences(batches: DataFrame, bars: DataFrame) -> DataFrame:
 def stale_series(
     catalog: DataFrame, splits: DataFrame, dividends: DataFrame, contract_dates: DataFrame
 ) -> DataFrame:
-    """The restated series with a split, dividend or roll after their last bar, due a full reload."""
+    """The restated series with a split, dividend or roll after their last bar."""
     series = materialize(catalog.select(*SERIES, market_day("last_ts").alias("last_day")))
     rolls = contract_dates.where("contract IS NOT NULL").withColumnRenamed("root", "ticker")
     restated_by = [

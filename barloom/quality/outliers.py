@@ -19,7 +19,8 @@ def _change(to: str, start: str) -> str:
 
 # The close, pulled into the range between its neighbours. A lasting jump such as a split stays put.
 _CLOSE_IN_LINE = """if(previous_close IS NULL OR next_close IS NULL, NULL,
-    least(greatest(close, least(previous_close, next_close)), greatest(previous_close, next_close)))"""
+    least(greatest(close, least(previous_close, next_close)),
+          greatest(previous_close, next_close)))"""
 
 _FEATURES = {
     "spike": _change("close", _CLOSE_IN_LINE),
@@ -65,9 +66,9 @@ def anomaly_scores(bars: DataFrame, threshold: float = 10.0) -> DataFrame:
     and its volume. Each series' centre and spread of these are learnt from quantiles, which the
     errors themselves barely move; a short series borrows spread from others of its bar type.
 
-    ``score`` is the length of the standardised feature vector, ``main_feature`` its largest part and
-    ``is_anomaly`` whether it passes ``threshold``. An anomaly without ``breaks_rule`` is one that
-    the fixed checks of the quality audit miss.
+    ``score`` is the length of the standardised feature vector, ``main_feature`` its largest part
+    and ``is_anomaly`` whether it passes ``threshold``. An anomaly without ``breaks_rule`` is one
+    that the fixed checks of the quality audit miss.
     """
     neighbours = with_neighbours(instant_closes(bars), "close").drop("close", "block")
     described = bars.join(neighbours, [*SERIES, "ts"], "left").selectExpr(

@@ -9,15 +9,15 @@ parses it, so one huge archive or member keeps the whole cluster busy rather tha
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from barloom import model
 from barloom.functions.symbols import is_contract, is_delisted, is_payload, payload_ticker
 from barloom.functions.text import is_blank, non_empty
-from barloom.model import BAR_TYPE
 from barloom.plans.joins import lookup_join
 from barloom.plans.scratch import materialize
 from barloom.plans.shipping import ship_with_tasks
@@ -26,6 +26,13 @@ from barloom.sources import _unzip
 ship_with_tasks(_unzip)
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_REQUIRED_FOLDERS = {
+    "kind": model.ARCHIVE_KINDS,
+    "asset_type": model.ASSET_TYPES,
+    "adjustment": model.ADJUSTMENTS,
+    "timeframe": model.TIMEFRAMES,
+}
+_OPTIONAL_FOLDERS = ("period", "ticker_range", "selector")
 
 
 def landed_zips(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -36,18 +43,20 @@ def landed_zips(reader: DataFrameReader | DataStreamReader, folder: str) -> Data
     """
     zips = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     zips = zips.options(recursiveFileLookup=True, pathGlobFilter="*.zip").load(folder)
-    stated = ("kind", *BAR_TYPE, "period", "ticker_range", "selector")
-    archives = zips.select(
-        F.regexp_extract("path", r"/([0-9]+)\.zip\z", 1).try_cast("bigint").alias("archive_id"),
-        *(
-            non_empty(F.regexp_extract("path", f"/{name}=([^/]*)/", 1)).alias(name)
-            for name in stated
-        ),
+
+    def stated(name: str) -> Column:
+        return non_empty(F.regexp_extract("path", f"/{name}=([^/]*)/", 1))
+
+    archive_id = F.regexp_extract("path", r"/([0-9]+)\.zip\z", 1).try_cast("bigint")
+    is_valid = archive_id.isNotNull()
+    for name, allowed in _REQUIRED_FOLDERS.items():
+        is_valid &= stated(name).isin(*allowed)
+    complaint = F.concat(F.lit("the path states no valid archive id, kind or bar type: "), "path")
+    return zips.where(F.assert_true(is_valid, complaint).isNull()).select(
+        archive_id.alias("archive_id"),
+        *(stated(name).alias(name) for name in (*_REQUIRED_FOLDERS, *_OPTIONAL_FOLDERS)),
         "path",
     )
-    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in ("archive_id", "kind", *BAR_TYPE))
-    complaint = F.concat(F.lit("the path states no archive id, kind or bar type: "), "path")
-    return archives.where(F.assert_true(F.expr(is_complete), complaint).isNull())
 
 
 def unzip(
@@ -77,7 +86,7 @@ def unzip(
 
 
 def block_lines(blocks: DataFrame) -> DataFrame:
-    """Spread blocks over the cluster and split them into ``line_no`` and ``line``, blanks included."""
+    """Spread blocks over the cluster and split them into numbered lines, blanks included."""
     others = [name for name in blocks.columns if name not in ("first_line_no", "text")]
     return (
         blocks.repartition(*others, "first_line_no")
@@ -106,7 +115,7 @@ def payload_lines(blocks: DataFrame) -> DataFrame:
 
 
 def manifest(archives: DataFrame) -> DataFrame:
-    """Per intact archive and ticker: its payloads' names, number and size, and the archive's width."""
+    """Per intact archive and ticker: the payloads' names, number and size, and the width."""
     members = materialize(unzip(archives, with_text=False))
     payloads = (
         members.join(unreadable_archives(members), "archive_id", "left_anti")
@@ -142,10 +151,16 @@ def misfiled_tickers(archives: DataFrame) -> DataFrame:
 
 
 def _byte_ranges(archives: DataFrame, split_bytes: int) -> DataFrame:
-    """One row, in a task of its own, for every ``split_bytes`` of each zip file."""
+    """One row for every ``split_bytes`` of each zip file, with about that many bytes to a task."""
+    identity = F.struct(*archives.drop("path").columns)
     size = F.udf(_unzip.file_size, "bigint", useArrow=True)("path")
-    sized = materialize(archives.withColumn("splits", F.floor(size / split_bytes) + 1))
+    sized = materialize(archives.withColumn("size", size))
+    files, ids, total = sized.agg(F.count("*"), F.count_distinct(identity), F.sum("size")).first()
+    if ids < files:
+        raise ValueError("two zip files have the same id, and would be read as one archive")
+
     ranges = sized.selectExpr(
-        "*", f"{split_bytes}L AS split_bytes", "explode(sequence(0, splits - 1)) AS split"
+        *archives.columns, f"{split_bytes}L AS split_bytes", f"size div {split_bytes} + 1 AS splits"
     )
-    return ranges.repartition(max(ranges.count(), 1))
+    tasks = (total or 0) // split_bytes + archives.sparkSession.sparkContext.defaultParallelism
+    return ranges.withColumn("split", F.expr("explode(sequence(0, splits - 1))")).repartition(tasks)

@@ -23,7 +23,8 @@ def parse_listings(lines: DataFrame) -> DataFrame:
     """Parse listing lines into the listing's columns and a ``state``, as ``parse_events`` does.
 
     Names hold unquoted commas, which rules out Spark's CSV reader with its fixed number of columns.
-    The symbol is the first field, the dates are the last two, and whatever lies between is the name.
+    The symbol is the first field, the dates are the last two, and whatever lies between is the
+    name.
     """
     record = F.concat(F.lit(","), "line")
     unquoted = F.zip_with(

@@ -46,7 +46,7 @@ EVENT_LAYOUTS = {
 def read_metafile(
     spark: SparkSession, path: str, asset_type: str, kind: str, served_on: date
 ) -> DataFrame:
-    """One served file as metafile lines. Its first bytes, not its name, tell a zip from a bare CSV."""
+    """One served file as metafile lines. Its first bytes tell a zip from a bare CSV."""
     path = absolute_path(path)
     if files.leading_bytes(spark, path, 4) in (b"PK\x03\x04", b"PK\x05\x06"):
         archive = single_row(
@@ -116,9 +116,8 @@ def bare_records(lines: DataFrame) -> DataFrame:
 def infer_columns(records: DataFrame) -> DataFrame:
     """Each bare CSV's columns, with the type that fits all their values and how many are filled."""
     value = F.col("value")
-    cells = records.selectExpr(
-        *BARE_FILE, "fields", "posexplode(split(header, ',')) AS (place, column_name)"
-    ).withColumn("value", non_empty(F.get("fields", F.col("place"))))
+    cells = records.selectExpr("*", "posexplode(split(header, ',')) AS (place, column_name)")
+    cells = cells.withColumn("value", non_empty(F.get("fields", F.col("place"))))
 
     filled = F.count(value)
     data_type = F.when(filled == 0, "string")

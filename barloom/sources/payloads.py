@@ -80,7 +80,7 @@ def clock_change_lines(lines: DataFrame) -> DataFrame:
         .withColumn("wall", parse_stamp(F.col("stamp")))
         .withColumn("ts", localize(F.col("wall"), F.col("asset_type")))
     )
-    # Both kinds, and every line that can share an instant with them, land within an hour of a change.
+    # Both kinds, and all lines that share an instant with them, land in the hour after a change.
     hour_before = F.timestamp_seconds(F.unix_seconds("ts") - HOUR)
     near = stamped.withColumn("shift", utc_offset("ts") - utc_offset(hour_before))
     kind = F.when(F.col("shift") < 0, "repeated").when(

@@ -1,6 +1,7 @@
 """What an archive was asked for. Its payloads do not say, so the request names their bar type."""
 
 import os
+import time
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -42,9 +43,14 @@ class ArchiveRequest:
 
 
 def zip_files(
-    spark: SparkSession, files: Sequence[tuple[str, ArchiveRequest]], first_id: int = 1
+    spark: SparkSession, files: Sequence[tuple[str, ArchiveRequest]], first_id: int | None = None
 ) -> DataFrame:
-    """A table of archives for zip files on shared storage, numbered in the order given."""
+    """A table of archives for zip files on shared storage, numbered in the order given.
+
+    By default the numbers start from the clock, so they never meet those of a landing folder.
+    """
+    if first_id is None:
+        first_id = time.time_ns()
     rows = [
         {"archive_id": archive_id, **asdict(request), "path": absolute_path(path)}
         for archive_id, (path, request) in enumerate(files, start=first_id)

@@ -14,9 +14,10 @@ def file_as_they_land(
     """Start filing a stream of archives, each exactly once; ``trigger`` is passed to Spark's.
 
     ``archives`` arrive in ``archive_id`` order: from ``landed_zips``, or as Parquet rows with their
-    content. A refused archive is set aside, with its reason in the store's logs, and the stream goes
-    on. Progress is saved in the store under ``name``. Outcomes are published in the same step as the
-    catalog, so a batch replayed after a crash passes over just the archives that were committed.
+    content. A refused archive is set aside, with its reason in the store's logs, and the stream
+    goes on. Progress is saved in the store under ``name``. Outcomes are published in the same step
+    as the catalog, so a batch replayed after a crash passes over just the archives that were
+    committed.
     """
 
     def file_batch(batch: DataFrame, batch_id: int) -> None:

@@ -58,6 +58,5 @@ def stream_activity_runs(
 
 
 def _caught_up(stream: DataFrame, summary: Summary, location: str | None) -> DataFrame:
-    return LiveTable(
-        stream, summary, location or scratch_path(stream.sparkSession, "live")
-    ).catch_up()
+    location = location or scratch_path(stream.sparkSession, "live")
+    return LiveTable(stream, summary, location).catch_up()

@@ -1,6 +1,5 @@
 """Comparing a Spark result with DuckDB's, or with rows worked out in plain Python."""
 
-from importlib import import_module, resources
 from pathlib import Path
 
 import duckdb
@@ -8,17 +7,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-PACKAGES = ("store", "sources", "ingest", "streaming", "operators", "quality", "analytics")
+import barloom
+from barloom.jobs import named_queries
 
 
 def stated_queries() -> dict[str, tuple]:
     """Each query that has an SQL statement of its result beside it, as name: (function, SQL)."""
-    found = {}
-    for package in PACKAGES:
-        module = import_module(f"barloom.{package}.queries")
-        for file in sorted((resources.files(f"barloom.{package}") / "sql").iterdir()):
-            found[file.stem] = (getattr(module, file.stem), file.read_text(encoding="utf-8"))
-    return found
+    queries = named_queries()
+    return {
+        file.stem: (queries[file.stem], file.read_text(encoding="utf-8"))
+        for file in sorted(Path(barloom.__file__).parent.glob("*/sql/*.sql"))
+    }
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -26,9 +25,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(
-                str(path / "*.parquet" if path.is_dir() else path)
-            ).create_view(path.stem)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

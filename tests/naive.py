@@ -15,7 +15,8 @@ from tests.builders import NEW_YORK
 
 _DECIMAL = r"(-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]{1,2})?)?"
 _LINE = re.compile(
-    rf"\d{{4}}-\d\d-\d\d( ([01]\d|2[0-3]):\d\d(:\d\d)?)?(,{_DECIMAL}){{4}}(,(-?\d{{1,18}})?){{0,2}}",
+    rf"\d{{4}}-\d\d-\d\d( ([01]\d|2[0-3]):\d\d(:\d\d)?)?"
+    rf"(,{_DECIMAL}){{4}}(,(-?\d{{1,18}})?){{0,2}}",
     re.ASCII,
 )
 
@@ -112,9 +113,8 @@ class NaiveStore:
         if payloads is None:
             return result("unreadable")
         lines = [(name, line) for name, data in payloads.items() for _, line in lines_of(data)]
-        if any("_" not in name for name in payloads) or len(
-            {line.count(",") for _, line in lines}
-        ) > 1:
+        widths = {line.count(",") for _, line in lines}
+        if len(widths) > 1 or any("_" not in name for name in payloads):
             return result("damaged")
         levels = {level: archive[level] for level in BAR_TYPE}
         try:

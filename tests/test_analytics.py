@@ -109,8 +109,10 @@ def assert_settled(
 def test_volume_profile_clusters_are_settled(spark, data_dir):
     volumes = """
         SELECT asset_type, adjustment, timeframe, ticker, slot, sum(volume)::BIGINT AS volume
-        FROM (SELECT DISTINCT *, epoch(timezone('America/New_York', ts)::TIME)::INT // 1800 - 19 AS slot FROM bars)
-        WHERE asset_type IN ('stock', 'etf') AND timeframe = '1min' AND volume > 0 AND slot BETWEEN 0 AND 12
+        FROM (SELECT DISTINCT *, timezone('America/New_York', ts)::TIME AS clock,
+                     epoch(clock)::INT // 1800 - 19 AS slot FROM bars)
+        WHERE asset_type IN ('stock', 'etf') AND timeframe = '1min' AND volume > 0
+          AND slot BETWEEN 0 AND 12
         GROUP BY ALL"""
     table = (
         run_sql(volumes, data_dir)

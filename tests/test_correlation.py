@@ -42,9 +42,8 @@ def test_closest_peers(spark, universe, block_tickers):
     pairs = (
         pair_table(universe).round(12).sort_values(["correlation", "peer"], ascending=[False, True])
     )
-    expected = pairs.assign(
-        year=2024, rank=pairs.groupby("ticker").cumcount() + 1
-    ).query("rank <= 5")
+    ranks = pairs.groupby("ticker").cumcount() + 1
+    expected = pairs.assign(year=2024, rank=ranks).query("rank <= 5")
     found = correlation.closest_peers(returns_table(spark, universe), block_tickers=block_tickers)
     assert_same_rows(found, expected.to_dict("records"))
 
@@ -76,9 +75,8 @@ def test_hashing_finds_nine_in_ten_barely_strong_pairs(spark):
 @pytest.mark.parametrize("block_tickers", [2048, 5])
 def test_clusters_follow_chains_of_links(spark, universe, block_tickers):
     tickers = sorted(universe.columns[universe.count() >= 60])
-    linked = (universe[tickers].corr(min_periods=60) >= 0.62).to_numpy() | np.eye(
-        len(tickers), dtype=bool
-    )
+    linked = universe[tickers].corr(min_periods=60).to_numpy() >= 0.62
+    np.fill_diagonal(linked, True)
     reached = np.linalg.matrix_power(linked, len(tickers))
     expected = [(ticker, tickers[row.argmax()], row.sum()) for ticker, row in zip(tickers, reached)]
     assert (reached != linked).any()

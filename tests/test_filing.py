@@ -54,7 +54,9 @@ def test_a_history_can_be_filed_again_and_extended(store, file_zip):
     members = {
         "AA_1.txt": payload("2020-01-01", 2), "AA_2.txt": payload("2020-01-03", 1), "AB_1.txt": ""
     }
-    assert file_zip(members) == Filed(archive_id=1, tickers=2, rows=3)
+    filed = file_zip(members)
+    assert (filed.tickers, filed.rows) == (2, 3)
+    assert rows(store.catalog(), "delivery_id") == [filed.archive_id]
     file_zip(members)
     assert store.bars().count() == 3
 

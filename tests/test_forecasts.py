@@ -47,9 +47,8 @@ def test_garch_fits_are_no_worse_than_a_dense_grid(spark):
         returns = histories[fit.ticker]
         assert fit.omega > 0 and fit.alpha >= 0 and fit.beta >= 0 and fit.alpha + fit.beta <= 0.999
         likelihood, variance = garch_path(returns, fit.omega, fit.alpha, fit.beta)
-        assert (fit.log_likelihood, fit.next_volatility) == pytest.approx(
-            (likelihood, variance**0.5)
-        )
+        assert fit.log_likelihood == pytest.approx(likelihood)
+        assert fit.next_volatility == pytest.approx(variance**0.5)
         grid, _ = garch_path(
             returns, level * np.mean(returns**2), persistence * share, persistence * (1 - share)
         )

@@ -81,9 +81,8 @@ def test_a_roll_is_measured_where_both_contracts_last_traded(spark, build, close
         [("ES", day(date), contract) for date, contract in rolls * 2],
         "root string, date date, contract string",
     )
-    assert in_time_order(
-        build(bars_table(spark, old + new), contract_dates), "close"
-    ) == pytest.approx(closes)
+    series = build(bars_table(spark, old + new), contract_dates)
+    assert in_time_order(series, "close") == pytest.approx(closes)
 
 
 def test_the_autumn_night_has_two_one_o_clock_hours_but_is_one_day(spark):

@@ -90,7 +90,8 @@ def test_a_day_on_which_nothing_traded_neither_counts_nor_breaks_a_gap(spark):
         return [bar(f"2024-01-{number:02}", ticker=ticker, timeframe="1day") for number in numbers]
 
     bars = bars_table(spark, on_days("FULL", [2, 3, 4, 5, 8, 9, 10]) + on_days("GAPPY", [4, 4, 9]))
-    assert rows(audits.trading_day_gaps(bars), "ticker", "gap_start", "gap_end", "missing_days") == [
+    gaps = audits.trading_day_gaps(bars)
+    assert rows(gaps, "ticker", "gap_start", "gap_end", "missing_days") == [
         ("GAPPY", day("2024-01-05"), day("2024-01-08"), 2)
     ]
 

@@ -83,22 +83,25 @@ def test_a_zip_file_shared_out_by_byte_range_reads_like_its_content(spark, tmp_p
     content = zipped({f"T{number}_1.txt": payload("2020-01-01", number) for number in range(30)})
     path = tmp_path / "with space.zip"
     path.write_bytes(content)
-    by_path = archives.unzip(
-        zip_files(spark, [(path, ArchiveRequest("fx", "1day"))]), split_bytes=500
-    )
+    on_disk = zip_files(spark, [(path, ArchiveRequest("fx", "1day"))], first_id=1)
+    by_path = archives.unzip(on_disk, split_bytes=500)
     by_content = archives.unzip(archives_table(spark, [archive(1, content)]))
     assert by_path.rdd.getNumPartitions() > 5
     assert_same_rows(by_path, by_content)
 
 
 def test_landed_zips_take_their_request_from_the_path(spark, tmp_path):
-    folder = tmp_path / "kind=delisted/asset_type=stock/adjustment=adj_split/timeframe=1min/selector=3"
+    request = "kind=delisted/asset_type=stock/adjustment=adj_split/timeframe=1min/selector=3"
+    folder = tmp_path / request
     folder.mkdir(parents=True)
     (folder / "0017.zip").write_bytes(zipped({}))
     landed = landed_zips(spark.read, str(tmp_path))
     assert rows(landed, "archive_id", "kind", "timeframe", "period", "selector") == [
         (17, "delisted", "1min", None, "3")
     ]
+    (folder / "17.zip").write_bytes(zipped({}))
+    with pytest.raises(ValueError, match="same id"):
+        archives.unzip(landed_zips(spark.read, str(tmp_path)))
     (tmp_path / "stray.zip").write_bytes(zipped({}))
     with pytest.raises(Exception, match="stray.zip"):
         landed_zips(spark.read, str(tmp_path)).collect()

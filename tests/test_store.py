@@ -152,9 +152,8 @@ def test_listings_are_looked_up_by_symbol_and_asset_type(spark, store):
         listing("BB", "", "2010-01-01", "2020-01-01"),
     ]
     store.side_table("listings").replace(spark.createDataFrame(holders, LISTING_SCHEMA))
-    assert rows(
-        store.ticker_listing(asset_type="stock", ticker="AA"), "full_name"
-    ) == ["New Co", "Old Co"]
+    found = store.ticker_listing(asset_type="stock", ticker="AA")
+    assert rows(found, "full_name") == ["New Co", "Old Co"]
     with pytest.raises(FileNotFoundError):
         store.ticker_listing(asset_type="etf")
 

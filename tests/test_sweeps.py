@@ -74,9 +74,8 @@ def history(archive_id: int, ticker: str, **overrides) -> dict:
     ],
 )
 def test_plans(spark, bundle, expected):
-    assert rows(
-        bundle_plan(bundle.to_table(spark, PUBLISHED)), "kind", "adjustment", "selector"
-    ) == expected
+    plan = bundle_plan(bundle.to_table(spark, PUBLISHED))
+    assert rows(plan, "kind", "adjustment", "selector") == expected
 
 
 @pytest.mark.parametrize(("refresh", "first_outcome"), [(False, "skipped"), (True, "filed")])

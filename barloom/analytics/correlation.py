@@ -56,7 +56,7 @@ def strong_pairs(
     *,
     exact_up_to: int = 50_000,
     directions: int = 2048,
-    probes: int = 36,
+    probes: int = 24,
     block_tickers: int = BLOCK_TICKERS,
 ) -> DataFrame:
     """Nearly all pairs whose correlation in a year reaches ``threshold``, each with its true value.

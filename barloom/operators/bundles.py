@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from datetime import date
+from datetime import date, datetime
 from string import ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from barloom.functions.clock import market_day
 from barloom.model import BAR_TYPE
 from barloom.plans.joins import lookup_join
 from barloom.sources.requests import lacks_unadjusted_timeframe
-from barloom.sources.tables import single_row
+from barloom.sources.tables import small_table
 
 
 @dataclass(frozen=True)
@@ -43,8 +43,10 @@ class Bundle:
         values = asdict(self)
         for name in ("timeframes", "ticker_range", "delisted_archives", "contract_timeframes"):
             values[name] = list(values[name])
-        values.update(bundle_id=bundle_id, force_refresh=refresh, last_update=f"{last_update:%F}")
-        return single_row(spark, model.BUNDLE_SCHEMA, values)
+        if isinstance(last_update, datetime):
+            last_update = last_update.date()
+        values.update(bundle_id=bundle_id, force_refresh=refresh, last_update=last_update)
+        return small_table(spark, model.BUNDLE_SCHEMA, [values])
 
 
 def bundle_plan(bundles: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barloom.functions.aggregates import merged_span, span
 from barloom.functions.clock import SESSION_CLOSE, SESSION_OPEN, market_day, second_of_day
 from barloom.model import BAR_TYPE, SERIES, SESSION_TYPES
-from barloom.sources.tables import single_row
+from barloom.sources.tables import small_table
 
 ANY = "*"
 _SKETCH_PRECISION = 14
@@ -49,7 +49,7 @@ def census(bars: DataFrame) -> DataFrame:
     }
     depths = F.explode(F.lit(list(range(len(BAR_TYPE) + 1))))
     levelled = per_series.withColumn("depth", depths).withColumns(stated)
-    blank = single_row(bars.sparkSession, "ticker string", {})
+    blank = small_table(bars.sparkSession, "ticker string", [{}])
     totals = levelled.unionByName(blank, allowMissingColumns=True).groupBy(BAR_TYPE).agg(
         F.count("ticker").alias("series"),
         F.count_distinct("ticker").alias("tickers"),

@@ -16,7 +16,7 @@ from barloom.plans.joins import lookup_join
 from barloom.plans.scratch import materialize
 from barloom.sources.archives import block_lines, unreadable_archives, unzip
 from barloom.sources.requests import absolute_path
-from barloom.sources.tables import single_row
+from barloom.sources.tables import small_table
 from barloom.sources import files
 
 BARE_FILE = ["asset_type", "kind", "served_on"]
@@ -49,10 +49,8 @@ def read_metafile(
     """One served file as metafile lines. Its first bytes tell a zip from a bare CSV."""
     path = absolute_path(path)
     if files.leading_bytes(spark, path, 4) in (b"PK\x03\x04", b"PK\x05\x06"):
-        archive = single_row(
-            spark, "archive_id bigint, path string", {"archive_id": 1, "path": path}
-        )
-        blocks = materialize(unzip(archive))
+        archive = small_table(spark, "path string", [{"path": path}])
+        blocks = materialize(unzip(archive.withColumn("archive_id", F.lit(1))))
         if broken := unreadable_archives(blocks).first():
             raise UnreadableArchiveError(f"{path}: {broken.error}")
         lines = block_lines(blocks).selectExpr("line_no AS line_id", "member", "line")

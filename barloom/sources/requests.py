@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from barloom import model
 from barloom.functions.text import matches
+from barloom.sources.tables import small_table
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,7 @@ def zip_files(
         {"archive_id": archive_id, **asdict(request), "path": absolute_path(path)}
         for archive_id, (path, request) in enumerate(files, start=first_id)
     ]
-    return spark.createDataFrame(rows, f"{model.REQUEST_SCHEMA}, path string")
+    return small_table(spark, f"{model.REQUEST_SCHEMA}, path string", rows)
 
 
 def absolute_path(path: str | os.PathLike) -> str:

@@ -1,10 +1,11 @@
 """Input tables: those kept as Parquet in a data folder, and small ones stated in code."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barloom.model import TABLE_SCHEMAS
@@ -26,15 +27,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def single_row(
-    spark: SparkSession, schema: StructType | str, values: Mapping[str, Any]
-) -> DataFrame:
-    """A one-row table of literals; the columns that ``values`` does not name are null."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    row = [F.lit(values.get(field.name)).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(0, 1, numPartitions=1).select(row)
+def small_table(spark: SparkSession, schema: str, rows: Sequence[Mapping[str, Any]]) -> DataFrame:
+    """A few rows that live in the plan itself; the columns that a row does not name are null."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(fields)), fields)
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins and unions with it fall away."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.createDataFrame([], schema).where("false")

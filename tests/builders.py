@@ -10,6 +10,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom import model
+from barloom.sources.tables import small_table
 
 NEW_YORK = ZoneInfo("America/New_York")
 
@@ -52,11 +53,11 @@ def daily(first: str, prices, **overrides) -> list[dict]:
 
 
 def bars_table(spark: SparkSession, bars: list[dict]) -> DataFrame:
-    return spark.createDataFrame(bars, model.BAR_SCHEMA)
+    return small_table(spark, model.BAR_SCHEMA, bars)
 
 
 def batches_table(spark: SparkSession, bars: list[dict]) -> DataFrame:
-    return spark.createDataFrame(bars, model.BATCH_SCHEMA)
+    return small_table(spark, model.BATCH_SCHEMA, bars)
 
 
 def listing(ticker: str, name: str, start: str, end: str, is_delisted: bool = False) -> tuple:
@@ -94,7 +95,7 @@ def archive(archive_id: int, content: dict | bytes, **overrides) -> dict:
 
 
 def archives_table(spark: SparkSession, archives: list[dict]) -> DataFrame:
-    return spark.createDataFrame(archives, model.TABLE_SCHEMAS["bar_archives"])
+    return small_table(spark, model.TABLE_SCHEMAS["bar_archives"], archives)
 
 
 def rows(table: DataFrame, *columns: str) -> list:

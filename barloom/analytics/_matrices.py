@@ -12,8 +12,8 @@ import pyarrow as pa
 YEAR_DAYS = 366
 
 _STRIP_ROWS = 128
-# Correlations are rounded so that a pair gets one value in any tile, and equal pairs tie exactly.
-_DIGITS = 13
+# Peers are ranked on rounded correlations, so that equal pairs tie whichever tile they fall in.
+RANKING_DIGITS = 12
 # A side whose variance is this small a share of its sum of squares is constant but for rounding.
 _CONSTANT_SHARE = 1e-12
 _WINDOW_DAYS = 61
@@ -25,16 +25,17 @@ def best_peers(tile: pd.DataFrame, least_days: int, count: int) -> pd.DataFrame:
     left, right, correlation, days = _correlate_tile(tile, least_days)
     sides = [(left, right, correlation, days)]
     if left is not right:
-        sides.append((right, left, correlation.T.copy(), days.T))
+        sides.append((right, left, correlation.T, days.T))
     found = []
-    for tickers, peers, scores, common in sides:
-        rows = np.arange(len(tickers))
+    for tickers, peers, values, common in sides:
+        scores = np.ascontiguousarray(values).round(RANKING_DIGITS)
         for _ in range(min(count, len(peers))):
             best = scores.argmax(axis=1)
-            found.append((tickers, peers[best], scores[rows, best], common[rows, best]))
+            rows = np.flatnonzero(scores[np.arange(len(best)), best] > -np.inf)
+            best = best[rows]
+            found.append((tickers[rows], peers[best], values[rows, best], common[rows, best]))
             scores[rows, best] = -np.inf
-    pairs = _pairs(tile, *map(np.concatenate, zip(*found)))
-    return pairs[pairs.correlation > -np.inf]
+    return _pairs(tile, *map(np.concatenate, zip(*found)))
 
 
 def strong_pairs(tile: pd.DataFrame, least_days: int, threshold: float) -> pd.DataFrame:
@@ -153,6 +154,7 @@ def _correlate_tile(tile: pd.DataFrame, least_days: int) -> tuple[np.ndarray, ..
     correlation[days < least_days] = -np.inf
     if tile.left.iloc[0] != tile.right.iloc[0]:
         return tickers[on_left], tickers[on_right], correlation, days
+    correlation = np.minimum(correlation, correlation.T)
     np.fill_diagonal(correlation, -np.inf)
     return tickers, tickers, correlation, days
 
@@ -175,7 +177,7 @@ def _correlate(
             spread_y = squares_y - sum_y * sum_y / common
             pearson = (x @ y - sum_x * sum_y / common) / np.sqrt(spread_x * spread_y)
         varies = (spread_x > _CONSTANT_SHARE * squares_x) & (spread_y > _CONSTANT_SHARE * squares_y)
-        correlation[strip] = np.where(varies, pearson.clip(-1, 1).round(_DIGITS), -np.inf)
+        correlation[strip] = np.where(varies, pearson.clip(-1, 1), -np.inf)
     return correlation, days
 
 

@@ -43,9 +43,8 @@ def closest_peers(
         lambda tile: _matrices.best_peers(tile, least_days, count),
         _PAIR_SCHEMA,
     )
-    ranked = top_per_group(
-        candidates, ["year", "ticker"], [F.desc("correlation"), F.col("peer")], count
-    )
+    best_first = [F.round("correlation", _matrices.RANKING_DIGITS).desc(), F.col("peer")]
+    ranked = top_per_group(candidates, ["year", "ticker"], best_first, count)
     return ranked.select("year", "ticker", "rank", "peer", "correlation", "days")
 
 

@@ -29,20 +29,20 @@ def with_clusters(points: DataFrame, clusters: int, unsettled_share: float = 0.0
     if not centres:
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
-    # The centres that gave the assignment of which the current ones are the means, if they are.
-    assigned_by = None
+    # ``means`` belong to the clusters around ``assigned_by``, which is unset if one came out empty.
+    assigned_by = means = None
     while True:
         groups = _regroup(points, centres, assigned_by or centres)
         moved, size = sum(group.moved for group in groups), sum(group.size for group in groups)
         if assigned_by and moved <= unsettled_share * size:
             break
-        means = [[round(value, _CENTRE_DIGITS) for value in group.mean] for group in sorted(groups)]
-        assigned_by = centres if len(means) == len(centres) else None
-        while len(means) < len(centres):
-            means.append(_farthest_point(points, means))
-        centres = means
+        means = [group.mean for group in sorted(groups)]
+        assigned_by = centres if len(means) == len(seeds) else None
+        centres = [[round(value, _CENTRE_DIGITS) for value in mean] for mean in means]
+        while len(centres) < len(seeds):
+            centres.append(_farthest_point(points, centres))
 
-    distance = F.sqrt(F.get(_squared_distances(centres), F.col("cluster")))
+    distance = F.sqrt(F.get(_squared_distances(means), F.col("cluster")))
     return points.withColumn("cluster", _nearest(assigned_by)).withColumn("distance", distance)
 
 

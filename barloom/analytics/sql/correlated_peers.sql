@@ -18,5 +18,5 @@ WITH closes AS (
 )
 SELECT year, ticker, (row_number() OVER best_first)::INT AS rank, peer, correlation, days
 FROM pairs
-WINDOW best_first AS (PARTITION BY year, ticker ORDER BY round(correlation, 13) DESC, peer)
+WINDOW best_first AS (PARTITION BY year, ticker ORDER BY round(correlation, 12) DESC, peer)
 QUALIFY rank <= 5

@@ -46,7 +46,7 @@ def preview_batches(spans: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def admit(copies: DataFrame, catalog: DataFrame, on_conflict: str = "refuse") -> DataFrame:
-    """Judge deliveries as if they were filed one at a time, in the order of their ``position``.
+    """Assess deliveries as if they were filed one at a time, in the order of their ``position``.
 
     ``copies`` has ``delivery_id``, ``position``, the series and its span. Each row gains the span
     held at its turn, its ``status`` and whether its delivery is ``accepted``. With
@@ -55,17 +55,17 @@ def admit(copies: DataFrame, catalog: DataFrame, on_conflict: str = "refuse") ->
     model.require_one_of(on_conflict, CONFLICT_POLICIES, "on_conflict")
     copies = against_catalog(copies, catalog)
     if on_conflict == "replace":
-        judged = copies.withColumn("accepted", F.lit(True))
+        assessed = copies.withColumn("accepted", F.lit(True))
     else:
         copies = materialize(copies)
-        judged = _with_accepted(copies, _refused_deliveries(copies))
+        assessed = _with_accepted(copies, _refused_deliveries(copies))
 
     def at_its_turn(name: str) -> Column:
         last_accepted = _over_earlier(f"last(if(accepted, {name}, NULL), true)")
         return F.coalesce(last_accepted, f"held_{name}")
 
-    judged = judged.withColumns({f"held_{name}": at_its_turn(name) for name in SPAN})
-    return materialize(judged.withColumn("status", span_status()))
+    assessed = assessed.withColumns({f"held_{name}": at_its_turn(name) for name in SPAN})
+    return materialize(assessed.withColumn("status", span_status()))
 
 
 def _refused_deliveries(copies: DataFrame) -> DataFrame:
@@ -86,8 +86,8 @@ def _refused_deliveries(copies: DataFrame) -> DataFrame:
     refused = copies.where(IS_CONFLICT).select("delivery_id").distinct()
     size, previous_size = refused.count(), None
     while size != previous_size:
-        judged = _with_accepted(copies, refused).withColumn("clashes", clashes)
-        refused = materialize(judged.where("clashes").select("delivery_id").distinct())
+        assessed = _with_accepted(copies, refused).withColumn("clashes", clashes)
+        refused = materialize(assessed.where("clashes").select("delivery_id").distinct())
         size, previous_size = refused.count(), size
     return refused
 

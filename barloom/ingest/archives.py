@@ -43,7 +43,7 @@ def file_archives(
 ) -> DataFrame:
     """File a table of archives, with the result of taking them one at a time by ``order_by``.
 
-    All are unzipped and parsed together into a staging table, judged on their spans, and committed
+    All are unzipped and parsed together into a staging table, weighed by their spans and committed
     in one write, so the cost follows the bytes and not the number of archives.
 
     Returns each archive's ``outcome``: ``not_offered``, ``unreadable``, ``damaged``, ``conflict``

@@ -174,20 +174,20 @@ def load_bare_metafiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say which served snapshots of the side tables would load, and why the others would not."""
     lines = read_table(spark, data_dir, "metafile_lines")
-    judged = (
-        side_tables.judge_snapshots(parse_events(lines, kind)).select(
+    assessed = (
+        side_tables.assess_snapshots(parse_events(lines, kind)).select(
             F.lit(kind).alias("kind"), "*"
         )
         for kind in EVENT_LAYOUTS
     )
-    return reduce(DataFrame.unionByName, judged)
+    return reduce(DataFrame.unionByName, assessed)
 
 
 def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what the newly served listings would add, drop, delist or rename."""
     held = read_table(spark, data_dir, "listings")
     parsed = materialize(parse_listings(read_table(spark, data_dir, "listing_lines")))
-    served = side_tables.apply_snapshots(held, parsed, side_tables.judge_snapshots(parsed))
+    served = side_tables.apply_snapshots(held, parsed, side_tables.assess_snapshots(parsed))
     return compare_listings(held, served)
 
 

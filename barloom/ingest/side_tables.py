@@ -20,7 +20,7 @@ from barloom.store.bar_store import BarStore
 _SNAPSHOT = ["asset_type", "served_on"]
 
 
-def judge_snapshots(parsed: DataFrame) -> DataFrame:
+def assess_snapshots(parsed: DataFrame) -> DataFrame:
     """Give each snapshot of parsed lines a ``status``: loaded, superseded, damaged or empty."""
     snapshots = parsed.groupBy(_SNAPSHOT).agg(
         F.expr("count_if(state = 'record') AS records"),
@@ -117,7 +117,7 @@ def load_listing_file(store: BarStore, path: str, asset_type: str) -> int:
 def _load(store: BarStore, name: str, parsed: DataFrame) -> DataFrame:
     table = store.side_table(name)
     parsed = materialize(parsed)
-    verdicts = materialize(judge_snapshots(parsed))
+    verdicts = materialize(assess_snapshots(parsed))
     # A refusal must not turn a table that was never stored into an empty one.
     if table.exists() or not verdicts.where("status = 'loaded'").isEmpty():
         rows = apply_snapshots(table.read_or_empty(), parsed, verdicts)

@@ -65,7 +65,7 @@ def sweep_bundles(
 ) -> bool:
     """Run or resume the sweep called ``name`` over a table of bundles; true once nothing is left.
 
-    The first run decides which archives are wanted and saves that list in the store: judged again,
+    The first run decides which archives are wanted and saves that list in the store: asked again,
     a half-loaded slice would look current. Every run files the wanted archives not yet tried, by
     ``archive_id``, and the run that gets through replaces the side tables the bundles ask for.
 

@@ -208,5 +208,6 @@ def _folder(level: str, value: str) -> str:
 
 
 def _any_of(patterns: Iterable[str]) -> str:
-    """A glob for any of the patterns. With none, it names a folder that no store has."""
-    return "{" + (",".join(patterns) or "none") + "}"
+    """A glob for any of the patterns. A single one stays bare, so its parent is never listed."""
+    patterns = list(patterns) or ["no-such-folder"]
+    return patterns[0] if len(patterns) == 1 else "{" + ",".join(patterns) + "}"

@@ -8,9 +8,6 @@ from pyspark.sql import SparkSession
 
 from barloom import BarStore
 
-# Thousands of tiny jobs gain nothing from the JVM's optimizing compiler.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,8 +17,6 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Europe/Rome")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", QUICK_JVM)
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -137,7 +137,7 @@ def test_a_chain_of_refusals_that_hinge_on_each_other(spark, store):
 
 
 @pytest.mark.parametrize("seed", range(3))
-def test_random_batches_are_judged_as_if_one_at_a_time(spark, store, seed):
+def test_random_batches_are_assessed_as_if_one_at_a_time(spark, store, seed):
     pick = random.Random(seed)
     held = [
         bar

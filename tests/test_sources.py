@@ -200,9 +200,9 @@ def test_request_verdicts(spark):
         ({"period": "day", "ticker_range": None, "adjustment": "adj_split"}, "restated_increment"),
     ]
     requests = [archive(number, b"", **fields) for number, (fields, _) in enumerate(cases)]
-    judged = spark.createDataFrame(requests, REQUEST_SCHEMA).withColumn(
+    assessed = spark.createDataFrame(requests, REQUEST_SCHEMA).withColumn(
         "verdict", request_verdict()
     )
-    assert rows(judged, "archive_id", "verdict") == [
+    assert rows(assessed, "archive_id", "verdict") == [
         (number, case[1]) for number, case in enumerate(cases)
     ]

@@ -53,16 +53,16 @@ def utc_offset(ts: Column | str) -> Column:
 
 
 def localize(wall: Column, asset_type: Column) -> Column:
-    """The instant meant by a vendor stamp, given as the timestamp that shows it in UTC.
+    """The instant meant by a vendor stamp, given as seconds from 1970-01-01 on its own clock.
 
     Crypto is stamped in UTC and everything else in New York time. A stamp in the repeated autumn
-    hour or the skipped spring hour counts as standard time; left alone, Spark would take the
-    repeated hour as daylight time.
+    hour or the skipped spring hour counts as standard time. Spark would take the repeated hour as
+    daylight time, so stamps from 01:00 to 01:59 try standard time first.
     """
-    seconds = F.unix_seconds(wall)
-    as_standard = F.timestamp_seconds(seconds - STANDARD_OFFSET)
+    as_standard = F.timestamp_seconds(wall - STANDARD_OFFSET)
+    may_repeat = F.pmod(wall - HOUR, F.lit(DAY)) < HOUR
     return (
-        F.when(asset_type == "crypto", wall)
-        .when(wall_seconds(as_standard) == seconds, as_standard)
-        .otherwise(F.to_utc_timestamp(wall, MARKET_ZONE))
+        F.when(asset_type == "crypto", F.timestamp_seconds(wall))
+        .when(may_repeat & (wall_seconds(as_standard) == wall), as_standard)
+        .otherwise(F.to_utc_timestamp(F.timestamp_seconds(wall), MARKET_ZONE))
     )

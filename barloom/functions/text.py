@@ -23,7 +23,8 @@ def matches(text: Column, pattern: str) -> Column:
 
 def is_blank(line: Column) -> Column:
     """True for a line that is empty or has only spaces and tabs."""
-    return matches(line, r"[ \t]*+")
+    # The comparison settles nearly every line, and is far cheaper than the pattern.
+    return (line < "!") & matches(line, r"[ \t]*+")
 
 
 def strip(text: Column) -> Column:
@@ -52,6 +53,11 @@ def parse_date(field: Column) -> Column:
 
 
 def parse_stamp(field: Column) -> Column:
-    """A real ``YYYY-MM-DD[ HH:MM[:SS]]`` stamp, as the timestamp that shows it in UTC."""
-    completion = F.substring(F.lit("YYYY-MM-DD 00:00:00Z"), F.length(field) + 1, F.lit(10))
-    return F.when(matches(field, STAMP), F.concat(field, completion).try_cast("timestamp"))
+    """A real ``YYYY-MM-DD[ HH:MM[:SS]]`` stamp, as seconds from 1970-01-01 on its own clock."""
+    return F.when(matches(field, STAMP), stamp_seconds(field))
+
+
+def stamp_seconds(field: Column) -> Column:
+    """The same without the check of its shape, for a field that is known to match ``STAMP``."""
+    since_epoch = field.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return since_epoch.cast("bigint")

@@ -36,6 +36,12 @@ def written(table: DataFrame, path: str, folders: list[str] | None = None) -> Da
 
     Unlike a checkpoint, the copy can be read by column and has true size statistics.
     """
+    # Dictionaries of prices and instants cost more to build than they save in a short-lived table.
+    plain = {
+        f"parquet.enable.dictionary#{name}": "false"
+        for name, kind in table.dtypes
+        if kind in ("double", "timestamp")
+    }
     with session_settings(table.sparkSession, MICROSECOND_TIMESTAMPS):
-        table.write.parquet(path, partitionBy=folders)
+        table.write.options(**plain).parquet(path, partitionBy=folders)
     return table.sparkSession.read.schema(table.schema).parquet(path)

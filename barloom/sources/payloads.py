@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from barloom.functions.clock import HOUR, localize, utc_offset, wall_seconds
 from barloom.functions.symbols import is_payload, payload_ticker
-from barloom.functions.text import DECIMAL, WHOLE, is_blank, matches, non_empty, parse_stamp
+from barloom.functions.text import (
+    DECIMAL,
+    STAMP,
+    WHOLE,
+    is_blank,
+    matches,
+    non_empty,
+    parse_stamp,
+    stamp_seconds,
+)
 from barloom.model import BAR_TYPE, PRICES, VALUES
 from barloom.plans.joins import lookup_join
 from barloom.plans.scratch import materialize
@@ -16,7 +25,9 @@ from barloom.sources.archives import block_lines, unzip
 LINE_KEY = ["delivery_id", "member", "line_no"]
 
 _FIELD_COUNT = "octet_length(line) - octet_length(replace(line, ',')) + 1"
-_NUMBERS_AFTER_STAMP = rf"[^,]*+(?:,(?:{DECIMAL})?+){{4}}(?:,(?:{WHOLE})?+){{0,2}}"
+_LINE_PATTERNS = {
+    width: STAMP + f",(?:{DECIMAL})?+" * 4 + f",(?:{WHOLE})?+" * (width - 5) for width in (5, 6, 7)
+}
 
 
 def parse_deliveries(lines: DataFrame) -> DataFrame:
@@ -47,13 +58,16 @@ def parse_archives(archives: DataFrame, keep: Sequence[str]) -> DataFrame:
 
     Rows with neither ``ts`` nor ``line`` stand for what has no line to show: a payload that opens
     with a blank or is empty, and, with the reason ``unreadable``, content that is no intact zip.
+    Only damage keeps its ``member`` and ``line_no``.
     """
     blocks = unzip(archives, [*keep, *BAR_TYPE]).drop("bytes")
     lines = block_lines(blocks.where(F.col("error").isNotNull() | is_payload(F.col("member"))))
     line = F.col("line")
     lines = lines.withColumn("line", F.when(~is_blank(line), line))
     parsed = _parse(lines.where("line_no = 1 OR line IS NOT NULL"))
-    return parsed.withColumn("reason", F.expr("nvl2(error, 'unreadable', reason)")).drop("error")
+    place = {name: F.expr(f"nvl2(reason, {name}, NULL)") for name in ("member", "line_no")}
+    reason = F.expr("nvl2(error, 'unreadable', reason)")
+    return parsed.withColumns({**place, "reason": reason}).drop("error")
 
 
 def sound_bars(parsed: DataFrame) -> DataFrame:
@@ -84,7 +98,7 @@ def clock_change_lines(lines: DataFrame) -> DataFrame:
     hour_before = F.timestamp_seconds(F.unix_seconds("ts") - HOUR)
     near = stamped.withColumn("shift", utc_offset("ts") - utc_offset(hour_before))
     kind = F.when(F.col("shift") < 0, "repeated").when(
-        wall_seconds() != F.unix_seconds("wall"), "skipped"
+        wall_seconds() != F.col("wall"), "skipped"
     )
     near = near.where(F.abs("shift") == HOUR)
     near = materialize(near.select(*LINE_KEY, "ticker", "stamp", kind.alias("kind"), "ts"))
@@ -99,27 +113,28 @@ def _data_lines(lines: DataFrame) -> DataFrame:
 
 
 def _parse(lines: DataFrame) -> DataFrame:
-    fields = F.col("fields")
-    count = F.expr(_FIELD_COUNT)
+    """A sound line costs one pattern match; only the others are looked at field by field."""
+    line, width, wall = F.col("line"), F.col("width"), F.col("wall")
+    stamp = F.substring_index(line, ",", 1)
+    well_formed = F.coalesce(
+        *(F.when(width == count, matches(line, shape)) for count, shape in _LINE_PATTERNS.items())
+    )
     reason = (
         F.when(F.col("ticker").isNull(), "no_ticker")
-        .when(F.col("line").isNull(), None)
-        .when((count != F.col("width")) | ~F.col("width").between(5, 7), "field_count")
-        .when(F.col("wall").isNull(), "stamp")
-        .when(~matches(F.col("line"), _NUMBERS_AFTER_STAMP), "number")
+        .when(wall.isNotNull() | line.isNull(), None)
+        .when((F.expr(_FIELD_COUNT) != width) | ~width.isin(*_LINE_PATTERNS), "field_count")
+        .when(parse_stamp(stamp).isNull(), "stamp")
+        .otherwise("number")
     )
     values = {
-        name: non_empty(F.get(fields, place)).try_cast("double" if name in PRICES else "bigint")
+        name: non_empty(F.get("fields", place)).try_cast("double" if name in PRICES else "bigint")
         for place, name in enumerate(VALUES, start=1)
     }
     return (
-        lines.withColumns(
-            {"ticker": payload_ticker(F.col("member")), "fields": F.split("line", ",")}
-        )
-        .withColumn("wall", parse_stamp(F.substring_index("line", ",", 1)))
-        .withColumns(
-            {"reason": reason, "ts": localize(F.col("wall"), F.col("asset_type")), **values}
-        )
+        lines.withColumn("ticker", payload_ticker(F.col("member")))
+        .withColumn("wall", F.when(well_formed, stamp_seconds(stamp)))
+        .withColumn("fields", F.split(line, ","))
+        .withColumns({"reason": reason, "ts": localize(wall, F.col("asset_type")), **values})
         .withColumn("line", F.expr("nvl2(reason, line, NULL)"))
         .drop("fields", "wall", "width")
     )

@@ -35,7 +35,7 @@ _SIDE_TABLE_SCHEMAS = {
     "listings": model.LISTING_SCHEMA,
 }
 # Longer ticker lists are left to partition pruning rather than spelt out in a path.
-_TICKERS_IN_PATH = 500
+_TICKERS_IN_PATH = 100
 
 
 class BarStore:
@@ -197,7 +197,7 @@ def _folder_pattern(levels: Mapping[str, str], tickers: list[str] | None) -> str
     """The shortest glob below ``bars/`` that covers a selector."""
     parts = [_folder(level, levels[level]) if level in levels else "*" for level in BAR_TYPE]
     if tickers is not None and len(tickers) <= _TICKERS_IN_PATH:
-        parts.append(_any_of(_folder("ticker", ticker) for ticker in tickers))
+        return _any_of("/".join([*parts, _folder("ticker", ticker)]) for ticker in tickers)
     while parts and parts[-1] == "*":
         parts.pop()
     return "/".join(parts)
@@ -207,7 +207,6 @@ def _folder(level: str, value: str) -> str:
     return files.glob_literal(files.partition_folder(level, value))
 
 
-def _any_of(patterns: Iterable[str]) -> str:
-    """A glob for any of the patterns. A single one stays bare, so its parent is never listed."""
-    patterns = list(patterns) or ["no-such-folder"]
-    return patterns[0] if len(patterns) == 1 else "{" + ",".join(patterns) + "}"
+def _any_of(paths: Iterable[str]) -> str:
+    """A glob for any of some paths. Hadoop looks each one up, and does not list their parents."""
+    return "{" + (",".join(paths) or "no-such-folder") + "}"

@@ -7,13 +7,14 @@ from barloom.errors import (
     RefusedError,
     UnreadableArchiveError,
 )
-from barloom.ingest.archives import Filed, file_archive, file_archives
+from barloom.ingest.archives import Filed, file_archive, file_archives, file_unzipped
 from barloom.ingest.batches import file_batches, merge_increments
-from barloom.ingest.recovery import recover
+from barloom.ingest.recovery import catalog_faults, recover
 from barloom.ingest.side_tables import load_listing_file, load_metafile
 from barloom.ingest.sweeps import sweep_bundle, sweep_bundles
 from barloom.operators.bundles import Bundle
 from barloom.sources.archives import landed_zips
+from barloom.sources.payload_files import read_payload_folder
 from barloom.sources.requests import ArchiveRequest, zip_files
 from barloom.store.bar_store import BarStore
 
@@ -27,13 +28,16 @@ __all__ = [
     "NotOfferedError",
     "RefusedError",
     "UnreadableArchiveError",
+    "catalog_faults",
     "file_archive",
     "file_archives",
     "file_batches",
+    "file_unzipped",
     "landed_zips",
     "load_listing_file",
     "load_metafile",
     "merge_increments",
+    "read_payload_folder",
     "recover",
     "sweep_bundle",
     "sweep_bundles",

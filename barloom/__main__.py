@@ -1,82 +1,8 @@
-"""The command line: ``python -m barloom --help``, or ``spark-submit barloom/__main__.py``."""
+"""``python -m barloom``, or ``spark-submit barloom/__main__.py`` with the package installed."""
 
-import argparse
-import inspect
 import sys
-from collections.abc import Sequence
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
-
-import barloom
-from barloom import model
-from barloom.ingest import logs
-from barloom.jobs import named_queries
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command, and show its result or write it to ``--output``."""
-    arguments = _parser().parse_args(argv)
-    if arguments.command == "jobs":
-        for name, query in named_queries().items():
-            print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
-        return 0
-
-    result = _run(SparkSession.builder.appName("barloom").getOrCreate(), arguments)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(arguments.show, truncate=False)
-    return 0
-
-
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    if arguments.command == "run":
-        return named_queries()[arguments.job](spark, arguments.data_dir)
-    store = barloom.BarStore(spark, arguments.store)
-    if arguments.command == "ingest":
-        landed = barloom.landed_zips(spark.read, arguments.landing)
-        return barloom.file_archives(store, logs.untried_archives(store, landed)).drop("position")
-    if arguments.command == "recover":
-        return barloom.recover(store)
-    if arguments.command == "catalog":
-        return store.catalog()
-    selectors = (*model.SERIES, "start", "end", "hours")
-    return store.bars(**{name: getattr(arguments, name) for name in selectors})
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="barloom", description=barloom.__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("jobs", help="list the ready-made jobs")
-
-    def command(name: str, purpose: str, *positional: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=purpose)
-        for argument in positional:
-            added.add_argument(argument)
-        added.add_argument("--output", help="write the result to this new Parquet folder")
-        added.add_argument("--show", type=int, default=20, help="rows to print without --output")
-        return added
-
-    run = command("run", "run a ready-made job on a folder of Parquet tables")
-    run.add_argument("job", choices=named_queries(), metavar="job")
-    run.add_argument("data_dir")
-    command(
-        "ingest", "file the zips of a landing folder that were not yet tried", "store", "landing"
-    )
-    command("recover", "repair a store after an interrupted commit", "store")
-    command("catalog", "show what a store holds", "store")
-
-    read = command("read", "read bars from a store", "store")
-    read.add_argument("--asset-type", choices=model.ASSET_TYPES)
-    read.add_argument("--adjustment", choices=model.ADJUSTMENTS)
-    read.add_argument("--timeframe", choices=model.TIMEFRAMES)
-    read.add_argument("--ticker", nargs="+")
-    read.add_argument("--start", type=date.fromisoformat)
-    read.add_argument("--end", type=date.fromisoformat)
-    read.add_argument("--hours", choices=model.TRADING_HOURS, default="all")
-    return parser
 
+from barloom.cli import main
 
 if __name__ == "__main__":
     sys.exit(main())

@@ -55,48 +55,55 @@ def admit(copies: DataFrame, catalog: DataFrame, on_conflict: str = "refuse") ->
     model.require_one_of(on_conflict, CONFLICT_POLICIES, "on_conflict")
     copies = against_catalog(copies, catalog)
     if on_conflict == "replace":
-        assessed = copies.withColumn("accepted", F.lit(True))
+        assessed = materialize(_at_their_turn(copies.withColumn("accepted", F.lit(True))))
     else:
-        copies = materialize(copies)
-        assessed = _with_accepted(copies, _refused_deliveries(copies))
+        assessed = _settled(materialize(copies))
+    return assessed.drop("clashes")
 
-    def at_its_turn(name: str) -> Column:
-        last_accepted = _over_earlier(f"last(if(accepted, {name}, NULL), true)")
-        return F.coalesce(last_accepted, f"held_{name}")
 
-    assessed = assessed.withColumns({f"held_{name}": at_its_turn(name) for name in SPAN})
-    return materialize(assessed.withColumn("status", span_status()))
-
-
-def _refused_deliveries(copies: DataFrame) -> DataFrame:
-    """Find the refusals of all deliveries at once, starting from the conflicts with the catalog.
+def _settled(copies: DataFrame) -> DataFrame:
+    """Find the verdicts of all deliveries at once, starting from the conflicts with the catalog.
 
     A verdict depends on the verdicts before it. Suppose that too few deliveries are refused: too
     many copies then stand, and they refuse too many deliveries. Those in turn leave too few copies
-    standing, which refuse too few. The passes close in on the truth from both sides, and two in a
-    row of equal size have reached it. That takes as many passes as the longest chain of refusals
-    that hinge on each other, however many deliveries there are.
+    standing, which refuse too few. The passes close in on the truth from both sides, and the first
+    that changes no verdict has reached it. That takes as many passes as the longest chain of
+    refusals that hinge on each other, however many deliveries there are.
+    """
+    clashing = copies.where(IS_CONFLICT)
+    while True:
+        refused = clashing.selectExpr("delivery_id", "false AS accepted").distinct()
+        supposed = copies.join(refused, "delivery_id", "left").fillna(True, ["accepted"])
+        assessed = materialize(_at_their_turn(supposed))
+        deliveries = assessed.groupBy("delivery_id", "accepted").agg(
+            F.bool_or("clashes").alias("clashes")
+        )
+        if deliveries.where("accepted = clashes").isEmpty():
+            return assessed
+        clashing = assessed.where("clashes")
+
+
+def _at_their_turn(copies: DataFrame) -> DataFrame:
+    """Weigh each copy against the catalog and the earlier copies that are marked ``accepted``.
+
+    The held span and ``status`` become those of its turn. It ``clashes`` if it conflicts with any
+    of them, which settles a long queue of copies faster than asking only about the last.
     """
+    in_order = Window.partitionBy(*SERIES).orderBy("position")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+    def if_accepted(name: str) -> Column:
+        return F.when(F.col("accepted"), F.col(name))
+
     clashes = (
         F.expr(IS_CONFLICT)
-        | (_over_earlier("min(if(accepted, first_ts, NULL))") != F.col("first_ts"))
-        | (_over_earlier("max(if(accepted, first_ts, NULL))") != F.col("first_ts"))
-        | (_over_earlier("max(if(accepted, last_ts, NULL))") > F.col("last_ts"))
+        | (F.min(if_accepted("first_ts")).over(earlier) != F.col("first_ts"))
+        | (F.max(if_accepted("first_ts")).over(earlier) != F.col("first_ts"))
+        | (F.max(if_accepted("last_ts")).over(earlier) > F.col("last_ts"))
     )
-    refused = copies.where(IS_CONFLICT).select("delivery_id").distinct()
-    size, previous_size = refused.count(), None
-    while size != previous_size:
-        assessed = _with_accepted(copies, refused).withColumn("clashes", clashes)
-        refused = materialize(assessed.where("clashes").select("delivery_id").distinct())
-        size, previous_size = refused.count(), size
-    return refused
-
-
-def _with_accepted(copies: DataFrame, refused: DataFrame) -> DataFrame:
-    marked = copies.join(refused.withColumn("accepted", F.lit(False)), "delivery_id", "left")
-    return marked.fillna(True, ["accepted"])
-
-
-def _over_earlier(aggregate: str) -> Column:
-    in_order = Window.partitionBy(*SERIES).orderBy("position")
-    return F.expr(aggregate).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    held_span = {
+        held: F.coalesce(F.last(if_accepted(name), ignorenulls=True).over(earlier), held)
+        for name, held in zip(SPAN, HELD_SPAN)
+    }
+    weighed = copies.withColumns({**held_span, "clashes": clashes.eqNullSafe(True)})
+    return weighed.withColumn("status", span_status())

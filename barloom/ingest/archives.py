@@ -1,4 +1,4 @@
-"""Filing zipped archives into a store, each whole or not at all."""
+"""Filing archives into a store, zipped or already unpacked, each whole or not at all."""
 
 from dataclasses import dataclass
 
@@ -15,7 +15,7 @@ from barloom.sources import payloads
 from barloom.sources.requests import (
     ArchiveRequest,
     is_restated_increment,
-    request_verdict,
+    require_offered,
     zip_files,
 )
 from barloom.store.bar_store import BarStore
@@ -57,33 +57,19 @@ def file_archives(
             "offered": ~is_restated_increment(),
         }
     )
-    with store.staging() as staging:
-        parsed = payloads.parse_archives(archives.where("offered"), _DELIVERY)
-        parsed = written(parsed, f"{staging}/parsed")
-        copies = materialize(_inspect_copies(parsed))
-        inspected = _with_contents(archives.select(*_DELIVERY, "offered"), copies)
+    parsed = payloads.parse_archives(archives.where("offered"), _DELIVERY)
+    deliveries = archives.select(*_DELIVERY, "offered")
+    return _file_parsed(store, deliveries, parsed, on_conflict, stop_at_refusal)
 
-        faulty = copies.where("unreadable OR damaged")
-        sound = copies.where("rows > 0").join(faulty, "delivery_id", "left_anti")
-        verdicts = admit(sound.select(*_DELIVERY, *SERIES, *SPAN), store.catalog(), on_conflict)
-        outcomes = materialize(_outcomes(inspected, verdicts))
 
-        reached = F.lit(True)
-        if stop_at_refusal and (stop := first_refusal(outcomes)) is not None:
-            reached = F.col("position") <= stop
-        commit_accepted(
-            store,
-            payloads.sound_bars(parsed),
-            verdicts.where(reached),
-            {
-                logs.OUTCOMES: outcomes.where(reached),
-                logs.DAMAGE: payloads.damage(parsed.where(reached)),
-            },
-        )
-    unreached = outcomes.where(~reached).selectExpr(
-        "position", "archive_id", "'not_reached' AS outcome"
-    )
-    return outcomes.where(reached).unionByName(unreached, allowMissingColumns=True)
+def file_unzipped(store: BarStore, lines: DataFrame, *, on_conflict: str = "refuse") -> DataFrame:
+    """File archives that were unpacked into payload lines, by ``delivery_id``.
+
+    Rules and result are those of ``file_archives``, but a payload with no line names no ticker.
+    """
+    deliveries = lines.selectExpr("delivery_id", "delivery_id AS position", "true AS offered")
+    parsed = payloads.parse_deliveries(lines).withColumn("position", F.col("delivery_id"))
+    return _file_parsed(store, deliveries.distinct(), parsed, on_conflict, stop_at_refusal=False)
 
 
 def inspect_archives(archives: DataFrame) -> DataFrame:
@@ -105,11 +91,8 @@ def file_archive(
     store: BarStore, path: str, request: ArchiveRequest, on_conflict: str = "refuse"
 ) -> Filed:
     """File one zip, leaving the file in place, or raise a ``RefusedError`` that says why not."""
+    require_offered(store.spark, request)
     archive = zip_files(store.spark, [(path, request)])
-    verdict = archive.select(request_verdict()).first()[0]
-    if verdict != "ok":
-        raise errors.NotOfferedError(f"{request} is not offered: {verdict}")
-
     [result] = file_archives(store, archive, on_conflict=on_conflict).collect()
     if result.outcome == "unreadable":
         raise errors.UnreadableArchiveError(f"{path} is not an intact zip")
@@ -127,6 +110,37 @@ def file_archive(
     return Filed(result.archive_id, result.tickers, result.rows)
 
 
+def _file_parsed(
+    store: BarStore,
+    deliveries: DataFrame,
+    parsed: DataFrame,
+    on_conflict: str,
+    stop_at_refusal: bool,
+) -> DataFrame:
+    """Stage the parsed lines, give each delivery its outcome, and commit the accepted series."""
+    with store.staging() as staging:
+        parsed = written(parsed, f"{staging}/parsed")
+        copies = materialize(_inspect_copies(parsed))
+        faulty = copies.where("damaged").select("delivery_id")
+        sound = copies.where("rows > 0").join(faulty, "delivery_id", "left_anti")
+        verdicts = admit(sound.select(*_DELIVERY, *SERIES, *SPAN), store.catalog(), on_conflict)
+        outcomes = materialize(_outcomes(_with_contents(deliveries, copies), verdicts))
+
+        reached = F.lit(True)
+        if stop_at_refusal and (stop := first_refusal(outcomes)) is not None:
+            reached = F.col("position") <= stop
+        reports = {
+            logs.OUTCOMES: outcomes.where(reached),
+            logs.DAMAGE: payloads.damage(parsed.where(reached)),
+        }
+        commit_accepted(store, payloads.sound_bars(parsed), verdicts.where(reached), reports)
+
+    unreached = outcomes.where(~reached).selectExpr(
+        "position", "archive_id", "'not_reached' AS outcome"
+    )
+    return outcomes.where(reached).unionByName(unreached, allowMissingColumns=True)
+
+
 def _inspect_copies(parsed: DataFrame) -> DataFrame:
     """The span and faults of every ticker in every archive."""
     return parsed.groupBy(*_DELIVERY, *SERIES).agg(

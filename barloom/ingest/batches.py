@@ -62,7 +62,7 @@ def merge_increments(store: BarStore, batches: DataFrame) -> None:
         arriving.join(newest, [*instant, "delivery_id"], "left_semi")
     )
     refused = series_spans(batches.where(~is_raw), "batch_id")
-    with store.staging() as staging:
+    with store.staging(keep_on_error=True) as staging:
         merged = written(merged, f"{staging}/merged")
         spans = merged.groupBy(SERIES).agg(*span(), F.max("delivery_id").alias("delivery_id"))
         store.replace_series(merged, spans, {logs.REFUSED_INCREMENTS: refused})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barloom import model
 from barloom.ingest import logs, side_tables
 from barloom.ingest.admission import preview_batches
-from barloom.ingest.archives import file_archives, inspect_archives
+from barloom.ingest.archives import file_archives, file_unzipped, inspect_archives
 from barloom.ingest.batches import file_batches, merge_increments
 from barloom.ingest.sweeps import sweep_bundle, sweep_bundles
 from barloom.model import BAR_COLUMNS, SERIES, SPAN
@@ -41,6 +41,12 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspect_archives(read_table(spark, data_dir, "bar_archives"))
 
 
+def ingest_payload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File the deliveries that come unzipped into a new store, and report what became of each."""
+    outcomes = file_unzipped(scratch_store(spark), read_table(spark, data_dir, "payload_lines"))
+    return outcomes.drop("position").withColumnRenamed("archive_id", "delivery_id")
+
+
 def ingest_equity_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stock and ETF histories from listed-equity archives, and read all bars back."""
     is_equity = F.col("asset_type").isin(*model.EQUITY_TYPES)
@@ -61,9 +67,8 @@ def ingest_delisted_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_futures_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load continuous futures and single contracts, with open interest, into one new store."""
     store = scratch_store(spark)
-    file_archives(
-        store, read_table(spark, data_dir, "bar_archives").where("asset_type = 'futures'")
-    )
+    archives = read_table(spark, data_dir, "bar_archives")
+    file_archives(store, archives.where("asset_type = 'futures'"))
     return store.bars()
 
 

@@ -1,4 +1,4 @@
-"""Repairing a store after a commit that did not finish."""
+"""Checking a store, and repairing it after a commit that did not finish."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,11 +6,30 @@ from pyspark.sql import functions as F
 from barloom.functions.aggregates import span
 from barloom.ingest.admission import IS_CONFLICT, span_status
 from barloom.model import SERIES, SPAN
+from barloom.operators.catalog import series_spans
 from barloom.plans.joins import lookup_join
 from barloom.plans.scratch import materialize, written
 from barloom.store.bar_store import BarStore
 
 
+def catalog_faults(store: BarStore) -> DataFrame:
+    """The series on which the catalog and the stored bars disagree; none in a sound store.
+
+    Each has the catalog's span, the ``found_`` one and a ``fault``: ``bars_missing``,
+    ``not_in_catalog`` or ``span_differs``. ``recover`` mends the last two. Missing bars must be
+    filed again, so check first: recovery drops their series from the catalog.
+    """
+    found_span = [f"found_{name}" for name in SPAN]
+    found = series_spans(store.bars()).toDF(*SERIES, *found_span)
+    fault = (
+        F.when(F.col("found_rows").isNull(), "bars_missing")
+        .when(F.col("rows").isNull(), "not_in_catalog")
+        .when(F.struct(*SPAN) != F.struct(*found_span), "span_differs")
+    )
+    both = store.catalog().select(*SERIES, *SPAN).join(found, SERIES, "full")
+    return both.withColumn("fault", fault).where("fault IS NOT NULL")
+
+
 def recover(store: BarStore) -> DataFrame:
     """Leave each series with one copy, and publish a catalog measured from the bars themselves.
 
@@ -44,7 +63,7 @@ def recover(store: BarStore) -> DataFrame:
     repaired = F.col("version") > store.catalog_table.current_version()
 
     survivors = lookup_join(stored, kept.where("copies > 1").select(copy), copy, "left_semi")
-    with store.staging() as staging:
+    with store.staging(keep_on_error=True) as staging:
         survivors = written(survivors, f"{staging}/survivors")
         store.commit(survivors, kept.select(*SERIES, *SPAN, "delivery_id"))
     return kept.select(*SERIES, "rows_found", *SPAN, repaired.alias("repaired"))

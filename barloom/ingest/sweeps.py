@@ -58,7 +58,7 @@ def sweep_bundles(
     store: BarStore,
     bundles: DataFrame,
     archives: DataFrame,
-    metafile_lines: DataFrame,
+    metafile_lines: DataFrame | None,
     name: str,
     *,
     stop_at_refusal: bool = False,
@@ -67,7 +67,8 @@ def sweep_bundles(
 
     The first run decides which archives are wanted and saves that list in the store: asked again,
     a half-loaded slice would look current. Every run files the wanted archives not yet tried, by
-    ``archive_id``, and the run that gets through replaces the side tables the bundles ask for.
+    ``archive_id``, and the run that gets through replaces the side tables the bundles ask for,
+    if there are ``metafile_lines`` to load them from.
 
     With ``stop_at_refusal`` a refused archive ends the run so that someone can look, and the next
     run goes on behind it. Without, one run does the work of that whole chain of restarts. Either
@@ -84,7 +85,8 @@ def sweep_bundles(
     outcomes = file_archives(store, pending, stop_at_refusal=stop_at_refusal)
     if stop_at_refusal and first_refusal(outcomes) is not None:
         return False
-    _load_side_tables(store, bundles, metafile_lines)
+    if metafile_lines is not None:
+        _load_side_tables(store, bundles, metafile_lines)
     return True
 
 

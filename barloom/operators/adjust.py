@@ -94,5 +94,12 @@ def _rebase(bars: DataFrame) -> DataFrame:
         name: F.expr(f"try_divide({name} * coalesce(discount, 1), coalesce(shares, 1))")
         for name in PRICES
     }
-    volume = F.expr("nvl2(shares, try_cast(round(volume * shares) AS bigint), volume)")
+    scaled = _round_half_away(F.col("volume") * F.col("shares")).try_cast("bigint")
+    volume = F.when(F.col("shares").isNull(), F.col("volume")).otherwise(scaled)
     return bars.withColumns({**prices, "volume": volume})
+
+
+def _round_half_away(value: Column) -> Column:
+    """The result of Spark's ``round``, which would build a decimal number for every row."""
+    nearest = F.rint(value)
+    return F.when(F.abs(value - nearest) == 0.5, value + F.signum(value) / 2).otherwise(nearest)

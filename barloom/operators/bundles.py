@@ -49,6 +49,12 @@ class Bundle:
         return small_table(spark, model.BUNDLE_SCHEMA, [values])
 
 
+def read_bundles(spark: SparkSession, path: str) -> DataFrame:
+    """A table of bundles from a JSON list of objects; a switch that is left out is off."""
+    bundles = spark.read.json(path, model.BUNDLE_SCHEMA, multiLine=True, mode="FAILFAST")
+    return bundles.fillna(False)
+
+
 def bundle_plan(bundles: DataFrame) -> DataFrame:
     """Expand bundles into one row per archive or side table to load; this is also the dry run.
 

@@ -4,7 +4,7 @@ A window partitioned by series would. Instead each series is cut into blocks of
 inside a block, and whatever must cross a boundary travels through a table with one row per block.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barloom.model import SERIES, TICKER_FIRST, TIMEFRAME_SECONDS
@@ -15,15 +15,18 @@ _DEFAULT_BARS_PER_BLOCK = 16_384
 BLOCK = [*TICKER_FIRST, "block"]
 
 
-def with_block(bars: DataFrame, bars_per_block: int | None = None) -> DataFrame:
-    """Add ``block``, which rises with ``ts`` once per ``bars_per_block`` bar lengths of time."""
-    if bars_per_block is None:
-        setting = bars.sparkSession.conf.get(BARS_PER_BLOCK_SETTING, str(_DEFAULT_BARS_PER_BLOCK))
-        bars_per_block = int(setting)
+def block_number(bars_per_block: int, ts: str = "ts") -> Column:
+    """A number that rises with ``ts`` once per ``bars_per_block`` lengths of a row's timeframe."""
     lengths = " ".join(f"WHEN '{name}' THEN {length}" for name, length in TIMEFRAME_SECONDS.items())
     width = f"{bars_per_block}L * CASE timeframe {lengths} ELSE 60 END"
     # A key that cannot be null adds no filter to one side of a self-join, so both share a shuffle.
-    return bars.withColumn("block", F.expr(f"coalesce(floor(unix_seconds(ts) / ({width})), 0)"))
+    return F.expr(f"coalesce(floor(unix_seconds({ts}) / ({width})), 0)")
+
+
+def with_block(bars: DataFrame) -> DataFrame:
+    """Add each bar's ``block``, of the length set in ``spark.barloom.barsPerBlock``."""
+    setting = bars.sparkSession.conf.get(BARS_PER_BLOCK_SETTING, str(_DEFAULT_BARS_PER_BLOCK))
+    return bars.withColumn("block", block_number(int(setting)))
 
 
 def within_block() -> WindowSpec:
@@ -38,7 +41,7 @@ def across_blocks() -> WindowSpec:
 
 def with_neighbours(points: DataFrame, name: str) -> DataFrame:
     """Add ``block``, ``previous_<name>`` and ``next_<name>``, given one row per instant."""
-    points = with_block(points)
+    points = with_block(points).repartition(*BLOCK)
     ends = points.groupBy(BLOCK).agg(
         F.min_by(name, "ts").alias("_first"), F.max_by(name, "ts").alias("_last")
     )

@@ -7,7 +7,7 @@ grows with the logarithm of a component's size, not with the length of its longe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.plans.scratch import scratch_path, written
+from barloom.plans.scratch import written
 
 
 def connected_components(edges: DataFrame, group: list[str]) -> DataFrame:
@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame, group: list[str]) -> DataFrame:
     """
 
     def saved(links: DataFrame) -> DataFrame:
-        return written(links.where("a > b").distinct(), scratch_path(edges.sparkSession, "links"))
+        return written(links.where("a > b").distinct())
 
     links = saved(edges.selectExpr(*group, "greatest(a, b) AS a", "least(a, b) AS b"))
     while not _is_star_forest(links, group):

@@ -2,10 +2,11 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.plans.session import MICROSECOND_TIMESTAMPS, session_settings
+from barloom.plans.parquet import VERIFY_PAGE_CHECKSUMS, write_parquet
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -31,17 +32,12 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def written(table: DataFrame, path: str, folders: list[str] | None = None) -> DataFrame:
-    """Write a table to a new path as Parquet and return it as read from there.
+def written(table: DataFrame, path: str | None = None, folders: Sequence[str] = ()) -> DataFrame:
+    """Write a table as Parquet to a new path, by default a scratch one, and read it from there.
 
     Unlike a checkpoint, the copy can be read by column and has true size statistics.
     """
-    # Dictionaries of prices and instants cost more to build than they save in a short-lived table.
-    plain = {
-        f"parquet.enable.dictionary#{name}": "false"
-        for name, kind in table.dtypes
-        if kind in ("double", "timestamp")
-    }
-    with session_settings(table.sparkSession, MICROSECOND_TIMESTAMPS):
-        table.write.options(**plain).parquet(path, partitionBy=folders)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    spark = table.sparkSession
+    path = path or scratch_path(spark, "table")
+    write_parquet(table, path, folders, compression="snappy")
+    return spark.read.schema(table.schema).options(**VERIFY_PAGE_CHECKSUMS).parquet(path)

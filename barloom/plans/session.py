@@ -1,5 +1,7 @@
 """Working within the caller's session: temporary settings, and keeping all its cores busy."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -8,24 +10,33 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Spark's default, INT96, carries no statistics, so time filters could not skip row groups.
-MICROSECOND_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_settings_lock = threading.Lock()
+_blocks_using: Counter[tuple[SparkSession, str, str]] = Counter()
+_values_before: dict[tuple[SparkSession, str, str], str | None] = {}
 
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings that have no reader or writer option, then restore the caller's."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Apply SQL settings that have no reader or writer option, then restore the caller's.
+
+    Threads may ask for the same value at once; it stays until the last of them is done.
+    """
+    uses = [(spark, key, value) for key, value in settings.items()]
+    with _settings_lock:
+        for use, (key, value) in zip(uses, settings.items()):
+            if not _blocks_using[use]:
+                _values_before[use] = spark.conf.get(key, None)
+                spark.conf.set(key, value)
+            _blocks_using[use] += 1
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _settings_lock:
+            for use, key in zip(uses, settings):
+                _blocks_using[use] -= 1
+                if not _blocks_using[use]:
+                    del _blocks_using[use]
+                    _restore(spark, key, _values_before.pop(use))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
@@ -50,3 +61,10 @@ def spread(table: DataFrame, *columns: str) -> DataFrame:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(spark.sparkContext.defaultParallelism, partitions)
     return table.repartition(tasks, F.xxhash64(*columns))
+
+
+def _restore(spark: SparkSession, key: str, value: str | None) -> None:
+    if value is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, value)

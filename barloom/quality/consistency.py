@@ -61,32 +61,38 @@ def batch_differences(batches: DataFrame, bars: DataFrame) -> DataFrame:
     three counts: the bars on each side and those in common. Dropped instants follow by subtraction,
     so a held series is never copied once per batch.
     """
-    instant, copy = [*SERIES, "ts"], ["batch_id", *SERIES]
-    bar = F.struct(*VALUES).alias("bar")
+    copy = ["batch_id", *SERIES]
     held = lookup_join(bars, batches.select(SERIES).distinct(), SERIES, "left_semi")
-    held = materialize(held.select(BAR_COLUMNS).distinct()).select(
-        *instant, bar, F.lit(1).alias("is_held")
-    )
-    held_instants = held.groupBy(instant).agg(F.count("*").alias("held_bars"))
-    held_series = held_instants.groupBy(SERIES).agg(F.count("*").alias("held_instants"))
-
-    arriving_instants = (
-        batches.distinct()
-        .select("batch_id", *instant, bar)
-        .join(held, [*instant, "bar"], "left")
-        .groupBy(*copy, "ts")
-        .agg(F.count("*").alias("arriving_bars"), F.count("is_held").alias("common_bars"))
-        .join(held_instants, instant, "left")
-        .withColumn("differs", F.expr("arriving_bars + held_bars > 2 * common_bars"))
+    both = batches.unionByName(held, allowMissingColumns=True).select("batch_id", *BAR_COLUMNS)
+
+    # Repeats are gone before the window, which sees each side's distinct bars at one instant.
+    is_held = F.col("batch_id").isNull()
+    instant = Window.partitionBy("ts", *SERIES).orderBy(*VALUES)
+    all_bars = instant.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    equal_bars = instant.rangeBetween(Window.currentRow, Window.currentRow)
+    instants = (
+        both.distinct()
+        .select(
+            *copy,
+            "ts",
+            F.count_if(is_held).over(all_bars).alias("held_bars"),
+            F.bool_or(is_held).over(equal_bars).alias("is_common"),
+        )
+        .groupBy(*copy, "ts", "held_bars")
+        .agg(F.count("*").alias("own_bars"), F.count_if("is_common").alias("common_bars"))
+        .withColumn("differs", F.expr("own_bars + nullif(held_bars, 0) > 2 * common_bars"))
     )
-    copies = arriving_instants.groupBy(copy).agg(
-        F.expr("count_if(held_bars IS NULL) AS added"),
+    copies = instants.groupBy(copy).agg(
+        F.expr("count_if(held_bars = 0) AS added"),
         F.expr("count_if(NOT differs) AS unchanged"),
         F.expr("count_if(differs) AS changed"),
         F.expr("min(if(differs, ts, NULL)) AS first_changed_ts"),
         F.expr("max(if(differs, ts, NULL)) AS last_changed_ts"),
     )
-    return copies.join(held_series, SERIES).selectExpr(
+    # The held copy went through the same comparison, and came out unchanged at all its instants.
+    held_instants = F.max(F.when(is_held, F.col("unchanged"))).over(Window.partitionBy(*SERIES))
+    copies = copies.withColumn("held_instants", held_instants)
+    return copies.where("batch_id IS NOT NULL AND held_instants IS NOT NULL").selectExpr(
         *copy,
         "added",
         "held_instants - unchanged - changed AS dropped",

@@ -1,6 +1,6 @@
 """Bad ticks: closes far from their neighbours, and bars unlike the rest of their series."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import market_day
@@ -8,7 +8,7 @@ from barloom.model import BAR_COLUMNS, BAR_TYPE, SERIES, TICKER_FIRST
 from barloom.operators.closes import instant_closes
 from barloom.plans.blocks import with_neighbours
 from barloom.plans.joins import lookup_join
-from barloom.plans.scratch import materialize
+from barloom.plans.scratch import materialize, written
 from barloom.quality.audits import FAULTS
 
 
@@ -22,15 +22,16 @@ _CLOSE_IN_LINE = """if(previous_close IS NULL OR next_close IS NULL, NULL,
     least(greatest(close, least(previous_close, next_close)),
           greatest(previous_close, next_close)))"""
 
-_FEATURES = {
+_PRICE_FEATURES = {
     "spike": _change("close", _CLOSE_IN_LINE),
     "body": _change("close", "open"),
     "upper_wick": _change("high", "greatest(open, close)"),
     "lower_wick": _change("least(open, close)", "low"),
-    "traded": "asinh(volume)",
 }
-# The 5% and 95% quantiles of a normal distribution lie this many standard deviations apart.
-_CENTRAL_WIDTH = 3.29
+_FEATURES = {**_PRICE_FEATURES, "traded": "asinh(volume)"}
+# A centred normal variable's standard deviation is this many times its geometric mean size.
+_DEVIATION_PER_GEOMETRIC_MEAN = 1.887
+# What a series borrows from its bar type weighs as much as this many bars of its own.
 _PRIOR_BARS = 20
 _LEAST_SCALE = 1e-6
 
@@ -63,8 +64,8 @@ def anomaly_scores(bars: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Score every bar by its distance from what is normal for its series.
 
     A bar is described by how far its close sticks out from its neighbours, its body, its two wicks
-    and its volume. Each series' centre and spread of these are learnt from quantiles, which the
-    errors themselves barely move; a short series borrows spread from others of its bar type.
+    and its volume. Each series' usual size of these is learnt on a logarithmic scale, where the
+    errors themselves weigh little; a short series borrows from the others of its bar type.
 
     ``score`` is the length of the standardised feature vector, ``main_feature`` its largest part
     and ``is_anomaly`` whether it passes ``threshold``. An anomaly without ``breaks_rule`` is one
@@ -74,10 +75,11 @@ def anomaly_scores(bars: DataFrame, threshold: float = 10.0) -> DataFrame:
     described = bars.join(neighbours, [*SERIES, "ts"], "left").selectExpr(
         *BAR_COLUMNS, *(f"{formula} AS {name}" for name, formula in _FEATURES.items())
     )
-    described = materialize(described)
+    described = written(described)
+    offsets = {**{name: name for name in _PRICE_FEATURES}, "traded": "traded - traded_centre"}
     distances = {
-        name: F.expr(f"coalesce(abs({name} - {name}_centre) / {name}_scale, 0)")
-        for name in _FEATURES
+        name: F.expr(f"coalesce(abs({offset}) / greatest({name}_scale, {_LEAST_SCALE}), 0)")
+        for name, offset in offsets.items()
     }
     main_feature = F.greatest(
         *(F.struct(F.col(name).alias("distance"), F.lit(name).alias("name")) for name in _FEATURES)
@@ -97,24 +99,30 @@ def anomaly_scores(bars: DataFrame, threshold: float = 10.0) -> DataFrame:
 
 
 def _normal_bars(described: DataFrame) -> DataFrame:
-    """Each series' ``<feature>_centre`` and ``<feature>_scale``."""
-    quantiles = described.groupBy(TICKER_FIRST).agg(
-        F.count("*").alias("bars"),
-        *(F.percentile_approx(name, [0.05, 0.5, 0.95], 200).alias(name) for name in _FEATURES),
+    """Each series' ``<feature>_scale`` and its ``traded_centre``, from sums that merge map-side."""
+    spreads = {name: F.avg(F.log(F.abs(name))) for name in _PRICE_FEATURES}
+    spreads["traded"] = F.var_pop("traded")
+    series = described.groupBy(SERIES).agg(
+        F.avg("traded").alias("traded_centre"),
+        *(spread.alias(name) for name, spread in spreads.items()),
+        *(F.count_if(F.col(name) != 0).alias(f"{name}_bars") for name in _FEATURES),
     )
-    quantiles = materialize(quantiles)
-    spread = {name: f"({name}[2] - {name}[0]) / {_CENTRAL_WIDTH}" for name in _FEATURES}
-    typical = quantiles.groupBy(BAR_TYPE).agg(
-        *(F.expr(f"percentile_approx({spread[name]}, 0.5) AS typical_{name}") for name in _FEATURES)
+    series = materialize(series)
+    typical = series.groupBy(BAR_TYPE).agg(
+        *(F.avg(name).alias(f"typical_{name}") for name in _FEATURES)
     )
-    # Under 20 bars the outer quantiles are the extremes themselves, and so get no weight.
-    trust = f"greatest(bars - {_PRIOR_BARS}, 0) / bars"
-    return quantiles.join(typical, BAR_TYPE).selectExpr(
+
+    def blended(name: str) -> Column:
+        bars = F.col(f"{name}_bars")
+        own, borrowed = F.zeroifnull(name) * bars, F.col(f"typical_{name}") * _PRIOR_BARS
+        return (own + borrowed) / (bars + _PRIOR_BARS)
+
+    return lookup_join(series, typical, BAR_TYPE).select(
         *SERIES,
-        *(f"{name}[1] AS {name}_centre" for name in _FEATURES),
+        "traded_centre",
+        F.sqrt(blended("traded")).alias("traded_scale"),
         *(
-            f"greatest({trust} * {spread[name]} + (1 - {trust}) * typical_{name}, {_LEAST_SCALE})"
-            f" AS {name}_scale"
-            for name in _FEATURES
+            (F.exp(blended(name)) * _DEVIATION_PER_GEOMETRIC_MEAN).alias(f"{name}_scale")
+            for name in _PRICE_FEATURES
         ),
     )

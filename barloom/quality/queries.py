@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators.catalog import series_spans
-from barloom.quality import audits, clipping, consistency, outliers, reloads
+from barloom.quality import audits, clipping, consistency, events, outliers, reloads
 from barloom.sources.tables import read_table, read_tables
 
 
@@ -35,8 +35,8 @@ def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_adjusted_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the restated series that sit on an old price basis and need a full reload."""
     catalog = series_spans(read_table(spark, data_dir, "bars"))
-    events = read_tables(spark, data_dir, "splits", "dividends", "contract_dates")
-    return consistency.stale_series(catalog, *events)
+    side_tables = read_tables(spark, data_dir, "splits", "dividends", "contract_dates")
+    return consistency.stale_series(catalog, *side_tables)
 
 
 def reload_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +52,22 @@ def implied_adjustment_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def event_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per ticker the splits and dividends that are unusable, repeated or beyond its bars."""
+    catalog = series_spans(read_table(spark, data_dir, "bars"))
+    return events.event_faults(catalog, *read_tables(spark, data_dir, "splits", "dividends"))
+
+
+def split_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that unadjusted prices really jump at each split, and on the day that it states."""
+    return events.confirm_splits(*read_tables(spark, data_dir, "bars", "splits"))
+
+
+def roll_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the rolls that would leave a hole or an unadjusted jump in a continuous future."""
+    return events.audit_rolls(*read_tables(spark, data_dir, "bars", "contract_dates"))
+
+
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the intraday closes that stand far from the median of their neighbours."""
     return outliers.spikes(read_table(spark, data_dir, "bars"))

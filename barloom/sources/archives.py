@@ -88,13 +88,9 @@ def unzip(
 def block_lines(blocks: DataFrame) -> DataFrame:
     """Spread blocks over the cluster and split them into numbered lines, blanks included."""
     others = [name for name in blocks.columns if name not in ("first_line_no", "text")]
-    return (
-        blocks.repartition(*others, "first_line_no")
-        .select(
-            *others, "first_line_no", F.posexplode(F.split("text", "\n")).alias("offset", "line")
-        )
-        .selectExpr(*others, "first_line_no + offset AS line_no", "line")
-    )
+    balanced = blocks.hint("rebalance", *others, "first_line_no")
+    lines = balanced.select("*", F.posexplode(F.split("text", "\n")).alias("offset", "line"))
+    return lines.selectExpr(*others, "first_line_no + offset AS line_no", "line")
 
 
 def unreadable_archives(blocks: DataFrame) -> DataFrame:

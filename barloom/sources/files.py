@@ -1,11 +1,14 @@
 """The few file-system calls the jobs need, made through Hadoop so that any Spark path works."""
 
+import logging
 import re
 import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_log = logging.getLogger(__name__)
+
 # The characters that Spark percent-encodes in a partition folder's name.
 _ENCODED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _GLOB_SYNTAX = re.compile(r"[\\*?\[\]{},]")
@@ -56,10 +59,12 @@ def create_marker(spark: SparkSession, path: str) -> None:
 class WorkFolder:
     """A new, uniquely named folder for work in progress: the only kind this library ever removes.
 
-    As a context manager it gives its path and is removed when the block ends.
+    As a context manager it gives its path and is removed when the block ends, unless the block
+    fails and ``keep_on_error`` is set.
     """
 
-    def __init__(self, spark: SparkSession, prefix: str):
+    def __init__(self, spark: SparkSession, prefix: str, keep_on_error: bool = False):
+        self._keep_on_error = keep_on_error
         self.path = f"{prefix}-{uuid.uuid4().hex}"
         self._file_system, self._hadoop_path = _locate(spark, self.path)
         self._file_system.mkdirs(self._hadoop_path)
@@ -71,5 +76,8 @@ class WorkFolder:
     def __enter__(self) -> str:
         return self.path
 
-    def __exit__(self, *error: object) -> None:
-        self.remove()
+    def __exit__(self, error_type: type | None, *details: object) -> None:
+        if error_type is not None and self._keep_on_error:
+            _log.warning("the job failed; its work in progress is kept in %s", self.path)
+        else:
+            self.remove()

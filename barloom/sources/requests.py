@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom import model
+from barloom.errors import NotOfferedError
 from barloom.functions.text import matches
 from barloom.sources.tables import small_table
 
@@ -48,10 +49,10 @@ def zip_files(
 ) -> DataFrame:
     """A table of archives for zip files on shared storage, numbered in the order given.
 
-    By default the numbers start from the clock, so they never meet those of a landing folder.
+    By default the numbers start from a ``new_delivery_id``.
     """
     if first_id is None:
-        first_id = time.time_ns()
+        first_id = new_delivery_id()
     rows = [
         {"archive_id": archive_id, **asdict(request), "path": absolute_path(path)}
         for archive_id, (path, request) in enumerate(files, start=first_id)
@@ -59,6 +60,11 @@ def zip_files(
     return small_table(spark, f"{model.REQUEST_SCHEMA}, path string", rows)
 
 
+def new_delivery_id() -> int:
+    """An id taken from the clock, so that it never meets those of a landing folder."""
+    return time.time_ns()
+
+
 def absolute_path(path: str | os.PathLike) -> str:
     """A path or URI that means the same on an executor, whose working folder is another."""
     path = os.fspath(path)
@@ -95,3 +101,11 @@ def request_verdict() -> Column:
         .when((period != "full") & ~is_raw, "restated_increment")
         .otherwise("ok")
     )
+
+
+def require_offered(spark: SparkSession, request: ArchiveRequest) -> None:
+    """Raise ``NotOfferedError``, naming the rule, for a single request that is not ``ok``."""
+    row = small_table(spark, model.REQUEST_SCHEMA, [asdict(request)])
+    verdict = row.select(request_verdict()).first()[0]
+    if verdict != "ok":
+        raise NotOfferedError(f"{request} is not offered: {verdict}")

@@ -20,7 +20,7 @@ from barloom.operators import filters
 from barloom.operators.catalog import series_spans, upsert_spans
 from barloom.plans.joins import lookup_join
 from barloom.plans.scratch import materialize, scratch_path
-from barloom.plans.session import MICROSECOND_TIMESTAMPS, run_together, session_settings
+from barloom.plans.session import run_together
 from barloom.sources import files
 from barloom.store.partitions import read_partitions, write_partitions
 from barloom.store.snapshots import SnapshotTable
@@ -142,9 +142,13 @@ class BarStore:
         )
         return SnapshotTable(self.spark, "/".join((self.root, "metafiles", *folders)))
 
-    def staging(self) -> files.WorkFolder:
-        """A folder beside the bars for work in progress, removed when the block ends."""
-        return files.WorkFolder(self.spark, f"{self.root}/_staging")
+    def staging(self, keep_on_error: bool = False) -> files.WorkFolder:
+        """A folder beside the bars for work in progress, removed when the block ends.
+
+        A job that rewrites held bars sets ``keep_on_error``: should its commit fail halfway, what
+        it staged may be the only whole copy of a series.
+        """
+        return files.WorkFolder(self.spark, f"{self.root}/_staging", keep_on_error)
 
     def import_bars(self, bars: DataFrame) -> None:
         """Store a table of bars unchecked, each of its series replacing any held copy."""
@@ -171,12 +175,11 @@ class BarStore:
         """
         version = self.catalog_table.reserve_version()
         stored = bars.selectExpr(*BAR_COLUMNS, "delivery_id", f"{version}L AS version")
-        with session_settings(self.spark, MICROSECOND_TIMESTAMPS):
-            run_together(
-                self.spark,
-                lambda: write_partitions(stored, self.bars_path, SERIES, ["ts"]),
-                lambda: self.catalog_table.write(version, catalog, logs),
-            )
+        run_together(
+            self.spark,
+            lambda: write_partitions(stored, self.bars_path, SERIES, ["ts"]),
+            lambda: self.catalog_table.write(version, catalog, logs),
+        )
         self.catalog_table.publish(version)
 
     def _scan(self, pattern: str = "") -> DataFrame:

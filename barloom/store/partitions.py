@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from barloom.plans.session import MICROSECOND_TIMESTAMPS, session_settings
-from barloom.sources.tables import empty_table
+from barloom.model import BAR_COLUMNS, BAR_SCHEMA
+from barloom.plans.parquet import VERIFY_PAGE_CHECKSUMS, write_parquet
+from barloom.plans.session import session_settings
 from barloom.sources import files
+from barloom.sources.tables import empty_table
 
 # A write costs per folder as well as per byte, so small shuffles must not collapse into one task.
-_WRITE_SETTINGS = {
-    **MICROSECOND_TIMESTAMPS,
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-}
+_KEEP_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def write_partitions(rows: DataFrame, path: str, folders: list[str], order: list[str]) -> None:
@@ -23,9 +23,8 @@ def write_partitions(rows: DataFrame, path: str, folders: list[str], order: list
     arranged = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *order)
     # A first write has nothing to replace, and is spared the extra move of every folder.
     mode = "overwrite" if files.any_match(rows.sparkSession, path) else "errorifexists"
-    writer = arranged.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-    with session_settings(rows.sparkSession, _WRITE_SETTINGS):
-        writer.partitionBy(*folders).parquet(path, compression="zstd")
+    with session_settings(rows.sparkSession, _KEEP_SMALL_TASKS):
+        write_parquet(arranged, path, folders, mode=mode)
 
 
 def read_partitions(
@@ -39,9 +38,18 @@ def read_partitions(
     wanted = f"{path}/{pattern}" if pattern else path
     if not files.any_match(spark, wanted):
         return empty_table(spark, schema)
+    reader = spark.read.schema(schema).options(basePath=path, **VERIFY_PAGE_CHECKSUMS)
     # Spark would start a task for every folder it lists; one per core does the same work sooner.
-    cores = str(spark.sparkContext.defaultParallelism)
-    with session_settings(
-        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-    ):
-        return spark.read.schema(schema).option("basePath", path).parquet(wanted)
+    with session_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        return reader.parquet(wanted)
+
+
+def read_bars(spark: SparkSession, path: str) -> DataFrame:
+    """Bars kept outside a store: a plain Parquet table, or a tree of folders named by level.
+
+    Tables that lie in such a tree beside the folders of an asset type are passed over.
+    """
+    tree = "asset_type=*/adjustment=*"
+    if files.any_match(spark, f"{path}/{tree}"):
+        return read_partitions(spark, path, BAR_SCHEMA, tree).select(BAR_COLUMNS)
+    return spark.read.schema(BAR_SCHEMA).parquet(path)

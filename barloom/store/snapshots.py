@@ -1,13 +1,17 @@
 """Tables that are replaced whole, such as the catalog and the splits."""
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.plans.session import MICROSECOND_TIMESTAMPS, run_together, session_settings
-from barloom.sources.tables import empty_table
+from barloom.plans.parquet import VERIFY_PAGE_CHECKSUMS, write_parquet
+from barloom.plans.session import run_together
 from barloom.sources import files
+from barloom.sources.tables import empty_table
+
+_log = logging.getLogger(__name__)
 
 _MARKER = "_PUBLISHED"
 
@@ -34,8 +38,7 @@ class SnapshotTable:
         versions = self._published()
         if not versions:
             raise FileNotFoundError(f"nothing has been stored at {self.path} yet")
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(f"{versions[-1]}/rows")
+        return self._read(self.schema, f"{versions[-1]}/rows")
 
     def read_or_empty(self) -> DataFrame:
         """The newest version, or no rows with the declared schema."""
@@ -45,9 +48,7 @@ class SnapshotTable:
         """The rows logged under ``name`` with all published versions."""
         logged = set(files.glob(self.spark, f"{self.path}/v*/{name}"))
         paths = [path for folder in self._published() if (path := f"{folder}/{name}") in logged]
-        if not paths:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._read(schema, *paths) if paths else empty_table(self.spark, schema)
 
     def current_version(self) -> int:
         """The number of the newest published version; 0 before the first."""
@@ -64,15 +65,15 @@ class SnapshotTable:
     ) -> None:
         """Write the rows and logs of a reserved version, which stays invisible for now."""
         writers = [
-            partial(table.write.parquet, f"{self._folder(version)}/{name}", compression="zstd")
+            partial(write_parquet, table, f"{self._folder(version)}/{name}")
             for name, table in {"rows": rows, **(logs or {})}.items()
         ]
-        with session_settings(rows.sparkSession, MICROSECOND_TIMESTAMPS):
-            run_together(self.spark, *writers)
+        run_together(self.spark, *writers)
 
     def publish(self, version: int) -> None:
         """Make a written version the current one."""
         files.create_marker(self.spark, f"{self._folder(version)}/{_MARKER}")
+        _log.info("published version %d of %s", version, self.path)
 
     def replace(self, rows: DataFrame, logs: Mapping[str, DataFrame] | None = None) -> None:
         """Reserve, write and publish a new version."""
@@ -80,6 +81,10 @@ class SnapshotTable:
         self.write(version, rows, logs)
         self.publish(version)
 
+    def _read(self, schema: str | None, *paths: str) -> DataFrame:
+        reader = self.spark.read.options(**VERIFY_PAGE_CHECKSUMS)
+        return (reader.schema(schema) if schema else reader).parquet(*paths)
+
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version:010d}"
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barloom.plans.parquet import write_parquet
 from barloom.plans.scratch import materialize, written
 from barloom.sources import files
 from barloom.sources.tables import empty_table
@@ -19,24 +20,26 @@ from barloom.store.partitions import read_partitions, write_partitions
 _COMPLETE = "_COMPLETE"
 
 
-def _same_folders(folders: list) -> Column:
-    return F.col("folder").isin(folders)
+def _own_folders(fresh: DataFrame) -> Column:
+    """A filter of literals, so that Spark prunes by it. Their number is bounded by the calendar."""
+    return F.col("folder").isin([row.folder for row in fresh.select("folder").distinct().collect()])
 
 
 @dataclass(frozen=True)
 class Summary:
     """What a live table holds.
 
-    ``prepare`` turns each stream row into a row of the table, with the ``folder`` it belongs in.
-    ``combine`` merges such rows, and gives the same result however they are ordered or grouped.
-    ``present`` drops the columns that only serve the merging. ``reach`` picks the folders that
-    can change when rows arrive in some; by default, just those.
+    ``prepare`` turns each stream row into a row of the table. ``combine`` merges such rows, and
+    gives the same result however they are ordered or grouped. ``folder`` says where a merged row is
+    kept. ``present`` drops the columns that only serve the merging. ``reach`` picks the folders
+    that can change when rows arrive; by default, just those that the rows fall in.
     """
 
     prepare: Callable[[DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
+    folder: Column
     present: Callable[[DataFrame], DataFrame]
-    reach: Callable[[list], Column] = _same_folders
+    reach: Callable[[DataFrame], Column] = _own_folders
 
 
 class LiveTable:
@@ -46,7 +49,7 @@ class LiveTable:
         self._spark = stream.sparkSession
         self._rows = summary.prepare(stream)
         self._summary = summary
-        self._schema = summary.combine(empty_table(self._spark, self._rows.schema)).schema
+        self._schema = self._combined(empty_table(self._spark, self._rows.schema)).schema
         self._location = str(location).rstrip("/")
         self._table_path = f"{self._location}/table"
         self._pending: dict[int, files.WorkFolder] = {}
@@ -65,14 +68,17 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        return self._summary.present(self._stored(self._spark))
+        return self._summary.present(self._stored(self._spark).drop("folder"))
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self._summary.combine(rows).withColumn("folder", self._summary.folder)
 
     def _stored(self, spark: SparkSession) -> DataFrame:
         return read_partitions(spark, self._table_path, self._schema).where("ticker IS NOT NULL")
 
     def _merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._drop_pending(running=batch_id)
-        fresh = self._summary.combine(batch)
+        fresh = self._combined(batch)
         folders = fresh if batch_id == 0 else self._merged_folders(fresh, batch_id)
         write_partitions(folders, self._table_path, ["folder"], ["ticker"])
 
@@ -94,13 +100,11 @@ class LiveTable:
         return spark.read.schema(self._schema).parquet(f"{path}/merged", f"{path}/emptied")
 
     def _save_merged(self, fresh: DataFrame, path: str) -> None:
-        touched = [row.folder for row in fresh.select("folder").distinct().collect()]
-        in_reach = self._summary.reach(touched) if touched else F.lit(False)
-        held = self._stored(fresh.sparkSession).where(in_reach)
-        merged = written(self._summary.combine(held.unionByName(fresh)), f"{path}/merged")
+        held = self._stored(fresh.sparkSession).where(self._summary.reach(fresh))
+        merged = written(self._combined(held.unionByName(fresh)), f"{path}/merged")
         # Spark replaces only folders that get a row, so one whose rows all moved gets a blank row.
         emptied = held.select("folder").distinct().subtract(merged.select("folder").distinct())
-        emptied.write.parquet(f"{path}/emptied")
+        write_parquet(emptied, f"{path}/emptied")
 
     def _drop_pending(self, running: int | None = None) -> None:
         """Remove what this object saved for batches that Spark has since recorded as done."""

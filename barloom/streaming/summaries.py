@@ -1,7 +1,5 @@
 """The summaries of a stream of bars that a ``LiveTable`` can keep. Late bars always count."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from barloom.functions.aggregates import merged_span, stamped
 from barloom.functions.clock import bucket_start
 from barloom.model import BAR_COLUMNS, SERIES, SPAN, TICKER_FIRST, TIMEFRAME_SECONDS
 from barloom.operators.filters import select_bar_type
-from barloom.plans.blocks import with_block
+from barloom.plans.blocks import block_number
 from barloom.streaming.live_table import Summary
 
 _ONE_BAR_SPAN = ["ts AS first_ts", "ts AS last_ts", "1L AS rows"]
@@ -24,18 +22,17 @@ def catalog() -> Summary:
     """Each series' span and ``last_close``: the non-null close with the latest instant."""
 
     def prepare(bars: DataFrame) -> DataFrame:
-        folder = F.pmod(F.xxhash64(*SERIES), F.lit(_SERIES_FOLDERS))
-        bars = bars.withColumns({"last_close": stamped("close"), "folder": folder})
-        return bars.selectExpr(*SERIES, *_ONE_BAR_SPAN, "last_close", "folder")
+        bars = bars.withColumn("last_close", stamped("close"))
+        return bars.selectExpr(*SERIES, *_ONE_BAR_SPAN, "last_close")
 
     def combine(spans: DataFrame) -> DataFrame:
-        series = spans.groupBy(*TICKER_FIRST, "folder")
+        series = spans.groupBy(TICKER_FIRST)
         return series.agg(*merged_span(), F.max("last_close").alias("last_close"))
 
     def present(spans: DataFrame) -> DataFrame:
         return spans.selectExpr(*SERIES, *SPAN, "last_close.value AS last_close")
 
-    return Summary(prepare, combine, present)
+    return Summary(prepare, combine, F.pmod(F.xxhash64(*SERIES), F.lit(_SERIES_FOLDERS)), present)
 
 
 def five_minute_bars() -> Summary:
@@ -53,10 +50,10 @@ def five_minute_bars() -> Summary:
                 "timeframe": F.lit("5min"),
             }
         )
-        return _in_time_folders(buckets).selectExpr(*BAR_COLUMNS, "1L AS source_bars", "folder")
+        return buckets.selectExpr(*BAR_COLUMNS, "1L AS source_bars")
 
     def combine(buckets: DataFrame) -> DataFrame:
-        return buckets.groupBy("ts", *SERIES, "folder").agg(
+        return buckets.groupBy("ts", *SERIES).agg(
             *(F.min(name).alias(name) for name in ("open", "low")),
             *(F.max(name).alias(name) for name in ("high", "close", "open_interest")),
             *(F.sum(name).alias(name) for name in ("volume", "source_bars")),
@@ -66,7 +63,7 @@ def five_minute_bars() -> Summary:
         values = {name: F.col(f"{name}.value") for name in picked_by_time}
         return buckets.withColumns(values).select(*BAR_COLUMNS, "source_bars")
 
-    return Summary(prepare, combine, present)
+    return Summary(prepare, combine, _time_folder(), present)
 
 
 def latest_versions() -> Summary:
@@ -74,20 +71,18 @@ def latest_versions() -> Summary:
     precedence = ["batch_id", "volume", "close", "open", "high", "low", "open_interest"]
 
     def prepare(batches: DataFrame) -> DataFrame:
-        return _in_time_folders(batches).selectExpr(
-            *BAR_COLUMNS, "batch_id", "1L AS versions", "folder"
-        )
+        return batches.selectExpr(*BAR_COLUMNS, "batch_id", "1L AS versions")
 
     def combine(bars: DataFrame) -> DataFrame:
-        instants = bars.groupBy("ts", *SERIES, "folder").agg(
+        instants = bars.groupBy("ts", *SERIES).agg(
             F.max(F.struct(*precedence)).alias("winner"), F.sum("versions").alias("versions")
         )
-        return instants.select("ts", *SERIES, "winner.*", "versions", "folder")
+        return instants.select("ts", *SERIES, "winner.*", "versions")
 
     def present(bars: DataFrame) -> DataFrame:
         return bars.select(*BAR_COLUMNS, "batch_id", "versions")
 
-    return Summary(prepare, combine, present)
+    return Summary(prepare, combine, _time_folder(), present)
 
 
 def activity_runs(longest_pause_minutes: int = 30) -> Summary:
@@ -100,16 +95,11 @@ def activity_runs(longest_pause_minutes: int = 30) -> Summary:
 
     def prepare(bars: DataFrame) -> DataFrame:
         minutes = select_bar_type(bars, timeframe="1min")
-        minutes = with_block(minutes, _MINUTES_PER_RUN_FOLDER)
-        return minutes.selectExpr(*SERIES, *_ONE_BAR_SPAN, "volume", "block AS folder")
+        return minutes.selectExpr(*SERIES, *_ONE_BAR_SPAN, "volume")
 
     def merged_by(runs: DataFrame, piece: Column) -> DataFrame:
-        return (
-            runs.withColumn("piece", piece)
-            .groupBy(*SERIES, "piece")
-            .agg(*merged_span(), F.sum("volume").alias("volume"), F.max("folder").alias("folder"))
-            .drop("piece")
-        )
+        pieces = runs.withColumn("piece", piece).groupBy(*SERIES, "piece")
+        return pieces.agg(*merged_span(), F.sum("volume").alias("volume")).drop("piece")
 
     def combine(runs: DataFrame) -> DataFrame:
         # Whatever starts within one pause is one run. Merging that first, map-side, leaves the
@@ -122,16 +112,16 @@ def activity_runs(longest_pause_minutes: int = 30) -> Summary:
         return merged_by(pieces, F.count_if("follows_break").over(in_order))
 
     def present(runs: DataFrame) -> DataFrame:
-        runs = runs.withColumnsRenamed({"first_ts": "run_start", "last_ts": "run_end"})
-        return runs.drop("folder")
+        return runs.withColumnsRenamed({"first_ts": "run_start", "last_ts": "run_end"})
 
-    def reach(folders: list[int]) -> Column:
-        folders_per_pause = math.ceil(longest_pause_minutes / _MINUTES_PER_RUN_FOLDER)
-        return F.col("folder") >= min(folders) - folders_per_pause
+    def reach(fresh: DataFrame) -> Column:
+        one_pause_earlier = f"timestamp_seconds(unix_seconds(first_ts) - {pause})"
+        folder = block_number(_MINUTES_PER_RUN_FOLDER, one_pause_earlier)
+        return F.col("folder") >= F.lit(fresh.agg(F.min(folder)).first()[0])
 
-    return Summary(prepare, combine, present, reach)
+    folder_of_end = block_number(_MINUTES_PER_RUN_FOLDER, "last_ts")
+    return Summary(prepare, combine, folder_of_end, present, reach)
 
 
-def _in_time_folders(bars: DataFrame) -> DataFrame:
-    blocks = with_block(bars, _BARS_PER_TIME_FOLDER)
-    return blocks.withColumn("folder", F.concat_ws("-", "timeframe", "block")).drop("block")
+def _time_folder() -> Column:
+    return F.concat_ws("-", "timeframe", block_number(_BARS_PER_TIME_FOLDER))

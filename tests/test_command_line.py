@@ -1,10 +1,16 @@
 """The command line, from a landed zip to a Parquet extract."""
 
+import json
+
 import pytest
 
-from barloom.__main__ import main
+from barloom.cli import main
 from barloom.jobs import named_queries
-from tests.builders import payload, rows, zipped
+from barloom.model import SERIES
+from tests.builders import bars_table, daily, payload, rows, zipped
+from tests.compare import assert_same_rows
+
+FX_REQUEST = "kind=bars/asset_type=fx/adjustment=UNADJUSTED/timeframe=1day/period=full"
 
 
 def test_jobs_are_listed_with_their_purpose(capsys):
@@ -22,8 +28,7 @@ def test_a_job_runs_by_name(spark, data_dir, capsys):
 
 
 def test_ingest_twice_then_read(spark, store, tmp_path):
-    request = "kind=bars/asset_type=fx/adjustment=UNADJUSTED/timeframe=1day/period=full"
-    folder = tmp_path / "landing" / request
+    folder = tmp_path / "landing" / FX_REQUEST
     folder.mkdir(parents=True)
     (folder / "1.zip").write_bytes(zipped({"EURUSD_1.txt": payload("2020-01-01", 3)}))
 
@@ -38,3 +43,47 @@ def test_ingest_twice_then_read(spark, store, tmp_path):
         "extract", "read", store.root, "--ticker", "EURUSD", "--start", "2020-01-02"
     )
     assert extract.count() == 2
+
+
+def test_a_refusal_gives_its_reason_and_a_failing_status(spark, store, tmp_path, capsys):
+    path = tmp_path / "a.zip"
+    path.write_bytes(zipped({"AA_1.txt": payload("2020-01-01", 3)}))
+    command = ["file", store.root, str(path), "--asset-type", "etf", "--timeframe", "1day"]
+    assert main(command) == 1
+    assert "letter_missing" in capsys.readouterr().err
+    assert main([*command, "--ticker-range", "A"]) == 0
+    assert "filed 3 bars of 1 tickers" in capsys.readouterr().out
+
+
+def test_a_sweep_from_a_json_file_stops_and_resumes(spark, store, tmp_path):
+    folder = tmp_path / "landing" / FX_REQUEST
+    folder.mkdir(parents=True)
+    # Made up for the test: an error page saved in place of a zip.
+    (folder / "1.zip").write_bytes(b"Too many requests")
+    (folder / "2.zip").write_bytes(zipped({"EURUSD_1.txt": payload("2020-01-01", 3)}))
+    bundle = {"bundle_id": 1, "asset_type": "fx", "last_update": "2020-01-03"}
+    (tmp_path / "bundles.json").write_text(json.dumps([bundle]))
+
+    paths = [store.root, str(tmp_path / "landing"), str(tmp_path / "bundles.json")]
+    command = ["sweep", *paths, "--name", "nightly", "--stop-at-refusal"]
+    assert [main(command), main(command)] == [1, 0]
+    assert rows(store.catalog(), "ticker", "rows") == [("EURUSD", 3)]
+
+
+@pytest.mark.parametrize("folders", [None, SERIES])
+def test_existing_bars_are_imported_flat_or_from_a_tree(spark, store, tmp_path, folders):
+    bars, source = daily("2020-01-01", [1, 2], ticker="007"), tmp_path / "elsewhere"
+    bars_table(spark, bars).write.parquet(str(source), partitionBy=folders)
+    if folders:
+        spark.range(1).write.parquet(str(source / "asset_type=stock" / "another_table"))
+    main(["import", store.root, str(source)])
+    assert_same_rows(store.bars(), bars)
+
+
+def test_a_listing_is_loaded_and_shown(spark, store, tmp_path, capsys):
+    path = tmp_path / "listing.txt"
+    path.write_text("AA,Made Up Co,2001-01-01,2020-01-01\n")
+    main(["load", store.root, str(path), "--asset-type", "stock", "--kind", "listing"])
+    main(["show", store.root, "listings"])
+    printed = capsys.readouterr().out
+    assert "loaded 1 rows" in printed and "Made Up Co" in printed

@@ -10,6 +10,7 @@ from barloom import ArchiveRequest, Filed, file_archive, file_archives, file_bat
 from barloom.ingest import logs
 from barloom.model import SERIES, SPAN
 from barloom.operators.catalog import series_spans
+from barloom.store import bar_store
 from barloom.store.snapshots import SnapshotTable
 from tests.builders import (
     archive,
@@ -235,6 +236,11 @@ def test_recovery_keeps_the_newest_complete_copy(spark, store):
     )
     beside.write.parquet(store.bars_path, mode="append", partitionBy=SERIES)
 
+    assert rows(barloom.catalog_faults(store), "ticker", "fault") == [
+        ("CUT", "span_differs"),
+        ("DOUBLED", "span_differs"),
+        ("NEW", "not_in_catalog"),
+    ]
     assert rows(barloom.recover(store), "ticker", "rows_found", "rows", "repaired") == [
         ("CUT", 3, 2, False),
         ("DOUBLED", 8, 6, True),
@@ -245,3 +251,23 @@ def test_recovery_keeps_the_newest_complete_copy(spark, store):
     after = bar_files(store)
     assert not any(rows(barloom.recover(store), "repaired"))
     assert bar_files(store) == after
+    assert barloom.catalog_faults(store).isEmpty()
+
+
+def test_a_series_that_only_the_catalog_knows_is_reported(spark, store):
+    spans = series_spans(bars_table(spark, daily("2020-01-01", [1])))
+    store.catalog_table.replace(spans)
+    assert rows(barloom.catalog_faults(store), "ticker", "fault") == [("AA", "bars_missing")]
+
+
+def test_a_merge_that_dies_in_its_commit_keeps_the_merged_series(spark, store, monkeypatch):
+    store.import_bars(bars_table(spark, daily("2020-01-01", [1])))
+
+    def die(*arguments):
+        raise OSError("lost the cluster")
+
+    monkeypatch.setattr(bar_store, "write_partitions", die)
+    with pytest.raises(OSError, match="lost the cluster"):
+        barloom.merge_increments(store, batches_table(spark, daily("2020-01-02", [2], batch_id=1)))
+    [kept] = Path(store.root).glob("_staging*/merged")
+    assert rows(spark.read.parquet(str(kept)), "close") == [1, 2]

@@ -1,5 +1,6 @@
 """The archive and batch jobs on the sample tables, against filing one delivery at a time."""
 
+from collections import defaultdict
 from datetime import date
 from string import ascii_uppercase
 
@@ -9,7 +10,7 @@ from barloom.ingest import queries
 from barloom.model import BAR_TYPE, SERIES
 from barloom.sources import queries as source_queries
 from barloom.streaming.queries import stream_ingest_archives
-from tests.builders import NEW_YORK
+from tests.builders import NEW_YORK, zipped
 from tests.compare import assert_same_rows, run_sql, stated_queries
 from tests.naive import NaiveStore, lines_of, payloads_of, table_rows
 
@@ -86,6 +87,23 @@ def test_ingest_summary_foretells_filing_into_an_empty_store(spark, data_dir, ar
         )
 
 
+def test_unzipped_deliveries_are_filed_as_their_zips_would_be(spark, data_dir):
+    requests, members = {}, defaultdict(lambda: defaultdict(str))
+    for line in sorted(table_rows(data_dir, "payload_lines"), key=lambda line: line["line_no"]):
+        requests[line["delivery_id"]] = {level: line[level] for level in BAR_TYPE}
+        if line["line"].strip(" \t"):
+            members[line["delivery_id"]][line["member"]] += line["line"] + "\n"
+    expected = NaiveStore().file_archives(
+        [
+            {**levels, "archive_id": number, "period": "full", "content": zipped(members[number])}
+            for number, levels in requests.items()
+        ]
+    )
+    found = queries.ingest_payload_lines(spark, data_dir)
+    assert {"filed", "damaged"} <= {row["outcome"] for row in expected}
+    assert_same_rows(found.withColumnRenamed("delivery_id", "archive_id"), expected)
+
+
 def test_ingest_equity_bars(spark, data_dir, bars, archives):
     naive = NaiveStore(having(bars, asset_type=("stock", "etf")))
     naive.file_archives(having(archives, asset_type=("stock", "etf"), kind=("bars",)))

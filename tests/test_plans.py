@@ -145,3 +145,13 @@ def test_actions_run_together_all_end_before_an_error_is_raised(spark):
             spark, lambda: None, lambda: 1 / 0, lambda: done.append(spark.range(3).count())
         )
     assert done == [3]
+
+
+def test_a_setting_stays_until_the_last_block_that_asked_for_it_ends(spark):
+    key = "spark.barloom.madeUpForTheTest"
+    first, second = (session_settings(spark, {key: "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key) == "on"
+    assert spark.conf.get(key, None) is None

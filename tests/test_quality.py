@@ -5,10 +5,11 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from barloom.model import SERIES
+from barloom.model import DIVIDEND_SCHEMA, ROLL_SCHEMA, SERIES, SPLIT_SCHEMA
+from barloom.operators.catalog import series_spans
 from barloom.plans.blocks import BARS_PER_BLOCK_SETTING
 from barloom.plans.session import session_settings
-from barloom.quality import audits, clipping, consistency, outliers
+from barloom.quality import audits, clipping, consistency, events, outliers
 from barloom.sources.tables import read_table
 from tests.builders import bar, bars_table, batches_table, daily, day, ny, rows
 from tests.compare import assert_same_rows
@@ -103,3 +104,51 @@ def test_restatements_compare_sets_of_bars_with_nulls_equal(spark):
         batches_table(spark, arriving), bars_table(spark, held)
     )
     assert rows(differences, "added", "dropped", "unchanged", "changed") == [(1, 1, 2, 2)]
+
+
+def test_doubtful_events_are_counted_per_ticker(spark):
+    listed = [("2020-01-02", 2.0)] * 2 + [("2020-01-02", 3.0), ("2020-02-01", 0.0), (None, 2.0)]
+    splits = [("AA", date and day(date), ratio, "stock") for date, ratio in listed]
+    faults = events.event_faults(
+        series_spans(bars_table(spark, daily("2020-01-01", [1, 1, 1]))),
+        spark.createDataFrame(splits, SPLIT_SCHEMA),
+        spark.createDataFrame([("AA", day("2020-01-02"), None, "etf")], DIVIDEND_SCHEMA),
+    )
+    counts = ("rows", "unusable", "repeated_rows", "clashing_dates", "beyond_bars")
+    assert rows(faults, "side_table", *counts) == [
+        ("dividends", 1, 1, 0, 0, None),
+        ("splits", 5, 2, 1, 1, 1),
+    ]
+
+
+def test_splits_are_confirmed_by_the_jump_on_or_beside_their_date(spark):
+    closes = {
+        "confirmed": [10, 10, 10, 5.1, 5],
+        "dated_early": [10, 10, 10, 10, 5],
+        "dated_late": [10, 10, 5, 5, 5],
+        "unconfirmed": [10, 10, 10, 9, 9],
+        "ends_before_it": [10, 10],
+    }
+    bars = [bar for name in closes for bar in daily("2020-01-01", closes[name], ticker=name)]
+    splits = [(name, day("2020-01-04"), 2.0, "stock") for name in closes]
+    checked = events.confirm_splits(
+        bars_table(spark, bars), spark.createDataFrame(splits, SPLIT_SCHEMA)
+    )
+    assert rows(checked, "ticker", "status") == [(name, name) for name in list(closes)[:4]]
+
+
+def test_rolls_that_leave_a_hole_or_an_unmeasured_jump(spark):
+    rolls = [
+        ("ESF20", "2020-01-01", "2020-01-01", 40, "ok"),
+        ("ESG20", "2020-02-01", "2020-01-20", 40, "ok"),
+        ("ESH20", "2020-03-01", "2020-03-01", 40, "no_overlap"),
+        ("ESJ20", "2020-04-01", "2020-03-20", 20, "ends_early"),
+        ("ESK20", "2020-05-01", "2020-05-02", 40, "starts_late"),
+        ("ESM20", "2020-06-01", "2020-06-01", 0, "no_bars"),
+    ]
+    bars, dates = [], []
+    for contract, date, first_day, days, _ in rolls:
+        bars += daily(first_day, [1] * days, asset_type="futures", ticker=contract)
+        dates.append(("ES", day(date), contract))
+    audit = events.audit_rolls(bars_table(spark, bars), spark.createDataFrame(dates, ROLL_SCHEMA))
+    assert rows(audit, "contract", "status") == [(roll[0], roll[-1]) for roll in rolls]

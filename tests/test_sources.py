@@ -4,8 +4,10 @@ import zipfile
 
 import pytest
 
-from barloom import ArchiveRequest, landed_zips, zip_files
+from barloom import ArchiveRequest, NotOfferedError, landed_zips, read_payload_folder, zip_files
+from barloom.functions.text import is_blank
 from barloom.model import REQUEST_SCHEMA, TABLE_SCHEMAS
+from barloom.plans.session import session_settings
 from barloom.sources import archives, payloads
 from barloom.sources.requests import request_verdict
 from tests.builders import archive, archives_table, payload, rows, utc, zipped
@@ -90,6 +92,32 @@ def test_a_zip_file_shared_out_by_byte_range_reads_like_its_content(spark, tmp_p
     assert_same_rows(by_path, by_content)
 
 
+@pytest.mark.parametrize("split_bytes", ["100", "128m"])
+def test_an_unpacked_folder_has_the_lines_of_its_zip_however_it_is_split(
+    spark, tmp_path, split_bytes
+):
+    members = {
+        "AA_1.txt": payload("2020-01-01", 20).encode(),
+        "^A+ B%_1.txt": b"a\r\n\r\nb\r \t\nc\xff",
+        "._AA_1.txt": b"sidecar",
+        "AA_1.csv": b"no payload",
+    }
+    for name, content in members.items():
+        (tmp_path / name).write_bytes(content)
+    expected = archives.payload_lines(archives.unzip(archives_table(spark, [archive(1, members)])))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        lines = read_payload_folder(spark, tmp_path, ArchiveRequest("fx", "1day"), delivery_id=1)
+        found = lines.where(~is_blank(lines.line)).withColumnRenamed("delivery_id", "archive_id")
+        assert_same_rows(found.select(expected.columns), expected)
+        assert rows(lines.where("member LIKE '^%'"), "line_no") == [1, 2, 3, 4, 5]
+
+
+def test_an_unpacked_increment_of_a_restated_series_is_not_offered(spark, tmp_path):
+    week = ArchiveRequest("stock", "1day", "adj_split", period="week")
+    with pytest.raises(NotOfferedError, match="restated_increment"):
+        read_payload_folder(spark, tmp_path, week)
+
+
 def test_landed_zips_take_their_request_from_the_path(spark, tmp_path):
     request = "kind=delisted/asset_type=stock/adjustment=adj_split/timeframe=1min/selector=3"
     folder = tmp_path / request

@@ -172,3 +172,15 @@ def test_a_snapshot_stays_readable_until_the_next_is_complete(spark, tmp_path):
     assert rows(table.read(), "id") == [1, 2]
     assert rows(earlier, "id") == [0, 1, 2]
     assert rows(table.log("notes", "id bigint"), "id") == [0, 20]
+
+
+def test_a_corrupted_file_fails_the_read(spark, store):
+    store.import_bars(bars_table(spark, daily("2020-01-01", [1.5])))
+    [file] = Path(store.bars_path).rglob("ticker=*/*")
+    # Deliberate damage, made up for the test: one flipped bit in the value of the first column.
+    column = pq.read_metadata(file).row_group(0).column(0)
+    content = bytearray(file.read_bytes())
+    content[column.data_page_offset + column.total_compressed_size - 6] ^= 1
+    file.write_bytes(content)
+    with pytest.raises(Exception, match="CRC checksum"):
+        store.bars().collect()

@@ -76,6 +76,14 @@ def test_a_run_that_grows_into_the_next_folder_leaves_nothing_behind(feed, monke
     assert feed(runs, [bar("2024-01-02", timeframe="1day")]).count() == 2
 
 
+def test_a_long_new_run_joins_one_that_ended_several_folders_before_its_own_end(feed, monkeypatch):
+    monkeypatch.setattr(summaries, "_MINUTES_PER_RUN_FOLDER", 60)
+    runs = summaries.activity_runs()
+    feed(runs, [bar("2024-01-02 09:50")])
+    unbroken = [bar(f"2024-01-02 {hour}:{minute}") for hour in range(10, 15) for minute in (10, 40)]
+    assert rows(feed(runs, unbroken), "run_start", "rows") == [(ny("2024-01-02 09:50"), 11)]
+
+
 def test_a_late_bar_corrects_its_bucket_and_rewrites_no_other_folder(feed):
     buckets = summaries.five_minute_bars()
     before = set(

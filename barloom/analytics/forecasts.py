@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from barloom.analytics import _garch
@@ -13,6 +13,7 @@ from barloom.functions.clock import market_day
 from barloom.plans.scratch import materialize
 from barloom.plans.session import spread
 from barloom.plans.shipping import ship_with_tasks
+from barloom.plans.windows import day_by_day
 
 ship_with_tasks(_garch)
 
@@ -61,7 +62,7 @@ def range_forecasts(bars: DataFrame, train_before: date) -> DataFrame:
         .agg(F.expr("max(ln(high / low)) AS actual"))
         .withColumn("label", F.log("actual"))
     )
-    in_order = Window.partitionBy(*reversed(key)).orderBy("day")
+    in_order = day_by_day(*key)
     features = {
         f"mean_{days}": F.avg("label").over(_last(in_order, days)) for days in _RANGE_HORIZONS
     }
@@ -84,7 +85,7 @@ def direction_probabilities(returns: DataFrame, train_before: date) -> DataFrame
     One logistic regression over all stocks sees the previous return and the mean of the last five.
     With nothing to train on, the probability is one half.
     """
-    in_order = Window.partitionBy("ticker").orderBy("day")
+    in_order = day_by_day("ticker")
     move = F.tanh(F.col("daily_return") / _LARGE_MOVE)
     features = {
         "last_move": F.lag("move").over(in_order),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barloom.model import SERIES
 from barloom.operators.closes import daily_closes, instant_closes
 from barloom.plans.blocks import BLOCK, with_block, within_block
+from barloom.plans.windows import day_by_day
 
 # Natural logarithms: of the largest weight allowed inside a part, and of the range of a double.
 _LOG_LARGEST_WEIGHT = 200
@@ -24,7 +25,7 @@ def rolling_stats(bars: DataFrame, band: int = 20, year: int = 252) -> DataFrame
     if year <= band:
         raise ValueError("the year must be longer than the band")
     key = ["asset_type", "adjustment", "ticker"]
-    in_order = Window.partitionBy(*reversed(key)).orderBy("day")
+    in_order = day_by_day(*key)
     short = in_order.rowsBetween(1 - band, 0)
     is_full = F.count("*").over(short) == band
     bands = daily_closes(bars.where("timeframe = '1day'"), key).select(

@@ -1,6 +1,6 @@
 """Measures within the trading day. Every window here spans one day of one series."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.analytics.kmeans import with_clusters
@@ -12,8 +12,9 @@ from barloom.functions.clock import (
     market_day,
     second_of_day,
 )
-from barloom.model import EQUITY_TYPES, SERIES, TICKER_FIRST, TIMEFRAME_SECONDS
+from barloom.model import EQUITY_TYPES, SERIES, TIMEFRAME_SECONDS
 from barloom.operators.filters import session_minutes
+from barloom.plans.windows import ticker_window
 
 _HALF_HOUR = TIMEFRAME_SECONDS["30min"]
 
@@ -30,7 +31,7 @@ def running_vwap(bars: DataFrame) -> DataFrame:
             F.expr("sum((high + low + close) / 3 * volume) AS value"),
         )
     )
-    so_far = Window.partitionBy(*TICKER_FIRST, "day").orderBy("ts")
+    so_far = ticker_window(*SERIES, "day").orderBy("ts")
     volume = F.sum("volume").over(so_far)
     return instants.withColumn("day", market_day()).select(
         *SERIES,
@@ -48,7 +49,7 @@ def daily_realized_volatility(bars: DataFrame) -> DataFrame:
         .agg(latest("close").alias("price"))
         .withColumn("day", market_day("start"))
     )
-    previous = F.lag("price").over(Window.partitionBy(*TICKER_FIRST, "day").orderBy("start"))
+    previous = F.lag("price").over(ticker_window(*SERIES, "day").orderBy("start"))
     return (
         prices.withColumn("move", F.log(F.col("price") / previous))
         .where("move IS NOT NULL")
@@ -66,7 +67,7 @@ def volume_profiles(bars: DataFrame) -> DataFrame:
         .groupBy(*SERIES, market_day().alias("day"), slot.alias("slot"))
         .agg(F.sum("volume").alias("volume"))
     )
-    share = F.col("volume") / F.sum("volume").over(Window.partitionBy(*TICKER_FIRST, "day"))
+    share = F.col("volume") / F.sum("volume").over(ticker_window(*SERIES, "day"))
     slots = (
         cells.withColumn("share", share)
         .groupBy(*SERIES, "slot")
@@ -77,7 +78,7 @@ def volume_profiles(bars: DataFrame) -> DataFrame:
         )
     )
     # Each day's shares add up to 1, so all of a series' shares add up to its number of days.
-    series_days = F.round(F.sum("shares").over(Window.partitionBy(*SERIES)))
+    series_days = F.round(F.sum("shares").over(ticker_window(*SERIES)))
     return slots.withColumn("mean_share", F.col("shares") / series_days).drop("shares")
 
 

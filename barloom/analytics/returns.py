@@ -12,6 +12,7 @@ from barloom.operators.closes import bar_returns, daily_closes, instant_closes,
 from barloom.operators.filters import unadjusted_equities
 from barloom.plans.blocks import BLOCK, across_blocks, with_block, within_block
 from barloom.plans.scratch import materialize
+from barloom.plans.windows import day_by_day
 
 _QUANTILE_ACCURACY = 5000
 
@@ -25,7 +26,7 @@ def total_returns(bars: DataFrame, splits: DataFrame, dividends: DataFrame) -> D
         F.coalesce(F.product("ratio"), F.lit(1.0)).alias("shares"),
         F.coalesce(F.sum("amount"), F.lit(0.0)).alias("cash"),
     ]
-    previous_close = F.lag("close").over(Window.partitionBy(*INSTRUMENT).orderBy("day"))
+    previous_close = F.lag("close").over(day_by_day(*INSTRUMENT))
     return (
         with_events(closes, events, totals)
         .withColumn("previous_close", previous_close)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barloom import model
 from barloom.model import SERIES, SPAN
 from barloom.plans.scratch import materialize
+from barloom.plans.windows import ticker_window
 
 HELD_SPAN = [f"held_{name}" for name in SPAN]
 IS_CONFLICT = "status IN ('conflict_start', 'conflict_end')"
@@ -89,7 +90,7 @@ def _at_their_turn(copies: DataFrame) -> DataFrame:
     The held span and ``status`` become those of its turn. It ``clashes`` if it conflicts with any
     of them, which settles a long queue of copies faster than asking only about the last.
     """
-    in_order = Window.partitionBy(*SERIES).orderBy("position")
+    in_order = ticker_window(*SERIES).orderBy("position")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
 
     def if_accepted(name: str) -> Column:

@@ -54,7 +54,7 @@ def merge_increments(store: BarStore, batches: DataFrame) -> None:
     """
     is_raw = F.col("adjustment").isin(*RAW_ADJUSTMENTS)
     arriving = batches.where(is_raw).withColumnRenamed("batch_id", "delivery_id")
-    instant = [*SERIES, "ts"]
+    instant = ["ts", *SERIES]
     newest = arriving.groupBy(instant).agg(F.max("delivery_id").alias("delivery_id"))
 
     held = store.bars_with_origin(arriving).drop("version")

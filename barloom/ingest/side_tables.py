@@ -6,7 +6,7 @@ newest snapshot without damage replaces all stored rows of its asset type, and o
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from barloom import model
@@ -82,13 +82,7 @@ def load_bare_tables(store: BarStore, lines: DataFrame) -> DataFrame:
         .agg(F.max("served_on").alias("served_on"), F.max_by("header", "served_on").alias("header"))
     )
     for file in newest_files.collect():
-        own = records
-        for name in metafiles.BARE_FILE:
-            own = own.where(F.col(name) == file[name])
-        typed = metafiles.typed_table(
-            own, [(field.column_name, field.data_type) for field in file.header]
-        )
-        store.metafile_table(file.asset_type, file.kind).replace(typed)
+        _store_bare_table(store, records, file)
     return columns
 
 
@@ -125,6 +119,14 @@ def _load(store: BarStore, name: str, parsed: DataFrame) -> DataFrame:
     return verdicts
 
 
+def _store_bare_table(store: BarStore, records: DataFrame, file: Row) -> None:
+    for name in metafiles.BARE_FILE:
+        records = records.where(F.col(name) == file[name])
+    columns = [(field.column_name, field.data_type) for field in file.header]
+    table = store.metafile_table(file.asset_type, file.kind)
+    table.replace(metafiles.typed_table(records, columns))
+
+
 def _records_loaded(verdicts: DataFrame, path: str) -> int:
     verdict = verdicts.first()
     if verdict is None or verdict.status == "empty":

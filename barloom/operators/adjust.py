@@ -7,7 +7,7 @@ small enough to broadcast.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.aggregates import latest
@@ -15,6 +15,7 @@ from barloom.functions.clock import market_day
 from barloom.model import BAR_COLUMNS, INSTRUMENT, PRICES
 from barloom.operators.filters import unadjusted_equities
 from barloom.plans.joins import interval_join
+from barloom.plans.windows import ticker_window
 
 _EQUITY_SERIES = [*INSTRUMENT, "timeframe"]
 
@@ -48,7 +49,7 @@ def split_and_dividend_adjusted(
     series_events = events.join(bars.select(_EQUITY_SERIES).distinct(), INSTRUMENT)
 
     # Within a day the events sort first, so the close they see is that of an earlier day.
-    so_far = Window.partitionBy(*_EQUITY_SERIES).orderBy("day", F.asc_nulls_first("close"))
+    so_far = ticker_window(*_EQUITY_SERIES).orderBy("day", F.asc_nulls_first("close"))
     factors = (
         closes.unionByName(series_events, allowMissingColumns=True)
         .withColumn("basis", F.last("close", ignorenulls=True).over(so_far))
@@ -79,7 +80,7 @@ def dividend_days(dividends: DataFrame) -> DataFrame:
 
 def backward_steps(events: DataFrame, keys: list[str], totals: Mapping[str, Column]) -> DataFrame:
     """The intervals between a key's event days, each with ``totals`` over all later events."""
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc("day"))
+    newest_first = ticker_window(*keys).orderBy(F.desc("day"))
     steps = events.select(
         *keys,
         F.lead("day").over(newest_first).alias("valid_from"),

@@ -5,7 +5,7 @@ which combine map-side. After them a series has at most one row per day, and a w
 bounded by the calendar; or one per instant, and windows run in the blocks of ``plans.blocks``.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.aggregates import latest
@@ -13,6 +13,7 @@ from barloom.functions.clock import market_day
 from barloom.model import INSTRUMENT, SERIES
 from barloom.operators.filters import select_bar_type
 from barloom.plans.blocks import with_neighbours
+from barloom.plans.windows import day_by_day, ticker_window
 
 
 def daily_closes(bars: DataFrame, keys: list[str]) -> DataFrame:
@@ -40,7 +41,7 @@ def adjusted_daily_stocks(bars: DataFrame) -> DataFrame:
 def stock_returns(bars: DataFrame) -> DataFrame:
     """That universe's ``close`` and ``daily_return`` on the previous close, by ticker and day."""
     closes = daily_closes(adjusted_daily_stocks(bars), ["ticker"])
-    previous = F.lag("close").over(Window.partitionBy("ticker").orderBy("day"))
+    previous = F.lag("close").over(day_by_day("ticker"))
     returns = closes.withColumn("daily_return", F.col("close") / previous - 1)
     return returns.where("daily_return IS NOT NULL")
 
@@ -54,14 +55,12 @@ def with_events(days: DataFrame, events: DataFrame, totals: list[Column]) -> Dat
     timeline = days.withColumn("own_day", F.col("day")).unionByName(
         events, allowMissingColumns=True
     )
-    counted_on = F.min("own_day").over(Window.partitionBy(*INSTRUMENT).orderBy(F.desc("day")))
+    counted_on = F.min("own_day").over(ticker_window(*INSTRUMENT).orderBy(F.desc("day")))
     carried = [F.max(name).alias(name) for name in days.columns if name not in (*INSTRUMENT, "day")]
     return (
         timeline.withColumn("day", counted_on)
         .where("day IS NOT NULL")
         .groupBy(*INSTRUMENT, "day")
         .agg(*carried, *totals)
-        .withColumn(
-            "previous_day", F.lag("day").over(Window.partitionBy(*INSTRUMENT).orderBy("day"))
-        )
+        .withColumn("previous_day", F.lag("day").over(day_by_day(*INSTRUMENT)))
     )

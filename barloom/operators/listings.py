@@ -28,11 +28,11 @@ def holding_periods(listings: DataFrame) -> DataFrame:
 
 def listings_for_requests(requests: DataFrame, listings: DataFrame) -> DataFrame:
     """Every listing of each symbol that a request names, within its asset type if it states one."""
-    asked = requested_tickers(requests).selectExpr(
-        "request_id", "ticker", "asset_type AS asked_type"
-    )
-    found = asked.join(listings, "ticker").where("asked_type IS NULL OR asked_type = asset_type")
-    return found.select("request_id", *LISTING_COLUMNS)
+    asked = requested_tickers(requests).select("request_id", F.struct(*INSTRUMENT).alias("key"))
+    # Each listing is offered with its asset type and without, so that the join is on equal keys.
+    untyped = F.struct(F.lit(None).cast("string").alias("asset_type"), "ticker")
+    offered = listings.withColumn("key", F.explode(F.array(F.struct(*INSTRUMENT), untyped)))
+    return asked.join(offered, "key").select("request_id", *LISTING_COLUMNS)
 
 
 def with_holders(bars: DataFrame, listings: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from barloom.model import BAR_TYPE, SERIES, SESSION_TYPES, SPAN, TICKER_FIRST
 from barloom.plans.scratch import materialize
 
 _VIEW = [*TICKER_FIRST, "hours"]
+_QUESTION = [*BAR_TYPE, "tickers", "start_date", "end_date", "hours"]
 _OPEN_END = 2**31 - 1
 
 
@@ -16,19 +17,44 @@ def summarise_reads(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """Give each request the number of series and bars it selects, and their first and last instant.
 
     A request for regular hours without a session has the ``status`` no_session and nulls; the rest
-    are ok. Bars are reduced to running totals per day, so a request costs two look-ups per series
-    that it matches, however long its date range.
+    are ok. Requests that ask the same are answered once.
     """
     has_session = F.coalesce(F.col("asset_type").isin(*SESSION_TYPES), F.lit(False))
-    requests = requests.withColumn("is_ok", has_session | (F.col("hours") != "regular"))
+    requests = requests.withColumns(
+        {"is_ok": has_session | (F.col("hours") != "regular"), "question": F.struct(*_QUESTION)}
+    )
+    first_asked = F.min("request_id").alias("request_id")
+    questions = requests.where("is_ok").groupBy("question").agg(first_asked)
+    spans = _selected_spans(questions.select("request_id", "question.*"), bars)
+    answers = questions.join(spans, "request_id").drop("request_id")
+    return requests.join(answers, "question", "left").selectExpr(
+        "request_id",
+        "if(is_ok, 'ok', 'no_session') AS status",
+        "if(is_ok, coalesce(series, 0), NULL) AS series",
+        "if(is_ok, coalesce(rows, 0), NULL) AS rows",
+        "first_ts",
+        "last_ts",
+    )
+
+
+def requested_tickers(requests: DataFrame) -> DataFrame:
+    """One row for each distinct non-null ``ticker`` that a request lists."""
+    return requests.withColumn("ticker", F.explode(F.array_distinct(F.array_compact("tickers"))))
+
 
+def _selected_spans(requests: DataFrame, bars: DataFrame) -> DataFrame:
+    """The number of ``series`` and the joint span of each request that selects any bar.
+
+    Bars are reduced to running totals per day. A date range cuts a series before its first day and
+    after its last, so it costs two look-ups per series, however long it is.
+    """
     days = materialize(_day_spans(bars))
-    reads = materialize(_matching_series(requests.where("is_ok"), days.select(SERIES).distinct()))
+    reads = materialize(_matching_series(requests, days.select(SERIES).distinct()))
     cuts = reads.selectExpr(*_VIEW, "explode(array(start_cut, end_cut)) AS cut").distinct()
     totals = materialize(_totals_at(cuts, days))
     at_start = totals.selectExpr(*_VIEW, "cut AS start_cut", "totals AS at_start")
     at_end = totals.selectExpr(*_VIEW, "cut AS end_cut", "totals AS at_end")
-    answers = (
+    return (
         reads.join(at_start, [*_VIEW, "start_cut"])
         .join(at_end, [*_VIEW, "end_cut"])
         .selectExpr(
@@ -41,19 +67,6 @@ def summarise_reads(requests: DataFrame, bars: DataFrame) -> DataFrame:
         .groupBy("request_id")
         .agg(F.count("*").alias("series"), *merged_span())
     )
-    return requests.join(answers, "request_id", "left").selectExpr(
-        "request_id",
-        "if(is_ok, 'ok', 'no_session') AS status",
-        "if(is_ok, coalesce(series, 0), NULL) AS series",
-        "if(is_ok, coalesce(rows, 0), NULL) AS rows",
-        "first_ts",
-        "last_ts",
-    )
-
-
-def requested_tickers(requests: DataFrame) -> DataFrame:
-    """One row for each distinct non-null ``ticker`` that a request lists."""
-    return requests.withColumn("ticker", F.explode(F.array_distinct(F.array_compact("tickers"))))
 
 
 def _day_spans(bars: DataFrame) -> DataFrame:

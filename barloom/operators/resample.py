@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom import model
@@ -16,8 +16,9 @@ from barloom.functions.clock import (
     market_day,
     second_of_day,
 )
-from barloom.model import BAR_COLUMNS, INSTRUMENT, PRICES, SERIES, TICKER_FIRST, TIMEFRAME_SECONDS
+from barloom.model import BAR_COLUMNS, INSTRUMENT, PRICES, SERIES, TIMEFRAME_SECONDS
 from barloom.operators.filters import select_bar_type, session_minutes
+from barloom.plans.windows import ticker_window
 
 _SESSION_MINUTES = (SESSION_CLOSE - SESSION_OPEN) // 60
 
@@ -95,7 +96,7 @@ def session_grid(bars: DataFrame) -> DataFrame:
         .agg(latest("close").alias("close"), F.sum("volume").alias("volume"))
     )
     # Each traded minute emits the slots up to the next one; the day's first also those before it.
-    in_session = Window.partitionBy(*TICKER_FIRST, "opening").orderBy("minute")
+    in_session = ticker_window(*SERIES, "opening").orderBy("minute")
     first_slot = F.when(F.row_number().over(in_session) > 1, F.col("minute")).otherwise(0)
     last_slot = F.lead("minute", 1, _SESSION_MINUTES).over(in_session) - 1
     return (

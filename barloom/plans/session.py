@@ -1,18 +1,17 @@
 """Working within the caller's session: temporary settings, and keeping all its cores busy."""
 
 import threading
-from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_settings_lock = threading.Lock()
-_blocks_using: Counter[tuple[SparkSession, str, str]] = Counter()
-_values_before: dict[tuple[SparkSession, str, str], str | None] = {}
+# For each temporary (session, key, value): how many blocks rely on it, and the value it displaced.
+_in_force: dict[tuple[SparkSession, str, str], tuple[int, str | None]] = {}
+_in_force_lock = threading.Lock()
 
 
 @contextmanager
@@ -21,22 +20,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
     Threads may ask for the same value at once; it stays until the last of them is done.
     """
-    uses = [(spark, key, value) for key, value in settings.items()]
-    with _settings_lock:
-        for use, (key, value) in zip(uses, settings.items()):
-            if not _blocks_using[use]:
-                _values_before[use] = spark.conf.get(key, None)
-                spark.conf.set(key, value)
-            _blocks_using[use] += 1
-    try:
+    with ExitStack() as applied:
+        for key, value in settings.items():
+            applied.enter_context(_setting(spark, key, value))
         yield
-    finally:
-        with _settings_lock:
-            for use, key in zip(uses, settings):
-                _blocks_using[use] -= 1
-                if not _blocks_using[use]:
-                    del _blocks_using[use]
-                    _restore(spark, key, _values_before.pop(use))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
@@ -63,8 +50,21 @@ def spread(table: DataFrame, *columns: str) -> DataFrame:
     return table.repartition(tasks, F.xxhash64(*columns))
 
 
-def _restore(spark: SparkSession, key: str, value: str | None) -> None:
-    if value is None:
-        spark.conf.unset(key)
-    else:
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    setting = (spark, key, value)
+    with _in_force_lock:
+        blocks, displaced = _in_force.get(setting) or (0, spark.conf.get(key, None))
         spark.conf.set(key, value)
+        _in_force[setting] = (blocks + 1, displaced)
+    try:
+        yield
+    finally:
+        with _in_force_lock:
+            blocks, displaced = _in_force.pop(setting)
+            if blocks > 1:
+                _in_force[setting] = (blocks - 1, displaced)
+            elif displaced is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, displaced)

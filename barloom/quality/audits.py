@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barloom.functions.clock import market_day
 from barloom.model import BAR_COLUMNS, SERIES
 from barloom.plans.joins import lookup_join
+from barloom.plans.windows import day_by_day
 
 FAULTS = {
     "null_price": "open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL",
@@ -49,7 +50,7 @@ def trading_day_gaps(bars: DataFrame) -> DataFrame:
             F.lead("day").over(calendar_order).alias("day_after"),
         )
     )
-    series_order = Window.partitionBy(*SERIES).orderBy("day")
+    series_order = day_by_day(*SERIES)
     gaps = lookup_join(daily.distinct(), calendar, ["asset_type", "day"]).select(
         *SERIES,
         F.lag("day_after").over(series_order).alias("gap_start"),

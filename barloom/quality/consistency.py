@@ -12,6 +12,7 @@ from barloom.operators.closes import daily_closes, with_events
 from barloom.operators.filters import select_bar_type, session_minutes
 from barloom.plans.joins import lookup_join
 from barloom.plans.scratch import materialize
+from barloom.plans.windows import day_by_day
 
 
 def daily_against_minutes(bars: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -150,9 +151,7 @@ def adjustment_steps(
         F.expr("count_if(NOT is_split) > 0 AS has_dividend"),
     ]
     days = with_events(factors, events.where("day IS NOT NULL").distinct(), flags)
-    step = F.try_divide(
-        "factor", F.lag("factor").over(Window.partitionBy(*INSTRUMENT).orderBy("day"))
-    )
+    step = F.try_divide("factor", F.lag("factor").over(day_by_day(*INSTRUMENT)))
     steps = days.select(
         *INSTRUMENT, "day", "previous_day", step.alias("step"), "has_split", "has_dividend"
     )

@@ -1,6 +1,6 @@
 """Audits of splits, dividends and rolls. One wrong event shifts a whole adjusted history."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import market_day
@@ -9,6 +9,7 @@ from barloom.operators.adjust import split_days
 from barloom.operators.closes import daily_closes, with_events
 from barloom.operators.filters import select_bar_type, unadjusted_equities
 from barloom.operators.futures import roll_schedule
+from barloom.plans.windows import day_by_day
 
 
 def event_faults(catalog: DataFrame, splits: DataFrame, dividends: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def confirm_splits(bars: DataFrame, splits: DataFrame) -> DataFrame:
     """
     closes = daily_closes(select_bar_type(unadjusted_equities(bars), timeframe="1day"), INSTRUMENT)
     days = with_events(closes, split_days(splits), [F.product("ratio").alias("ratio")])
-    in_order = Window.partitionBy(*INSTRUMENT).orderBy("day")
+    in_order = day_by_day(*INSTRUMENT)
 
     def fits(jump: Column) -> Column:
         """True if the jump misses the ratio by less than half of what no change at all would."""

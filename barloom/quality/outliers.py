@@ -1,14 +1,15 @@
 """Bad ticks: closes far from their neighbours, and bars unlike the rest of their series."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import market_day
-from barloom.model import BAR_COLUMNS, BAR_TYPE, SERIES, TICKER_FIRST
+from barloom.model import BAR_COLUMNS, BAR_TYPE, SERIES
 from barloom.operators.closes import instant_closes
 from barloom.plans.blocks import with_neighbours
 from barloom.plans.joins import lookup_join
 from barloom.plans.scratch import materialize, written
+from barloom.plans.windows import ticker_window
 from barloom.quality.audits import FAULTS
 
 
@@ -42,7 +43,7 @@ def spikes(bars: DataFrame, threshold: float = 0.1, reach: int = 5) -> DataFrame
     Neighbours are up to ``reach`` closes on either side within the day; at least four are needed.
     """
     closes = instant_closes(bars.where("timeframe != '1day'")).withColumn("day", market_day())
-    in_day = Window.partitionBy(*TICKER_FIRST, "day").orderBy("ts")
+    in_day = ticker_window(*SERIES, "day").orderBy("ts")
     around = [F.lag("close", offset).over(in_day) for offset in range(-reach, reach + 1) if offset]
     # Sorted descending, the nulls from beyond the ends of the day come last.
     neighbours = closes.withColumns(
@@ -72,7 +73,7 @@ def anomaly_scores(bars: DataFrame, threshold: float = 10.0) -> DataFrame:
     that the fixed checks of the quality audit miss.
     """
     neighbours = with_neighbours(instant_closes(bars), "close").drop("close", "block")
-    described = bars.join(neighbours, [*SERIES, "ts"], "left").selectExpr(
+    described = bars.join(neighbours, ["ts", *SERIES], "left").selectExpr(
         *BAR_COLUMNS, *(f"{formula} AS {name}" for name, formula in _FEATURES.items())
     )
     described = written(described)
@@ -81,9 +82,8 @@ def anomaly_scores(bars: DataFrame, threshold: float = 10.0) -> DataFrame:
         name: F.expr(f"coalesce(abs({offset}) / greatest({name}_scale, {_LEAST_SCALE}), 0)")
         for name, offset in offsets.items()
     }
-    main_feature = F.greatest(
-        *(F.struct(F.col(name).alias("distance"), F.lit(name).alias("name")) for name in _FEATURES)
-    )
+    largest = F.greatest(*_FEATURES)
+    main_feature = F.coalesce(*(F.when(F.col(name) == largest, name) for name in _FEATURES))
     return (
         lookup_join(described, _normal_bars(described), SERIES, "left")
         .withColumns(distances)
@@ -91,7 +91,7 @@ def anomaly_scores(bars: DataFrame, threshold: float = 10.0) -> DataFrame:
         .select(
             *BAR_COLUMNS,
             "score",
-            main_feature["name"].alias("main_feature"),
+            main_feature.alias("main_feature"),
             (F.col("score") > threshold).alias("is_anomaly"),
             F.expr(f"coalesce({' OR '.join(FAULTS.values())}, false)").alias("breaks_rule"),
         )

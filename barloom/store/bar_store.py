@@ -151,7 +151,10 @@ class BarStore:
         return files.WorkFolder(self.spark, f"{self.root}/_staging", keep_on_error)
 
     def import_bars(self, bars: DataFrame) -> None:
-        """Store a table of bars unchecked, each of its series replacing any held copy."""
+        """Store a table of bars unchecked, each of its series replacing any held copy.
+
+        The table may be derived from this store, but not from the very series that it replaces.
+        """
         no_delivery = F.lit(None).cast("bigint")
         self.replace_series(
             bars.withColumn("delivery_id", no_delivery),

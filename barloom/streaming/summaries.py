@@ -8,6 +8,7 @@ from barloom.functions.clock import bucket_start
 from barloom.model import BAR_COLUMNS, SERIES, SPAN, TICKER_FIRST, TIMEFRAME_SECONDS
 from barloom.operators.filters import select_bar_type
 from barloom.plans.blocks import block_number
+from barloom.plans.windows import ticker_window
 from barloom.streaming.live_table import Summary
 
 _ONE_BAR_SPAN = ["ts AS first_ts", "ts AS last_ts", "1L AS rows"]
@@ -105,7 +106,7 @@ def activity_runs(longest_pause_minutes: int = 30) -> Summary:
         # Whatever starts within one pause is one run. Merging that first, map-side, leaves the
         # window a few dozen rows for each day of a series, however many bars the day has.
         pieces = merged_by(runs, bucket_start(pause, "first_ts"))
-        in_order = Window.partitionBy(*TICKER_FIRST).orderBy("first_ts")
+        in_order = ticker_window(*SERIES).orderBy("first_ts")
         reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         follows_break = F.unix_micros("first_ts") - F.unix_micros(reached) > pause * 1_000_000
         pieces = pieces.withColumn("follows_break", follows_break)

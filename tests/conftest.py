@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Europe/Rome")
         .config("spark.driver.memory", "6g")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -33,6 +35,12 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data_dir() -> str:
+    """The smallest sample with enough history to train and score the models."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> BarStore:
     return BarStore(spark, str(tmp_path / "store"))

@@ -83,6 +83,17 @@ def test_return_quantiles_are_returns_of_about_the_right_rank(spark, data_dir):
         assert abs(places - count * percent / 100).min() <= 0.001 * count + 1
 
 
+def test_return_quantiles_pass_over_odd_closes_and_repeats(spark):
+    bars = daily("2019-12-30", [1, None, 2, 0, -5, 1, 4]) * 2 + daily("2020-01-05", [3])
+    bars += daily("2019-06-01", [7], ticker="LONE")
+    quantiles = returns.return_quantiles(bars_table(spark, bars), percents=(1, 50, 99))
+    assert rows(quantiles, "year", "percent", "returns", "value") == [
+        (2020, 1, 3, -0.5),
+        (2020, 50, 3, 1),
+        (2020, 99, 3, 3),
+    ]
+
+
 def test_stock_bars_survive_without_a_benchmark(spark):
     aligned = alignment.with_index_level(bars_table(spark, [bar("2024-01-02 10:00")] * 2))
     assert rows(aligned, "ticker", "index_ts", "index_close") == [("AA", None, None)] * 2

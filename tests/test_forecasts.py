@@ -4,11 +4,37 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from barloom.analytics import forecasts
+from barloom.analytics import forecasts, queries
 from tests.builders import bars_table, daily, day, returns_table, rows
+from tests.compare import assert_same_rows, run_sql
 
 TRAIN_BEFORE = day("2024-05-01")
 
+HELD_OUT_RANGES = """
+WITH ranges AS (
+    SELECT asset_type, adjustment, ticker, timezone('America/New_York', ts)::DATE AS day,
+           max(ln(high / low)) AS actual
+    FROM bars WHERE timeframe = '1day' AND high > low AND low > 0 GROUP BY ALL
+)
+SELECT *, avg(actual) OVER earlier AS baseline FROM ranges
+WINDOW earlier AS (PARTITION BY asset_type, adjustment, ticker ORDER BY day
+                   ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
+QUALIFY count(*) OVER earlier = 20 AND day >= '2026-09-01'
+"""
+HELD_OUT_DIRECTIONS = """
+WITH closes AS (
+    SELECT ticker, timezone('America/New_York', ts)::DATE AS day,
+           last(close ORDER BY ts, close) AS close
+    FROM bars
+    WHERE (asset_type, adjustment, timeframe) = ('stock', 'adj_splitdiv', '1day') AND close > 0
+    GROUP BY ALL
+)
+SELECT ticker, day, lag(close) OVER by_day / lag(close, 2) OVER by_day - 1 AS previous_return,
+       close > lag(close) OVER by_day AS went_up
+FROM closes WINDOW by_day AS (PARTITION BY ticker ORDER BY day)
+QUALIFY row_number() OVER by_day > 6 AND day >= '2026-09-01'
+"""
+
 
 def garch_path(returns, omega, alpha, beta):
     """Log-likelihood and final variance by the plain recursion; parameters may be arrays."""
@@ -70,6 +96,17 @@ def range_bars(log_ranges: dict[str, np.ndarray]) -> list[dict]:
     ]
 
 
+def squared_log_error(found: pd.DataFrame, name: str) -> float:
+    return (np.log(found[name] / found.actual) ** 2).mean()
+
+
+def test_range_forecasts_on_the_held_out_sample_days(spark, large_data_dir):
+    scored = queries.volatility_forecast(spark, large_data_dir)
+    assert_same_rows(scored.drop("forecast"), run_sql(HELD_OUT_RANGES, large_data_dir))
+    found = scored.toPandas()
+    assert squared_log_error(found, "forecast") < squared_log_error(found, "baseline")
+
+
 def test_range_forecasts_beat_the_baseline_without_looking_ahead(spark):
     random = np.random.default_rng(0)
     log_ranges = {f"T{number}": autoregressive(random, 180, 0.8, 0.3) for number in range(20)}
@@ -83,10 +120,7 @@ def test_range_forecasts_beat_the_baseline_without_looking_ahead(spark):
 
     found = forecast()
     assert len(found) == 20 * 59
-    model, baseline = (
-        (np.log(found[name] / found.actual) ** 2).mean() for name in ("forecast", "baseline")
-    )
-    assert model < 0.6 * baseline
+    assert squared_log_error(found, "forecast") < 0.6 * squared_log_error(found, "baseline")
     for values in log_ranges.values():
         values[-1] += 1
     assert forecast().forecast.equals(found.forecast)
@@ -97,6 +131,14 @@ def area_under_curve(scores: pd.Series, positive: pd.Series) -> float:
     return (scores.rank()[positive].sum() - hits * (hits + 1) / 2) / (hits * misses)
 
 
+def test_directions_on_the_held_out_sample_days(spark, large_data_dir):
+    scored = queries.next_day_direction(spark, large_data_dir)
+    assert_same_rows(scored.drop("probability"), run_sql(HELD_OUT_DIRECTIONS, large_data_dir))
+    found = scored.toPandas()
+    reversal = area_under_curve(-found.previous_return, found.went_up)
+    assert area_under_curve(found.probability, found.went_up) > reversal - 0.01
+
+
 @pytest.mark.parametrize("carry", [-0.3, 0.3])
 def test_direction_is_learnt_from_the_data_without_looking_ahead(spark, carry):
     random = np.random.default_rng(0)

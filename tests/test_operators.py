@@ -138,7 +138,7 @@ def test_read_requests_with_odd_selectors(spark):
         ({"start_date": day("2024-01-04"), "end_date": day("2024-01-02")}, ("ok", 0, 0)),
         ({"hours": "regular", "asset_type": "stock"}, ("ok", 1, 2)),
         ({"hours": "regular"}, ("no_session", None, None)),
-    ]
+    ] * 2
     requests = [
         {"request_id": number, "hours": "all", **case[0]} for number, case in enumerate(cases)
     ]

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
@@ -133,9 +134,17 @@ def test_components_of_a_long_chain_a_hub_and_separate_groups(spark):
 
 
 def test_scratch_space_is_where_the_session_says(spark):
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    path = scratch_path(spark, "test")
-    assert path.startswith(folder or spark.sparkContext.getCheckpointDir())
+    folder = spark.conf.get("spark.checkpoint.dir")
+    assert scratch_path(spark, "test").startswith(folder)
+    assert folder in spark.sparkContext.getCheckpointDir()
+
+
+def test_a_cluster_that_names_no_shared_folder_is_refused():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(cluster, "test")
 
 
 def test_actions_run_together_all_end_before_an_error_is_raised(spark):

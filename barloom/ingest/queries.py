@@ -202,5 +202,5 @@ def _bars_with_batch(store: BarStore) -> DataFrame:
 
 def _store_with_side_table(name: str, rows: DataFrame) -> BarStore:
     store = scratch_store(rows.sparkSession)
-    store.side_table(name).replace(rows)
+    store.import_side_table(name, rows)
     return store

@@ -40,7 +40,7 @@ _CORRUPTION = (
 )
 
 
-def open_path(path: str) -> BinaryIO:
+def _open_path(path: str) -> BinaryIO:
     """Open a mounted or remote file for random access."""
     if path.startswith(("/", "file:")):
         return open(re.sub(r"^file:(//)?", "", path), "rb")
@@ -48,12 +48,6 @@ def open_path(path: str) -> BinaryIO:
     return file_system.open_input_file(inner)
 
 
-def file_size(path: str) -> int:
-    """The size of a file in bytes."""
-    with open_path(path) as file:
-        return file.seek(0, io.SEEK_END)
-
-
 def unzip_batches(
     batches: Iterator[pa.RecordBatch], keep: list[str], block_chars: int, with_text: bool
 ) -> Iterator[pa.RecordBatch]:
@@ -82,7 +76,7 @@ def _archive_blocks(archive: dict, block_chars: int) -> Iterator[dict]:
     in_memory = "content" in archive
     # A failing disk or network is no verdict on the archive: the task fails and is tried again.
     corruption = (*_CORRUPTION, OSError) if in_memory else _CORRUPTION
-    with io.BytesIO(archive["content"]) if in_memory else open_path(archive["path"]) as file:
+    with io.BytesIO(archive["content"]) if in_memory else _open_path(archive["path"]) as file:
         try:
             opened = zipfile.ZipFile(file)
             width = _payload_width(opened)

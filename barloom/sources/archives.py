@@ -1,9 +1,9 @@
 """Zipped archives as tables.
 
-A table of archives has a row per zip, which it holds in ``content`` or points to with ``path``.
-Paths suit archives of many gigabytes: their members are shared out among tasks by byte range.
-Python only inflates. The text is shuffled in blocks of about a megabyte before Spark splits and
-parses it, so one huge archive or member keeps the whole cluster busy rather than one core.
+A table of archives has a row per zip, which it holds in ``content`` or points to with ``path`` and
+``size``. Paths suit archives of many gigabytes: their members are shared out among tasks by byte
+range. Python only inflates. The text is shuffled in blocks of about a megabyte before Spark splits
+and parses it, so one huge archive or member keeps the whole cluster busy rather than one core.
 """
 
 from collections.abc import Sequence
@@ -56,6 +56,7 @@ def landed_zips(reader: DataFrameReader | DataStreamReader, folder: str) -> Data
         archive_id.alias("archive_id"),
         *(stated(name).alias(name) for name in (*_REQUIRED_FOLDERS, *_OPTIONAL_FOLDERS)),
         "path",
+        F.col("length").alias("size"),
     )
 
 
@@ -77,7 +78,7 @@ def unzip(
     if "content" in archives.columns:
         work = archives.select(*keep, "content")
     else:
-        work = _byte_ranges(archives.select(*keep, "path"), split_bytes)
+        work = _byte_ranges(archives, keep, split_bytes)
     schema = StructType(
         [*(work.schema[name] for name in keep), *from_arrow_schema(_unzip.BLOCK_FIELDS)]
     )
@@ -146,17 +147,17 @@ def misfiled_tickers(archives: DataFrame) -> DataFrame:
     return named.select("archive_id", "ticker", "members", problem.alias("problem")).dropna()
 
 
-def _byte_ranges(archives: DataFrame, split_bytes: int) -> DataFrame:
+def _byte_ranges(archives: DataFrame, keep: list[str], split_bytes: int) -> DataFrame:
     """One row for every ``split_bytes`` of each zip file, with about that many bytes to a task."""
-    identity = F.struct(*archives.drop("path").columns)
-    size = F.udf(_unzip.file_size, "bigint", useArrow=True)("path")
-    sized = materialize(archives.withColumn("size", size))
-    files, ids, total = sized.agg(F.count("*"), F.count_distinct(identity), F.sum("size")).first()
+    files, ids, total_size = archives.agg(
+        F.count("*"), F.count_distinct(F.struct(*keep)), F.zeroifnull(F.sum("size"))
+    ).first()
     if ids < files:
         raise ValueError("two zip files have the same id, and would be read as one archive")
 
-    ranges = sized.selectExpr(
-        *archives.columns, f"{split_bytes}L AS split_bytes", f"size div {split_bytes} + 1 AS splits"
+    cores = archives.sparkSession.sparkContext.defaultParallelism
+    tasks = total_size // split_bytes + min(max(files, 1), cores)
+    ranges = archives.selectExpr(
+        *keep, "path", f"{split_bytes}L AS split_bytes", f"size div {split_bytes} + 1 AS splits"
     )
-    tasks = (total or 0) // split_bytes + archives.sparkSession.sparkContext.defaultParallelism
     return ranges.withColumn("split", F.expr("explode(sequence(0, splits - 1))")).repartition(tasks)

@@ -43,6 +43,14 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(hadoop_path))
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The size of a file in bytes. Raises ``FileNotFoundError`` if there is none."""
+    file_system, hadoop_path = _locate(spark, path)
+    if not file_system.exists(hadoop_path):
+        raise FileNotFoundError(path)
+    return file_system.getFileStatus(hadoop_path).getLen()
+
+
 def leading_bytes(spark: SparkSession, path: str, count: int) -> bytes:
     """The first few bytes of a file."""
     file_system, hadoop_path = _locate(spark, path)

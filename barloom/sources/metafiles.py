@@ -21,6 +21,9 @@ from barloom.sources.tables import small_table
 
 BARE_FILE = ["asset_type", "kind", "served_on"]
 
+# How a zip begins: with its first member, or, if it has none, with the end of its directory.
+_ZIP_SIGNATURES = (b"PK\x03\x04", b"PK\x05\x06")
+
 # Narrowest first: a bare CSV's column takes the first type that fits all its values.
 _PARSERS = {"bigint": parse_whole, "double": parse_decimal, "date": parse_date, "string": non_empty}
 
@@ -48,9 +51,10 @@ def read_metafile(
 ) -> DataFrame:
     """One served file as metafile lines. Its first bytes tell a zip from a bare CSV."""
     path = absolute_path(path)
-    if files.leading_bytes(spark, path, 4) in (b"PK\x03\x04", b"PK\x05\x06"):
-        archive = small_table(spark, "path string", [{"path": path}])
-        blocks = materialize(unzip(archive.withColumn("archive_id", F.lit(1))))
+    file = {"archive_id": 1, "path": path, "size": files.file_size(spark, path)}
+    if files.leading_bytes(spark, path, 4) in _ZIP_SIGNATURES:
+        archive = small_table(spark, "archive_id bigint, path string, size bigint", [file])
+        blocks = materialize(unzip(archive))
         if broken := unreadable_archives(blocks).first():
             raise UnreadableArchiveError(f"{path}: {broken.error}")
         lines = block_lines(blocks).selectExpr("line_no AS line_id", "member", "line")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from barloom import model
 from barloom.errors import NotOfferedError
 from barloom.functions.text import matches
+from barloom.sources.files import file_size
 from barloom.sources.tables import small_table
 
 
@@ -53,11 +54,12 @@ def zip_files(
     """
     if first_id is None:
         first_id = new_delivery_id()
-    rows = [
-        {"archive_id": archive_id, **asdict(request), "path": absolute_path(path)}
-        for archive_id, (path, request) in enumerate(files, start=first_id)
-    ]
-    return small_table(spark, f"{model.REQUEST_SCHEMA}, path string", rows)
+    rows = []
+    for archive_id, (path, request) in enumerate(files, start=first_id):
+        path = absolute_path(path)
+        size = file_size(spark, path)
+        rows.append({"archive_id": archive_id, **asdict(request), "path": path, "size": size})
+    return small_table(spark, f"{model.REQUEST_SCHEMA}, path string, size bigint", rows)
 
 
 def new_delivery_id() -> int:

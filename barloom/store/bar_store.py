@@ -161,6 +161,15 @@ class BarStore:
             series_spans(bars).withColumn("delivery_id", no_delivery),
         )
 
+    def import_side_table(self, name: str, rows: DataFrame) -> None:
+        """Store a side table's rows unchecked, replacing the held rows of their asset types."""
+        table = self.side_table(name)
+        held = table.read_or_empty()
+        # There are only a few asset types, so this side may be broadcast.
+        arriving_types = F.broadcast(rows.select("asset_type").distinct())
+        kept = held.join(arriving_types, "asset_type", "left_anti")
+        table.replace(rows.select(held.columns).unionByName(kept))
+
     def replace_series(
         self, bars: DataFrame, spans: DataFrame, logs: Mapping[str, DataFrame] | None = None
     ) -> None:

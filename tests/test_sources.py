@@ -92,6 +92,11 @@ def test_a_zip_file_shared_out_by_byte_range_reads_like_its_content(spark, tmp_p
     assert_same_rows(by_path, by_content)
 
 
+def test_a_missing_zip_is_an_error_and_no_verdict(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="absent.zip"):
+        zip_files(spark, [(tmp_path / "absent.zip", ArchiveRequest("fx", "1day"))])
+
+
 @pytest.mark.parametrize("split_bytes", ["100", "128m"])
 def test_an_unpacked_folder_has_the_lines_of_its_zip_however_it_is_split(
     spark, tmp_path, split_bytes

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from barloom.model import BAR_COLUMNS, LISTING_SCHEMA
+from barloom.model import BAR_COLUMNS, LISTING_SCHEMA, SPLIT_SCHEMA
 from barloom.plans.session import session_settings
 from barloom.store.bar_store import BarStore
 from barloom.store.snapshots import SnapshotTable
@@ -151,13 +151,20 @@ def test_listings_are_looked_up_by_symbol_and_asset_type(spark, store):
         listing("AA", "New Co", "2010-01-01", "2020-01-01"),
         listing("BB", "", "2010-01-01", "2020-01-01"),
     ]
-    store.side_table("listings").replace(spark.createDataFrame(holders, LISTING_SCHEMA))
+    store.import_side_table("listings", spark.createDataFrame(holders, LISTING_SCHEMA))
     found = store.ticker_listing(asset_type="stock", ticker="AA")
     assert rows(found, "full_name") == ["New Co", "Old Co"]
     with pytest.raises(FileNotFoundError):
         store.ticker_listing(asset_type="etf")
 
 
+def test_importing_a_side_table_replaces_only_the_asset_types_it_has(spark, store):
+    for served in ([("AA", "stock"), ("FUND", "etf")], [("BB", "stock")], []):
+        splits = [(ticker, day("2020-01-01"), 2.0, asset_type) for ticker, asset_type in served]
+        store.import_side_table("splits", spark.createDataFrame(splits, SPLIT_SCHEMA))
+    assert rows(store.splits(), "ticker") == ["BB", "FUND"]
+
+
 def test_a_snapshot_stays_readable_until_the_next_is_complete(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path / "table"), "id bigint")
     table.replace(spark.range(3), {"notes": spark.range(1)})

@@ -1,6 +1,6 @@
-"""Measures within the trading day. Every window here spans one day of one series."""
+"""Measures within the trading day: running prices, volatility and the spread of volume."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.analytics.kmeans import with_clusters
@@ -14,7 +14,7 @@ from barloom.functions.clock import (
 )
 from barloom.model import EQUITY_TYPES, SERIES, TIMEFRAME_SECONDS
 from barloom.operators.filters import session_minutes
-from barloom.plans.windows import ticker_window
+from barloom.plans.windows import day_by_day, ticker_window
 
 _HALF_HOUR = TIMEFRAME_SECONDS["30min"]
 
@@ -67,19 +67,23 @@ def volume_profiles(bars: DataFrame) -> DataFrame:
         .groupBy(*SERIES, market_day().alias("day"), slot.alias("slot"))
         .agg(F.sum("volume").alias("volume"))
     )
-    share = F.col("volume") / F.sum("volume").over(ticker_window(*SERIES, "day"))
+    # A series now has at most 48 rows for each day, and stays in one task for the remaining steps.
+    in_order = day_by_day(*SERIES)
+    day_volume = F.sum("volume").over(in_order.rangeBetween(Window.currentRow, Window.currentRow))
     slots = (
-        cells.withColumn("share", share)
+        cells.withColumns(
+            {"share": F.col("volume") / day_volume, "day_number": F.dense_rank().over(in_order)}
+        )
         .groupBy(*SERIES, "slot")
         .agg(
             F.sum("volume").alias("volume"),
             F.count("*").alias("days"),
             F.sum("share").alias("shares"),
+            F.max("day_number").alias("day_number"),
         )
     )
-    # Each day's shares add up to 1, so all of a series' shares add up to its number of days.
-    series_days = F.round(F.sum("shares").over(ticker_window(*SERIES)))
-    return slots.withColumn("mean_share", F.col("shares") / series_days).drop("shares")
+    mean_share = F.col("shares") / F.max("day_number").over(ticker_window(*SERIES))
+    return slots.select(*SERIES, "slot", "volume", "days", mean_share.alias("mean_share"))
 
 
 def session_profile_clusters(bars: DataFrame, clusters: int = 4) -> DataFrame:

@@ -41,6 +41,11 @@ def day_start(day: Column | str) -> Column:
     return F.to_utc_timestamp(midnight, MARKET_ZONE)
 
 
+def has_clock_change(day: Column) -> Column:
+    """True for a date that is not 24 hours long in New York."""
+    return F.unix_seconds(day_start(F.date_add(day, 1))) - F.unix_seconds(day_start(day)) != DAY
+
+
 def bucket_start(seconds: int, ts: Column | str = "ts") -> Column:
     """The start of the clock-aligned bucket that holds ``ts``, for buckets up to an hour long."""
     epoch = F.unix_seconds(ts)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barloom.functions.aggregates import latest
 from barloom.functions.clock import market_day
 from barloom.model import BAR_COLUMNS, EQUITY_TYPES, INSTRUMENT, SERIES, SESSION_TYPES, VALUES
-from barloom.operators.closes import daily_closes, with_events
+from barloom.operators.closes import with_events
 from barloom.operators.filters import select_bar_type, session_minutes
 from barloom.plans.joins import lookup_join
 from barloom.plans.scratch import materialize
@@ -138,10 +138,17 @@ def adjustment_steps(
     is missing from the side tables, or is a bad price.
     """
     daily = select_bar_type(bars.where(F.col("asset_type").isin(*EQUITY_TYPES)), timeframe="1day")
-    raw = daily_closes(select_bar_type(daily, adjustment="UNADJUSTED"), INSTRUMENT)
-    adjusted = daily_closes(select_bar_type(daily, adjustment="adj_splitdiv"), INSTRUMENT)
-    factors = raw.join(adjusted.withColumnRenamed("close", "adjusted"), ["day", *INSTRUMENT])
-    factors = factors.selectExpr(*INSTRUMENT, "day", "adjusted / close AS factor")
+    closes = {
+        name: F.when(F.col("adjustment") == name, F.col("close"))
+        for name in ("adj_splitdiv", "UNADJUSTED")
+    }
+    factors = (
+        daily.where(F.col("adjustment").isin(*closes) & (F.col("close") > 0))
+        .withColumns(closes)
+        .groupBy(market_day().alias("day"), *INSTRUMENT)
+        .agg((latest("adj_splitdiv") / latest("UNADJUSTED")).alias("factor"))
+        .where("factor IS NOT NULL")
+    )
 
     events = splits.selectExpr(*INSTRUMENT, "date AS day", "true AS is_split").union(
         dividends.selectExpr(*INSTRUMENT, "date AS day", "false AS is_split")

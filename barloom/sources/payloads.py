@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.clock import HOUR, localize, utc_offset, wall_seconds
+from barloom.functions.clock import HOUR, has_clock_change, localize, utc_offset, wall_seconds
 from barloom.functions.symbols import is_payload, payload_ticker
 from barloom.functions.text import (
     DECIMAL,
@@ -14,6 +14,7 @@ from barloom.functions.text import (
     is_blank,
     matches,
     non_empty,
+    parse_date,
     parse_stamp,
     stamp_seconds,
 )
@@ -91,15 +92,14 @@ def clock_change_lines(lines: DataFrame) -> DataFrame:
         lines.where(is_payload(member) & (F.col("asset_type") != "crypto"))
         .withColumns({"ticker": payload_ticker(member), "stamp": F.substring_index("line", ",", 1)})
         .where("ticker IS NOT NULL AND substring(stamp, 12, 2) IN ('01', '02', '03')")
+        .where(has_clock_change(parse_date(F.substring("stamp", 1, 10))))
         .withColumn("wall", parse_stamp(F.col("stamp")))
         .withColumn("ts", localize(F.col("wall"), F.col("asset_type")))
     )
     # Both kinds, and all lines that share an instant with them, land in the hour after a change.
     hour_before = F.timestamp_seconds(F.unix_seconds("ts") - HOUR)
     near = stamped.withColumn("shift", utc_offset("ts") - utc_offset(hour_before))
-    kind = F.when(F.col("shift") < 0, "repeated").when(
-        wall_seconds() != F.col("wall"), "skipped"
-    )
+    kind = F.when(F.col("shift") < 0, "repeated").when(wall_seconds() != F.col("wall"), "skipped")
     near = near.where(F.abs("shift") == HOUR)
     near = materialize(near.select(*LINE_KEY, "ticker", "stamp", kind.alias("kind"), "ts"))
 

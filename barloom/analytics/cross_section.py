@@ -25,7 +25,11 @@ def biggest_moves(returns: DataFrame, count: int = 5) -> DataFrame:
 
 
 def yearly_betas(returns: DataFrame, least_days: int = 30) -> DataFrame:
-    """Regress each stock's returns on the equal-weighted market's, year by year."""
+    """Regress each stock's returns on the equal-weighted market's, year by year.
+
+    A year needs ``least_days`` returns. ``alpha`` is per day, and a figure that constant returns
+    leave undefined is null.
+    """
     returns = materialize(returns.drop("close"))
     market = returns.groupBy("day").agg(F.avg("daily_return").alias("market"))
     # The market has one row per calendar day however many stocks there are, so it may be broadcast.
@@ -58,7 +62,11 @@ def yearly_betas(returns: DataFrame, least_days: int = 30) -> DataFrame:
 
 
 def momentum_portfolios(bars: DataFrame, lookback_months: int = 3) -> DataFrame:
-    """Sort stocks each month into quintiles by their past return, and average what followed."""
+    """Sort stocks each month into quintiles by their past return, and average what followed.
+
+    The signal is the return over the ``lookback_months`` before the month, and the outcome that
+    over the month itself. Quintile 5 has the past winners.
+    """
     closes = (
         adjusted_daily_stocks(bars)
         .where("close > 0")
@@ -90,7 +98,10 @@ def momentum_portfolios(bars: DataFrame, lookback_months: int = 3) -> DataFrame:
 
 
 def most_traded(bars: DataFrame, listings: DataFrame, count: int = 25) -> DataFrame:
-    """Each month's ``count`` stocks with most dollar volume, on the days when they were listed."""
+    """Each month's ``count`` stocks with most dollar volume, on the days when they were listed.
+
+    Companies that were delisted later take part, so a backtest on it has no survivorship bias.
+    """
     ticker = F.col("ticker")
     days = (
         select_bar_type(bars, "stock", "UNADJUSTED", "1day")

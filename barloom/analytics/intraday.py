@@ -20,7 +20,10 @@ _HALF_HOUR = TIMEFRAME_SECONDS["30min"]
 
 
 def running_vwap(bars: DataFrame) -> DataFrame:
-    """The session's volume-weighted average price so far, at every stock and ETF minute bar."""
+    """The session's volume-weighted average price so far, at every stock and ETF minute bar.
+
+    A bar's price is the mean of its high, low and close. Identical rows count once.
+    """
     instants = (
         session_minutes(bars, EQUITY_TYPES)
         .where("high > 0 AND low > 0 AND close > 0 AND volume > 0")
@@ -59,7 +62,10 @@ def daily_realized_volatility(bars: DataFrame) -> DataFrame:
 
 
 def volume_profiles(bars: DataFrame) -> DataFrame:
-    """Each series' volume by half-hour ``slot`` of the clock, and its mean share of a day."""
+    """Each series' volume by half-hour ``slot`` of the clock, and its mean share of a day.
+
+    Identical rows count once. A slot's share is 0 on a day when it is empty, so shares add up to 1.
+    """
     slot = F.floor(second_of_day() / _HALF_HOUR).cast("int")
     cells = (
         bars.where("timeframe = '1min' AND volume > 0")

@@ -18,7 +18,11 @@ _QUANTILE_ACCURACY = 5000
 
 
 def total_returns(bars: DataFrame, splits: DataFrame, dividends: DataFrame) -> DataFrame:
-    """Daily price and total returns of stocks and ETFs, from unadjusted closes and their events."""
+    """Daily price and total returns of stocks and ETFs, from unadjusted closes and their events.
+
+    A day's return is on the previous day with a close. It counts the splits since that day, and the
+    total return also the dividends.
+    """
     closes = daily_closes(unadjusted_equities(bars).where("timeframe = '1day'"), INSTRUMENT)
     paid = dividend_days(dividends.where("amount > 0"))
     events = split_days(splits).unionByName(paid, allowMissingColumns=True)

@@ -34,7 +34,7 @@ _TABLES = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if it stopped at a refused delivery."""
+    """Run one command. The exit status is 1 if it stopped at a refusal or a missing file."""
     options = _parser().parse_args(argv)
     if options.command is None:
         for name, query in named_queries().items():
@@ -45,8 +45,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName("barloom").config(map=settings).getOrCreate()
     try:
         result = options.command(spark, options)
-    except barloom.RefusedError as refusal:
-        print(f"refused: {refusal}", file=sys.stderr)
+    except (barloom.RefusedError, FileNotFoundError) as error:
+        print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return 1
 
     if isinstance(result, str):

@@ -37,7 +37,11 @@ def stitched(bars: DataFrame, contract_dates: DataFrame) -> DataFrame:
 
 
 def ratio_adjusted(bars: DataFrame, contract_dates: DataFrame) -> DataFrame:
-    """``contin_adj_ratio`` series, scaled so that rolls leave no jump in percentage returns."""
+    """``contin_adj_ratio`` series, scaled so that rolls leave no jump in percentage returns.
+
+    Each roll multiplies all earlier prices by the new close over the old, taken at the last instant
+    before it when both were positive. A roll without such an instant changes nothing.
+    """
     contracts, schedule = _contract_bars(bars), materialize(roll_schedule(contract_dates))
     rolls = _closes_at_rolls(contracts.where("close > 0"), schedule)
     steps = backward_steps(rolls, _CONTINUOUS_SERIES, {"scale": F.product(F.expr("new / old"))})
@@ -48,7 +52,11 @@ def ratio_adjusted(bars: DataFrame, contract_dates: DataFrame) -> DataFrame:
 
 
 def difference_adjusted(bars: DataFrame, contract_dates: DataFrame) -> DataFrame:
-    """``contin_adj_absolute`` series, shifted so that rolls leave no jump in price points."""
+    """``contin_adj_absolute`` series, shifted so that rolls leave no jump in price points.
+
+    Each roll adds the new close less the old to all earlier prices, which may turn negative. The
+    closes are those of the last instant before it when both traded; without one it adds nothing.
+    """
     contracts, schedule = _contract_bars(bars), materialize(roll_schedule(contract_dates))
     rolls = _closes_at_rolls(contracts, schedule)
     steps = backward_steps(rolls, _CONTINUOUS_SERIES, {"shift": F.expr("sum(new - old)")})
@@ -59,7 +67,10 @@ def difference_adjusted(bars: DataFrame, contract_dates: DataFrame) -> DataFrame
 
 
 def term_structure(bars: DataFrame) -> DataFrame:
-    """Each root's daily curve: contracts by delivery, with spread and carry to the front one."""
+    """Each root's daily curve: contracts by delivery, with spread and carry to the front one.
+
+    ``carry`` is the log of a close over the front's, per year between their deliveries.
+    """
     closes = _with_delivery(daily_closes(_daily_contracts(bars), ["contract"]))
     curve = Window.partitionBy("root", "day").orderBy("delivery")
     front_close = F.first("close").over(curve)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barloom.model import BAR_TYPE
 from barloom.plans.joins import lookup_join
+from barloom.plans.scratch import written
 from barloom.sources.requests import ArchiveRequest, new_delivery_id, require_offered
 
 _FILE_SPLIT = ["member", "split_start"]
@@ -21,17 +22,19 @@ def read_payload_folder(
     Raises ``NotOfferedError`` if the request is one that may not be loaded.
     """
     require_offered(spark, request)
+    if delivery_id is None:
+        delivery_id = new_delivery_id()
     # The name comes percent-encoded, except for a plus sign, which would be decoded as a space.
-    lines = spark.read.text(str(folder), pathGlobFilter="*.txt").selectExpr(
+    scanned = spark.read.text(str(folder), pathGlobFilter="*.txt").selectExpr(
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS member",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS row_id",
         "make_valid_utf8(value) AS line",
     )
+    # Spark cuts splits by the cores it has at the time, so a second scan could number rows anew.
+    lines = written(scanned)
     return lookup_join(lines, _line_offsets(lines), _FILE_SPLIT).select(
-        F.lit(new_delivery_id() if delivery_id is None else delivery_id)
-        .cast("bigint")
-        .alias("delivery_id"),
+        F.lit(delivery_id).cast("bigint").alias("delivery_id"),
         *(F.lit(getattr(request, level)).alias(level) for level in BAR_TYPE),
         "member",
         (F.col("row_id") + F.col("offset")).alias("line_no"),

@@ -74,6 +74,7 @@ class LiveTable:
         return self._summary.combine(rows).withColumn("folder", self._summary.folder)
 
     def _stored(self, spark: SparkSession) -> DataFrame:
+        """The table's rows, less the blank ones that stand in emptied folders."""
         return read_partitions(spark, self._table_path, self._schema).where("ticker IS NOT NULL")
 
     def _merge_batch(self, batch: DataFrame, batch_id: int) -> None:

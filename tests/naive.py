@@ -105,9 +105,8 @@ class NaiveStore:
                 "rows": count,
             }
 
-        if archive["adjustment"] in RESTATED_ADJUSTMENTS and archive["period"] in (
-            "month", "week", "day"
-        ):
+        is_increment = archive["period"] in ("month", "week", "day")
+        if is_increment and archive["adjustment"] in RESTATED_ADJUSTMENTS:
             return result("not_offered")
         payloads = payloads_of(archive["content"])
         if payloads is None:

@@ -99,6 +99,17 @@ def test_refusals_raise_and_file_nothing(store, file_zip):
     assert store.bars().count() == store.catalog().count() == 0
 
 
+def test_an_unpacked_archive_extends_what_its_zip_filed(spark, store, file_zip, tmp_path):
+    file_zip({"AA_1.txt": payload("2020-01-01", 2)})
+    folder = tmp_path / "unpacked"
+    folder.mkdir()
+    (folder / "AA_1.txt").write_text(payload("2020-01-01", 5))
+    outcomes = barloom.file_unzipped(store, barloom.read_payload_folder(spark, folder, REQUEST))
+    assert rows(outcomes, "outcome", "tickers", "rows") == [("filed", 1, 5)]
+    assert rows(logs.series_verdicts(store), "status") == ["extended", "new"]
+    assert_catalog_describes_bars(store)
+
+
 def test_every_outcome_in_one_run(spark, store):
     archives = [
         archive(1, {"AA_1.txt": payload("2020-01-01", 5)}),

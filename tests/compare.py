@@ -1,5 +1,6 @@
 """Comparing a Spark result with DuckDB's, or with rows worked out in plain Python."""
 
+import inspect
 from pathlib import Path
 
 import duckdb
@@ -7,16 +8,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-import barloom
 from barloom.jobs import named_queries
 
 
 def stated_queries() -> dict[str, tuple]:
     """Each query that has an SQL statement of its result beside it, as name: (function, SQL)."""
     queries = named_queries()
+    folders = {Path(inspect.getfile(query)).parent for query in queries.values()}
     return {
         file.stem: (queries[file.stem], file.read_text(encoding="utf-8"))
-        for file in sorted(Path(barloom.__file__).parent.glob("*/sql/*.sql"))
+        for folder in sorted(folders)
+        for file in sorted(folder.glob("sql/*.sql"))
     }
 
 

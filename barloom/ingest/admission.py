@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barloom import model
 from barloom.model import SERIES, SPAN
-from barloom.plans.scratch import materialize
+from barloom.plans.scratch import materialize, materialize_with
 from barloom.plans.windows import ticker_window
 
 HELD_SPAN = [f"held_{name}" for name in SPAN]
@@ -58,7 +58,7 @@ def admit(copies: DataFrame, catalog: DataFrame, on_conflict: str = "refuse") ->
     if on_conflict == "replace":
         assessed = materialize(_at_their_turn(copies.withColumn("accepted", F.lit(True))))
     else:
-        assessed = _settled(materialize(copies))
+        assessed = _settled(copies)
     return assessed.drop("clashes")
 
 
@@ -71,17 +71,17 @@ def _settled(copies: DataFrame) -> DataFrame:
     that changes no verdict has reached it. That takes as many passes as the longest chain of
     refusals that hinge on each other, however many deliveries there are.
     """
-    clashing = copies.where(IS_CONFLICT)
-    while True:
-        refused = clashing.selectExpr("delivery_id", "false AS accepted").distinct()
-        supposed = copies.join(refused, "delivery_id", "left").fillna(True, ["accepted"])
-        assessed = materialize(_at_their_turn(supposed))
-        deliveries = assessed.groupBy("delivery_id", "accepted").agg(
-            F.bool_or("clashes").alias("clashes")
+    refused = F.bool_or("clashes").over(Window.partitionBy("delivery_id"))
+    as_filed = {name: F.col(f"filed.{name}") for name in (*HELD_SPAN, "status")}
+    assessed = copies.withColumns({"clashes": F.expr(IS_CONFLICT), "filed": F.struct(*as_filed)})
+    assessed, changed = assessed.withColumn("refused", refused), True
+    while changed:
+        supposed = assessed.withColumns({**as_filed, "accepted": ~F.col("refused")})
+        assessed, [changed] = materialize_with(
+            _at_their_turn(supposed).withColumn("refused", refused),
+            F.expr("any(accepted = refused)"),
         )
-        if deliveries.where("accepted = clashes").isEmpty():
-            return assessed
-        clashing = assessed.where("clashes")
+    return assessed.drop("filed", "refused")
 
 
 def _at_their_turn(copies: DataFrame) -> DataFrame:

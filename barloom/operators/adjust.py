@@ -1,8 +1,8 @@
 """Back-adjusting stock and ETF bars for splits and dividends.
 
 The events of an instrument become a step function of the day, worked out on the small event table.
-The bars only look their step up, so they are never sorted, and not shuffled while the steps are
-small enough to broadcast.
+Dividends also need each day's close, to which the bars are reduced map-side. Otherwise the bars
+only look their step up, and are not shuffled while the steps are small enough to broadcast.
 """
 
 from collections.abc import Mapping

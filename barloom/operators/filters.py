@@ -99,7 +99,8 @@ def trailing_periods(
     starts = starts.unpivot(BAR_TYPE, None, "period", "period_start")
     if letter:
         bars = bars.where(F.col("ticker").startswith(letter.upper()))
-    within = lookup_join(bars, starts, BAR_TYPE, where=F.expr("ts >= period_start"))
+    # There are a few hundred bar types at most, so this side may be broadcast.
+    within = bars.join(F.broadcast(starts), BAR_TYPE).where("ts >= period_start")
     return within.select("period", *bars.columns)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from barloom.plans.scratch import materialize
+from barloom.plans.scratch import materialize, materialize_with
 
 BROADCAST_BYTES_SETTING = "spark.barloom.broadcastBytes"
 ROWS_PER_TASK_SETTING = "spark.barloom.rowsPerTask"
@@ -34,7 +34,8 @@ def lookup_join(
     broadcast and the facts are not shuffled. Otherwise both sides are shuffled, with the heavy keys
     of the facts salted over several tasks. ``how`` is inner, left, left_semi or left_anti.
     """
-    return _measured_join(facts, materialize(lookup), keys, how, where)
+    lookup, [size] = materialize_with(lookup, _size_in_bytes(lookup))
+    return _sized_join(facts, lookup, size, keys, how, where)
 
 
 def interval_join(
@@ -46,23 +47,25 @@ def interval_join(
     they are dropped from the result. A key with very many intervals is also matched on a calendar
     bucket, so that a fact is tested only against the intervals near its day.
     """
-    intervals = materialize(intervals)
+    most_of_one_key = F.get(F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(1)), 0)["count"]
+    intervals, [size, most] = materialize_with(intervals, _size_in_bytes(intervals), most_of_one_key)
     facts = facts.withColumn("_day", day)
     holds_day = F.expr("_day >= coalesce(valid_from, _day) AND _day <= coalesce(valid_to, _day)")
 
-    crowded = intervals.groupBy(keys).count().where(F.col("count") > _CROWDED_KEY_INTERVALS)
-    if not crowded.isEmpty():
+    if (most or 0) > _CROWDED_KEY_INTERVALS:
+        crowded = intervals.groupBy(keys).count().where(F.col("count") > _CROWDED_KEY_INTERVALS)
         facts, intervals = _bucketed(facts, intervals, crowded.select(keys))
-        keys = [*keys, "_bucket"]
-    joined = _measured_join(facts, intervals, keys, how, holds_day)
+        joined = lookup_join(facts, intervals, [*keys, "_bucket"], how, holds_day)
+    else:
+        joined = _sized_join(facts, intervals, size, keys, how, holds_day)
     return joined.drop("_day", "_bucket", "valid_from", "valid_to")
 
 
-def _measured_join(
-    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, where: Column | None = None
+def _sized_join(
+    facts: DataFrame, lookup: DataFrame, size: int, keys: list[str], how: str, where: Column | None
 ) -> DataFrame:
     limit = facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
-    if _size_in_bytes(lookup) <= int(limit):
+    if size <= int(limit):
         lookup = F.broadcast(lookup)
     else:
         facts, lookup = _salted(facts, lookup, keys)
@@ -76,11 +79,10 @@ def _measured_join(
     return joined.drop("_salt", *aliases.values())
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+def _size_in_bytes(table: DataFrame) -> Column:
     """The size of a table as uncompressed Spark rows."""
     fields = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in table.schema)
-    [(size,)] = table.selectExpr(f"sum(16L + {fields})").collect()
-    return size or 0
+    return F.expr(f"coalesce(sum(16L + {fields}), 0)")
 
 
 def _bytes_of(value: str, kind: DataType) -> str:
@@ -125,7 +127,7 @@ def _bucketed(
     made of an open interval without losing a match.
     """
     keys = crowded.columns
-    crowded = materialize(crowded.withColumn("_last", F.lit(_LAST_BUCKET)))
+    crowded = crowded.withColumn("_last", F.lit(_LAST_BUCKET))
     last = F.coalesce("_last", F.lit(0))
 
     def bucket(day: str, if_open: Column) -> Column:
@@ -133,7 +135,7 @@ def _bucketed(
         return F.least(F.greatest(number, F.lit(0)), last)
 
     def with_bucket(table: DataFrame, value: Column) -> DataFrame:
-        marked = _measured_join(table, crowded, keys, "left")
+        marked = lookup_join(table, crowded, keys, "left")
         return marked.select(*table.columns, value.alias("_bucket"))
 
     covered = F.sequence(bucket("valid_from", F.lit(0)), bucket("valid_to", last))

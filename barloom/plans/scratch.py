@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from barloom.plans.parquet import VERIFY_PAGE_CHECKSUMS, write_parquet
 
@@ -32,6 +32,13 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def materialize_with(table: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
+    """As ``materialize``, together with some aggregates of the table that cost no job of their own."""
+    observed = Observation()
+    named = [total.alias(f"total_{place}") for place, total in enumerate(totals)]
+    return materialize(table.observe(observed, *named)), list(observed.get.values())
+
+
 def written(table: DataFrame, path: str | None = None, folders: Sequence[str] = ()) -> DataFrame:
     """Write a table as Parquet to a new path, by default a scratch one, and read it from there.
 

@@ -117,7 +117,8 @@ def _normal_bars(described: DataFrame) -> DataFrame:
         own, borrowed = F.zeroifnull(name) * bars, F.col(f"typical_{name}") * _PRIOR_BARS
         return (own + borrowed) / (bars + _PRIOR_BARS)
 
-    return lookup_join(series, typical, BAR_TYPE).select(
+    # There are a few hundred bar types at most, so this side may be broadcast.
+    return series.join(F.broadcast(typical), BAR_TYPE).select(
         *SERIES,
         "traded_centre",
         F.sqrt(blended("traded")).alias("traded_scale"),

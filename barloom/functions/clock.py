@@ -7,6 +7,8 @@ work on epoch seconds instead, so no job has to change or trust that setting.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barloom.model import TIMEFRAME_SECONDS
+
 MARKET_ZONE = "America/New_York"
 HOUR = 3600
 DAY = 24 * HOUR
@@ -46,7 +48,13 @@ def has_clock_change(day: Column) -> Column:
     return F.unix_seconds(day_start(F.date_add(day, 1))) - F.unix_seconds(day_start(day)) != DAY
 
 
-def bucket_start(seconds: int, ts: Column | str = "ts") -> Column:
+def timeframe_seconds() -> Column:
+    """The length of each row's ``timeframe``; a minute for one that is unknown."""
+    lengths = " ".join(f"WHEN '{name}' THEN {length}" for name, length in TIMEFRAME_SECONDS.items())
+    return F.expr(f"bigint(CASE timeframe {lengths} ELSE 60 END)")
+
+
+def bucket_start(seconds: int | Column, ts: Column | str = "ts") -> Column:
     """The start of the clock-aligned bucket that holds ``ts``, for buckets up to an hour long."""
     epoch = F.unix_seconds(ts)
     return F.timestamp_seconds(epoch - F.pmod(epoch, F.lit(seconds)))

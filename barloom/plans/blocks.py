@@ -7,7 +7,8 @@ inside a block, and whatever must cross a boundary travels through a table with
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barloom.model import SERIES, TICKER_FIRST, TIMEFRAME_SECONDS
+from barloom.functions.clock import timeframe_seconds
+from barloom.model import SERIES, TICKER_FIRST
 
 BARS_PER_BLOCK_SETTING = "spark.barloom.barsPerBlock"
 _DEFAULT_BARS_PER_BLOCK = 16_384
@@ -15,18 +16,12 @@ _DEFAULT_BARS_PER_BLOCK = 16_384
 BLOCK = [*TICKER_FIRST, "block"]
 
 
-def block_number(bars_per_block: int, ts: str = "ts") -> Column:
-    """A number that rises with ``ts`` once per ``bars_per_block`` lengths of a row's timeframe."""
-    lengths = " ".join(f"WHEN '{name}' THEN {length}" for name, length in TIMEFRAME_SECONDS.items())
-    width = f"{bars_per_block}L * CASE timeframe {lengths} ELSE 60 END"
-    # A key that cannot be null adds no filter to one side of a self-join, so both share a shuffle.
-    return F.expr(f"coalesce(floor(unix_seconds({ts}) / ({width})), 0)")
-
-
 def with_block(bars: DataFrame) -> DataFrame:
     """Add each bar's ``block``, of the length set in ``spark.barloom.barsPerBlock``."""
     setting = bars.sparkSession.conf.get(BARS_PER_BLOCK_SETTING, str(_DEFAULT_BARS_PER_BLOCK))
-    return bars.withColumn("block", block_number(int(setting)))
+    number = F.floor(F.unix_seconds("ts") / (timeframe_seconds() * int(setting)))
+    # A key that cannot be null adds no filter to one side of a self-join, so both share a shuffle.
+    return bars.withColumn("block", F.coalesce(number, F.lit(0)))
 
 
 def within_block() -> WindowSpec:

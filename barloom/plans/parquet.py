@@ -1,5 +1,6 @@
 """The one way in which this library writes Parquet."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -39,5 +40,8 @@ def write_parquet(
     writer = table.write.options(
         partitionOverwriteMode="dynamic", **no_dictionaries, **_NO_CHECKSUM_FILES
     )
+    if mode == "append":
+        # Under a shared id, this job would also commit the files that a killed one left behind.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
     with session_settings(table.sparkSession, _MICROSECOND_TIMESTAMPS):
         writer.parquet(path, mode, list(folders) or None, compression)

@@ -1,28 +1,27 @@
-"""A Parquet table that a stream keeps current.
+"""A Parquet table that a stream keeps current, at a cost that follows the batch and not the table.
 
 With no watermark, Spark's state store would have to hold every key for ever. So the table is the
-state: each micro-batch is merged into the few folders it touches, and the rest is not even read.
+state. Each micro-batch is summarised into a segment of its own, and reads merge the segments. The
+newest segments are folded into the one before them only once they have grown to a quarter of its
+size. So there are few segments, and a row is rewritten a logarithmic number of times.
 """
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from barloom.plans.parquet import write_parquet
-from barloom.plans.scratch import materialize, written
+from barloom.plans.parquet import VERIFY_PAGE_CHECKSUMS, write_parquet
 from barloom.sources import files
 from barloom.sources.tables import empty_table
-from barloom.store.partitions import read_partitions, write_partitions
 
 _COMPLETE = "_COMPLETE"
-
-
-def _own_folders(fresh: DataFrame) -> Column:
-    """A filter of literals, so that Spark prunes by it. Their number is bounded by the calendar."""
-    return F.col("folder").isin([row.folder for row in fresh.select("folder").distinct().collect()])
+_SEGMENT = re.compile(rf"(.*/([0-9]+)-([0-9]+)-\w+)/{_COMPLETE}")
+# A fold rewrites at most so many times the size of what is newer, and waits for so many segments.
+_FOLD_RATIO = 4
 
 
 @dataclass(frozen=True)
@@ -30,16 +29,21 @@ class Summary:
     """What a live table holds.
 
     ``prepare`` turns each stream row into a row of the table. ``combine`` merges such rows, and
-    gives the same result however they are ordered or grouped. ``folder`` says where a merged row is
-    kept. ``present`` drops the columns that only serve the merging. ``reach`` picks the folders
-    that can change when rows arrive; by default, just those that the rows fall in.
+    gives the same result however they are ordered or grouped. ``present`` drops the columns that
+    only serve the merging.
     """
 
     prepare: Callable[[DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
-    folder: Column
     present: Callable[[DataFrame], DataFrame]
-    reach: Callable[[DataFrame], Column] = _own_folders
+
+
+class _Segment(NamedTuple):
+    """A folder with the merged rows of the micro-batches ``first`` to ``last``."""
+
+    first: int
+    last: int
+    path: str
 
 
 class LiveTable:
@@ -49,65 +53,72 @@ class LiveTable:
         self._spark = stream.sparkSession
         self._rows = summary.prepare(stream)
         self._summary = summary
-        self._schema = self._combined(empty_table(self._spark, self._rows.schema)).schema
+        self._schema = summary.combine(empty_table(self._spark, self._rows.schema)).schema
         self._location = str(location).rstrip("/")
-        self._table_path = f"{self._location}/table"
-        self._pending: dict[int, files.WorkFolder] = {}
+        self._made: dict[tuple[int, int], files.WorkFolder] = {}
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Follow the stream from its saved progress; the arguments are those of Spark's trigger."""
-        writer = self._rows.writeStream.foreachBatch(self._merge_batch)
+        writer = self._rows.writeStream.foreachBatch(self._add_batch)
         writer = writer.trigger(**trigger) if trigger else writer
         return writer.option("checkpointLocation", f"{self._location}/progress").start()
 
     def catch_up(self) -> DataFrame:
         """Merge everything that has arrived, stop, and return the table."""
         self.start(availableNow=True).awaitTermination()
-        self._drop_pending()
         return self.read()
 
     def read(self) -> DataFrame:
-        """The table as it stands."""
-        return self._summary.present(self._stored(self._spark).drop("folder"))
-
-    def _combined(self, rows: DataFrame) -> DataFrame:
-        return self._summary.combine(rows).withColumn("folder", self._summary.folder)
-
-    def _stored(self, spark: SparkSession) -> DataFrame:
-        """The table's rows, less the blank ones that stand in emptied folders."""
-        return read_partitions(spark, self._table_path, self._schema).where("ticker IS NOT NULL")
-
-    def _merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._drop_pending(running=batch_id)
-        fresh = self._combined(batch)
-        folders = fresh if batch_id == 0 else self._merged_folders(fresh, batch_id)
-        write_partitions(folders, self._table_path, ["folder"], ["ticker"])
-
-    def _merged_folders(self, fresh: DataFrame, batch_id: int) -> DataFrame:
-        """The new content of the folders that a batch changes, saved before any is replaced.
-
-        Spark replays the batch that was running at a crash, when the table may hold some, all or
-        none of it. The replay finds the saved content and only writes it again, so that no row is
-        counted twice or lost.
-        """
-        spark, prefix = fresh.sparkSession, f"{self._location}/pending/{batch_id}"
-        if markers := files.glob(spark, f"{prefix}-*/{_COMPLETE}"):
-            path = markers[0].removesuffix(f"/{_COMPLETE}")
-        else:
-            self._pending[batch_id] = files.WorkFolder(spark, prefix)
-            path = self._pending[batch_id].path
-            self._save_merged(materialize(fresh), path)
-            files.create_marker(spark, f"{path}/{_COMPLETE}")
-        return spark.read.schema(self._schema).parquet(f"{path}/merged", f"{path}/emptied")
-
-    def _save_merged(self, fresh: DataFrame, path: str) -> None:
-        held = self._stored(fresh.sparkSession).where(self._summary.reach(fresh))
-        merged = written(self._combined(held.unionByName(fresh)), f"{path}/merged")
-        # Spark replaces only folders that get a row, so one whose rows all moved gets a blank row.
-        emptied = held.select("folder").distinct().subtract(merged.select("folder").distinct())
-        write_parquet(emptied, f"{path}/emptied")
-
-    def _drop_pending(self, running: int | None = None) -> None:
-        """Remove what this object saved for batches that Spark has since recorded as done."""
-        for batch_id in self._pending.keys() - {running}:
-            self._pending.pop(batch_id).remove()
+        """The table as it stands, with one current row for each key."""
+        return self._summary.present(self._merged(self._segments()))
+
+    def compact(self) -> None:
+        """Fold all segments into one, while the stream is stopped, so that reads need no merge."""
+        if len(segments := self._segments()) > 1:
+            self._fold(segments)
+
+    def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Spark replays the batch that was running at a crash; it then finds its segment done."""
+        if all(segment.last < batch_id for segment in self._segments()):
+            self._write(self._summary.combine(batch), batch_id, batch_id)
+
+        due, newer_bytes = [], 0
+        for segment in self._segments():
+            size = files.folder_size(self._spark, segment.path)
+            if due and size > _FOLD_RATIO * newer_bytes:
+                break
+            due.append(segment)
+            newer_bytes += size
+        if len(due) >= _FOLD_RATIO:
+            self._fold(due)
+
+    def _segments(self) -> list[_Segment]:
+        """The complete segments that no wider one has replaced, newest first."""
+        markers = files.glob(self._spark, f"{self._location}/segments/*/{_COMPLETE}")
+        named = (_SEGMENT.fullmatch(marker).groups() for marker in markers)
+        found = [_Segment(int(first), int(last), path) for path, first, last in named]
+        current: list[_Segment] = []
+        for segment in sorted(found, key=lambda each: (-each.last, each.first)):
+            if not current or segment.last < current[-1].first:
+                current.append(segment)
+        return current
+
+    def _merged(self, segments: list[_Segment]) -> DataFrame:
+        if not segments:
+            return empty_table(self._spark, self._schema)
+        reader = self._spark.read.schema(self._schema).options(**VERIFY_PAGE_CHECKSUMS)
+        rows = reader.parquet(*(segment.path for segment in segments))
+        return rows if len(segments) == 1 else self._summary.combine(rows)
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        folder = files.WorkFolder(self._spark, f"{self._location}/segments/{first}-{last}")
+        write_parquet(rows.sortWithinPartitions("ticker"), folder.path, mode="append")
+        files.create_marker(self._spark, f"{folder.path}/{_COMPLETE}")
+        self._made[first, last] = folder
+
+    def _fold(self, segments: list[_Segment]) -> None:
+        """Replace segments by one. Those that an earlier run wrote are left to retention."""
+        self._write(self._merged(segments), segments[-1].first, segments[0].last)
+        for first, last, _ in segments:
+            if folder := self._made.pop((first, last), None):
+                folder.remove()

@@ -1,6 +1,8 @@
 """Streams give the batch answer under any row order, batching, restart or crash."""
 
+from datetime import timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 
 from barloom import landed_zips
 from barloom.ingest import logs
-from barloom.model import BAR_SCHEMA
+from barloom.model import BATCH_SCHEMA
+from barloom.sources import files
 from barloom.streaming import landing, live_table, summaries
 from barloom.streaming.live_table import LiveTable
-from tests.builders import bar, bars_table, ny, payload, rows, zipped
+from tests.builders import bar, batches_table, daily, ny, payload, rows, zipped
 from tests.compare import assert_same_rows, run_sql, stated_queries
 
 
@@ -23,8 +26,8 @@ def feed(spark, tmp_path):
     def land_and_catch_up(summary, bars):
         folder = str(tmp_path / "landing")
         if bars:
-            bars_table(spark, bars).coalesce(1).write.parquet(folder, mode="append")
-        stream = spark.readStream.schema(BAR_SCHEMA).parquet(folder)
+            batches_table(spark, bars).coalesce(1).write.parquet(folder, mode="append")
+        stream = spark.readStream.schema(BATCH_SCHEMA).parquet(folder)
         return LiveTable(stream, summary, str(tmp_path / "live")).catch_up()
 
     return land_and_catch_up
@@ -49,7 +52,6 @@ def test_shuffled_rows_over_three_restarts(spark, data_dir, tmp_path, name, tabl
         pq.write_table(source.take(part), folder / f"{number}.parquet")
         result = query(spark, str(tmp_path), str(tmp_path / "live"))
     assert_same_rows(result, run_sql(sql, data_dir))
-    assert not list((tmp_path / "live/pending").iterdir())
 
 
 def test_a_late_bar_unites_two_runs(feed):
@@ -64,48 +66,70 @@ def test_a_late_bar_unites_two_runs(feed):
     ]
 
 
-def test_a_run_that_grows_into_the_next_folder_leaves_nothing_behind(feed, monkeypatch):
-    monkeypatch.setattr(summaries, "_MINUTES_PER_RUN_FOLDER", 60)
+def test_a_long_new_run_joins_one_that_ended_hours_before_its_own_end(feed):
     runs = summaries.activity_runs()
-    before = set(feed(runs, [bar("2001-01-02 10:00"), bar("2024-01-02 10:50")]).inputFiles())
-    grown = feed(runs, [bar("2024-01-02 11:10")])
-    assert rows(grown, "run_end", "rows") == [
-        (ny("2001-01-02 10:00"), 1), (ny("2024-01-02 11:10"), 2)
-    ]
-    assert len(before & set(grown.inputFiles())) == 1
-    assert feed(runs, [bar("2024-01-02", timeframe="1day")]).count() == 2
-
-
-def test_a_long_new_run_joins_one_that_ended_several_folders_before_its_own_end(feed, monkeypatch):
-    monkeypatch.setattr(summaries, "_MINUTES_PER_RUN_FOLDER", 60)
-    runs = summaries.activity_runs()
-    feed(runs, [bar("2024-01-02 09:50")])
+    feed(runs, [bar("2001-01-02 10:00"), bar("2024-01-02 09:50")])
     unbroken = [bar(f"2024-01-02 {hour}:{minute}") for hour in range(10, 15) for minute in (10, 40)]
-    assert rows(feed(runs, unbroken), "run_start", "rows") == [(ny("2024-01-02 09:50"), 11)]
+    expected = [(ny("2001-01-02 10:00"), 1), (ny("2024-01-02 09:50"), 11)]
+    assert rows(feed(runs, unbroken), "run_start", "rows") == expected
+    assert rows(feed(runs, daily("2024-01-02", [1])), "run_start", "rows") == expected
 
 
-def test_a_late_bar_corrects_its_bucket_and_rewrites_no_other_folder(feed):
+def test_a_late_bar_corrects_its_bucket(feed):
     buckets = summaries.five_minute_bars()
-    before = set(
-        feed(buckets, [bar("2001-01-02 10:02", 2), bar("2024-01-02 10:00", 9)]).inputFiles()
-    )
+    feed(buckets, [bar("2001-01-02 10:02", 2), bar("2024-01-02 10:00", 9)])
     corrected = feed(buckets, [bar("2001-01-02 10:01", 1), bar("2001-01-02 10:04", None)])
     assert rows(corrected, "open", "close", "source_bars") == [(1, 2, 3), (9, 9, 1)]
-    assert len(before & set(corrected.inputFiles())) == 1
 
 
+@pytest.mark.parametrize("name", ["latest_versions", "activity_runs", "five_minute_bars"])
+def test_a_batch_writes_about_as_many_rows_as_it_holds(feed, tmp_path, name):
+    summary, tickers = getattr(summaries, name)(), [f"T{number}" for number in range(40)]
+    random = np.random.default_rng(0)
+    history = [
+        bar(ny("2020-01-01") + timedelta(minutes=int(minute)), ticker=ticker, volume=int(minute))
+        for ticker in tickers
+        for minute in random.integers(2_000_000, size=600)
+    ]
+    batches = [
+        daily("2024-01-02", [1], ticker="T0"),
+        [bar("2020-01-02 10:00", ticker="T0")],
+        *([bar(f"2024-01-02 10:0{minute}", ticker=ticker) for ticker in tickers] for minute in range(2)),
+    ]
+    filled = seen = set(feed(summary, history).inputFiles())
+    for count, batch in enumerate(batches, start=1):
+        now = set(feed(summary, batch).inputFiles())
+        written = sum(pq.read_metadata(urlparse(file).path).num_rows for file in now - seen)
+        assert filled < now and written <= sum(map(len, batches[:count]))
+        seen = now
+    assert len({Path(file).parent for file in seen}) == 2
+
+
+def test_compacting_leaves_one_segment_and_removes_only_what_the_run_made(spark, feed, tmp_path):
+    catalog = summaries.catalog()
+    feed(catalog, [bar("2024-01-02 10:00")])
+    batches_table(spark, [bar("2024-01-02 10:01", 5)]).write.parquet(str(tmp_path / "landing"), "append")
+    stream = spark.readStream.schema(BATCH_SCHEMA).parquet(str(tmp_path / "landing"))
+    table = LiveTable(stream, catalog, str(tmp_path / "live"))
+    table.catch_up()
+    table.compact()
+    assert rows(table.read(), "rows", "last_close") == [(2, 5)]
+    assert sorted(path.name[:3] for path in (tmp_path / "live/segments").iterdir()) == ["0-0", "0-1"]
+
+
+@pytest.mark.parametrize("step", [(live_table, "write_parquet"), (files, "create_marker")])
 @pytest.mark.parametrize("earlier_batches", [0, 1])
-def test_a_crash_after_the_table_was_written_doubles_nothing(feed, monkeypatch, earlier_batches):
-    catalog, write = summaries.catalog(), live_table.write_partitions
+def test_a_crash_after_the_table_was_written_doubles_nothing(feed, monkeypatch, earlier_batches, step):
+    catalog, write = summaries.catalog(), getattr(*step)
     for _ in range(earlier_batches):
         feed(catalog, [bar("2024-01-02 10:00")])
 
-    def write_then_die(*arguments):
-        write(*arguments)
+    def write_then_die(*arguments, **options):
+        write(*arguments, **options)
         raise OSError("lost the cluster")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(live_table, "write_partitions", write_then_die)
+        patch.setattr(*step, write_then_die)
         feed(catalog, [bar("2024-01-02 10:01", 5)])
     assert rows(feed(catalog, []), "rows", "last_close") == [(earlier_batches + 1, 5)]
 

@@ -9,11 +9,13 @@ from barloom.errors import (
 )
 from barloom.ingest.archives import Filed, file_archive, file_archives, file_unzipped
 from barloom.ingest.batches import file_batches, merge_increments
+from barloom.ingest.derived import refresh_adjusted
 from barloom.ingest.recovery import catalog_faults, recover
-from barloom.ingest.side_tables import load_listing_file, load_metafile
-from barloom.ingest.sweeps import sweep_bundle, sweep_bundles
+from barloom.ingest.side_tables import load_listing_file, load_metafile, load_served
+from barloom.ingest.sweeps import Swept, sweep_bundle, sweep_bundles
 from barloom.operators.bundles import Bundle
 from barloom.sources.archives import landed_zips
+from barloom.sources.metafiles import landed_metafiles
 from barloom.sources.payload_files import read_payload_folder
 from barloom.sources.requests import ArchiveRequest, zip_files
 from barloom.store.bar_store import BarStore
@@ -27,18 +29,22 @@ __all__ = [
     "Filed",
     "NotOfferedError",
     "RefusedError",
+    "Swept",
     "UnreadableArchiveError",
     "catalog_faults",
     "file_archive",
     "file_archives",
     "file_batches",
     "file_unzipped",
+    "landed_metafiles",
     "landed_zips",
     "load_listing_file",
     "load_metafile",
+    "load_served",
     "merge_increments",
     "read_payload_folder",
     "recover",
+    "refresh_adjusted",
     "sweep_bundle",
     "sweep_bundles",
     "zip_files",

@@ -86,18 +86,19 @@ def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _sweep(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run or resume a sweep: file the landed zips that a JSON list of bundles asks for."""
+    """Run or resume a sweep: file the landed bars and side tables that bundles in JSON ask for."""
     store = BarStore(spark, options.store)
-    finished = barloom.sweep_bundles(
+    swept = barloom.sweep_bundles(
         store,
         read_bundles(spark, options.bundles),
         barloom.landed_zips(spark.read, options.landing),
-        spark.read.parquet(options.metafile_lines) if options.metafile_lines else None,
+        barloom.landed_metafiles(spark, options.landing),
         options.name,
         stop_at_refusal=options.stop_at_refusal,
     )
-    if not finished:
+    if swept.stopped:
         raise barloom.RefusedError("see the outcomes table, then run this again to go on")
+    swept.require_side_tables()
     return logs.archive_outcomes(store)
 
 
@@ -127,6 +128,11 @@ def _recover(spark: SparkSession, options: Namespace) -> DataFrame:
     return barloom.recover(BarStore(spark, options.store))
 
 
+def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Bring a store of split- and dividend-adjusted bars in step with its unadjusted source."""
+    return barloom.refresh_adjusted(BarStore(spark, options.source), BarStore(spark, options.store))
+
+
 def _purpose(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
@@ -174,7 +180,6 @@ def _parser() -> ArgumentParser:
 
     sweep = add("sweep", _sweep, "store", "landing", "bundles")
     sweep.add_argument("--name", required=True, help="a new name starts, a known one resumes")
-    sweep.add_argument("--metafile-lines", help="a Parquet table to load the side tables from")
     sweep.add_argument("--stop-at-refusal", action="store_true")
 
     load = add("load", _load, "store", "file")
@@ -192,4 +197,5 @@ def _parser() -> ArgumentParser:
 
     add("show", _show, "store").add_argument("table", choices=_TABLES)
     add("recover", _recover, "store")
+    add("refresh", _refresh, "store", "source")
     return parser

@@ -1,5 +1,7 @@
 """Why a delivery was refused. Bulk jobs report these as rows; single-file calls raise them."""
 
+from pyspark.sql import DataFrame
+
 
 class RefusedError(ValueError):
     """A delivery was refused whole; the data held is as it was."""
@@ -18,4 +20,14 @@ class DamagedPayloadError(RefusedError):
 
 
 class ConflictingBarsError(RefusedError):
-    """An arriving history does not continue the one held under the same name."""
+    """Arriving histories do not continue those held under the same names.
+
+    ``conflicts`` has a row for each of the ``count`` tickers, with both spans. The store's log of
+    conflicts keeps them under ``archive_id``.
+    """
+
+    def __init__(self, path: str, archive_id: int, conflicts: DataFrame, count: int, examples: str):
+        super().__init__(f"archive {archive_id}, {path}, conflicts in {count} series: {examples}")
+        self.archive_id = archive_id
+        self.conflicts = conflicts
+        self.count = count

@@ -10,7 +10,7 @@ from barloom.ingest import logs
 from barloom.ingest.admission import admit
 from barloom.ingest.batches import commit_accepted
 from barloom.model import SERIES, SPAN
-from barloom.plans.scratch import materialize, written
+from barloom.plans.scratch import materialize
 from barloom.sources import payloads
 from barloom.sources.requests import (
     ArchiveRequest,
@@ -94,19 +94,22 @@ def file_archive(
     require_offered(store.spark, request)
     archive = zip_files(store.spark, [(path, request)])
     [result] = file_archives(store, archive, on_conflict=on_conflict).collect()
+    own = F.col("delivery_id") == result.archive_id
     if result.outcome == "unreadable":
         raise errors.UnreadableArchiveError(f"{path} is not an intact zip")
     if result.outcome == "damaged":
         line = "format_string('%s line %d: %s', member, line_no, reason)"
-        found = _examples(logs.damaged_lines(store), result.archive_id, line)
+        found = _examples(logs.damaged_lines(store).where(own), line)
         raise errors.DamagedPayloadError(f"{path}: {found or 'a payload names no ticker'}")
     if result.outcome == "conflict":
         spans = (
             "concat_ws(' ', ticker, 'is held from', held_first_ts, 'to', held_last_ts,"
             " 'but arrives from', first_ts, 'to', last_ts)"
         )
-        found = _examples(logs.conflicts(store), result.archive_id, spans)
-        raise errors.ConflictingBarsError(f"{path} conflicts with the store: {found}")
+        conflicts = logs.conflicts(store).where(own)
+        raise errors.ConflictingBarsError(
+            path, result.archive_id, conflicts, conflicts.count(), _examples(conflicts, spans)
+        )
     return Filed(result.archive_id, result.tickers, result.rows)
 
 
@@ -119,7 +122,7 @@ def _file_parsed(
 ) -> DataFrame:
     """Stage the parsed lines, give each delivery its outcome, and commit the accepted series."""
     with store.staging() as staging:
-        parsed = written(parsed, f"{staging}/parsed")
+        parsed = staging.hold(parsed)
         copies = materialize(_inspect_copies(parsed))
         faulty = copies.where("damaged").select("delivery_id")
         sound = copies.where("rows > 0").join(faulty, "delivery_id", "left_anti")
@@ -133,7 +136,7 @@ def _file_parsed(
             logs.OUTCOMES: outcomes.where(reached),
             logs.DAMAGE: payloads.damage(parsed.where(reached)),
         }
-        commit_accepted(store, payloads.sound_bars(parsed), verdicts.where(reached), reports)
+        commit_accepted(store, staging, verdicts.where(reached), reports)
 
     unreached = outcomes.where(~reached).selectExpr(
         "position", "archive_id", "'not_reached' AS outcome"
@@ -180,7 +183,7 @@ def _outcomes(inspected: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
-def _examples(log: DataFrame, archive_id: int, description: str) -> str:
+def _examples(log: DataFrame, description: str) -> str:
     """The first few of an archive's log rows in words, for an error message."""
-    described = log.where(F.col("delivery_id") == archive_id).selectExpr(f"{description} AS text")
+    described = log.selectExpr(f"{description} AS text")
     return "; ".join(row.text for row in described.orderBy("text").take(_EXAMPLES_IN_ERRORS))

@@ -2,17 +2,20 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.aggregates import span
+from barloom.functions.aggregates import merged_span, span
 from barloom.ingest import logs
 from barloom.ingest.admission import admit
 from barloom.model import RAW_ADJUSTMENTS, SERIES, SPAN
 from barloom.operators.catalog import series_spans
 from barloom.plans.joins import lookup_join
-from barloom.plans.scratch import written
+from barloom.plans.scratch import materialize, materialize_with, written
 from barloom.store.bar_store import BarStore
+from barloom.store.staging import Staging
+
+_INSTANT = ["ts", *SERIES]
 
 
 def file_batches(store: BarStore, batches: DataFrame, on_conflict: str = "refuse") -> DataFrame:
@@ -21,16 +24,17 @@ def file_batches(store: BarStore, batches: DataFrame, on_conflict: str = "refuse
     An accepted batch's series replace the held ones. ``on_conflict="replace"`` accepts every batch,
     as when a full history must displace a week filed earlier. Returns the verdicts of ``admit``.
     """
-    bars = batches.withColumnRenamed("batch_id", "delivery_id")
-    copies = series_spans(bars, "delivery_id").withColumn("position", F.col("delivery_id"))
-    verdicts = admit(copies, store.catalog(), on_conflict)
-    commit_accepted(store, bars, verdicts)
+    with store.staging() as staging:
+        bars = staging.hold(batches.withColumnRenamed("batch_id", "delivery_id"))
+        copies = series_spans(bars, "delivery_id").withColumn("position", F.col("delivery_id"))
+        verdicts = admit(copies, store.catalog(), on_conflict)
+        commit_accepted(store, staging, verdicts)
     return verdicts
 
 
 def commit_accepted(
     store: BarStore,
-    bars: DataFrame,
+    staging: Staging,
     verdicts: DataFrame,
     other_logs: Mapping[str, DataFrame] | None = None,
 ) -> None:
@@ -40,29 +44,48 @@ def commit_accepted(
         .groupBy(SERIES)
         .agg(*(F.max_by(name, "position").alias(name) for name in ("delivery_id", *SPAN)))
     )
-    copy = ["delivery_id", *SERIES]
-    winning_bars = lookup_join(bars, winners.select(copy), copy, "left_semi")
-    store.replace_series(winning_bars, winners, {logs.VERDICTS: verdicts, **(other_logs or {})})
+    catalog = store.upserted_catalog(staging.choose(winners))
+    store.commit(staging, catalog, {logs.VERDICTS: verdicts, **(other_logs or {})})
 
 
 def merge_increments(store: BarStore, batches: DataFrame) -> None:
     """Upsert day, week or month increments instant by instant, without reloading full histories.
 
-    At each instant the rows of the highest ``batch_id`` replace all others. Only the series that
-    arrive are rewritten. A restated series would end up on two price bases, so its increments are
-    logged as refused instead.
+    At each instant the rows of the highest ``batch_id`` replace all others. An increment that
+    starts after its series' last bar is appended, and the held files stay as they are. Only a series
+    that an increment reaches back into is rewritten. A restated series would end up on two price
+    bases, so its increments are logged as refused instead.
     """
     is_raw = F.col("adjustment").isin(*RAW_ADJUSTMENTS)
     arriving = batches.where(is_raw).withColumnRenamed("batch_id", "delivery_id")
-    instant = ["ts", *SERIES]
-    newest = arriving.groupBy(instant).agg(F.max("delivery_id").alias("delivery_id"))
+    newest = arriving.groupBy(_INSTANT).agg(F.max("delivery_id").alias("delivery_id"))
+    winners = written(arriving.join(newest, [*_INSTANT, "delivery_id"], "left_semi"))
+    spans = _with_overlap(store, _spans(winners, span()))
+    overlapping, following = spans.where("overlaps"), spans.where("NOT overlaps").drop("overlaps")
 
-    held = store.bars_with_origin(arriving).drop("version")
-    merged = held.join(newest, instant, "left_anti").unionByName(
-        arriving.join(newest, [*instant, "delivery_id"], "left_semi")
-    )
-    refused = series_spans(batches.where(~is_raw), "batch_id")
-    with store.staging(keep_on_error=True) as staging:
-        merged = written(merged, f"{staging}/merged")
-        spans = merged.groupBy(SERIES).agg(*span(), F.max("delivery_id").alias("delivery_id"))
-        store.replace_series(merged, spans, {logs.REFUSED_INCREMENTS: refused})
+    routed = lookup_join(winners, spans.select(*SERIES, "overlaps"), SERIES)
+    splices = routed.where("overlaps").drop("overlaps")
+    held = store.bars_with_origin(overlapping).drop("version")
+    extended = store.catalog().join(following, SERIES, "left_semi").unionByName(following)
+    refused = {logs.REFUSED_INCREMENTS: series_spans(batches.where(~is_raw), "batch_id")}
+    with store.staging() as staging:
+        merged = staging.hold(held.join(splices, _INSTANT, "left_anti").unionByName(splices))
+        changed = _spans(merged, span()).unionByName(_spans(extended, merged_span()))
+        store.commit(staging, store.upserted_catalog(changed), refused, routed.where("NOT overlaps"))
+
+
+def _spans(rows: DataFrame, totals: list[Column]) -> DataFrame:
+    return rows.groupBy(SERIES).agg(*totals, F.max("delivery_id").alias("delivery_id"))
+
+
+def _with_overlap(store: BarStore, spans: DataFrame) -> DataFrame:
+    """Add whether a span starts at or before a held bar of its series.
+
+    The bars are asked, not the catalog, which lags behind an append that was interrupted. Parquet's
+    statistics keep this from reading bars that are older than every increment.
+    """
+    spans, [start] = materialize_with(spans, F.min(F.unix_micros("first_ts")))
+    recent = store.bars_with_origin(spans).where(F.col("ts") >= F.timestamp_micros(F.lit(start or 0)))
+    ends = recent.groupBy(SERIES).agg(F.max("ts").alias("held_last_ts"))
+    overlaps = "nvl(first_ts <= held_last_ts, false) AS overlaps"
+    return materialize(spans.join(ends, SERIES, "left").selectExpr(*spans.columns, overlaps))

@@ -29,9 +29,9 @@ _SCHEMAS = {
 }
 
 
-def archive_outcomes(store: BarStore) -> DataFrame:
-    """Every archive tried so far: filed, or set aside and why."""
-    return _ingest_log(store, OUTCOMES)
+def archive_outcomes(store: BarStore, after: int = 0) -> DataFrame:
+    """Every archive tried so far, or ``after`` a version of the catalog: filed, or why it was not."""
+    return store.catalog_table.log(OUTCOMES, _SCHEMAS[OUTCOMES], after)
 
 
 def untried_archives(store: BarStore, archives: DataFrame) -> DataFrame:

@@ -11,11 +11,13 @@ from barloom.ingest import logs, side_tables
 from barloom.ingest.admission import preview_batches
 from barloom.ingest.archives import file_archives, file_unzipped, inspect_archives
 from barloom.ingest.batches import file_batches, merge_increments
+from barloom.ingest.derived import refresh_adjusted
 from barloom.ingest.sweeps import sweep_bundle, sweep_bundles
 from barloom.model import BAR_COLUMNS, SERIES, SPAN
 from barloom.operators.bundles import Bundle
 from barloom.operators.catalog import series_spans
 from barloom.operators.listings import compare_listings
+from barloom.plans.joins import lookup_join
 from barloom.plans.scratch import materialize
 from barloom.sources.listings import parse_listings
 from barloom.sources.metafiles import EVENT_LAYOUTS, parse_events
@@ -141,6 +143,21 @@ def merge_unadjusted_increments(spark: SparkSession, data_dir: str) -> DataFrame
     return _bars_with_batch(store)
 
 
+def refresh_adjusted_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive an adjusted store, take the deliveries, and restate only the series that they touch."""
+    source = scratch_store(spark, read_table(spark, data_dir, "bars"))
+    for name in ("splits", "dividends"):
+        source.import_side_table(name, read_table(spark, data_dir, name))
+    adjusted = scratch_store(spark)
+    refresh_adjusted(source, adjusted)
+
+    file_batches(source, read_table(spark, data_dir, "arriving_bars"))
+    for name in ("splits", "dividends"):
+        side_tables.load_events(source, read_table(spark, data_dir, "metafile_lines"), name)
+    restated = refresh_adjusted(source, adjusted)
+    return lookup_join(adjusted.bars(), restated, SERIES, "left").fillna("untouched", ["cause"])
+
+
 def load_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each asset type's stored splits with its newest sound snapshot."""
     store = _store_with_side_table("splits", read_table(spark, data_dir, "splits"))

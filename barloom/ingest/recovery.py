@@ -1,23 +1,24 @@
 """Checking a store, and repairing it after a commit that did not finish."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.aggregates import span
+from barloom.functions.aggregates import merged_span, span
 from barloom.ingest.admission import IS_CONFLICT, span_status
 from barloom.model import SERIES, SPAN
 from barloom.operators.catalog import series_spans
 from barloom.plans.joins import lookup_join
-from barloom.plans.scratch import materialize, written
+from barloom.plans.scratch import materialize
 from barloom.store.bar_store import BarStore
 
+_COPY = [*SPAN, "delivery_id", "version"]
+
 
 def catalog_faults(store: BarStore) -> DataFrame:
     """The series on which the catalog and the stored bars disagree; none in a sound store.
 
     Each has the catalog's span, the ``found_`` one and a ``fault``: ``bars_missing``,
-    ``not_in_catalog`` or ``span_differs``. ``recover`` mends the last two. Missing bars must be
-    filed again, so check first: recovery drops their series from the catalog.
+    ``not_in_catalog`` or ``span_differs``. ``recover`` mends them.
     """
     found_span = [f"found_{name}" for name in SPAN]
     found = series_spans(store.bars()).toDF(*SERIES, *found_span)
@@ -35,35 +36,69 @@ def recover(store: BarStore) -> DataFrame:
 
     Every bar carries the version of the commit that wrote it, which tells an old copy from a new
     one lying beside it. The newest copy that continues the oldest is kept, so a copy that was cut
-    short is rolled back. Only series with several copies are rewritten. Safe to run at any time.
+    short is rolled back. A commit that failed midway is finished from its staging folder, which
+    also brings back a series whose folder it had already dropped. Safe to run at any time.
 
     Returns per series the ``rows_found`` before, its span after, and whether it was ``repaired``:
-    given a copy that the published catalog did not know of.
+    given a copy that the published catalog did not know of. A series of which no copy is left has
+    zero ``rows``; it leaves the catalog, and must be filed again.
     """
-    stored = store.bars_with_origin()
-    copy = [*SERIES, "version"]
-    oldest_first = Window.partitionBy(*SERIES).orderBy("version")
-    copies = (
-        stored.groupBy(copy)
-        .agg(*span(), F.max("delivery_id").alias("delivery_id"))
-        .withColumns({f"held_{name}": F.first(name).over(oldest_first) for name in SPAN})
-        .withColumn("status", span_status())
+    published = store.catalog_table.current_version()
+    stored, staged = store.bars_with_origin(), store.uncommitted_bars()
+    spares = _copies(staged, span()).groupBy(SERIES)
+    spares = spares.agg(F.max_by(F.struct(*_COPY), "version").alias("spare"))
+    restored = f"""nvl(
+        if(spare.version > {published},
+           NOT (found.version <=> spare.version AND found.rows = spare.rows),
+           found IS NULL AND spare.last_ts >= held_last_ts),
+        false)"""
+    series = materialize(
+        _best_copies(stored)
+        .join(spares, SERIES, "full")
+        .join(store.catalog().selectExpr(*SERIES, "last_ts AS held_last_ts"), SERIES, "full")
+        .withColumn("restored", F.expr(restored))
+        .withColumn("kept", F.expr("if(restored, spare, found)"))
+        .where("kept IS NOT NULL OR held_last_ts IS NOT NULL")
+    )
+
+    def kept_of(bars: DataFrame, which: str) -> DataFrame:
+        kept = series.where(which).selectExpr(*SERIES, "oldest", "kept.version AS kept")
+        return lookup_join(bars, kept, SERIES, "left_semi", F.expr("nvl(version, oldest) = kept"))
+
+    with store.staging() as staging:
+        doubled = kept_of(stored, "copies > 1 AND NOT restored")
+        staging.hold(doubled.unionByName(kept_of(staged, "restored")))
+        catalog = series.where("kept IS NOT NULL").select(*SERIES, "kept.*").drop("version")
+        store.commit(staging, catalog)
+    return series.selectExpr(
+        *SERIES,
+        "nvl(rows_found, 0) AS rows_found",
+        "kept.first_ts",
+        "kept.last_ts",
+        "nvl(kept.rows, 0) AS rows",
+        f"restored OR nvl(kept.version > {published}, false) AS repaired",
     )
+
+
+def _copies(rows: DataFrame, totals: list[Column]) -> DataFrame:
+    return rows.groupBy(*SERIES, "version").agg(*totals, F.max("delivery_id").alias("delivery_id"))
+
+
+def _best_copies(stored: DataFrame) -> DataFrame:
+    """For each stored series, the copy ``found`` best. Appended bars belong to the ``oldest``."""
+    in_series = Window.partitionBy(*SERIES)
+    version = F.coalesce("version", F.min("version").over(in_series), F.lit(0))
+    copies = _copies(_copies(stored, span()).withColumn("version", version), merged_span())
+    oldest = {f"held_{name}": F.first(name).over(in_series.orderBy("version")) for name in SPAN}
     usable_version = F.expr(f"if({IS_CONFLICT}, NULL, version)")
-    kept = materialize(
-        copies.groupBy(SERIES).agg(
+    return (
+        copies.withColumns(oldest)
+        .withColumn("status", span_status())
+        .groupBy(SERIES)
+        .agg(
             F.count("*").alias("copies"),
             F.sum("rows").alias("rows_found"),
-            *(
-                F.max_by(name, usable_version).alias(name)
-                for name in (*SPAN, "delivery_id", "version")
-            ),
+            F.min("version").alias("oldest"),
+            F.max_by(F.struct(*_COPY), usable_version).alias("found"),
         )
     )
-    repaired = F.col("version") > store.catalog_table.current_version()
-
-    survivors = lookup_join(stored, kept.where("copies > 1").select(copy), copy, "left_semi")
-    with store.staging(keep_on_error=True) as staging:
-        survivors = written(survivors, f"{staging}/survivors")
-        store.commit(survivors, kept.select(*SERIES, *SPAN, "delivery_id"))
-    return kept.select(*SERIES, "rows_found", *SPAN, repaired.alias("repaired"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from barloom import model
-from barloom.errors import DamagedPayloadError
+from barloom.errors import DamagedPayloadError, UnreadableArchiveError
 from barloom.ingest import logs
 from barloom.plans.scratch import materialize
 from barloom.sources import metafiles
@@ -62,6 +62,13 @@ def load_events(store: BarStore, lines: DataFrame, kind: str) -> DataFrame:
     return _load(store, metafiles.EVENT_LAYOUTS[kind].table, metafiles.parse_events(lines, kind))
 
 
+def load_served(store: BarStore, served: DataFrame, kind: str) -> DataFrame:
+    """As ``load_events``, from a table of served files that are zips or bare CSVs."""
+    model.require_one_of(kind, metafiles.EVENT_LAYOUTS, "kind")
+    lines = metafiles.read_metafiles(served.where(F.col("kind") == kind))
+    return _load(store, metafiles.EVENT_LAYOUTS[kind].table, metafiles.parse_served(lines, kind))
+
+
 def load_listings(store: BarStore, lines: DataFrame) -> DataFrame:
     """Replace the stored listings from listing lines, and return every snapshot's verdict."""
     return _load(store, "listings", parse_listings(lines))
@@ -89,16 +96,22 @@ def load_bare_tables(store: BarStore, lines: DataFrame) -> DataFrame:
 def load_metafile(store: BarStore, path: str, asset_type: str, kind: str) -> int:
     """Load one served side table, zipped or bare, and return its number of rows.
 
+    Splits, dividends and contract dates go to the store's readers of those names; as a bare CSV they
+    need a header such as ``ticker,date,ratio``. Any other kind goes to ``store.metafile_table``.
+
     Raises a ``RefusedError``, and keeps the stored rows, if the file is damaged or holds no data.
     """
     model.require_one_of(asset_type, model.ASSET_TYPES, "asset_type")
     model.require_one_of(kind, model.METAFILE_KINDS, "kind")
-    lines = metafiles.read_metafile(store.spark, path, asset_type, kind, date.today())
+    served = metafiles.served_file(store.spark, path, asset_type, kind, date.today())
+    lines = metafiles.read_metafiles(served)
+    if broken := lines.where("error IS NOT NULL").first():
+        raise UnreadableArchiveError(f"{path}: {broken.error}")
+    if layout := metafiles.EVENT_LAYOUTS.get(kind):
+        return _records_loaded(_load(store, layout.table, metafiles.parse_served(lines, kind)), path)
     if first_column := load_bare_tables(store, lines).first():
         return first_column.rows
-    if kind not in metafiles.EVENT_LAYOUTS:
-        raise DamagedPayloadError(f"{path} is no CSV with a header, as {kind} must be")
-    return _records_loaded(load_events(store, lines, kind), path)
+    raise DamagedPayloadError(f"{path} is no CSV with a header, as {kind} must be")
 
 
 def load_listing_file(store: BarStore, path: str, asset_type: str) -> int:

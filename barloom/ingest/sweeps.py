@@ -1,5 +1,6 @@
 """Sweeps: filing the landed archives that a bundle asks for, and skipping what is current."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -7,17 +8,45 @@ from pyspark.sql import functions as F
 
 from barloom.ingest import logs
 from barloom.ingest.archives import file_archives, first_refusal
-from barloom.ingest.side_tables import load_events
+from barloom.ingest.side_tables import load_events, load_served
 from barloom.model import BAR_TYPE
 from barloom.operators.bundles import Bundle, bundle_plan, plan_status
 from barloom.plans.joins import lookup_join
 from barloom.plans.ranks import with_rank
-from barloom.plans.scratch import materialize
+from barloom.plans.scratch import materialize, materialize_with
 from barloom.sources import files
 from barloom.sources.metafiles import EVENT_LAYOUTS
+from barloom.sources.tables import empty_table
 from barloom.store.bar_store import BarStore
 from barloom.store.snapshots import SnapshotTable
 
+_WANTED_SCHEMA = "archive_id bigint, catalog_version bigint"
+_TRIED_SCHEMA = "asset_type string, kind string, served_on date, refused_files bigint"
+_HELD_SCHEMA = "asset_type string, kind string, rows bigint, tickers bigint, last_date date"
+
+
+@dataclass(frozen=True)
+class Swept:
+    """How a run of a sweep ended. It is true only if nothing that was asked for is outstanding.
+
+    A run that was not ``stopped`` by a refused archive has a row in ``side_tables`` for each bundle
+    and side table it asks for: the ``outcome`` filed, refused or absent, when the filed one was
+    ``served_on``, the number of ``refused_files``, and the ``rows``, ``tickers`` and ``last_date``
+    stored afterwards. ``lacking`` names those that were not filed.
+    """
+
+    stopped: bool
+    side_tables: DataFrame | None = None
+    lacking: tuple[str, ...] = ()
+
+    def __bool__(self) -> bool:
+        return not self.stopped and not self.lacking
+
+    def require_side_tables(self) -> None:
+        """Raise ``FileNotFoundError`` if a side table that was asked for is lacking."""
+        if self.lacking:
+            raise FileNotFoundError(f"the bars are filed, but not: {', '.join(self.lacking)}")
+
 
 def sweep_bundle(
     store: BarStore,
@@ -26,13 +55,14 @@ def sweep_bundle(
     published: date,
     *,
     refresh: bool = False,
-    metafile_lines: DataFrame | None = None,
+    served: DataFrame | None = None,
 ) -> DataFrame:
     """File one bundle's archives in plan order, stopping at the first that is refused.
 
     A slice whose newest bar already reaches ``published`` is ``skipped`` unless ``refresh`` is set.
     What was filed before a stop stays filed, and everything after it is ``not_reached``. A sweep
-    that gets through also loads the bundle's side tables from ``metafile_lines``, if given.
+    that gets through also loads the bundle's side tables from ``served``, as ``sweep_bundles`` does,
+    and raises ``FileNotFoundError`` if it lacks a sound file for one.
 
     Returns the ``position`` and ``outcome`` of every archive that answers the plan.
     """
@@ -44,8 +74,8 @@ def sweep_bundle(
     wanted = lookup_join(archives, planned.where("must_load"), ["archive_id"])
     outcomes = file_archives(store, wanted, order_by="position", stop_at_refusal=True)
     stop = first_refusal(outcomes)
-    if stop is None and metafile_lines is not None:
-        _load_side_tables(store, bundles, metafile_lines)
+    if stop is None:
+        _sweep_side_tables(store, bundles, served).require_side_tables()
 
     passed_over = F.when(F.col("position") > F.lit(stop), "not_reached").otherwise("skipped")
     current = planned.where("NOT must_load").select(
@@ -58,36 +88,39 @@ def sweep_bundles(
     store: BarStore,
     bundles: DataFrame,
     archives: DataFrame,
-    metafile_lines: DataFrame | None,
+    served: DataFrame | None,
     name: str,
     *,
     stop_at_refusal: bool = False,
-) -> bool:
-    """Run or resume the sweep called ``name`` over a table of bundles; true once nothing is left.
+) -> Swept:
+    """Run or resume the sweep called ``name`` over a table of bundles.
 
     The first run decides which archives are wanted and saves that list in the store: asked again,
-    a half-loaded slice would look current. Every run files the wanted archives not yet tried, by
-    ``archive_id``, and the run that gets through replaces the side tables the bundles ask for,
-    if there are ``metafile_lines`` to load them from.
+    a half-loaded slice would look current. Every run files, by ``archive_id``, the wanted archives
+    not tried since then. So a sweep under a new name tries again what earlier ones filed or refused.
+
+    The run that gets through replaces the side tables that the bundles ask for. ``served`` holds
+    their files, as from ``landed_metafiles``, or metafile lines that are already unpacked.
 
     With ``stop_at_refusal`` a refused archive ends the run so that someone can look, and the next
     run goes on behind it. Without, one run does the work of that whole chain of restarts. Either
     way the archives set aside, and why, are in ``logs.archive_outcomes``.
     """
     folder = files.partition_folder("name", name)
-    wanted = SnapshotTable(store.spark, f"{store.root}/sweeps/{folder}", "archive_id bigint")
+    wanted = SnapshotTable(store.spark, f"{store.root}/sweeps/{folder}", _WANTED_SCHEMA)
     if not wanted.exists():
         to_load = plan_status(bundles, store.catalog()).where("must_load")
-        wanted.replace(_answers(to_load, archives).select("archive_id").distinct())
+        version = f"{store.catalog_table.current_version()}L AS catalog_version"
+        wanted.replace(_answers(to_load, archives).selectExpr("archive_id", version).distinct())
 
-    left = wanted.read().join(logs.archive_outcomes(store), "archive_id", "left_anti")
-    pending = lookup_join(archives, left, ["archive_id"], "left_semi")
-    outcomes = file_archives(store, pending, stop_at_refusal=stop_at_refusal)
-    if stop_at_refusal and first_refusal(outcomes) is not None:
-        return False
-    if metafile_lines is not None:
-        _load_side_tables(store, bundles, metafile_lines)
-    return True
+    if any_wanted := wanted.read().first():
+        tried = logs.archive_outcomes(store, after=any_wanted.catalog_version)
+        left = wanted.read().join(tried, "archive_id", "left_anti").select("archive_id")
+        pending = lookup_join(archives, left, ["archive_id"], "left_semi")
+        outcomes = file_archives(store, pending, stop_at_refusal=stop_at_refusal)
+        if stop_at_refusal and first_refusal(outcomes) is not None:
+            return Swept(stopped=True)
+    return _sweep_side_tables(store, bundles, served)
 
 
 def _answers(plan: DataFrame, archives: DataFrame) -> DataFrame:
@@ -101,7 +134,32 @@ def _answers(plan: DataFrame, archives: DataFrame) -> DataFrame:
     return offered.join(plan, ["kind", *BAR_TYPE, "selector"])
 
 
-def _load_side_tables(store: BarStore, bundles: DataFrame, lines: DataFrame) -> None:
-    asked = bundle_plan(bundles).where(F.col("kind").isin(*EVENT_LAYOUTS))
-    for kind, asset_types in asked.groupBy("kind").agg(F.collect_set("asset_type")).collect():
-        load_events(store, lines.where(F.col("asset_type").isin(asset_types)), kind)
+def _sweep_side_tables(store: BarStore, bundles: DataFrame, served: DataFrame | None) -> Swept:
+    table = ["asset_type", "kind"]
+    asked, [tables] = materialize_with(
+        bundle_plan(bundles).where(F.col("kind").isin(*EVENT_LAYOUTS)).select("bundle_id", *table),
+        F.collect_set(F.struct(*table)),
+    )
+    tried, held = (empty_table(store.spark, schema) for schema in (_TRIED_SCHEMA, _HELD_SCHEMA))
+    for kind in sorted({each.kind for each in tables}):
+        layout, by_table = EVENT_LAYOUTS[kind], ["asset_type", F.lit(kind)]
+        if served is not None:
+            wanted = F.col("asset_type").isin([each.asset_type for each in tables if each.kind == kind])
+            load = load_events if "line" in served.columns else load_served
+            verdicts = load(store, served.where(wanted), kind).groupBy(*by_table)
+            filed_on = F.expr("max(if(status = 'loaded', served_on, NULL))")
+            tried = tried.union(verdicts.agg(filed_on, F.expr("count_if(status IN ('damaged', 'empty'))")))
+        rows = store.side_table(layout.table).read_or_empty().groupBy(*by_table)
+        held = held.union(rows.agg(F.count("*"), F.count_distinct(layout.owner), F.max("date")))
+
+    report = asked.join(tried, table, "left").join(held, table, "left").selectExpr(
+        "bundle_id",
+        *table,
+        "nvl2(served_on, 'filed', nvl2(refused_files, 'refused', 'absent')) AS outcome",
+        "served_on",
+        *(f"nvl({count}, 0) AS {count}" for count in ("refused_files", "rows", "tickers")),
+        "last_date",
+    )
+    lack = "if(outcome = 'filed', NULL, format_string('%s %s (%s)', asset_type, kind, outcome))"
+    report, [lacking] = materialize_with(report, F.collect_set(F.expr(lack)))
+    return Swept(stopped=False, side_tables=report, lacking=tuple(sorted(lacking)))

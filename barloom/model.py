@@ -46,6 +46,9 @@ TABLE_SCHEMAS = {
     "splits": SPLIT_SCHEMA,
     "dividends": DIVIDEND_SCHEMA,
     "contract_dates": ROLL_SCHEMA,
+    "timeframe_bars": BAR_SCHEMA,
+    "futures_bars": BAR_SCHEMA,
+    "futures_rolls": ROLL_SCHEMA,
     "bundles": BUNDLE_SCHEMA,
     "arriving_bars": BATCH_SCHEMA,
     "bar_archives": f"{REQUEST_SCHEMA}, content binary",

@@ -7,6 +7,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from typing import BinaryIO, TextIO
 from urllib.parse import quote
 
@@ -24,8 +25,11 @@ BLOCK_FIELDS = pa.schema(
     ]
 )
 
+WIDTH_WITHOUT_LINES = 6
+
+# How a zip begins: with its first member, or, if it has none, with the end of its directory.
+_ZIP_SIGNATURES = (b"PK\x03\x04", b"PK\x05\x06")
 _BLOCKS_PER_BATCH = 64
-_WIDTH_WITHOUT_LINES = 6
 _PAYLOAD_WITH_TICKER = re.compile(r"(?!\.?_)[^/_]*_[^/]*\.txt")
 _UNDECODABLE_BYTE = re.compile("[\udc80-\udcff]")
 _CORRUPTION = (
@@ -49,14 +53,18 @@ def _open_path(path: str) -> BinaryIO:
 
 
 def unzip_batches(
-    batches: Iterator[pa.RecordBatch], keep: list[str], block_chars: int, with_text: bool
+    batches: Iterator[pa.RecordBatch],
+    keep: list[str],
+    block_chars: int,
+    with_text: bool,
+    or_bare: bool,
 ) -> Iterator[pa.RecordBatch]:
     """Turn rows that hold a zip, or name a byte range of one, into rows of ``BLOCK_FIELDS``."""
     for batch in batches:
         sources, blocks = [], []
         for index in range(batch.num_rows):
             [archive] = batch.slice(index, 1).to_pylist()
-            for block in _archive_blocks(archive, block_chars):
+            for block in _archive_blocks(archive, block_chars, or_bare):
                 if with_text or block["first_line_no"] == 1:
                     sources.append(index)
                     blocks.append(block if with_text else {**block, "text": ""})
@@ -72,19 +80,22 @@ def _beside(kept: pa.RecordBatch, blocks: list[dict]) -> pa.RecordBatch:
     return pa.record_batch(kept.columns + added.columns, kept.schema.names + added.schema.names)
 
 
-def _archive_blocks(archive: dict, block_chars: int) -> Iterator[dict]:
+def _archive_blocks(archive: dict, block_chars: int, or_bare: bool) -> Iterator[dict]:
     in_memory = "content" in archive
     # A failing disk or network is no verdict on the archive: the task fails and is tried again.
     corruption = (*_CORRUPTION, OSError) if in_memory else _CORRUPTION
     with io.BytesIO(archive["content"]) if in_memory else _open_path(archive["path"]) as file:
+        if or_bare and file.read(4) not in _ZIP_SIGNATURES:
+            file.seek(0)
+            yield from _line_blocks(file, block_chars) if archive["split"] == 0 else ()
+            return
         try:
             opened = zipfile.ZipFile(file)
             width = _payload_width(opened)
             for info in opened.infolist():
-                if in_memory or _split_of(info, archive) == archive["split"]:
+                if _split_of(info, archive) == archive["split"]:
                     member = {"member": info.filename, "bytes": info.file_size, "width": width}
-                    for first_line_no, text in _line_blocks(opened, info, block_chars):
-                        yield {**member, "first_line_no": first_line_no, "text": text}
+                    yield from (member | each for each in _line_blocks(opened.open(info), block_chars))
         except corruption as error:
             yield {"first_line_no": 1, "text": "", "error": f"{type(error).__name__}: {error}"}
 
@@ -93,28 +104,26 @@ def _split_of(info: zipfile.ZipInfo, archive: dict) -> int:
     return info.header_offset // archive["split_bytes"] % archive["splits"]
 
 
-def _open_text(opened: zipfile.ZipFile, member: zipfile.ZipInfo | str) -> TextIO:
-    """A member as text in which LF, CRLF and CR all read as LF."""
-    return io.TextIOWrapper(opened.open(member), encoding="utf-8", errors="surrogateescape")
+def _as_text(content: BinaryIO) -> TextIO:
+    """Text in which LF, CRLF and CR all read as LF."""
+    return io.TextIOWrapper(content, encoding="utf-8", errors="surrogateescape")
 
 
-def _line_blocks(
-    opened: zipfile.ZipFile, info: zipfile.ZipInfo, block_chars: int
-) -> Iterator[tuple[int, str]]:
+def _line_blocks(content: BinaryIO, block_chars: int) -> Iterator[dict]:
     """A member's text in blocks that end with a line; an empty member gives one empty block."""
-    if info.file_size == 0:
-        yield 1, ""
     line_no = 1
-    with _open_text(opened, info) as stream:
-        while text := stream.read(block_chars) + stream.readline():
-            yield line_no, text if text.isascii() else _UNDECODABLE_BYTE.sub("�", text)
+    with _as_text(content) as stream:
+        blocks = iter(lambda: stream.read(block_chars) + stream.readline(), "")
+        for text in chain([next(blocks, "")], blocks):
+            decoded = text if text.isascii() else _UNDECODABLE_BYTE.sub("\ufffd", text)
+            yield {"first_line_no": line_no, "text": decoded}
             line_no += text.count("\n")
 
 
 def _payload_width(opened: zipfile.ZipFile) -> int:
     for name in sorted(filter(_PAYLOAD_WITH_TICKER.fullmatch, opened.namelist())):
-        with _open_text(opened, name) as stream:
+        with _as_text(opened.open(name)) as stream:
             for line in stream:
                 if line.strip(" \t\n"):
                     return line.count(",") + 1
-    return _WIDTH_WITHOUT_LINES
+    return WIDTH_WITHOUT_LINES

@@ -1,7 +1,7 @@
 """Zipped archives as tables.
 
 A table of archives has a row per zip, which it holds in ``content`` or points to with ``path`` and
-``size``. Paths suit archives of many gigabytes: their members are shared out among tasks by byte
+``size``. Either way, archives and the members of a large one are shared out among tasks, by byte
 range. Python only inflates. The text is shuffled in blocks of about a megabyte before Spark splits
 and parses it, so one huge archive or member keeps the whole cluster busy rather than one core.
 """
@@ -20,12 +20,13 @@ from barloom.functions.symbols import is_contract, is_delisted, is_payload, payl
 from barloom.functions.text import is_blank, non_empty
 from barloom.plans.joins import lookup_join
 from barloom.plans.scratch import materialize
+from barloom.plans.session import spread
 from barloom.plans.shipping import ship_with_tasks
 from barloom.sources import _unzip
 
 ship_with_tasks(_unzip)
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _REQUIRED_FOLDERS = {
     "kind": model.ARCHIVE_KINDS,
     "asset_type": model.ASSET_TYPES,
@@ -39,9 +40,10 @@ def landed_zips(reader: DataFrameReader | DataStreamReader, folder: str) -> Data
     """The zips below a folder as archives, through ``spark.read`` or ``spark.readStream``.
 
     Folder names state each request and the file name is the archive's id, as in
-    ``kind=bars/asset_type=fx/adjustment=UNADJUSTED/timeframe=1day/period=full/17.zip``.
+    ``kind=bars/asset_type=fx/adjustment=UNADJUSTED/timeframe=1day/period=full/17.zip``. Zips of side
+    tables are passed over.
     """
-    zips = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    zips = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     zips = zips.options(recursiveFileLookup=True, pathGlobFilter="*.zip").load(folder)
 
     def stated(name: str) -> Column:
@@ -52,7 +54,10 @@ def landed_zips(reader: DataFrameReader | DataStreamReader, folder: str) -> Data
     for name, allowed in _REQUIRED_FOLDERS.items():
         is_valid &= stated(name).isin(*allowed)
     complaint = F.concat(F.lit("the path states no valid archive id, kind or bar type: "), "path")
-    return zips.where(F.assert_true(is_valid, complaint).isNull()).select(
+    is_archive = F.when(stated("kind").isin(*model.METAFILE_KINDS), False).otherwise(
+        F.assert_true(is_valid, complaint).isNull()
+    )
+    return zips.where(is_archive).select(
         archive_id.alias("archive_id"),
         *(stated(name).alias(name) for name in (*_REQUIRED_FOLDERS, *_OPTIONAL_FOLDERS)),
         "path",
@@ -65,6 +70,7 @@ def unzip(
     keep: Sequence[str] = ("archive_id",),
     *,
     with_text: bool = True,
+    or_bare: bool = False,
     block_chars: int = 1 << 20,
     split_bytes: int = 64 << 20,
 ) -> DataFrame:
@@ -73,17 +79,20 @@ def unzip(
     A block has ``member``, its unzipped ``bytes``, ``first_line_no``, ``text`` and the archive's
     ``width``: the fields in the first line of its first payload with a ticker. Every member has a
     block starting at line 1. Content that is no intact zip ends with a row that has an ``error``.
+    With ``or_bare``, content that does not begin like a zip is read as one member without a name.
     """
     keep = list(keep)
     if "content" in archives.columns:
-        work = archives.select(*keep, "content")
+        sized = archives.withColumn("size", F.length("content"))
+        work = spread(_byte_ranges(sized, [*keep, "content"], split_bytes), *keep, "split")
     else:
-        work = _byte_ranges(archives, keep, split_bytes)
+        tasks = _tasks_for_files(archives, keep, split_bytes)
+        work = _byte_ranges(archives, [*keep, "path"], split_bytes).repartition(tasks)
     schema = StructType(
         [*(work.schema[name] for name in keep), *from_arrow_schema(_unzip.BLOCK_FIELDS)]
     )
-    inflate = partial(_unzip.unzip_batches, keep=keep, block_chars=block_chars, with_text=with_text)
-    return work.mapInArrow(inflate, schema)
+    options = {"block_chars": block_chars, "with_text": with_text, "or_bare": or_bare}
+    return work.mapInArrow(partial(_unzip.unzip_batches, keep=keep, **options), schema)
 
 
 def block_lines(blocks: DataFrame) -> DataFrame:
@@ -147,8 +156,16 @@ def misfiled_tickers(archives: DataFrame) -> DataFrame:
     return named.select("archive_id", "ticker", "members", problem.alias("problem")).dropna()
 
 
-def _byte_ranges(archives: DataFrame, keep: list[str], split_bytes: int) -> DataFrame:
-    """One row for every ``split_bytes`` of each zip file, with about that many bytes to a task."""
+def _byte_ranges(archives: DataFrame, columns: list[str], split_bytes: int) -> DataFrame:
+    """One row for every ``split_bytes`` of each zip."""
+    ranges = archives.selectExpr(
+        *columns, f"{split_bytes}L AS split_bytes", f"size div {split_bytes} + 1 AS splits"
+    )
+    return ranges.withColumn("split", F.expr("explode(sequence(0, splits - 1))"))
+
+
+def _tasks_for_files(archives: DataFrame, keep: list[str], split_bytes: int) -> int:
+    """As many tasks as give each about ``split_bytes`` of the zip files."""
     files, ids, total_size = archives.agg(
         F.count("*"), F.count_distinct(F.struct(*keep)), F.zeroifnull(F.sum("size"))
     ).first()
@@ -156,8 +173,4 @@ def _byte_ranges(archives: DataFrame, keep: list[str], split_bytes: int) -> Data
         raise ValueError("two zip files have the same id, and would be read as one archive")
 
     cores = archives.sparkSession.sparkContext.defaultParallelism
-    tasks = total_size // split_bytes + min(max(files, 1), cores)
-    ranges = archives.selectExpr(
-        *keep, "path", f"{split_bytes}L AS split_bytes", f"size div {split_bytes} + 1 AS splits"
-    )
-    return ranges.withColumn("split", F.expr("explode(sequence(0, splits - 1))")).repartition(tasks)
+    return total_size // split_bytes + min(max(files, 1), cores)

@@ -3,7 +3,6 @@
 import logging
 import re
 import uuid
-from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -51,11 +50,10 @@ def file_size(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(hadoop_path).getLen()
 
 
-def leading_bytes(spark: SparkSession, path: str, count: int) -> bytes:
-    """The first few bytes of a file."""
+def folder_size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files below a folder."""
     file_system, hadoop_path = _locate(spark, path)
-    with closing(file_system.open(hadoop_path)) as stream:
-        return bytes(stream.readNBytes(count))
+    return file_system.getContentSummary(hadoop_path).getLength()
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -67,12 +65,10 @@ def create_marker(spark: SparkSession, path: str) -> None:
 class WorkFolder:
     """A new, uniquely named folder for work in progress: the only kind this library ever removes.
 
-    As a context manager it gives its path and is removed when the block ends, unless the block
-    fails and ``keep_on_error`` is set.
+    As a context manager it gives its path and is removed when the block ends, unless that fails.
     """
 
-    def __init__(self, spark: SparkSession, prefix: str, keep_on_error: bool = False):
-        self._keep_on_error = keep_on_error
+    def __init__(self, spark: SparkSession, prefix: str):
         self.path = f"{prefix}-{uuid.uuid4().hex}"
         self._file_system, self._hadoop_path = _locate(spark, self.path)
         self._file_system.mkdirs(self._hadoop_path)
@@ -85,7 +81,7 @@ class WorkFolder:
         return self.path
 
     def __exit__(self, error_type: type | None, *details: object) -> None:
-        if error_type is not None and self._keep_on_error:
+        if error_type is not None:
             _log.warning("the job failed; its work in progress is kept in %s", self.path)
         else:
             self.remove()

@@ -9,20 +9,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.errors import UnreadableArchiveError
 from barloom.functions.symbols import is_data_member, member_stem, without_suffix
 from barloom.functions.text import is_blank, non_empty, parse_date, parse_decimal, parse_whole
 from barloom.plans.joins import lookup_join
-from barloom.plans.scratch import materialize
+from barloom.plans.scratch import written
 from barloom.sources import files
-from barloom.sources.archives import block_lines, unreadable_archives, unzip
+from barloom.sources.archives import BINARY_FILE_SCHEMA, block_lines, unzip
 from barloom.sources.requests import absolute_path
 from barloom.sources.tables import small_table
 
 BARE_FILE = ["asset_type", "kind", "served_on"]
 
-# How a zip begins: with its first member, or, if it has none, with the end of its directory.
-_ZIP_SIGNATURES = (b"PK\x03\x04", b"PK\x05\x06")
+_SERVED_FILE_SCHEMA = "asset_type string, kind string, served_on date, path string, size bigint"
 
 # Narrowest first: a bare CSV's column takes the first type that fits all its values.
 _PARSERS = {"bigint": parse_whole, "double": parse_decimal, "date": parse_date, "string": non_empty}
@@ -38,6 +36,11 @@ class EventLayout:
     value_type: str
     member_suffix: str = ""
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that a bare CSV of this table names in its header."""
+        return [self.owner, "date", self.value]
+
 
 EVENT_LAYOUTS = {
     "splits": EventLayout("splits", "ticker", "ratio", "double"),
@@ -46,23 +49,38 @@ EVENT_LAYOUTS = {
 }
 
 
-def read_metafile(
+def landed_metafiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of splits, dividends and contract dates below a landing folder.
+
+    A path states what its file holds and when it was served, whatever the extension, as in
+    ``kind=splits/asset_type=stock/2026-01-30.zip``. Other files are passed over.
+    """
+    layout = f"/kind=({'|'.join(EVENT_LAYOUTS)})" + r"/asset_type=([^/]+)/([-0-9]{10})[^/]*\z"
+    kind, asset_type, served_on = (F.regexp_extract("path", layout, part) for part in (1, 2, 3))
+    reader = spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    landed = reader.option("recursiveFileLookup", True).load(str(folder))
+    stated = landed.select(asset_type, kind, parse_date(served_on), "path", "length")
+    return stated.toDF(*BARE_FILE, "path", "size").dropna()
+
+
+def served_file(
     spark: SparkSession, path: str, asset_type: str, kind: str, served_on: date
 ) -> DataFrame:
-    """One served file as metafile lines. Its first bytes tell a zip from a bare CSV."""
+    """One file as a table like that of ``landed_metafiles``."""
     path = absolute_path(path)
-    file = {"archive_id": 1, "path": path, "size": files.file_size(spark, path)}
-    if files.leading_bytes(spark, path, 4) in _ZIP_SIGNATURES:
-        archive = small_table(spark, "archive_id bigint, path string, size bigint", [file])
-        blocks = materialize(unzip(archive))
-        if broken := unreadable_archives(blocks).first():
-            raise UnreadableArchiveError(f"{path}: {broken.error}")
-        lines = block_lines(blocks).selectExpr("line_no AS line_id", "member", "line")
-    else:
-        lines = read_numbered_lines(spark, path).withColumn("member", F.lit(None).cast("string"))
-    return lines.withColumns(
-        {"asset_type": F.lit(asset_type), "kind": F.lit(kind), "served_on": F.lit(served_on)}
-    )
+    file = {"asset_type": asset_type, "kind": kind, "served_on": served_on, "path": path}
+    return small_table(spark, _SERVED_FILE_SCHEMA, [{**file, "size": files.file_size(spark, path)}])
+
+
+def read_metafiles(served: DataFrame) -> DataFrame:
+    """Served files as metafile lines. Its first bytes tell a zip from a bare CSV.
+
+    Every file has at least a blank line, and that of a broken zip has an ``error``.
+    """
+    lines = block_lines(unzip(served, BARE_FILE, or_bare=True))
+    lines = lines.selectExpr(*BARE_FILE, "line_no AS line_id", "member", "line", "error")
+    blanks = served.selectExpr(*BARE_FILE, "'' AS line")
+    return written(lines.unionByName(blanks, allowMissingColumns=True))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -78,29 +96,39 @@ def parse_events(lines: DataFrame, kind: str) -> DataFrame:
     Every line of the kind stays, with a ``state``: ``record``, ``damaged``, or ``ignored`` for
     blanks and for lines that lie in no per-ticker member. An empty field is null, not damage.
     """
-    layout = EVENT_LAYOUTS[kind]
-    lines = lines.where(F.col("kind") == kind)
-    if kind == "contin_audit":
-        lines = lines.where("asset_type = 'futures'")
-
-    member, fields = F.col("member"), F.col("fields")
-    parsed = lines.withColumn("fields", F.split("line", ",")).withColumns(
-        {
-            layout.owner: without_suffix(member_stem(member), layout.member_suffix),
-            "date": parse_date(F.get(fields, 0)),
-            layout.value: _PARSERS[layout.value_type](F.get(fields, 1)),
-        }
+    layout, member = EVENT_LAYOUTS[kind], F.col("member")
+    owner = without_suffix(member_stem(member), layout.member_suffix)
+    return _parse_fields(
+        _of_kind(lines, kind),
+        layout,
+        [owner, F.get("fields", 0), F.get("fields", 1)],
+        ignored=member.isNull() | ~is_data_member(member),
+        well_formed=F.size("fields") == 2,
     )
 
-    def misread(name: str, place: int) -> Column:
-        return F.col(name).isNull() & (F.get(fields, place) != "")
 
-    state = (
-        F.when(member.isNull() | ~is_data_member(member) | is_blank(F.col("line")), "ignored")
-        .when((F.size(fields) != 2) | misread("date", 0) | misread(layout.value, 1), "damaged")
-        .otherwise("record")
+def parse_served(lines: DataFrame, kind: str) -> DataFrame:
+    """As ``parse_events``, for the lines of ``read_metafiles``: bare CSVs and broken zips count too.
+
+    A bare CSV's header must name the table's three columns, in any order and case; otherwise all
+    its lines are damaged. So is the ``error`` of a broken zip, which is given as its line.
+    """
+    layout, lines = EVENT_LAYOUTS[kind], _of_kind(lines, kind)
+    is_bare = F.col("member").isNull() & ~is_blank(F.col("line"))
+    zipped = parse_events(lines.where(~is_bare), kind).withColumns(
+        {"state": F.expr("nvl2(error, 'damaged', state)"), "line": F.nvl("error", "line")}
     )
-    return parsed.withColumn("state", state).drop("fields")
+
+    names = F.split(F.lower(F.translate("header", " \N{BYTE ORDER MARK}", "")), ",")
+    fits = F.sort_array(names) == F.lit(sorted(layout.columns))
+    bare = _parse_fields(
+        _with_headers(lines.where(is_bare)),
+        layout,
+        [F.get("fields", F.array_position(names, name).cast("int") - 1) for name in layout.columns],
+        ignored=fits & (F.col("line") == F.col("header")),
+        well_formed=fits & (F.size("fields") == 3),
+    )
+    return zipped.unionByName(bare.drop("header"))
 
 
 def bare_records(lines: DataFrame) -> DataFrame:
@@ -109,8 +137,7 @@ def bare_records(lines: DataFrame) -> DataFrame:
     ``fields`` is null for the header and for every repeat of it.
     """
     lines = lines.where(F.col("member").isNull() & ~is_blank(F.col("line")))
-    headers = lines.groupBy(BARE_FILE).agg(F.min_by("line", "line_id").alias("header"))
-    return lookup_join(lines, headers, BARE_FILE).selectExpr(
+    return _with_headers(lines).selectExpr(
         *BARE_FILE, "header", "if(line = header, NULL, split(line, ',')) AS fields"
     )
 
@@ -142,3 +169,29 @@ def typed_table(records: DataFrame, columns: list[tuple[str, str]]) -> DataFrame
         taken.add(name.lower())
         selected.append(_PARSERS[data_type](F.get("fields", place)).alias(name))
     return records.where("fields IS NOT NULL").select(selected)
+
+
+def _of_kind(lines: DataFrame, kind: str) -> DataFrame:
+    lines = lines.where(F.col("kind") == kind)
+    return lines.where("asset_type = 'futures'") if kind == "contin_audit" else lines
+
+
+def _with_headers(lines: DataFrame) -> DataFrame:
+    headers = lines.groupBy(BARE_FILE).agg(F.min_by("line", "line_id").alias("header"))
+    return lookup_join(lines, headers, BARE_FILE)
+
+
+def _parse_fields(
+    lines: DataFrame, layout: EventLayout, texts: list[Column], ignored: Column, well_formed: Column
+) -> DataFrame:
+    """Type the ``texts`` of a layout's columns, which are taken from each line's ``fields``."""
+    owner, date_text, value_text = texts
+    typed = [owner, parse_date(date_text), _PARSERS[layout.value_type](value_text)]
+    parsed = lines.withColumn("fields", F.split("line", ",")).withColumns(dict(zip(layout.columns, typed)))
+    misread = (F.isnull("date") & (date_text != "")) | (F.isnull(layout.value) & (value_text != ""))
+    state = (
+        F.when(ignored | is_blank(F.col("line")), "ignored")
+        .when(~well_formed | misread, "damaged")
+        .otherwise("record")
+    )
+    return parsed.withColumn("state", state).drop("fields")

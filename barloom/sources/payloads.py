@@ -21,6 +21,7 @@ from barloom.functions.text import (
 from barloom.model import BAR_TYPE, PRICES, VALUES
 from barloom.plans.joins import lookup_join
 from barloom.plans.scratch import materialize
+from barloom.sources._unzip import WIDTH_WITHOUT_LINES
 from barloom.sources.archives import block_lines, unzip
 
 LINE_KEY = ["delivery_id", "member", "line_no"]
@@ -43,14 +44,18 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
 
 
 def delivery_widths(lines: DataFrame) -> DataFrame:
-    """Each delivery's ``width``: the fields in the first line of its payloads with a ticker."""
+    """Each delivery's ``width``: the fields in the first line of its payloads with a ticker.
+
+    A delivery that has no such line has the usual six.
+    """
+    member = F.col("member")
+    counts = is_payload(member) & payload_ticker(member).isNotNull() & ~is_blank(F.col("line"))
+    first_member = F.expr("min_by(width, nvl2(width, member, NULL))")
     return (
-        _data_lines(lines)
-        .where(payload_ticker(F.col("member")).isNotNull())
-        .groupBy("delivery_id", "member")
-        .agg(F.min_by(F.expr(_FIELD_COUNT), "line_no").alias("width"))
+        lines.groupBy("delivery_id", "member")
+        .agg(F.min_by(F.expr(_FIELD_COUNT), F.when(counts, F.col("line_no"))).alias("width"))
         .groupBy("delivery_id")
-        .agg(F.min_by("width", "member").alias("width"))
+        .agg(F.coalesce(first_member, F.lit(WIDTH_WITHOUT_LINES)).alias("width"))
     )
 
 
@@ -71,11 +76,6 @@ def parse_archives(archives: DataFrame, keep: Sequence[str]) -> DataFrame:
     return parsed.withColumns({**place, "reason": reason}).drop("error")
 
 
-def sound_bars(parsed: DataFrame) -> DataFrame:
-    """The parsed rows that are bars."""
-    return parsed.where("reason IS NULL AND ts IS NOT NULL").drop("reason", "line")
-
-
 def damage(parsed: DataFrame) -> DataFrame:
     """The parsed rows that are damaged lines, each with its place, reason and text."""
     return parsed.where("line IS NOT NULL").select(*LINE_KEY, "reason", "line")

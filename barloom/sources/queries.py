@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barloom.functions.symbols import is_data_member
 from barloom.model import BAR_COLUMNS
 from barloom.plans.parquet import write_parquet
-from barloom.plans.scratch import materialize, scratch_path, written
+from barloom.plans.scratch import scratch_path, written
 from barloom.sources import archives, payloads
 from barloom.sources.requests import request_verdict
 from barloom.sources.tables import read_table
@@ -22,7 +22,8 @@ def archive_lines(spark: SparkSession, data_dir: str, output_dir: str | None = N
     The archives that cannot be opened are written, with the error, to ``<output_dir>/unreadable``.
     """
     output_dir = output_dir or scratch_path(spark, "unpacked")
-    blocks = materialize(archives.unzip(read_table(spark, data_dir, "bar_archives")))
+    # As Parquet, so that looking for the errors does not read the text.
+    blocks = written(archives.unzip(read_table(spark, data_dir, "bar_archives")))
     write_parquet(archives.unreadable_archives(blocks), f"{output_dir}/unreadable")
     _log.info("unreadable archives are listed in %s/unreadable", output_dir)
     return archives.payload_lines(blocks)

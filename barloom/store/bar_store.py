@@ -8,7 +8,8 @@
 A store takes one writer at a time.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +20,17 @@ from barloom.model import BAR_COLUMNS, BAR_TYPE, SERIES, SPAN
 from barloom.operators import filters
 from barloom.operators.catalog import series_spans, upsert_spans
 from barloom.plans.joins import lookup_join
-from barloom.plans.scratch import materialize, scratch_path
+from barloom.plans.scratch import materialize_with, scratch_path
 from barloom.plans.session import run_together
 from barloom.sources import files
+from barloom.sources.tables import empty_table
 from barloom.store.partitions import read_partitions, write_partitions
 from barloom.store.snapshots import SnapshotTable
+from barloom.store.staging import DELIVERED_BAR_SCHEMA, Staging, sealed_stagings
 
-# delivery_id names the archive or batch a row came from; version, the commit that wrote its file.
-_STORED_BAR_SCHEMA = f"{model.BAR_SCHEMA}, delivery_id bigint, version bigint"
+# delivery_id names the archive or batch a row came from. version names the commit that wrote the
+# series whole, and is null on bars that were appended to it.
+_STORED_BAR_SCHEMA = f"{DELIVERED_BAR_SCHEMA}, version bigint"
 _CATALOG_SCHEMA = f"{model.SERIES_SCHEMA}, {model.SPAN_SCHEMA}, delivery_id bigint"
 _SIDE_TABLE_SCHEMAS = {
     "splits": model.SPLIT_SCHEMA,
@@ -34,8 +38,6 @@ _SIDE_TABLE_SCHEMAS = {
     "contract_dates": f"{model.ROLL_SCHEMA}, asset_type string",
     "listings": model.LISTING_SCHEMA,
 }
-# Longer ticker lists are left to partition pruning rather than spelt out in a path.
-_TICKERS_IN_PATH = 100
 
 
 class BarStore:
@@ -46,6 +48,7 @@ class BarStore:
         self.root = str(root).rstrip("/")
         self.bars_path = f"{self.root}/bars"
         self.catalog_table = SnapshotTable(spark, f"{self.root}/catalog", _CATALOG_SCHEMA)
+        self._staging_prefix = f"{self.root}/_staging"
 
     def bars(
         self,
@@ -74,17 +77,26 @@ class BarStore:
     def bars_with_origin(self, series: DataFrame | None = None) -> DataFrame:
         """Bars with the ``delivery_id`` they came from and the ``version`` that wrote them.
 
-        Given a table of ``series``, only those are returned, and only their bar types are opened.
+        Given a table of ``series``, only their bar types are listed and only their files opened.
         """
         if series is None:
             bars = self._scan()
         else:
-            series = materialize(series.select(SERIES).distinct())
-            bar_types = [row.asDict() for row in series.select(BAR_TYPE).distinct().collect()]
-            folders = _any_of(_folder_pattern(levels, None) for levels in bar_types)
-            bars = lookup_join(self._scan(folders), series, SERIES, "left_semi")
+            wanted, [bar_types] = materialize_with(
+                series.selectExpr(*SERIES, "1 AS wanted"), F.collect_set(F.struct(*BAR_TYPE))
+            )
+            folders = _any_of(_folder_pattern(levels.asDict(), None) for levels in bar_types)
+            # Spark prunes folders by a join only if the other side has a filter.
+            bars = lookup_join(self._scan(folders), wanted, SERIES, "left_semi", F.expr("wanted = 1"))
         return bars.select(*BAR_COLUMNS, "delivery_id", "version")
 
+    def uncommitted_bars(self) -> DataFrame:
+        """The bars that failed commits left in staging, with the ``version`` each was to have."""
+        bars = empty_table(self.spark, _STORED_BAR_SCHEMA)
+        for version, staging in sealed_stagings(self.spark, self._staging_prefix).items():
+            bars = bars.unionByName(staging.bars().withColumn("version", F.lit(version)))
+        return bars
+
     def catalog(self) -> DataFrame:
         """Each series' first bar, last bar, row count and latest delivery; empty in a new store."""
         return self.catalog_table.read_or_empty()
@@ -142,24 +154,26 @@ class BarStore:
         )
         return SnapshotTable(self.spark, "/".join((self.root, "metafiles", *folders)))
 
-    def staging(self, keep_on_error: bool = False) -> files.WorkFolder:
-        """A folder beside the bars for work in progress, removed when the block ends.
+    @contextmanager
+    def staging(self) -> Iterator[Staging]:
+        """A folder beside the bars to commit from. It is removed unless the block fails."""
+        with files.WorkFolder(self.spark, self._staging_prefix) as folder:
+            yield Staging(self.spark, folder)
 
-        A job that rewrites held bars sets ``keep_on_error``: should its commit fail halfway, what
-        it staged may be the only whole copy of a series.
-        """
-        return files.WorkFolder(self.spark, f"{self.root}/_staging", keep_on_error)
+    def import_bars(self, bars: DataFrame, logs: Mapping[str, DataFrame] | None = None) -> None:
+        """Store a table of bars unchecked, each of its series replacing any held copy."""
+        no_delivery = F.lit(None).cast("bigint")
+        bars = bars.select(BAR_COLUMNS).withColumn("delivery_id", no_delivery)
 
-    def import_bars(self, bars: DataFrame) -> None:
-        """Store a table of bars unchecked, each of its series replacing any held copy.
+        def catalog_with(bars: DataFrame) -> DataFrame:
+            return self.upserted_catalog(series_spans(bars).withColumn("delivery_id", no_delivery))
 
-        The table may be derived from this store, but not from the very series that it replaces.
-        """
-        no_delivery = F.lit(None).cast("bigint")
-        self.replace_series(
-            bars.withColumn("delivery_id", no_delivery),
-            series_spans(bars).withColumn("delivery_id", no_delivery),
-        )
+        if files.any_match(self.spark, self.bars_path):
+            with self.staging() as staging:
+                self.commit(staging, catalog_with(staging.hold(bars)), logs)
+        else:
+            # With nothing to lose, the first load of a store is spared its staged copy.
+            self._write(self.catalog_table.reserve_version(), bars, catalog_with(bars), logs)
 
     def import_side_table(self, name: str, rows: DataFrame) -> None:
         """Store a side table's rows unchecked, replacing the held rows of their asset types."""
@@ -170,28 +184,46 @@ class BarStore:
         kept = held.join(arriving_types, "asset_type", "left_anti")
         table.replace(rows.select(held.columns).unionByName(kept))
 
-    def replace_series(
-        self, bars: DataFrame, spans: DataFrame, logs: Mapping[str, DataFrame] | None = None
-    ) -> None:
-        """Commit the series in ``bars``, with their ``spans`` in place of the catalog's."""
-        catalog = upsert_spans(self.catalog(), spans.select(*SERIES, *SPAN, "delivery_id"))
-        self.commit(bars, catalog, logs)
+    def upserted_catalog(self, spans: DataFrame) -> DataFrame:
+        """The catalog with ``spans``, which have a ``delivery_id``, in place of the held ones."""
+        return upsert_spans(self.catalog(), spans.select(*SERIES, *SPAN, "delivery_id"))
 
     def commit(
-        self, bars: DataFrame, catalog: DataFrame, logs: Mapping[str, DataFrame] | None = None
+        self,
+        staging: Staging,
+        catalog: DataFrame,
+        logs: Mapping[str, DataFrame] | None = None,
+        appended: DataFrame | None = None,
     ) -> None:
-        """Replace the series in ``bars`` whole, then publish ``catalog`` and the logs in one step.
+        """Replace the staged series whole, add any ``appended`` bars to theirs, and then publish.
 
-        A job that stops before that step leaves the old catalog in force, so running it again
-        reaches the same verdicts and writes the same series.
+        ``catalog`` and the logs appear in one step. A job that stops before it leaves the old
+        catalog in force and its staging in place, so it can be run again or finished by ``recover``.
         """
         version = self.catalog_table.reserve_version()
-        stored = bars.selectExpr(*BAR_COLUMNS, "delivery_id", f"{version}L AS version")
-        run_together(
-            self.spark,
-            lambda: write_partitions(stored, self.bars_path, SERIES, ["ts"]),
-            lambda: self.catalog_table.write(version, catalog, logs),
-        )
+        staging.seal(version)
+        self._write(version, staging.bars(), catalog, logs, appended)
+
+    def _write(
+        self,
+        version: int,
+        whole: DataFrame,
+        catalog: DataFrame,
+        logs: Mapping[str, DataFrame] | None,
+        appended: DataFrame | None = None,
+    ) -> None:
+        def write(bars: DataFrame, copy: int | None, mode: str) -> None:
+            stored = bars.select(*BAR_COLUMNS, "delivery_id", F.lit(copy).cast("long").alias("version"))
+            write_partitions(stored, self.bars_path, SERIES, ["ts"], mode)
+
+        def write_bars() -> None:
+            # A first write has nothing to replace, and is spared the extra move of every folder.
+            first = not files.any_match(self.spark, self.bars_path)
+            write(whole, version, "errorifexists" if first else "overwrite")
+            if appended is not None:
+                write(appended, None, "append")
+
+        run_together(self.spark, write_bars, lambda: self.catalog_table.write(version, catalog, logs))
         self.catalog_table.publish(version)
 
     def _scan(self, pattern: str = "") -> DataFrame:
@@ -211,7 +243,7 @@ def scratch_store(spark: SparkSession, bars: DataFrame | None = None) -> BarStor
 def _folder_pattern(levels: Mapping[str, str], tickers: list[str] | None) -> str:
     """The shortest glob below ``bars/`` that covers a selector."""
     parts = [_folder(level, levels[level]) if level in levels else "*" for level in BAR_TYPE]
-    if tickers is not None and len(tickers) <= _TICKERS_IN_PATH:
+    if tickers is not None:
         return _any_of("/".join([*parts, _folder("ticker", ticker)]) for ticker in tickers)
     while parts and parts[-1] == "*":
         parts.pop()

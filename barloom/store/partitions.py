@@ -14,15 +14,15 @@ _KEEP_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def write_partitions(rows: DataFrame, path: str, folders: list[str], order: list[str]) -> None:
-    """Write ZSTD Parquet, replacing the folders that ``rows`` fall in and leaving all others alone.
+def write_partitions(
+    rows: DataFrame, path: str, folders: list[str], order: list[str], mode: str = "overwrite"
+) -> None:
+    """Write ZSTD Parquet over the folders that ``rows`` fall in, or ``append`` to them.
 
     The rebalance gives an ordinary folder one file and splits a very large one over many tasks.
     Each task writes its folders one after another, so memory does not grow with their number.
     """
     arranged = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *order)
-    # A first write has nothing to replace, and is spared the extra move of every folder.
-    mode = "overwrite" if files.any_match(rows.sparkSession, path) else "errorifexists"
     with session_settings(rows.sparkSession, _KEEP_SMALL_TASKS):
         write_parquet(arranged, path, folders, mode=mode)
 

@@ -44,12 +44,16 @@ class SnapshotTable:
         """The newest version, or no rows with the declared schema."""
         return self.read() if self.exists() else empty_table(self.spark, self.schema)
 
-    def log(self, name: str, schema: str) -> DataFrame:
-        """The rows logged under ``name`` with all published versions."""
-        logged = set(files.glob(self.spark, f"{self.path}/v*/{name}"))
-        paths = [path for folder in self._published() if (path := f"{folder}/{name}") in logged]
+    def log(self, name: str, schema: str, after: int = 0) -> DataFrame:
+        """The rows logged under ``name`` with the published versions later than ``after``."""
+        paths = self._log_paths(name, after)
         return self._read(schema, *paths) if paths else empty_table(self.spark, schema)
 
+    def latest_log(self, name: str, schema: str) -> DataFrame:
+        """The rows of the newest published version that logged any table under ``name``."""
+        paths = self._log_paths(name, after=0)
+        return self._read(schema, paths[-1]) if paths else empty_table(self.spark, schema)
+
     def current_version(self) -> int:
         """The number of the newest published version; 0 before the first."""
         return _highest_version(self._published())
@@ -81,6 +85,11 @@ class SnapshotTable:
         self.write(version, rows, logs)
         self.publish(version)
 
+    def _log_paths(self, name: str, after: int) -> list[str]:
+        logged = set(files.glob(self.spark, f"{self.path}/v*/{name}"))
+        later = (folder for folder in self._published() if _highest_version([folder]) > after)
+        return [path for folder in later if (path := f"{folder}/{name}") in logged]
+
     def _read(self, schema: str | None, *paths: str) -> DataFrame:
         reader = self.spark.read.options(**VERIFY_PAGE_CHECKSUMS)
         return (reader.schema(schema) if schema else reader).parquet(*paths)

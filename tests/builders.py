@@ -65,9 +65,14 @@ def listing(ticker: str, name: str, start: str, end: str, is_delisted: bool = Fa
 
 
 def payload(first: str, days: int) -> str:
-    """The text of a six-field daily payload."""
-    stamps = (day(first) + timedelta(days=offset) for offset in range(days))
-    return "".join(f"{stamp} 16:00:00,1.0,2.0,0.5,1.5,100\n" for stamp in stamps)
+    """The text of a six-field daily payload. Its values follow from the date, and differ by day."""
+    lines = []
+    for offset in range(days):
+        stamp = day(first) + timedelta(days=offset)
+        low = 30 + stamp.toordinal() % 97 / 4
+        values = (low + 0.75, low + 3.25, low, low + 2, 4200 + 17 * stamp.day)
+        lines.append(",".join([f"{stamp} 16:00", *map(str, values)]) + "\n")
+    return "".join(lines)
 
 
 def zipped(members: dict[str, str | bytes], compression: int = zipfile.ZIP_DEFLATED) -> bytes:

@@ -1,6 +1,7 @@
 """Filing archives and batches. The damage in these inputs is made up for the tests."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 import barloom
 from barloom import ArchiveRequest, Filed, file_archive, file_archives, file_batches
 from barloom.ingest import logs
-from barloom.model import SERIES, SPAN
+from barloom.model import SERIES, SPAN, SPLIT_SCHEMA
 from barloom.operators.catalog import series_spans
 from barloom.store import bar_store
 from barloom.store.snapshots import SnapshotTable
@@ -18,6 +19,7 @@ from tests.builders import (
     bars_table,
     batches_table,
     daily,
+    day,
     ny,
     payload,
     rows,
@@ -43,6 +45,10 @@ def file_zip(store, tmp_path):
     return file
 
 
+def die(*arguments, **options):
+    raise OSError("lost the cluster")
+
+
 def bar_files(store) -> set[Path]:
     return set(Path(store.bars_path).rglob("*.parquet"))
 
@@ -88,8 +94,18 @@ def test_one_conflict_refuses_the_whole_archive_unless_overridden(store, file_zi
     assert_catalog_describes_bars(store)
 
 
+def test_a_conflict_error_carries_every_conflict(store, file_zip):
+    tickers = [f"A{letter}" for letter in "ABCDEFG"]
+    file_zip({f"{ticker}_1.txt": payload("2020-01-01", 3) for ticker in tickers})
+    with pytest.raises(barloom.ConflictingBarsError, match="in 7 series") as refusal:
+        file_zip({f"{ticker}_1.txt": payload("2020-01-01", 2) for ticker in tickers})
+    error = refusal.value
+    assert error.count == 7 and rows(logs.conflicts(store), "delivery_id") == [error.archive_id] * 7
+    assert rows(error.conflicts, "ticker", "held_rows", "rows") == [(each, 3, 2) for each in tickers]
+
+
 def test_refusals_raise_and_file_nothing(store, file_zip):
-    spliced = payload("2020-01-01", 1) + "2020-01-02 12020-01-09 16:00:00,1,2,.5,1.5,100\n"
+    spliced = payload("2020-01-01", 1) + "2020-01-02 12020-01-09 16:00:00,7,9,.25,8.5,340\n"
     with pytest.raises(barloom.DamagedPayloadError, match="AA_1.txt line 2: stamp"):
         file_zip({"AA_1.txt": spliced, "AB_1.txt": payload("2020-01-01", 1)})
     with pytest.raises(barloom.UnreadableArchiveError):
@@ -213,9 +229,6 @@ def test_a_commit_that_dies_before_the_catalog_can_be_finished(spark, store, mon
     store.import_bars(bars_table(spark, daily("2020-01-01", [1])))
     batch = batches_table(spark, daily("2020-01-01", [1, 2], batch_id=1))
 
-    def die(*arguments, **options):
-        raise OSError("lost the cluster")
-
     with monkeypatch.context() as patch, pytest.raises(OSError, match="lost the cluster"):
         patch.setattr(SnapshotTable, "publish", die)
         file_batches(store, batch)
@@ -269,16 +282,71 @@ def test_a_series_that_only_the_catalog_knows_is_reported(spark, store):
     spans = series_spans(bars_table(spark, daily("2020-01-01", [1])))
     store.catalog_table.replace(spans)
     assert rows(barloom.catalog_faults(store), "ticker", "fault") == [("AA", "bars_missing")]
+    assert rows(barloom.recover(store), "ticker", "rows", "repaired") == [("AA", 0, False)]
+    assert store.catalog().isEmpty()
 
 
-def test_a_merge_that_dies_in_its_commit_keeps_the_merged_series(spark, store, monkeypatch):
-    store.import_bars(bars_table(spark, daily("2020-01-01", [1])))
+@pytest.mark.parametrize("delivery", ["archive", "increment"])
+def test_a_commit_that_dies_with_a_folder_dropped_loses_no_series(spark, store, monkeypatch, delivery):
+    held = [bar for name in ("AA", "AB", "AC") for bar in daily("2020-01-01", [1, 1], ticker=name)]
+    store.import_bars(bars_table(spark, held))
+
+    def drop_a_folder_and_die(*arguments):
+        [folder] = Path(store.bars_path).rglob("ticker=AA")
+        shutil.rmtree(folder)
+        die()
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost the cluster"):
+        patch.setattr(bar_store, "write_partitions", drop_a_folder_and_die)
+        if delivery == "archive":
+            accepted = {f"{name}_1.txt": payload("2020-01-01", 3) for name in ("AA", "AB")}
+            refused = {"AA_1.txt": payload("2020-01-02", 9)}
+            file_archives(store, archives_table(spark, [archive(1, accepted), archive(2, refused)]))
+        else:
+            bars = [b for name in ("AA", "AB") for b in daily("2020-01-02", [2, 2], ticker=name, batch_id=1)]
+            barloom.merge_increments(store, batches_table(spark, bars))
+    assert rows(barloom.recover(store), "ticker", "rows_found", "rows", "repaired") == [
+        ("AA", 0, 3, True),
+        ("AB", 2, 3, True),
+        ("AC", 2, 2, False),
+    ]
+    assert_catalog_describes_bars(store)
+
+
+def test_a_new_day_is_appended_once_even_across_a_crash(spark, store, monkeypatch):
+    store.import_bars(bars_table(spark, daily("2020-01-01", [1, 2])))
+    history = bar_files(store)
+    new_day = daily("2020-01-03", [3], batch_id=1) + daily("2020-01-03", [9], ticker="AB", batch_id=1)
+    barloom.merge_increments(store, batches_table(spark, new_day))
+    assert_catalog_describes_bars(store)
+    assert rows(barloom.recover(store), "ticker", "rows", "repaired") == [("AA", 3, False), ("AB", 1, False)]
+    assert history < bar_files(store)
+
+    next_day = batches_table(spark, daily("2020-01-04", [4], batch_id=2))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost the cluster"):
+        patch.setattr(SnapshotTable, "publish", die)
+        barloom.merge_increments(store, next_day)
+    barloom.merge_increments(store, next_day)
+    assert rows(store.bars(), "close") == [1, 2, 3, 4, 9]
+    assert_catalog_describes_bars(store)
 
-    def die(*arguments):
-        raise OSError("lost the cluster")
 
-    monkeypatch.setattr(bar_store, "write_partitions", die)
-    with pytest.raises(OSError, match="lost the cluster"):
-        barloom.merge_increments(store, batches_table(spark, daily("2020-01-02", [2], batch_id=1)))
-    [kept] = Path(store.root).glob("_staging*/merged")
-    assert rows(spark.read.parquet(str(kept)), "close") == [1, 2]
+def test_an_adjusted_store_restates_only_what_changed(spark, store, tmp_path):
+    def import_splits(*tickers):
+        splits = [(ticker, day("2020-01-02"), 2.0, "stock") for ticker in tickers]
+        store.import_side_table("splits", spark.createDataFrame(splits, SPLIT_SCHEMA))
+
+    names = ("bars", "events", "untouched")
+    store.import_bars(bars_table(spark, [b for name in names for b in daily("2020-01-01", [8], ticker=name)]))
+    import_splits("events", "untouched")
+    adjusted = barloom.BarStore(spark, str(tmp_path / "adjusted"))
+    assert barloom.refresh_adjusted(store, adjusted).count() == 3
+    before = bar_files(adjusted)
+
+    file_batches(store, batches_table(spark, daily("2020-01-01", [6], ticker="bars", batch_id=1)))
+    import_splits("untouched", "events", "events", "bars")
+    assert rows(barloom.refresh_adjusted(store, adjusted), "ticker", "cause") == [(n, n) for n in names[:2]]
+    assert rows(adjusted.bars(adjustment="adj_splitdiv"), "ticker", "close") == list(zip(names, (3, 2, 4)))
+    assert [file.parent.name for file in before & bar_files(adjusted)] == ["ticker=untouched"]
+    assert_catalog_describes_bars(adjusted)
+    assert barloom.refresh_adjusted(store, adjusted).isEmpty()

@@ -64,8 +64,9 @@ def test_zipped_metafiles_load_from_files(store, tmp_path):
         (zipped({"_readme.txt": "no payload"}), DamagedPayloadError),
         (zipped({"AA.txt": "2020-01-01,two"}), DamagedPayloadError),
         (zipped({"AA.txt": "2020-01-01,2"})[:-5], UnreadableArchiveError),
+        (b"symbol,when,factor\nAA,2020-01-01,2", DamagedPayloadError),
     ],
-    ids=["empty", "damaged", "cut"],
+    ids=["empty", "damaged", "cut", "other header"],
 )
 def test_a_refused_metafile_stores_nothing(store, tmp_path, content, error):
     (tmp_path / "served").write_bytes(content)
@@ -75,6 +76,19 @@ def test_a_refused_metafile_stores_nothing(store, tmp_path, content, error):
         store.splits()
 
 
+def test_a_bare_csv_replaces_the_rows_of_the_ordinary_readers(store, tmp_path):
+    path = tmp_path / "served"
+    path.write_bytes(zipped({"OLD_divs.txt": "2020-01-01,.25"}))
+    load_metafile(store, path, "stock", "dividends")
+    path.write_text("\nAmount, Ticker, Date\n.5,004,2021-01-01\n", encoding="utf-8")
+    assert load_metafile(store, path, "stock", "dividends") == 1
+    assert rows(store.dividends(), "ticker", "date", "amount") == [("004", day("2021-01-01"), 0.5)]
+
+    path.write_text("root,date,contract\r\nES,,ESM24", encoding="utf-8-sig")
+    assert load_metafile(store, path, "futures", "contin_audit") == 1
+    assert rows(store.contract_dates(), "root", "date", "contract") == [("ES", None, "ESM24")]
+
+
 def test_a_bare_csv_gets_types_that_fit_all_its_rows(store, tmp_path):
     header = "symbol,staff,share,founded,,Symbol"
     lines = [header, "007,5,1,2020-01-01", header, "", "AA,,0.5,2020-02-29,,2020-02-30,surplus"]

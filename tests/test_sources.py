@@ -13,7 +13,7 @@ from barloom.sources.requests import request_verdict
 from tests.builders import archive, archives_table, payload, rows, utc, zipped
 from tests.compare import assert_same_rows
 
-GOOD = "2020-01-02 16:00:00,1,2,.5,1.5,100"
+GOOD = "2020-01-02 16:00:00,7,9,.25,8.5,340"
 
 
 def lines_table(spark, lines, asset_type="stock", member="AA_1.txt"):
@@ -92,6 +92,14 @@ def test_a_zip_file_shared_out_by_byte_range_reads_like_its_content(spark, tmp_p
     assert_same_rows(by_path, by_content)
 
 
+def test_one_archive_in_a_table_is_inflated_by_several_tasks(spark):
+    members = {f"A{number}_1.txt": payload("2020-01-01", 20) for number in range(30)}
+    blocks = archives.unzip(archives_table(spark, [archive(1, members)]), split_bytes=500)
+    inflated = rows(blocks.selectExpr("member", "spark_partition_id() AS task"), "member", "task")
+    assert [member for member, _ in inflated] == sorted(members)
+    assert len({task for _, task in inflated}) > 3
+
+
 def test_a_missing_zip_is_an_error_and_no_verdict(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent.zip"):
         zip_files(spark, [(tmp_path / "absent.zip", ArchiveRequest("fx", "1day"))])
@@ -145,20 +153,20 @@ def test_each_kind_of_damage_has_its_reason(spark):
         GOOD: None,
         "2020-01-02,,,,,": None,
         "2020-02-29 23:59,-1.,1e-5,0,1E+10,-5": None,
-        "2020-01-02 12020-01-09 16:00:00,1,2,.5,1.5,100": "stamp",
-        "2020-01,1,2,.5,1.5,1": "stamp",
-        "2021-02-29,1,2,.5,1.5,1": "stamp",
-        "2020-01-02 24:00,1,2,.5,1.5,1": "stamp",
-        "2020-01-02T10:00,1,2,.5,1.5,1": "stamp",
+        "2020-01-02 12020-01-09 16:00:00,7,9,.25,8.5,340": "stamp",
+        "2020-01,7,9,.25,8.5,1": "stamp",
+        "2021-02-29,7,9,.25,8.5,1": "stamp",
+        "2020-01-02 24:00,7,9,.25,8.5,1": "stamp",
+        "2020-01-02T10:00,7,9,.25,8.5,1": "stamp",
         "timestamp,open,high,low,close,volume": "stamp",
-        "2020-01-02,1,2,.5,1.5": "field_count",
+        "2020-01-02,7,9,.25,8.5": "field_count",
         f"{GOOD},7": "field_count",
         GOOD * 2000: "field_count",
-        "2020-01-02,1,2,.5,1.5,100.0": "number",
+        "2020-01-02,7,9,.25,8.5,340.0": "number",
         "2020-01-02, 1,2,.5,1.5,100": "number",
         "2020-01-02,NaN,2,.5,1.5,100": "number",
         "2020-01-02,1e100,2,.5,1.5,100": "number",
-        f"2020-01-02,1,2,.5,1.5,{'9' * 19}": "number",
+        f"2020-01-02,7,9,.25,8.5,{'9' * 19}": "number",
         f"{GOOD}\x85": "number",
     }
     parsed = payloads.parse_deliveries(lines_table(spark, expected))
@@ -168,7 +176,7 @@ def test_each_kind_of_damage_has_its_reason(spark):
 def test_only_payloads_with_a_ticker_set_the_width(spark):
     lines = lines_table(spark, ["", GOOD], member="B_1.txt")
     for member in ("A.txt", "._A_1.txt", "A_1.csv"):
-        lines = lines.union(lines_table(spark, ["2020-01-02,1,2,.5,1.5"], member=member))
+        lines = lines.union(lines_table(spark, ["2020-01-02,7,9,.25,8.5"], member=member))
     assert rows(payloads.parse_deliveries(lines), "member", "reason") == [
         ("A.txt", "no_ticker"), ("B_1.txt", None)
     ]
@@ -178,8 +186,8 @@ def test_only_payloads_with_a_ticker_set_the_width(spark):
     ("tail", "expected"), [("", (None, None)), (",7", (7, None)), (",7,8", (7, 8))]
 )
 def test_absent_fields_are_null(spark, tail, expected):
-    parsed = payloads.parse_deliveries(lines_table(spark, [f"2020-01-02,1,2,.5,1.5{tail}"]))
-    assert rows(payloads.sound_bars(parsed), "volume", "open_interest") == [expected]
+    parsed = payloads.parse_deliveries(lines_table(spark, [f"2020-01-02,7,9,.25,8.5{tail}"]))
+    assert rows(parsed.where("reason IS NULL"), "volume", "open_interest") == [expected]
 
 
 def test_stamps_become_instants(spark):

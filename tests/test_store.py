@@ -103,6 +103,18 @@ def test_a_narrow_read_lists_only_its_folder_and_pushes_dates_down(filled):
     assert "GreaterThanOrEqual(ts" in selected._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_long_list_of_tickers_lists_only_their_folders(spark, store):
+    tickers = [f"T{number}" for number in range(110)]
+    store.import_bars(bars_table(spark, [bar("2024-01-02 10:00", ticker=each) for each in tickers]))
+    assert len(store.bars(ticker=tickers[:101]).inputFiles()) == 101
+
+
+def test_a_table_of_series_prunes_the_folders_that_are_opened(filled):
+    selected = filled.bars_with_origin(filled.catalog().where("ticker = 'CAT'"))
+    assert "dynamicpruning" in selected._jdf.queryExecution().optimizedPlan().toString()
+    assert set(rows(selected, "ticker")) == {"CAT"}
+
+
 def test_last_bar(filled):
     stocks = {"asset_type": "stock", "timeframe": "1day"}
     assert filled.last_bar(**stocks) == ny("2020-01-10 16:00")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from barloom import BarStore, Bundle, sweep_bundle, sweep_bundles
+from barloom import BarStore, Bundle, landed_metafiles, landed_zips, sweep_bundle, sweep_bundles
 from barloom.ingest import logs
 from barloom.operators.bundles import bundle_plan
 from tests.builders import (
@@ -14,6 +14,7 @@ from tests.builders import (
     metafile_lines,
     payload,
     rows,
+    zipped,
 )
 from tests.compare import assert_same_rows
 
@@ -97,7 +98,7 @@ def test_only_a_current_slice_is_skipped(spark, store, splits, refresh, first_ou
         archives_table(spark, archives),
         PUBLISHED,
         refresh=refresh,
-        metafile_lines=splits,
+        served=splits,
     )
     assert rows(outcomes, "position", "archive_id", "outcome") == [
         (1, 4, first_outcome),
@@ -138,7 +139,7 @@ def test_restarting_after_every_stop_equals_one_run(spark, store, splits, tmp_pa
     inputs = (
         DAILY_STOCKS.to_table(spark, PUBLISHED), archives_table(spark, archives), splits, "january"
     )
-    finished = [sweep_bundles(store, *inputs, stop_at_refusal=True) for _ in range(3)]
+    finished = [bool(sweep_bundles(store, *inputs, stop_at_refusal=True)) for _ in range(3)]
     assert finished == [False, False, True]
 
     in_one_run = BarStore(spark, str(tmp_path / "other"))
@@ -146,3 +147,42 @@ def test_restarting_after_every_stop_equals_one_run(spark, store, splits, tmp_pa
     assert rows(store.catalog(), "ticker", "delivery_id") == [("AA", 1), ("AB", 5), ("BB", 3)]
     for read in (BarStore.bars, BarStore.catalog, BarStore.splits, logs.archive_outcomes):
         assert_same_rows(read(store), read(in_one_run))
+
+
+def test_a_forced_sweep_files_again_what_an_earlier_one_filed(spark, store):
+    bundles = Bundle("stock", timeframes=["1day"]).to_table(spark, PUBLISHED, True)
+    archives = archives_table(spark, [history(1, "AA")])
+    assert sweep_bundles(store, bundles, archives, None, "first")
+    store.import_bars(bars_table(spark, daily("2026-01-28", [1])))
+    assert sweep_bundles(store, bundles, archives, None, "first") and store.bars().count() == 1
+    assert sweep_bundles(store, bundles, archives, None, "second") and store.bars().count() == 3
+
+
+def test_a_sweep_loads_served_files_and_names_the_side_tables_it_lacks(spark, store, tmp_path):
+    landed = {
+        "splits/asset_type=stock/2026-01-01.zip": zipped({"OLD.txt": "2020-01-01,2"}),
+        "splits/asset_type=stock/2026-01-02.zip": b"ticker,date,ratio\n004,2021-01-01,3\n004,,",
+        "splits/asset_type=stock/2026-01-03.zip": zipped({"CUT.txt": "2020-01-01,2"})[:-5],
+        "dividends/asset_type=stock/2026-01-01": zipped({}),
+        "dividends/asset_type=stock/2026-01-02": b"Server error",
+        "dividends/asset_type=etf/2026-01-01.zip": zipped({"UNASKED_divs.txt": "2020-01-01,2"}),
+    }
+    for name, content in landed.items():
+        path = tmp_path / f"landing/kind={name}"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+    stocks = Bundle("stock", include_splits=True, include_dividends=True)
+    funds = Bundle("etf", include_splits=True)
+    bundles = stocks.to_table(spark, PUBLISHED).union(funds.to_table(spark, PUBLISHED))
+    archives = landed_zips(spark.read, str(tmp_path / "landing"))
+
+    swept = sweep_bundles(store, bundles, archives, landed_metafiles(spark, tmp_path / "landing"), "all")
+    assert not swept and swept.lacking == ("etf splits (absent)", "stock dividends (refused)")
+    assert rows(swept.side_tables, "outcome", "served_on", "refused_files", "rows", "tickers") == [
+        ("absent", None, 0, 0, 0),
+        ("filed", day("2026-01-02"), 1, 2, 1),
+        ("refused", None, 2, 0, 0),
+    ]
+    assert rows(store.splits(), "ticker", "ratio") == [("004", None), ("004", 3)]
+    with pytest.raises(FileNotFoundError, match="etf splits"):
+        sweep_bundle(store, funds, archives, PUBLISHED)

@@ -1,6 +1,6 @@
 """Reused stock symbols. The series ``X-DELISTED`` and ``X`` are two eras of the symbol ``X``."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.aggregates import latest
@@ -14,6 +14,10 @@ from barloom.plans.scratch import materialize
 _SYMBOL_SERIES = ["adjustment", "timeframe", "symbol"]
 _ERA = [*_SYMBOL_SERIES, "from_delisted"]
 _SAME_PRICE_TOLERANCE = 0.005
+# So many days of equal closes are no coincidence, even among many more that differ.
+_DAYS_THAT_PROVE_A_COPY = 5
+# A close continues a history if it lies within this of its neighbour, on a log scale.
+_LARGEST_CONTINUOUS_STEP = 0.25
 
 
 def reused_symbols(bars: DataFrame) -> DataFrame:
@@ -66,12 +70,14 @@ def merge_eras(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
 def company_histories(bars: DataFrame, listings: DataFrame) -> DataFrame:
     """Split the bars of every reused symbol into one history per ``company``, one bar per instant.
 
-    ``basis`` says how a bar's owner was found, by the first rule that applies:
+    A bar stays with its own era unless prices show that it is the other's. A stretch that both eras
+    carry with the same closes has one owner: the company that alone was listed then, or else the one
+    whose prices it continues. A stretch that one era alone carries, while only the other's company
+    was listed, moves if it continues that company's prices better than its own. ``basis`` is:
 
-    - ``listing``: a holder of the bar's own era was listed that day (the newest, if several were).
-    - ``handed_over``: only the other era's holder was, and over that stretch the two eras' closes
-      mostly agree or never meet. The vendor has served one company's history under both tickers.
-    - ``same_era``: prices show a different company, so the era's nearest holder in time keeps it.
+    - ``handed_over``: the bar moved to the other era's company.
+    - ``listing``: a holder of its own era was listed that day (the newest, if several were).
+    - ``same_era``: none was, so the era's nearest holder in time keeps it.
     - ``unlisted``: no listing ever covers the era, which counts as a company with no name.
 
     Where a company has several bars at an instant, its own era's most traded one is kept.
@@ -110,45 +116,84 @@ def _daily_owners(stocks: DataFrame, listings: DataFrame) -> DataFrame:
         .groupBy("asset_type", "ticker", "is_delisted", "start_date")
         .agg(F.max("end_date").alias("end_date"), F.max("full_name").alias("full_name"))
     )
-    days = stocks.groupBy("day", *_ERA).agg(latest("close").alias("close"))
-    holder = F.struct("start_date", "end_date", "full_name", "is_delisted")
-    same_era = F.col("is_delisted") == F.col("from_delisted")
+    priced = stocks.withColumn("close", F.expr("if(close > 0, close, NULL)"))
+    days = priced.groupBy("day", *_ERA).agg(latest("close").alias("close"))
+    holder = F.struct("start_date", "end_date", "full_name")
     claimed = (
         interval_join(days, holding_periods(companies), ["symbol"], F.col("day"), "left")
         .groupBy("day", *_ERA, "close")
         .agg(
-            F.max(F.when(same_era, holder)).alias("own"),
-            F.max(F.when(~same_era, holder)).alias("other"),
+            F.max(F.when(F.col("is_delisted"), holder)).alias("old_holder"),
+            F.max(F.when(~F.col("is_delisted"), holder)).alias("new_holder"),
         )
     )
+    owned = _with_owning_era(_with_copies(claimed.repartition(*_SYMBOL_SERIES)))
 
-    both_eras = Window.partitionBy(*_SYMBOL_SERIES, "day").orderBy("from_delisted")
-    other_close = F.coalesce(F.lag("close").over(both_eras), F.lead("close").over(both_eras))
-    agrees = F.abs(F.col("close") - other_close) <= F.abs("close") * _SAME_PRICE_TOLERANCE
-    stretch = Window.partitionBy(*_ERA, "own", "other")
-    era = Window.partitionBy(*_ERA)
-    known_holder = F.last("own", ignorenulls=True)
-    weighed = (
-        claimed.repartition(*_SYMBOL_SERIES)
-        .withColumn("agrees", agrees.cast("int"))
-        .withColumns(
-            {
-                "is_copy": F.coalesce(F.avg("agrees").over(stretch), F.lit(1.0)) > 0.5,
-                "nearest": F.coalesce(
-                    known_holder.over(era.orderBy("day")),
-                    known_holder.over(era.orderBy(F.desc("day"))),
-                ),
-            }
-        )
-    )
-    basis = """CASE WHEN own IS NOT NULL THEN 'listing'
-                    WHEN other IS NOT NULL AND is_copy THEN 'handed_over'
-                    WHEN nearest IS NOT NULL THEN 'same_era'
+    def nearest(name: str) -> Column:
+        known, symbol = F.last(name, ignorenulls=True), Window.partitionBy(*_SYMBOL_SERIES)
+        return F.coalesce(known.over(symbol.orderBy("day")), known.over(symbol.orderBy(F.desc("day"))))
+
+    owner = F.when(F.col("is_delisted"), nearest("old_holder")).otherwise(nearest("new_holder"))
+    basis = """CASE WHEN is_delisted != from_delisted THEN 'handed_over'
+                    WHEN if(is_delisted, old_holder, new_holder) IS NOT NULL THEN 'listing'
+                    WHEN owner IS NOT NULL THEN 'same_era'
                     ELSE 'unlisted' END AS basis"""
-    return (
-        weighed.selectExpr(
-            *_ERA, "day", basis, "coalesce(own, if(is_copy, other, NULL), nearest) AS owner"
-        )
-        .select(*_ERA, "day", "basis", "owner.*")
-        .withColumn("is_delisted", F.coalesce("is_delisted", "from_delisted"))
+    return owned.withColumn("owner", owner).selectExpr(*_ERA, "day", basis, "owner.*", "is_delisted")
+
+
+def _with_copies(days: DataFrame) -> DataFrame:
+    """Add whether the other era's close ``agrees``, if it has one, and whether it was ``copied``."""
+    day, symbol = Window.partitionBy(*_SYMBOL_SERIES, "day"), Window.partitionBy(*_SYMBOL_SERIES)
+    spread = F.max("close").over(day) / F.min("close").over(day) - 1
+    days = days.withColumn(
+        "agrees", F.when(F.count("close").over(day) == 2, spread <= _SAME_PRICE_TOLERANCE)
     )
+    agreeing_day = F.when(F.col("agrees"), F.col("day"))
+    within = F.col("day").between(F.min(agreeing_day).over(symbol), F.max(agreeing_day).over(symbol))
+
+    def days_when(condition: str) -> Column:
+        return F.count_if(F.expr(condition)).over(symbol) / 2
+
+    agreeing = days_when("agrees")
+    is_copy = (agreeing > days_when("NOT agrees")) | (
+        (agreeing >= _DAYS_THAT_PROVE_A_COPY) & (agreeing > days_when("within AND NOT agrees"))
+    )
+    return days.withColumn("within", within).withColumn("copied", is_copy & F.col("within"))
+
+
+def _with_owning_era(days: DataFrame) -> DataFrame:
+    """Add ``is_delisted`` for the company that owns each day.
+
+    Days whose owner is plain anchor each company's prices. The others form runs of continuous
+    prices, and a run goes to the company whose anchor before or after it lies closest.
+    """
+    plain_owner = """CASE
+        WHEN copied THEN if(isnull(old_holder) != isnull(new_holder), isnull(new_holder), NULL)
+        WHEN agrees IS NULL AND isnull(if(from_delisted, old_holder, new_holder))
+             AND isnotnull(if(from_delisted, new_holder, old_holder)) THEN NULL
+        ELSE from_delisted END"""
+    days = days.withColumns({"plain": F.expr(plain_owner), "level": F.log("close")})
+    symbol = Window.partitionBy(*_SYMBOL_SERIES)
+    forward = symbol.orderBy("day", "from_delisted")
+    backward = symbol.orderBy(F.desc("day"), F.desc("from_delisted"))
+
+    sort = F.expr("struct(plain, if(copied, NULL, from_delisted))")
+    step = F.abs(F.col("level") - F.lag("level").over(forward))
+    breaks = (sort != F.lag(sort).over(forward)) | (step > _LARGEST_CONTINUOUS_STEP)
+    days = days.withColumn("breaks", breaks).withColumn("run", F.count_if("breaks").over(forward))
+    run = Window.partitionBy(*_SYMBOL_SERIES, "run")
+    point = F.expr("nvl2(level, struct(day, level), NULL)")
+    ends = [(F.min(point).over(run)["level"], forward), (F.max(point).over(run)["level"], backward)]
+
+    def gap_to(delisted: bool) -> Column:
+        anchor = F.last(F.when(F.col("plain") == delisted, F.col("level")), ignorenulls=True)
+        gaps = (F.abs(level - anchor.over(direction)) for level, direction in ends)
+        return F.nvl(F.least(*gaps), F.lit(_LARGEST_CONTINUOUS_STEP))
+
+    owner = f"""CASE WHEN plain IS NOT NULL THEN plain
+                     WHEN copied THEN old_gap <= new_gap
+                     WHEN old_gap != new_gap AND least(old_gap, new_gap) < {_LARGEST_CONTINUOUS_STEP}D
+                     THEN old_gap < new_gap
+                     ELSE from_delisted END"""
+    weighed = days.withColumns({"old_gap": gap_to(True), "new_gap": gap_to(False)})
+    return weighed.withColumn("is_delisted", F.expr(owner))

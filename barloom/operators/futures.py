@@ -66,6 +66,21 @@ def difference_adjusted(bars: DataFrame, contract_dates: DataFrame) -> DataFrame
     return series.withColumns(shifted).drop("shift")
 
 
+def unmeasured_rolls(bars: DataFrame, schedule: DataFrame) -> DataFrame:
+    """The ``root``, ``valid_from`` and ``timeframe`` of every roll that ``ratio_adjusted`` skips.
+
+    Those are the timeframes in which one of its two contracts has bars, but which have no instant
+    before the roll with a positive close of both.
+    """
+    contracts = _contract_bars(bars)
+    measured = _closes_at_rolls(contracts.where("close > 0"), schedule)
+    legs = schedule.where("outgoing != contract").selectExpr(
+        "root", "valid_from", "explode(array(outgoing, contract)) AS contract"
+    )
+    traded = legs.join(contracts.select("contract", "timeframe").distinct(), "contract")
+    return traded.drop("contract").subtract(measured.select("ticker", "day", "timeframe"))
+
+
 def term_structure(bars: DataFrame) -> DataFrame:
     """Each root's daily curve: contracts by delivery, with spread and carry to the front one.
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom import model
@@ -35,16 +35,32 @@ def resample(bars: DataFrame, target: str, source: str = "1min") -> DataFrame:
         raise ValueError(f"cannot build {target} bars from {source}: it is no higher timeframe")
 
     start = day_start(market_day()) if target == "1day" else bucket_start(TIMEFRAME_SECONDS[target])
-    buckets = bars.groupBy(start.alias("start"), "ticker", "asset_type", "adjustment").agg(
+    buckets = bars.groupBy(start.alias("start"), "ticker", "asset_type", "adjustment")
+    buckets = buckets.agg(*rolled_up_values())
+    labelled = buckets.withColumns({"ts": F.col("start"), "timeframe": F.lit(target)})
+    return labelled.select(BAR_COLUMNS)
+
+
+def rolled_up_values() -> list[Column]:
+    """The values of the one bar that a group of bars amounts to."""
+    return [
         earliest("open").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         latest("close").alias("close"),
         F.sum("volume").alias("volume"),
         latest("open_interest").alias("open_interest"),
+    ]
+
+
+def one_per_instant(bars: DataFrame) -> DataFrame:
+    """The bars with four positive prices, and of several at one instant only the most traded."""
+    return (
+        bars.where(" AND ".join(f"{price} > 0" for price in PRICES))
+        .groupBy("ts", *SERIES)
+        .agg(F.max(F.struct("volume", "close", "open", "high", "low")).alias("bar"))
+        .select("ts", *SERIES, "bar.*")
     )
-    labelled = buckets.withColumns({"ts": F.col("start"), "timeframe": F.lit(target)})
-    return labelled.select(BAR_COLUMNS)
 
 
 def resample_many(bars: DataFrame, targets: Sequence[str], source: str = "1min") -> DataFrame:
@@ -63,13 +79,7 @@ def session_days(bars: DataFrame) -> DataFrame:
     most traded counts. ``bars`` is the number that went into the day.
     """
     minutes = select_bar_type(session_minutes(bars, model.EQUITY_TYPES), adjustment="UNADJUSTED")
-    one_per_instant = (
-        minutes.where(" AND ".join(f"{price} > 0" for price in PRICES))
-        .groupBy("ts", *INSTRUMENT)
-        .agg(F.max(F.struct("volume", "close", "open", "high", "low")).alias("bar"))
-        .select("ts", *INSTRUMENT, "bar.*")
-    )
-    return one_per_instant.groupBy(*INSTRUMENT, market_day().alias("day")).agg(
+    return one_per_instant(minutes).groupBy(*INSTRUMENT, market_day().alias("day")).agg(
         F.min_by("open", "ts").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),

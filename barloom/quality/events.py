@@ -8,7 +8,8 @@ from barloom.model import INSTRUMENT
 from barloom.operators.adjust import split_days
 from barloom.operators.closes import daily_closes, with_events
 from barloom.operators.filters import select_bar_type, unadjusted_equities
-from barloom.operators.futures import roll_schedule
+from barloom.operators.futures import roll_schedule, unmeasured_rolls
+from barloom.plans.scratch import materialize
 from barloom.plans.windows import day_by_day
 
 
@@ -80,24 +81,23 @@ def audit_rolls(bars: DataFrame, contract_dates: DataFrame) -> DataFrame:
 
     ``status`` is the first that applies: no_bars for the contract; starts_late if its bars begin
     after the roll, or ends_early if they stop more than a long weekend before the next, which all
-    leave a hole; no_overlap if the two did not trade side by side before it, so that the jump
-    between them cannot be measured; or else ok.
+    leave a hole; no_overlap if it has ``unmeasured_timeframes``, in which the two never closed
+    together before it, so that adjusted series keep the jump between them; or else ok.
     """
     traded = (
         select_bar_type(bars, "futures", "UNADJUSTED")
         .groupBy(F.col("ticker").alias("contract"))
         .agg(market_day(F.min("ts")).alias("first_day"), market_day(F.max("ts")).alias("last_day"))
     )
-    forerunners = traded.toDF("outgoing", "outgoing_first_day", "outgoing_last_day")
-    side_by_side = """greatest(first_day, outgoing_first_day)
-                      <= least(last_day, outgoing_last_day, valid_from - 1)"""
-    status = f"""CASE WHEN first_day IS NULL THEN 'no_bars'
-                      WHEN first_day > valid_from THEN 'starts_late'
-                      WHEN last_day < valid_to - 3 THEN 'ends_early'
-                      WHEN coalesce(outgoing, contract) = contract THEN 'ok'
-                      WHEN outgoing_last_day IS NOT NULL AND {side_by_side} THEN 'ok'
-                      ELSE 'no_overlap' END AS status"""
-    rolls = roll_schedule(contract_dates).join(traded, "contract", "left")
-    return rolls.join(forerunners, "outgoing", "left").selectExpr(
-        "root", "valid_from AS date", "contract", "outgoing", "first_day", "last_day", status
+    schedule, roll = materialize(roll_schedule(contract_dates)), ["root", "valid_from"]
+    unmeasured = unmeasured_rolls(bars, schedule).groupBy(roll).agg(
+        F.array_join(F.sort_array(F.collect_list("timeframe")), " ").alias("unmeasured_timeframes")
     )
+    status = """CASE WHEN first_day IS NULL THEN 'no_bars'
+                     WHEN first_day > valid_from THEN 'starts_late'
+                     WHEN last_day < valid_to - 3 THEN 'ends_early'
+                     WHEN unmeasured_timeframes IS NOT NULL THEN 'no_overlap'
+                     ELSE 'ok' END AS status"""
+    rolls = schedule.join(traded, "contract", "left").join(unmeasured, roll, "left")
+    described = ["contract", "outgoing", "first_day", "last_day", "unmeasured_timeframes"]
+    return rolls.selectExpr("root", "valid_from AS date", *described, status)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators.catalog import series_spans
-from barloom.quality import audits, clipping, consistency, events, outliers, reloads
+from barloom.quality import audits, clipping, consistency, events, outliers, reconciliation, reloads
 from barloom.sources.tables import read_table, read_tables
 
 
@@ -27,6 +27,17 @@ def daily_minute_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return consistency.daily_against_minutes(read_table(spark, data_dir, "bars"))
 
 
+def timeframe_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the vendor's 5-minute to hourly bars against those resampled from its minute bars."""
+    return reconciliation.timeframes_against_minutes(read_table(spark, data_dir, "timeframe_bars"))
+
+
+def continuous_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the vendor's continuous futures against those stitched from its single contracts."""
+    tables = read_tables(spark, data_dir, "futures_bars", "futures_rolls")
+    return reconciliation.continuous_against_contracts(*tables)
+
+
 def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what a re-delivered history would really change, which its span does not."""
     return consistency.batch_differences(*read_tables(spark, data_dir, "arriving_bars", "bars"))

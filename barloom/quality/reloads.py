@@ -3,15 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom import model
 from barloom.functions.symbols import is_delisted
-from barloom.model import BAR_TYPE, EQUITY_TYPES, SERIES
+from barloom.model import BAR_TYPE, SERIES
+from barloom.sources.requests import request_verdict
+
+_REQUEST = ["kind", "period", "ticker_range", "selector"]
 
 
 def reload_requests(stale: DataFrame, gaps: DataFrame) -> DataFrame:
     """The full-history requests that cover the ``stale_series`` and the ``trading_day_gaps``.
 
-    Each request counts the series it would bring onto the current price basis, those whose gaps it
-    might close, and their missing days, so that the downloads can be ordered by what they mend.
+    A row with the ``verdict`` ok has all the fields of an ``ArchiveRequest``. It counts the series
+    that it may bring onto the current price basis, those whose gaps it may close, and their missing
+    days. A ticker does not tell which delisted archive or which half of the contracts holds it, so
+    such a series counts for each of them.
+
+    A series that no offered request reaches has a row of its own, with no ``kind``: it is named in
+    ``unreachable_ticker``, and the ``verdict`` is the rule that stands in the way.
     """
     gappy = gaps.groupBy(SERIES).agg(F.sum("missing_days").alias("missing_days"))
     findings = gappy.unionByName(stale.select(*SERIES, "first_event"), allowMissingColumns=True)
@@ -20,9 +29,24 @@ def reload_requests(stale: DataFrame, gaps: DataFrame) -> DataFrame:
         .when(F.expr("asset_type = 'futures' AND adjustment = 'UNADJUSTED'"), "contracts")
         .otherwise("bars")
     )
-    by_letter = (kind == "bars") & F.col("asset_type").isin(*EQUITY_TYPES)
-    letter = F.when(by_letter, F.upper(F.substring("ticker", 1, 1)))
-    return findings.groupBy(kind.alias("kind"), *BAR_TYPE, letter.alias("ticker_range")).agg(
+    by_letter = (kind == "bars") & F.col("asset_type").isin(*model.EQUITY_TYPES)
+    asked = {
+        "kind": kind,
+        "period": F.when(kind == "bars", "full"),
+        "ticker_range": F.when(by_letter, F.upper(F.substring("ticker", 1, 1))),
+    }
+    offered = F.col("verdict") == "ok"
+    selectors = F.when(F.col("kind") == "delisted", F.lit(list(model.DELISTED_ARCHIVES))).when(
+        F.col("kind") == "contracts", F.lit(list(model.CONTRACT_HALVES))
+    )
+    requests = (
+        findings.withColumns(asked)
+        .withColumn("verdict", request_verdict())
+        .withColumns({name: F.when(offered, F.col(name)) for name in asked})
+        .withColumn("selector", F.explode_outer(selectors))
+        .withColumn("unreachable_ticker", F.when(~offered, F.col("ticker")))
+    )
+    return requests.groupBy(*BAR_TYPE, *_REQUEST, "verdict", "unreachable_ticker").agg(
         F.count("first_event").alias("stale_series"),
         F.count("missing_days").alias("series_with_gaps"),
         F.expr("coalesce(sum(missing_days), 0) AS missing_days"),

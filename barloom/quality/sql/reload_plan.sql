@@ -26,9 +26,22 @@ WITH days AS (
              WHEN asset_type = 'futures' AND adjustment = 'UNADJUSTED' THEN 'contracts'
              ELSE 'bars' END AS kind
     FROM series s
+), judged AS (
+    SELECT *, if(kind = 'bars' AND asset_type IN ('stock', 'etf'), upper(ticker[1]), NULL) AS letter,
+           CASE WHEN asset_type IN ('stock', 'etf') AND adjustment = 'UNADJUSTED'
+                     AND timeframe NOT IN ('1min', '1day') THEN 'unadjusted_timeframe'
+                WHEN NOT regexp_full_match(letter, '[A-Z]') THEN 'bad_letter'
+                ELSE 'ok' END AS verdict
+    FROM findings WHERE is_stale OR missed > 0
+), requests AS (
+    SELECT *, if(kind = 'bars', 'full', NULL) AS period, letter AS ticker_range,
+           unnest(CASE kind WHEN 'delisted' THEN ['1', '2', '3', '4', '5']
+                            WHEN 'contracts' THEN ['archive', 'update'] ELSE [NULL] END) AS selector
+    FROM judged WHERE verdict = 'ok'
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (kind), ticker AS unreachable_ticker FROM judged WHERE verdict != 'ok'
 )
-SELECT kind, asset_type, adjustment, timeframe,
-       if(kind = 'bars' AND asset_type IN ('stock', 'etf'), upper(ticker[1]), NULL) AS ticker_range,
-       count(*) FILTER (is_stale) AS stale_series, count(*) FILTER (missed > 0) AS series_with_gaps,
-       sum(missed)::BIGINT AS missing_days
-FROM findings WHERE is_stale OR missed > 0 GROUP BY ALL
+SELECT asset_type, adjustment, timeframe, kind, period, ticker_range, selector, verdict,
+       unreachable_ticker, count(*) FILTER (is_stale) AS stale_series,
+       count(*) FILTER (missed > 0) AS series_with_gaps, sum(missed)::BIGINT AS missing_days
+FROM requests GROUP BY ALL

@@ -9,15 +9,24 @@ WITH traded AS (
 ), rolls AS (
     SELECT *, lag(contract) OVER by_date AS outgoing, lead(date) OVER by_date AS next_date
     FROM dated WINDOW by_date AS (PARTITION BY root ORDER BY date)
+), contracts AS (
+    FROM bars WHERE asset_type = 'futures' AND adjustment = 'UNADJUSTED'
+), unmeasured AS (
+    SELECT root, date, string_agg(timeframe, ' ' ORDER BY timeframe) AS unmeasured_timeframes
+    FROM (
+        SELECT root, date, timeframe FROM rolls JOIN contracts ON ticker IN (contract, outgoing)
+        WHERE contract != outgoing
+        EXCEPT
+        SELECT root, date, n.timeframe FROM rolls
+        JOIN contracts n ON n.ticker = contract AND timezone('America/New_York', n.ts)::DATE < date
+        JOIN contracts o ON o.ticker = outgoing AND o.timeframe = n.timeframe AND o.ts = n.ts
+        WHERE n.close > 0 AND o.close > 0
+    ) GROUP BY ALL
 )
-SELECT root, date, contract, outgoing, own.first_day, own.last_day,
-       CASE WHEN own.ticker IS NULL THEN 'no_bars'
-            WHEN own.first_day > date THEN 'starts_late'
-            WHEN next_date - own.last_day > 4 THEN 'ends_early'
-            WHEN outgoing IS NULL OR outgoing = contract THEN 'ok'
-            WHEN own.first_day <= prior.last_day AND prior.first_day <= own.last_day
-                 AND own.first_day < date AND prior.first_day < date THEN 'ok'
-            ELSE 'no_overlap' END AS status
-FROM rolls
-LEFT JOIN traded own ON own.ticker = contract
-LEFT JOIN traded prior ON prior.ticker = outgoing
+SELECT root, date, contract, outgoing, first_day, last_day, unmeasured_timeframes,
+       CASE WHEN first_day IS NULL THEN 'no_bars'
+            WHEN first_day > date THEN 'starts_late'
+            WHEN next_date - last_day > 4 THEN 'ends_early'
+            WHEN unmeasured_timeframes IS NOT NULL THEN 'no_overlap'
+            ELSE 'ok' END AS status
+FROM rolls LEFT JOIN traded ON ticker = contract LEFT JOIN unmeasured USING (root, date)

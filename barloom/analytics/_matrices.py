@@ -3,6 +3,7 @@
 A ticker's year arrives as ``days``, its day numbers from 0, and the ``returns`` on those days.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,14 +11,17 @@ import pandas as pd
 import pyarrow as pa
 
 YEAR_DAYS = 366
+PART_DAYS = YEAR_DAYS // 6
+SKETCH_WORDS = 8
 
 _STRIP_ROWS = 128
 # Peers are ranked on rounded correlations, so that equal pairs tie whichever tile they fall in.
 RANKING_DIGITS = 12
 # A side whose variance is this small a share of its sum of squares is constant but for rounding.
 _CONSTANT_SHARE = 1e-12
-_WINDOW_DAYS = 61
-_LEAST_WINDOW_RETURNS = 10
+# Bands are sized for a universe in which any two stocks are correlated this much by the market.
+_MARKET_CORRELATION = 0.3
+_SKETCH_BITS = 64 * SKETCH_WORDS
 
 
 def best_peers(tile: pd.DataFrame, least_days: int, count: int) -> pd.DataFrame:
@@ -38,12 +42,18 @@ def best_peers(tile: pd.DataFrame, least_days: int, count: int) -> pd.DataFrame:
     return _pairs(tile, *map(np.concatenate, zip(*found)))
 
 
-def strong_pairs(tile: pd.DataFrame, least_days: int, threshold: float) -> pd.DataFrame:
-    """The pairs of a tile whose correlation reaches ``threshold``, each once."""
-    left, right, correlation, days = _correlate_tile(tile, least_days)
-    strong = correlation >= threshold
-    rows, columns = np.nonzero(np.triu(strong) if left is right else strong)
-    return _pairs(tile, left[rows], right[columns], correlation[rows, columns], days[rows, columns])
+def correlate_pairs(
+    batches: Iterator[pd.DataFrame], least_days: int, threshold: float
+) -> Iterator[pd.DataFrame]:
+    """The pairs of vectors ``a`` and ``b`` whose exact correlation reaches ``threshold``."""
+    for pairs in batches:
+        (x, has_x), (y, has_y) = (_dense(pd.DataFrame(list(pairs[side]))) for side in "ab")
+        factors = [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]
+        days, *sums = (np.einsum("ij,ij->i", *each) for each in factors)
+        found = pairs.drop(columns=["a", "b"]).assign(
+            correlation=_pearson(days, *sums), days=days.astype(np.int64)
+        )
+        yield found[(found.days >= least_days) & (found.correlation >= threshold)]
 
 
 def spanning_links(tile: pd.DataFrame, least_days: int, threshold: float) -> pd.DataFrame:
@@ -63,27 +73,35 @@ def spanning_links(tile: pd.DataFrame, least_days: int, threshold: float) -> pd.
     return links[links.a != links.b]
 
 
-def hash_cells(vectors: pd.DataFrame, directions: int, probes: int) -> list[np.ndarray]:
-    """Each ticker's cells: per two-month window, the random directions its returns follow most.
+def band_keys(vectors: pd.DataFrame, threshold: float, recall: float) -> pd.DataFrame:
+    """Hash each ticker's returns over its ``stretch``: a key for each band, and a sketch of signs.
 
-    The ``probes`` are shared among the windows a ticker traded in, so a short history tries more
-    cells in each.
+    A band has as many signs as leave about one of the year's ``tickers`` in a bucket by chance.
     """
     values, present = _dense(vectors)
-    starts = range(0, YEAR_DAYS, _WINDOW_DAYS)
-    traded = np.add.reduceat(present, starts, axis=1) >= _LEAST_WINDOW_RETURNS
-    wanted = np.minimum(-(-probes // np.maximum(traded.sum(axis=1), 1)), directions)
-    axes = np.random.default_rng(0).standard_normal((_WINDOW_DAYS, directions))
-    axes /= np.linalg.norm(axes, axis=0)
-    cells = [[] for _ in values]
-    for window, start in enumerate(starts):
-        moves = values[:, start : start + _WINDOW_DAYS]
-        rows = np.flatnonzero(traded[:, window] & moves.any(axis=1))
-        for strip in np.array_split(rows, len(rows) // _STRIP_ROWS + 1):
-            for row, scores in zip(strip, moves[strip] @ axes):
-                nearest = np.argpartition(scores, -wanted[row])[-wanted[row] :]
-                cells[row].extend(window * directions + nearest)
-    return cells
+    present *= (vectors.stretch.to_numpy()[:, None] >> np.arange(YEAR_DAYS) // PART_DAYS) & 1
+    means = (values * present).sum(axis=1, keepdims=True) / present.sum(axis=1, keepdims=True)
+    values = (values - means) * present
+
+    def signs(rows: np.ndarray, count: int, seed: int) -> np.ndarray:
+        return rows @ np.random.default_rng(seed).standard_normal((YEAR_DAYS, count)) > 0
+
+    lengths = np.ceil(np.log(vectors.tickers.to_numpy()) / -math.log(_same_sign(_MARKET_CORRELATION)))
+    keys = {}
+    for length in np.unique(lengths).astype(int):
+        rows = np.flatnonzero(lengths == length)
+        own, digits = values[rows], 1 << np.arange(length)
+        bands = range(1, 1 + math.ceil(-math.log(1 - recall) / _same_sign(threshold) ** length))
+        columns = [band << length | signs(own, length, band) @ digits for band in bands]
+        keys.update(zip(rows, np.column_stack(columns)))
+    sketches = np.packbits(signs(values, _SKETCH_BITS, 0), axis=1).view(np.int64)
+    return pd.DataFrame({"keys": [keys[row] for row in range(len(values))], "sketch": list(sketches)})
+
+
+def greatest_sketch_distance(threshold: float) -> int:
+    """Five standard deviations above the bits in which a pair on the threshold differs."""
+    same = _same_sign(threshold)
+    return math.ceil(_SKETCH_BITS * (1 - same) + 5 * math.sqrt(_SKETCH_BITS * same * (1 - same)))
 
 
 def day_products(block: pd.DataFrame) -> pd.DataFrame:
@@ -117,6 +135,11 @@ def loadings(vectors: pd.DataFrame) -> pd.Series:
     return pd.Series((_standardised(vectors) * np.stack(vectors.weights)).sum(axis=1))
 
 
+def _same_sign(correlation: float) -> float:
+    """The chance that a random projection of two such vectors has the same sign."""
+    return 1 - math.acos(correlation) / math.pi
+
+
 def _standardised(vectors: pd.DataFrame) -> np.ndarray:
     """Returns centred on their mean and scaled to unit length, with zeros in the gaps."""
     values, present = _dense(vectors)
@@ -170,17 +193,22 @@ def _correlate(
         strip = slice(start, start + _STRIP_ROWS)
         x, has_x = left[strip], left_present[strip]
         days[strip] = common = has_x @ has_y
-        sum_x, sum_y = x @ has_y, has_x @ y
-        squares_x, squares_y = np.square(x) @ has_y, has_x @ y_squared
-        with np.errstate(all="ignore"):
-            spread_x = squares_x - sum_x * sum_x / common
-            spread_y = squares_y - sum_y * sum_y / common
-            pearson = (x @ y - sum_x * sum_y / common) / np.sqrt(spread_x * spread_y)
-        varies = (spread_x > _CONSTANT_SHARE * squares_x) & (spread_y > _CONSTANT_SHARE * squares_y)
-        correlation[strip] = np.where(varies, pearson.clip(-1, 1), -np.inf)
+        sums = x @ has_y, has_x @ y, np.square(x) @ has_y, has_x @ y_squared, x @ y
+        correlation[strip] = _pearson(common, *sums)
     return correlation, days
 
 
+def _pearson(common: np.ndarray, *sums: np.ndarray) -> np.ndarray:
+    """The correlation from sums over the ``common`` days; -inf where a side is constant."""
+    sum_x, sum_y, squares_x, squares_y, products = sums
+    with np.errstate(all="ignore"):
+        spread_x = squares_x - sum_x * sum_x / common
+        spread_y = squares_y - sum_y * sum_y / common
+        pearson = (products - sum_x * sum_y / common) / np.sqrt(spread_x * spread_y)
+    varies = (spread_x > _CONSTANT_SHARE * squares_x) & (spread_y > _CONSTANT_SHARE * squares_y)
+    return np.where(varies, pearson.clip(-1, 1), -np.inf)
+
+
 def _pairs(
     tile: pd.DataFrame,
     tickers: np.ndarray,

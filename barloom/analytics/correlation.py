@@ -3,12 +3,14 @@
 A ticker's year is a vector of at most 366 returns. Tickers are hashed into blocks of bounded size,
 and a task takes one tile, a pair of blocks, as a few matrix products. It sends on only what is
 asked for, such as a ticker's best peers, so no table of all pairs is ever built or shuffled.
+Strong pairs alone need no tiles: hashing finds their candidates in less than quadratic work.
 
 A pair's correlation is Pearson's over the days that both have. It exists only with ``least_days``
 such days and neither side constant on them.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,13 +20,14 @@ from barloom.analytics import _matrices
 from barloom.plans.components import connected_components
 from barloom.plans.joins import lookup_join
 from barloom.plans.ranks import top_per_group
-from barloom.plans.scratch import materialize
+from barloom.plans.scratch import materialize, written
 from barloom.plans.shipping import ship_with_tasks
 
 ship_with_tasks(_matrices)
 
 LEAST_DAYS = 60
 BLOCK_TICKERS = 2048
+BUCKET = ["year", "stretch", "key"]
 
 _PAIR_SCHEMA = "year int, ticker string, peer string, correlation double, days bigint"
 
@@ -37,8 +40,7 @@ def closest_peers(
 ) -> DataFrame:
     """Exactly the ``count`` tickers most correlated with each ticker in each year."""
     candidates = _for_each_tile(
-        _year_vectors(returns, least_days),
-        ["year"],
+        year_vectors(returns, least_days),
         block_tickers,
         lambda tile: _matrices.best_peers(tile, least_days, count),
         _PAIR_SCHEMA,
@@ -49,48 +51,74 @@ def closest_peers(
 
 
 def strong_pairs(
-    returns: DataFrame,
-    threshold: float = 0.7,
-    least_days: int = LEAST_DAYS,
-    *,
-    exact_up_to: int = 50_000,
-    directions: int = 2048,
-    probes: int = 24,
-    block_tickers: int = BLOCK_TICKERS,
+    returns: DataFrame, threshold: float = 0.7, least_days: int = LEAST_DAYS, recall: float = 0.99
 ) -> DataFrame:
     """Nearly all pairs whose correlation in a year reaches ``threshold``, each with its true value.
 
-    In a year with more than ``exact_up_to`` tickers, only those that share a cell of a
-    locality-sensitive hash are compared: each ticker goes to the ``probes`` random ``directions``
-    that its returns follow most. More directions mean less work, more probes fewer pairs missed.
-    A smaller year is cheaper to treat as one cell, and then no pair is missed.
+    Only pairs that meet in a bucket of ``hash_buckets``, and whose sketches are close, are
+    correlated. ``recall`` is the chance that a pair just on the threshold meets, if both traded on
+    the same days. Stronger pairs are surer, and those with unlike histories a little less so.
     """
-    vectors = _year_vectors(returns, least_days)
-    too_large = vectors.groupBy("year").count().where(F.col("count") > exact_up_to)
-    large_years = [row.year for row in too_large.collect()]
-    is_large = F.col("year").isin(large_years)
-
-    @F.pandas_udf("array<int>")
-    def cells(batch: pd.DataFrame) -> pd.Series:
-        return pd.Series(_matrices.hash_cells(batch, directions, probes), dtype=object)
-
-    placed = vectors.where(~is_large).withColumn("cell", F.lit(0))
-    if large_years:
-        hashed = vectors.where(is_large).withColumn("cell", cells(F.struct("days", "returns")))
-        placed = placed.unionByName(materialize(hashed).withColumn("cell", F.explode("cell")))
-    pairs = _for_each_tile(
-        placed,
-        ["year", "cell"],
-        block_tickers,
-        lambda tile: _matrices.strong_pairs(tile, least_days, threshold),
-        _PAIR_SCHEMA,
+    vectors = year_vectors(returns, least_days)
+    left, right = hash_buckets(vectors, threshold, recall)
+    distance = " + ".join(
+        f"bit_count(a.sketch[{word}] ^ b.sketch[{word}])" for word in range(_matrices.SKETCH_WORDS)
     )
-    ordered = {"ticker_a": F.least("ticker", "peer"), "ticker_b": F.greatest("ticker", "peer")}
-    return (
-        pairs.withColumns(ordered)
-        .groupBy("year", *ordered)
-        .agg(F.max("correlation").alias("correlation"), F.max("days").alias("days"))
+    candidates = (
+        left.alias("a")
+        .join(right.alias("b"), BUCKET)
+        .where("a.parts & b.parts = stretch AND struct(a.parts, a.ticker) < struct(b.parts, b.ticker)")
+        .where(F.expr(distance) <= _matrices.greatest_sketch_distance(threshold))
+        .selectExpr("year", "least(a.ticker, b.ticker) AS ticker_a", "greatest(a.ticker, b.ticker) AS ticker_b")
+        .distinct()
+    )
+    for side in "ab":
+        vector = vectors.selectExpr("year", f"ticker AS ticker_{side}", f"struct(days, returns) AS {side}")
+        candidates = candidates.join(vector, ["year", f"ticker_{side}"])
+    return candidates.mapInPandas(
+        partial(_matrices.correlate_pairs, least_days=least_days, threshold=threshold),
+        "year int, ticker_a string, ticker_b string, correlation double, days bigint",
+    )
+
+
+def hash_buckets(vectors: DataFrame, threshold: float, recall: float) -> tuple[DataFrame, DataFrame]:
+    """The two sides of the join on `BUCKET` in which strongly correlated tickers meet.
+
+    A key is a band of signs of random projections. Bands get longer with the logarithm of a year's
+    tickers, so that buckets stay small even under a market factor, and more numerous so that recall
+    stays the same. The work grows with the tickers to a power of about 1.6.
+
+    A ticker's ``parts`` are the sixths of the year in which it traded, as bits. A pair is hashed
+    over the ``stretch`` that both have, with the ticker of lesser ``parts`` on the left. So the many
+    tickers of a whole year meet each other over one stretch only.
+    """
+    if not (0 < threshold < 1 and 0 < recall < 1):
+        raise ValueError("threshold and recall must lie between 0 and 1")
+    counts = F.expr(f"transform(sequence(0, 5), n -> size(filter(days, d -> d div {_matrices.PART_DAYS} = n)))")
+    bits = " + ".join(f"if(counts[{n}] >= 0.6 * array_max(counts), {1 << n}, 0)" for n in range(6))
+    vectors = vectors.withColumn("counts", counts).withColumn("parts", F.expr(bits))
+    years = vectors.groupBy("year").agg(F.count("*").alias("tickers"), F.collect_set("parts").alias("all"))
+
+    def shared_with(others: str) -> str:
+        return f"transform(filter(all, other -> other {others} parts), other -> other & parts)"
+
+    # A year has one row here, with at most 63 kinds of parts, so this side may be broadcast.
+    stretches = vectors.join(F.broadcast(years), "year").withColumn(
+        "stretch", F.expr(f"explode(array_remove(array_union({shared_with('>=')}, {shared_with('<=')}), 0))")
+    )
+    hashes = F.pandas_udf(
+        lambda rows: _matrices.band_keys(rows, threshold, recall), "keys array<long>, sketch array<long>"
+    )
+    hashed = written(
+        stretches.select(
+            *("year", "stretch", "ticker", "parts"),
+            F.expr(f"array_contains({shared_with('>=')}, stretch) AS on_left"),
+            F.expr(f"array_contains({shared_with('<=')}, stretch) AS on_right"),
+            hashes(F.struct("days", "returns", "stretch", "tickers")).alias("hashes"),
+        )
     )
+    entries = hashed.selectExpr("*", "hashes.sketch", "explode(hashes.keys) AS key").drop("hashes")
+    return entries.where("on_left"), entries.where("on_right")
 
 
 def linked_clusters(
@@ -100,10 +128,9 @@ def linked_clusters(
     block_tickers: int = BLOCK_TICKERS,
 ) -> DataFrame:
     """Group each year's tickers by chains of strong correlation, under their least ticker."""
-    vectors = _year_vectors(returns, least_days)
+    vectors = year_vectors(returns, least_days)
     links = _for_each_tile(
         vectors,
-        ["year"],
         block_tickers,
         lambda tile: _matrices.spanning_links(tile, least_days, threshold),
         "year int, a string, b string",
@@ -125,9 +152,9 @@ def market_factor(
     The ticker-by-ticker and day-by-day Gram matrices share their eigenvalues, and the second has
     366 rows however many tickers there are. Blocks add up to it, and it is decomposed exactly.
     """
-    vectors = _year_vectors(returns, least_days).where("array_min(returns) < array_max(returns)")
+    vectors = year_vectors(returns, least_days).where("array_min(returns) < array_max(returns)")
     factors = (
-        _with_blocks(vectors, ["year"], block_tickers)
+        _with_blocks(vectors, block_tickers)
         .groupBy("year", "block")
         .applyInPandas(_matrices.day_products, "year int, products binary")
         .groupBy("year")
@@ -141,7 +168,8 @@ def market_factor(
     )
 
 
-def _year_vectors(returns: DataFrame, least_days: int) -> DataFrame:
+def year_vectors(returns: DataFrame, least_days: int) -> DataFrame:
+    """A row for each ticker and year with enough ``days``, numbered from 0, and their ``returns``."""
     point = F.struct((F.dayofyear("day") - 1).cast("smallint").alias("day"), "daily_return")
     years = returns.groupBy("ticker", F.year("day").alias("year")).agg(
         F.collect_list(point).alias("points")
@@ -152,26 +180,25 @@ def _year_vectors(returns: DataFrame, least_days: int) -> DataFrame:
     return materialize(vectors.where(F.size("days") >= least_days))
 
 
-def _with_blocks(vectors: DataFrame, group: list[str], block_tickers: int) -> DataFrame:
-    """Hash each group's tickers into as many ``blocks`` as keep one near ``block_tickers``."""
-    sizes = vectors.groupBy(group).agg(F.ceil(F.count("*") / block_tickers).alias("blocks"))
-    # Groups are years, or a fixed number of cells in each, so their sizes may be broadcast.
-    sized = vectors.join(F.broadcast(sizes), group)
+def _with_blocks(vectors: DataFrame, block_tickers: int) -> DataFrame:
+    """Hash each year's tickers into as many ``blocks`` as keep one near ``block_tickers``."""
+    sizes = vectors.groupBy("year").agg(F.ceil(F.count("*") / block_tickers).alias("blocks"))
+    # There is one row for each year, so this side may be broadcast.
+    sized = vectors.join(F.broadcast(sizes), "year")
     return sized.withColumn("block", F.pmod(F.xxhash64("ticker"), "blocks"))
 
 
 def _for_each_tile(
     vectors: DataFrame,
-    group: list[str],
     block_tickers: int,
     compute: Callable[[pd.DataFrame], pd.DataFrame],
     schema: str,
 ) -> DataFrame:
     return (
-        _with_blocks(vectors, group, block_tickers)
+        _with_blocks(vectors, block_tickers)
         .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
         .drop("blocks", "other")
-        .groupBy(*group, "left", "right")
+        .groupBy("year", "left", "right")
         .applyInPandas(compute, schema)
     )

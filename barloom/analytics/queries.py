@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.analytics import (
     alignment,
+    backtests,
     correlation,
     cross_section,
     forecasts,
@@ -89,13 +90,24 @@ def point_in_time_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_section.most_traded(*read_tables(spark, data_dir, "bars", "listings"))
 
 
+def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest holding last month's most traded stocks in equal parts, dividends reinvested."""
+    stocks = daily_total_returns(spark, data_dir).where("asset_type = 'stock'")
+    return backtests.equal_weight_portfolio(point_in_time_universe(spark, data_dir), stocks)
+
+
+def opening_range_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the trades of a breakout from each session's first half hour, with stop and target."""
+    return backtests.opening_range_trades(read_table(spark, data_dir, "bars"))
+
+
 def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for every stock and year the five stocks that move most like it."""
     return correlation.closest_peers(_stock_returns(spark, data_dir))
 
 
 def approx_correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find nearly all strongly correlated stock pairs, hashing where the universe is large."""
+    """Find nearly all strongly correlated stock pairs by hashing, without comparing them all."""
     return correlation.strong_pairs(_stock_returns(spark, data_dir))
 
 

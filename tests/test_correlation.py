@@ -1,10 +1,16 @@
 """Tiled correlations and the market factor against whole matrices in pandas and NumPy."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from barloom.analytics import correlation
+from barloom.analytics.queries import approx_correlated_pairs
+from barloom.operators.closes import stock_returns
+from barloom.sources.tables import read_table
 from tests.builders import returns_table, rows
 from tests.compare import assert_same_rows
 
@@ -48,13 +54,43 @@ def test_closest_peers(spark, universe, block_tickers):
     assert_same_rows(found, expected.to_dict("records"))
 
 
-def test_a_small_universe_misses_no_pair_and_invents_none(spark, universe):
-    expected = pair_table(universe).query("ticker < peer").assign(year=2024)
+def test_a_high_recall_misses_no_pair_and_invents_none(spark, universe):
+    expected = pair_table(universe).query("ticker < peer and correlation >= 0.6").assign(year=2024)
     expected = expected.rename(columns={"ticker": "ticker_a", "peer": "ticker_b"})
-    found = correlation.strong_pairs(returns_table(spark, universe), -1, block_tickers=9)
+    found = correlation.strong_pairs(returns_table(spark, universe), 0.6, recall=1 - 1e-9)
+    assert len(expected) > 50
     assert_same_rows(found, expected.to_dict("records"))
 
 
+def test_the_share_of_pairs_that_meet_falls_as_a_market_grows(spark):
+    random, shares = np.random.default_rng(2), []
+    for count in (500, 4000):
+        # Any two stocks are correlated at 0.3, through the market.
+        returns = np.sqrt(0.3) * random.normal(size=250) + np.sqrt(0.7) * random.normal(size=(count, 250))
+        days = np.linspace(0, 365, 250).astype(np.int16)
+        columns = {"ticker": [f"T{n}" for n in range(count)], "days": [days] * count, "returns": [*returns]}
+        vectors = spark.createDataFrame(pa.table(columns)).selectExpr("2024 AS year", "*")
+        entries, _ = correlation.hash_buckets(vectors, 0.7, recall=0.9)
+        sizes = entries.groupBy(correlation.BUCKET).count()
+        meetings, largest = sizes.selectExpr("sum(count * (count - 1))", "max(count)").first()
+        shares.append((meetings / (count * (count - 1)), largest / count))
+    (few, _), (many, largest) = shares
+    assert many < 0.09 and many < few / 2 and largest < 0.05
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "sf0.01", "sf0.1"])
+def test_hashing_finds_nine_in_ten_strong_pairs_of_the_samples(spark, data_dir, sample):
+    folder = str(Path(data_dir).with_name(sample))
+    returns = stock_returns(read_table(spark, folder, "bars")).selectExpr("*", "year(day) AS year")
+    strong = {}
+    for year, own in returns.toPandas().groupby("year"):
+        pairs = pair_table(own.pivot(index="day", columns="ticker", values="daily_return"))
+        for pair in pairs.query("ticker < peer and correlation >= 0.7").itertuples():
+            strong[year, pair.ticker, pair.peer, pair.days] = pytest.approx(pair.correlation)
+    found = rows(approx_correlated_pairs(spark, folder), "year", "ticker_a", "ticker_b", "days", "correlation")
+    assert all(strong[pair[:4]] == pair[4] for pair in found) and len(found) >= 0.9 * len(strong) > 0
+
+
 def test_hashing_finds_nine_in_ten_barely_strong_pairs(spark):
     random = np.random.default_rng(1)
     shared = np.repeat(random.normal(size=(365, 150)), 2, axis=1)
@@ -65,7 +101,7 @@ def test_hashing_finds_nine_in_ten_barely_strong_pairs(spark):
     strong = pair_table(returns).query("ticker < peer and correlation >= 0.7")
     strong = strong.set_index(["ticker", "peer"]).correlation
 
-    found = correlation.strong_pairs(returns_table(spark, returns), exact_up_to=0)
+    found = correlation.strong_pairs(returns_table(spark, returns))
     found = rows(found, "ticker_a", "ticker_b", "correlation")
     assert len(strong) > 100
     assert len(found) >= 0.9 * len(strong)

@@ -3,10 +3,16 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from barloom import BarStore
+from barloom.jobs import named_queries
+from barloom.model import TABLE_SCHEMAS
 
 
 @pytest.fixture(scope="session")
@@ -32,15 +38,41 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data_dir() -> str:
     """The smallest sample with enough history to train and score the models."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture
 def store(spark, tmp_path) -> BarStore:
     return BarStore(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture(scope="session")
+def table_schemas(spark) -> dict[str, pa.Schema]:
+    return {name: to_arrow_schema(StructType.fromDDL(ddl)) for name, ddl in TABLE_SCHEMAS.items()}
+
+
+@pytest.fixture
+def job(spark, table_schemas, tmp_path_factory):
+    """Runs a ready-made job on tables given as lists of dicts or tuples; the others are empty."""
+
+    def run(name: str, *arguments, **tables: list):
+        folder = tmp_path_factory.mktemp("tables")
+        for table, schema in table_schemas.items():
+            given = tables.get(table, [])
+            named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in given]
+            pq.write_table(pa.Table.from_pylist(named, schema), folder / f"{table}.parquet")
+        return named_queries()[name](spark, str(folder), *arguments)
+
+    return run
+
+
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)

@@ -83,7 +83,7 @@ def fit(
 ) -> ToxicityModel:
     """Learn from ``labels`` ``(doc_id, toxic)`` of at most ``max_rows`` documents, picked by hash.
 
-    The two bounds limit what is broadcast and what reaches the Spark driver. Null ids and labels
+    The two bounds limit what is broadcast and what is collected. Null ids and labels
     are ignored, and a document labelled both ways is toxic. Unless there are words of both toxic
     and clean documents, nothing can be learnt and the result is the grammar as it is.
     """
@@ -151,7 +151,7 @@ class _Reader:
 def _insults(sample: DataFrame, toxic_share: float, most: int) -> dict[str, float]:
     """The words and stems that are too much confined to toxic texts for chance, with confidences.
 
-    A toxic use counts once for each document and each pair of neighbouring words. Otherwise a few
+    A word counts once for each toxic document and each pair of neighbours there. Otherwise a few
     copies of one toxic text would make all its rare words look like insults.
     """
 
@@ -170,13 +170,17 @@ def _insults(sample: DataFrame, toxic_share: float, most: int) -> dict[str, floa
         .select("doc_id", F.inline(let(words, in_context)))
         .groupBy("word", "context")
         .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("word")
+        .agg(F.count_distinct("doc_id").alias("uses"), F.min("doc_id"), F.max("doc_id"))
+        .toDF("word", "uses", "first_doc", "last_doc")
         .withColumn("term", term)
         .groupBy("term")
         .agg(
-            F.count_distinct("doc_id").alias("toxic"),
-            (F.min(F.xxhash64("word")) < F.max(F.xxhash64("word"))).alias("varied"),
+            F.sum("uses").alias("toxic"),
+            F.expr("min(first_doc) < max(last_doc) AS several_docs"),
+            F.expr("count(*) > 1 AS several_words"),
         )
-        .where("toxic > 1 AND (varied OR NOT endswith(term, '*'))")
+        .where("several_docs AND (several_words OR NOT endswith(term, '*'))")
     )
     clean = sample.where("NOT toxic").select(F.explode(words).alias("word")).groupBy("word").count()
     clean = clean.withColumn("term", term).groupBy("term").agg(F.sum("count").alias("clean"))

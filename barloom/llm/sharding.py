@@ -80,7 +80,7 @@ def permuted(number: Column, count: int, seed: int = 0) -> Column:
 def _numbered(table: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
     """Every ``row`` with its ``number`` from 0, and the count of rows.
 
-    Each task numbers one range of the order. Only the sizes of the ranges reach the Spark driver.
+    Each task numbers one range of the order. Only the sizes of the ranges are collected.
     """
     hashable = [name for name, kind in table.dtypes if "map<" not in kind and "variant" not in kind]
     # The last key lets a flood of identical rows span several ranges.

@@ -39,14 +39,15 @@ _LINE_BREAK = re.compile(rb"\r?\n")
 _URL_SAFE = bytes.maketrans(b"-_", b"+/")
 _UTF16 = re.compile(rb"(?:[\s!-~]\x00){11,}[\s!-~]?")
 
-# The first bytes of each compressed format, and how to read at most so many bytes out of it.
-_FORMATS = {
-    rb"\x1f\x8b\x08": lambda data, most: zlib.decompressobj(31).decompress(data, most),
-    rb"\x78[\x01\x5e\x9c\xda]": lambda data, most: zlib.decompressobj().decompress(data, most),
-    rb"BZh[1-9]1AY&SY": lambda data, most: bz2.BZ2Decompressor().decompress(data, most),
-    rb"\xfd7zXZ\x00": lambda data, most: lzma.LZMADecompressor().decompress(data, most),
-    rb"\x28\xb5\x2f\xfd": lambda data, most: zstandard.ZstdDecompressor().stream_reader(data).read(most),
+# The first bytes of each compressed format. A zlib header before plain text, as in x^2, is none.
+_MAGIC = {
+    "gzip": re.compile(rb"\x1f\x8b\x08"),
+    "zlib": re.compile(rb"\x78[\x01\x5e\x9c\xda](?=[\s!-~]{0,16}[^\s!-~])"),
+    "bzip2": re.compile(rb"BZh[1-9]1AY&SY"),
+    "xz": re.compile(rb"\xfd7zXZ\x00"),
+    "zstd": re.compile(rb"\x28\xb5\x2f\xfd"),
 }
+_XZ_MEMORY = 128 << 20
 
 
 def unescaped(data: bytes, limit: int) -> Layers:
@@ -79,10 +80,10 @@ def from_utf16(data: bytes, limit: int) -> Layers:
 
 def inflated(data: bytes, limit: int) -> Layers:
     """Streams of gzip, zlib, bzip2, xz or Zstandard. A span inside maps to all from their start."""
-    for magic, read in _FORMATS.items():
-        for match in re.finditer(magic, data):
+    for name, magic in _MAGIC.items():
+        for match in magic.finditer(data):
             try:
-                inside = read(memoryview(data)[match.start() :], limit + 1)
+                inside = _decompress(name, memoryview(data)[match.start() :], limit + 1)
             except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
                 continue
             stream = (match.start(), len(data))
@@ -92,6 +93,16 @@ def inflated(data: bytes, limit: int) -> Layers:
 DECODERS = (unescaped, from_base64, from_utf16, inflated)
 
 
+def _decompress(name: str, stream: memoryview, most: int) -> bytes:
+    if name == "zstd":
+        return zstandard.ZstdDecompressor().stream_reader(stream).read(most)
+    if name == "bzip2":
+        return bz2.BZ2Decompressor().decompress(stream, most)
+    if name == "xz":
+        return lzma.LZMADecompressor(memlimit=_XZ_MEMORY).decompress(stream, most)
+    return zlib.decompressobj(zlib.MAX_WBITS + 16 * (name == "gzip")).decompress(stream, most)
+
+
 def _meaning(escape: re.Match[bytes]) -> bytes:
     kind = escape.lastgroup
     if kind in ("percent", "byte"):

@@ -85,6 +85,14 @@ def test_a_span_covers_just_the_characters_that_encode_the_value(text, covered):
     assert [text[each.start : each.end] for each in find_secrets(text)] == [covered]
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.sampled_from(["gzip", "zlib", "bzip2", "xz", "zstd"]), st.integers(0, 60), st.binary())
+def test_a_cut_or_corrupt_stream_stops_nothing(name, kept, tail):
+    stream = base64.b64decode(WRAPPERS[name](b"nothing to see in here"))[:kept] + tail
+    text = f"x^2 {base64.b64encode(stream).decode()} token=made.up"
+    assert find_secrets(text)[-1] == ("assign", len(text) - 7, len(text), 0)
+
+
 def test_a_bomb_is_reported_rather_than_inflated():
     text = "see " + base64.b64encode(bz2.compress(bytes(20_000_000))).decode()
     assert [each[:3] for each in find_secrets(text, 1 << 20)] == [("opaque", 4, len(text))]

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.batches import run_starts
@@ -17,23 +17,24 @@ from barloom.plans.scratch import written
 from barloom.plans.session import spread
 
 
-def tile_counts(entries: DataFrame, tile_rows: int, more_than: int) -> DataFrame:
-    """The number of ``tiles`` of each ``bucket`` that has more than so many entries."""
-    sizes = entries.groupBy("bucket").count().where(F.col("count") > more_than)
-    return written(sizes.select("bucket", F.ceil(F.col("count") / tile_rows).alias("tiles")))
+def bucket_sizes(entries: DataFrame, more_than: int) -> DataFrame:
+    """The ``size`` of each ``bucket`` that has more than so many entries."""
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
+    return written(sizes.where(F.col("size") > more_than))
 
 
-def into_cells(entries: DataFrame) -> DataFrame:
-    """Copy entries ``(bucket, tiles, node, ...)`` to their cells, and bring each cell together."""
-    copies = entries.withColumns(
-        {"own": F.expr("pmod(xxhash64(node), tiles)"), "other": F.expr("sequence(0, tiles - 1)")}
-    ).withColumn("other", F.explode("other"))
+def into_cells(entries: DataFrame, tile: Column, partners: Column) -> DataFrame:
+    """Copy each entry of a ``bucket`` to the cells of its ``tile`` with the first ``partners`` tiles.
+
+    Each cell comes together in one task. ``side`` is -1 or 1 for its two tiles, or 0 if it has one.
+    """
+    copies = entries.select("*", tile.alias("own"), F.explode(F.sequence(F.lit(0), partners - 1)))
     placed = copies.withColumns(
         {
-            "cell": F.expr("least(own, other) * tiles + greatest(own, other)"),
-            "side": F.expr("tinyint(sign(own - other))"),
+            "cell": F.expr("shiftleft(bigint(least(own, col)), 32) + greatest(own, col)"),
+            "side": F.expr("tinyint(sign(own - col))"),
         }
-    ).drop("own", "other", "tiles")
+    ).drop("own", "col")
     return spread(placed, "bucket", "cell").sortWithinPartitions("bucket", "cell")
 
 
@@ -42,23 +43,13 @@ def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = None
     for batch in filter(len, batches):
         held = batch if held is None else pa.concat_batches([held, batch])
-        if last := np.flatnonzero(_cell_starts(held))[-1]:
+        if last := np.flatnonzero(cell_starts(held))[-1]:
             yield held.slice(0, last)
             held = held.slice(last)
     if held is not None:
         yield held
 
 
-def candidate_pairs(cells: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions of the rows that meet in some cells, never more pairs at once than rows."""
-    cell = np.append(np.cumsum(_cell_starts(cells)), 0)
-    side = cells["side"].to_numpy()
-    first, lag = np.arange(len(cells)), 1
-    while len(first := first[cell[first] == cell[first + lag]]):
-        facing = first[side[first] == -side[first + lag]]
-        yield facing, facing + lag
-        lag += 1
-
-
-def _cell_starts(cells: pa.RecordBatch) -> np.ndarray:
+def cell_starts(cells: pa.RecordBatch) -> np.ndarray:
+    """A mask of the first row of each cell."""
     return run_starts(cells["bucket"].to_numpy(), cells["cell"].to_numpy())

@@ -3,18 +3,23 @@
 After Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, "Practical and Optimal LSH for Angular
 Distance" (2015). A hash rotates a vector with three rounds of random signs and fast Hadamard
 transforms, and names the signed axis that it then lies nearest to.
+
+Close vectors share most of their buckets, yet each pair must be verified and counted once. So every
+vector takes its largest bucket as its *home*. Two of one home meet there and nowhere else, and any
+other pair meets under the least key that both have.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.buckets import candidate_pairs, into_cells, tile_counts, whole_cells
+from barloom.llm.buckets import bucket_sizes, cell_starts, into_cells, whole_cells
 from barloom.llm.components import unite, with_components
 from barloom.plans.scratch import written
 
@@ -130,10 +135,45 @@ def _cells(distinct: DataFrame, hashing: CrossPolytopes, tile_rows: int) -> Data
     entries = hashed.selectExpr("node", "space", "explode(keys) AS key").selectExpr(
         "node", "key", "xxhash64(space, key) AS bucket"
     )
-    shared = entries.join(tile_counts(entries, tile_rows, more_than=1), "bucket")
-    visits = shared.groupBy("node").agg(F.expr("collect_list(struct(key, bucket, tiles)) AS visits"))
-    members = visits.join(hashed, "node").join(distinct, "node")
-    return into_cells(members.select("node", "copies", "embedding", "keys", F.inline("visits")))
+    visits = written(
+        entries.join(bucket_sizes(entries, more_than=1), "bucket")
+        .groupBy("node")
+        .agg(
+            F.max(F.struct("size", "bucket"))["bucket"].alias("home"),
+            F.collect_list(F.struct("key", "bucket")).alias("buckets"),
+        )
+        .select("node", "home", F.inline("buckets"))
+    )
+    seats = _seats(visits, tile_rows).groupBy("node", "home").agg(
+        F.collect_list(F.struct("key", "bucket", "tile", "partners")).alias("seats")
+    )
+    members = seats.join(hashed, "node").join(distinct, "node")
+    seated = members.select("node", "home", "copies", "embedding", "keys", F.inline("seats"))
+    return into_cells(seated, F.col("tile"), F.col("partners"))
+
+
+def _seats(visits: DataFrame, tile_rows: int) -> DataFrame:
+    """Give each visit to a bucket its ``tile``, and the number of ``partners`` of that tile.
+
+    A bucket's largest party from one other home gets the last tiles, which do not meet each other.
+    A bucket with no one else in it needs no visit at all.
+    """
+    parties = visits.groupBy("bucket", "home").count()
+    buckets = parties.groupBy("bucket").agg(
+        F.sum("count").alias("size"),
+        F.expr("max(if(home != bucket, struct(count, home), NULL))").alias("party"),
+    )
+    tiled = buckets.selectExpr(
+        "bucket",
+        "party.home AS party_home",
+        f"ceil(nvl(party.count, 0) / {tile_rows}) AS party_tiles",
+        f"ceil((size - nvl(party.count, 0)) / {tile_rows}) AS open_tiles",
+    )
+    seat = """if(home = party_home,
+        struct(open_tiles + pmod(xxhash64(node), party_tiles) AS tile, open_tiles AS partners),
+        struct(pmod(xxhash64(node), open_tiles) AS tile, open_tiles + party_tiles AS partners))"""
+    needed = visits.join(written(tiled.where("open_tiles > 0")), "bucket")
+    return needed.withColumn("seat", F.expr(seat)).select(*visits.columns, "seat.*")
 
 
 def _nearest_axes(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -169,34 +209,42 @@ def _hash(hashing: CrossPolytopes, batches: Iterator[pa.RecordBatch]) -> Iterato
 def _verify(
     min_cosine: float, hashing: CrossPolytopes, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each linked node of some cells, its number of links there and one node that it reaches."""
+    """For each node with links in a cell, their number and one node that they let it reach."""
     for whole in whole_cells(batches):
         for cells, matrix in _by_dimension(whole):
-            norms = np.linalg.norm(matrix, axis=1)
-            keys = cells["keys"].flatten().to_numpy().reshape(-1, hashing.tables, hashing.probes)
-            here, copies = cells["key"].to_numpy(), cells["copies"].to_numpy()
-            nodes, position = np.unique(cells["node"], return_inverse=True)
-            least, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-            for pairs in candidate_pairs(cells):
-                a, b = _meeting_first(keys, here, *pairs)
-                cosines = np.einsum("ij,ij->i", matrix[a], matrix[b]) / (norms[a] * norms[b])
-                a, b = a[cosines >= min_cosine], b[cosines >= min_cosine]
-                np.add.at(links, position[a], copies[b])
-                np.add.at(links, position[b], copies[a])
-                unite(least, position[a], position[b])
-            found = pa.record_batch({"node": nodes, "reaches": nodes[least], "links": links})
-            yield found.filter(links > 0)
-
-
-def _meeting_first(
-    keys: np.ndarray, here: np.ndarray, a: np.ndarray, b: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that share no key below their cell's, so that each is counted in one cell only."""
+            nodes, copies = cells["node"].to_numpy(), cells["copies"].to_numpy()
+            reaches, links = nodes.copy(), np.zeros(len(cells), np.int64)
+            for rows, a, b in _links_by_cell(cells, matrix, min_cosine, hashing):
+                np.add.at(links[rows], a, copies[rows][b])
+                np.add.at(links[rows], b, copies[rows][a])
+                least = np.arange(rows.stop - rows.start)
+                unite(least, a, b)
+                reaches[rows] = nodes[rows][least]
+            yield pa.record_batch({"node": nodes, "reaches": reaches, "links": links}).filter(links > 0)
+
+
+def _links_by_cell(
+    cells: pa.RecordBatch, matrix: np.ndarray, min_cosine: float, hashing: CrossPolytopes
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The rows of each cell, and the positions among them of the linked pairs that count there."""
+    norms = np.linalg.norm(matrix, axis=1)
+    keys = cells["keys"].flatten().to_numpy().reshape(-1, hashing.tables, hashing.probes)
+    side, home, bucket, key = (cells[name].to_numpy() for name in ("side", "home", "bucket", "key"))
+    for start, stop in pairwise([*np.flatnonzero(cell_starts(cells)), len(cells)]):
+        left, right = (start + np.flatnonzero(side[start:stop] != away) for away in (1, -1))
+        close = matrix[left] @ matrix[right].T / np.outer(norms[left], norms[right]) >= min_cosine
+        a, b = np.nonzero(close if side[start] else np.triu(close, 1))
+        a, b = left[a], right[b]
+        counts, strangers = home[a] == bucket[start], np.flatnonzero(home[a] != home[b])
+        counts[strangers] = ~_share_lesser_key(keys, key[start], a[strangers], b[strangers])
+        yield slice(start, stop), a[counts] - start, b[counts] - start
+
+
+def _share_lesser_key(keys: np.ndarray, key: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    met = np.zeros(len(a), bool)
     for table in range(keys.shape[1]):
-        if not len(a):
+        if met.all():
             break
-        own, other = keys[a, table], keys[b, table]
-        shared = np.any([own == other[:, [probe]] for probe in range(keys.shape[2])], axis=0)
-        met = (shared & (own < here[a, None])).any(axis=1)
-        a, b = a[~met], b[~met]
-    return a, b
+        own, other = keys[a[~met], table, :, None], keys[b[~met], table, None, :]
+        met[~met] = ((own == other) & (own < key)).any(axis=(1, 2))
+    return met

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.llm.batches import map_column, utf8_values
-from barloom.llm.buckets import candidate_pairs, into_cells, tile_counts, whole_cells
+from barloom.llm.buckets import bucket_sizes, cell_starts, into_cells, whole_cells
 from barloom.llm.columns import document_key, long_array, whole_text
 from barloom.llm.components import unite, with_components
 from barloom.plans.scratch import written
@@ -103,8 +103,10 @@ def _links(nodes: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
     entries = nodes.select("node", F.explode(masks).alias("mask")).selectExpr(
         "node", "xxhash64(mask, node & mask) AS bucket"
     )
-    crowded = tile_counts(entries, tile_rows, more_than=tile_rows)
-    cells = into_cells(entries.join(crowded, "bucket", "left").fillna(1, ["tiles"]))
+    crowded = bucket_sizes(entries, more_than=tile_rows)
+    tiles = F.nvl(F.ceil(F.col("size") / tile_rows), F.lit(1))
+    tile = F.pmod(F.xxhash64("node"), tiles)
+    cells = into_cells(entries.join(crowded, "bucket", "left"), tile, partners=tiles)
     return cells.mapInArrow(partial(_spanning_links, max_distance), "a long, b long")
 
 
@@ -114,13 +116,24 @@ def _spanning_links(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Ite
         bits = cells["node"].to_numpy().view(np.uint64)
         nodes, position = np.unique(cells["node"], return_inverse=True)
         least = np.arange(len(nodes))
-        for a, b in candidate_pairs(cells):
+        for a, b in _candidate_pairs(cells):
             close = np.bitwise_count(bits[a] ^ bits[b]) <= max_distance
             unite(least, position[a[close]], position[b[close]])
         linked = nodes != nodes[least]
         yield pa.record_batch({"a": nodes[linked], "b": nodes[least[linked]]})
 
 
+def _candidate_pairs(cells: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions of the rows that meet in some cells, never more pairs at once than rows."""
+    cell = np.append(np.cumsum(cell_starts(cells)), 0)
+    side = cells["side"].to_numpy()
+    first, lag = np.arange(len(cells)), 1
+    while len(first := first[cell[first] == cell[first + lag]]):
+        facing = first[side[first] == -side[first + lag]]
+        yield facing, facing + lag
+        lag += 1
+
+
 def _simhash(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shifted = (islice(words, shift, None) for shift in range(min(shingle_words, len(words))))

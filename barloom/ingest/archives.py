@@ -1,8 +1,9 @@
 """Filing archives into a store, zipped or already unpacked, each whole or not at all."""
 
 from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from barloom import errors
@@ -76,9 +77,8 @@ def inspect_archives(archives: DataFrame) -> DataFrame:
     """Parse archives without filing them: their ``tickers``, sound ``rows`` and any ``fault``."""
     archives = archives.withColumns(dict.fromkeys(_DELIVERY, F.col("archive_id")))
     copies = _inspect_copies(payloads.parse_archives(archives, _DELIVERY))
-    return _with_contents(archives.select("delivery_id"), copies).selectExpr(
-        "delivery_id AS archive_id", "tickers", "rows", "fault"
-    )
+    contents = _together(archives.select("delivery_id"), copies).agg(*_contents())
+    return contents.withColumnRenamed("delivery_id", "archive_id")
 
 
 def first_refusal(outcomes: DataFrame) -> int | None:
@@ -127,7 +127,7 @@ def _file_parsed(
         faulty = copies.where("damaged").select("delivery_id")
         sound = copies.where("rows > 0").join(faulty, "delivery_id", "left_anti")
         verdicts = admit(sound.select(*_DELIVERY, *SERIES, *SPAN), store.catalog(), on_conflict)
-        outcomes = materialize(_outcomes(_with_contents(deliveries, copies), verdicts))
+        outcomes = materialize(_outcomes(deliveries, copies, verdicts))
 
         reached = F.lit(True)
         if stop_at_refusal and (stop := first_refusal(outcomes)) is not None:
@@ -155,23 +155,28 @@ def _inspect_copies(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _with_contents(requests: DataFrame, copies: DataFrame) -> DataFrame:
+def _together(*tables: DataFrame) -> GroupedData:
+    """The rows of several tables by delivery, for one shuffle where joins would take several."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    return stacked.groupBy("delivery_id")
+
+
+def _contents() -> list[Column]:
     fault = F.when(F.bool_or("unreadable"), "unreadable").when(F.bool_or("damaged"), "damaged")
-    contents = copies.groupBy("delivery_id").agg(
-        F.count("ticker").alias("tickers"),
-        F.sum("rows").alias("rows"),
-        fault.alias("fault"),
-    )
-    return requests.join(contents, "delivery_id", "left").fillna(0, ["tickers", "rows"])
+    rows = F.zeroifnull(F.sum("rows"))
+    return [F.count("ticker").alias("tickers"), rows.alias("rows"), fault.alias("fault")]
 
 
-def _outcomes(inspected: DataFrame, verdicts: DataFrame) -> DataFrame:
+def _outcomes(deliveries: DataFrame, copies: DataFrame, verdicts: DataFrame) -> DataFrame:
     outcome = """CASE WHEN NOT offered THEN 'not_offered'
                       WHEN fault IS NOT NULL THEN fault
                       WHEN NOT accepted THEN 'conflict'
                       ELSE 'filed' END"""
     return (
-        inspected.join(verdicts.select("delivery_id", "accepted").distinct(), "delivery_id", "left")
+        _together(deliveries, copies, verdicts.select("delivery_id", "accepted"))
+        .agg(
+            *_contents(), *(F.max(name).alias(name) for name in ("position", "offered", "accepted"))
+        )
         .withColumn("outcome", F.expr(outcome))
         .selectExpr(
             "position",

@@ -11,7 +11,8 @@ import pandas as pd
 import pyarrow as pa
 
 YEAR_DAYS = 366
-PART_DAYS = YEAR_DAYS // 6
+YEAR_PARTS = 6
+PART_DAYS = YEAR_DAYS // YEAR_PARTS
 SKETCH_WORDS = 8
 
 _STRIP_ROWS = 128
@@ -86,7 +87,9 @@ def band_keys(vectors: pd.DataFrame, threshold: float, recall: float) -> pd.Data
     def signs(rows: np.ndarray, count: int, seed: int) -> np.ndarray:
         return rows @ np.random.default_rng(seed).standard_normal((YEAR_DAYS, count)) > 0
 
-    lengths = np.ceil(np.log(vectors.tickers.to_numpy()) / -math.log(_same_sign(_MARKET_CORRELATION)))
+    lengths = np.ceil(
+        np.log(vectors.tickers.to_numpy()) / -math.log(_same_sign(_MARKET_CORRELATION))
+    )
     keys = {}
     for length in np.unique(lengths).astype(int):
         rows = np.flatnonzero(lengths == length)
@@ -95,7 +98,9 @@ def band_keys(vectors: pd.DataFrame, threshold: float, recall: float) -> pd.Data
         columns = [band << length | signs(own, length, band) @ digits for band in bands]
         keys.update(zip(rows, np.column_stack(columns)))
     sketches = np.packbits(signs(values, _SKETCH_BITS, 0), axis=1).view(np.int64)
-    return pd.DataFrame({"keys": [keys[row] for row in range(len(values))], "sketch": list(sketches)})
+    return pd.DataFrame(
+        {"keys": [keys[row] for row in range(len(values))], "sketch": list(sketches)}
+    )
 
 
 def greatest_sketch_distance(threshold: float) -> int:

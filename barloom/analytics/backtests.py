@@ -22,7 +22,9 @@ def equal_weight_portfolio(picks: DataFrame, returns: DataFrame) -> DataFrame:
     picks or without returns are skipped.
     """
     held = materialize(picks.select(F.add_months("month", 1).alias("month"), "ticker"))
-    returns = returns.select(F.trunc("day", "month").alias("month"), "ticker", "day", "total_return")
+    returns = returns.select(
+        F.trunc("day", "month").alias("month"), "ticker", "day", "total_return"
+    )
     own_returns = lookup_join(returns, held, ["month", "ticker"], "left_semi")
     grid = held.join(returns.select("month", "day").distinct(), "month")
     so_far = ticker_window("month").orderBy("day")
@@ -35,7 +37,8 @@ def equal_weight_portfolio(picks: DataFrame, returns: DataFrame) -> DataFrame:
 
     # There is one row for each day by now, so the calendar bounds this window.
     in_order = Window.orderBy("day")
-    carried = F.when(F.lag("month").over(in_order) != F.col("month"), F.lag("growth").over(in_order))
+    starts_month = F.lag("month").over(in_order) != F.col("month")
+    carried = F.when(starts_month, F.lag("growth").over(in_order))
     capital = F.product(F.nvl("carried", F.lit(1.0))).over(in_order)
     valued = days.withColumn("carried", carried).withColumn("value", capital * F.col("growth"))
     change = F.try_divide("value", F.lag("value", 1, 1.0).over(in_order)) - 1
@@ -56,15 +59,15 @@ def opening_range_trades(bars: DataFrame, range_minutes: int = 30) -> DataFrame:
         {
             "top": F.max(F.when(early, F.col("high"))).over(session),
             "bottom": F.min(F.when(early, F.col("low"))).over(session),
-            "fill": F.lead(F.struct("ts", F.col("open").alias("price"))).over(session.orderBy("ts")),
+            "fill": F.lead(F.expr("struct(ts, open AS price)")).over(session.orderBy("ts")),
         }
     ).where(~early)
 
     breakout = "if(close > top OR close < bottom, struct(ts, close > top AS is_long, fill), NULL)"
     reason = """CASE WHEN if(signal.is_long, close < bottom, close > top) THEN 'stop'
                      WHEN if(signal.is_long, close > signal.fill.price + (top - bottom),
-                                             close < signal.fill.price - (top - bottom)) THEN 'target'
-                END"""
+                                             close < signal.fill.price - (top - bottom))
+                     THEN 'target' END"""
     way_out = """CASE WHEN fill IS NULL
                       THEN struct(ts, 'session_end' AS reason, struct(ts, close AS price) AS fill)
                       WHEN reason IS NOT NULL THEN struct(ts, reason, fill) END"""

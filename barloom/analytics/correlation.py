@@ -29,6 +29,8 @@ LEAST_DAYS = 60
 BLOCK_TICKERS = 2048
 BUCKET = ["year", "stretch", "key"]
 
+# A ticker traded in a part of the year if it has this share of the days of its fullest part.
+_TRADED_SHARE_OF_PART = 0.6
 _PAIR_SCHEMA = "year int, ticker string, peer string, correlation double, days bigint"
 
 
@@ -61,62 +63,48 @@ def strong_pairs(
     """
     vectors = year_vectors(returns, least_days)
     left, right = hash_buckets(vectors, threshold, recall)
-    distance = " + ".join(
-        f"bit_count(a.sketch[{word}] ^ b.sketch[{word}])" for word in range(_matrices.SKETCH_WORDS)
-    )
+    words = range(_matrices.SKETCH_WORDS)
+    distance = sum(F.expr(f"bit_count(a.sketch[{word}] ^ b.sketch[{word}])") for word in words)
     candidates = (
         left.alias("a")
         .join(right.alias("b"), BUCKET)
-        .where("a.parts & b.parts = stretch AND struct(a.parts, a.ticker) < struct(b.parts, b.ticker)")
-        .where(F.expr(distance) <= _matrices.greatest_sketch_distance(threshold))
-        .selectExpr("year", "least(a.ticker, b.ticker) AS ticker_a", "greatest(a.ticker, b.ticker) AS ticker_b")
+        .where("a.parts & b.parts = stretch")
+        .where("struct(a.parts, a.ticker) < struct(b.parts, b.ticker)")
+        .where(distance <= _matrices.greatest_sketch_distance(threshold))
+        .select("year", F.least("a.ticker", "b.ticker"), F.greatest("a.ticker", "b.ticker"))
+        .toDF("year", "ticker_a", "ticker_b")
         .distinct()
     )
     for side in "ab":
-        vector = vectors.selectExpr("year", f"ticker AS ticker_{side}", f"struct(days, returns) AS {side}")
-        candidates = candidates.join(vector, ["year", f"ticker_{side}"])
+        key = ["year", f"ticker_{side}"]
+        own = vectors.select("year", "ticker", F.struct("days", "returns")).toDF(*key, side)
+        candidates = candidates.join(own, key)
     return candidates.mapInPandas(
         partial(_matrices.correlate_pairs, least_days=least_days, threshold=threshold),
         "year int, ticker_a string, ticker_b string, correlation double, days bigint",
     )
 
 
-def hash_buckets(vectors: DataFrame, threshold: float, recall: float) -> tuple[DataFrame, DataFrame]:
+def hash_buckets(
+    vectors: DataFrame, threshold: float, recall: float
+) -> tuple[DataFrame, DataFrame]:
     """The two sides of the join on `BUCKET` in which strongly correlated tickers meet.
 
     A key is a band of signs of random projections. Bands get longer with the logarithm of a year's
     tickers, so that buckets stay small even under a market factor, and more numerous so that recall
     stays the same. The work grows with the tickers to a power of about 1.6.
-
-    A ticker's ``parts`` are the sixths of the year in which it traded, as bits. A pair is hashed
-    over the ``stretch`` that both have, with the ticker of lesser ``parts`` on the left. So the many
-    tickers of a whole year meet each other over one stretch only.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
-    counts = F.expr(f"transform(sequence(0, 5), n -> size(filter(days, d -> d div {_matrices.PART_DAYS} = n)))")
-    bits = " + ".join(f"if(counts[{n}] >= 0.6 * array_max(counts), {1 << n}, 0)" for n in range(6))
-    vectors = vectors.withColumn("counts", counts).withColumn("parts", F.expr(bits))
-    years = vectors.groupBy("year").agg(F.count("*").alias("tickers"), F.collect_set("parts").alias("all"))
 
-    def shared_with(others: str) -> str:
-        return f"transform(filter(all, other -> other {others} parts), other -> other & parts)"
+    @F.pandas_udf("keys array<long>, sketch array<long>")
+    def hashes(rows: pd.DataFrame) -> pd.DataFrame:
+        return _matrices.band_keys(rows, threshold, recall)
 
-    # A year has one row here, with at most 63 kinds of parts, so this side may be broadcast.
-    stretches = vectors.join(F.broadcast(years), "year").withColumn(
-        "stretch", F.expr(f"explode(array_remove(array_union({shared_with('>=')}, {shared_with('<=')}), 0))")
-    )
-    hashes = F.pandas_udf(
-        lambda rows: _matrices.band_keys(rows, threshold, recall), "keys array<long>, sketch array<long>"
-    )
-    hashed = written(
-        stretches.select(
-            *("year", "stretch", "ticker", "parts"),
-            F.expr(f"array_contains({shared_with('>=')}, stretch) AS on_left"),
-            F.expr(f"array_contains({shared_with('<=')}, stretch) AS on_right"),
-            hashes(F.struct("days", "returns", "stretch", "tickers")).alias("hashes"),
-        )
+    hashed = _stretches(vectors).withColumn(
+        "hashes", hashes(F.struct("days", "returns", "stretch", "tickers"))
     )
+    hashed = written(hashed.drop("days", "returns", "tickers"))
     entries = hashed.selectExpr("*", "hashes.sketch", "explode(hashes.keys) AS key").drop("hashes")
     return entries.where("on_left"), entries.where("on_right")
 
@@ -169,7 +157,7 @@ def market_factor(
 
 
 def year_vectors(returns: DataFrame, least_days: int) -> DataFrame:
-    """A row for each ticker and year with enough ``days``, numbered from 0, and their ``returns``."""
+    """Each year of a ticker that has enough ``days``, numbered from 0, and their ``returns``."""
     point = F.struct((F.dayofyear("day") - 1).cast("smallint").alias("day"), "daily_return")
     years = returns.groupBy("ticker", F.year("day").alias("year")).agg(
         F.collect_list(point).alias("points")
@@ -180,6 +168,35 @@ def year_vectors(returns: DataFrame, least_days: int) -> DataFrame:
     return materialize(vectors.where(F.size("days") >= least_days))
 
 
+def _stretches(vectors: DataFrame) -> DataFrame:
+    """Copy each vector for every ``stretch`` of its year that it shares with some ticker.
+
+    A ticker's ``parts`` are the sixths of the year in which it traded, as bits. A pair is hashed
+    over the parts that both have, with the ticker of lesser ``parts`` ``on_left``. So the many
+    tickers of a whole year meet each other over one stretch only.
+    """
+    parts = range(_matrices.YEAR_PARTS)
+    counts = [F.expr(f"size(filter(days, d -> d div {_matrices.PART_DAYS} = {n}))") for n in parts]
+    enough = _TRADED_SHARE_OF_PART * F.array_max("counts")
+    bits = sum(F.when(F.col("counts")[n] >= enough, 1 << n).otherwise(0) for n in parts)
+    vectors = vectors.withColumn("counts", F.array(counts)).withColumn("parts", bits).drop("counts")
+    years = vectors.groupBy("year").agg(
+        F.count("*").alias("tickers"), F.collect_set("parts").alias("others")
+    )
+    as_left, as_right = (
+        F.expr(f"transform(filter(others, other -> other {sign} parts), other -> other & parts)")
+        for sign in (">=", "<=")
+    )
+    # A year has one row here, with at most 63 kinds of parts, so this side may be broadcast.
+    return (
+        vectors.join(F.broadcast(years), "year")
+        .withColumn("stretch", F.explode(F.array_remove(F.array_union(as_left, as_right), 0)))
+        .withColumn("on_left", F.array_contains(as_left, F.col("stretch")))
+        .withColumn("on_right", F.array_contains(as_right, F.col("stretch")))
+        .drop("others")
+    )
+
+
 def _with_blocks(vectors: DataFrame, block_tickers: int) -> DataFrame:
     """Hash each year's tickers into as many ``blocks`` as keep one near ``block_tickers``."""
     sizes = vectors.groupBy("year").agg(F.ceil(F.count("*") / block_tickers).alias("blocks"))

@@ -52,9 +52,9 @@ def merge_increments(store: BarStore, batches: DataFrame) -> None:
     """Upsert day, week or month increments instant by instant, without reloading full histories.
 
     At each instant the rows of the highest ``batch_id`` replace all others. An increment that
-    starts after its series' last bar is appended, and the held files stay as they are. Only a series
-    that an increment reaches back into is rewritten. A restated series would end up on two price
-    bases, so its increments are logged as refused instead.
+    starts after its series' last bar is appended, and the held files stay as they are. Only a
+    series that an increment reaches back into is rewritten. A restated series would end up on two
+    price bases, so its increments are logged as refused instead.
     """
     is_raw = F.col("adjustment").isin(*RAW_ADJUSTMENTS)
     arriving = batches.where(is_raw).withColumnRenamed("batch_id", "delivery_id")
@@ -71,7 +71,9 @@ def merge_increments(store: BarStore, batches: DataFrame) -> None:
     with store.staging() as staging:
         merged = staging.hold(held.join(splices, _INSTANT, "left_anti").unionByName(splices))
         changed = _spans(merged, span()).unionByName(_spans(extended, merged_span()))
-        store.commit(staging, store.upserted_catalog(changed), refused, routed.where("NOT overlaps"))
+        store.commit(
+            staging, store.upserted_catalog(changed), refused, routed.where("NOT overlaps")
+        )
 
 
 def _spans(rows: DataFrame, totals: list[Column]) -> DataFrame:
@@ -85,7 +87,9 @@ def _with_overlap(store: BarStore, spans: DataFrame) -> DataFrame:
     statistics keep this from reading bars that are older than every increment.
     """
     spans, [start] = materialize_with(spans, F.min(F.unix_micros("first_ts")))
-    recent = store.bars_with_origin(spans).where(F.col("ts") >= F.timestamp_micros(F.lit(start or 0)))
+    recent = store.bars_with_origin(spans).where(
+        F.col("ts") >= F.timestamp_micros(F.lit(start or 0))
+    )
     ends = recent.groupBy(SERIES).agg(F.max("ts").alias("held_last_ts"))
     overlaps = "nvl(first_ts <= held_last_ts, false) AS overlaps"
     return materialize(spans.join(ends, SERIES, "left").selectExpr(*spans.columns, overlaps))

@@ -22,7 +22,9 @@ def refresh_adjusted(source: BarStore, target: BarStore) -> DataFrame:
 
     Returns the restated series with their ``cause``: ``bars``, or else ``events``.
     """
-    splits, dividends = (source.side_table(name).read_or_empty() for name in ("splits", "dividends"))
+    splits, dividends = (
+        source.side_table(name).read_or_empty() for name in ("splits", "dividends")
+    )
     bases = (
         unadjusted_equities(source.catalog())
         .join(_event_digests(splits, dividends), INSTRUMENT, "left")
@@ -46,4 +48,6 @@ def _event_digests(splits: DataFrame, dividends: DataFrame) -> DataFrame:
     row_hash = F.xxhash64(F.to_json(F.struct("date", "ratio", "amount", "is_split")))
     marked = splits.withColumn("is_split", F.lit(True))
     events = marked.unionByName(dividends, allowMissingColumns=True)
-    return events.groupBy(INSTRUMENT).agg(F.sum(row_hash.cast("decimal(38, 0)")).alias("events_digest"))
+    return events.groupBy(INSTRUMENT).agg(
+        F.sum(row_hash.cast("decimal(38, 0)")).alias("events_digest")
+    )

@@ -30,7 +30,7 @@ _SCHEMAS = {
 
 
 def archive_outcomes(store: BarStore, after: int = 0) -> DataFrame:
-    """Every archive tried so far, or ``after`` a version of the catalog: filed, or why it was not."""
+    """Every archive tried so far, or ``after`` a version of the catalog, and its outcome."""
     return store.catalog_table.log(OUTCOMES, _SCHEMAS[OUTCOMES], after)
 
 

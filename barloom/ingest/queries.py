@@ -144,7 +144,7 @@ def merge_unadjusted_increments(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def refresh_adjusted_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive an adjusted store, take the deliveries, and restate only the series that they touch."""
+    """Derive an adjusted store, take the deliveries, and restate only the series they touch."""
     source = scratch_store(spark, read_table(spark, data_dir, "bars"))
     for name in ("splits", "dividends"):
         source.import_side_table(name, read_table(spark, data_dir, name))

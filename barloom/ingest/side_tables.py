@@ -96,8 +96,9 @@ def load_bare_tables(store: BarStore, lines: DataFrame) -> DataFrame:
 def load_metafile(store: BarStore, path: str, asset_type: str, kind: str) -> int:
     """Load one served side table, zipped or bare, and return its number of rows.
 
-    Splits, dividends and contract dates go to the store's readers of those names; as a bare CSV they
-    need a header such as ``ticker,date,ratio``. Any other kind goes to ``store.metafile_table``.
+    Splits, dividends and contract dates go to the store's readers of those names; as a bare CSV
+    they need a header such as ``ticker,date,ratio``. Any other kind goes to
+    ``store.metafile_table``.
 
     Raises a ``RefusedError``, and keeps the stored rows, if the file is damaged or holds no data.
     """
@@ -108,7 +109,9 @@ def load_metafile(store: BarStore, path: str, asset_type: str, kind: str) -> int
     if broken := lines.where("error IS NOT NULL").first():
         raise UnreadableArchiveError(f"{path}: {broken.error}")
     if layout := metafiles.EVENT_LAYOUTS.get(kind):
-        return _records_loaded(_load(store, layout.table, metafiles.parse_served(lines, kind)), path)
+        return _records_loaded(
+            _load(store, layout.table, metafiles.parse_served(lines, kind)), path
+        )
     if first_column := load_bare_tables(store, lines).first():
         return first_column.rows
     raise DamagedPayloadError(f"{path} is no CSV with a header, as {kind} must be")

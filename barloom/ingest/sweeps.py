@@ -61,8 +61,8 @@ def sweep_bundle(
 
     A slice whose newest bar already reaches ``published`` is ``skipped`` unless ``refresh`` is set.
     What was filed before a stop stays filed, and everything after it is ``not_reached``. A sweep
-    that gets through also loads the bundle's side tables from ``served``, as ``sweep_bundles`` does,
-    and raises ``FileNotFoundError`` if it lacks a sound file for one.
+    that gets through also loads the bundle's side tables from ``served``, as ``sweep_bundles``
+    does, and raises ``FileNotFoundError`` if it lacks a sound file for one.
 
     Returns the ``position`` and ``outcome`` of every archive that answers the plan.
     """
@@ -95,9 +95,10 @@ def sweep_bundles(
 ) -> Swept:
     """Run or resume the sweep called ``name`` over a table of bundles.
 
-    The first run decides which archives are wanted and saves that list in the store: asked again,
-    a half-loaded slice would look current. Every run files, by ``archive_id``, the wanted archives
-    not tried since then. So a sweep under a new name tries again what earlier ones filed or refused.
+    The first run decides which archives are wanted and saves that list in the store: asked again, a
+    half-loaded slice would look current. Every run files, by ``archive_id``, the wanted archives
+    not tried since then. So a sweep under a new name tries again what earlier ones filed or
+    refused.
 
     The run that gets through replaces the side tables that the bundles ask for. ``served`` holds
     their files, as from ``landed_metafiles``, or metafile lines that are already unpacked.
@@ -144,11 +145,13 @@ def _sweep_side_tables(store: BarStore, bundles: DataFrame, served: DataFrame |
     for kind in sorted({each.kind for each in tables}):
         layout, by_table = EVENT_LAYOUTS[kind], ["asset_type", F.lit(kind)]
         if served is not None:
-            wanted = F.col("asset_type").isin([each.asset_type for each in tables if each.kind == kind])
+            asset_types = [each.asset_type for each in tables if each.kind == kind]
+            wanted = F.col("asset_type").isin(asset_types)
             load = load_events if "line" in served.columns else load_served
             verdicts = load(store, served.where(wanted), kind).groupBy(*by_table)
             filed_on = F.expr("max(if(status = 'loaded', served_on, NULL))")
-            tried = tried.union(verdicts.agg(filed_on, F.expr("count_if(status IN ('damaged', 'empty'))")))
+            refused = F.expr("count_if(status IN ('damaged', 'empty'))")
+            tried = tried.union(verdicts.agg(filed_on, refused))
         rows = store.side_table(layout.table).read_or_empty().groupBy(*by_table)
         held = held.union(rows.agg(F.count("*"), F.count_distinct(layout.owner), F.max("date")))
 

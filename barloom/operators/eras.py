@@ -71,9 +71,10 @@ def company_histories(bars: DataFrame, listings: DataFrame) -> DataFrame:
     """Split the bars of every reused symbol into one history per ``company``, one bar per instant.
 
     A bar stays with its own era unless prices show that it is the other's. A stretch that both eras
-    carry with the same closes has one owner: the company that alone was listed then, or else the one
-    whose prices it continues. A stretch that one era alone carries, while only the other's company
-    was listed, moves if it continues that company's prices better than its own. ``basis`` is:
+    carry with the same closes has one owner: the company that alone was listed then, or else the
+    one whose prices it continues. A stretch that one era alone carries, while only the other's
+    company was listed, moves if it continues that company's prices better than its own. ``basis``
+    is:
 
     - ``handed_over``: the bar moved to the other era's company.
     - ``listing``: a holder of its own era was listed that day (the newest, if several were).
@@ -131,25 +132,31 @@ def _daily_owners(stocks: DataFrame, listings: DataFrame) -> DataFrame:
 
     def nearest(name: str) -> Column:
         known, symbol = F.last(name, ignorenulls=True), Window.partitionBy(*_SYMBOL_SERIES)
-        return F.coalesce(known.over(symbol.orderBy("day")), known.over(symbol.orderBy(F.desc("day"))))
+        return F.coalesce(
+            known.over(symbol.orderBy("day")), known.over(symbol.orderBy(F.desc("day")))
+        )
 
     owner = F.when(F.col("is_delisted"), nearest("old_holder")).otherwise(nearest("new_holder"))
     basis = """CASE WHEN is_delisted != from_delisted THEN 'handed_over'
                     WHEN if(is_delisted, old_holder, new_holder) IS NOT NULL THEN 'listing'
                     WHEN owner IS NOT NULL THEN 'same_era'
                     ELSE 'unlisted' END AS basis"""
-    return owned.withColumn("owner", owner).selectExpr(*_ERA, "day", basis, "owner.*", "is_delisted")
+    return owned.withColumn("owner", owner).selectExpr(
+        *_ERA, "day", basis, "owner.*", "is_delisted"
+    )
 
 
 def _with_copies(days: DataFrame) -> DataFrame:
-    """Add whether the other era's close ``agrees``, if it has one, and whether it was ``copied``."""
+    """Add whether the other era's close ``agrees``, and whether the day was ``copied``."""
     day, symbol = Window.partitionBy(*_SYMBOL_SERIES, "day"), Window.partitionBy(*_SYMBOL_SERIES)
     spread = F.max("close").over(day) / F.min("close").over(day) - 1
     days = days.withColumn(
         "agrees", F.when(F.count("close").over(day) == 2, spread <= _SAME_PRICE_TOLERANCE)
     )
     agreeing_day = F.when(F.col("agrees"), F.col("day"))
-    within = F.col("day").between(F.min(agreeing_day).over(symbol), F.max(agreeing_day).over(symbol))
+    within = F.col("day").between(
+        F.min(agreeing_day).over(symbol), F.max(agreeing_day).over(symbol)
+    )
 
     def days_when(condition: str) -> Column:
         return F.count_if(F.expr(condition)).over(symbol) / 2
@@ -192,7 +199,8 @@ def _with_owning_era(days: DataFrame) -> DataFrame:
 
     owner = f"""CASE WHEN plain IS NOT NULL THEN plain
                      WHEN copied THEN old_gap <= new_gap
-                     WHEN old_gap != new_gap AND least(old_gap, new_gap) < {_LARGEST_CONTINUOUS_STEP}D
+                     WHEN old_gap != new_gap
+                          AND least(old_gap, new_gap) < {_LARGEST_CONTINUOUS_STEP}D
                      THEN old_gap < new_gap
                      ELSE from_delisted END"""
     weighed = days.withColumns({"old_gap": gap_to(True), "new_gap": gap_to(False)})

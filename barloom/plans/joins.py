@@ -47,8 +47,10 @@ def interval_join(
     they are dropped from the result. A key with very many intervals is also matched on a calendar
     bucket, so that a fact is tested only against the intervals near its day.
     """
-    most_of_one_key = F.get(F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(1)), 0)["count"]
-    intervals, [size, most] = materialize_with(intervals, _size_in_bytes(intervals), most_of_one_key)
+    top_key = F.get(F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(1)), 0)
+    intervals, [size, most] = materialize_with(
+        intervals, _size_in_bytes(intervals), top_key["count"]
+    )
     facts = facts.withColumn("_day", day)
     holds_day = F.expr("_day >= coalesce(valid_from, _day) AND _day <= coalesce(valid_to, _day)")
 

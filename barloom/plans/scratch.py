@@ -33,7 +33,7 @@ def materialize(table: DataFrame) -> DataFrame:
 
 
 def materialize_with(table: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
-    """As ``materialize``, together with some aggregates of the table that cost no job of their own."""
+    """As ``materialize``, with some aggregates of the table that cost no job of their own."""
     observed = Observation()
     named = [total.alias(f"total_{place}") for place, total in enumerate(totals)]
     return materialize(table.observe(observed, *named)), list(observed.get.values())

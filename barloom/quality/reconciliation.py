@@ -23,8 +23,8 @@ def timeframes_against_minutes(bars: DataFrame) -> DataFrame:
     """Compare every bucket of the 5-minute to hourly series with the minute bars inside it.
 
     Identical rows count once, and both sides are rolled up as ``resample`` does. ``status`` is the
-    first that applies of no_vendor_bar, no_minute_bars, price_differs, volume_differs (open interest
-    too) and agrees. Numbers compare exactly, and a null equals only a null.
+    first that applies of no_vendor_bar, no_minute_bars, price_differs, volume_differs (open
+    interest too) and agrees. Numbers compare exactly, and a null equals only a null.
     """
     bars = bars.select(BAR_COLUMNS)
     vendor = bars.where(F.col("timeframe").isin(*_CHECKED_TIMEFRAMES))
@@ -42,7 +42,9 @@ def timeframes_against_minutes(bars: DataFrame) -> DataFrame:
     def differs(*names: str) -> str:
         return " OR ".join(f"NOT vendor.{name} <=> minutes.{name}" for name in names)
 
-    both = buckets(vendor.distinct(), "vendor").join(buckets(minutes, "minutes"), ["ts", *SERIES], "full")
+    both = buckets(vendor.distinct(), "vendor").join(
+        buckets(minutes, "minutes"), ["ts", *SERIES], "full"
+    )
     return both.selectExpr(
         *SERIES,
         "ts",
@@ -71,7 +73,9 @@ def continuous_against_contracts(
     """
     key = ["adjustment", "timeframe", "ticker"]
     vendor = bars.where("asset_type = 'futures'").where(F.col("adjustment").isin(*_CONTINUOUS))
-    derived = reduce(DataFrame.unionByName, (make(bars, contract_dates) for make in _CONTINUOUS.values()))
+    derived = reduce(
+        DataFrame.unionByName, (make(bars, contract_dates) for make in _CONTINUOUS.values())
+    )
     stitched = (
         lookup_join(derived, vendor.select(key).distinct(), key, "left_semi")
         .where("close IS NOT NULL")
@@ -87,5 +91,7 @@ def continuous_against_contracts(
         .when(gap > tolerance * (1 + F.abs("vendor_close")), "differs")
         .otherwise("agrees")
     )
-    checked = both.select(*key, "ts", "contract", "vendor_close", "stitched_close", status.alias("status"))
+    checked = both.select(
+        *key, "ts", "contract", "vendor_close", "stitched_close", status.alias("status")
+    )
     return checked.withColumnRenamed("ticker", "root")

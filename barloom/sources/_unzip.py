@@ -87,7 +87,8 @@ def _archive_blocks(archive: dict, block_chars: int, or_bare: bool) -> Iterator[
     with io.BytesIO(archive["content"]) if in_memory else _open_path(archive["path"]) as file:
         if or_bare and file.read(4) not in _ZIP_SIGNATURES:
             file.seek(0)
-            yield from _line_blocks(file, block_chars) if archive["split"] == 0 else ()
+            if archive["split"] == 0:
+                yield from _line_blocks(file, block_chars)
             return
         try:
             opened = zipfile.ZipFile(file)
@@ -95,7 +96,8 @@ def _archive_blocks(archive: dict, block_chars: int, or_bare: bool) -> Iterator[
             for info in opened.infolist():
                 if _split_of(info, archive) == archive["split"]:
                     member = {"member": info.filename, "bytes": info.file_size, "width": width}
-                    yield from (member | each for each in _line_blocks(opened.open(info), block_chars))
+                    for block in _line_blocks(opened.open(info), block_chars):
+                        yield member | block
         except corruption as error:
             yield {"first_line_no": 1, "text": "", "error": f"{type(error).__name__}: {error}"}
 

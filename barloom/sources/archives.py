@@ -40,8 +40,8 @@ def landed_zips(reader: DataFrameReader | DataStreamReader, folder: str) -> Data
     """The zips below a folder as archives, through ``spark.read`` or ``spark.readStream``.
 
     Folder names state each request and the file name is the archive's id, as in
-    ``kind=bars/asset_type=fx/adjustment=UNADJUSTED/timeframe=1day/period=full/17.zip``. Zips of side
-    tables are passed over.
+    ``kind=bars/asset_type=fx/adjustment=UNADJUSTED/timeframe=1day/period=full/17.zip``. Zips of
+    side tables are passed over.
     """
     zips = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     zips = zips.options(recursiveFileLookup=True, pathGlobFilter="*.zip").load(folder)

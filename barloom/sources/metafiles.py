@@ -108,7 +108,7 @@ def parse_events(lines: DataFrame, kind: str) -> DataFrame:
 
 
 def parse_served(lines: DataFrame, kind: str) -> DataFrame:
-    """As ``parse_events``, for the lines of ``read_metafiles``: bare CSVs and broken zips count too.
+    """As ``parse_events``, for ``read_metafiles``: bare CSVs and broken zips count too.
 
     A bare CSV's header must name the table's three columns, in any order and case; otherwise all
     its lines are damaged. So is the ``error`` of a broken zip, which is given as its line.
@@ -187,7 +187,9 @@ def _parse_fields(
     """Type the ``texts`` of a layout's columns, which are taken from each line's ``fields``."""
     owner, date_text, value_text = texts
     typed = [owner, parse_date(date_text), _PARSERS[layout.value_type](value_text)]
-    parsed = lines.withColumn("fields", F.split("line", ",")).withColumns(dict(zip(layout.columns, typed)))
+    parsed = lines.withColumn("fields", F.split("line", ",")).withColumns(
+        dict(zip(layout.columns, typed))
+    )
     misread = (F.isnull("date") & (date_text != "")) | (F.isnull(layout.value) & (value_text != ""))
     state = (
         F.when(ignored | is_blank(F.col("line")), "ignored")

@@ -87,7 +87,9 @@ class BarStore:
             )
             folders = _any_of(_folder_pattern(levels.asDict(), None) for levels in bar_types)
             # Spark prunes folders by a join only if the other side has a filter.
-            bars = lookup_join(self._scan(folders), wanted, SERIES, "left_semi", F.expr("wanted = 1"))
+            bars = lookup_join(
+                self._scan(folders), wanted, SERIES, "left_semi", F.expr("wanted = 1")
+            )
         return bars.select(*BAR_COLUMNS, "delivery_id", "version")
 
     def uncommitted_bars(self) -> DataFrame:
@@ -198,7 +200,8 @@ class BarStore:
         """Replace the staged series whole, add any ``appended`` bars to theirs, and then publish.
 
         ``catalog`` and the logs appear in one step. A job that stops before it leaves the old
-        catalog in force and its staging in place, so it can be run again or finished by ``recover``.
+        catalog in force and its staging in place, so it can be run again or finished by
+        ``recover``.
         """
         version = self.catalog_table.reserve_version()
         staging.seal(version)
@@ -213,7 +216,9 @@ class BarStore:
         appended: DataFrame | None = None,
     ) -> None:
         def write(bars: DataFrame, copy: int | None, mode: str) -> None:
-            stored = bars.select(*BAR_COLUMNS, "delivery_id", F.lit(copy).cast("long").alias("version"))
+            stored = bars.select(
+                *BAR_COLUMNS, "delivery_id", F.lit(copy).cast("long").alias("version")
+            )
             write_partitions(stored, self.bars_path, SERIES, ["ts"], mode)
 
         def write_bars() -> None:
@@ -223,7 +228,9 @@ class BarStore:
             if appended is not None:
                 write(appended, None, "append")
 
-        run_together(self.spark, write_bars, lambda: self.catalog_table.write(version, catalog, logs))
+        run_together(
+            self.spark, write_bars, lambda: self.catalog_table.write(version, catalog, logs)
+        )
         self.catalog_table.publish(version)
 
     def _scan(self, pattern: str = "") -> DataFrame:

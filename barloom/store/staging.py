@@ -28,7 +28,7 @@ class Staging:
     folder: str
 
     def hold(self, rows: DataFrame) -> DataFrame:
-        """Write bars with their ``delivery_id``, and read them back. Rows with no ``ts`` are notes."""
+        """Write rows with a ``delivery_id``, and read them back. Those with a ``ts`` are bars."""
         return written(rows, f"{self.folder}/rows")
 
     def choose(self, copies: DataFrame) -> DataFrame:
@@ -51,5 +51,6 @@ class Staging:
 
 def sealed_stagings(spark: SparkSession, prefix: str) -> dict[int, Staging]:
     """The folders that failed commits left behind, by the version that each was to become."""
-    markers = (marker.rsplit(f"/{_MARKER}", 1) for marker in files.glob(spark, f"{prefix}-*/{_MARKER}*"))
-    return {int(version): Staging(spark, folder) for folder, version in markers}
+    markers = files.glob(spark, f"{prefix}-*/{_MARKER}*")
+    sealed = (marker.rsplit(f"/{_MARKER}", 1) for marker in markers)
+    return {int(version): Staging(spark, folder) for folder, version in sealed}

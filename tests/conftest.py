@@ -65,7 +65,9 @@ def job(spark, table_schemas, tmp_path_factory):
         folder = tmp_path_factory.mktemp("tables")
         for table, schema in table_schemas.items():
             given = tables.get(table, [])
-            named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in given]
+            named = [
+                row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in given
+            ]
             pq.write_table(pa.Table.from_pylist(named, schema), folder / f"{table}.parquet")
         return named_queries()[name](spark, str(folder), *arguments)
 

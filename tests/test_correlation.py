@@ -66,9 +66,13 @@ def test_the_share_of_pairs_that_meet_falls_as_a_market_grows(spark):
     random, shares = np.random.default_rng(2), []
     for count in (500, 4000):
         # Any two stocks are correlated at 0.3, through the market.
-        returns = np.sqrt(0.3) * random.normal(size=250) + np.sqrt(0.7) * random.normal(size=(count, 250))
+        returns = np.sqrt(0.3) * random.normal(size=250) + np.sqrt(0.7) * random.normal(
+            size=(count, 250)
+        )
         days = np.linspace(0, 365, 250).astype(np.int16)
-        columns = {"ticker": [f"T{n}" for n in range(count)], "days": [days] * count, "returns": [*returns]}
+        columns = {
+            "ticker": [f"T{n}" for n in range(count)], "days": [days] * count, "returns": [*returns]
+        }
         vectors = spark.createDataFrame(pa.table(columns)).selectExpr("2024 AS year", "*")
         entries, _ = correlation.hash_buckets(vectors, 0.7, recall=0.9)
         sizes = entries.groupBy(correlation.BUCKET).count()
@@ -87,8 +91,17 @@ def test_hashing_finds_nine_in_ten_strong_pairs_of_the_samples(spark, data_dir,
         pairs = pair_table(own.pivot(index="day", columns="ticker", values="daily_return"))
         for pair in pairs.query("ticker < peer and correlation >= 0.7").itertuples():
             strong[year, pair.ticker, pair.peer, pair.days] = pytest.approx(pair.correlation)
-    found = rows(approx_correlated_pairs(spark, folder), "year", "ticker_a", "ticker_b", "days", "correlation")
-    assert all(strong[pair[:4]] == pair[4] for pair in found) and len(found) >= 0.9 * len(strong) > 0
+    found = rows(
+        approx_correlated_pairs(spark, folder),
+        "year",
+        "ticker_a",
+        "ticker_b",
+        "days",
+        "correlation",
+    )
+    assert all(
+        strong[pair[:4]] == pair[4] for pair in found
+    ) and len(found) >= 0.9 * len(strong) > 0
 
 
 def test_hashing_finds_nine_in_ten_barely_strong_pairs(spark):

@@ -101,7 +101,9 @@ def test_a_conflict_error_carries_every_conflict(store, file_zip):
         file_zip({f"{ticker}_1.txt": payload("2020-01-01", 2) for ticker in tickers})
     error = refusal.value
     assert error.count == 7 and rows(logs.conflicts(store), "delivery_id") == [error.archive_id] * 7
-    assert rows(error.conflicts, "ticker", "held_rows", "rows") == [(each, 3, 2) for each in tickers]
+    assert rows(
+        error.conflicts, "ticker", "held_rows", "rows"
+    ) == [(each, 3, 2) for each in tickers]
 
 
 def test_refusals_raise_and_file_nothing(store, file_zip):
@@ -287,7 +289,9 @@ def test_a_series_that_only_the_catalog_knows_is_reported(spark, store):
 
 
 @pytest.mark.parametrize("delivery", ["archive", "increment"])
-def test_a_commit_that_dies_with_a_folder_dropped_loses_no_series(spark, store, monkeypatch, delivery):
+def test_a_commit_that_dies_with_a_folder_dropped_loses_no_series(
+    spark, store, monkeypatch, delivery
+):
     held = [bar for name in ("AA", "AB", "AC") for bar in daily("2020-01-01", [1, 1], ticker=name)]
     store.import_bars(bars_table(spark, held))
 
@@ -303,7 +307,11 @@ def test_a_commit_that_dies_with_a_folder_dropped_loses_no_series(spark, store,
             refused = {"AA_1.txt": payload("2020-01-02", 9)}
             file_archives(store, archives_table(spark, [archive(1, accepted), archive(2, refused)]))
         else:
-            bars = [b for name in ("AA", "AB") for b in daily("2020-01-02", [2, 2], ticker=name, batch_id=1)]
+            bars = [
+                b
+                for name in ("AA", "AB")
+                for b in daily("2020-01-02", [2, 2], ticker=name, batch_id=1)
+            ]
             barloom.merge_increments(store, batches_table(spark, bars))
     assert rows(barloom.recover(store), "ticker", "rows_found", "rows", "repaired") == [
         ("AA", 0, 3, True),
@@ -316,10 +324,14 @@ def test_a_commit_that_dies_with_a_folder_dropped_loses_no_series(spark, store,
 def test_a_new_day_is_appended_once_even_across_a_crash(spark, store, monkeypatch):
     store.import_bars(bars_table(spark, daily("2020-01-01", [1, 2])))
     history = bar_files(store)
-    new_day = daily("2020-01-03", [3], batch_id=1) + daily("2020-01-03", [9], ticker="AB", batch_id=1)
+    new_day = daily("2020-01-03", [3], batch_id=1) + daily(
+        "2020-01-03", [9], ticker="AB", batch_id=1
+    )
     barloom.merge_increments(store, batches_table(spark, new_day))
     assert_catalog_describes_bars(store)
-    assert rows(barloom.recover(store), "ticker", "rows", "repaired") == [("AA", 3, False), ("AB", 1, False)]
+    assert rows(
+        barloom.recover(store), "ticker", "rows", "repaired"
+    ) == [("AA", 3, False), ("AB", 1, False)]
     assert history < bar_files(store)
 
     next_day = batches_table(spark, daily("2020-01-04", [4], batch_id=2))
@@ -337,7 +349,9 @@ def test_an_adjusted_store_restates_only_what_changed(spark, store, tmp_path):
         store.import_side_table("splits", spark.createDataFrame(splits, SPLIT_SCHEMA))
 
     names = ("bars", "events", "untouched")
-    store.import_bars(bars_table(spark, [b for name in names for b in daily("2020-01-01", [8], ticker=name)]))
+    store.import_bars(
+        bars_table(spark, [b for name in names for b in daily("2020-01-01", [8], ticker=name)])
+    )
     import_splits("events", "untouched")
     adjusted = barloom.BarStore(spark, str(tmp_path / "adjusted"))
     assert barloom.refresh_adjusted(store, adjusted).count() == 3
@@ -345,8 +359,12 @@ def test_an_adjusted_store_restates_only_what_changed(spark, store, tmp_path):
 
     file_batches(store, batches_table(spark, daily("2020-01-01", [6], ticker="bars", batch_id=1)))
     import_splits("untouched", "events", "events", "bars")
-    assert rows(barloom.refresh_adjusted(store, adjusted), "ticker", "cause") == [(n, n) for n in names[:2]]
-    assert rows(adjusted.bars(adjustment="adj_splitdiv"), "ticker", "close") == list(zip(names, (3, 2, 4)))
+    assert rows(
+        barloom.refresh_adjusted(store, adjusted), "ticker", "cause"
+    ) == [(n, n) for n in names[:2]]
+    assert rows(
+        adjusted.bars(adjustment="adj_splitdiv"), "ticker", "close"
+    ) == list(zip(names, (3, 2, 4)))
     assert [file.parent.name for file in before & bar_files(adjusted)] == ["ticker=untouched"]
     assert_catalog_describes_bars(adjusted)
     assert barloom.refresh_adjusted(store, adjusted).isEmpty()

@@ -94,7 +94,10 @@ def test_a_batch_writes_about_as_many_rows_as_it_holds(feed, tmp_path, name):
     batches = [
         daily("2024-01-02", [1], ticker="T0"),
         [bar("2020-01-02 10:00", ticker="T0")],
-        *([bar(f"2024-01-02 10:0{minute}", ticker=ticker) for ticker in tickers] for minute in range(2)),
+        *(
+            [bar(f"2024-01-02 10:0{minute}", ticker=ticker) for ticker in tickers]
+            for minute in range(2)
+        ),
     ]
     filled = seen = set(feed(summary, history).inputFiles())
     for count, batch in enumerate(batches, start=1):
@@ -108,18 +111,24 @@ def test_a_batch_writes_about_as_many_rows_as_it_holds(feed, tmp_path, name):
 def test_compacting_leaves_one_segment_and_removes_only_what_the_run_made(spark, feed, tmp_path):
     catalog = summaries.catalog()
     feed(catalog, [bar("2024-01-02 10:00")])
-    batches_table(spark, [bar("2024-01-02 10:01", 5)]).write.parquet(str(tmp_path / "landing"), "append")
+    batches_table(spark, [bar("2024-01-02 10:01", 5)]).write.parquet(
+        str(tmp_path / "landing"), "append"
+    )
     stream = spark.readStream.schema(BATCH_SCHEMA).parquet(str(tmp_path / "landing"))
     table = LiveTable(stream, catalog, str(tmp_path / "live"))
     table.catch_up()
     table.compact()
     assert rows(table.read(), "rows", "last_close") == [(2, 5)]
-    assert sorted(path.name[:3] for path in (tmp_path / "live/segments").iterdir()) == ["0-0", "0-1"]
+    assert sorted(
+        path.name[:3] for path in (tmp_path / "live/segments").iterdir()
+    ) == ["0-0", "0-1"]
 
 
 @pytest.mark.parametrize("step", [(live_table, "write_parquet"), (files, "create_marker")])
 @pytest.mark.parametrize("earlier_batches", [0, 1])
-def test_a_crash_after_the_table_was_written_doubles_nothing(feed, monkeypatch, earlier_batches, step):
+def test_a_crash_after_the_table_was_written_doubles_nothing(
+    feed, monkeypatch, earlier_batches, step
+):
     catalog, write = summaries.catalog(), getattr(*step)
     for _ in range(earlier_batches):
         feed(catalog, [bar("2024-01-02 10:00")])

@@ -176,7 +176,9 @@ def test_a_sweep_loads_served_files_and_names_the_side_tables_it_lacks(spark, st
     bundles = stocks.to_table(spark, PUBLISHED).union(funds.to_table(spark, PUBLISHED))
     archives = landed_zips(spark.read, str(tmp_path / "landing"))
 
-    swept = sweep_bundles(store, bundles, archives, landed_metafiles(spark, tmp_path / "landing"), "all")
+    swept = sweep_bundles(
+        store, bundles, archives, landed_metafiles(spark, tmp_path / "landing"), "all"
+    )
     assert not swept and swept.lacking == ("etf splits (absent)", "stock dividends (refused)")
     assert rows(swept.side_tables, "outcome", "served_on", "refused_files", "rows", "tickers") == [
         ("absent", None, 0, 0, 0),

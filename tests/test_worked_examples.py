@@ -33,7 +33,9 @@ def test_bar_census(job):
         bar("2024-01-03", timeframe="1day", volume=None),
         bar("2024-01-04 10:00", open_interest=0, **CONTRACT),
     ]
-    columns = ("asset_type", "timeframe", "series", "tickers", "rows", "with_volume", "with_open_interest")
+    columns = (
+        "asset_type", "timeframe", "series", "tickers", "rows", "with_volume", "with_open_interest"
+    )
     assert rows(job("bar_census", bars=bars), *columns) == [
         ("*", "*", 3, 1, 4, 3, 1),
         *[("futures", "*", 1, 1, 1, 1, 1)] * 2,
@@ -85,8 +87,12 @@ def test_attribute_listing(job):
 
 
 def test_listing_coverage(job):
-    spans = {"complete": ("02", 3), "outside": ("03", 3), "partial": ("02", 2), "unlisted": ("02", 3)}
-    bars = [b for name, (at, n) in spans.items() for b in daily(f"2020-01-{at}", [1] * n, ticker=name)]
+    spans = {
+        "complete": ("02", 3), "outside": ("03", 3), "partial": ("02", 2), "unlisted": ("02", 3)
+    }
+    bars = [
+        b for name, (at, n) in spans.items() for b in daily(f"2020-01-{at}", [1] * n, ticker=name)
+    ]
     bars += daily("2020-01-02", [1], ticker="ESH20", **CONTRACT)
     listed = ("complete", "no_bars", "outside", "partial")
     holders = [listing(name, "", "2020-01-02", "2020-01-04") for name in listed]
@@ -99,9 +105,12 @@ def test_listing_changes(job):
         listing(name, "Old", "2020-01-01", "2021-01-01", is_delisted=name == "relisted")
         for name in ("delisted", "relisted", "removed", "renamed", "same")
     ]
-    served = ["added,New", "delisted-DELISTED,New", "relisted,Old", "renamed,old", "same,Old", "same,A"]
+    served = [
+        "added,New", "delisted-DELISTED,New", "relisted,Old", "renamed,old", "same,Old", "same,A"
+    ]
     lines = [
-        (n, "stock", day("2024-01-01"), f"{line},2020-01-01,2024-01-01") for n, line in enumerate(served)
+        (n, "stock", day("2024-01-01"), f"{line},2020-01-01,2024-01-01")
+        for n, line in enumerate(served)
     ]
     lines.append((9, "stock", day("2024-02-01"), "newer,but cut,2020-01-01"))
     found = job("listing_changes", listings=held, listing_lines=lines)
@@ -155,8 +164,12 @@ def test_resolve_overlapping_holders(job, old, new_from, new, new_listed, expect
         listing("AA", "Old", "2020-01-01", "2020-01-04", is_delisted=True),
         listing("AA", "New", f"2020-01-0{new_listed}", "2021-01-01"),
     ]
-    found = rows(job("resolve_overlapping_holders", bars=bars, listings=holders), "ts", "full_name", "close")
-    assert tuple([close for _, owner, close in found if owner == name] for name in ("Old", "New")) == expected
+    found = rows(
+        job("resolve_overlapping_holders", bars=bars, listings=holders), "ts", "full_name", "close"
+    )
+    assert tuple(
+        [close for _, owner, close in found if owner == name] for name in ("Old", "New")
+    ) == expected
 
 
 def test_adjusted_session_days(job):
@@ -174,8 +187,14 @@ def test_adjusted_session_days(job):
 
 def test_futures_term_structure(job):
     closes = {"CLX24": 0, "CLZ24": 50, "CLH25": 100, "H25": 7}
-    bars = [b for name, close in closes.items() for b in daily("2024-10-01", [close], ticker=name, **CONTRACT)]
-    assert rows(job("futures_term_structure", bars=bars), "position", "delivery", "spread", "carry") == [
+    bars = [
+        b
+        for name, close in closes.items()
+        for b in daily("2024-10-01", [close], ticker=name, **CONTRACT)
+    ]
+    assert rows(
+        job("futures_term_structure", bars=bars), "position", "delivery", "spread", "carry"
+    ) == [
         (1, day("2024-12-01"), 0, None),
         (2, day("2025-03-01"), 50, approx(4 * log(2))),
     ]
@@ -210,7 +229,9 @@ def test_bar_quality_audit(job):
 
 def test_market_closures(job):
     # Friday, then Tuesday: of the three days between, only Monday is a weekday.
-    bars = daily("2024-01-12", [1]) + daily("2024-01-16", [None], ticker="BB") + [bar("2024-01-15 10:00")]
+    bars = daily("2024-01-12", [1]) + daily("2024-01-16", [None], ticker="BB") + [
+        bar("2024-01-15 10:00")
+    ]
     assert rows(job("market_closures", bars=bars), "day") == [day("2024-01-15")]
 
 
@@ -223,7 +244,9 @@ def test_daily_minute_reconciliation(job):
         bar("2024-01-03 15:59", 201.5),
         bar("2024-01-04 10:00", 5, volume=None),
     ]
-    assert rows(job("daily_minute_reconciliation", bars=bars), "status", "minute_close", "minute_volume") == [
+    assert rows(
+        job("daily_minute_reconciliation", bars=bars), "status", "minute_close", "minute_volume"
+    ) == [
         ("agrees", 201, 100), ("close_differs", 201.5, 200), ("no_daily_bar", 5, None)
     ]
 
@@ -235,8 +258,12 @@ def test_stale_adjusted_series(job):
     found = job(
         "stale_adjusted_series",
         bars=bars,
-        splits=[event("2024-01-02", 2), event("2024-01-03", 0), event("2024-01-05", 2), event(None, 2)],
-        dividends=[event("2024-01-04", 1), event("2024-01-05", 1), event("2024-01-03", 1, "AA", "etf")],
+        splits=[
+            event("2024-01-02", 2), event("2024-01-03", 0), event("2024-01-05", 2), event(None, 2)
+        ],
+        dividends=[
+            event("2024-01-04", 1), event("2024-01-05", 1), event("2024-01-03", 1, "AA", "etf")
+        ],
         contract_dates=[("AA", day("2024-01-03"), "AAH24"), ("AA", day("2024-01-09"), None)],
     )
     assert rows(found, "adjustment", "first_event", "event_days") == [
@@ -254,7 +281,9 @@ def test_reload_plan_asks_only_for_what_is_offered(job):
     plan = job("reload_plan", bars=bars, splits=[event("2024-02-01", 2)]).checkpoint()
 
     offered = plan.where("verdict = 'ok'")
-    assert rows(offered, "kind", "period", "ticker_range", "selector", "stale_series", "missing_days") == [
+    assert rows(
+        offered, "kind", "period", "ticker_range", "selector", "stale_series", "missing_days"
+    ) == [
         ("bars", "full", "A", None, 1, 4),
         *(("contracts", None, None, half, 0, 2) for half in ("archive", "update")),
         *(("delisted", None, None, number, 0, 2) for number in "12345"),
@@ -282,7 +311,9 @@ def test_roll_audit_flags_the_jump_that_adjustment_keeps(job):
 def test_implied_adjustment_steps(job):
     found = job(
         "implied_adjustment_steps",
-        bars=daily("2024-01-01", [100, 0, 50, 50]) + daily("2024-01-01", [50, 50, 50, 50.4], **ADJUSTED),
+        bars=daily("2024-01-01", [100, 0, 50, 50]) + daily(
+            "2024-01-01", [50, 50, 50, 50.4], **ADJUSTED
+        ),
         splits=[event("2024-01-02", None)],
         dividends=[event("2024-01-01", 1)],
     )
@@ -293,7 +324,11 @@ def test_implied_adjustment_steps(job):
 
 def test_price_spikes(job):
     days = {"02": [99, 100, 202, 102, 103, -5], "03": [100, 100, 500, 100]}
-    bars = [bar(f"2024-01-{d} 10:0{n}", close) for d, closes in days.items() for n, close in enumerate(closes)]
+    bars = [
+        bar(f"2024-01-{d} 10:0{n}", close)
+        for d, closes in days.items()
+        for n, close in enumerate(closes)
+    ]
     found = job("price_spikes", bars=[*bars, bar("2024-01-02 10:00", 1)])
     assert rows(found, "close", "neighbour_median", "deviation") == [(202, 101, 1)]
 
@@ -305,7 +340,9 @@ def test_daily_total_returns(job):
         splits=[event("2024-01-01", 7), *[event("2024-01-02", 2)] * 2],
         dividends=[event("2024-01-03", 20), event("2024-01-03", -1), event("2024-01-04", 9)],
     )
-    assert rows(found, "previous_day", "price_return", "total_return") == [(day("2024-01-01"), 0.5, 0.75)]
+    assert rows(
+        found, "previous_day", "price_return", "total_return"
+    ) == [(day("2024-01-01"), 0.5, 0.75)]
 
 
 def test_rolling_daily_stats(job):
@@ -323,24 +360,47 @@ def test_session_vwap(job):
         bar("2024-01-02 09:32", 45, volume=200),
         bar("2024-01-03 09:30", 7),
     ]
-    assert rows(job("session_vwap", bars=bars), "cumulative_volume", "vwap") == [(100, 7), (200, 15), (400, 30)]
+    assert rows(
+        job("session_vwap", bars=bars), "cumulative_volume", "vwap"
+    ) == [(100, 7), (200, 15), (400, 30)]
 
 
 def test_realized_volatility(job):
-    closes = [("02 23:40", 9), ("02 23:44", 1), ("02 23:45", 2), ("02 23:45", 1), ("02 23:59", 8), ("03 00:00", 5)]
-    found = job("realized_volatility", bars=[bar(f"2024-01-{stamp}", close) for stamp, close in closes])
-    assert rows(found, "day", "returns", "volatility") == [(day("2024-01-02"), 2, approx(sqrt(5) * log(2)))]
+    closes = [
+        ("02 23:40", 9),
+        ("02 23:44", 1),
+        ("02 23:45", 2),
+        ("02 23:45", 1),
+        ("02 23:59", 8),
+        ("03 00:00", 5),
+    ]
+    found = job(
+        "realized_volatility", bars=[bar(f"2024-01-{stamp}", close) for stamp, close in closes]
+    )
+    assert rows(found, "day", "returns", "volatility") == [
+        (day("2024-01-02"), 2, approx(sqrt(5) * log(2)))
+    ]
 
 
 def test_intraday_volume_profile(job):
-    volumes = [("02 09:59", 100), ("02 09:59", 100), ("02 10:00", 300), ("03 09:30", 50), ("04 10:00", 0)]
-    found = job("intraday_volume_profile", bars=[bar(f"2024-01-{at}", volume=n) for at, n in volumes])
-    assert rows(found, "slot", "volume", "days", "mean_share") == [(19, 150, 2, 0.625), (20, 300, 1, 0.375)]
+    volumes = [
+        ("02 09:59", 100), ("02 09:59", 100), ("02 10:00", 300), ("03 09:30", 50), ("04 10:00", 0)
+    ]
+    found = job(
+        "intraday_volume_profile", bars=[bar(f"2024-01-{at}", volume=n) for at, n in volumes]
+    )
+    assert rows(found, "slot", "volume", "days", "mean_share") == [
+        (19, 150, 2, 0.625), (20, 300, 1, 0.375)
+    ]
 
 
 def test_top_movers(job):
     closes = dict(zip("ABCDEFGH", [3, 3, 3, 3, 3, 4, 2, 1]))
-    bars = [b for name, close in closes.items() for b in daily("2024-01-01", [2, 0, close], ticker=name, **ADJUSTED)]
+    bars = [
+        b
+        for name, close in closes.items()
+        for b in daily("2024-01-01", [2, 0, close], ticker=name, **ADJUSTED)
+    ]
     assert rows(job("top_movers", bars=bars), "side", "rank", "ticker", "daily_return") == [
         ("gainer", 1, "F", 1),
         *(("gainer", rank, name, 0.5) for rank, name in enumerate("ABCD", start=2)),
@@ -350,13 +410,22 @@ def test_top_movers(job):
 
 def test_momentum_quintiles(job):
     # Closes of January, April and May. B and C tie, and G lacks January.
-    closes = {"A": (1, 1, 2), "B": (1, 2, 2), "C": (1, 2, 8), "D": (1, 3, 3), "E": (1, 4, 2), "F": (1, 5, 5)}
+    closes = {
+        "A": (1, 1, 2),
+        "B": (1, 2, 2),
+        "C": (1, 2, 8),
+        "D": (1, 3, 3),
+        "E": (1, 4, 2),
+        "F": (1, 5, 5),
+    }
     bars = [
         bar(f"2024-{month}-15", close, ticker=name, timeframe="1day", **ADJUSTED)
         for name, own in {**closes, "G": (None, 9, 9)}.items()
         for month, close in zip(("01", "04", "05"), own)
     ]
-    assert rows(job("momentum_quintiles", bars=bars), "quintile", "stocks", "mean_signal", "mean_outcome") == [
+    assert rows(
+        job("momentum_quintiles", bars=bars), "quintile", "stocks", "mean_signal", "mean_outcome"
+    ) == [
         (1, 2, 0.5, 0.5), (2, 1, 1, 3), (3, 1, 2, 0), (4, 1, 3, -0.5), (5, 1, 4, 0)
     ]
 
@@ -365,7 +434,9 @@ def test_point_in_time_universe(job):
     crowd = [f"T{number:02}" for number in range(30)]
     bars = [b for name in crowd for b in daily("2024-01-02", [1], ticker=name)]
     bars += daily("2024-01-01", [9, 2, 3, 9], ticker="AA-DELISTED") * 2 + daily("2024-01-02", [99])
-    holders = [listing(name, "", "2024-01-02", "2024-01-03", name == "AA") for name in ["AA", "AA", *crowd]]
+    holders = [
+        listing(name, "", "2024-01-02", "2024-01-03", name == "AA") for name in ["AA", "AA", *crowd]
+    ]
     found = job("point_in_time_universe", bars=bars, listings=holders)
     assert rows(found, "rank", "ticker", "dollar_volume", "days") == [
         (1, "AA-DELISTED", 500, 2),
@@ -379,9 +450,16 @@ def test_portfolio_backtest(job):
         "BB": {"01-31": 10, "02-01": 5},
         "CC": {"02-01": 10, "02-02": 99},
     }
-    bars = [b for name, own in closes.items() for at, close in own.items() for b in daily(f"2024-{at}", [close], ticker=name)]
+    bars = [
+        b
+        for name, own in closes.items()
+        for at, close in own.items()
+        for b in daily(f"2024-{at}", [close], ticker=name)
+    ]
     holders = [listing(name, "", "2024-01-01", "2024-12-31") for name in ("AA", "BB")]
-    found = job("portfolio_backtest", bars=bars, listings=holders, dividends=[event("2024-03-01", 10)])
+    found = job(
+        "portfolio_backtest", bars=bars, listings=holders, dividends=[event("2024-03-01", 10)]
+    )
     assert [row[1:] for row in rows(found, "day", "holdings", "value", "daily_return")] == [
         (2, 1.25, 0.25), (2, 0.75, approx(-0.4)), (2, 1.125, 0.5)
     ]
@@ -397,8 +475,13 @@ def test_opening_range_backtest(job):
     }
     bars = [bar("2024-01-02 09:59", high=12, low=8, ticker=name) for name in later]
     for name, own in later.items():
-        bars += [bar(f"2024-01-02 10:0{n}", close, open=first, ticker=name) for n, (first, close) in enumerate(own)]
-    assert rows(job("opening_range_backtest", bars=bars), "ticker", "exit_reason", "side", "trade_return") == [
+        bars += [
+            bar(f"2024-01-02 10:0{n}", close, open=first, ticker=name)
+            for n, (first, close) in enumerate(own)
+        ]
+    assert rows(
+        job("opening_range_backtest", bars=bars), "ticker", "exit_reason", "side", "trade_return"
+    ) == [
         ("session_end", "session_end", "long", -0.5),
         ("stop", "stop", "short", -0.25),
         ("target", "target", "long", 0.5),
@@ -406,7 +489,9 @@ def test_opening_range_backtest(job):
 
 
 def test_timeframe_reconciliation(job):
-    minutes = [bar(f"2024-01-02 10:{minute}", volume=None) for minute in ("04", "04", "05", "10", "15")]
+    minutes = [
+        bar(f"2024-01-02 10:{minute}", volume=None) for minute in ("04", "04", "05", "10", "15")
+    ]
     vendor = [
         bar("2024-01-02 10:00", volume=None, timeframe="5min"),
         bar("2024-01-02 10:05", high=None, timeframe="5min"),
@@ -426,7 +511,13 @@ def test_timeframe_reconciliation(job):
 def test_continuous_reconciliation(job):
     bars = daily("2024-01-01", [10, 10], ticker="ESH24", **CONTRACT)
     bars += daily("2024-01-02", [20, 20, 20], ticker="ESM24", **CONTRACT)
-    bars += daily("2024-01-01", [20.002, 10, 20, None, 20], ticker="ES", adjustment="contin_adj_ratio", **CONTRACT)
+    bars += daily(
+        "2024-01-01",
+        [20.002, 10, 20, None, 20],
+        ticker="ES",
+        adjustment="contin_adj_ratio",
+        **CONTRACT,
+    )
     rolls = [("ES", day("2024-01-01"), "ESH24"), ("ES", day("2024-01-03"), "ESM24")]
     found = job("continuous_reconciliation", futures_bars=bars, futures_rolls=rolls)
     assert [row[1:] for row in rows(found, "ts", "contract", "status")] == [
@@ -438,7 +529,11 @@ def test_continuous_reconciliation(job):
     ]
 
 
-HELD = [b for name in ("end", "extended", "kept", "same", "start") for b in daily("2024-01-02", [1] * 3, ticker=name)]
+HELD = [
+    b
+    for name in ("end", "extended", "kept", "same", "start")
+    for b in daily("2024-01-02", [1] * 3, ticker=name)
+]
 ARRIVING = [
     *daily("2024-01-02", [5] * 3, ticker="same", batch_id=1)[::2],
     *daily("2024-01-02", [5] * 4, ticker="extended", batch_id=1),
@@ -450,7 +545,9 @@ ARRIVING = [
 
 
 def test_held_spans(job):
-    assert rows(job("held_spans", bars=HELD * 2, arriving_bars=ARRIVING), "ticker", "last_ts", "rows") == [
+    assert rows(
+        job("held_spans", bars=HELD * 2, arriving_bars=ARRIVING), "ticker", "last_ts", "rows"
+    ) == [
         (name, ny("2024-01-04 16:00"), 6) for name in ("end", "extended", "same", "start")
     ]
 
@@ -468,7 +565,9 @@ def test_span_conflicts(job):
 
 
 def test_upsert_catalog(job):
-    assert rows(job("upsert_catalog", bars=HELD, arriving_bars=ARRIVING), "ticker", "rows", "action") == [
+    assert rows(
+        job("upsert_catalog", bars=HELD, arriving_bars=ARRIVING), "ticker", "rows", "action"
+    ) == [
         ("end", 2, "replaced"),
         ("extended", 4, "replaced"),
         ("kept", 3, "kept"),
@@ -480,7 +579,9 @@ def test_upsert_catalog(job):
 
 def test_filter_metafile_members(job):
     members = ["AA.txt", "AA.txt", "A_B.txt", "._AA.txt", "_notes.txt", "old/AA.txt", None]
-    lines = [(n, "stock", "splits", day("2024-01-01"), member, "") for n, member in enumerate(members)]
+    lines = [
+        (n, "stock", "splits", day("2024-01-01"), member, "") for n, member in enumerate(members)
+    ]
     found = job("filter_metafile_members", metafile_lines=lines)
     assert rows(found, "member", "lines") == [("AA.txt", 2), ("A_B.txt", 1)]
 
@@ -498,11 +599,15 @@ PAYLOAD_LINES = [
 
 
 def test_payload_width_is_six_without_any_line(job):
-    assert rows(job("payload_width", payload_lines=PAYLOAD_LINES), "delivery_id", "width") == [(1, 5), (2, 6)]
+    assert rows(
+        job("payload_width", payload_lines=PAYLOAD_LINES), "delivery_id", "width"
+    ) == [(1, 5), (2, 6)]
 
 
 def test_parse_bar_payloads_quarantines_damaged_lines(spark, job, tmp_path):
-    assert rows(job("parse_bar_payloads", str(tmp_path / "out"), payload_lines=PAYLOAD_LINES), "close") == [33]
+    assert rows(
+        job("parse_bar_payloads", str(tmp_path / "out"), payload_lines=PAYLOAD_LINES), "close"
+    ) == [33]
     quarantine = spark.read.parquet(str(tmp_path / "out/table=quarantine"))
     assert rows(quarantine, "line_no", "reason", "line") == [(2, "field_count", "2024-01-03,33,3")]
 

@@ -38,6 +38,16 @@ def map_column(
     return given.mapInArrow(task, result.toNullable()).toDF(*(field.name for field in fields))
 
 
+def deal_in_turn(table: DataFrame, number: str) -> DataFrame:
+    """Shuffle by an int column that numbers groups of equal size, giving each task as many.
+
+    Hashing so few groups would leave some tasks with none, and others with several times their share.
+    """
+    spark = table.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return table.repartitionById(max(spark.sparkContext.defaultParallelism, partitions), number)
+
+
 def bounded(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that their last column holds at most ``limit`` bytes and one more value."""
     for batch in batches:

@@ -2,7 +2,7 @@
 
 Documents are dealt into blocks, and the space of window fingerprints into as many slices. Both
 grow in number with the corpus, so neither a block nor a slice of the sketch outgrows a task, and
-nothing is broadcast or collected. Blocks and slices exchange two rounds of messages:
+nothing is broadcast or collected. Blocks and slices exchange messages twice:
 
 1. Each block sends its count-min sketch in sparse form, at four bytes a window. A slice adds up
    the blocks' sketches and answers with a bit for each entry: is its estimate two or more?
@@ -20,10 +20,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from barloom.llm.batches import binary_array, binary_parts, offsets_of, run_starts, utf8_values
+from barloom.llm.batches import (
+    binary_array,
+    binary_parts,
+    deal_in_turn,
+    offsets_of,
+    run_starts,
+    utf8_values,
+)
 from barloom.llm.columns import whole_text
 
 # Odd multipliers that pick an entry's counter in each row of the sketch.
@@ -33,7 +40,7 @@ _ROW_BYTES = 64
 _NO_ID = np.iinfo(np.int64).max
 _WORD_AND_GAP = re.compile(rb"\S+\s*")
 
-_ANSWERS = "block long, slice long, exact boolean, marks binary"
+_ANSWERS = "block int, slice int, exact boolean, marks binary"
 
 
 def remove_repeated_windows(
@@ -54,29 +61,34 @@ def remove_repeated_windows(
     [(size,)] = docs.agg(F.sum(F.nvl(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).collect()
     count = max((size or 0) // block_bytes + 1, 4 * docs.sparkSession.sparkContext.defaultParallelism)
     windows = partial(_Windows, window_words, count)
-    blocks = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), count).alias("block"),
+    numbered = docs.select(
+        F.pmod(F.xxhash64("doc_id", "text"), count).cast("int").alias("block"),
         F.col("doc_id").cast("long"),
         whole_text().alias("text"),
-    ).groupBy("block")
+    )
+    blocks = _by("block", numbered)
 
     sketches = blocks.applyInArrow(
-        lambda block: windows(block).sketch(), "block long, slice long, entries array<int>"
+        lambda block: windows(block).sketch(), "block int, slice int, entries array<int>"
     )
-    estimates = sketches.groupBy("slice").applyInArrow(
+    estimates = _by("slice", sketches).applyInArrow(
         lambda messages: _estimate(messages, sketch_bits), _ANSWERS
     )
-    suspects = blocks.cogroup(estimates.groupBy("block")).applyInArrow(
+    suspects = blocks.cogroup(_by("block", estimates)).applyInArrow(
         lambda block, answers: windows(block).suspects(answers),
-        "block long, slice long, high array<long>, low array<long>, holder array<long>",
+        "block int, slice int, high array<long>, low array<long>, holder array<long>",
     )
-    verdicts = suspects.groupBy("slice").applyInArrow(lambda rows: _group_exactly(rows), _ANSWERS)
-    return blocks.cogroup(estimates.union(verdicts).groupBy("block")).applyInArrow(
+    verdicts = _by("slice", suspects).applyInArrow(lambda rows: _group_exactly(rows), _ANSWERS)
+    return blocks.cogroup(_by("block", estimates.union(verdicts))).applyInArrow(
         lambda block, answers: windows(block).cleaned(answers),
         "doc_id long, n_words long, n_removed long, text string",
     )
 
 
+def _by(number: str, table: DataFrame) -> GroupedData:
+    return deal_in_turn(table, number).groupBy(number)
+
+
 class _Windows:
     """The windows of one block. Messages list them by fingerprint, whatever order the rows had."""
 
@@ -135,8 +147,8 @@ class _Windows:
         """One row for each slice that the ascending ``places`` reach, with its part of each array."""
         slices, sizes = np.unique(places >> _ADDRESS_BITS, return_counts=True)
         lists = {k: pa.ListArray.from_arrays(offsets_of(sizes), v) for k, v in columns.items()}
-        block = np.full(len(slices), self.block["block"][0].as_py())
-        return pa.table({"block": block, "slice": slices.astype(np.int64), **lists})
+        block = np.full(len(slices), self.block["block"][0].as_py(), np.int32)
+        return pa.table({"block": block, "slice": slices.astype(np.int32), **lists})
 
 
 def _weighted_sums(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -192,7 +204,7 @@ def _answers(messages: pa.Table, marks: np.ndarray, exact: bool) -> pa.Table:
 
 
 def _read_marks(answers: pa.Table, places: np.ndarray, exact: bool) -> np.ndarray:
-    """The bits that came back in one round for the entries sent to ``places``."""
+    """The bits that came back in one exchange for the entries sent to ``places``."""
     rows = answers.filter(pc.equal(answers["exact"], exact)).sort_by("slice")
     _, bits = _bit_layout(np.unique(places >> _ADDRESS_BITS, return_counts=True)[1])
     packed, _ = binary_parts(rows["marks"].combine_chunks())

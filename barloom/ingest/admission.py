@@ -51,7 +51,7 @@ def admit(copies: DataFrame, catalog: DataFrame, on_conflict: str = "refuse") ->
 
     ``copies`` has ``delivery_id``, ``position``, the series and its span. Each row gains the span
     held at its turn, its ``status`` and whether its delivery is ``accepted``. With
-    ``on_conflict="replace"`` every delivery is.
+    ``on_conflict="replace"`` every delivery is. A series' last accepted copy ``wins``.
     """
     model.require_one_of(on_conflict, CONFLICT_POLICIES, "on_conflict")
     copies = against_catalog(copies, catalog)
@@ -106,5 +106,7 @@ def _at_their_turn(copies: DataFrame) -> DataFrame:
         held: F.coalesce(F.last(if_accepted(name), ignorenulls=True).over(earlier), held)
         for name, held in zip(SPAN, HELD_SPAN)
     }
-    weighed = copies.withColumns({**held_span, "clashes": clashes.eqNullSafe(True)})
+    last_accepted = F.max_by("delivery_id", if_accepted("position")).over(ticker_window(*SERIES))
+    wins = last_accepted.eqNullSafe(F.col("delivery_id"))
+    weighed = copies.withColumns({**held_span, "clashes": clashes.eqNullSafe(True), "wins": wins})
     return weighed.withColumn("status", span_status())

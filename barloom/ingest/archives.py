@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from barloom import errors
@@ -124,10 +124,10 @@ def _file_parsed(
     with store.staging() as staging:
         parsed = staging.hold(parsed)
         copies = materialize(_inspect_copies(parsed))
-        faulty = copies.where("damaged").select("delivery_id")
-        sound = copies.where("rows > 0").join(faulty, "delivery_id", "left_anti")
+        faulty = F.bool_or("damaged").over(Window.partitionBy("delivery_id"))
+        sound = copies.withColumn("faulty", faulty).where("rows > 0 AND NOT faulty")
         verdicts = admit(sound.select(*_DELIVERY, *SERIES, *SPAN), store.catalog(), on_conflict)
-        outcomes = materialize(_outcomes(deliveries, copies, verdicts))
+        outcomes = _outcomes(deliveries, copies, verdicts)
 
         reached = F.lit(True)
         if stop_at_refusal and (stop := first_refusal(outcomes)) is not None:
@@ -138,10 +138,11 @@ def _file_parsed(
         }
         commit_accepted(store, staging, verdicts.where(reached), reports)
 
-    unreached = outcomes.where(~reached).selectExpr(
-        "position", "archive_id", "'not_reached' AS outcome"
+    logged = store.catalog_table.latest_log(logs.OUTCOMES, outcomes.schema.toDDL())
+    unreached = deliveries.where(~reached).selectExpr(
+        "position", "delivery_id AS archive_id", "'not_reached' AS outcome"
     )
-    return outcomes.where(reached).unionByName(unreached, allowMissingColumns=True)
+    return logged.unionByName(unreached, allowMissingColumns=True)
 
 
 def _inspect_copies(parsed: DataFrame) -> DataFrame:

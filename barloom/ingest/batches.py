@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barloom.functions.aggregates import merged_span, span
 from barloom.ingest import logs
 from barloom.ingest.admission import admit
-from barloom.model import RAW_ADJUSTMENTS, SERIES, SPAN
+from barloom.model import RAW_ADJUSTMENTS, SERIES
 from barloom.operators.catalog import series_spans
 from barloom.plans.joins import lookup_join
 from barloom.plans.scratch import materialize, materialize_with, written
@@ -39,12 +39,7 @@ def commit_accepted(
     other_logs: Mapping[str, DataFrame] | None = None,
 ) -> None:
     """Write the last accepted copy of each series. Earlier copies are never written."""
-    winners = (
-        verdicts.where("accepted")
-        .groupBy(SERIES)
-        .agg(*(F.max_by(name, "position").alias(name) for name in ("delivery_id", *SPAN)))
-    )
-    catalog = store.upserted_catalog(staging.choose(winners))
+    catalog = store.upserted_catalog(staging.choose(verdicts.where("wins")))
     store.commit(staging, catalog, {logs.VERDICTS: verdicts, **(other_logs or {})})
 
 

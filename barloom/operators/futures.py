@@ -74,11 +74,11 @@ def unmeasured_rolls(bars: DataFrame, schedule: DataFrame) -> DataFrame:
     """
     contracts = _contract_bars(bars)
     measured = _closes_at_rolls(contracts.where("close > 0"), schedule)
-    legs = schedule.where("outgoing != contract").selectExpr(
-        "root", "valid_from", "explode(array(outgoing, contract)) AS contract"
+    traded = _legs(schedule).join(contracts.select("contract", "timeframe").distinct(), "contract")
+    roll = ["ticker", "day", "timeframe"]
+    return traded.select(roll).subtract(measured.select(roll)).toDF(
+        "root", "valid_from", "timeframe"
     )
-    traded = legs.join(contracts.select("contract", "timeframe").distinct(), "contract")
-    return traded.drop("contract").subtract(measured.select("ticker", "day", "timeframe"))
 
 
 def term_structure(bars: DataFrame) -> DataFrame:
@@ -145,28 +145,25 @@ def _stitch(contracts: DataFrame, schedule: DataFrame, adjustment: str) -> DataF
     return renamed.select(*BAR_COLUMNS, "contract")
 
 
+def _legs(schedule: DataFrame) -> DataFrame:
+    """Both contracts of every roll that changes the contract."""
+    return schedule.where("outgoing != contract").selectExpr(
+        "root AS ticker",
+        "valid_from AS day",
+        "stack(2, outgoing, true, contract, false) AS (contract, is_old)",
+    )
+
+
 def _closes_at_rolls(contracts: DataFrame, schedule: DataFrame) -> DataFrame:
     """Per roll and timeframe, the ``old`` and ``new`` close when both last traded before it."""
-    pair = ["outgoing", "incoming"]
-    rolls = schedule.where("outgoing != contract").selectExpr(
-        "root AS ticker", "valid_from AS day", "outgoing", "contract AS incoming"
-    )
-    legs = rolls.select(pair).distinct().withColumn("contract", F.explode(F.array(*pair)))
-    last_of_both = [F.max_by(name, "ts").alias(name) for name in ("old", "new")]
-    last_common_per_day = (
-        lookup_join(contracts, legs, ["contract"])
-        .groupBy(*pair, "timeframe", "ts")
+    return (
+        lookup_join(contracts, _legs(schedule), ["contract"], where=market_day() < F.col("day"))
+        .groupBy(*_CONTINUOUS_SERIES, "day", "ts")
         .agg(
-            F.expr("max(if(contract = outgoing, close, NULL)) AS old"),
-            F.expr("max(if(contract = incoming, close, NULL)) AS new"),
+            F.expr("max(if(is_old, close, NULL)) AS old"),
+            F.expr("max(if(is_old, NULL, close)) AS new"),
         )
         .where("old IS NOT NULL AND new IS NOT NULL")
-        .groupBy(*pair, "timeframe", market_day().alias("common_day"))
-        .agg(F.max("ts").alias("ts"), *last_of_both)
-    )
-    return (
-        last_common_per_day.join(rolls, pair)
-        .where("common_day < day")
         .groupBy(*_CONTINUOUS_SERIES, "day")
-        .agg(*last_of_both)
+        .agg(*(F.max_by(name, "ts").alias(name) for name in ("old", "new")))
     )

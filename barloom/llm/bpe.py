@@ -20,18 +20,18 @@ from barloom.llm.columns import whole_text
 from barloom.llm.vocabulary import NO_MERGE, Vocabulary
 
 ID_TYPE = np.dtype("<u4")
-# A partition larger than this is indexed in parts, which bounds a task's memory.
-INDEX_BYTES = 20 << 20
 _CHARACTERS_AT_ONCE = 1 << 18
 _NO_ID = -1
 
 
-def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_path: str, index_bytes: int = 6 << 20) -> DataFrame:
     """Replace ``text`` by its token ``ids``, as the tokenizers library gives them.
 
     No special tokens are added, but their strings in a text become their ids. Nothing is cut or
     padded, and a null or empty text has no ids. Every row is encoded on its own, so repeats stay.
     Other columns pass through, except one named ``ids``.
+
+    A partition with more than ``index_bytes`` of text is indexed in parts, to bound a task's memory.
     """
     vocabulary = Vocabulary(tokenizer_path)
 
@@ -39,7 +39,8 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         ids, offsets = token_ids(texts.to_pylist(), vocabulary)
         return [binary_array(ids, offsets * ID_TYPE.itemsize)]
 
-    return map_column(docs.withColumn("text", whole_text()), "text", compute, "ids binary", INDEX_BYTES)
+    texts = docs.withColumn("text", whole_text())
+    return map_column(texts, "text", compute, "ids binary", index_bytes)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.batches import binary_array, bounded, offsets_of
-from barloom.llm.bpe import ID_TYPE, INDEX_BYTES, token_ids
+from barloom.llm.bpe import ID_TYPE, token_ids
 from barloom.llm.columns import long_array, whole_text
 from barloom.llm.vocabulary import Vocabulary
 from barloom.plans.scratch import written
@@ -26,6 +26,8 @@ from barloom.plans.session import spread
 _MOST_RUNS = 1 << 16
 _SAMPLES_PER_RUN = 16
 _ROW_BYTES = 16
+# Text is tokenised in parts of this size, within which each distinct word is merged only once.
+_TOKENISE_BYTES = 20 << 20
 # A task plans a long run in stretches of so many tokens, at the cost of one part-filled sequence.
 _STRETCH_TOKENS = 1 << 22
 _SENTENCE_END = r"""([.!?]["')\]]* ?|\n)$"""
@@ -160,7 +162,7 @@ def _stretches(
 ) -> Iterator[tuple[int, list[int | None], list[np.ndarray]]]:
     """A run, and the ids and tokens of as many of its next documents as are planned together."""
     current, doc_ids, tokens, held = 0, [], [], 0
-    for batch in bounded(batches, INDEX_BYTES):
+    for batch in bounded(batches, _TOKENISE_BYTES):
         runs, names, texts = (column.to_pylist() for column in batch.columns)
         ids, offsets = token_ids(texts, vocabulary, end_id)
         for run, doc_id, own in zip(runs, names, np.split(ids, offsets[1:-1])):

@@ -15,12 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.batches import binary_array, bounded, offsets_of
+from barloom.llm.batches import binary_array, bounded, deal_in_turn, offsets_of
 from barloom.llm.bpe import ID_TYPE, token_ids
 from barloom.llm.columns import long_array, whole_text
 from barloom.llm.vocabulary import Vocabulary
 from barloom.plans.scratch import written
-from barloom.plans.session import spread
 
 # A larger corpus gets longer runs, so that their bounds never take more than 512 KiB.
 _MOST_RUNS = 1 << 16
@@ -73,7 +72,7 @@ def pack(
         F.col("doc_id").cast("long"),
         whole_text().alias("text"),
     )
-    ordered = spread(runs, "run").sortWithinPartitions("run", "doc_id", F.xxhash64("text"))
+    ordered = deal_in_turn(runs, "run").sortWithinPartitions("run", "doc_id", F.xxhash64("text"))
     return ordered.mapInArrow(partial(_pack_runs, Vocabulary(tokenizer_path), end_id, layout), _PIECES)
 
 
@@ -127,7 +126,7 @@ def _run_number(docs: DataFrame, run_bytes: int) -> Column:
         return F.when(first <= F.col("doc_id"), passed + step).otherwise(passed)
 
     steps = long_array(1 << bit for bit in reversed(range(len(firsts).bit_length())))
-    return F.aggregate(steps, F.lit(0).cast("long"), halve)
+    return F.aggregate(steps, F.lit(0).cast("long"), halve).cast("int")
 
 
 def _pack_runs(

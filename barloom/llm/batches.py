@@ -19,7 +19,7 @@ def map_column(
     schema: str,
     batch_bytes: int = 4 << 20,
 ) -> DataFrame:
-    """Replace a string or binary column by the columns in ``schema``, which ``compute`` makes of it.
+    """Replace a string or binary column by those in ``schema``, which ``compute`` makes of it.
 
     Other columns pass through, unless a new one has their name. There is no shuffle.
     """
@@ -41,7 +41,8 @@ def map_column(
 def deal_in_turn(table: DataFrame, number: str) -> DataFrame:
     """Shuffle by an int column that numbers groups of equal size, giving each task as many.
 
-    Hashing so few groups would leave some tasks with none, and others with several times their share.
+    Hashing so few groups would leave some tasks with none, and others with several times their
+    share.
     """
     spark = table.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -26,7 +26,8 @@ def remove_boilerplate(
     """Take out of every ``text`` the lines that ``min_sites`` or more distinct sites carry.
 
     Lines end at ``\\n`` and are compared without their outer blanks. Blank lines stay. Every row is
-    returned with all its columns, and the number of lines it lost is put in the column ``count_as``.
+    returned with all its columns, and the number of lines it lost is put in the column
+    ``count_as``.
 
     A null text stays null, and a text that is all boilerplate becomes empty. A null site counts as
     no site, but its documents are cleaned too. Repeated rows stay and add no site.

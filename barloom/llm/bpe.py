@@ -31,7 +31,8 @@ def encode(docs: DataFrame, tokenizer_path: str, index_bytes: int = 6 << 20) ->
     padded, and a null or empty text has no ids. Every row is encoded on its own, so repeats stay.
     Other columns pass through, except one named ``ids``.
 
-    A partition with more than ``index_bytes`` of text is indexed in parts, to bound a task's memory.
+    A partition with more than ``index_bytes`` of text is indexed in parts, to bound a task's
+    memory.
     """
     vocabulary = Vocabulary(tokenizer_path)
 
@@ -110,7 +111,8 @@ def merge_pairs(symbols: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
         at = _leftmost(at[rank_at[at] == rank], following)
         if len(at):
             gone = following[at]
-            symbols[at], symbols[gone], rank_at[gone] = vocabulary.merged_ids[rank], _NO_ID, NO_MERGE
+            symbols[at] = vocabulary.merged_ids[rank]
+            symbols[gone], rank_at[gone] = _NO_ID, NO_MERGE
             following[at] = after = following[gone]
             preceding[after] = at
             before = preceding[at]

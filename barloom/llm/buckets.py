@@ -24,7 +24,7 @@ def bucket_sizes(entries: DataFrame, more_than: int) -> DataFrame:
 
 
 def into_cells(entries: DataFrame, tile: Column, partners: Column) -> DataFrame:
-    """Copy each entry of a ``bucket`` to the cells of its ``tile`` with the first ``partners`` tiles.
+    """Copy each entry to the cells of its ``tile`` and its bucket's first ``partners`` tiles.
 
     Each cell comes together in one task. ``side`` is -1 or 1 for its two tiles, or 0 if it has one.
     """

@@ -42,7 +42,9 @@ def unite(least: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
 
 def _roots(links: DataFrame, links_per_task: int) -> DataFrame:
     """The ``root`` of every linked ``node``."""
-    ranked = links.select("a", "b", F.xxhash64("a").alias("rank_a"), F.xxhash64("b").alias("rank_b"))
+    ranked = links.select(
+        "a", "b", F.xxhash64("a").alias("rank_a"), F.xxhash64("b").alias("rank_b")
+    )
     stars = ranked.mapInArrow(partial(_contract, links_per_task), "node long, root long")
     # A node has at most one survivor for each contraction, however many links it had there.
     level = written(

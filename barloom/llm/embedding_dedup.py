@@ -187,7 +187,7 @@ def _nearest_axes(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def _by_dimension(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """The rows of each vector length, with their vectors as doubles that square without overflow."""
+    """The rows of each vector length, with their vectors scaled to square without overflow."""
     lengths = batch["embedding"].value_lengths().to_numpy()
     for length in np.unique(lengths):
         rows = batch.filter(lengths == length)
@@ -220,7 +220,8 @@ def _verify(
                 least = np.arange(rows.stop - rows.start)
                 unite(least, a, b)
                 reaches[rows] = nodes[rows][least]
-            yield pa.record_batch({"node": nodes, "reaches": reaches, "links": links}).filter(links > 0)
+            found = pa.record_batch({"node": nodes, "reaches": reaches, "links": links})
+            yield found.filter(links > 0)
 
 
 def _links_by_cell(

@@ -32,7 +32,8 @@ _STRETCH_TOKENS = 1 << 22
 _SENTENCE_END = r"""([.!?]["')\]]* ?|\n)$"""
 
 _PIECES = (
-    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+    "doc_id long, start long, length long, doc_tokens long, "
+    "sequence_id long, offset long, ids binary"
 )
 
 
@@ -73,14 +74,17 @@ def pack(
         whole_text().alias("text"),
     )
     ordered = deal_in_turn(runs, "run").sortWithinPartitions("run", "doc_id", F.xxhash64("text"))
-    return ordered.mapInArrow(partial(_pack_runs, Vocabulary(tokenizer_path), end_id, layout), _PIECES)
+    return ordered.mapInArrow(
+        partial(_pack_runs, Vocabulary(tokenizer_path), end_id, layout), _PIECES
+    )
 
 
 def sequences(pieces: DataFrame, length: int = 2048, padding_id: int = 0) -> DataFrame:
-    """Join the pieces of `pack` into ``sequence_id``, ``n_tokens`` and ``ids`` padded to a length."""
+    """Join the pieces of `pack` into ``sequence_id``, ``n_tokens`` and padded ``ids``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
     joined = F.aggregate(parts, F.lit(b""), lambda head, part: F.concat(head, part))
-    padded = F.rpad(joined, length * ID_TYPE.itemsize, F.lit(np.array(padding_id, ID_TYPE).tobytes()))
+    padding = F.lit(np.array(padding_id, ID_TYPE).tobytes())
+    padded = F.rpad(joined, length * ID_TYPE.itemsize, padding)
     return pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), padded.alias("ids"))
 
 
@@ -137,7 +141,8 @@ def _pack_runs(
     for run, doc_ids, tokens in _stretches(vocabulary, end_id, batches):
         ids, doc_bounds = np.concatenate(tokens), offsets_of([len(each) for each in tokens])
         sentence_ends = np.flatnonzero(closes.take(ids, mode="clip")) + 1
-        cuts = np.array(cheapest_cuts(*_candidates(doc_bounds, sentence_ends, layout), layout.length))
+        places, penalties = _candidates(doc_bounds, sentence_ends, layout)
+        cuts = np.array(cheapest_cuts(places, penalties, layout.length))
         bounds = np.union1d(cuts, doc_bounds)
         starts = bounds[:-1]
         doc, sequence = (each.searchsorted(starts, "right") - 1 for each in (doc_bounds, cuts))

@@ -48,7 +48,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's SimHash of four-word shingles, and its class at up to four differing bits."""
+    """Every document's SimHash of four-word shingles, and its class within four bits."""
     classes = near_duplicate_classes(_texts(spark, data_dir), shingle_words=4, max_distance=4)
     return classes.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 

@@ -86,7 +86,8 @@ def redact_secrets(
     rest = F.struct("*").withField("text", F.lit(""))
     rows = docs.select(rest.alias("row"), F.make_valid_utf8("text").alias("text"))
     cleaned = map_column(rows, "text", compute, "text string")
-    return cleaned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    row = F.col("row").withField("text", F.col("text"))
+    return cleaned.select(row.alias("row")).select("row.*")
 
 
 def find_secrets(text: str, unwrap_bytes: int = _UNWRAP_BYTES) -> list[Secret]:

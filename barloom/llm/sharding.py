@@ -26,9 +26,9 @@ def assign_shards(
 ) -> DataFrame:
     """Add every row's ``shard`` and its ``slot`` there, replacing any columns of those names.
 
-    Slots count from 0 without gaps, and shards differ by at most one row. The result depends on
-    the rows and the ``seed``, not on how they are partitioned. Rows are numbered by ``order``,
-    nulls first, and ties by a hash of the other columns. Repeated rows each get a slot of their own.
+    Slots count from 0 without gaps, and shards differ by at most one row. The result depends on the
+    rows and the ``seed``, not on how they are partitioned. Rows are numbered by ``order``, nulls
+    first, and ties by a hash of the other columns. Repeated rows each get a slot of their own.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -87,9 +87,8 @@ def _numbered(table: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
     keys = [*map(named, order), F.xxhash64(*map(named, hashable)), F.spark_partition_id()]
     names = [f"key_{position}" for position in range(len(keys))]
     ranges = table.select(F.struct("*"), *keys).toDF("row", *names).repartitionByRange(*names)
-    counted = written(
-        ranges.sortWithinPartitions(*names).select("row", F.monotonically_increasing_id().alias("id"))
-    )
+    in_order = ranges.sortWithinPartitions(*names)
+    counted = written(in_order.select("row", F.monotonically_increasing_id().alias("id")))
     part, within = F.shiftright("id", _COUNTER_BITS).cast("int"), F.col("id") % (1 << _COUNTER_BITS)
     sizes = dict(counted.groupBy(part).count().collect())
     before = [0, *accumulate(sizes.get(each, 0) for each in range(max(sizes, default=0) + 1))]

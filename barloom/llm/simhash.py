@@ -35,7 +35,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        return [pa.array([_simhash(text, shingle_words) for text in utf8_values(texts)], pa.int64())]
+        hashes = [_simhash(text, shingle_words) for text in utf8_values(texts)]
+        return [pa.array(hashes, pa.int64())]
 
     return map_column(docs.withColumn("text", whole_text()), "text", compute, "fingerprint long")
 
@@ -110,7 +111,9 @@ def _links(nodes: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
     return cells.mapInArrow(partial(_spanning_links, max_distance), "a long, b long")
 
 
-def _spanning_links(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _spanning_links(
+    max_distance: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Verify the candidates, and return just enough links to connect all close pairs."""
     for cells in whole_cells(batches):
         bits = cells["node"].to_numpy().view(np.uint64)

@@ -54,12 +54,15 @@ def remove_repeated_windows(
 
     A null text is an empty one. Rows with the same id take nothing from each other, a null id is
     greater than any other, and further columns are ignored. ``block_bytes`` and ``sketch_bits``,
-    the width of a slice's sketch, change the cost but never the result.
+    the width of a slice's sketch, change the cost but never the result. Messages are compact
+    while a block has far more words than there are blocks, so beyond a few hundred gigabytes raise
+    both as far as memory allows: a task needs about 25 times a block's bytes.
     """
     if window_words < 1:
         raise ValueError("a window needs a word")
     [(size,)] = docs.agg(F.sum(F.nvl(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).collect()
-    count = max((size or 0) // block_bytes + 1, 4 * docs.sparkSession.sparkContext.defaultParallelism)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    count = max((size or 0) // block_bytes + 1, 4 * cores)
     windows = partial(_Windows, window_words, count)
     numbered = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), count).cast("int").alias("block"),
@@ -144,7 +147,7 @@ class _Windows:
         return windows[order], *groups
 
     def _messages(self, places: np.ndarray, **columns: np.ndarray) -> pa.Table:
-        """One row for each slice that the ascending ``places`` reach, with its part of each array."""
+        """A row for each slice of the ascending ``places``, with its part of each array."""
         slices, sizes = np.unique(places >> _ADDRESS_BITS, return_counts=True)
         lists = {k: pa.ListArray.from_arrays(offsets_of(sizes), v) for k, v in columns.items()}
         block = np.full(len(slices), self.block["block"][0].as_py(), np.int32)
@@ -161,7 +164,7 @@ def _weighted_sums(hashes: np.ndarray, size: int) -> np.ndarray:
 
 
 def _groups(high: np.ndarray, low: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The order of some fingerprints, their group in it, and each group's start and least holder."""
+    """Fingerprints' order, their groups in it, and each group's start and least holder."""
     order = np.lexsort([low, high])
     starts = run_starts(high[order], low[order])
     firsts = np.flatnonzero(starts)
@@ -169,7 +172,7 @@ def _groups(high: np.ndarray, low: np.ndarray, holders: np.ndarray) -> tuple[np.
 
 
 def _estimate(sketches: pa.Table, sketch_bits: int) -> pa.Table:
-    """Merge the blocks' sketches of one slice, and mark the entries whose counters all reach two."""
+    """Merge the blocks' sketches of one slice, and mark entries whose counters all reach two."""
     entries = _flat(sketches["entries"]).view(np.uint32)
     addresses, counts = (entries >> 1).astype(np.uint64), (entries & 1) + 1
     repeated = np.ones(len(entries), bool)

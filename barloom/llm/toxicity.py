@@ -64,7 +64,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
         for row, text in enumerate(texts.to_pylist()):
             clauses, tokens = reader.read(text)
             explained.append([(start, end, fired @ weights) for start, end, fired in clauses])
-            evidence[row] = sum(fired for *_, fired in clauses) / sqrt(1 + tokens / _TOKENS_PER_UNIT)
+            units = 1 + tokens / _TOKENS_PER_UNIT
+            evidence[row] = sum(fired for *_, fired in clauses) / sqrt(units)
         return [
             pa.array(_logistic(model.bias + evidence @ weights)),
             pa.array(explained, _CLAUSES),
@@ -129,7 +130,7 @@ class _Reader:
         self._entry = entry
 
     def read(self, text: str) -> tuple[list[tuple[int, int, np.ndarray]], int]:
-        """The span of each matched clause with how much of each pattern fired, and the tokens read."""
+        """Each matched clause's span and fired patterns, and the number of tokens read."""
         entries = list(map(self._entry, _TOKEN.findall(text)))
         abusive = any(symbol in (INSULT, THREAT) for symbol, _ in set(entries))
         return (list(self._clauses(text, entries)) if abusive else []), len(entries)
@@ -140,7 +141,8 @@ class _Reader:
         symbols, confidences = zip(*entries)
         spans = [token.span() for token in _TOKEN.finditer(text)]
         ends = [-1, *(at for at, symbol in enumerate(symbols) if symbol == END), len(symbols)]
-        for clause, firings in groupby(self._grammar.run(symbols), lambda f: bisect_left(ends, f[0])):
+        path = self._grammar.run(symbols)
+        for clause, firings in groupby(path, lambda firing: bisect_left(ends, firing[0])):
             fired = dict.fromkeys(PATTERN_WEIGHTS, 0.0)
             for at, pattern in firings:
                 fired[pattern] += confidences[at]
@@ -201,8 +203,10 @@ def _logistic(log_odds: np.ndarray | float) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-def _most_probable_weights(features: np.ndarray, toxic: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Logistic regression with a Gaussian prior, by Newton steps that are halved until they help."""
+def _most_probable_weights(
+    features: np.ndarray, toxic: np.ndarray, prior: np.ndarray
+) -> np.ndarray:
+    """Logistic regression with a Gaussian prior, by Newton steps halved until they help."""
 
     def loss(weights: np.ndarray) -> float:
         misfit = np.logaddexp(0, np.where(toxic, -1, 1) * (features @ weights)).sum()

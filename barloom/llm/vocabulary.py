@@ -116,7 +116,7 @@ class Vocabulary:
         return pieces, np.diff(cuts.searchsorted(bounds))
 
     def _spellings(self, ids: dict[str, int], alphabet: list[str]) -> pa.Array:
-        """The bytes of every id, with a space for a word's end; ``size`` and unused ids have none."""
+        """The bytes of every id up to ``size``, with a space for a word's end."""
         to_byte = {ord(letter): byte for byte, letter in enumerate(alphabet)}
         spellings = [b""] * (self.size + 1)
         for token, number in ids.items():

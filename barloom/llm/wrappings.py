@@ -63,7 +63,8 @@ def from_base64(data: bytes, limit: int) -> Layers:
         if run.isalpha() and (run.islower() or run.istitle() or run.isupper()):
             continue
         if b"\n" in run:
-            yield _rewritten(data, begin, end, _LINE_BREAK.finditer(data, begin, end), lambda _: b"")
+            breaks = _LINE_BREAK.finditer(data, begin, end)
+            yield _rewritten(data, begin, end, breaks, lambda _: b"")
             continue
         for shift in range(4):
             digits = run[shift:].rstrip(b"=").translate(_URL_SAFE)

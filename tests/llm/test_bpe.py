@@ -19,7 +19,17 @@ from tests.llm.helpers import documents, prose, sample_texts, tuples
 BYTES, WORD_ENDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 FRAGMENTS = [
     *"aaeSsdtm19 \n\t'.!-",
-    *["  ", "'re", "'LL", "'ve", "the", "====", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"],
+    *[
+        "  ",
+        "'re",
+        "'LL",
+        "'ve",
+        "the",
+        "====",
+        "<|endoftext|>",
+        "<|startoftext|>",
+        "<|ENDOFTEXT|>",
+    ],
     *[" ", " ", "\x1c", "\x85", "é", "İ", "ΟΣ", "ẞ", "½", "٣", "語", "😀", "\x00"],
 ]
 
@@ -61,7 +71,9 @@ def test_the_job_gives_the_digests_of_the_library(spark, data_dir):
 
 
 def test_odd_rows_make_the_round_trip(spark):
-    rows = [(1, None), (2, ""), (None, "a<|endoftext|> b"), (3, "é😀"), (3, "é😀"), (4, prose(1, 10**5))]
+    rows = [
+        (1, None), (2, ""), (None, "a<|endoftext|> b"), (3, "é😀"), (3, "é😀"), (4, prose(1, 10**5))
+    ]
     docs = documents(spark, rows).withColumns({"ids": F.lit(5), "_0": F.lit(6), "a.b": F.lit(7)})
     path = tokenizer_file(BYTES)
     back = decode(encode(docs, path), path).select("doc_id", "text", "_0", "`a.b`")
@@ -71,10 +83,16 @@ def test_odd_rows_make_the_round_trip(spark):
 
 def test_broken_characters_and_unknown_ids_decode_as_in_the_library(spark):
     _, library = both(BYTES)
-    lists = [library.encode("😀語").ids[1:], [10**6, 64], *np.random.default_rng(0).integers(0, 300, (50, 9))]
+    lists = [
+        library.encode("😀語").ids[1:],
+        [10**6, 64],
+        *np.random.default_rng(0).integers(0, 300, (50, 9)),
+    ]
     rows = [{"n": n, "ids": np.array(ids, "<u4").tobytes()} for n, ids in enumerate(lists)]
     table = small_table(spark, "n int, ids binary", [*rows, {"n": -1}])
-    expected = {n: library.decode(list(ids), skip_special_tokens=False) for n, ids in enumerate(lists)}
+    expected = {
+        n: library.decode(list(ids), skip_special_tokens=False) for n, ids in enumerate(lists)
+    }
     assert dict(decode(table, tokenizer_file(BYTES)).collect()) == expected | {-1: ""}
 
 

@@ -20,7 +20,9 @@ def path():
 
 
 def library_ids(path, texts):
-    encoded = Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    encoded = Tokenizer.from_file(path).encode_batch(
+        [t or "" for t in texts], add_special_tokens=False
+    )
     return [[*each.ids, 1] for each in encoded]
 
 
@@ -71,7 +73,9 @@ def test_cuts_prefer_documents_then_sentences(spark, path):
 
 
 def test_odd_rows_in_many_runs_pack_the_same_however_they_are_partitioned(spark, path):
-    rows = [(None, "first"), (1, None), (2, ""), (3, "twice"), (3, "twice"), (4, "on and " * 30_000)]
+    rows = [
+        (None, "first"), (1, None), (2, ""), (3, "twice"), (3, "twice"), (4, "on and " * 30_000)
+    ]
     rows += [(n, prose(n, n % 50)) for n in range(5, 400)]
     docs = documents(spark, rows).withColumns({"run": F.lit("x"), "ids": F.lit(0)})
     pieces, again = (

@@ -13,9 +13,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     rows = [(n, f"{text}\nAll rights reserved.", f"site{n}") for n, text in own.items()]
     # The password is made up.
     leaky = f"{prose(20, 40)} password=made.up.value"
-    rows += [(20, leaky, None), (20, leaky, None), (21, own[3].title(), "a"), (None, prose(22, 30), "a")]
+    rows += [
+        (20, leaky, None), (20, leaky, None), (21, own[3].title(), "a"), (None, prose(22, 30), "a")
+    ]
     rows += [(30, None, "a"), (31, "", "a"), (32, "too short", "a"), (33, "buy now " * 50_000, "a")]
-    docs = documents(spark, rows).withColumns({"row": F.lit(1), "key": F.lit(2), "quality": F.lit(3)})
+    docs = documents(spark, rows).withColumns(
+        {"row": F.lit(1), "key": F.lit(2), "quality": F.lit(3)}
+    )
 
     *cleaning, (_, packing) = corpus_pipeline.STAGES
     columns, counts = docs.dtypes, []

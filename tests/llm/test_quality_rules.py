@@ -65,7 +65,9 @@ def test_each_rule_catches_its_own_fault(spark):
         "ellipsis_line_ratio": "\n".join(f"{line}... " for line in lines),
     }
     judged = assess(documents(spark, enumerate(cases.values()))).orderBy("doc_id").collect()
-    assert [row.quality.failed_rules for row in judged] == [[each] if each else [] for each in cases]
+    assert [row.quality.failed_rules for row in judged] == [
+        [each] if each else [] for each in cases
+    ]
 
 
 def test_a_value_on_the_bound_passes_and_columns_stay_as_they_were(spark):

@@ -21,11 +21,18 @@ from barloom.llm.secret_scan import find_secrets, redact_secrets, scan_secrets
 from tests.llm.helpers import documents, prose, sample_texts, tuples
 
 PATTERNS = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", 2, 6),
+    (
+        "assign",
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""",
+        2,
+        6,
+    ),
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]+", 0, 24),
 ]
-FRAGMENTS = [*"=:\"' é😀%\\", "Token", "API_KEY", "ſecret", "AKIA", "ABCD1234", "0a1b2c3d4e5f", "x", "%3D"]
+FRAGMENTS = [
+    *"=:\"' é😀%\\", "Token", "API_KEY", "ſecret", "AKIA", "ABCD1234", "0a1b2c3d4e5f", "x", "%3D"
+]
 
 WRAPPERS = {
     "url": lambda data: quote_plus(data).encode(),
@@ -119,7 +126,11 @@ def test_the_job_reports_the_plain_spans_and_no_others(spark, data_dir):
 def test_redaction_merges_overlaps_and_leaves_all_else(spark):
     long = prose(1, 100_000)
     cases = [
-        (1, f'é token="{"ab12" * 8}" and passwd%3Dmade.up', 'é token="[SECRET]" and passwd%3D[SECRET]'),
+        (
+            1,
+            f'é token="{"ab12" * 8}" and passwd%3Dmade.up',
+            'é token="[SECRET]" and passwd%3D[SECRET]',
+        ),
         *[(None, None, None)] * 2,
         (2, "", ""),
         (3, f"{long} AKIA{'X' * 16}", f"{long} [SECRET]"),

@@ -24,7 +24,9 @@ def test_the_job_fills_even_gapless_shards_in_no_relation_to_the_ids(spark, data
         (doc_id, len(text.encode()) + 8, zlib.crc32(text.encode()), "rows", None)
         for doc_id, text in texts.items()
     }
-    assert sorted((row.slot, row.shard) for row in rows) == [divmod(p, 24) for p in range(len(texts))]
+    assert sorted((row.slot, row.shard) for row in rows) == [
+        divmod(p, 24) for p in range(len(texts))
+    ]
     assert abs(np.corrcoef([(row.doc_id, row.slot) for row in rows], rowvar=False)[0, 1]) < 0.15
 
 
@@ -35,7 +37,9 @@ def test_only_the_rows_and_the_seed_decide(spark):
     )
 
     def placed(table, seed):
-        return tuples(assign_shards(table, 7, seed).select("doc_id", F.md5("text"), "shard", "slot"))
+        return tuples(
+            assign_shards(table, 7, seed).select("doc_id", F.md5("text"), "shard", "slot")
+        )
 
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         in_many_ranges = placed(docs.repartition(5), seed=0)

@@ -27,17 +27,23 @@ def plain_classes(texts):
 
 
 def test_the_job_matches_brute_force(spark, data_dir):
-    expected = [(n, f"{bits:016x}", least) for n, bits, least in plain_classes(sample_texts(data_dir))]
+    expected = [
+        (n, f"{bits:016x}", least) for n, bits, least in plain_classes(sample_texts(data_dir))
+    ]
     assert tuples(simhash_classes(spark, data_dir)) == tuples(expected)
 
 
 def test_a_crowd_of_near_copies_loses_no_link_to_tiling(spark):
     base = words(prose(1, 150))
-    crowd = [" ".join([*base[:at], f"w{n}", *base[at + 1 :]]) for n, at in enumerate([*range(150)] * 2)]
+    crowd = [
+        " ".join([*base[:at], f"w{n}", *base[at + 1 :]]) for n, at in enumerate([*range(150)] * 2)
+    ]
     odd = [None, "", " \n", "One", "oNE", "É two", "é two", "a b c d e", prose(2, 150_000)]
     texts = dict(enumerate(crowd + odd))
     found = near_duplicate_classes(documents(spark, texts.items()), tile_rows=8).collect()
-    assert tuples([(n, bits % 2**64, least) for n, bits, least in found]) == tuples(plain_classes(texts))
+    assert tuples(
+        [(n, bits % 2**64, least) for n, bits, least in found]
+    ) == tuples(plain_classes(texts))
     assert 1 < len({row.component_id for row in found if row.doc_id < 300}) < 200
 
 

@@ -14,7 +14,9 @@ from tests.llm.helpers import documents, prose
 
 
 def labels(spark, rows):
-    return small_table(spark, "doc_id long, toxic int", [{"doc_id": n, "toxic": t} for n, t in rows])
+    return small_table(
+        spark, "doc_id long, toxic int", [{"doc_id": n, "toxic": t} for n, t in rows]
+    )
 
 
 @pytest.mark.parametrize(
@@ -42,7 +44,9 @@ def test_the_composed_grammar_reads_clauses(tokens, patterns):
 
 def test_without_labels_clauses_decide_and_odd_rows_get_a_score(spark):
     toxic = ["Fine. You're an IDIOT! Bye", "I will kill you", "you idiot. " * 20_000]
-    clean = ["You aren't an idiot", "He wrote that you are scum", "Kill the process", "", None, None]
+    clean = [
+        "You aren't an idiot", "He wrote that you are scum", "Kill the process", "", None, None
+    ]
     rows = [(None if text is None else n, text) for n, text in enumerate(toxic + clean)]
     docs = documents(spark, rows).withColumn("score", F.lit("old"))
     scored = score_toxicity(docs).orderBy(F.asc_nulls_last("doc_id")).collect()
@@ -54,18 +58,27 @@ def test_without_labels_clauses_decide_and_odd_rows_get_a_score(spark):
 
 def test_insults_and_their_stems_are_learnt_but_not_the_words_of_copies(spark):
     endings = ["ax", "el", "in", "or"]
-    toxic = [f"{prose(n, 20)} zorgl{endings[n % 4]} {prose(-n, 9)} zorgl{endings[n % 3]}" for n in range(30)]
-    texts = toxic + [toxic[0].replace("the", "quuxly", 1)] * 30 + [prose(n, 30) for n in range(99, 400)]
+    toxic = [
+        f"{prose(n, 20)} zorgl{endings[n % 4]} {prose(-n, 9)} zorgl{endings[n % 3]}"
+        for n in range(30)
+    ]
+    texts = toxic + [toxic[0].replace("the", "quuxly", 1)] * 30 + [
+        prose(n, 30) for n in range(99, 400)
+    ]
     known = [(n, int(n < 60)) for n in range(len(texts))] + [(0, 0), (None, 1), (70, None)]
     model = fit(documents(spark, enumerate(texts)), labels(spark, known))
     assert model.insults["zorgl*"] > 0.9 and all(term.startswith("zorg") for term in model.insults)
     unseen = documents(spark, [(0, "a zorglum and zorglish text"), (1, "a quuxly quuxly text")])
-    assert [r.score >= 0.5 for r in score_toxicity(unseen, model).sort("doc_id").collect()] == [True, False]
+    assert [
+        r.score >= 0.5 for r in score_toxicity(unseen, model).sort("doc_id").collect()
+    ] == [True, False]
 
 
 def test_labels_of_one_class_teach_nothing(spark):
     docs = documents(spark, [(1, "words"), (2, None)])
-    assert fit(docs, labels(spark, [(1, 0), (2, 1)])) == fit(docs, labels(spark, [])) == ToxicityModel()
+    assert fit(
+        docs, labels(spark, [(1, 0), (2, 1)])
+    ) == fit(docs, labels(spark, [])) == ToxicityModel()
 
 
 def test_held_out_documents_are_told_apart(spark, large_data_dir):
@@ -75,6 +88,8 @@ def test_held_out_documents_are_told_apart(spark, large_data_dir):
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.5)
     known = read_corpus(spark, large_data_dir, "labels").collect()
-    pairs = [(row.toxic, scores[row.doc_id].predicted) for row in known if scores[row.doc_id].held_out]
+    pairs = [
+        (row.toxic, scores[row.doc_id].predicted) for row in known if scores[row.doc_id].held_out
+    ]
     hits = pairs.count((1, 1))
     assert hits >= 0.9 * (hits + pairs.count((1, 0))) and hits >= 0.9 * (hits + pairs.count((0, 1)))

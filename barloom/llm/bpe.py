@@ -8,11 +8,14 @@ Ids are stored as little-endian unsigned 32-bit integers in a binary column, as
 """
 
 import re
+from collections.abc import Iterator
 from heapq import heappop, heappush
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from barloom.llm.batches import binary_array, binary_parts, even_slices, map_column, offsets_of
@@ -24,6 +27,17 @@ _CHARACTERS_AT_ONCE = 1 << 18
 _NO_ID = -1
 
 
+class _Segments(NamedTuple):
+    """The stretches of ordinary text between special tokens.
+
+    Each has so many pieces and may be closed by an id. ``text_ends`` numbers each text's last one.
+    """
+
+    piece_counts: np.ndarray
+    closers: np.ndarray
+    text_ends: list[int]
+
+
 def encode(docs: DataFrame, tokenizer_path: str, index_bytes: int = 6 << 20) -> DataFrame:
     """Replace ``text`` by its token ``ids``, as the tokenizers library gives them.
 
@@ -37,8 +51,7 @@ def encode(docs: DataFrame, tokenizer_path: str, index_bytes: int = 6 << 20) ->
     vocabulary = Vocabulary(tokenizer_path)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        ids, offsets = token_ids(texts.to_pylist(), vocabulary)
-        return [binary_array(ids, offsets * ID_TYPE.itemsize)]
+        return [pa.array([ids.tobytes() for ids in token_ids(texts, vocabulary)], pa.binary())]
 
     texts = docs.withColumn("text", whole_text())
     return map_column(texts, "text", compute, "ids binary", index_bytes)
@@ -65,27 +78,30 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def token_ids(
-    texts: list[str], vocabulary: Vocabulary, end_id: int = _NO_ID
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of some texts end to end, each followed by any ``end_id``, and the texts' offsets."""
-    specials = sorted(vocabulary.special_ids, key=len, reverse=True)
-    special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
-    segments, closers, text_bounds = [], [], [0]
-    for text in texts:
-        parts = special.split(text)
-        segments += parts[::2]
-        closers += [*map(vocabulary.special_ids.get, parts[1::2]), end_id]
-        text_bounds.append(len(segments))
+    texts: pa.Array, vocabulary: Vocabulary, end_id: int = _NO_ID
+) -> Iterator[np.ndarray]:
+    """The ids of each text, followed by any ``end_id``.
+
+    Only the merging needs all the texts at once, and only their distinct pieces. Texts are cut into
+    pieces, and their ids put together, a small slice at a time.
+    """
+    slices = even_slices(pc.binary_length(texts).to_numpy(), _CHARACTERS_AT_ONCE)
+    pieces, layouts = zip(*(_cut(texts[a:b].to_pylist(), vocabulary, end_id) for a, b in slices))
+    piece_bounds = offsets_of([len(each) for each in pieces])
+    pieces = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
+    # Arrow would keep what it has freed, where NumPy cannot use it.
+    pa.default_memory_pool().release_unused()
+    piece_ids = _piece_ids(pieces.dictionary, vocabulary)
 
-    ids, offsets = _ordinary_ids(segments, vocabulary)
-    closed = np.not_equal(closers, _NO_ID)
-    ids = np.insert(ids, offsets[1:][closed], np.compress(closed, closers))
-    return ids, (offsets + offsets_of(closed))[text_bounds]
+    for (start, stop), (counts, closers, text_ends) in zip(pairwise(piece_bounds), layouts):
+        data, offsets = binary_parts(piece_ids.take(pieces.indices[start:stop]))
+        ends, closed = offsets[np.cumsum(counts)] // ID_TYPE.itemsize, closers != _NO_ID
+        ids = np.insert(data.view(ID_TYPE), ends[closed], closers[closed])
+        yield from np.split(ids, (ends + np.cumsum(closed))[text_ends[:-1]])
 
 
 def merge_pairs(symbols: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-    """Apply all merges to ids that start and end with the separator ``vocabulary.size``."""
-    symbols = symbols.copy()
+    """Merge ids that start and end with the separator ``vocabulary.size``, overwriting them."""
     following = np.arange(1, len(symbols) + 1, dtype=np.int32)
     preceding = following - 2
     rank_at = np.full(len(symbols), NO_MERGE, np.int32)
@@ -130,12 +146,17 @@ def _leftmost(at: np.ndarray, following: np.ndarray) -> np.ndarray:
     return at[(place - chain_start) % 2 == 0]
 
 
-def _ordinary_ids(texts: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    slices = even_slices([len(text) for text in texts], _CHARACTERS_AT_ONCE)
-    pieces, counts = zip(*(vocabulary.pieces(texts[start:stop]) for start, stop in slices))
-    pieces = pa.concat_arrays(pieces).dictionary_encode()
-    data, offsets = binary_parts(_piece_ids(pieces.dictionary, vocabulary).take(pieces.indices))
-    return data.view(ID_TYPE), offsets[offsets_of(np.concatenate(counts))] // ID_TYPE.itemsize
+def _cut(texts: list[str], vocabulary: Vocabulary, end_id: int) -> tuple[pa.Array, _Segments]:
+    specials = sorted(vocabulary.special_ids, key=len, reverse=True)
+    special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
+    segments, closers, text_ends = [], [], []
+    for text in texts:
+        parts = special.split(text)
+        segments += parts[::2]
+        closers += [*map(vocabulary.special_ids.get, parts[1::2]), end_id]
+        text_ends.append(len(segments) - 1)
+    pieces, counts = vocabulary.pieces(segments)
+    return pieces, _Segments(counts, np.array(closers), text_ends)
 
 
 def _piece_ids(pieces: pa.Array, vocabulary: Vocabulary) -> pa.Array:

@@ -167,9 +167,8 @@ def _stretches(
     """A run, and the ids and tokens of as many of its next documents as are planned together."""
     current, doc_ids, tokens, held = 0, [], [], 0
     for batch in bounded(batches, _TOKENISE_BYTES):
-        runs, names, texts = (column.to_pylist() for column in batch.columns)
-        ids, offsets = token_ids(texts, vocabulary, end_id)
-        for run, doc_id, own in zip(runs, names, np.split(ids, offsets[1:-1])):
+        runs, names = batch["run"].to_pylist(), batch["doc_id"].to_pylist()
+        for own, run, doc_id in zip(token_ids(batch["text"], vocabulary, end_id), runs, names):
             if held and (run != current or held >= _STRETCH_TOKENS):
                 yield current, doc_ids, tokens
                 doc_ids, tokens, held = [], [], 0

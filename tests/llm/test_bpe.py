@@ -4,6 +4,7 @@ from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -41,9 +42,8 @@ def both(name):
 
 def assert_same_ids(name, texts):
     vocabulary, library = both(name)
-    ids, offsets = token_ids(texts, vocabulary)
     expected = [each.ids for each in library.encode_batch(texts, add_special_tokens=False)]
-    assert [each.tolist() for each in np.split(ids, offsets[1:-1])] == expected
+    assert [each.tolist() for each in token_ids(pa.array(texts), vocabulary)] == expected
 
 
 @pytest.mark.parametrize("name", [BYTES, WORD_ENDS])

@@ -66,7 +66,9 @@ def drop_near_duplicates(
     firsts = _classes(keyed, shingle_words, max_distance, tile_rows).groupBy("root").agg(
         F.min(F.struct(F.isnull("doc_id"), "key"))["key"].alias("key")
     )
-    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+    # With keys of the very same type, the join and the window share one shuffle of the texts.
+    key = document_key().cast(firsts.schema["key"].dataType)
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     kept = rows.join(firsts, "key", "left_semi").withColumn("copy", copy).where("copy = 1")
     return kept.select("row.*")

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from barloom.llm.queries import simhash_classes
 from barloom.llm.simhash import block_masks, drop_near_duplicates, near_duplicate_classes
-from tests.llm.helpers import documents, least_reachable, prose, sample_texts, tuples, words
+from barloom.plans.session import session_settings
+from tests.llm.helpers import (
+    documents,
+    least_reachable,
+    plan_of,
+    prose,
+    sample_texts,
+    tuples,
+    words,
+)
 
 
 def plain_simhash(text):
@@ -60,6 +69,8 @@ def test_one_row_of_each_class_stays(spark):
     docs = documents(spark, rows).withColumns({"key": F.lit(1), "fingerprint": F.lit("mine")})
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Exchange" not in plan_of(kept).split("LeftSemi")[0]
     expected = [(2, a), (2, b), (None, c), (None, d), (7, None)]
     assert tuples(kept.select("doc_id", "text")) == tuples(expected)
 

@@ -7,18 +7,24 @@ result is written under ``spark.checkpoint.dir``, and the next reads it from the
 Every stage accepts nulls, repeated rows, further columns and an empty table, as its operator does.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.llm.boilerplate import remove_boilerplate
-from barloom.llm.packing import Layout, pack
+from barloom.llm.packing import Layout, pack, sequences
 from barloom.llm.quality_rules import keep_passing
 from barloom.llm.queries import read_corpus
 from barloom.llm.secret_scan import redact_secrets
 from barloom.llm.simhash import drop_near_duplicates
 from barloom.llm.vocabulary import tokenizer_file
+from barloom.plans.parquet import write_parquet
 from barloom.plans.scratch import written
 
+_LAYOUT = Layout(length=2048)
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a quality rule, as null and empty texts do."""
@@ -42,7 +48,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and return their pieces, with ids, in sequences of 2,048 tokens."""
-    return pack(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, layout=Layout(length=2048))
+    return pack(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, layout=_LAYOUT)
 
 
 STAGES = [
@@ -62,5 +68,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a folder of tables, and write its padded sequences as Parquet."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args(argv)
+    spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    write_parquet(sequences(run(spark, options.data_dir), _LAYOUT.length), options.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    main()

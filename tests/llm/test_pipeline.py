@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -40,6 +41,34 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("name", "doc_ids"),
+    [
+        ("quality_rules", [3, 3, 4, None]),
+        ("line_dedup", [1, 2, 3, 3, 4, None]),
+        ("simhash_near_dedup", [1, 3, 4, None]),
+        ("secret_scans", [1, 2, 3, 3, 4, None]),
+        ("packing", [1, 2, 3, 3, 4, None]),
+    ],
+)
+def test_every_stage_takes_odd_rows_that_no_earlier_one_has_filtered(spark, name, doc_ids):
+    rows = [
+        (1, None), (2, ""), *[(3, prose(3, 20))] * 2, (4, prose(4, 60_000)), (None, prose(5, 20))
+    ]
+    clashing = ("row", "key", "copy", "quality", "site", "root", "run", "ids", "start", "a.b")
+    docs = documents(spark, rows).withColumns(dict.fromkeys(clashing, F.lit(0)))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "unused")
+    assert name == "packing" or result.dtypes == docs.dtypes
+    assert [doc_id for (doc_id,) in tuples(result.where("start = 0").select("doc_id"))] == doc_ids
+
+
+def test_the_command_writes_padded_sequences(spark, tmp_path):
+    documents(spark, [(1, prose(1, 1000))]).write.parquet(str(tmp_path / "documents.parquet"))
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "out")])
+    lengths = [len(row.ids) for row in spark.read.parquet(str(tmp_path / "out")).collect()]
+    assert lengths == [4 * 2048] * 2
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

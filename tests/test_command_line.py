@@ -70,6 +70,20 @@ def test_a_sweep_from_a_json_file_stops_and_resumes(spark, store, tmp_path):
     assert rows(store.catalog(), "ticker", "rows") == [("EURUSD", 3)]
 
 
+def test_a_sweep_fails_until_the_side_table_it_asks_for_has_landed(store, tmp_path, capsys):
+    folder = tmp_path / "landing/kind=splits/asset_type=stock"
+    folder.mkdir(parents=True)
+    bundle = {"bundle_id": 1, "asset_type": "stock", "last_update": "2020-01-03"}
+    (tmp_path / "bundles.json").write_text(json.dumps([{**bundle, "include_splits": True}]))
+    paths = [store.root, str(tmp_path / "landing"), str(tmp_path / "bundles.json")]
+
+    assert main(["sweep", *paths, "--name", "nightly"]) == 1
+    assert "stock splits (absent)" in capsys.readouterr().err
+    (folder / "2020-01-03.zip").write_bytes(zipped({"AA.txt": "2020-01-02,2"}))
+    assert main(["sweep", *paths, "--name", "nightly"]) == 0
+    assert rows(store.splits(), "ticker", "ratio") == [("AA", 2)]
+
+
 @pytest.mark.parametrize("folders", [None, SERIES])
 def test_existing_bars_are_imported_flat_or_from_a_tree(spark, store, tmp_path, folders):
     bars, source = daily("2020-01-01", [1, 2], ticker="007"), tmp_path / "elsewhere"

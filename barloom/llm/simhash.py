@@ -97,7 +97,7 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows:
     nodes = written(
         printed.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first_id"))
     )
-    labelled = with_components(nodes, _links(nodes, max_distance, tile_rows))
+    labelled = with_components(nodes, written(_links(nodes, max_distance, tile_rows)))
     return printed.join(labelled.withColumnRenamed("node", "fingerprint"), "fingerprint")
 
 

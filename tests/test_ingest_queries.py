@@ -1,9 +1,11 @@
 """The archive and batch jobs on the sample tables, against filing one delivery at a time."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 from string import ascii_uppercase
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from barloom.ingest import queries
@@ -139,12 +141,38 @@ def test_stream_ingest_archives(spark, data_dir, archives):
     assert_same_rows(stream_ingest_archives(spark, data_dir), expected)
 
 
-def test_replace_series(spark, data_dir, bars):
+@pytest.fixture(scope="module")
+def after_batches(data_dir, bars) -> NaiveStore:
     naive = NaiveStore([{**bar, "batch_id": None} for bar in bars])
     arriving = table_rows(data_dir, "arriving_bars")
     for batch_id in sorted({bar["batch_id"] for bar in arriving}):
         naive.file_bars(batch_id, having(arriving, batch_id=(batch_id,)))
-    assert_same_rows(queries.replace_series(spark, data_dir), naive.bars())
+    return naive
+
+
+def test_replace_series(spark, data_dir, after_batches):
+    assert_same_rows(queries.replace_series(spark, data_dir), after_batches.bars())
+
+
+def test_refresh_adjusted_store(spark, data_dir, after_batches, table_schemas, tmp_path):
+    new_bars = pa.Table.from_pylist(after_batches.bars(), table_schemas["bars"])
+    pq.write_table(new_bars, tmp_path / "bars.parquet")
+    new_events = set()
+    for name in ("splits", "dividends"):
+        loaded = run_sql(stated_queries()[f"load_{name}"][1], data_dir)
+        pq.write_table(loaded, tmp_path / f"{name}.parquet")
+        changes = Counter(tuple(row.values()) for row in loaded.to_pylist())
+        changes.subtract(tuple(row.values()) for row in table_rows(data_dir, name))
+        new_events |= {(event[-1], event[0]) for event, change in changes.items() if change}
+
+    expected = run_sql(stated_queries()["adjust_splits_dividends"][1], str(tmp_path)).to_pylist()
+    for bar in expected:
+        asset_type, _, timeframe, ticker = (bar[level] for level in SERIES)
+        if after_batches.filings.get((asset_type, "UNADJUSTED", timeframe, ticker)):
+            bar["cause"] = "bars"
+        else:
+            bar["cause"] = "events" if (asset_type, ticker) in new_events else "untouched"
+    assert_same_rows(queries.refresh_adjusted_store(spark, data_dir), expected)
 
 
 def test_sweep_stock_bundle(spark, data_dir, bars, archives):

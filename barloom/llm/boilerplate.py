@@ -59,10 +59,14 @@ def boilerplate_lines(
 
 
 def _lines(docs: DataFrame, site: Column | str) -> DataFrame:
-    split = docs.select(
+    # The key has a step of its own: beside the explode, the text would be hashed for every line.
+    keyed = docs.select(
         document_key().alias("key"),
         F.when(F.isnotnull(site), F.xxhash64(site)).alias("site"),
-        F.posexplode(F.split("text", "\n")).alias("line_no", "line"),
+        "text",
+    )
+    split = keyed.select(
+        "key", "site", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
     line = F.btrim("line", F.lit(BLANKS))
     return split.where(line != "").select(

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from barloom.functions.aggregates import merged_span, span
 from barloom.ingest import logs
-from barloom.ingest.admission import admit
+from barloom.ingest.admission import admit, against_catalog
+from barloom.ingest.recovery import recover
 from barloom.model import RAW_ADJUSTMENTS, SERIES
 from barloom.operators.catalog import series_spans
 from barloom.plans.joins import lookup_join
-from barloom.plans.scratch import materialize, materialize_with, written
+from barloom.plans.scratch import materialize, written
 from barloom.store.bar_store import BarStore
 from barloom.store.staging import Staging
 
@@ -50,12 +51,20 @@ def merge_increments(store: BarStore, batches: DataFrame) -> None:
     starts after its series' last bar is appended, and the held files stay as they are. Only a
     series that an increment reaches back into is rewritten. A restated series would end up on two
     price bases, so its increments are logged as refused instead.
+
+    Since a merge builds on the held bars, it first recovers the store from any failed commit.
     """
+    if store.failed_commits():
+        recover(store)
     is_raw = F.col("adjustment").isin(*RAW_ADJUSTMENTS)
     arriving = batches.where(is_raw).withColumnRenamed("batch_id", "delivery_id")
     newest = arriving.groupBy(_INSTANT).agg(F.max("delivery_id").alias("delivery_id"))
     winners = written(arriving.join(newest, [*_INSTANT, "delivery_id"], "left_semi"))
-    spans = _with_overlap(store, _spans(winners, span()))
+    spans = _spans(winners, span())
+    overlaps = "nvl(first_ts <= held_last_ts, false) AS overlaps"
+    spans = materialize(
+        against_catalog(spans, store.catalog()).selectExpr(*spans.columns, overlaps)
+    )
     overlapping, following = spans.where("overlaps"), spans.where("NOT overlaps").drop("overlaps")
 
     routed = lookup_join(winners, spans.select(*SERIES, "overlaps"), SERIES)
@@ -73,18 +82,3 @@ def merge_increments(store: BarStore, batches: DataFrame) -> None:
 
 def _spans(rows: DataFrame, totals: list[Column]) -> DataFrame:
     return rows.groupBy(SERIES).agg(*totals, F.max("delivery_id").alias("delivery_id"))
-
-
-def _with_overlap(store: BarStore, spans: DataFrame) -> DataFrame:
-    """Add whether a span starts at or before a held bar of its series.
-
-    The bars are asked, not the catalog, which lags behind an append that was interrupted. Parquet's
-    statistics keep this from reading bars that are older than every increment.
-    """
-    spans, [start] = materialize_with(spans, F.min(F.unix_micros("first_ts")))
-    recent = store.bars_with_origin(spans).where(
-        F.col("ts") >= F.timestamp_micros(F.lit(start or 0))
-    )
-    ends = recent.groupBy(SERIES).agg(F.max("ts").alias("held_last_ts"))
-    overlaps = "nvl(first_ts <= held_last_ts, false) AS overlaps"
-    return materialize(spans.join(ends, SERIES, "left").selectExpr(*spans.columns, overlaps))

@@ -9,6 +9,7 @@ from barloom.model import SERIES, SPAN
 from barloom.operators.catalog import series_spans
 from barloom.plans.joins import lookup_join
 from barloom.plans.scratch import materialize
+from barloom.sources.tables import empty_table
 from barloom.store.bar_store import BarStore
 
 _COPY = [*SPAN, "delivery_id", "version"]
@@ -44,7 +45,10 @@ def recover(store: BarStore) -> DataFrame:
     zero ``rows``; it leaves the catalog, and must be filed again.
     """
     published = store.catalog_table.current_version()
-    stored, staged = store.bars_with_origin(), store.uncommitted_bars()
+    stored, failed = store.bars_with_origin(), store.failed_commits()
+    staged = empty_table(store.spark, stored.schema)
+    for version, left_over in failed.items():
+        staged = staged.unionByName(left_over.bars().withColumn("version", F.lit(version)))
     spares = _copies(staged, span()).groupBy(SERIES)
     spares = spares.agg(F.max_by(F.struct(*_COPY), "version").alias("spare"))
     restored = f"""nvl(
@@ -70,6 +74,8 @@ def recover(store: BarStore) -> DataFrame:
         staging.hold(doubled.unionByName(kept_of(staged, "restored")))
         catalog = series.where("kept IS NOT NULL").select(*SERIES, "kept.*").drop("version")
         store.commit(staging, catalog)
+    for left_over in failed.values():
+        left_over.retire()
     return series.selectExpr(
         *SERIES,
         "nvl(rows_found, 0) AS rows_found",

@@ -23,7 +23,6 @@ from barloom.plans.joins import lookup_join
 from barloom.plans.scratch import materialize_with, scratch_path
 from barloom.plans.session import run_together
 from barloom.sources import files
-from barloom.sources.tables import empty_table
 from barloom.store.partitions import read_partitions, write_partitions
 from barloom.store.snapshots import SnapshotTable
 from barloom.store.staging import DELIVERED_BAR_SCHEMA, Staging, sealed_stagings
@@ -92,12 +91,9 @@ class BarStore:
             )
         return bars.select(*BAR_COLUMNS, "delivery_id", "version")
 
-    def uncommitted_bars(self) -> DataFrame:
-        """The bars that failed commits left in staging, with the ``version`` each was to have."""
-        bars = empty_table(self.spark, _STORED_BAR_SCHEMA)
-        for version, staging in sealed_stagings(self.spark, self._staging_prefix).items():
-            bars = bars.unionByName(staging.bars().withColumn("version", F.lit(version)))
-        return bars
+    def failed_commits(self) -> dict[int, Staging]:
+        """The staging of every commit that failed since the last recovery, by its version."""
+        return sealed_stagings(self.spark, self._staging_prefix)
 
     def catalog(self) -> DataFrame:
         """Each series' first bar, last bar, row count and latest delivery; empty in a new store."""

@@ -18,6 +18,7 @@ DELIVERED_BAR_SCHEMA = f"{BAR_SCHEMA}, delivery_id bigint"
 
 _COPY = ["delivery_id", *SERIES]
 _MARKER = "_COMMIT-"
+_RECOVERED = "_RECOVERED"
 
 
 @dataclass(frozen=True)
@@ -48,9 +49,17 @@ class Staging:
         """Record that the folder is complete, and which commit it belongs to."""
         files.create_marker(self.spark, f"{self.folder}/{_MARKER}{version}")
 
+    def retire(self) -> None:
+        """Record that recovery has taken what it needed, so that the folder may be removed."""
+        files.create_marker(self.spark, f"{self.folder}/{_RECOVERED}")
+
 
 def sealed_stagings(spark: SparkSession, prefix: str) -> dict[int, Staging]:
-    """The folders that failed commits left behind, by the version that each was to become."""
+    """The folders of failed commits that await recovery, by the version that each was to become."""
+    retired = files.glob(spark, f"{prefix}-*/{_RECOVERED}")
     markers = files.glob(spark, f"{prefix}-*/{_MARKER}*")
-    sealed = (marker.rsplit(f"/{_MARKER}", 1) for marker in markers)
-    return {int(version): Staging(spark, folder) for folder, version in sealed}
+    return {
+        int(version): Staging(spark, folder)
+        for folder, version in (marker.rsplit(f"/{_MARKER}", 1) for marker in markers)
+        if f"{folder}/{_RECOVERED}" not in retired
+    }

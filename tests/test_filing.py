@@ -49,6 +49,12 @@ def die(*arguments, **options):
     raise OSError("lost the cluster")
 
 
+def drop_a_folder_and_die(bars, path, *arguments):
+    [folder] = Path(path).rglob("ticker=AA")
+    shutil.rmtree(folder)
+    die()
+
+
 def bar_files(store) -> set[Path]:
     return set(Path(store.bars_path).rglob("*.parquet"))
 
@@ -295,11 +301,6 @@ def test_a_commit_that_dies_with_a_folder_dropped_loses_no_series(
     held = [bar for name in ("AA", "AB", "AC") for bar in daily("2020-01-01", [1, 1], ticker=name)]
     store.import_bars(bars_table(spark, held))
 
-    def drop_a_folder_and_die(*arguments):
-        [folder] = Path(store.bars_path).rglob("ticker=AA")
-        shutil.rmtree(folder)
-        die()
-
     with monkeypatch.context() as patch, pytest.raises(OSError, match="lost the cluster"):
         patch.setattr(bar_store, "write_partitions", drop_a_folder_and_die)
         if delivery == "archive":
@@ -321,6 +322,17 @@ def test_a_commit_that_dies_with_a_folder_dropped_loses_no_series(
     assert_catalog_describes_bars(store)
 
 
+def test_a_merge_run_again_after_a_crash_keeps_the_history(spark, store, monkeypatch):
+    store.import_bars(bars_table(spark, daily("2020-01-01", [1, 2])))
+    increment = batches_table(spark, daily("2020-01-02", [3, 4], batch_id=1))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost the cluster"):
+        patch.setattr(bar_store, "write_partitions", drop_a_folder_and_die)
+        barloom.merge_increments(store, increment)
+    barloom.merge_increments(store, increment)
+    assert rows(store.bars(), "close") == [1, 3, 4] and not store.failed_commits()
+    assert_catalog_describes_bars(store)
+
+
 def test_a_new_day_is_appended_once_even_across_a_crash(spark, store, monkeypatch):
     store.import_bars(bars_table(spark, daily("2020-01-01", [1, 2])))
     history = bar_files(store)

@@ -1,15 +1,16 @@
 """The self-join of hash buckets, in tasks of bounded size however crowded a bucket is.
 
-A crowded bucket is dealt into tiles, and every pair of its tiles becomes a cell of its own. Each
-pair of the bucket's members thus meets in exactly one cell. Pairs exist only inside a task, a
-slice at a time: what leaves the task is a row per member.
+A crowded bucket is dealt into tiles, and a pair of its tiles becomes a cell of its own. Two members
+meet in exactly one cell, unless both are of the bucket's largest *party*: members about whom the
+caller already knows enough. A crowd of one party thus costs its size, not the square of it. Pairs
+exist only inside a task, a slice at a time: what leaves the task is a row per member.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.batches import run_starts
@@ -23,19 +24,44 @@ def bucket_sizes(entries: DataFrame, more_than: int) -> DataFrame:
     return written(sizes.where(F.col("size") > more_than))
 
 
-def into_cells(entries: DataFrame, tile: Column, partners: Column) -> DataFrame:
+def with_tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
+    """Give each ``node`` in a ``bucket`` its ``tile``, and the number of ``partners`` of that tile.
+
+    The largest ``party`` gets the last tiles, which do not meet each other; null is no party. A
+    bucket with no one else in it is left out.
+    """
+    parties = entries.groupBy("bucket", "party").count()
+    buckets = parties.groupBy("bucket").agg(
+        F.sum("count").alias("size"),
+        F.expr("max(struct(count, party)) FILTER (WHERE party IS NOT NULL)").alias("largest"),
+    )
+    tiled = buckets.selectExpr(
+        "bucket",
+        "largest.party AS largest_party",
+        f"ceil(nvl(largest.count, 0) / {tile_rows}) AS party_tiles",
+        f"ceil((size - nvl(largest.count, 0)) / {tile_rows}) AS open_tiles",
+    )
+    seat = """if(party = largest_party,
+        struct(open_tiles + pmod(xxhash64(node), party_tiles) AS tile, open_tiles AS partners),
+        struct(pmod(xxhash64(node), open_tiles) AS tile, open_tiles + party_tiles AS partners))"""
+    needed = entries.join(written(tiled.where("open_tiles > 0")), "bucket")
+    return needed.withColumn("seat", F.expr(seat)).select(*entries.drop("party").columns, "seat.*")
+
+
+def into_cells(entries: DataFrame) -> DataFrame:
     """Copy each entry to the cells of its ``tile`` and its bucket's first ``partners`` tiles.
 
-    Each cell comes together in one task. ``side`` is -1 or 1 for its two tiles, or 0 if it has one.
+    Each cell comes together in one task, in the order of ``side``: -1 for its lesser tile and 1 for
+    the other, or 0 if it has only one.
     """
-    copies = entries.select("*", tile.alias("own"), F.explode(F.sequence(F.lit(0), partners - 1)))
+    copies = entries.withColumn("partner", F.expr("explode(sequence(0, partners - 1))"))
     placed = copies.withColumns(
         {
-            "cell": F.expr("shiftleft(bigint(least(own, col)), 32) + greatest(own, col)"),
-            "side": F.expr("tinyint(sign(own - col))"),
+            "cell": F.expr("shiftleft(bigint(least(tile, partner)), 32) + greatest(tile, partner)"),
+            "side": F.expr("tinyint(sign(tile - partner))"),
         }
-    ).drop("own", "col")
-    return spread(placed, "bucket", "cell").sortWithinPartitions("bucket", "cell")
+    ).drop("tile", "partners", "partner")
+    return spread(placed, "bucket", "cell").sortWithinPartitions("bucket", "cell", "side")
 
 
 def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

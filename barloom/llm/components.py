@@ -17,15 +17,19 @@ from pyspark.sql import functions as F
 
 from barloom.plans.scratch import written
 
+_LINKS_PER_TASK = 250_000
 
-def with_components(nodes: DataFrame, links: DataFrame, links_per_task: int = 250_000) -> DataFrame:
+
+def with_components(
+    nodes: DataFrame, links: DataFrame, links_per_task: int = _LINKS_PER_TASK
+) -> DataFrame:
     """Label ``nodes`` by the components that the links ``(a, b)`` between them form.
 
     ``nodes`` has a distinct long ``node``, and ``first_id``: the least id of the rows it stands
     for. It gains ``root``, one node of its component, and ``component_id``, the component's least
     ``first_id``. Every join reads written tables, so that Spark can split a large component.
     """
-    roots = _roots(links.where("a != b"), links_per_task)
+    roots = roots_of(links.where("a != b"), links_per_task)
     rooted = written(nodes.join(roots, "node", "left").withColumn("root", F.nvl("root", "node")))
     least = written(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
     return rooted.join(least, "root")
@@ -40,8 +44,8 @@ def unite(least: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             least[:] = further
 
 
-def _roots(links: DataFrame, links_per_task: int) -> DataFrame:
-    """The ``root`` of every linked ``node``."""
+def roots_of(links: DataFrame, links_per_task: int = _LINKS_PER_TASK) -> DataFrame:
+    """Every ``node`` of the links ``(a, b)`` with its ``root``, one node of its component."""
     ranked = links.select(
         "a", "b", F.xxhash64("a").alias("rank_a"), F.xxhash64("b").alias("rank_b")
     )
@@ -57,7 +61,7 @@ def _roots(links: DataFrame, links_per_task: int) -> DataFrame:
     if not tied:
         return level.select("node", "root")
     ties = level.selectExpr("explode(array_remove(survivors, root)) AS a", "root AS b").distinct()
-    above = _roots(ties.repartition(ceil(tied / links_per_task), "a"), links_per_task)
+    above = roots_of(ties.repartition(ceil(tied / links_per_task), "a"), links_per_task)
     joined = level.join(above.selectExpr("node AS root", "root AS top"), "root", "left")
     return joined.select("node", F.nvl("top", "root").alias("root"))
 

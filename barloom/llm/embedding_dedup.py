@@ -149,7 +149,7 @@ def _cells(distinct: DataFrame, hashing: CrossPolytopes, tile_rows: int) -> Data
     )
     members = seats.join(hashed, "node").join(distinct, "node")
     seated = members.select("node", "home", "copies", "embedding", "keys", F.inline("seats"))
-    return into_cells(seated, F.col("tile"), F.col("partners"))
+    return into_cells(seated)
 
 
 def _seats(visits: DataFrame, tile_rows: int) -> DataFrame:

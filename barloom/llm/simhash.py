@@ -3,9 +3,12 @@
 After Charikar (2002), and Manku, Jain and Das Sarma, "Detecting Near-Duplicates for Web Crawling"
 (2007). Cut the 64 bits into ``d + k`` blocks: fingerprints at most ``d`` bits apart agree on ``k``
 whole blocks. Joining on every choice of ``k`` blocks therefore misses no close pair.
+
+Near-copies of one text crowd the same buckets. There, neighbours in sorted order are linked first,
+which connects nearly all of a crowd in linear time. Only those left over then meet all the others.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import combinations, islice, pairwise, repeat
 
@@ -15,15 +18,21 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.llm.batches import map_column, utf8_values
-from barloom.llm.buckets import bucket_sizes, cell_starts, into_cells, whole_cells
+from barloom.llm.batches import map_column, run_starts, utf8_values
+from barloom.llm.buckets import bucket_sizes, cell_starts, into_cells, whole_cells, with_tiles
 from barloom.llm.columns import document_key, long_array, whole_text
-from barloom.llm.components import unite, with_components
+from barloom.llm.components import roots_of, unite, with_components
 from barloom.plans.scratch import written
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 16
 _CHANCE_MEMBERS_PER_BUCKET = 16
+_NEIGHBOURS = 64
+
+# Row positions to compare, never more pairs at once than a batch has rows.
+_Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+_Candidates = Iterator[tuple[pa.RecordBatch, _Pairs]]
+_Pairing = Callable[[Iterator[pa.RecordBatch]], _Candidates]
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
@@ -97,46 +106,73 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows:
     nodes = written(
         printed.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first_id"))
     )
-    labelled = with_components(nodes, written(_links(nodes, max_distance, tile_rows)))
+    labelled = with_components(nodes, _links(nodes, max_distance, tile_rows))
     return printed.join(labelled.withColumnRenamed("node", "fingerprint"), "fingerprint")
 
 
 def _links(nodes: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
+    """Just enough links ``(a, b)`` to connect all close fingerprints."""
+
+    def verified(rows: DataFrame, pairing: _Pairing) -> DataFrame:
+        task = partial(_spanning_links, max_distance, pairing)
+        return written(rows.mapInArrow(task, "a long, b long"))
+
     masks = long_array(block_masks(max_distance, nodes.count()))
     entries = nodes.select("node", F.explode(masks).alias("mask")).selectExpr(
         "node", "xxhash64(mask, node & mask) AS bucket"
     )
     crowded = bucket_sizes(entries, more_than=tile_rows)
-    tiles = F.nvl(F.ceil(F.col("size") / tile_rows), F.lit(1))
-    tile = F.pmod(F.xxhash64("node"), tiles)
-    cells = into_cells(entries.join(crowded, "bucket", "left"), tile, partners=tiles)
-    return cells.mapInArrow(partial(_spanning_links, max_distance), "a long, b long")
+    roomy = entries.join(crowded, "bucket", "left_anti")
+    links = verified(into_cells(roomy.selectExpr("*", "0 AS tile", "1 AS partners")), _cell_mates)
+    if crowded.isEmpty():
+        return links
+
+    crowds = written(entries.join(crowded, "bucket", "left_semi"))
+    in_order = crowds.repartitionByRange("bucket", "node").sortWithinPartitions("bucket", "node")
+    neighbours = verified(in_order, partial(_neighbours, min(_NEIGHBOURS, tile_rows)))
+    parties = written(roots_of(links.union(neighbours)).toDF("node", "party"))
+    tiles = with_tiles(written(crowds.join(parties, "node", "left")), tile_rows)
+    return verified(into_cells(tiles), _cell_mates).union(parties)
 
 
 def _spanning_links(
-    max_distance: int, batches: Iterator[pa.RecordBatch]
+    max_distance: int, pairing: _Pairing, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Verify the candidates, and return just enough links to connect all close pairs."""
-    for cells in whole_cells(batches):
-        bits = cells["node"].to_numpy().view(np.uint64)
-        nodes, position = np.unique(cells["node"], return_inverse=True)
+    """Verify the candidates of each batch, and return a spanning forest of the close ones."""
+    for rows, pairs in pairing(batches):
+        bits = rows["node"].to_numpy().view(np.uint64)
+        nodes, position = np.unique(rows["node"], return_inverse=True)
         least = np.arange(len(nodes))
-        for a, b in _candidate_pairs(cells):
+        for a, b in pairs:
             close = np.bitwise_count(bits[a] ^ bits[b]) <= max_distance
             unite(least, position[a[close]], position[b[close]])
         linked = nodes != nodes[least]
         yield pa.record_batch({"a": nodes[linked], "b": nodes[least[linked]]})
 
 
-def _candidate_pairs(cells: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions of the rows that meet in some cells, never more pairs at once than rows."""
-    cell = np.append(np.cumsum(cell_starts(cells)), 0)
-    side = cells["side"].to_numpy()
-    first, lag = np.arange(len(cells)), 1
-    while len(first := first[cell[first] == cell[first + lag]]):
-        facing = first[side[first] == -side[first + lag]]
-        yield facing, facing + lag
-        lag += 1
+def _neighbours(reach: int, batches: Iterator[pa.RecordBatch]) -> _Candidates:
+    """Pair each row with the next ``reach`` rows of its batch."""
+
+    def pairs(row: np.ndarray) -> _Pairs:
+        return ((row[:-lag], row[lag:]) for lag in range(1, reach + 1))
+
+    return ((batch, pairs(np.arange(len(batch)))) for batch in batches)
+
+
+def _cell_mates(batches: Iterator[pa.RecordBatch]) -> _Candidates:
+    """Pair each row with its cell's lesser tile, or with the earlier rows of a cell of one tile."""
+
+    def pairs(starts: np.ndarray, side: np.ndarray) -> _Pairs:
+        row = np.arange(len(side))
+        cell_start = np.maximum.accumulate(row * starts)
+        tile_start = np.maximum.accumulate(row * (starts | run_starts(side)))
+        mates = np.where(side == 0, row, tile_start) - cell_start
+        for step in range(mates.max()):
+            row = row[mates[row] > step]
+            yield row, cell_start[row] + step
+
+    for cells in whole_cells(batches):
+        yield cells, pairs(cell_starts(cells), cells["side"].to_numpy())
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

@@ -55,5 +55,18 @@ def tuples(table) -> list[tuple]:
     return sorted(map(tuple, table if isinstance(table, list) else table.collect()), key=repr)
 
 
+def record_cell_rows(monkeypatch, module) -> list[int]:
+    """A list that gains the number of rows each time ``module`` sends some to be compared."""
+    counts, into_cells = [], module.into_cells
+
+    def counted(entries):
+        cells = into_cells(entries)
+        counts.append(cells.count())
+        return cells
+
+    monkeypatch.setattr(module, "into_cells", counted)
+    return counts
+
+
 def plan_of(table) -> str:
     return table._jdf.queryExecution().executedPlan().toString()

@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from barloom.llm import simhash
 from barloom.llm.queries import simhash_classes
 from barloom.llm.simhash import block_masks, drop_near_duplicates, near_duplicate_classes
 from barloom.plans.session import session_settings
@@ -16,6 +17,7 @@ from tests.llm.helpers import (
     least_reachable,
     plan_of,
     prose,
+    record_cell_rows,
     sample_texts,
     tuples,
     words,
@@ -56,6 +58,17 @@ def test_a_crowd_of_near_copies_loses_no_link_to_tiling(spark):
     assert 1 < len({row.component_id for row in found if row.doc_id < 300}) < 200
 
 
+def test_a_connected_crowd_is_not_compared_with_itself(spark, monkeypatch):
+    texts = {n: f"{prose(1, 100)} w{n} {prose(2, 100)}" for n in range(500)}
+    cell_rows = record_cell_rows(monkeypatch, simhash)
+    found = near_duplicate_classes(documents(spark, texts.items()), tile_rows=16).collect()
+    assert tuples([(n, bits % 2**64, least) for n, bits, least in found]) == tuples(
+        plain_classes(texts)
+    )
+    distinct = len({row.fingerprint for row in found})
+    assert distinct > 30 and cell_rows[-1] < distinct
+
+
 @pytest.mark.parametrize("count", [1, 10**8, 10**10, 10**13])
 @given(flipped=st.sets(st.integers(0, 63), max_size=4))
 def test_close_fingerprints_agree_under_some_mask_at_any_corpus_size(count, flipped):

@@ -7,25 +7,32 @@ transforms, and names the signed axis that it then lies nearest to.
 Close vectors share most of their buckets, yet each pair must be verified and counted once. So every
 vector takes its largest bucket as its *home*. Two of one home meet there and nowhere else, and any
 other pair meets under the least key that both have.
+
+The *core* of a crowded home is its vectors within half the linking angle of its centre. By the
+triangle inequality they all link with each other, so they are counted instead of compared.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.buckets import bucket_sizes, cell_starts, into_cells, whole_cells
+from barloom.llm.buckets import bucket_sizes, cell_starts, into_cells, whole_cells, with_tiles
+from barloom.llm.columns import let
 from barloom.llm.components import unite, with_components
 from barloom.plans.scratch import written
 
 # A hash looks at this many rotated coordinates, so recall does not depend on the dimension.
 _AXES = 64
 _VECTORS_AT_ONCE = 1024
+# A core is narrower by this much of a cosine, which is far more than rounding can add.
+_CORE_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -89,7 +96,8 @@ def near_duplicate_vectors(
     """Link the rows ``(vec_id, embedding, label)`` of one label at a cosine of ``min_cosine``.
 
     Returns for every row ``vec_id``, ``n_links`` to other rows, the least id that links reach as
-    ``component_id``, and ``kept`` if that is its own. Every link is verified in double precision.
+    ``component_id``, and ``kept`` if that is its own. Every link is verified in double precision,
+    by its cosine or by a bound on it. ``tile_rows`` bounds a task's work, not the result.
 
     A row links with nothing if its label is null, or its vector is null, zero or has a null or
     non-finite component. Vectors of unequal length never link. Repeated rows link with each other,
@@ -108,11 +116,14 @@ def near_duplicate_vectors(
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    verified = written(
-        _cells(distinct, hashing, tile_rows).mapInArrow(
-            partial(_verify, min_cosine, hashing), "node long, reaches long, links long"
-        )
+    hashed = _hashed(distinct, hashing)
+    homes = _homes(hashed)
+    crowds = homes.where(F.col("size") > tile_rows).join(distinct, "node")
+    cores = _cores(crowds, min_cosine)
+    compared = _cells(distinct, hashed, homes, cores, tile_rows).mapInArrow(
+        partial(_verify, min_cosine, hashing), "node long, reaches long, links long"
     )
+    verified = written(compared.unionByName(_links_within(cores)))
     counts = verified.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = distinct.join(counts, "node", "left").selectExpr(
         "node", "first_id", "digest", "copies - 1 + nvl(links, 0) AS n_links"
@@ -126,54 +137,79 @@ def near_duplicate_vectors(
     )
 
 
-def _cells(distinct: DataFrame, hashing: CrossPolytopes, tile_rows: int) -> DataFrame:
-    """Bring vectors together in the buckets they share; only keys travel to find those out."""
+def _hashed(distinct: DataFrame, hashing: CrossPolytopes) -> DataFrame:
+    """Each node's bucket ``keys``, which count within the ``space`` of its label and length."""
     spaced = distinct.selectExpr("node", "xxhash64(label, size(embedding)) AS space", "embedding")
-    hashed = written(
+    return written(
         spaced.mapInArrow(partial(_hash, hashing), "node long, space long, keys array<long>")
     )
+
+
+def _homes(hashed: DataFrame) -> DataFrame:
+    """For each node that shares any ``buckets``: those, its ``home``, and that one's ``size``."""
     entries = hashed.selectExpr("node", "space", "explode(keys) AS key").selectExpr(
         "node", "key", "xxhash64(space, key) AS bucket"
     )
-    visits = written(
+    return written(
         entries.join(bucket_sizes(entries, more_than=1), "bucket")
         .groupBy("node")
         .agg(
-            F.max(F.struct("size", "bucket"))["bucket"].alias("home"),
+            F.max(F.struct("size", F.col("bucket").alias("home"))).alias("largest"),
             F.collect_list(F.struct("key", "bucket")).alias("buckets"),
         )
-        .select("node", "home", F.inline("buckets"))
+        .select("node", "largest.*", "buckets")
     )
-    seats = _seats(visits, tile_rows).groupBy("node", "home").agg(
-        F.collect_list(F.struct("key", "bucket", "tile", "partners")).alias("seats")
+
+
+def _cores(crowds: DataFrame, min_cosine: float) -> DataFrame:
+    """The ``node``, ``home`` and ``copies`` of the vectors close to their home's mean direction."""
+    members = written(crowds.select("node", "home", "copies", _unit("embedding").alias("unit")))
+    axes = members.select("home", F.posexplode("unit")).groupBy("home", "pos")
+    sums = axes.agg(F.sum("col").alias("sum")).groupBy("home")
+    centres = sums.agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("sums"))
+    cosine = F.expr("aggregate(zip_with(unit, centre, (x, y) -> x * y), 0D, (sum, x) -> sum + x)")
+    half_angle_cosine = sqrt(max(1 + min_cosine, 0) / 2)
+    return written(
+        members.join(written(centres.select("home", _unit("sums").alias("centre"))), "home")
+        .where(cosine >= half_angle_cosine + _CORE_MARGIN)
+        .select("node", "home", "copies")
     )
-    members = seats.join(hashed, "node").join(distinct, "node")
-    seated = members.select("node", "home", "copies", "embedding", "keys", F.inline("seats"))
-    return into_cells(seated)
 
 
-def _seats(visits: DataFrame, tile_rows: int) -> DataFrame:
-    """Give each visit to a bucket its ``tile``, and the number of ``partners`` of that tile.
+def _unit(vector: str) -> Column:
+    """A vector scaled to length one, or null if its squares could overflow or vanish."""
 
-    A bucket's largest party from one other home gets the last tiles, which do not meet each other.
-    A bucket with no one else in it needs no visit at all.
-    """
-    parties = visits.groupBy("bucket", "home").count()
-    buckets = parties.groupBy("bucket").agg(
-        F.sum("count").alias("size"),
-        F.expr("max(if(home != bucket, struct(count, home), NULL))").alias("party"),
+    def scaled(norm: Column) -> Column:
+        return F.when(norm.between(1e-100, 1e100), F.transform(vector, lambda x: x / norm))
+
+    squares = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    return let(F.sqrt(squares), scaled)
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    """For each node of a core, its links to the rest of it and one node that they let it reach."""
+    totals = written(
+        cores.groupBy("home").agg(F.min("node").alias("reaches"), F.sum("copies").alias("total"))
     )
-    tiled = buckets.selectExpr(
-        "bucket",
-        "party.home AS party_home",
-        f"ceil(nvl(party.count, 0) / {tile_rows}) AS party_tiles",
-        f"ceil((size - nvl(party.count, 0)) / {tile_rows}) AS open_tiles",
+    return cores.join(totals, "home").selectExpr("node", "reaches", "total - copies AS links")
+
+
+def _cells(
+    distinct: DataFrame, hashed: DataFrame, homes: DataFrame, cores: DataFrame, tile_rows: int
+) -> DataFrame:
+    """Bring vectors together in the buckets they share; only keys travel to find those out."""
+    visits = written(
+        homes.join(cores.select("node", "copies"), "node", "left")
+        .select("node", "home", F.isnotnull("copies").alias("core"), F.inline("buckets"))
+        .withColumn("party", F.expr("if(core OR home != bucket, home, NULL)"))
+    )
+    seats = with_tiles(visits, tile_rows).groupBy("node", "home", "core").agg(
+        F.collect_list(F.struct("key", "bucket", "tile", "partners")).alias("seats")
+    )
+    members = seats.join(hashed, "node").join(distinct, "node")
+    return into_cells(
+        members.select("node", "home", "core", "copies", "embedding", "keys", F.inline("seats"))
     )
-    seat = """if(home = party_home,
-        struct(open_tiles + pmod(xxhash64(node), party_tiles) AS tile, open_tiles AS partners),
-        struct(pmod(xxhash64(node), open_tiles) AS tile, open_tiles + party_tiles AS partners))"""
-    needed = visits.join(written(tiled.where("open_tiles > 0")), "bucket")
-    return needed.withColumn("seat", F.expr(seat)).select(*visits.columns, "seat.*")
 
 
 def _nearest_axes(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -231,12 +267,14 @@ def _links_by_cell(
     norms = np.linalg.norm(matrix, axis=1)
     keys = cells["keys"].flatten().to_numpy().reshape(-1, hashing.tables, hashing.probes)
     side, home, bucket, key = (cells[name].to_numpy() for name in ("side", "home", "bucket", "key"))
+    core = cells["core"].to_numpy(zero_copy_only=False)
     for start, stop in pairwise([*np.flatnonzero(cell_starts(cells)), len(cells)]):
         left, right = (start + np.flatnonzero(side[start:stop] != away) for away in (1, -1))
         close = matrix[left] @ matrix[right].T / np.outer(norms[left], norms[right]) >= min_cosine
         a, b = np.nonzero(close if side[start] else np.triu(close, 1))
         a, b = left[a], right[b]
-        counts, strangers = home[a] == bucket[start], np.flatnonzero(home[a] != home[b])
+        counts = (home[a] == bucket[start]) & ~(core[a] & core[b])
+        strangers = np.flatnonzero(home[a] != home[b])
         counts[strangers] = ~_share_lesser_key(keys, key[start], a[strangers], b[strangers])
         yield slice(start, stop), a[counts] - start, b[counts] - start
 

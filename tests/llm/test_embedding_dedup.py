@@ -4,10 +4,11 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
+from barloom.llm import embedding_dedup
 from barloom.llm.embedding_dedup import CrossPolytopes, near_duplicate_vectors, rotate
 from barloom.llm.queries import embedding_classes, read_corpus
 from barloom.sources.tables import small_table
-from tests.llm.helpers import least_reachable, tuples
+from tests.llm.helpers import least_reachable, record_cell_rows, tuples
 
 
 def embeddings(spark, rows):
@@ -63,6 +64,26 @@ def test_crowds_chains_and_copies_match_brute_force(spark):
     assert tuples(found) == tuples(brute_force(rows))
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    crowd = unit(random.normal(size=64)) + random.normal(size=(150, 64)) * 0.001
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate([*crowd, *crowd[:5]])]
+    cell_rows = record_cell_rows(monkeypatch, embedding_dedup)
+    found = near_duplicate_vectors(embeddings(spark, rows), tile_rows=16)
+    assert tuples(found) == tuples(brute_force(rows))
+    assert cell_rows == [0]
+
+
+def test_a_core_and_its_fringe_count_each_link_once_at_any_magnitude(spark):
+    random = np.random.default_rng(4)
+    radii = np.linspace(0.002, 0.03, 200)[:, None]
+    crowd = np.float32(unit(random.normal(size=64)) + random.normal(size=(200, 64)) * radii)
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate([*crowd, crowd[0], crowd[150]])]
+    scaled = "transform(embedding, x -> x * array(1D, 1D, 7D, 1e200D, 1e-200D)[int(vec_id % 5)])"
+    table = embeddings(spark, rows).withColumn("embedding", F.expr(scaled))
+    assert tuples(near_duplicate_vectors(table, tile_rows=16)) == tuples(brute_force(rows))
+
+
 def test_the_job_matches_brute_force(spark, data_dir):
     rows = read_corpus(spark, data_dir, "embeddings").collect()
     assert tuples(embedding_classes(spark, data_dir)) == tuples(brute_force(rows))

@@ -22,22 +22,24 @@ def remove_boilerplate(
     site: Column | str = "source",
     sketch_bits: int = 12,
     count_as: str | None = "n_removed_lines",
+    keep_first: bool = False,
 ) -> DataFrame:
     """Take out of every ``text`` the lines that ``min_sites`` or more distinct sites carry.
 
     Lines end at ``\\n`` and are compared without their outer blanks. Blank lines stay. Every row is
     returned with all its columns, and the number of lines it lost is put in the column
-    ``count_as``.
+    ``count_as``. With ``keep_first`` a line stays under the least ``doc_id`` that has it, never a
+    null one, so that an article which many sites reprint is not lost altogether.
 
     A null text stays null, and a text that is all boilerplate becomes empty. A null site counts as
     no site, but its documents are cleaned too. Repeated rows stay and add no site.
     """
     lines = written(_lines(docs, site))
-    widespread = _widespread(lines, min_sites, sketch_bits)
+    doomed = lines.join(_widespread(lines, min_sites, sketch_bits), "line_hash")
+    if keep_first:
+        doomed = doomed.where("(key.doc_id = first_id) IS NOT TRUE")
     # A group is one text's line numbers, and the text itself is shuffled at most once.
-    drops = lines.join(widespread, "line_hash").groupBy("key").agg(
-        F.collect_set("line_no").alias("drops")
-    )
+    drops = doomed.groupBy("key").agg(F.collect_set("line_no").alias("drops"))
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
     cleaned = F.when(F.isnull("drops"), F.col("row.text")).otherwise(
         let(F.split("row.text", "\n"), lambda lines: _without(lines, F.col("drops")))
@@ -54,6 +56,7 @@ def boilerplate_lines(
     """The lines that `remove_boilerplate` takes out: MD5 ``line_hash``, ``sites`` and ``exact``.
 
     ``sites`` is a count where ``exact``, and otherwise an estimate far above the threshold.
+    ``first_id`` is the least ``doc_id`` that has the line.
     """
     return _widespread(written(_lines(docs, site)), min_sites, sketch_bits)
 
@@ -83,17 +86,17 @@ def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame
     if min_sites < 1:
         raise ValueError("min_sites must be at least 1")
     margin = ceil(_DOUBT * 1.04 * 2 ** (-sketch_bits / 2) * min_sites) + 1
-    sites = F.col("sites")
+    sites, first_id = F.col("sites"), F.min("key.doc_id").alias("first_id")
     estimated = written(
         lines.groupBy("line_hash")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("sites"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("sites"), first_id)
         .where(sites >= min_sites - margin)
     )
     certain = estimated.where(sites > min_sites + margin)
     counted = (
         lines.join(estimated.where(sites <= min_sites + margin), "line_hash", "left_semi")
         .groupBy("line_hash")
-        .agg(F.count_distinct("site").alias("sites"))
+        .agg(F.count_distinct("site").alias("sites"), first_id)
         .where(sites >= min_sites)
     )
     return written(

@@ -46,6 +46,15 @@ def test_sites_count_rather_than_copies_and_odd_rows_survive(spark):
     )
 
 
+def test_the_first_document_can_keep_a_text_that_many_sites_reprint(spark):
+    reprints = [(n, "lead\nbody\nfooter", f"site{n}") for n in (None, 2, 3, 4)]
+    docs = documents(spark, [(1, "own\nfooter", None), *reprints])
+    cleaned = remove_boilerplate(docs, min_sites=3, keep_first=True)
+    assert tuples(cleaned.select("doc_id", "text")) == tuples(
+        [(1, "own\nfooter"), (2, "lead\nbody"), (3, ""), (4, ""), (None, "")]
+    )
+
+
 def test_lines_near_the_threshold_are_counted_exactly_under_a_coarse_sketch(spark):
     # Line n is on n sites. A sketch of 256 registers is off by several sites around 100.
     rows = [(site, "\n".join(map(str, range(site, 201))), f"s{site}") for site in range(1, 201)]

@@ -32,8 +32,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more sources carry. A document stays even if no line does."""
-    return _recounted(remove_boilerplate(docs, min_sites=10, count_as=None))
+    """Remove the lines that ten or more sources carry, from all but the first document with each.
+
+    So one copy of a widely reprinted text survives. A document stays even if no line does.
+    """
+    return _recounted(remove_boilerplate(docs, min_sites=10, count_as=None, keep_first=True))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

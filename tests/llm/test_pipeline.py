@@ -30,6 +30,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         assert docs.dtypes == columns
     assert counts == [16, 16, 14, 14]
     expected = {None: prose(22, 30), **own, 20: leaky.replace("made.up.value", "[SECRET]")}
+    expected[0] += "\nAll rights reserved."
     assert tuples(docs.select("doc_id", "text", "n_chars")) == tuples(
         [(doc_id, text, len(text)) for doc_id, text in expected.items()]
     )

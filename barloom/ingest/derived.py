@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.ingest import logs
 from barloom.model import INSTRUMENT, SERIES, SERIES_SCHEMA, SPAN
 from barloom.operators.adjust import split_and_dividend_adjusted
 from barloom.operators.filters import unadjusted_equities
@@ -16,19 +17,22 @@ _BASIS_SCHEMA = f"{SERIES_SCHEMA}, bars_digest bigint, events_digest decimal(38,
 def refresh_adjusted(source: BarStore, target: BarStore) -> DataFrame:
     """Restate the ``adj_splitdiv`` series of ``target`` whose bars or events changed in ``source``.
 
-    With each series the target records what it was derived from: its source's span and delivery,
-    and a digest of its ticker's splits and dividends. Only series whose record is out of date are
-    read and replaced, each whole, so none mixes two price bases. The first refresh builds them all.
+    With each series the target records what it was derived from: its source's span, delivery and
+    number of replacements, and a digest of its ticker's splits and dividends. Only series whose
+    record is out of date are read and replaced, each whole, so none mixes two price bases. The
+    first refresh builds them all.
 
     Returns the restated series with their ``cause``: ``bars``, or else ``events``.
     """
     splits, dividends = (
         source.side_table(name).read_or_empty() for name in ("splits", "dividends")
     )
+    bars_digest = F.xxhash64(*SPAN, F.zeroifnull("replacements"), "delivery_id")
     bases = (
         unadjusted_equities(source.catalog())
+        .join(_replacements(source), SERIES, "left")
         .join(_event_digests(splits, dividends), INSTRUMENT, "left")
-        .select(*SERIES, F.xxhash64(*SPAN, "delivery_id").alias("bars_digest"), "events_digest")
+        .select(*SERIES, bars_digest.alias("bars_digest"), "events_digest")
     )
     recorded = target.catalog_table.latest_log(_BASES, _BASIS_SCHEMA)
     cause = """CASE WHEN NOT bars_digest <=> recorded_bars THEN 'bars'
@@ -43,6 +47,13 @@ def refresh_adjusted(source: BarStore, target: BarStore) -> DataFrame:
     return touched.withColumn("adjustment", F.lit("adj_splitdiv")).select(*SERIES, "cause")
 
 
+def _replacements(store: BarStore) -> DataFrame:
+    """How often each series was replaced: corrected prices may keep both span and delivery id."""
+    verdicts = store.catalog_table.log(logs.VERDICTS, f"{SERIES_SCHEMA}, wins boolean")
+    replaced = verdicts.where("wins").select(SERIES).unionByName(store.imports())
+    return replaced.groupBy(SERIES).agg(F.count("*").alias("replacements"))
+
+
 def _event_digests(splits: DataFrame, dividends: DataFrame) -> DataFrame:
     """A sum of row hashes for each instrument: blind to the order of rows, but not to repeats."""
     row_hash = F.xxhash64(F.to_json(F.struct("date", "ratio", "amount", "is_split")))

@@ -31,6 +31,7 @@ from barloom.store.staging import DELIVERED_BAR_SCHEMA, Staging, sealed_stagings
 # series whole, and is null on bars that were appended to it.
 _STORED_BAR_SCHEMA = f"{DELIVERED_BAR_SCHEMA}, version bigint"
 _CATALOG_SCHEMA = f"{model.SERIES_SCHEMA}, {model.SPAN_SCHEMA}, delivery_id bigint"
+_IMPORTS = "imports"
 _SIDE_TABLE_SCHEMAS = {
     "splits": model.SPLIT_SCHEMA,
     "dividends": model.DIVIDEND_SCHEMA,
@@ -99,6 +100,10 @@ class BarStore:
         """Each series' first bar, last bar, row count and latest delivery; empty in a new store."""
         return self.catalog_table.read_or_empty()
 
+    def imports(self) -> DataFrame:
+        """A row for each time that ``import_bars`` wrote a series after the store's first load."""
+        return self.catalog_table.log(_IMPORTS, model.SERIES_SCHEMA)
+
     def last_bar(
         self,
         *,
@@ -168,7 +173,9 @@ class BarStore:
 
         if files.any_match(self.spark, self.bars_path):
             with self.staging() as staging:
-                self.commit(staging, catalog_with(staging.hold(bars)), logs)
+                held = staging.hold(bars)
+                imported = {_IMPORTS: held.select(SERIES).distinct()}
+                self.commit(staging, catalog_with(held), {**imported, **(logs or {})})
         else:
             # With nothing to lose, the first load of a store is spared its staged copy.
             self._write(self.catalog_table.reserve_version(), bars, catalog_with(bars), logs)

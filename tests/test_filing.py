@@ -355,6 +355,19 @@ def test_a_new_day_is_appended_once_even_across_a_crash(spark, store, monkeypatc
     assert_catalog_describes_bars(store)
 
 
+def test_an_adjusted_store_follows_corrections_that_keep_span_and_delivery(spark, store, tmp_path):
+    adjusted = barloom.BarStore(spark, str(tmp_path / "adjusted"))
+    for close in (8, 9):
+        store.import_bars(bars_table(spark, daily("2020-01-01", [close], ticker="A")))
+        barloom.refresh_adjusted(store, adjusted)
+        assert rows(adjusted.bars(), "ticker", "close") == [("A", close)]
+    for close in (10, 11):
+        batch = daily("2020-01-01", [close], ticker="A", batch_id=1)
+        file_batches(store, batches_table(spark, batch))
+        barloom.refresh_adjusted(store, adjusted)
+        assert rows(adjusted.bars(), "ticker", "close") == [("A", close)]
+
+
 def test_an_adjusted_store_restates_only_what_changed(spark, store, tmp_path):
     def import_splits(*tickers):
         splits = [(ticker, day("2020-01-02"), 2.0, "stock") for ticker in tickers]

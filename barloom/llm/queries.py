@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from barloom.llm import bpe, toxicity
 from barloom.llm.boilerplate import remove_boilerplate
+from barloom.llm.clustering import cluster_vectors
+from barloom.llm.collocations import collocations, strongest
 from barloom.llm.columns import whole_text, words_of
 from barloom.llm.embedding_dedup import near_duplicate_vectors
 from barloom.llm.packing import Layout, pack
@@ -18,6 +20,8 @@ from barloom.llm.sharding import assign_shards
 from barloom.llm.simhash import near_duplicate_classes
 from barloom.llm.substring_dedup import remove_repeated_windows
 from barloom.llm.vocabulary import tokenizer_file
+from barloom.llm.warc import WebArchive
+from barloom.plans.scratch import scratch_path
 
 
 def cross_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +134,36 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words that occur 100 times."""
+    scored = collocations(read_corpus(spark, data_dir), min_count=100, longest=5)
+    return strongest(scored.drop("cut"), count=2000)
+
+
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster among 16 after three rounds, and how tight the clusters are."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    found = cluster_vectors(vectors, dimensions=64, clusters=16, rounds=3, scale=64, seed=1)
+    [(inertia,)] = found.clusters.agg(F.sum("inertia")).collect()
+    clusters = found.clusters.select(
+        "cluster",
+        F.col("inertia").try_cast("long").alias("cluster_inertia"),
+        F.lit(inertia).try_cast("long").alias("inertia"),
+        F.expr("sha2(array_join(centroid::array<string>, ','), 256) AS centroid_sha256"),
+    )
+    members = found.members.join(F.broadcast(clusters), "cluster")
+    return members.select("vec_id", "cluster", "distance", *clusters.columns[1:])
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record, as read back from the WARC files that the pages are written to."""
+    archive = WebArchive(spark, scratch_path(spark, "warc"))
+    archive.write(read_corpus(spark, data_dir, "pages"), min_revisit_bytes=100)
+    return archive.records().select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, with all the columns that it has."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame
 
 
+class UnfinishedCommitWarning(UserWarning):
+    """A read met a commit that is running or has failed, so it may lack bars of that commit."""
+
+
 class RefusedError(ValueError):
     """A delivery was refused whole; the data held is as it was."""
 

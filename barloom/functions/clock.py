@@ -27,6 +27,11 @@ def market_day(ts: Column | str = "ts") -> Column:
     return F.date_from_unix_date(F.floor(wall_seconds(ts) / DAY).cast("int"))
 
 
+def market_month(ts: Column | str = "ts") -> Column:
+    """The first day of an instant's New York month."""
+    return F.trunc(market_day(ts), "month")
+
+
 def second_of_day(ts: Column | str = "ts") -> Column:
     """The New York clock time of an instant, in seconds after 00:00."""
     return F.pmod(wall_seconds(ts), F.lit(DAY))

@@ -2,17 +2,16 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.aggregates import merged_span, span
 from barloom.ingest import logs
 from barloom.ingest.admission import admit, against_catalog
-from barloom.ingest.recovery import recover
+from barloom.ingest.recovery import recover_if_needed
 from barloom.model import RAW_ADJUSTMENTS, SERIES
 from barloom.operators.catalog import series_spans
 from barloom.plans.joins import lookup_join
-from barloom.plans.scratch import materialize, written
+from barloom.plans.scratch import written
 from barloom.store.bar_store import BarStore
 from barloom.store.staging import Staging
 
@@ -40,45 +39,33 @@ def commit_accepted(
     other_logs: Mapping[str, DataFrame] | None = None,
 ) -> None:
     """Write the last accepted copy of each series. Earlier copies are never written."""
-    catalog = store.upserted_catalog(staging.choose(verdicts.where("wins")))
-    store.commit(staging, catalog, {logs.VERDICTS: verdicts, **(other_logs or {})})
+    staging.choose(verdicts.where("wins"))
+    store.commit(staging, {logs.VERDICTS: verdicts, **(other_logs or {})})
 
 
 def merge_increments(store: BarStore, batches: DataFrame) -> None:
     """Upsert day, week or month increments instant by instant, without reloading full histories.
 
     At each instant the rows of the highest ``batch_id`` replace all others. An increment that
-    starts after its series' last bar is appended, and the held files stay as they are. Only a
-    series that an increment reaches back into is rewritten. A restated series would end up on two
-    price bases, so its increments are logged as refused instead.
+    starts after its series' last bar is appended, and the held files stay as they are. One that
+    reaches back has its series rewritten, or, in a store with periods, just the periods that it
+    falls in. A restated series would end up on two price bases, so its increments are logged as
+    refused instead.
 
     Since a merge builds on the held bars, it first recovers the store from any failed commit.
     """
-    if store.failed_commits():
-        recover(store)
+    recover_if_needed(store)
     is_raw = F.col("adjustment").isin(*RAW_ADJUSTMENTS)
     arriving = batches.where(is_raw).withColumnRenamed("batch_id", "delivery_id")
     newest = arriving.groupBy(_INSTANT).agg(F.max("delivery_id").alias("delivery_id"))
     winners = written(arriving.join(newest, [*_INSTANT, "delivery_id"], "left_semi"))
-    spans = _spans(winners, span())
+    spans = against_catalog(series_spans(winners), store.catalog())
     overlaps = "nvl(first_ts <= held_last_ts, false) AS overlaps"
-    spans = materialize(
-        against_catalog(spans, store.catalog()).selectExpr(*spans.columns, overlaps)
-    )
-    overlapping, following = spans.where("overlaps"), spans.where("NOT overlaps").drop("overlaps")
-
-    routed = lookup_join(winners, spans.select(*SERIES, "overlaps"), SERIES)
+    routed = lookup_join(winners, spans.selectExpr(*SERIES, overlaps), SERIES)
     splices = routed.where("overlaps").drop("overlaps")
-    held = store.bars_with_origin(overlapping).drop("version")
-    extended = store.catalog().join(following, SERIES, "left_semi").unionByName(following)
     refused = {logs.REFUSED_INCREMENTS: series_spans(batches.where(~is_raw), "batch_id")}
     with store.staging() as staging:
-        merged = staging.hold(held.join(splices, _INSTANT, "left_anti").unionByName(splices))
-        changed = _spans(merged, span()).unionByName(_spans(extended, merged_span()))
-        store.commit(
-            staging, store.upserted_catalog(changed), refused, routed.where("NOT overlaps")
-        )
-
-
-def _spans(rows: DataFrame, totals: list[Column]) -> DataFrame:
-    return rows.groupBy(SERIES).agg(*totals, F.max("delivery_id").alias("delivery_id"))
+        touched = staging.limit_to(store.folders_of(splices))
+        held = store.bars_with_origin(touched).drop("version")
+        staging.hold(held.join(splices, _INSTANT, "left_anti").unionByName(splices))
+        store.commit(staging, refused, routed.where("NOT overlaps"))

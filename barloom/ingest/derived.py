@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.ingest import logs
-from barloom.model import INSTRUMENT, SERIES, SERIES_SCHEMA, SPAN
+from barloom.model import INSTRUMENT, SERIES, SERIES_SCHEMA
 from barloom.operators.adjust import split_and_dividend_adjusted
 from barloom.operators.filters import unadjusted_equities
 from barloom.plans.scratch import materialize
@@ -17,7 +17,7 @@ _BASIS_SCHEMA = f"{SERIES_SCHEMA}, bars_digest bigint, events_digest decimal(38,
 def refresh_adjusted(source: BarStore, target: BarStore) -> DataFrame:
     """Restate the ``adj_splitdiv`` series of ``target`` whose bars or events changed in ``source``.
 
-    With each series the target records what it was derived from: its source's span, delivery and
+    With each series the target records what it was derived from: its source's content digest and
     number of replacements, and a digest of its ticker's splits and dividends. Only series whose
     record is out of date are read and replaced, each whole, so none mixes two price bases. The
     first refresh builds them all.
@@ -27,9 +27,9 @@ def refresh_adjusted(source: BarStore, target: BarStore) -> DataFrame:
     splits, dividends = (
         source.side_table(name).read_or_empty() for name in ("splits", "dividends")
     )
-    bars_digest = F.xxhash64(*SPAN, F.zeroifnull("replacements"), "delivery_id")
+    bars_digest = F.xxhash64("rows", "digest", F.zeroifnull("replacements"))
     bases = (
-        unadjusted_equities(source.catalog())
+        unadjusted_equities(source.series_digests())
         .join(_replacements(source), SERIES, "left")
         .join(_event_digests(splits, dividends), INSTRUMENT, "left")
         .select(*SERIES, bars_digest.alias("bars_digest"), "events_digest")
@@ -48,7 +48,7 @@ def refresh_adjusted(source: BarStore, target: BarStore) -> DataFrame:
 
 
 def _replacements(store: BarStore) -> DataFrame:
-    """How often each series was replaced: corrected prices may keep both span and delivery id."""
+    """How often each series was replaced, since filing an equal copy also asks for a refresh."""
     verdicts = store.catalog_table.log(logs.VERDICTS, f"{SERIES_SCHEMA}, wins boolean")
     replaced = verdicts.where("wins").select(SERIES).unionByName(store.imports())
     return replaced.groupBy(SERIES).agg(F.count("*").alias("replacements"))

@@ -10,6 +10,7 @@ from barloom.operators.catalog import series_spans
 from barloom.plans.joins import lookup_join
 from barloom.plans.scratch import materialize
 from barloom.sources.tables import empty_table
+from barloom.store import digests
 from barloom.store.bar_store import BarStore
 
 _COPY = [*SPAN, "delivery_id", "version"]
@@ -19,17 +20,19 @@ def catalog_faults(store: BarStore) -> DataFrame:
     """The series on which the catalog and the stored bars disagree; none in a sound store.
 
     Each has the catalog's span, the ``found_`` one and a ``fault``: ``bars_missing``,
-    ``not_in_catalog`` or ``span_differs``. ``recover`` mends them.
+    ``not_in_catalog``, ``span_differs`` or ``content_differs``. ``recover`` mends them.
     """
     found_span = [f"found_{name}" for name in SPAN]
-    found = series_spans(store.bars()).toDF(*SERIES, *found_span)
+    measured = digests.rolled_up(digests.month_digests(store.bars_with_origin()), SERIES)
+    found = measured.select(*SERIES, *SPAN, "digest").toDF(*SERIES, *found_span, "found_digest")
     fault = (
         F.when(F.col("found_rows").isNull(), "bars_missing")
         .when(F.col("rows").isNull(), "not_in_catalog")
         .when(F.struct(*SPAN) != F.struct(*found_span), "span_differs")
+        .when(F.col("digest") != F.col("found_digest"), "content_differs")
     )
-    both = store.catalog().select(*SERIES, *SPAN).join(found, SERIES, "full")
-    return both.withColumn("fault", fault).where("fault IS NOT NULL")
+    both = store.series_digests().join(found, SERIES, "full").withColumn("fault", fault)
+    return both.where("fault IS NOT NULL").select(*SERIES, *SPAN, *found_span, "fault")
 
 
 def recover(store: BarStore) -> DataFrame:
@@ -40,10 +43,14 @@ def recover(store: BarStore) -> DataFrame:
     short is rolled back. A commit that failed midway is finished from its staging folder, which
     also brings back a series whose folder it had already dropped. Safe to run at any time.
 
+    A store with periods takes no commit on top of a failed one, so that one is just written again.
+
     Returns per series the ``rows_found`` before, its span after, and whether it was ``repaired``:
     given a copy that the published catalog did not know of. A series of which no copy is left has
     zero ``rows``; it leaves the catalog, and must be filed again.
     """
+    if store.by_period:
+        return _recover_periods(store)
     published = store.catalog_table.current_version()
     stored, failed = store.bars_with_origin(), store.failed_commits()
     staged = empty_table(store.spark, stored.schema)
@@ -72,8 +79,7 @@ def recover(store: BarStore) -> DataFrame:
     with store.staging() as staging:
         doubled = kept_of(stored, "copies > 1 AND NOT restored")
         staging.hold(doubled.unionByName(kept_of(staged, "restored")))
-        catalog = series.where("kept IS NOT NULL").select(*SERIES, "kept.*").drop("version")
-        store.commit(staging, catalog)
+        store.remeasure(staging)
     for left_over in failed.values():
         left_over.retire()
     return series.selectExpr(
@@ -86,6 +92,22 @@ def recover(store: BarStore) -> DataFrame:
     )
 
 
+def recover_if_needed(store: BarStore) -> None:
+    """Recover from any failed commit, before a job that builds on the held bars."""
+    if store.failed_commits():
+        recover(store)
+
+
+def _recover_periods(store: BarStore) -> DataFrame:
+    known = store.series_digests().selectExpr(*SERIES, "digest AS known_digest")
+    found = series_spans(store.bars_with_origin()).selectExpr(*SERIES, "rows AS rows_found")
+    before = materialize(known.join(found, SERIES, "full"))
+    store.finish_failed_commits()
+    repaired = "nvl2(rows, NOT (digest <=> known_digest AND rows <=> rows_found), false) AS repaired"
+    both = before.join(store.series_digests(), SERIES, "full")
+    return both.selectExpr(*SERIES, "rows_found", *SPAN, repaired).fillna(0, ["rows_found", "rows"])
+
+
 def _copies(rows: DataFrame, totals: list[Column]) -> DataFrame:
     return rows.groupBy(*SERIES, "version").agg(*totals, F.max("delivery_id").alias("delivery_id"))
 

@@ -18,7 +18,7 @@ def series_spans(bars: DataFrame, *also_by: str) -> DataFrame:
 
 
 def upsert_spans(catalog: DataFrame, spans: DataFrame) -> DataFrame:
-    """The catalog with the rows of ``spans`` in place of those for the same series."""
+    """The catalog, or its months, with the rows of ``spans`` in place of their series' rows."""
     return catalog.join(spans, SERIES, "left_anti").unionByName(spans)
 
 

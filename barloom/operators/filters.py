@@ -48,9 +48,9 @@ def filter_dates(bars: DataFrame, start: date | None = None, end: date | None =
     The bounds fold to constant instants, so the filter reaches the Parquet reader.
     """
     if start is not None:
-        bars = bars.where(F.col("ts") >= day_start(_date_literal(start)))
+        bars = bars.where(F.col("ts") >= day_start(date_literal(start)))
     if end is not None:
-        bars = bars.where(F.col("ts") < day_start(F.date_add(_date_literal(end), 1)))
+        bars = bars.where(F.col("ts") < day_start(F.date_add(date_literal(end), 1)))
     return bars
 
 
@@ -104,5 +104,6 @@ def trailing_periods(
     return within.select("period", *bars.columns)
 
 
-def _date_literal(day: date) -> Column:
+def date_literal(day: date) -> Column:
+    """A day as a constant, whatever the time zones of Python and the session."""
     return F.make_date(F.lit(day.year), F.lit(day.month), F.lit(day.day))

@@ -1,13 +1,15 @@
 """One place for every bar, with the catalog and side tables that describe them.
 
     bars/asset_type=/adjustment=/timeframe=/ticker=/   one folder per series
-    catalog/                                           one span per series, and the ingest logs
+        period=/                                       and, if asked for, per month or year of it
+    catalog/                                           spans, content digests and the ingest logs
     splits/ dividends/ contract_dates/ listings/       side tables
     metafiles/                                         side tables with no declared schema
 
 A store takes one writer at a time.
 """
 
+import warnings
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
@@ -16,23 +18,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom import model
-from barloom.model import BAR_COLUMNS, BAR_TYPE, SERIES, SPAN
+from barloom.errors import UnfinishedCommitWarning
+from barloom.functions.clock import market_day
+from barloom.model import BAR_COLUMNS, BAR_TYPE, SERIES
 from barloom.operators import filters
-from barloom.operators.catalog import series_spans, upsert_spans
+from barloom.operators.catalog import upsert_spans
 from barloom.plans.joins import lookup_join
-from barloom.plans.scratch import materialize_with, scratch_path
+from barloom.plans.scratch import materialize, materialize_with, scratch_path
 from barloom.plans.session import run_together
 from barloom.sources import files
+from barloom.store import digests
 from barloom.store.partitions import read_partitions, write_partitions
+from barloom.store.periods import PERIOD, period_of, prune_periods
 from barloom.store.snapshots import SnapshotTable
 from barloom.store.staging import DELIVERED_BAR_SCHEMA, Staging, sealed_stagings
 
 # delivery_id names the archive or batch a row came from. version names the commit that wrote the
-# series whole, and is null on bars that were appended to it.
+# folder whole, and is null on bars that were appended to it.
 _STORED_BAR_SCHEMA = f"{DELIVERED_BAR_SCHEMA}, version bigint"
-_CATALOG_SCHEMA = f"{model.SERIES_SCHEMA}, {model.SPAN_SCHEMA}, delivery_id bigint"
 _IMPORTS = "imports"
-_SIDE_TABLE_SCHEMAS = {
+SIDE_TABLE_SCHEMAS = {
     "splits": model.SPLIT_SCHEMA,
     "dividends": model.DIVIDEND_SCHEMA,
     "contract_dates": f"{model.ROLL_SCHEMA}, asset_type string",
@@ -41,14 +46,34 @@ _SIDE_TABLE_SCHEMAS = {
 
 
 class BarStore:
-    """A bar store rooted at any path that Spark can write to. All reads are lazy DataFrames."""
+    """A bar store rooted at any path that Spark can write to. All reads are lazy DataFrames.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``by_period`` gives a new store a folder for each month of a minute or five-minute series, and
+    for each year of any other. Commits then rewrite only the periods whose bars change. The store
+    remembers this, so it need not be said again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, *, by_period: bool = False):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.bars_path = f"{self.root}/bars"
-        self.catalog_table = SnapshotTable(spark, f"{self.root}/catalog", _CATALOG_SCHEMA)
-        self._staging_prefix = f"{self.root}/_staging"
+        self.catalog_table = SnapshotTable(spark, f"{self.root}/catalog", digests.NODE_SCHEMA)
+        self.staging_prefix = f"{self.root}/_staging"
+        self._period_marker = f"{self.root}/_BY_PERIOD"
+        if by_period and not self.by_period:
+            if files.any_match(spark, self.bars_path):
+                raise ValueError(f"{self.root} has no periods; import its bars into a new store")
+            files.create_marker(spark, self._period_marker)
+
+    @property
+    def by_period(self) -> bool:
+        """Whether a series has a folder for each period."""
+        return files.any_match(self.spark, self._period_marker)
+
+    @property
+    def folder_levels(self) -> list[str]:
+        """The columns that name a folder of bars, the least that a commit can replace."""
+        return [*SERIES, PERIOD] if self.by_period else SERIES
 
     def bars(
         self,
@@ -66,11 +91,20 @@ class BarStore:
         Levels and tickers pick folders, so other series are neither listed nor opened. ``start``
         and ``end`` are whole New York days, both included. ``hours="regular"`` needs an asset type
         that has a session, and raises ``ValueError`` otherwise.
+
+        While a commit is running, or has failed and awaits ``recover``, the series that it replaces
+        may be incomplete. Such a read gives an ``UnfinishedCommitWarning``.
         """
         levels = model.stated_levels(asset_type, adjustment, timeframe)
         tickers = None if ticker is None else filters.ticker_list(ticker)
-        bars = self._scan(_folder_pattern(levels, tickers)).select(BAR_COLUMNS)
-        bars = filters.select_tickers(bars, tickers)
+        version = self.catalog_table.current_version()
+        bars = self._scan(_folder_pattern(levels, tickers))
+        if self.failed_commits() or self.catalog_table.current_version() != version:
+            message = f"a commit to {self.root} is running or has failed; bars may be missing"
+            warnings.warn(message, UnfinishedCommitWarning, stacklevel=2)
+        if self.by_period:
+            bars = prune_periods(bars, start, end)
+        bars = filters.select_tickers(bars.select(BAR_COLUMNS), tickers)
         bars = filters.filter_dates(bars, start, end)
         return filters.filter_hours(bars, hours, asset_type)
 
@@ -78,27 +112,49 @@ class BarStore:
         """Bars with the ``delivery_id`` they came from and the ``version`` that wrote them.
 
         Given a table of ``series``, only their bar types are listed and only their files opened.
+        If it has a ``period``, only the bars of those periods are read.
         """
         if series is None:
             bars = self._scan()
         else:
+            key = [*SERIES, PERIOD] if PERIOD in series.columns else SERIES
             wanted, [bar_types] = materialize_with(
-                series.selectExpr(*SERIES, "1 AS wanted"), F.collect_set(F.struct(*BAR_TYPE))
+                series.selectExpr(*key, "1 AS wanted"), F.collect_set(F.struct(*BAR_TYPE))
             )
             folders = _any_of(_folder_pattern(levels.asDict(), None) for levels in bar_types)
             # Spark prunes folders by a join only if the other side has a filter.
-            bars = lookup_join(
-                self._scan(folders), wanted, SERIES, "left_semi", F.expr("wanted = 1")
-            )
+            bars = lookup_join(self._scan(folders), wanted, key, "left_semi", F.expr("wanted = 1"))
         return bars.select(*BAR_COLUMNS, "delivery_id", "version")
 
     def failed_commits(self) -> dict[int, Staging]:
         """The staging of every commit that failed since the last recovery, by its version."""
-        return sealed_stagings(self.spark, self._staging_prefix)
+        return sealed_stagings(self.spark, self.staging_prefix)
 
     def catalog(self) -> DataFrame:
         """Each series' first bar, last bar, row count and latest delivery; empty in a new store."""
-        return self.catalog_table.read_or_empty()
+        return self.catalog_table.read_or_empty().drop("digest")
+
+    def series_digests(self) -> DataFrame:
+        """The catalog with a ``digest`` of each series' bars, the sum of those of its months."""
+        if self.catalog_table.details(digests.LEAF_SCHEMA) is None:
+            return digests.rolled_up(self.month_digests(), SERIES)
+        return self.catalog_table.read()
+
+    def month_digests(self) -> DataFrame:
+        """The span and ``digest`` of every series and New York ``month``, as of the last commit.
+
+        A store whose catalog was published without them has them measured from its bars.
+        """
+        leaves = self.catalog_table.details(digests.LEAF_SCHEMA)
+        if leaves is not None:
+            return leaves
+        measured = digests.month_digests(self._scan())
+        return materialize(measured) if files.any_match(self.spark, self.bars_path) else measured
+
+    def folders_of(self, rows: DataFrame, day: str | None = None) -> DataFrame:
+        """The distinct folders that hold some bars, or the days in a column of series' rows."""
+        placed = rows.withColumn(PERIOD, period_of(day)) if day else _with_period(rows)
+        return placed.select(self.folder_levels).distinct()
 
     def imports(self) -> DataFrame:
         """A row for each time that ``import_bars`` wrote a series after the store's first load."""
@@ -148,7 +204,7 @@ class BarStore:
 
     def side_table(self, name: str) -> SnapshotTable:
         """The table ``splits``, ``dividends``, ``contract_dates`` or ``listings``."""
-        return SnapshotTable(self.spark, f"{self.root}/{name}", _SIDE_TABLE_SCHEMAS[name])
+        return SnapshotTable(self.spark, f"{self.root}/{name}", SIDE_TABLE_SCHEMAS[name])
 
     def metafile_table(self, asset_type: str, kind: str) -> SnapshotTable:
         """A side table that arrived as a bare CSV and has the schema inferred from it."""
@@ -159,26 +215,31 @@ class BarStore:
 
     @contextmanager
     def staging(self) -> Iterator[Staging]:
-        """A folder beside the bars to commit from. It is removed unless the block fails."""
-        with files.WorkFolder(self.spark, self._staging_prefix) as folder:
+        """A folder beside the bars to commit from. It is removed unless the block fails.
+
+        With periods a commit builds on the held bars, so any failed one is finished first.
+        """
+        if self.by_period and self.failed_commits():
+            self.finish_failed_commits()
+        with files.WorkFolder(self.spark, self.staging_prefix) as folder:
             yield Staging(self.spark, folder)
 
     def import_bars(self, bars: DataFrame, logs: Mapping[str, DataFrame] | None = None) -> None:
         """Store a table of bars unchecked, each of its series replacing any held copy."""
-        no_delivery = F.lit(None).cast("bigint")
-        bars = bars.select(BAR_COLUMNS).withColumn("delivery_id", no_delivery)
-
-        def catalog_with(bars: DataFrame) -> DataFrame:
-            return self.upserted_catalog(series_spans(bars).withColumn("delivery_id", no_delivery))
-
+        bars = bars.select(BAR_COLUMNS).withColumn("delivery_id", F.lit(None).cast("bigint"))
         if files.any_match(self.spark, self.bars_path):
             with self.staging() as staging:
-                held = staging.hold(bars)
-                imported = {_IMPORTS: held.select(SERIES).distinct()}
-                self.commit(staging, catalog_with(held), {**imported, **(logs or {})})
+                imported = {_IMPORTS: staging.hold(bars).select(SERIES).distinct()}
+                self.commit(staging, {**imported, **(logs or {})})
         else:
             # With nothing to lose, the first load of a store is spared its staged copy.
-            self._write(self.catalog_table.reserve_version(), bars, catalog_with(bars), logs)
+            version = self.catalog_table.reserve_version()
+            run_together(
+                self.spark,
+                lambda: self._write(_with_period(bars), version),
+                lambda: self._describe(version, digests.month_digests(bars), logs),
+            )
+            self.catalog_table.publish(version)
 
     def import_side_table(self, name: str, rows: DataFrame) -> None:
         """Store a side table's rows unchecked, replacing the held rows of their asset types."""
@@ -189,67 +250,116 @@ class BarStore:
         kept = held.join(arriving_types, "asset_type", "left_anti")
         table.replace(rows.select(held.columns).unionByName(kept))
 
-    def upserted_catalog(self, spans: DataFrame) -> DataFrame:
-        """The catalog with ``spans``, which have a ``delivery_id``, in place of the held ones."""
-        return upsert_spans(self.catalog(), spans.select(*SERIES, *SPAN, "delivery_id"))
-
     def commit(
         self,
         staging: Staging,
-        catalog: DataFrame,
         logs: Mapping[str, DataFrame] | None = None,
         appended: DataFrame | None = None,
     ) -> None:
-        """Replace the staged series whole, add any ``appended`` bars to theirs, and then publish.
+        """Put the staged bars in place, add any ``appended`` ones, and then publish the catalog.
 
-        ``catalog`` and the logs appear in one step. A job that stops before it leaves the old
-        catalog in force and its staging in place, so it can be run again or finished by
-        ``recover``.
-        """
-        version = self.catalog_table.reserve_version()
-        staging.seal(version)
-        self._write(version, staging.bars(), catalog, logs, appended)
+        The staged bars replace their whole series, unless the staging is limited to some folders.
+        Of a whole series, a period that comes again unchanged keeps its files.
 
-    def _write(
-        self,
-        version: int,
-        whole: DataFrame,
-        catalog: DataFrame,
-        logs: Mapping[str, DataFrame] | None,
-        appended: DataFrame | None = None,
-    ) -> None:
-        def write(bars: DataFrame, copy: int | None, mode: str) -> None:
-            stored = bars.select(
-                *BAR_COLUMNS, "delivery_id", F.lit(copy).cast("long").alias("version")
-            )
-            write_partitions(stored, self.bars_path, SERIES, ["ts"], mode)
+        Spans, digests and logs appear in one step, and no held bar is read for them. A job that
+        stops before it leaves the old catalog in force and its staging in place, so it can be run
+        again or finished by ``recover``.
+        """
+        staged, held, folders = staging.bars(), self.month_digests(), staging.folders()
+        arriving = digests.month_digests(staged)
+        if folders is not None:
+            placed = held.withColumn(PERIOD, period_of("month"))
+            kept = placed.join(folders, self.folder_levels, "left_anti").drop(PERIOD)
+            months = kept.unionByName(arriving)
+        else:
+            if self.by_period:
+                arriving = materialize(arriving)
+                displaced = held.join(arriving, SERIES, "left_semi")
+                changed = digests.differences(arriving, displaced, digests.MONTH)
+                folders = staging.limit_to(self.folders_of(changed, "month"))
+            months = upsert_spans(held, arriving)
+        if appended is not None:
+            added = digests.month_digests(appended)
+            months = digests.rolled_up(months.unionByName(added), digests.MONTH)
 
         def write_bars() -> None:
-            # A first write has nothing to replace, and is spared the extra move of every folder.
-            first = not files.any_match(self.spark, self.bars_path)
-            write(whole, version, "errorifexists" if first else "overwrite")
+            self._replace(staged, folders, version)
             if appended is not None:
-                write(appended, None, "append")
+                self._write(_with_period(appended), None)
 
-        run_together(
-            self.spark, write_bars, lambda: self.catalog_table.write(version, catalog, logs)
-        )
+        version = self.catalog_table.reserve_version()
+        staging.seal(version)
+        run_together(self.spark, write_bars, lambda: self._describe(version, months, logs))
         self.catalog_table.publish(version)
 
+    def remeasure(self, repairs: Staging | None = None) -> None:
+        """Publish spans and digests measured from all bars, after putting ``repairs`` in place."""
+        version = self.catalog_table.reserve_version()
+        if repairs is not None:
+            repairs.seal(version)
+            self._replace(repairs.bars(), repairs.folders(), version)
+        self._describe(version, digests.month_digests(self._scan()), None)
+        self.catalog_table.publish(version)
+
+    def finish_failed_commits(self) -> None:
+        """Write again the folders of the commits that failed since the last one that did not."""
+        published, failed = self.catalog_table.current_version(), self.failed_commits()
+        for version in sorted(failed):
+            if version > published:
+                self._replace(failed[version].bars(), failed[version].folders(), version)
+        self.remeasure()
+        for left_over in failed.values():
+            left_over.retire()
+
+    def _describe(
+        self, version: int, months: DataFrame, logs: Mapping[str, DataFrame] | None
+    ) -> None:
+        months = self.catalog_table.write_details(version, months)
+        self.catalog_table.write(version, digests.rolled_up(months, SERIES), logs)
+
+    def _replace(self, bars: DataFrame, folders: DataFrame | None, version: int) -> None:
+        bars = _with_period(bars)
+        if folders is not None:
+            # Spark replaces only folders that it has a row for. One without an instant is no bar.
+            levels = self.folder_levels
+            emptied = folders.join(bars.select(levels).distinct(), levels, "left_anti")
+            bars = lookup_join(bars, folders, levels, "left_semi")
+            bars = bars.unionByName(emptied, allowMissingColumns=True)
+        self._write(bars, version)
+
+    def _write(self, bars: DataFrame, version: int | None) -> None:
+        """Replace the folders that some bars fall in, or, without a version, add to them."""
+        levels = self.folder_levels
+        stored = bars.select(
+            "ts", *model.VALUES, *levels, "delivery_id", F.lit(version).cast("long").alias("version")
+        )
+        # A first write has nothing to replace, and is spared the extra move of every folder.
+        first = not files.any_match(self.spark, self.bars_path)
+        mode = "append" if version is None else "errorifexists" if first else "overwrite"
+        write_partitions(stored, self.bars_path, levels, ["ts"], mode)
+
     def _scan(self, pattern: str = "") -> DataFrame:
-        bars = read_partitions(self.spark, self.bars_path, _STORED_BAR_SCHEMA, pattern)
+        by_period = self.by_period
+        schema = f"{_STORED_BAR_SCHEMA}, {PERIOD} date" if by_period else _STORED_BAR_SCHEMA
+        bars = read_partitions(self.spark, self.bars_path, schema, pattern).where("ts IS NOT NULL")
         # Spark files an empty string in the same folder as null, and a level is never null.
-        return bars.fillna("", SERIES)
+        return (bars if by_period else _with_period(bars)).fillna("", SERIES)
 
 
-def scratch_store(spark: SparkSession, bars: DataFrame | None = None) -> BarStore:
+def scratch_store(
+    spark: SparkSession, bars: DataFrame | None = None, *, by_period: bool = False
+) -> BarStore:
     """A new store under ``spark.checkpoint.dir``, empty or holding ``bars``."""
-    store = BarStore(spark, scratch_path(spark, "store"))
+    store = BarStore(spark, scratch_path(spark, "store"), by_period=by_period)
     if bars is not None:
         store.import_bars(bars)
     return store
 
 
+def _with_period(bars: DataFrame) -> DataFrame:
+    return bars.withColumn(PERIOD, period_of(market_day()))
+
+
 def _folder_pattern(levels: Mapping[str, str], tickers: list[str] | None) -> str:
     """The shortest glob below ``bars/`` that covers a selector."""
     parts = [_folder(level, levels[level]) if level in levels else "*" for level in BAR_TYPE]

@@ -31,14 +31,20 @@ class SnapshotTable:
 
     def exists(self) -> bool:
         """True once a version has been published."""
-        return bool(self._published())
+        return self._current() is not None
 
     def read(self) -> DataFrame:
         """The newest version. Raises ``FileNotFoundError`` if the table was never stored."""
-        versions = self._published()
-        if not versions:
+        if (current := self._current()) is None:
             raise FileNotFoundError(f"nothing has been stored at {self.path} yet")
-        return self._read(self.schema, f"{versions[-1]}/rows")
+        return self._read(self.schema, f"{current}/rows")
+
+    def details(self, schema: str) -> DataFrame | None:
+        """The table that the newest version's rows sum up, if it was written with one."""
+        current = self._current()
+        if current and files.any_match(self.spark, f"{current}/details"):
+            return self._read(schema, f"{current}/details")
+        return None
 
     def read_or_empty(self) -> DataFrame:
         """The newest version, or no rows with the declared schema."""
@@ -56,7 +62,16 @@ class SnapshotTable:
 
     def current_version(self) -> int:
         """The number of the newest published version; 0 before the first."""
-        return _highest_version(self._published())
+        current = self._current()
+        return _highest_version([current] if current else [])
+
+    def superseded(self) -> list[str]:
+        """The folders that no new read needs: earlier rows, and versions that failed. Logs stay."""
+        current, published = self._current() or "", set(self._published())
+        failed = [each for each in files.glob(self.spark, f"{self.path}/v*") if each not in published]
+        tables = files.glob(self.spark, f"{self.path}/v*/{{rows,details}}")
+        earlier = [each for each in tables if each.rpartition("/")[0] in published]
+        return sorted(folder for folder in failed + earlier if folder < current)
 
     def reserve_version(self) -> int:
         """Claim the next version number. Numbers left by failed jobs are not used again."""
@@ -64,6 +79,12 @@ class SnapshotTable:
         files.create_marker(self.spark, f"{self._folder(version)}/_RESERVED")
         return version
 
+    def write_details(self, version: int, details: DataFrame) -> DataFrame:
+        """Write the table that a reserved version's rows will sum up, and read it back."""
+        path = f"{self._folder(version)}/details"
+        write_parquet(details, path)
+        return self._read(details.schema.toDDL(), path)
+
     def write(
         self, version: int, rows: DataFrame, logs: Mapping[str, DataFrame] | None = None
     ) -> None:
@@ -97,6 +118,12 @@ class SnapshotTable:
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version:010d}"
 
+    def _current(self) -> str | None:
+        for folder in reversed(files.glob(self.spark, f"{self.path}/v*")):
+            if files.any_match(self.spark, f"{folder}/{_MARKER}"):
+                return folder
+        return None
+
     def _published(self) -> list[str]:
         markers = files.glob(self.spark, f"{self.path}/v*/{_MARKER}")
         return [marker.removesuffix(f"/{_MARKER}") for marker in markers]

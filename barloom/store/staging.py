@@ -36,6 +36,15 @@ class Staging:
         """Let only one ``delivery_id`` of each series in ``copies`` count, and read those back."""
         return written(copies, f"{self.folder}/chosen")
 
+    def limit_to(self, folders: DataFrame) -> DataFrame:
+        """Replace just these folders of the store, emptying any that no staged bar falls in."""
+        return written(folders, f"{self.folder}/folders")
+
+    def folders(self) -> DataFrame | None:
+        """The folders to replace, or None if the staged series are replaced whole."""
+        path = f"{self.folder}/folders"
+        return self.spark.read.parquet(path) if files.any_match(self.spark, path) else None
+
     def bars(self) -> DataFrame:
         """The bars to commit."""
         reader = self.spark.read.schema(DELIVERED_BAR_SCHEMA).options(**VERIFY_PAGE_CHECKSUMS)

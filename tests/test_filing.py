@@ -27,6 +27,7 @@ from tests.builders import (
 )
 from tests.compare import assert_same_rows
 from tests.naive import NaiveStore
+from tests.stores import assert_described, bar_files, die
 
 REQUEST = ArchiveRequest("stock", "1day", "adj_split", ticker_range="A")
 
@@ -45,24 +46,12 @@ def file_zip(store, tmp_path):
     return file
 
 
-def die(*arguments, **options):
-    raise OSError("lost the cluster")
-
-
 def drop_a_folder_and_die(bars, path, *arguments):
     [folder] = Path(path).rglob("ticker=AA")
     shutil.rmtree(folder)
     die()
 
 
-def bar_files(store) -> set[Path]:
-    return set(Path(store.bars_path).rglob("*.parquet"))
-
-
-def assert_catalog_describes_bars(store) -> None:
-    assert_same_rows(store.catalog().select(*SERIES, *SPAN), series_spans(store.bars()))
-
-
 def test_a_history_can_be_filed_again_and_extended(store, file_zip):
     members = {
         "AA_1.txt": payload("2020-01-01", 2), "AA_2.txt": payload("2020-01-03", 1), "AB_1.txt": ""
@@ -78,7 +67,7 @@ def test_a_history_can_be_filed_again_and_extended(store, file_zip):
         ("AA", ny("2020-01-01 16:00"), ny("2020-01-08 16:00"), 8),
         ("AA-DELISTED", ny("2010-06-01 16:00"), ny("2010-06-03 16:00"), 3),
     ]
-    assert_catalog_describes_bars(store)
+    assert_described(store)
 
 
 def test_one_conflict_refuses_the_whole_archive_unless_overridden(store, file_zip):
@@ -97,7 +86,7 @@ def test_one_conflict_refuses_the_whole_archive_unless_overridden(store, file_zi
 
     file_zip(another_history, on_conflict="replace")
     assert rows(store.catalog(), "ticker", "rows") == [("AA", 20), ("AB", 1)]
-    assert_catalog_describes_bars(store)
+    assert_described(store)
 
 
 def test_a_conflict_error_carries_every_conflict(store, file_zip):
@@ -131,7 +120,7 @@ def test_an_unpacked_archive_extends_what_its_zip_filed(spark, store, file_zip,
     outcomes = barloom.file_unzipped(store, barloom.read_payload_folder(spark, folder, REQUEST))
     assert rows(outcomes, "outcome", "tickers", "rows") == [("filed", 1, 5)]
     assert rows(logs.series_verdicts(store), "status") == ["extended", "new"]
-    assert_catalog_describes_bars(store)
+    assert_described(store)
 
 
 def test_every_outcome_in_one_run(spark, store):
@@ -201,7 +190,7 @@ def test_random_batches_are_assessed_as_if_one_at_a_time(spark, store, seed):
     assert dict(rows(logs.filing_counts(store), "ticker", "filings")) == {
         key[3]: n for key, n in naive.filings.items()
     }
-    assert_catalog_describes_bars(store)
+    assert_described(store)
 
 
 def test_other_series_keep_their_files(spark, store):
@@ -229,7 +218,7 @@ def test_increments_replace_instants_and_spare_restated_series(spark, store):
         assert [close for _, close in merged] == [1, 2, None, None, 3, 3]
     assert_same_rows(store.bars(adjustment="adj_split"), restated)
     assert set(rows(logs.refused_increments(store), "batch_id")) == {3}
-    assert_catalog_describes_bars(store)
+    assert_described(store)
 
 
 @pytest.mark.parametrize("remedy", ["run again", "recover"])
@@ -247,7 +236,7 @@ def test_a_commit_that_dies_before_the_catalog_can_be_finished(spark, store, mon
     else:
         file_batches(store, batch)
     assert rows(store.catalog(), "rows") == [2]
-    assert_catalog_describes_bars(store)
+    assert_described(store)
 
 
 def test_recovery_keeps_the_newest_complete_copy(spark, store):
@@ -279,7 +268,7 @@ def test_recovery_keeps_the_newest_complete_copy(spark, store):
         ("FINE", 2, 2, False),
         ("NEW", 1, 1, True),
     ]
-    assert_catalog_describes_bars(store)
+    assert_described(store)
     after = bar_files(store)
     assert not any(rows(barloom.recover(store), "repaired"))
     assert bar_files(store) == after
@@ -319,7 +308,7 @@ def test_a_commit_that_dies_with_a_folder_dropped_loses_no_series(
         ("AB", 2, 3, True),
         ("AC", 2, 2, False),
     ]
-    assert_catalog_describes_bars(store)
+    assert_described(store)
 
 
 def test_a_merge_run_again_after_a_crash_keeps_the_history(spark, store, monkeypatch):
@@ -330,7 +319,7 @@ def test_a_merge_run_again_after_a_crash_keeps_the_history(spark, store, monkeyp
         barloom.merge_increments(store, increment)
     barloom.merge_increments(store, increment)
     assert rows(store.bars(), "close") == [1, 3, 4] and not store.failed_commits()
-    assert_catalog_describes_bars(store)
+    assert_described(store)
 
 
 def test_a_new_day_is_appended_once_even_across_a_crash(spark, store, monkeypatch):
@@ -340,7 +329,7 @@ def test_a_new_day_is_appended_once_even_across_a_crash(spark, store, monkeypatc
         "2020-01-03", [9], ticker="AB", batch_id=1
     )
     barloom.merge_increments(store, batches_table(spark, new_day))
-    assert_catalog_describes_bars(store)
+    assert_described(store)
     assert rows(
         barloom.recover(store), "ticker", "rows", "repaired"
     ) == [("AA", 3, False), ("AB", 1, False)]
@@ -352,7 +341,7 @@ def test_a_new_day_is_appended_once_even_across_a_crash(spark, store, monkeypatc
         barloom.merge_increments(store, next_day)
     barloom.merge_increments(store, next_day)
     assert rows(store.bars(), "close") == [1, 2, 3, 4, 9]
-    assert_catalog_describes_bars(store)
+    assert_described(store)
 
 
 def test_an_adjusted_store_follows_corrections_that_keep_span_and_delivery(spark, store, tmp_path):
@@ -391,5 +380,5 @@ def test_an_adjusted_store_restates_only_what_changed(spark, store, tmp_path):
         adjusted.bars(adjustment="adj_splitdiv"), "ticker", "close"
     ) == list(zip(names, (3, 2, 4)))
     assert [file.parent.name for file in before & bar_files(adjusted)] == ["ticker=untouched"]
-    assert_catalog_describes_bars(adjusted)
+    assert_described(adjusted)
     assert barloom.refresh_adjusted(store, adjusted).isEmpty()

@@ -5,6 +5,7 @@ from barloom.errors import (
     DamagedPayloadError,
     NotOfferedError,
     RefusedError,
+    UnfinishedCommitWarning,
     UnreadableArchiveError,
 )
 from barloom.ingest.archives import Filed, file_archive, file_archives, file_unzipped
@@ -13,6 +14,9 @@ from barloom.ingest.derived import refresh_adjusted
 from barloom.ingest.recovery import catalog_faults, recover
 from barloom.ingest.side_tables import load_listing_file, load_metafile, load_served
 from barloom.ingest.sweeps import Swept, sweep_bundle, sweep_bundles
+from barloom.maintenance.compaction import compact
+from barloom.maintenance.replicas import changed_months, sync_replica
+from barloom.maintenance.retention import superseded_copies
 from barloom.operators.bundles import Bundle
 from barloom.sources.archives import landed_zips
 from barloom.sources.metafiles import landed_metafiles
@@ -30,8 +34,11 @@ __all__ = [
     "NotOfferedError",
     "RefusedError",
     "Swept",
+    "UnfinishedCommitWarning",
     "UnreadableArchiveError",
     "catalog_faults",
+    "changed_months",
+    "compact",
     "file_archive",
     "file_archives",
     "file_batches",
@@ -45,7 +52,9 @@ __all__ = [
     "read_payload_folder",
     "recover",
     "refresh_adjusted",
+    "superseded_copies",
     "sweep_bundle",
     "sweep_bundles",
+    "sync_replica",
     "zip_files",
 ]

@@ -14,6 +14,7 @@ from barloom import ArchiveRequest, BarStore, model
 from barloom.ingest import logs
 from barloom.ingest.admission import CONFLICT_POLICIES
 from barloom.jobs import named_queries
+from barloom.maintenance.compaction import file_census
 from barloom.operators.bundles import read_bundles
 from barloom.plans.parquet import write_parquet
 from barloom.store.partitions import read_bars
@@ -30,6 +31,9 @@ _TABLES = {
     "conflicts": logs.conflicts,
     "damaged_lines": logs.damaged_lines,
     "catalog_faults": barloom.catalog_faults,
+    "digests": BarStore.month_digests,
+    "files": file_census,
+    "superseded": barloom.superseded_copies,
 }
 
 
@@ -65,7 +69,7 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _import(spark: SparkSession, options: Namespace) -> DataFrame:
     """Copy existing Parquet bars, flat or in folders by level, into a store."""
-    store = BarStore(spark, options.store)
+    store = BarStore(spark, options.store, by_period=options.by_period)
     store.import_bars(read_bars(spark, options.bars))
     return store.catalog()
 
@@ -119,7 +123,7 @@ def _read(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _show(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Show a store's catalog, a side table or a log."""
+    """Show a store's catalog, digests or files, a side table or a log."""
     return _TABLES[options.table](BarStore(spark, options.store))
 
 
@@ -133,6 +137,19 @@ def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     return barloom.refresh_adjusted(BarStore(spark, options.source), BarStore(spark, options.store))
 
 
+def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Merge the small files that appends have left in a store."""
+    return barloom.compact(BarStore(spark, options.store))
+
+
+def _sync(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Copy to a replica the months in which it differs from its primary store."""
+    primary = BarStore(spark, options.primary)
+    if options.dry_run:
+        return barloom.changed_months(primary, BarStore(spark, options.store))
+    return barloom.sync_replica(primary, BarStore(spark, options.store, by_period=options.by_period))
+
+
 def _purpose(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
@@ -164,7 +181,12 @@ def _parser() -> ArgumentParser:
     run.add_argument("job", choices=named_queries(), metavar="job")
     run.add_argument("data_dir")
 
-    add("import", _import, "store", "bars")
+    sync = add("sync", _sync, "store", "primary")
+    sync.add_argument("--dry-run", action="store_true", help="only name the months that differ")
+    for starting in (add("import", _import, "store", "bars"), sync):
+        starting.add_argument(
+            "--by-period", action="store_true", help="give a new store folders by month or year"
+        )
 
     file = add("file", _file, "store", "zip")
     file.add_argument("--asset-type", choices=model.ASSET_TYPES, required=True)
@@ -197,5 +219,6 @@ def _parser() -> ArgumentParser:
 
     add("show", _show, "store").add_argument("table", choices=_TABLES)
     add("recover", _recover, "store")
+    add("compact", _compact, "store")
     add("refresh", _refresh, "store", "source")
     return parser

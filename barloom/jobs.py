@@ -6,7 +6,9 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-_PACKAGES = ("store", "sources", "ingest", "streaming", "operators", "quality", "analytics")
+_PACKAGES = (
+    "store", "sources", "ingest", "maintenance", "streaming", "operators", "quality", "analytics"
+)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

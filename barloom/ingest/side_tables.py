@@ -15,6 +15,7 @@ from barloom.ingest import logs
 from barloom.plans.scratch import materialize
 from barloom.sources import metafiles
 from barloom.sources.listings import parse_listings, read_listing
+from barloom.sources.quoted_csv import UNCLOSED_QUOTE
 from barloom.store.bar_store import BarStore
 
 _SNAPSHOT = ["asset_type", "served_on"]
@@ -45,9 +46,7 @@ def assess_snapshots(parsed: DataFrame) -> DataFrame:
 
 def apply_snapshots(held: DataFrame, parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The table ``held`` with each loaded snapshot's records in place of its asset type's rows."""
-    loaded = verdicts.where("status = 'loaded'").select(_SNAPSHOT)
-    # At most one snapshot is loaded for each of the few asset types, so this side may be broadcast.
-    loaded = F.broadcast(loaded)
+    loaded = _loaded(verdicts)
     arriving = parsed.where("state = 'record'").join(loaded, _SNAPSHOT, "left_semi")
     kept = held.join(loaded, "asset_type", "left_anti")
     return arriving.select(held.columns).unionByName(kept)
@@ -63,10 +62,12 @@ def load_events(store: BarStore, lines: DataFrame, kind: str) -> DataFrame:
 
 
 def load_served(store: BarStore, served: DataFrame, kind: str) -> DataFrame:
-    """As ``load_events``, from a table of served files that are zips or bare CSVs."""
-    model.require_one_of(kind, metafiles.EVENT_LAYOUTS, "kind")
-    lines = metafiles.read_metafiles(served.where(F.col("kind") == kind))
-    return _load(store, metafiles.EVENT_LAYOUTS[kind].table, metafiles.parse_served(lines, kind))
+    """Load one kind from a table of served files, as ``load_metafile`` does from one file.
+
+    The newest sound file of each asset type is loaded. Returns every file's verdict.
+    """
+    model.require_one_of(kind, model.METAFILE_KINDS, "kind")
+    return _load_kind(store, metafiles.read_metafiles(served.where(F.col("kind") == kind)), kind)
 
 
 def load_listings(store: BarStore, lines: DataFrame) -> DataFrame:
@@ -98,7 +99,8 @@ def load_metafile(store: BarStore, path: str, asset_type: str, kind: str) -> int
 
     Splits, dividends and contract dates go to the store's readers of those names; as a bare CSV
     they need a header such as ``ticker,date,ratio``. Any other kind goes to
-    ``store.metafile_table``.
+    ``store.metafile_table``. A CSV's delimiter is told from its content, and its quoted fields may
+    hold delimiters, doubled quotes and line breaks.
 
     Raises a ``RefusedError``, and keeps the stored rows, if the file is damaged or holds no data.
     """
@@ -107,14 +109,9 @@ def load_metafile(store: BarStore, path: str, asset_type: str, kind: str) -> int
     served = metafiles.served_file(store.spark, path, asset_type, kind, date.today())
     lines = metafiles.read_metafiles(served)
     if broken := lines.where("error IS NOT NULL").first():
-        raise UnreadableArchiveError(f"{path}: {broken.error}")
-    if layout := metafiles.EVENT_LAYOUTS.get(kind):
-        return _records_loaded(
-            _load(store, layout.table, metafiles.parse_served(lines, kind)), path
-        )
-    if first_column := load_bare_tables(store, lines).first():
-        return first_column.rows
-    raise DamagedPayloadError(f"{path} is no CSV with a header, as {kind} must be")
+        refusal = DamagedPayloadError if broken.error == UNCLOSED_QUOTE else UnreadableArchiveError
+        raise refusal(f"{path}: {broken.error}")
+    return _records_loaded(_load_kind(store, lines, kind), path)
 
 
 def load_listing_file(store: BarStore, path: str, asset_type: str) -> int:
@@ -124,6 +121,24 @@ def load_listing_file(store: BarStore, path: str, asset_type: str) -> int:
     return _records_loaded(load_listings(store, lines), path)
 
 
+def _load_kind(store: BarStore, lines: DataFrame, kind: str) -> DataFrame:
+    if layout := metafiles.EVENT_LAYOUTS.get(kind):
+        return _load(store, layout.table, metafiles.parse_served(lines, kind))
+    records = metafiles.bare_records(lines).where("fields IS NOT NULL")
+    others = lines.where("fields IS NULL").selectExpr(
+        *_SNAPSHOT, "nvl2(error, 'damaged', 'ignored') AS state", "line_id", "error AS line"
+    )
+    states = others.unionByName(records.selectExpr(*_SNAPSHOT, "'record' AS state"), True)
+    verdicts = materialize(assess_snapshots(states))
+    load_bare_tables(store, lines.join(_loaded(verdicts), _SNAPSHOT, "left_semi"))
+    return verdicts
+
+
+def _loaded(verdicts: DataFrame) -> DataFrame:
+    # At most one snapshot is loaded for each of the few asset types, so they may be broadcast.
+    return F.broadcast(verdicts.where("status = 'loaded'").select(_SNAPSHOT))
+
+
 def _load(store: BarStore, name: str, parsed: DataFrame) -> DataFrame:
     table = store.side_table(name)
     parsed = materialize(parsed)

@@ -30,9 +30,10 @@ WIDTH_WITHOUT_LINES = 6
 # How a zip begins: with its first member, or, if it has none, with the end of its directory.
 _ZIP_SIGNATURES = (b"PK\x03\x04", b"PK\x05\x06")
 _BLOCKS_PER_BATCH = 64
-_PAYLOAD_WITH_TICKER = re.compile(r"(?!\.?_)[^/_]*_[^/]*\.txt")
+PAYLOAD_WITH_TICKER = re.compile(r"(?!\.?_)[^/_]*_[^/]*\.txt")
+_LINE_END = re.compile(rb"[\r\n]")
 _UNDECODABLE_BYTE = re.compile("[\udc80-\udcff]")
-_CORRUPTION = (
+CORRUPTION = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
@@ -44,12 +45,18 @@ _CORRUPTION = (
 )
 
 
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a mounted or remote path, and the path within it."""
+    if path.startswith(("/", "file:")):
+        return fs.LocalFileSystem(), re.sub(r"^file:(//)?", "", path)
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
+
+
 def _open_path(path: str) -> BinaryIO:
     """Open a mounted or remote file for random access."""
-    if path.startswith(("/", "file:")):
-        return open(re.sub(r"^file:(//)?", "", path), "rb")
-    file_system, inner = fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
-    return file_system.open_input_file(inner)
+    file_system, inner = locate(path)
+    is_mounted = isinstance(file_system, fs.LocalFileSystem)
+    return open(inner, "rb") if is_mounted else file_system.open_input_file(inner)
 
 
 def unzip_batches(
@@ -83,20 +90,21 @@ def _beside(kept: pa.RecordBatch, blocks: list[dict]) -> pa.RecordBatch:
 def _archive_blocks(archive: dict, block_chars: int, or_bare: bool) -> Iterator[dict]:
     in_memory = "content" in archive
     # A failing disk or network is no verdict on the archive: the task fails and is tried again.
-    corruption = (*_CORRUPTION, OSError) if in_memory else _CORRUPTION
+    corruption = (*CORRUPTION, OSError) if in_memory else CORRUPTION
     with io.BytesIO(archive["content"]) if in_memory else _open_path(archive["path"]) as file:
         if or_bare and file.read(4) not in _ZIP_SIGNATURES:
-            file.seek(0)
-            if archive["split"] == 0:
-                yield from _line_blocks(file, block_chars)
+            start = archive["split"] * archive["split_bytes"]
+            yield from _bare_blocks(file, start, start + archive["split_bytes"], block_chars)
             return
         try:
             opened = zipfile.ZipFile(file)
+            if any(info.header_offset < 0 for info in opened.infolist()):
+                raise zipfile.BadZipFile("its start is missing")
             width = _payload_width(opened)
             for info in opened.infolist():
                 if _split_of(info, archive) == archive["split"]:
                     member = {"member": info.filename, "bytes": info.file_size, "width": width}
-                    for block in _line_blocks(opened.open(info), block_chars):
+                    for block in line_blocks(opened.open(info), block_chars):
                         yield member | block
         except corruption as error:
             yield {"first_line_no": 1, "text": "", "error": f"{type(error).__name__}: {error}"}
@@ -111,19 +119,45 @@ def _as_text(content: BinaryIO) -> TextIO:
     return io.TextIOWrapper(content, encoding="utf-8", errors="surrogateescape")
 
 
-def _line_blocks(content: BinaryIO, block_chars: int) -> Iterator[dict]:
+def line_blocks(content: BinaryIO, block_chars: int) -> Iterator[dict]:
     """A member's text in blocks that end with a line; an empty member gives one empty block."""
     line_no = 1
     with _as_text(content) as stream:
         blocks = iter(lambda: stream.read(block_chars) + stream.readline(), "")
         for text in chain([next(blocks, "")], blocks):
-            decoded = text if text.isascii() else _UNDECODABLE_BYTE.sub("\ufffd", text)
-            yield {"first_line_no": line_no, "text": decoded}
+            yield {"first_line_no": line_no, "text": _valid(text)}
             line_no += text.count("\n")
 
 
+def _bare_blocks(file: BinaryIO, start: int, stop: int, block_bytes: int) -> Iterator[dict]:
+    """The lines that start in a range of bytes, endings and all, numbered by their first byte."""
+    stop = min(stop, file.seek(0, io.SEEK_END))
+    position = _line_end(file, start - 1) if start else 0
+    while position < stop:
+        end = _line_end(file, min(position + block_bytes, stop) - 1)
+        file.seek(position)
+        encoding = "utf-8" if position else "utf-8-sig"
+        text = file.read(end - position).decode(encoding, "surrogateescape")
+        yield {"first_line_no": position + 1, "text": _valid(text)}
+        position = end
+
+
+def _line_end(file: BinaryIO, position: int) -> int:
+    """The offset after the first CR or LF from a position on, or else the end of the file."""
+    file.seek(position)
+    while piece := file.read(4096):
+        if found := _LINE_END.search(piece):
+            return position + found.end()
+        position += len(piece)
+    return position
+
+
+def _valid(text: str) -> str:
+    return text if text.isascii() else _UNDECODABLE_BYTE.sub("\ufffd", text)
+
+
 def _payload_width(opened: zipfile.ZipFile) -> int:
-    for name in sorted(filter(_PAYLOAD_WITH_TICKER.fullmatch, opened.namelist())):
+    for name in sorted(filter(PAYLOAD_WITH_TICKER.fullmatch, opened.namelist())):
         with _as_text(opened.open(name)) as stream:
             for line in stream:
                 if line.strip(" \t\n"):

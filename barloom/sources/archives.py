@@ -36,12 +36,14 @@ _REQUIRED_FOLDERS = {
 _OPTIONAL_FOLDERS = ("period", "ticker_range", "selector")
 
 
-def landed_zips(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def landed_zips(
+    reader: DataFrameReader | DataStreamReader, folder: str, *also: Column
+) -> DataFrame:
     """The zips below a folder as archives, through ``spark.read`` or ``spark.readStream``.
 
     Folder names state each request and the file name is the archive's id, as in
     ``kind=bars/asset_type=fx/adjustment=UNADJUSTED/timeframe=1day/period=full/17.zip``. Zips of
-    side tables are passed over.
+    side tables are passed over. ``also`` adds columns made from those of a ``binaryFile``.
     """
     zips = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     zips = zips.options(recursiveFileLookup=True, pathGlobFilter="*.zip").load(folder)
@@ -62,6 +64,7 @@ def landed_zips(reader: DataFrameReader | DataStreamReader, folder: str) -> Data
         *(stated(name).alias(name) for name in (*_REQUIRED_FOLDERS, *_OPTIONAL_FOLDERS)),
         "path",
         F.col("length").alias("size"),
+        *also,
     )
 
 
@@ -80,6 +83,7 @@ def unzip(
     ``width``: the fields in the first line of its first payload with a ticker. Every member has a
     block starting at line 1. Content that is no intact zip ends with a row that has an ``error``.
     With ``or_bare``, content that does not begin like a zip is read as one member without a name.
+    Its blocks keep their line endings, and ``first_line_no`` counts bytes there.
     """
     keep = list(keep)
     if "content" in archives.columns:

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from barloom.functions.symbols import is_data_member, member_stem, without_suffix
 from barloom.functions.text import is_blank, non_empty, parse_date, parse_decimal, parse_whole
+from barloom.model import METAFILE_KINDS
 from barloom.plans.joins import lookup_join
 from barloom.plans.scratch import written
 from barloom.sources import files
 from barloom.sources.archives import BINARY_FILE_SCHEMA, block_lines, unzip
+from barloom.sources.quoted_csv import csv_records
 from barloom.sources.requests import absolute_path
 from barloom.sources.tables import small_table
 
@@ -50,12 +52,12 @@ EVENT_LAYOUTS = {
 
 
 def landed_metafiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of splits, dividends and contract dates below a landing folder.
+    """The files of splits, dividends, contract dates and company profiles below a landing folder.
 
     A path states what its file holds and when it was served, whatever the extension, as in
     ``kind=splits/asset_type=stock/2026-01-30.zip``. Other files are passed over.
     """
-    layout = f"/kind=({'|'.join(EVENT_LAYOUTS)})" + r"/asset_type=([^/]+)/([-0-9]{10})[^/]*\z"
+    layout = f"/kind=({'|'.join(METAFILE_KINDS)})" + r"/asset_type=([^/]+)/([-0-9]{10})[^/]*\z"
     kind, asset_type, served_on = (F.regexp_extract("path", layout, part) for part in (1, 2, 3))
     reader = spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     landed = reader.option("recursiveFileLookup", True).load(str(folder))
@@ -72,14 +74,23 @@ def served_file(
     return small_table(spark, _SERVED_FILE_SCHEMA, [{**file, "size": files.file_size(spark, path)}])
 
 
-def read_metafiles(served: DataFrame) -> DataFrame:
+def read_metafiles(served: DataFrame, **sizes: int) -> DataFrame:
     """Served files as metafile lines. Its first bytes tell a zip from a bare CSV.
 
-    Every file has at least a blank line, and that of a broken zip has an ``error``.
+    A line of a bare CSV is a whole record, with the ``fields`` that ``csv_records`` finds in it.
+    Every file has at least a blank line, and a broken one has an ``error``. ``sizes`` are those of
+    the blocks and byte ranges of ``unzip``.
     """
-    lines = block_lines(unzip(served, BARE_FILE, or_bare=True))
+    blocks = written(unzip(served, BARE_FILE, or_bare=True, **sizes))
+    is_bare = F.expr("member IS NULL AND error IS NULL")
+    lines = block_lines(blocks.where(~is_bare))
     lines = lines.selectExpr(*BARE_FILE, "line_no AS line_id", "member", "line", "error")
-    blanks = served.selectExpr(*BARE_FILE, "'' AS line")
+    bare = blocks.where(is_bare).selectExpr(*BARE_FILE, "first_line_no - 1 AS offset", "text")
+    if not bare.isEmpty():
+        lines = lines.unionByName(csv_records(bare, BARE_FILE), allowMissingColumns=True)
+    blanks = served.selectExpr(
+        *BARE_FILE, "'' AS line", "NULL::array<string> AS fields", "NULL::array<boolean> AS quoted"
+    )
     return written(lines.unionByName(blanks, allowMissingColumns=True))
 
 
@@ -99,7 +110,7 @@ def parse_events(lines: DataFrame, kind: str) -> DataFrame:
     layout, member = EVENT_LAYOUTS[kind], F.col("member")
     owner = without_suffix(member_stem(member), layout.member_suffix)
     return _parse_fields(
-        _of_kind(lines, kind),
+        _of_kind(lines, kind).withColumn("fields", F.split("line", ",")),
         layout,
         [owner, F.get("fields", 0), F.get("fields", 1)],
         ignored=member.isNull() | ~is_data_member(member),
@@ -111,15 +122,15 @@ def parse_served(lines: DataFrame, kind: str) -> DataFrame:
     """As ``parse_events``, for ``read_metafiles``: bare CSVs and broken zips count too.
 
     A bare CSV's header must name the table's three columns, in any order and case; otherwise all
-    its lines are damaged. So is the ``error`` of a broken zip, which is given as its line.
+    its lines are damaged. So is the ``error`` of a broken file, which is given as its line.
     """
     layout, lines = EVENT_LAYOUTS[kind], _of_kind(lines, kind)
-    is_bare = F.col("member").isNull() & ~is_blank(F.col("line"))
+    is_bare = F.isnotnull("fields")
     zipped = parse_events(lines.where(~is_bare), kind).withColumns(
         {"state": F.expr("nvl2(error, 'damaged', state)"), "line": F.nvl("error", "line")}
     )
 
-    names = F.split(F.lower(F.translate("header", " \N{BYTE ORDER MARK}", "")), ",")
+    names = F.transform("names", lambda name: F.lower(F.translate(name, " ", "")))
     fits = F.sort_array(names) == F.lit(sorted(layout.columns))
     bare = _parse_fields(
         _with_headers(lines.where(is_bare)),
@@ -128,28 +139,35 @@ def parse_served(lines: DataFrame, kind: str) -> DataFrame:
         ignored=fits & (F.col("line") == F.col("header")),
         well_formed=fits & (F.size("fields") == 3),
     )
-    return zipped.unionByName(bare.drop("header"))
+    return zipped.unionByName(bare.drop("header", "names"))
 
 
 def bare_records(lines: DataFrame) -> DataFrame:
-    """The non-blank lines of bare CSVs, each with its file's ``header`` and its own ``fields``.
+    """The records of bare CSVs, each with the ``names`` in its file's header and its ``fields``.
 
-    ``fields`` is null for the header and for every repeat of it.
+    ``fields`` is null for the header and for every repeat of it. Lines that come already unpacked,
+    and not from ``read_metafiles``, are split at every comma.
     """
-    lines = lines.where(F.col("member").isNull() & ~is_blank(F.col("line")))
-    return _with_headers(lines).selectExpr(
-        *BARE_FILE, "header", "if(line = header, NULL, split(line, ',')) AS fields"
+    if "fields" not in lines.columns:
+        lines = lines.where(F.col("member").isNull() & ~is_blank(F.col("line")))
+        lines = lines.selectExpr("*", "split(line, ',') AS fields", "array(false) AS quoted")
+    return _with_headers(lines.where("fields IS NOT NULL")).selectExpr(
+        *BARE_FILE, "names", "if(line = header, NULL, fields) AS fields", "quoted"
     )
 
 
 def infer_columns(records: DataFrame) -> DataFrame:
-    """Each bare CSV's columns, with the type that fits all their values and how many are filled."""
+    """Each bare CSV's columns, with the type that fits all their values and how many are filled.
+
+    A value in quotes is text whatever it looks like, so a quoted ``004`` keeps its zeros.
+    """
     value = F.col("value")
-    cells = records.selectExpr("*", "posexplode(split(header, ',')) AS (place, column_name)")
+    cells = records.selectExpr("*", "posexplode(names) AS (place, column_name)")
     cells = cells.withColumn("value", non_empty(F.get("fields", F.col("place"))))
 
     filled = F.count(value)
-    data_type = F.when(filled == 0, "string")
+    is_text = F.bool_or(value.isNotNull() & F.get("quoted", F.col("place")))
+    data_type = F.when((filled == 0) | is_text, "string")
     for name, parser in _PARSERS.items():
         data_type = data_type.when(F.count(parser(value)) == filled, name)
     return cells.groupBy(*BARE_FILE, F.expr("place + 1 AS position"), "column_name").agg(
@@ -177,7 +195,8 @@ def _of_kind(lines: DataFrame, kind: str) -> DataFrame:
 
 
 def _with_headers(lines: DataFrame) -> DataFrame:
-    headers = lines.groupBy(BARE_FILE).agg(F.min_by("line", "line_id").alias("header"))
+    first = F.expr("min_by(struct(line AS header, fields AS names), line_id) AS first")
+    headers = lines.groupBy(BARE_FILE).agg(first).select(*BARE_FILE, "first.*")
     return lookup_join(lines, headers, BARE_FILE)
 
 
@@ -187,9 +206,7 @@ def _parse_fields(
     """Type the ``texts`` of a layout's columns, which are taken from each line's ``fields``."""
     owner, date_text, value_text = texts
     typed = [owner, parse_date(date_text), _PARSERS[layout.value_type](value_text)]
-    parsed = lines.withColumn("fields", F.split("line", ",")).withColumns(
-        dict(zip(layout.columns, typed))
-    )
+    parsed = lines.withColumns(dict(zip(layout.columns, typed)))
     misread = (F.isnull("date") & (date_text != "")) | (F.isnull(layout.value) & (value_text != ""))
     state = (
         F.when(ignored | is_blank(F.col("line")), "ignored")

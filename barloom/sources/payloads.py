@@ -40,7 +40,7 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
     its ``line``. All lines must have their delivery's width.
     """
     widths = delivery_widths(lines)
-    return _parse(lookup_join(_data_lines(lines), widths, ["delivery_id"], "left"))
+    return parse_lines(lookup_join(_data_lines(lines), widths, ["delivery_id"], "left"))
 
 
 def delivery_widths(lines: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def parse_archives(archives: DataFrame, keep: Sequence[str]) -> DataFrame:
     lines = block_lines(blocks.where(F.col("error").isNotNull() | is_payload(F.col("member"))))
     line = F.col("line")
     lines = lines.withColumn("line", F.when(~is_blank(line), line))
-    parsed = _parse(lines.where("line_no = 1 OR line IS NOT NULL"))
+    parsed = parse_lines(lines.where("line_no = 1 OR line IS NOT NULL"))
     place = {name: F.expr(f"nvl2(reason, {name}, NULL)") for name in ("member", "line_no")}
     reason = F.expr("nvl2(error, 'unreadable', reason)")
     return parsed.withColumns({**place, "reason": reason}).drop("error")
@@ -112,8 +112,11 @@ def _data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_payload(F.col("member")) & ~is_blank(F.col("line")))
 
 
-def _parse(lines: DataFrame) -> DataFrame:
-    """A sound line costs one pattern match; only the others are looked at field by field."""
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Parse lines that have their ``member``, ``asset_type`` and the ``width`` they must have.
+
+    A sound line costs one pattern match; only the others are looked at field by field.
+    """
     line, width, wall = F.col("line"), F.col("width"), F.col("wall")
     stamp = F.substring_index(line, ",", 1)
     well_formed = F.coalesce(

@@ -44,8 +44,13 @@ def in_regular_session(ts: Column | str = "ts") -> Column:
 
 def day_start(day: Column | str) -> Column:
     """The instant of a date's New York midnight."""
-    midnight = F.timestamp_seconds(F.unix_date(day).cast("bigint") * DAY)
-    return F.to_utc_timestamp(midnight, MARKET_ZONE)
+    return clock_time(day, 0)
+
+
+def clock_time(day: Column | str, seconds: Column | int) -> Column:
+    """The instant at which the New York clock shows a date and so many seconds after 00:00."""
+    wall = F.timestamp_seconds(F.unix_date(day).cast("bigint") * DAY + seconds)
+    return F.to_utc_timestamp(wall, MARKET_ZONE)
 
 
 def has_clock_change(day: Column) -> Column:

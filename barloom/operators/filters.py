@@ -54,16 +54,25 @@ def filter_dates(bars: DataFrame, start: date | None = None, end: date | None =
     return bars
 
 
-def filter_hours(bars: DataFrame, hours: str, asset_type: str | None) -> DataFrame:
+def filter_hours(
+    bars: DataFrame, hours: str, asset_type: str | None, sessions: DataFrame | None = None
+) -> DataFrame:
     """Keep ``all`` hours or the ``regular`` session of bars that are of ``asset_type``.
 
-    Raises ``ValueError`` for regular hours unless that is stock, etf or index.
+    Raises ``ValueError`` for regular hours unless that is stock, etf or index. Given a calendar of
+    ``sessions``, regular hours end at each ``day``'s ``close_ts`` if that is before 16:00.
     """
     model.require_one_of(hours, model.TRADING_HOURS, "hours")
     if hours == "all":
         return bars
     model.require_one_of(asset_type, model.SESSION_TYPES, "for regular hours, asset_type")
-    return bars.where(in_regular_session())
+    bars = bars.where(in_regular_session())
+    if sessions is None:
+        return bars
+    closes = sessions.groupBy("day").agg(F.min("close_ts")).toDF("_day", "_close_ts")
+    # There is one row for each day of the calendar, so this side may be broadcast.
+    is_late = (market_day() == F.col("_day")) & (F.col("ts") >= F.col("_close_ts"))
+    return bars.join(F.broadcast(closes), is_late, "left_anti")
 
 
 def session_minutes(bars: DataFrame, asset_types: Sequence[str]) -> DataFrame:

@@ -11,12 +11,14 @@ from barloom.operators import (
     adjust,
     bundles,
     catalog,
+    companies,
     eras,
     filters,
     futures,
     listings,
     reads,
     resample,
+    sessions,
 )
 from barloom.plans.scratch import scratch_path, written
 from barloom.sources.tables import read_table, read_tables
@@ -116,6 +118,22 @@ def attribute_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.with_holders(*read_tables(spark, data_dir, "bars", "listings"))
 
 
+def link_company_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each company across symbol changes, by linking listings with nearly the same name."""
+    return companies.link_companies(read_table(spark, data_dir, "listings"))
+
+
+def company_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the span of each company's bars under one identity, whichever symbols it has had."""
+    linked = link_company_symbols(spark, data_dir)
+    return companies.company_spans(read_table(spark, data_dir, "bars"), linked)
+
+
+def detect_early_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive a calendar of sessions from market-wide minute volume, with the close of half days."""
+    return sessions.session_calendar(read_table(spark, data_dir, "bars"))
+
+
 def symbol_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of listings that held one symbol on the same days."""
     return listings.overlapping_listings(read_table(spark, data_dir, "listings"))

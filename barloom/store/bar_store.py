@@ -85,12 +85,14 @@ class BarStore:
         start: date | None = None,
         end: date | None = None,
         hours: str = "all",
+        sessions: DataFrame | None = None,
     ) -> DataFrame:
         """Read bars. An omitted selector spans all its values; one that matches nothing gives none.
 
         Levels and tickers pick folders, so other series are neither listed nor opened. ``start``
         and ``end`` are whole New York days, both included. ``hours="regular"`` needs an asset type
-        that has a session, and raises ``ValueError`` otherwise.
+        that has a session, and raises ``ValueError`` otherwise. It ends at 16:00, or at the early
+        closes in a calendar of ``sessions`` such as that of ``session_calendar``.
 
         While a commit is running, or has failed and awaits ``recover``, the series that it replaces
         may be incomplete. Such a read gives an ``UnfinishedCommitWarning``.
@@ -106,7 +108,7 @@ class BarStore:
             bars = prune_periods(bars, start, end)
         bars = filters.select_tickers(bars.select(BAR_COLUMNS), tickers)
         bars = filters.filter_dates(bars, start, end)
-        return filters.filter_hours(bars, hours, asset_type)
+        return filters.filter_hours(bars, hours, asset_type, sessions)
 
     def bars_with_origin(self, series: DataFrame | None = None) -> DataFrame:
         """Bars with the ``delivery_id`` they came from and the ``version`` that wrote them.

@@ -3,12 +3,12 @@
 import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from barloom.plans.session import session_settings
 
 # Spark's default, INT96, carries no statistics, so time filters could not skip row groups.
-_MICROSECOND_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+MICROSECOND_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 # On a mounted file system Hadoop puts a checksum file beside every data file, which doubles the
 # files of a store. Parquet pages carry checksums of their own, and readers verify those instead.
@@ -31,17 +31,20 @@ def write_parquet(
 
     The mode ``overwrite`` replaces only the folders that the table has rows for.
     """
+    writer = parquet_writer(table).option("partitionOverwriteMode", "dynamic")
+    if mode == "append":
+        # Under a shared id, this job would also commit the files that a killed one left behind.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    with session_settings(table.sparkSession, MICROSECOND_TIMESTAMPS):
+        writer.parquet(path, mode, list(folders) or None, compression)
+
+
+def parquet_writer(table: DataFrame) -> DataFrameWriter:
+    """A writer with this library's options. Use it under ``MICROSECOND_TIMESTAMPS``."""
     # Prices and instants rarely repeat, so a dictionary of them costs time and saves no space.
     no_dictionaries = {
         f"parquet.enable.dictionary#{name}": "false"
         for name, kind in table.dtypes
         if kind in ("double", "timestamp")
     }
-    writer = table.write.options(
-        partitionOverwriteMode="dynamic", **no_dictionaries, **_NO_CHECKSUM_FILES
-    )
-    if mode == "append":
-        # Under a shared id, this job would also commit the files that a killed one left behind.
-        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-    with session_settings(table.sparkSession, _MICROSECOND_TIMESTAMPS):
-        writer.parquet(path, mode, list(folders) or None, compression)
+    return table.write.options(**no_dictionaries, **_NO_CHECKSUM_FILES)

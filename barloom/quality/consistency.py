@@ -12,7 +12,7 @@ from barloom.operators.closes import with_events
 from barloom.operators.filters import select_bar_type, session_minutes
 from barloom.plans.joins import lookup_join
 from barloom.plans.scratch import materialize
-from barloom.plans.windows import day_by_day
+from barloom.plans.windows import day_by_day, ticker_window
 
 
 def daily_against_minutes(bars: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -163,3 +163,29 @@ def adjustment_steps(
         *INSTRUMENT, "day", "previous_day", step.alias("step"), "has_split", "has_dividend"
     )
     return steps.where(F.abs(F.col("step") - 1) > threshold)
+
+
+def monthly_adjustment_factors(bars: DataFrame) -> DataFrame:
+    """By ``month``, the range of the factor that the vendor applied to each adjusted equity series.
+
+    The factor is the adjusted close over the unadjusted one, at the ``instants`` that have both.
+    ``largest_step`` is its greatest relative change from one of them to the next. The bars must
+    have their ``month``; every step is keyed on it and the ticker, as a bucketed copy is.
+    """
+    instant = ["ticker", "month", "asset_type", "timeframe", "ts"]
+    closes = bars.where("close > 0").groupBy(*instant, "adjustment").agg(F.max("close").alias("close"))
+    traded = closes.where("adjustment = 'UNADJUSTED'").selectExpr(*instant, "close AS traded")
+    adjusted = closes.where("adjustment IN ('adj_split', 'adj_splitdiv')")
+    factor = F.col("close") / F.col("traded")
+    step = factor / F.lag(factor).over(ticker_window(*SERIES, "month").orderBy("ts")) - 1
+    return (
+        adjusted.join(traded, instant)
+        .withColumn("step", F.abs(step))
+        .groupBy(*SERIES, "month")
+        .agg(
+            F.count("*").alias("instants"),
+            F.min(factor).alias("least_factor"),
+            F.max(factor).alias("greatest_factor"),
+            F.max("step").alias("largest_step"),
+        )
+    )

@@ -1,5 +1,6 @@
 """Store jobs over a folder of Parquet tables. Each works in a new store in the shared folder."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,11 @@ from pyspark.sql import functions as F
 
 from barloom.model import SERIES, SPAN
 from barloom.operators.catalog import series_spans
+from barloom.plans.scratch import scratch_path, written
+from barloom.quality.consistency import monthly_adjustment_factors
 from barloom.sources.tables import read_table
 from barloom.store.bar_store import scratch_store
+from barloom.store.buckets import co_located, write_bucketed
 
 
 def build_bar_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +37,14 @@ def rebuild_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     spans = series_spans(read_table(spark, data_dir, "bars"))
     store.catalog_table.replace(spans.withColumn("delivery_id", F.lit(None).cast("bigint")))
     return store.catalog().select(*SERIES, *SPAN)
+
+
+def bucketed_adjustment_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bucket all bars once, then set adjusted closes against unadjusted ones with no shuffle."""
+    name, path = f"bars_{uuid.uuid4().hex}", scratch_path(spark, "buckets")
+    buckets = spark.sparkContext.defaultParallelism
+    bars = write_bucketed(read_table(spark, data_dir, "bars"), name, path, buckets, by_month=True)
+    with co_located(spark):
+        factors = written(monthly_adjustment_factors(bars))
+    spark.sql(f"DROP TABLE {name}")
+    return factors

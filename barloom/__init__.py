@@ -18,10 +18,13 @@ from barloom.maintenance.compaction import compact
 from barloom.maintenance.replicas import changed_months, sync_replica
 from barloom.maintenance.retention import superseded_copies
 from barloom.operators.bundles import Bundle
+from barloom.operators.sessions import session_calendar
+from barloom.quality.cleaning import publish_clean, quarantine
 from barloom.sources.archives import landed_zips
 from barloom.sources.metafiles import landed_metafiles
 from barloom.sources.payload_files import read_payload_folder
 from barloom.sources.requests import ArchiveRequest, zip_files
+from barloom.sources.zip_source import scan_archives
 from barloom.store.bar_store import BarStore
 
 __all__ = [
@@ -49,9 +52,13 @@ __all__ = [
     "load_metafile",
     "load_served",
     "merge_increments",
+    "publish_clean",
+    "quarantine",
     "read_payload_folder",
     "recover",
     "refresh_adjusted",
+    "scan_archives",
+    "session_calendar",
     "superseded_copies",
     "sweep_bundle",
     "sweep_bundles",

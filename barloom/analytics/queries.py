@@ -9,6 +9,7 @@ from barloom.analytics import (
     backtests,
     correlation,
     cross_section,
+    event_study,
     forecasts,
     indicators,
     intraday,
@@ -25,6 +26,14 @@ def daily_total_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.total_returns(*read_tables(spark, data_dir, "bars", "splits", "dividends"))
 
 
+def corporate_action_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure stocks' abnormal returns around splits, reverse splits and ex-dividend dates."""
+    tables = read_tables(spark, data_dir, "bars", "splits", "dividends")
+    bars, *actions = (table.where("asset_type = 'stock'") for table in tables)
+    marked = event_study.with_action_kinds(returns.total_returns(bars, *actions), *actions)
+    return event_study.average_effects(event_study.abnormal_returns(marked))
+
+
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each series' worst fall from a peak, and when it recovered."""
     return returns.worst_drawdowns(read_table(spark, data_dir, "bars"))

@@ -33,6 +33,7 @@ _TABLES = {
     "catalog_faults": barloom.catalog_faults,
     "digests": BarStore.month_digests,
     "files": file_census,
+    "quarantine": barloom.quarantine,
     "superseded": barloom.superseded_copies,
 }
 
@@ -150,6 +151,18 @@ def _sync(spark: SparkSession, options: Namespace) -> DataFrame:
     return barloom.sync_replica(primary, BarStore(spark, options.store, by_period=options.by_period))
 
 
+def _clean(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Publish a new store with the sound bars of another, and count those put in quarantine."""
+    clean = BarStore(spark, options.store)
+    barloom.publish_clean(BarStore(spark, options.source).bars(), clean)
+    return barloom.quarantine(clean).groupBy("verdict").count()
+
+
+def _peek(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Read bars straight from the zips of a landing folder, without filing them."""
+    return barloom.scan_archives(spark, options.landing, options.where, skip_damage=options.skip_damage)
+
+
 def _purpose(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
@@ -217,8 +230,13 @@ def _parser() -> ArgumentParser:
     read.add_argument("--end", type=date.fromisoformat)
     read.add_argument("--hours", choices=model.TRADING_HOURS, default="all")
 
+    peek = add("peek", _peek, "landing")
+    peek.add_argument("--where", default="true", help="an SQL condition, such as \"ticker = 'AA'\"")
+    peek.add_argument("--skip-damage", action="store_true")
+
     add("show", _show, "store").add_argument("table", choices=_TABLES)
     add("recover", _recover, "store")
     add("compact", _compact, "store")
+    add("clean", _clean, "store", "source")
     add("refresh", _refresh, "store", "source")
     return parser

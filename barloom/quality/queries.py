@@ -3,8 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators.catalog import series_spans
-from barloom.quality import audits, clipping, consistency, events, outliers, reconciliation, reloads
+from barloom.quality import (
+    audits,
+    cleaning,
+    clipping,
+    consistency,
+    events,
+    outliers,
+    reconciliation,
+    reloads,
+)
 from barloom.sources.tables import read_table, read_tables
+from barloom.store.bar_store import scratch_store
 
 
 def bar_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +22,13 @@ def bar_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.fault_counts(read_table(spark, data_dir, "bars"))
 
 
+def publish_clean_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a store of sound, single bars and a quarantine of the rest, and read both back."""
+    clean = scratch_store(spark)
+    cleaning.publish_clean(read_table(spark, data_dir, "bars"), clean)
+    return clean.bars().selectExpr("*", "'kept' AS verdict").union(cleaning.quarantine(clean))
+
+
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expose the gaps that catalog spans hide: runs of trading days without a daily bar."""
     return audits.trading_day_gaps(read_table(spark, data_dir, "bars"))

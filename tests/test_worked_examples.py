@@ -8,6 +8,7 @@ from pytest import approx
 from barloom import ArchiveRequest
 from barloom.sources.requests import request_verdict
 from tests.builders import archive, bar, daily, day, listing, ny, rows
+from tests.compare import assert_same_rows
 
 ADJUSTED = {"adjustment": "adj_splitdiv"}
 CONTRACT = {"asset_type": "futures"}
@@ -617,3 +618,33 @@ def test_archive_lines_reports_what_it_cannot_open(spark, job, tmp_path):
     found = job("archive_lines", str(tmp_path / "out"), bar_archives=archives)
     assert rows(found, "archive_id", "line_no", "line") == [(1, 1, "a"), (1, 3, "b")]
     assert rows(spark.read.parquet(str(tmp_path / "out/unreadable")), "archive_id") == [2]
+
+
+def test_each_bar_of_a_clean_store_gets_the_first_verdict_that_applies(job):
+    calm = [bar(f"2024-01-02 10:0{minute}") for minute in range(5)]
+    spread = {"asset_type": "futures", "adjustment": "contin_adj_absolute"}
+    judged = {
+        "null_price": [bar("2024-01-02 10:00", -1, high=None)] * 2,
+        "non_positive_price": [bar("2024-01-02 10:00", 0, volume=999)],
+        "bad_range": [bar("2024-01-02 10:01", low=11.0, volume=-1)],
+        "negative_volume": [bar("2024-01-02 10:01", volume=-1)],
+        "repeated": [calm[2], calm[2], bar("2024-01-02 10:03", 50, volume=None)],
+        "superseded": [bar("2024-01-02 10:03", 50, volume=None), bar("2024-01-02 10:05")],
+        "spike": [bar("2024-01-02 10:05", 12)],
+        "kept": [*calm, bar("2024-01-02 10:00", -3, volume=None, **spread)],
+    }
+    expected = [each | {"verdict": verdict} for verdict, own in judged.items() for each in own]
+    assert_same_rows(job("publish_clean_store", bars=expected), expected)
+
+
+def test_an_event_earns_what_the_market_does_not_explain(job):
+    # Two stocks move alike until one pays a fifth of its price without falling.
+    closes = [10 + offset % 3 for offset in range(33)]
+    bars = daily("2024-01-01", closes) + daily("2024-01-01", closes, ticker="BB")
+    dividends = [("AA", day("2024-01-31"), 1.2, "stock")] * 2
+    splits = [("AA", day("2023-12-31"), 2.0, "stock"), ("BB", day("2024-02-01"), 1.0, "stock")]
+    study = job("corporate_action_study", bars=bars, dividends=dividends, splits=splits)
+    assert rows(study, *study.columns) == [
+        ("dividend", k, 1, pytest.approx(0.1 * (k == 0)), None, pytest.approx(0.1 * (k >= 0)))
+        for k in range(-5, 3)
+    ]

@@ -8,7 +8,7 @@ to the characters of the text that hold them.
 import re
 from collections.abc import Iterator
 from hashlib import blake2b
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from barloom.llm.batches import map_column
 from barloom.llm.columns import whole_text
-from barloom.llm.wrappings import DECODERS, Locate
+from barloom.llm.streams import Stream
+from barloom.llm.wrappings import DECODERS, Layer, Span, chunks, whole
 
-# A value assigned to a telling name, a cloud access key, a long hexadecimal string, and a stretch
-# that unwraps to more than may be scanned.
+# A value assigned to a telling name, a cloud access key, a long hexadecimal string, and a bomb.
 KINDS = ("assign", "access", "hex", "opaque")
 
 _ASSIGN = re.compile(
@@ -30,8 +30,14 @@ _SHORTEST_VALUE = 6
 _ACCESS = re.compile(rb"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(rb"[0-9a-f][0-9a-f]{23,}")
 
-_UNWRAP_BYTES = 32 << 20
-_UNWRAP_FACTOR = 64
+# No gzip or zlib stream grows by more than a quarter of this factor, so one of any size is read whole.
+_BOMB_FACTOR = 4200
+_UNWRAP_BYTES = 256 << 20
+# What the layers around the one being scanned may take beyond 16 times the text, and the least that
+# each counts as. Some two thousand layers fit.
+_NESTING_BYTES = 128 << 20
+_LAYER_BYTES = 64 << 10
+_REMEMBERED_LAYERS = 100_000
 
 _SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "depth": pa.int32()})
@@ -50,11 +56,13 @@ class Secret(NamedTuple):
 def scan_secrets(docs: DataFrame, unwrap_bytes: int = _UNWRAP_BYTES) -> DataFrame:
     """Replace ``text`` by ``secrets``, an array of `Secret` ordered by start, kind and end.
 
-    The span of an assignment is its value. A null or empty text has no secrets. Rows are scanned
-    one by one, so repeats stay, and other columns pass through, except one named ``secrets``.
+    The span of an assignment is its value. A null or empty text has no secrets, a very long one is
+    scanned whole, and an empty table stays empty. Rows are scanned one by one, so repeats stay, and
+    other columns pass through, except one named ``secrets``.
 
-    All layers of a text may add up to ``unwrap_bytes`` and 64 times its size. Whatever goes beyond
-    that, such as a decompression bomb, is not passed over but reported as ``opaque``.
+    A bomb is reported as ``opaque``, over its own characters only, and the scan goes on behind it.
+    That is a compressed stream that grows by over 4,000 times and ``unwrap_bytes`` more, needs a
+    window of over 128 MiB or holds an unbroken run of over 32 MiB, or a nest of thousands of layers.
     """
 
     def compute(texts: pa.Array) -> list[pa.Array]:
@@ -93,31 +101,9 @@ def redact_secrets(
 def find_secrets(text: str, unwrap_bytes: int = _UNWRAP_BYTES) -> list[Secret]:
     """The secrets of one text, as `scan_secrets` reports them."""
     plain = text.encode()
-    allowance = unwrap_bytes + _UNWRAP_FACTOR * len(plain)
     depths: dict[tuple[str, int, int], int] = {}
-    seen: set[tuple[bytes, int, int]] = set()
-    worklist: list[tuple[bytes, tuple[Locate, ...]]] = [(plain, ())]
-
-    def report(kind: str, trail: tuple[Locate, ...], start: int, end: int) -> None:
-        finding = (kind, *_origin(trail, start, end))
-        depths[finding] = min(len(trail), depths.get(finding, len(trail)))
-
-    while worklist:
-        layer, trail = worklist.pop()
-        for kind, span in _matches(layer):
-            report(kind, trail, *span)
-        for decoder in DECODERS:
-            for inside, locate in decoder(layer, allowance):
-                deeper = (locate, *trail)
-                if inside is None or len(inside) > allowance:
-                    report("opaque", deeper, 0, len(inside or layer))
-                elif inside:
-                    # The same bytes from the same place are a cycle, or a second way to one layer.
-                    identity = (blake2b(inside).digest(), *_origin(deeper, 0, len(inside)))
-                    if identity not in seen:
-                        seen.add(identity)
-                        allowance -= len(inside)
-                        worklist.append((inside, deeper))
+    for kind, span, depth in _findings(plain, unwrap_bytes):
+        depths[kind, *span] = min(depth, depths.get((kind, *span), depth))
 
     offsets = sorted({0, *(offset for _, *span in depths for offset in span)})
     lengths = (len(plain[a:b].decode(errors="ignore")) for a, b in pairwise(offsets))
@@ -126,6 +112,64 @@ def find_secrets(text: str, unwrap_bytes: int = _UNWRAP_BYTES) -> list[Secret]:
     return sorted(secrets, key=lambda each: (each.start, KINDS.index(each.kind), each.end))
 
 
+class _Entry(NamedTuple):
+    """A layer on the worklist, the ``inner`` ones still to come, and the bytes held up to it."""
+
+    layer: Layer
+    inner: Iterator[Layer]
+    depth: int
+    held: int
+
+
+def _findings(plain: bytes, unwrap_bytes: int) -> Iterator[tuple[str, Span, int]]:
+    """Work through all layers depth first, so that the list is the trail back to the text."""
+    worklist = [_Entry(whole(plain), iter([whole(plain)]), -1, -16 * len(plain))]
+    seen: dict[tuple[bytes, Span], int] = {}
+    # The place on the list of the outermost compressed stream, and all that has come out of it.
+    outermost, unwrapped = 0, 0
+    while worklist:
+        outer = worklist[-1]
+        outermost = outermost if outermost < len(worklist) else 0
+        if (layer := next(outer.inner, None)) is None:
+            worklist.pop()
+        elif isinstance(inside := layer.inside, Stream):
+            if not outermost:
+                outermost, unwrapped = len(worklist), 0
+            worklist.append(outer._replace(layer=layer, inner=chunks(inside)))
+        elif inside is None or outer.held > _NESTING_BYTES:
+            yield "opaque", _origin(worklist, *layer.own), outer.depth + 1
+        elif outermost and _is_bomb(worklist[outermost], unwrapped - unwrap_bytes):
+            yield "opaque", _origin(worklist, *layer.own), outer.depth + 1
+            del worklist[outermost:]
+        elif inside:
+            unwrapped += len(inside)
+            inner = chain.from_iterable([decoder(inside) for decoder in DECODERS])
+            entry = _Entry(layer, inner, outer.depth + 1, outer.held + max(len(inside), _LAYER_BYTES))
+            worklist.append(entry)
+            if entry.depth and not _is_new(seen, worklist):
+                worklist.pop()
+                continue
+            for kind, span in _matches(inside):
+                yield kind, _origin(worklist, *span), entry.depth
+
+
+def _is_bomb(stream: _Entry, excess: int) -> bool:
+    start, end = stream.layer.inside.span
+    return excess > _BOMB_FACTOR * (end - start)
+
+
+def _is_new(seen: dict[tuple[bytes, Span], int], worklist: list[_Entry]) -> bool:
+    """The same bytes from the same place are a cycle, or a second way to one layer."""
+    inside, depth = worklist[-1].layer.inside, worklist[-1].depth
+    identity = (blake2b(inside).digest(), _origin(worklist, 0, len(inside)))
+    if seen.get(identity, depth + 1) <= depth:
+        return False
+    if len(seen) == _REMEMBERED_LAYERS:
+        seen.clear()
+    seen[identity] = depth
+    return True
+
+
 def _matches(data: bytes) -> Iterator[tuple[str, tuple[int, int]]]:
     for match in _ASSIGN.finditer(data.lower()):
         if len(match[1]) >= _SHORTEST_VALUE:
@@ -135,7 +179,7 @@ def _matches(data: bytes) -> Iterator[tuple[str, tuple[int, int]]]:
             yield kind, match.span()
 
 
-def _origin(trail: tuple[Locate, ...], start: int, end: int) -> tuple[int, int]:
-    for locate in trail:
-        start, end = locate(start, end)
+def _origin(worklist: list[_Entry], start: int, end: int) -> Span:
+    for entry in reversed(worklist):
+        start, end = entry.layer.locate(start, end)
     return start, end

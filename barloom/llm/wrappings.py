@@ -1,24 +1,34 @@
 """The encodings that can hide a secret, each as a way to peel one layer off some bytes.
 
-A decoder yields the bytes inside, and a function that maps a span of them to the span outside that
-it came from. It yields None for the bytes if they would exceed ``limit``.
+A decoder yields a `Layer` for each stretch that it can unwrap. None copies more than that stretch.
 """
 
 import binascii
-import bz2
 import html
-import lzma
 import re
 import unicodedata
-import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
-import zstandard
+from barloom.llm.streams import Stream, TooMuchMemoryError, streams_in
+
+Span = tuple[int, int]
+Locate = Callable[[int, int], Span]
+
+
+class Layer(NamedTuple):
+    """What is ``inside`` a wrapping, and how to ``locate`` a span of that in the bytes outside.
+
+    ``inside`` is None for what cannot be unwrapped in bounded memory. ``own`` is the span outside
+    that is to blame in such a case.
+    """
+
+    inside: bytes | Stream | None
+    locate: Locate
+    own: Span
 
-Locate = Callable[[int, int], tuple[int, int]]
-Layers = Iterator[tuple[bytes | None, Locate]]
 
 _ESCAPE = re.compile(
     rb"""
@@ -33,75 +43,119 @@ _ESCAPE = re.compile(
     """,
     re.VERBOSE,
 )
-# Sixteen characters hold the shortest secret. Lines of 60 or more may go on in the next line.
-_BASE64 = re.compile(rb"[\w+/-][\w+/-]{15,}+(?:(?<=[\w+/-]{60})\r?\n[\w+/-]++)*+={0,2}")
-_LINE_BREAK = re.compile(rb"\r?\n")
+# No secret and no encoded run reaches across one of these, unless an escape is within the margin.
+_BREAK = rb"[,()<>\[\]|!?*\xc3-\xe1\xe3-\xee]|\x00\x00|(?<=[^\W_])(?<!\\[nrt]) (?=[^\W_])"
+_NEXT_BREAK, _LAST_BREAK = re.compile(_BREAK), re.compile(rb"(?s).*(?=%s)" % _BREAK)
+_MARGIN = 64
+
+# A line break, plain or escaped, with any indentation. Base64 may be wrapped at any width.
+_GAP = re.compile(rb"[ \t]*+(?:[\r\n]|\\++[rn])(?:\s|\\++[rnt])*+")
+_BASE64 = re.compile(
+    rb"(?<![\w+/-])(?:[\w+/-]{16,}+|[\w+/-]++(?=%s[\w+/-]))(?:%s[\w+/-]++)*+={0,2}"
+    % (_GAP.pattern, _GAP.pattern)
+)
+# So many base64 characters hold the shortest secret.
+_SHORTEST_RUN = 16
 _URL_SAFE = bytes.maketrans(b"-_", b"+/")
 _UTF16 = re.compile(rb"(?:[\s!-~]\x00){11,}[\s!-~]?")
 
-# The first bytes of each compressed format. A zlib header before plain text, as in x^2, is none.
-_MAGIC = {
-    "gzip": re.compile(rb"\x1f\x8b\x08"),
-    "zlib": re.compile(rb"\x78[\x01\x5e\x9c\xda](?=[\s!-~]{0,16}[^\s!-~])"),
-    "bzip2": re.compile(rb"BZh[1-9]1AY&SY"),
-    "xz": re.compile(rb"\xfd7zXZ\x00"),
-    "zstd": re.compile(rb"\x28\xb5\x2f\xfd"),
-}
-_XZ_MEMORY = 128 << 20
+_CHUNK_BYTES = 1 << 20
+_OVERLAP_BYTES = 64 << 10
+_LONGEST_CHUNK = 32 << 20
+
 
+def unescaped(data: bytes) -> Iterator[Layer]:
+    """URL, backslash and HTML escapes, and full-width or invisible Unicode characters.
 
-def unescaped(data: bytes, limit: int) -> Layers:
-    """URL, backslash and HTML escapes, and full-width or invisible Unicode characters."""
-    if _ESCAPE.search(data):
-        yield _rewritten(data, 0, len(data), _ESCAPE.finditer(data), _meaning)
+    Each group of escapes is taken with the text around it, up to the nearest breaks.
+    """
+    end = 0
+    while first := _ESCAPE.search(data, end):
+        begin = _last_break(data, end, first.start() - _MARGIN)
+        last, end = first, _next_break(data, first.end() + _MARGIN)
+        for escape in _ESCAPE.finditer(data, first.end()):
+            if escape.start() >= end + _MARGIN:
+                break
+            if (last := escape).end() + _MARGIN > end:
+                end = _next_break(data, last.end() + _MARGIN)
+        escapes = _ESCAPE.finditer(data, first.start(), end)
+        yield Layer(*_rewritten(data, begin, end, escapes, _meaning), (first.start(), last.end()))
 
 
-def from_base64(data: bytes, limit: int) -> Layers:
+def from_base64(data: bytes) -> Iterator[Layer]:
     """Every run of standard or URL-safe base64, at all four alignments as text may precede it."""
     for match in _BASE64.finditer(data):
-        run, (begin, end) = match[0], match.span()
-        if run.isalpha() and (run.islower() or run.istitle() or run.isupper()):
-            continue
-        if b"\n" in run:
-            breaks = _LINE_BREAK.finditer(data, begin, end)
-            yield _rewritten(data, begin, end, breaks, lambda _: b"")
+        begin, end = match.span()
+        if end - begin < _SHORTEST_RUN:
             continue
+        gaps = list(_GAP.finditer(data, begin, end))
+        # A word that follows a block after another kind of gap is not its last line.
+        if len(gaps) > 1 and gaps[-1][0] != gaps[-2][0]:
+            if re.fullmatch(rb"[A-Za-z][a-z]{3,14}", data[gaps[-1].end() : end]):
+                end = gaps.pop().start()
+        run, locate = _rewritten(data, begin, end, gaps, lambda _: b"")
         for shift in range(4):
             digits = run[shift:].rstrip(b"=").translate(_URL_SAFE)
             whole = digits[:-1] if len(digits) % 4 == 1 else digits
-            yield binascii.a2b_base64(whole + b"=="), partial(_scaled, begin + shift, end, 3, 4)
+            inside = binascii.a2b_base64(whole + b"==")
+            yield Layer(inside, _then(partial(_scaled, shift, len(run), 3, 4), locate), (begin, end))
 
 
-def from_utf16(data: bytes, limit: int) -> Layers:
+def from_utf16(data: bytes) -> Iterator[Layer]:
     """Runs of ASCII characters in UTF-16 of either byte order."""
     if b"\x00" in data:
         for match in _UTF16.finditer(data):
-            yield match[0][::2], partial(_scaled, *match.span(), 1, 2)
+            yield Layer(match[0][::2], partial(_scaled, *match.span(), 1, 2), match.span())
 
 
-def inflated(data: bytes, limit: int) -> Layers:
-    """Streams of gzip, zlib, bzip2, xz or Zstandard. A span inside maps to all from their start."""
-    for name, magic in _MAGIC.items():
-        for match in magic.finditer(data):
-            try:
-                inside = _decompress(name, memoryview(data)[match.start() :], limit + 1)
-            except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
-                continue
-            stream = (match.start(), len(data))
-            yield (inside if len(inside) <= limit else None), lambda *_, stream=stream: stream
+def inflated(data: bytes) -> Iterator[Layer]:
+    """Compressed streams. A span inside maps to all of the stream that was read to reach it."""
+    for stream in streams_in(data):
+        yield Layer(stream, lambda *_, stream=stream: stream.span, stream.span)
 
 
 DECODERS = (unescaped, from_base64, from_utf16, inflated)
 
 
-def _decompress(name: str, stream: memoryview, most: int) -> bytes:
-    if name == "zstd":
-        return zstandard.ZstdDecompressor().stream_reader(stream).read(most)
-    if name == "bzip2":
-        return bz2.BZ2Decompressor().decompress(stream, most)
-    if name == "xz":
-        return lzma.LZMADecompressor(memlimit=_XZ_MEMORY).decompress(stream, most)
-    return zlib.decompressobj(zlib.MAX_WBITS + 16 * (name == "gzip")).decompress(stream, most)
+def chunks(stream: Stream) -> Iterator[Layer]:
+    """All that a stream inflates to, in overlapping chunks that cut no encoded run or inner stream.
+
+    One of those that is longer than ``_LONGEST_CHUNK`` has to be cut, which is reported.
+    """
+    held, enough = b"", _CHUNK_BYTES
+    try:
+        for piece in stream.pieces():
+            if len(held := held + piece) < enough:
+                continue
+            cut = _last_break(held, 0, len(held))
+            resume = _last_break(held, 0, cut - _OVERLAP_BYTES)
+            if inner := [each.start for each in streams_in(held) if each.is_genuine()]:
+                cut = resume = max(inner)
+            if not resume and len(held) >= _LONGEST_CHUNK:
+                yield whole(None)
+                cut, resume = len(held), len(held) - _OVERLAP_BYTES
+            if resume:
+                yield whole(held[:cut])
+            held = held[resume:]
+            enough = min(max(2 * len(held), _CHUNK_BYTES), _LONGEST_CHUNK)
+    except TooMuchMemoryError:
+        yield whole(None)
+    yield whole(held)
+
+
+def whole(data: bytes | None) -> Layer:
+    """Bytes as a layer of their own."""
+    return Layer(data, lambda start, end: (start, end), (0, len(data or b"")))
+
+
+def _next_break(data: bytes, position: int) -> int:
+    found = _NEXT_BREAK.search(data, position)
+    return found.start() if found else len(data)
+
+
+def _last_break(data: bytes, earliest: int, position: int) -> int:
+    found = _LAST_BREAK.match(data, earliest, max(position, earliest))
+    return found.end() if found else earliest
 
 
 def _meaning(escape: re.Match[bytes]) -> bytes:
@@ -117,7 +171,11 @@ def _meaning(escape: re.Match[bytes]) -> bytes:
     return b" " if kind == "space" else escape["quoted"] or b""
 
 
-def _scaled(begin: int, end: int, inner: int, outer: int, start: int, stop: int) -> tuple[int, int]:
+def _then(inner: Locate, outer: Locate) -> Locate:
+    return lambda start, stop: outer(*inner(start, stop))
+
+
+def _scaled(begin: int, end: int, inner: int, outer: int, start: int, stop: int) -> Span:
     """The whole groups of ``outer`` bytes that hold a span, if each decodes to ``inner`` bytes."""
     return begin + start // inner * outer, min(begin + (stop + inner - 1) // inner * outer, end)
 
@@ -138,7 +196,7 @@ def _rewritten(
         edits.append((start, len(inside), *match.span()))
     inside += data[edits[-1][3] : end]
 
-    def source(at: int) -> tuple[int, int]:
+    def source(at: int) -> Span:
         _, stop, first, last = edits[bisect_right(edits, at, key=lambda edit: edit[0]) - 1]
         return (first, last) if at < stop else (last + at - stop, last + at - stop + 1)
 

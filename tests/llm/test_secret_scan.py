@@ -4,7 +4,9 @@ import base64
 import bz2
 import gzip
 import lzma
+import random
 import re
+import tracemalloc
 import zlib
 from hashlib import sha256
 from urllib.parse import quote_plus
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from barloom.llm import secret_scan
 from barloom.llm.queries import secret_spans
 from barloom.llm.secret_scan import find_secrets, redact_secrets, scan_secrets
+from barloom.llm.wrappings import Layer
 from tests.llm.helpers import documents, prose, sample_texts, tuples
 
 PATTERNS = [
@@ -105,9 +108,59 @@ def test_a_bomb_is_reported_rather_than_inflated():
     assert [each[:3] for each in find_secrets(text, 1 << 20)] == [("opaque", 4, len(text))]
 
 
+def test_a_deep_chain_of_escapes_leaves_a_long_clean_text_alone():
+    clean = prose(1, 20_000)
+    assert find_secrets(f"{clean} &{'amp;' * 250} {clean}") == []
+    text = f"{clean} token&{'amp;' * 250}equals;made.up {clean}"
+    assert [text[each.start : each.end] for each in find_secrets(text)] == ["made.up"]
+    text = f"{clean} &{'amp;' * 3000} token%3Dmade.up {clean}"
+    bomb, behind = (text[each.start : each.end] for each in find_secrets(text))
+    assert re.fullmatch("&(amp;)+", bomb) and behind == "made.up"
+
+
+def test_a_password_behind_44_megabytes_is_found_in_little_memory():
+    log = b"".join(b"%d request served, no errors to report in this line\n" % n for n in range(800_000))
+    text = "log: " + base64.b64encode(gzip.compress(log + b"password=made.up", 1)).decode()
+    tracemalloc.start()
+    found, (_, peak) = find_secrets(text), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(log) > 44e6 and peak < len(log) / 2
+    assert [each[:3] for each in found] == [("assign", 5, len(text))]
+
+
+@pytest.mark.parametrize("inner", [lambda data: data, base64.b64encode, base64.encodebytes])
+def test_a_wrapping_longer_than_a_chunk_is_not_cut(inner):
+    noise = random.Random(0).randbytes(1_500_000)
+    data = b"some words, " * 60_000 + inner(gzip.compress(noise + b" token=made.up "))
+    assert {each.kind for each in find_secrets(WRAPPERS["gzip"](data).decode())} == {"assign"}
+
+
+@pytest.mark.parametrize("gap", ["\n", "\r\n", "\n    ", " \n\t", "\\n", "\\r\\n  "])
+@pytest.mark.parametrize("width", [1, 7, 20, 56, 64])
+def test_base64_is_joined_at_any_width_and_indentation(gap, width):
+    for offset in range(60):
+        data = b"." * offset + b"AKIA" + b"X7" * 8 + b" and more"
+        for run in map(base64.b64encode, (data, gzip.compress(data, mtime=0))):
+            lines = [run[at : at + width].decode() for at in range(0, len(run), width)]
+            assert "access" in [each.kind for each in find_secrets(f"key\n\n{gap.join(lines)}\nend")]
+
+
+def test_a_column_of_numbers_is_not_joined_into_a_secret():
+    assert find_secrets("123456\n" * 9) == []
+
+
+def test_a_stream_that_needs_too_much_memory_is_reported():
+    stream = bytearray(lzma.compress(b"token=made.up " * 9, preset=0))
+    # The block header is altered to ask for a window of 1 GiB, and given its new checksum.
+    stream[16] = 36
+    stream[20:24] = zlib.crc32(stream[12:20]).to_bytes(4, "little")
+    text = f"see {base64.b64encode(stream).decode()}"
+    assert [each[:3] for each in find_secrets(text + " there")] == [("opaque", 4, len(text))]
+
+
 def test_a_layer_that_unwraps_to_itself_ends_the_search(monkeypatch):
-    def mirrored(data, limit):
-        yield data[::-1], lambda start, end: (len(data) - end, len(data) - start)
+    def mirrored(data):
+        yield Layer(data[::-1], lambda start, end: (len(data) - end, len(data) - start), (0, 1))
 
     monkeypatch.setattr(secret_scan, "DECODERS", [mirrored])
     assert find_secrets("fedcba=nekot") == [("assign", 0, 6, 1)]
@@ -123,6 +176,15 @@ def test_the_job_reports_the_plain_spans_and_no_others(spark, data_dir):
     assert tuples(secret_spans(spark, data_dir)) == tuples(expected)
 
 
+def test_the_job_adds_wrapped_spans_to_the_plain_ones(spark, tmp_path):
+    wrapped = [wrap(b"token=made.up").decode() for wrap in WRAPPERS.values()]
+    rows = [(n, f"secret: made.up, {text} end") for n, text in enumerate(wrapped)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    for row in secret_spans(spark, str(tmp_path)).collect():
+        assert (row.n_assign, row.base_sha256) == (1, sha256(b"assign:8:15").hexdigest())
+        assert row.spans.startswith("assign:8:15,assign:") and row.n_wrapped
+
+
 def test_redaction_merges_overlaps_and_leaves_all_else(spark):
     long = prose(1, 100_000)
     cases = [

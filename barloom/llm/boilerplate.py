@@ -9,7 +9,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.columns import BLANKS, document_key, let
+from barloom.llm.columns import BLANKS, document_key, let, words_of
 from barloom.plans.scratch import written
 
 # Estimates within so many standard errors of the threshold are counted again, exactly.
@@ -23,16 +23,19 @@ def remove_boilerplate(
     sketch_bits: int = 12,
     count_as: str | None = "n_removed_lines",
     keep_first: bool = False,
+    min_words: int = 0,
 ) -> DataFrame:
     """Take out of every ``text`` the lines that ``min_sites`` or more distinct sites carry.
 
     Lines end at ``\\n`` and are compared without their outer blanks. Blank lines stay. Every row is
     returned with all its columns, and the number of lines it lost is put in the column
-    ``count_as``. With ``keep_first`` a line stays under the least ``doc_id`` that has it, never a
-    null one, so that an article which many sites reprint is not lost altogether.
+    ``count_as``, in place of any column of that name. With ``keep_first`` a line stays under the
+    least ``doc_id`` that has it, never a null one, so that an article which many sites reprint is
+    not lost altogether. A document that loses lines and is left with under ``min_words`` goes.
 
-    A null text stays null, and a text that is all boilerplate becomes empty. A null site counts as
-    no site, but its documents are cleaned too. Repeated rows stay and add no site.
+    A null text stays null, a very long one is read whole, and one that is all boilerplate becomes
+    empty. A null site counts as no site, but its documents are cleaned too. Repeated rows stay and
+    add no site. An empty table stays empty.
     """
     lines = written(_lines(docs, site))
     doomed = lines.join(_widespread(lines, min_sites, sketch_bits), "line_hash")
@@ -47,7 +50,11 @@ def remove_boilerplate(
     row = F.col("row").withField("text", cleaned)
     if count_as:
         row = row.withField(count_as, F.nvl(F.array_size("drops"), F.lit(0)).cast("long"))
-    return rows.join(drops, "key", "left").select(row.alias("row")).select("row.*")
+    result = rows.join(drops, "key", "left").select(row.alias("row"), "drops")
+    if min_words:
+        enough = F.size(words_of(F.col("row.text"), most=min_words + 2)) >= min_words
+        result = result.where(F.isnull("drops") | enough)
+    return result.select("row.*")
 
 
 def boilerplate_lines(
@@ -81,7 +88,8 @@ def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame
     """Sketch every line's sites, and count exactly only where the sketch leaves a doubt.
 
     Sketches have a fixed size and merge map-side, so a line on every page is no hot key. A line in
-    doubt has about ``min_sites`` sites, which bounds its exact count.
+    doubt has about ``min_sites`` sites, which bounds its exact count. The join that picks those
+    lines gets one row for each line and site, and is written out so that Spark may split it.
     """
     if min_sites < 1:
         raise ValueError("min_sites must be at least 1")
@@ -93,10 +101,11 @@ def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame
         .where(sites >= min_sites - margin)
     )
     certain = estimated.where(sites > min_sites + margin)
+    carriers = lines.groupBy("line_hash", "site").agg(first_id)
     counted = (
-        lines.join(estimated.where(sites <= min_sites + margin), "line_hash", "left_semi")
+        written(carriers.join(estimated.where(sites <= min_sites + margin), "line_hash", "left_semi"))
         .groupBy("line_hash")
-        .agg(F.count_distinct("site").alias("sites"), first_id)
+        .agg(F.count("site").alias("sites"), F.min("first_id").alias("first_id"))
         .where(sites >= min_sites)
     )
     return written(

@@ -13,9 +13,9 @@ def whole_text(column: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
-def words_of(text: Column) -> Column:
-    """The runs of characters between ASCII blanks."""
-    return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+def words_of(text: Column, most: int = -1) -> Column:
+    """The runs of characters between ASCII blanks. Beyond ``most`` parts, the rest stays unsplit."""
+    return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+", most), "")
 
 
 def document_key() -> Column:

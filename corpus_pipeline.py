@@ -4,7 +4,8 @@ Cheap per-document filtering comes first, so that the shuffles see fewer rows. B
 before near-duplicates are sought, so that shared footers make no two pages look alike. Each stage's
 result is written under ``spark.checkpoint.dir``, and the next reads it from there.
 
-Every stage accepts nulls, repeated rows, further columns and an empty table, as its operator does.
+Every stage accepts nulls, repeated rows, very long texts, further columns and an empty table, as its
+operator does. The stages that change texts set ``n_chars`` anew, and add it if it is missing.
 """
 
 from argparse import ArgumentParser
@@ -34,9 +35,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more sources carry, from all but the first document with each.
 
-    So one copy of a widely reprinted text survives. A document stays even if no line does.
+    So one copy of a widely reprinted text survives. A document that this leaves with under ten
+    words goes, as it would have under the quality rules.
     """
-    return _recounted(remove_boilerplate(docs, min_sites=10, count_as=None, keep_first=True))
+    stripped = remove_boilerplate(docs, min_sites=10, count_as=None, keep_first=True, min_words=10)
+    return _recounted(stripped)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,10 +1,14 @@
+import random
+from collections import defaultdict
 from importlib.resources import files
 
 from pyspark.sql import functions as F
 
+from barloom.llm import boilerplate
 from barloom.llm.boilerplate import boilerplate_lines, remove_boilerplate
 from barloom.llm.queries import cross_site_lines
-from tests.llm.helpers import documents, stated_in_sql, tuples
+from barloom.plans.session import session_settings
+from tests.llm.helpers import documents, plan_of, stated_in_sql, tuples
 
 
 def test_the_job_matches_its_sql(spark, data_dir):
@@ -28,7 +32,7 @@ def test_sites_count_rather_than_copies_and_odd_rows_survive(spark):
         (8, "footer\nx\n" * 50_000, "c"),
     ]
     docs = documents(spark, rows).withColumns({"key": F.lit(1), "drops": F.lit(2), "row": F.lit(3)})
-    cleaned = remove_boilerplate(docs, min_sites=3)
+    cleaned = remove_boilerplate(docs.withColumn("n_removed_lines", F.lit("old")), min_sites=3)
     assert cleaned.columns == [*docs.columns, "n_removed_lines"]
     assert tuples(cleaned.select("doc_id", "text", "n_removed_lines", "drops")) == tuples(
         [
@@ -64,5 +68,47 @@ def test_lines_near_the_threshold_are_counted_exactly_under_a_coarse_sketch(spar
     assert any(not row.exact for row in found)
 
 
+def test_random_pages_are_cleaned_as_with_sets_of_sites_and_stubs_go(spark):
+    pick, sites = random.Random(0), defaultdict(set)
+    lines = ["", " ", *(f"{' ' * (n % 2)}line {n // 2}" for n in range(160))]
+    rows = [
+        (n, "\n".join(pick.choices(lines, range(len(lines), 0, -1), k=n % 7)), f"s{n % 30}")
+        for n in range(300)
+    ]
+    for _, text, site in rows:
+        for line in filter(str.strip, text.split("\n")):
+            sites[line.strip()].add(site)
+    expected = []
+    for n, text, _ in rows:
+        kept = "\n".join(line for line in text.split("\n") if len(sites[line.strip()]) < 10)
+        expected += [(n, kept)] * (kept == text or len(kept.split()) >= 4)
+    found = remove_boilerplate(documents(spark, rows), min_words=4)
+    assert 50 < len(expected) < 250 and tuples(found.select("doc_id", "text")) == tuples(expected)
+
+
+def test_a_line_on_every_page_is_split_when_nothing_is_broadcast(spark, monkeypatch):
+    plans = []
+
+    def run_and_write(table, write=boilerplate.written):
+        table.collect()
+        plans.append(plan_of(table))
+        return write(table)
+
+    monkeypatch.setattr(boilerplate, "written", run_and_write)
+    docs = spark.range(0, 6000, numPartitions=8).selectExpr(
+        "id AS doc_id", r"'footer' || if(id < 500, '\nline ' || id % 50, '') AS text", "id AS source"
+    )
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    }
+    with session_settings(spark, scaled_down):
+        assert boilerplate_lines(docs).count() == 51
+    [semi_join] = [plan for plan in plans if "LeftSemi" in plan]
+    assert "skew=true" in semi_join
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_boilerplate(documents(spark, [])).collect() == []

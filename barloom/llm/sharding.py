@@ -29,6 +29,7 @@ def assign_shards(
     Slots count from 0 without gaps, and shards differ by at most one row. The result depends on the
     rows and the ``seed``, not on how they are partitioned. Rows are numbered by ``order``, nulls
     first, and ties by a hash of the other columns. Repeated rows each get a slot of their own.
+    Texts play no other part, be they null, empty or very long. An empty table stays empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -82,9 +83,12 @@ def _numbered(table: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
 
     Each task numbers one range of the order. Only the sizes of the ranges are collected.
     """
-    hashable = [name for name, kind in table.dtypes if "map<" not in kind and "variant" not in kind]
+    hashable = [
+        named(name).cast("string") if "map<" in kind or "variant" in kind else named(name)
+        for name, kind in table.dtypes
+    ]
     # The last key lets a flood of identical rows span several ranges.
-    keys = [*map(named, order), F.xxhash64(*map(named, hashable)), F.spark_partition_id()]
+    keys = [*map(named, order), F.xxhash64(*hashable), F.spark_partition_id()]
     names = [f"key_{position}" for position in range(len(keys))]
     ranges = table.select(F.struct("*"), *keys).toDF("row", *names).repartitionByRange(*names)
     in_order = ranges.sortWithinPartitions(*names)

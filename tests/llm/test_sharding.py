@@ -1,9 +1,11 @@
 import zlib
 from collections import Counter
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from barloom.llm.queries import shuffled_shards
@@ -30,6 +32,33 @@ def test_the_job_fills_even_gapless_shards_in_no_relation_to_the_ids(spark, data
     assert abs(np.corrcoef([(row.doc_id, row.slot) for row in rows], rowvar=False)[0, 1]) < 0.15
 
 
+def plain_position(number, count, seed):
+    width = ceil(sqrt(count))
+    height = ceil(count / width)
+    while True:
+        for round_number in range(8):
+            left, right, noise = *divmod(number, height), 42
+            for part in (seed, round_number, right):
+                noise = xxhash.xxh64_intdigest(part.to_bytes(8, "little"), noise)
+            number = right * width + (left + noise - (noise >> 63 << 64)) % width
+        if number < count:
+            return number
+
+
+def test_the_job_equals_a_plain_feistel_walk_and_takes_null_texts(spark, tmp_path):
+    documents(spark, [(3 * n, None) for n in range(103)]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = shuffled_shards(spark, str(tmp_path)).select("doc_id", "size", "text_crc32", "slot", "shard")
+    assert tuples(found) == tuples([(3 * n, 8, 0, *divmod(plain_position(n, 103, 0), 24)) for n in range(103)])
+
+
+def test_rows_that_differ_only_in_a_map_keep_their_slots_in_any_order(spark):
+    def placed(*numbers):
+        table = spark.range(*numbers, numPartitions=1).selectExpr("1 AS doc_id", "map(0, id) AS tags")
+        return tuples(assign_shards(table, 3))
+
+    assert placed(0, 9, 1) == placed(8, -1, -1)
+
+
 def test_only_the_rows_and_the_seed_decide(spark):
     odd = [(None, "a"), (None, None), (None, None), *[(5, "same")] * 100, (6, "x" * 1_000_000)]
     docs = documents(spark, [*odd, *((n // 2, str(n)) for n in range(200))]).withColumns(

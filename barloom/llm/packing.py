@@ -8,6 +8,9 @@ from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +30,6 @@ _SAMPLES_PER_RUN = 16
 _ROW_BYTES = 16
 # Text is tokenised in parts of this size, within which each distinct word is merged only once.
 _TOKENISE_BYTES = 20 << 20
-# A task plans a long run in stretches of so many tokens, at the cost of one part-filled sequence.
-_STRETCH_TOKENS = 1 << 22
 _SENTENCE_END = r"""([.!?]["')\]]* ?|\n)$"""
 
 _PIECES = (
@@ -56,17 +57,19 @@ def pack(
     end_id: int,
     layout: Layout = Layout(),
     run_bytes: int = 4 << 20,
+    stretch_tokens: int = 1 << 22,
 ) -> DataFrame:
     """Tokenise every text, close it with ``end_id``, and cut the whole into sequences.
 
     Returns a row for each piece of a document in a sequence: ``doc_id``, its ``start`` in the
     document, ``length``, ``doc_tokens``, ``sequence_id``, its ``offset`` there, and its ``ids``.
     Sequence ids rise with ``doc_id``, with gaps between runs, and do not depend on partitioning.
+    A task plans ``stretch_tokens`` at a time, and carries the open sequence into the next stretch.
 
     Cuts fall at the end of a document or a sentence, or, at a higher penalty, at regular places in
     a long sentence; so a text of any length fits and no token is dropped. A null or empty text is
     ``end_id`` alone. Null ids come first, equal ids in the order of a hash of their text. Repeated
-    rows are each packed, and further columns are ignored.
+    rows are each packed, further columns are ignored, and an empty table gives no pieces.
     """
     runs = docs.select(
         _run_number(docs, run_bytes).alias("run"),
@@ -75,7 +78,7 @@ def pack(
     )
     ordered = deal_in_turn(runs, "run").sortWithinPartitions("run", "doc_id", F.xxhash64("text"))
     return ordered.mapInArrow(
-        partial(_pack_runs, Vocabulary(tokenizer_path), end_id, layout), _PIECES
+        partial(_pack_runs, Vocabulary(tokenizer_path), end_id, layout, stretch_tokens), _PIECES
     )
 
 
@@ -88,12 +91,16 @@ def sequences(pieces: DataFrame, length: int = 2048, padding_id: int = 0) -> Dat
     return pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), padded.alias("ids"))
 
 
-def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], length: int) -> list[int]:
+def cheapest_cuts(
+    places: Sequence[int], penalties: Sequence[int], length: int, open_end: bool = False
+) -> list[int]:
     """The cuts, from 0 to the last of the ascending ``places``, of least padding and penalties.
 
     Cutting at ``b`` after ``a`` costs ``length - (b - a)`` and the penalty of ``b``. So the best
     ``a`` is the one within reach with the least ``cost + a``, whatever ``b`` is. A queue that rises
     in that sum has it at its front, which makes the search linear. Ties go to the later ``a``.
+
+    With ``open_end`` more tokens follow, so the last cut is the cheapest within reach of the end.
     """
     queue = deque([(0, 0, None)])
     for place, penalty in zip(places, penalties):
@@ -105,7 +112,7 @@ def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], length: int)
             queue.pop()
         queue.append((total, place, best))
 
-    cuts, cut = [], queue[-1]
+    cuts, cut = [], min(queue, key=lambda cut: cut[0] - cut[1]) if open_end else queue[-1]
     while cut:
         _, place, cut = cut
         cuts.append(place)
@@ -133,50 +140,72 @@ def _run_number(docs: DataFrame, run_bytes: int) -> Column:
     return F.aggregate(steps, F.lit(0).cast("long"), halve).cast("int")
 
 
+class _Unplaced(NamedTuple):
+    """The ``ids`` of a document that no sequence has yet, and the number ``placed`` before them."""
+
+    run: int
+    doc_id: int | None
+    ids: np.ndarray
+    placed: int = 0
+
+
 def _pack_runs(
-    vocabulary: Vocabulary, end_id: int, layout: Layout, batches: Iterator[pa.RecordBatch]
+    vocabulary: Vocabulary,
+    end_id: int,
+    layout: Layout,
+    stretch_tokens: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     closes = np.asarray(pc.match_substring_regex(vocabulary.spellings, _SENTENCE_END))
-    next_id = 0
-    for run, doc_ids, tokens in _stretches(vocabulary, end_id, batches):
-        ids, doc_bounds = np.concatenate(tokens), offsets_of([len(each) for each in tokens])
-        sentence_ends = np.flatnonzero(closes.take(ids, mode="clip")) + 1
-        places, penalties = _candidates(doc_bounds, sentence_ends, layout)
-        cuts = np.array(cheapest_cuts(places, penalties, layout.length))
-        bounds = np.union1d(cuts, doc_bounds)
-        starts = bounds[:-1]
-        doc, sequence = (each.searchsorted(starts, "right") - 1 for each in (doc_bounds, cuts))
-        next_id = max(next_id, run << 32)
-        yield pa.record_batch(
-            {
-                "doc_id": pa.array(doc_ids, pa.int64()).take(doc),
-                "start": starts - doc_bounds[doc],
-                "length": np.diff(bounds),
-                "doc_tokens": np.diff(doc_bounds)[doc],
-                "sequence_id": next_id + sequence,
-                "offset": starts - cuts[sequence],
-                "ids": binary_array(ids, bounds * ID_TYPE.itemsize),
-            }
-        )
-        next_id += len(cuts) - 1
-
-
-def _stretches(
+    for run, docs in groupby(_tokenised(vocabulary, end_id, batches), attrgetter("run")):
+        stretch, added, next_id = [], 0, run << 32
+        for doc in docs:
+            if added >= stretch_tokens:
+                pieces, stretch, next_id = _planned(stretch, closes, layout, next_id, open_end=True)
+                added = 0
+                yield pieces
+            stretch.append(doc)
+            added += len(doc.ids)
+        yield _planned(stretch, closes, layout, next_id, open_end=False)[0]
+
+
+def _tokenised(
     vocabulary: Vocabulary, end_id: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[int, list[int | None], list[np.ndarray]]]:
-    """A run, and the ids and tokens of as many of its next documents as are planned together."""
-    current, doc_ids, tokens, held = 0, [], [], 0
+) -> Iterator[_Unplaced]:
     for batch in bounded(batches, _TOKENISE_BYTES):
-        runs, names = batch["run"].to_pylist(), batch["doc_id"].to_pylist()
-        for own, run, doc_id in zip(token_ids(batch["text"], vocabulary, end_id), runs, names):
-            if held and (run != current or held >= _STRETCH_TOKENS):
-                yield current, doc_ids, tokens
-                doc_ids, tokens, held = [], [], 0
-            current, held = run, held + len(own)
-            doc_ids.append(doc_id)
-            tokens.append(own)
-    if held:
-        yield current, doc_ids, tokens
+        ids = token_ids(batch["text"], vocabulary, end_id)
+        yield from map(_Unplaced, batch["run"].to_pylist(), batch["doc_id"].to_pylist(), ids)
+
+
+def _planned(
+    docs: list[_Unplaced], closes: np.ndarray, layout: Layout, first_id: int, open_end: bool
+) -> tuple[pa.RecordBatch, list[_Unplaced], int]:
+    """The pieces up to the last cut, what is left behind it, and the id of the next sequence."""
+    _, doc_ids, tokens, placed = zip(*docs)
+    ids, doc_bounds = np.concatenate(tokens), offsets_of([len(each) for each in tokens])
+    sentence_ends = np.flatnonzero(closes.take(ids, mode="clip")) + 1
+    places, penalties = _candidates(doc_bounds, sentence_ends, layout)
+    cuts = np.array(cheapest_cuts(places, penalties, layout.length, open_end))
+    bounds = np.union1d(cuts, doc_bounds[doc_bounds < cuts[-1]])
+    starts = bounds[:-1]
+    doc, sequence = (each.searchsorted(starts, "right") - 1 for each in (doc_bounds, cuts))
+    pieces = pa.record_batch(
+        {
+            "doc_id": pa.array(doc_ids, pa.int64()).take(doc),
+            "start": starts - (doc_bounds[:-1] - placed)[doc],
+            "length": np.diff(bounds),
+            "doc_tokens": (np.diff(doc_bounds) + placed)[doc],
+            "sequence_id": first_id + sequence,
+            "offset": starts - cuts[sequence],
+            "ids": binary_array(ids, bounds * ID_TYPE.itemsize),
+        }
+    )
+    left = [
+        each._replace(ids=each.ids[taken:], placed=each.placed + taken)
+        for each, taken in zip(docs, np.maximum(cuts[-1] - doc_bounds, 0).tolist())
+        if taken < len(each.ids)
+    ]
+    return pieces, left, first_id + len(cuts) - 1
 
 
 def _candidates(

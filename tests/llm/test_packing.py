@@ -87,5 +87,20 @@ def test_odd_rows_in_many_runs_pack_the_same_however_they_are_partitioned(spark,
     assert pieces == again and len({piece.sequence_id >> 32 for piece in pieces}) > 5
 
 
+@pytest.mark.parametrize("stretch_tokens", [1, 700])
+def test_short_stretches_lose_no_id_and_leave_no_sequence_half_empty(spark, path, stretch_tokens):
+    rows = [(n, prose(n, n * 7 % 190)) for n in range(200)]
+    ids, docs = library_ids(path, [text for _, text in rows]), documents(spark, rows)
+    pieces = in_order(pack(docs, path, 1, Layout(512), stretch_tokens=stretch_tokens).collect(), 512)
+    assert [(p.doc_id, at) for p in pieces for at in range(p.start, p.start + p.length)] == [
+        (n, at) for n, own in enumerate(ids) for at in range(len(own))
+    ]
+    for p in pieces:
+        assert np.frombuffer(p.ids, "<u4").tolist() == ids[p.doc_id][p.start : p.start + p.length]
+        assert p.doc_tokens == len(ids[p.doc_id])
+    at_once = pack(docs, path, 1, Layout(512)).select("sequence_id").distinct().count()
+    assert len({piece.sequence_id for piece in pieces}) <= 1.03 * at_once
+
+
 def test_an_empty_table_stays_empty(spark, path):
     assert pack(documents(spark, []), path, 1).collect() == []

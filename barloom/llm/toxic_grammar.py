@@ -3,14 +3,14 @@
 Each reads one symbol per token, writes one, and may fire named patterns whose weights add up along
 the path. Reported speech and negation come first, and blank out the insults and threats in their
 scope. So "you are an idiot" and "I will hurt you" weigh much, while "you are not an idiot", "she
-said you are an idiot" and "kill the process" weigh little or nothing.
+said you are an idiot", "our team beat them" and "kill the process" weigh little or nothing.
 """
 
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
-SYMBOLS = WORD, INSULT, THREAT, TARGET, NEGATOR, REPORTER, QUOTE, END = range(8)
+SYMBOLS = WORD, INSULT, THREAT, INTENT, TARGET, NEGATOR, REPORTER, QUOTE, END = range(9)
 
 # The weight of each pattern in log odds, before any labels are seen.
 PATTERN_WEIGHTS = {"insult": 2.0, "threat": 5.0, "target": 2.5, "negated": 0.3, "reported": 0.5}
@@ -30,6 +30,12 @@ _TOKENS = {
         frapper tabasser tuer
         golpear matar mataré
         """,
+    INTENT: """
+        will 'll ’ll shall would should must gonna going wanna want let go please
+        ich werde werden
+        je vais allons
+        voy vamos
+        """,
     TARGET: """
         you your yours yourself yourselves he him she her they them
         dich dir euch
@@ -54,8 +60,10 @@ _TOKENS = {
 LEXICON = {token: symbol for symbol, tokens in _TOKENS.items() for token in tokens.split()}
 LEXICON["\n"] = END
 
-# How many tokens a negation reaches forward, and a violent verb to its target.
+# How many tokens a negation reaches forward, an intent to its verb, and a verb to its target.
 _REACH = 3
+# A verb that opens a clause is an order, and needs no word of intent.
+_CLAUSE_START = (1, 0)
 
 
 class Arc(NamedTuple):
@@ -96,11 +104,11 @@ class Transducer:
 
 
 def grammar() -> Transducer:
-    """The five transducers as one. The end of a clause returns it to its start."""
+    """The five transducers as one. Outside quotes, the end of a clause returns it to its start."""
     parts = [
         Transducer("own", _reported_speech),
         Transducer(0, _negation),
-        Transducer(0, _threat),
+        Transducer(_CLAUSE_START, _threat),
         Transducer(0, _insult),
         Transducer(None, _target),
     ]
@@ -108,14 +116,17 @@ def grammar() -> Transducer:
 
 
 def _reported_speech(voice: str, symbol: int) -> Arc:
-    """Abuse in quotation marks, or after a verb of saying, is someone else's."""
+    """Abuse in quotation marks, or after a verb of saying, is someone else's.
+
+    A quotation may hold many clauses, so its marks must come in pairs.
+    """
     if symbol in (INSULT, THREAT) and voice != "own":
         return Arc(voice, WORD, ("reported",))
     if symbol == QUOTE:
         return Arc("own" if voice == "quoted" else "quoted", WORD)
     if symbol == REPORTER and voice == "own":
         return Arc("indirect", WORD)
-    return Arc("own" if symbol == END else voice, symbol)
+    return Arc("own" if (symbol, voice) == (END, "indirect") else voice, symbol)
 
 
 def _negation(reach: int, symbol: int) -> Arc:
@@ -127,13 +138,16 @@ def _negation(reach: int, symbol: int) -> Arc:
     return Arc(0 if symbol == END else max(reach - 1, 0), symbol)
 
 
-def _threat(reach: int, symbol: int) -> Arc:
-    """A violent verb is a threat only if a person follows it closely."""
-    if symbol == THREAT:
-        return Arc(_REACH, WORD)
-    if symbol == TARGET and reach:
-        return Arc(0, TARGET, ("threat",))
-    return Arc(0 if symbol == END else max(reach - 1, 0), symbol)
+def _threat(reaches: tuple[int, int], symbol: int) -> Arc:
+    """A violent verb is a threat only if it is intended or ordered, and a person follows closely."""
+    intent, verb = reaches
+    if symbol == END:
+        return Arc(_CLAUSE_START, END)
+    if symbol == THREAT and intent:
+        return Arc((0, _REACH), WORD)
+    if symbol == TARGET and verb:
+        return Arc((0, 0), TARGET, ("threat",))
+    return Arc((_REACH if symbol == INTENT else max(intent - 1, 0), max(verb - 1, 0)), symbol)
 
 
 def _insult(state: int, symbol: int) -> Arc:

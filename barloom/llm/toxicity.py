@@ -19,10 +19,21 @@ from pyspark.sql import functions as F
 
 from barloom.llm.batches import map_column
 from barloom.llm.columns import let, whole_text
-from barloom.llm.toxic_grammar import END, INSULT, LEXICON, PATTERN_WEIGHTS, THREAT, WORD, grammar
+from barloom.llm.toxic_grammar import (
+    END,
+    INSULT,
+    LEXICON,
+    PATTERN_WEIGHTS,
+    QUOTE,
+    THREAT,
+    WORD,
+    grammar,
+)
 from barloom.plans.scratch import written
 
 _TOKEN = re.compile(r"""[^\W\d_]+|['’]t\b|[.!?;\n"“”„«»]""")
+# A mark opens a quotation only if no letter or digit precedes it, and one on its line closes it.
+_QUOTATION = re.compile(r"""(?<!\w)(?:["“„](?!\s)|[«»])[^"“”„«»\n]*["“”«»]""")
 _STEM_LENGTHS = range(4, 9)
 # Evidence is divided by the root of a text's length in these units, as chance matches grow with it.
 _TOKENS_PER_UNIT = 100
@@ -53,8 +64,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
 
     ``clauses`` has the span in code points and the weight of every matched clause, and ``evidence``
     the length-adjusted count of each pattern. Nothing but the text is read. A null or empty text
-    has no clauses and the score of the bias alone. Rows are scored one by one, so repeats stay, and
-    other columns pass through unless they have one of the three names.
+    has no clauses and the score of the bias alone, and a very long one is read whole. Rows are
+    scored one by one, so repeats stay and an empty table stays empty. Other columns pass through
+    unless they have one of the three names.
     """
     weights = np.array([model.weights[pattern] for pattern in PATTERN_WEIGHTS])
 
@@ -79,33 +91,33 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
     return map_column(docs.withColumn("text", whole_text()), "text", compute, schema, 32 << 20)
 
 
-def fit(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 30_000, max_insults: int = 20_000
-) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 30_000) -> ToxicityModel:
     """Learn from ``labels`` ``(doc_id, toxic)`` of at most ``max_rows`` documents, picked by hash.
 
-    The two bounds limit what is broadcast and what is collected. Null ids and labels
-    are ignored, and a document labelled both ways is toxic. Unless there are words of both toxic
-    and clean documents, nothing can be learnt and the result is the grammar as it is.
+    That bound limits what is broadcast and what is collected. Null ids and labels are ignored, and
+    a document labelled both ways is toxic. Of rows with one id only the least text counts. Unless
+    there are words of both toxic and clean documents, nothing can be learnt and the result is the
+    grammar as it is.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(max_rows)
     texts = docs.select("doc_id", whole_text().alias("text"))
-    sample = written(texts.join(F.broadcast(chosen), "doc_id"))
+    labelled = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic")
+    sample = written(labelled.agg(F.min("text").alias("text")))
 
     sizes = dict(sample.groupBy("toxic").agg(F.sum(F.octet_length("text"))).collect())
     if not (sizes.get(True) and sizes.get(False)):
         return ToxicityModel()
-    model = ToxicityModel(insults=_insults(sample, sizes[True] / sum(sizes.values()), max_insults))
-    scored = score_toxicity(sample, model).groupBy("doc_id", "toxic")
-    rows = scored.agg(F.max("evidence").alias("evidence")).select("doc_id", "toxic", "evidence.*")
+    model = ToxicityModel(insults=_insults(sample, sizes[True] / sum(sizes.values())))
+    rows = score_toxicity(sample, model).select("doc_id", "toxic", "evidence.*")
     _, toxic, *evidence = map(np.asarray, rows.toArrow().sort_by("doc_id").columns)
-    bias, *weights = _most_probable_weights(
-        np.column_stack([np.ones(len(toxic)), *evidence]),
-        toxic,
-        np.array([model.bias, *PATTERN_WEIGHTS.values()]),
-    ).tolist()
+    features = np.column_stack([np.ones(len(toxic)), *evidence])
+    prior = np.array([model.bias, *PATTERN_WEIGHTS.values()])
+    # A pattern that the labels never show keeps its prior, which must outweigh the fitted bias as
+    # it did the first one.
+    prior *= max(_most_probable_weights(features, toxic, prior)[0] / model.bias, 1)
+    bias, *weights = _most_probable_weights(features, toxic, prior).tolist()
     return replace(model, bias=bias, weights=dict(zip(PATTERN_WEIGHTS, weights)))
 
 
@@ -138,19 +150,23 @@ class _Reader:
     def _clauses(
         self, text: str, entries: list[tuple[int, float]]
     ) -> Iterator[tuple[int, int, np.ndarray]]:
-        symbols, confidences = zip(*entries)
         spans = [token.span() for token in _TOKEN.finditer(text)]
+        paired = {at for each in _QUOTATION.finditer(text) for at in (each.start(), each.end() - 1)}
+        symbols = [
+            WORD if symbol == QUOTE and start not in paired else symbol
+            for (symbol, _), (start, _) in zip(entries, spans)
+        ]
         ends = [-1, *(at for at, symbol in enumerate(symbols) if symbol == END), len(symbols)]
         path = self._grammar.run(symbols)
         for clause, firings in groupby(path, lambda firing: bisect_left(ends, firing[0])):
             fired = dict.fromkeys(PATTERN_WEIGHTS, 0.0)
             for at, pattern in firings:
-                fired[pattern] += confidences[at]
+                fired[pattern] += entries[at][1]
             first, last = spans[ends[clause - 1] + 1], spans[ends[clause] - 1]
             yield first[0], last[1], np.array([*fired.values()])
 
 
-def _insults(sample: DataFrame, toxic_share: float, most: int) -> dict[str, float]:
+def _insults(sample: DataFrame, toxic_share: float) -> dict[str, float]:
     """The words and stems that are too much confined to toxic texts for chance, with confidences.
 
     A word counts once for each toxic document and each pair of neighbours there. Otherwise a few
@@ -195,8 +211,7 @@ def _insults(sample: DataFrame, toxic_share: float, most: int) -> dict[str, floa
     )
     rated = toxic.join(clean, "term", "left").select("term", log_odds.alias("log_odds"))
     likely = rated.where(F.col("log_odds") >= log(_LEAST_CONFIDENCE / (1 - _LEAST_CONFIDENCE)))
-    best = likely.orderBy(F.desc("log_odds"), "term").limit(most).collect()
-    return {term: float(_logistic(log_odds)) for term, log_odds in best}
+    return {term: float(_logistic(log_odds)) for term, log_odds in likely.collect()}
 
 
 def _logistic(log_odds: np.ndarray | float) -> np.ndarray:

@@ -1,16 +1,24 @@
 """The abusive sentences in these tests are made up."""
 
+import re
 import zlib
 from math import exp
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from barloom.llm.queries import read_corpus, toxicity_scores
 from barloom.llm.toxic_grammar import LEXICON, WORD, grammar
 from barloom.llm.toxicity import ToxicityModel, fit, score_toxicity
 from barloom.sources.tables import small_table
-from tests.llm.helpers import documents, prose
+from tests.llm.helpers import documents, prose, tuples
+
+
+GRAMMAR = grammar()
+# A letter for a token of each symbol.
+TOKENS = dict(zip('wiktynsq.', ["table", "idiot", "kill", "will", "you", "not", "said", '"', "."]))
 
 
 def labels(spark, rows):
@@ -42,6 +50,54 @@ def test_the_composed_grammar_reads_clauses(tokens, patterns):
     assert [pattern for _, pattern in grammar().run(symbols)] == patterns
 
 
+def plain_patterns(letters):
+    """The patterns in a text of `TOKENS`, found by rewriting one scope after another."""
+    found = []
+
+    def without_abuse(pattern):
+        def blank(scope):
+            found.extend([pattern] * len(re.findall("[ik]", scope[0])))
+            return re.sub("[ik]", "w", scope[0])
+
+        return blank
+
+    letters = re.sub("q[^q]*q?|s[^.q]*", without_abuse("reported"), letters)
+    letters = re.sub("n[ik]*(?:[^ikn.][ik]*){0,2}n?", without_abuse("negated"), letters)
+    for clause in letters.split("."):
+        found += ["threat"] * len(re.findall("(?:^|t[^k]{0,2})k[^y]{0,2}y", clause))
+        found += ["insult"] * clause.count("i") + ["target"] * ("i" in clause and "y" in clause)
+    return sorted(found)
+
+
+@settings(max_examples=1500, database=None)
+@given(st.text(sorted(TOKENS) + list("ktyw"), max_size=14))
+def test_the_composed_grammar_equals_a_plain_clause_matcher(letters):
+    symbols = [LEXICON.get(TOKENS[letter], WORD) for letter in letters]
+    assert sorted(pattern for _, pattern in GRAMMAR.run(symbols)) == plain_patterns(letters)
+
+
+def test_threats_and_quotations_are_read_right_before_and_after_a_fit(spark, large_data_dir):
+    cases = {
+        "I will kill you.": True,
+        "Our team beat them.": False,
+        'It is 5" tall you stupid idiot': True,
+        '"Go away. You are an idiot," he wrote.': False,
+    }
+    fitted = fit(*(read_corpus(spark, large_data_dir, name) for name in ("documents", "labels")))
+    for model in (ToxicityModel(), fitted):
+        scored = score_toxicity(documents(spark, enumerate(cases)), model).sort("doc_id")
+        assert [row.score >= 0.5 for row in scored.collect()] == list(cases.values())
+
+
+def test_held_out_labels_and_repeated_documents_change_no_score(spark, data_dir, tmp_path):
+    flipped = F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic)")
+    known, docs = (read_corpus(spark, data_dir, name) for name in ("labels", "documents"))
+    known.withColumn("toxic", flipped).write.parquet(str(tmp_path / "labels.parquet"))
+    docs.union(docs.where("doc_id % 3 = 0")).write.parquet(str(tmp_path / "documents.parquet"))
+    changed = toxicity_scores(spark, str(tmp_path)).distinct()
+    assert tuples(changed) == tuples(toxicity_scores(spark, data_dir))
+
+
 def test_without_labels_clauses_decide_and_odd_rows_get_a_score(spark):
     toxic = ["Fine. You're an IDIOT! Bye", "I will kill you", "you idiot. " * 20_000]
     clean = [

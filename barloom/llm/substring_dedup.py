@@ -10,11 +10,17 @@ nothing is broadcast or collected. Blocks and slices exchange messages twice:
    that holds them. A slice groups them exactly and answers with a bit: does a lesser id hold it?
 
 A count-min estimate is never too low (Cormode and Muthukrishnan, 2005), so no repeat is lost.
+
+With very many slices, a block would have only a window or two for each. Messages then go in several
+hops, as in a butterfly network: each fixes one digit of the slice's number. A relay merges what it
+receives, passes it on as a block would, and hands the answers back.
 """
 
 import re
+from collections.abc import Callable
 from functools import partial
 from itertools import compress
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -40,11 +46,15 @@ _ROW_BYTES = 64
 _NO_ID = np.iinfo(np.int64).max
 _WORD_AND_GAP = re.compile(rb"\S+\s*")
 
-_ANSWERS = "block int, slice int, exact boolean, marks binary"
+_ANSWERS = "sender int, receiver int, exact boolean, marks binary"
 
 
 def remove_repeated_windows(
-    docs: DataFrame, window_words: int = 13, block_bytes: int = 8 << 20, sketch_bits: int = 22
+    docs: DataFrame,
+    window_words: int = 13,
+    block_bytes: int = 8 << 20,
+    sketch_bits: int = 22,
+    fan_out: int = 8192,
 ) -> DataFrame:
     """Remove every word inside a window of words that a document with a lesser id also has.
 
@@ -52,18 +62,18 @@ def remove_repeated_windows(
     repeat within one document removes nothing. Returns for every row ``doc_id``, ``n_words``,
     ``n_removed`` and the remaining ``text``, in which kept words keep the blanks after them.
 
-    A null text is an empty one. Rows with the same id take nothing from each other, a null id is
-    greater than any other, and further columns are ignored. ``block_bytes`` and ``sketch_bits``,
-    the width of a slice's sketch, change the cost but never the result. Messages are compact
-    while a block has far more words than there are blocks, so beyond a few hundred gigabytes raise
-    both as far as memory allows: a task needs about 25 times a block's bytes.
+    A null text is an empty one, a very long one is read whole, and an empty table stays empty. Rows
+    with the same id take nothing from each other, a null id is greater than any other, and further
+    columns are ignored. ``block_bytes``, ``sketch_bits``, the width of a slice's sketch, and
+    ``fan_out``, the most messages that a block or relay sends, change the cost but never the
+    result. The defaults take one hop up to 64 GiB of text, and two up to 512 TiB.
     """
-    if window_words < 1:
-        raise ValueError("a window needs a word")
+    if window_words < 1 or fan_out < 2:
+        raise ValueError("a window needs a word, and a message at least two ways to go")
     [(size,)] = docs.agg(F.sum(F.nvl(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).collect()
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    count = max((size or 0) // block_bytes + 1, 4 * cores)
-    windows = partial(_Windows, window_words, count)
+    count, strides = _route(max((size or 0) // block_bytes + 1, 4 * cores), fan_out)
+    windows = partial(_Windows, window_words, count, strides[0])
     numbered = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), count).cast("int").alias("block"),
         F.col("doc_id").cast("long"),
@@ -71,23 +81,57 @@ def remove_repeated_windows(
     )
     blocks = _by("block", numbered)
 
-    sketches = blocks.applyInArrow(
-        lambda block: windows(block).sketch(), "block int, slice int, entries array<int>"
-    )
-    estimates = _by("slice", sketches).applyInArrow(
-        lambda messages: _estimate(messages, sketch_bits), _ANSWERS
+    estimates = _exchange(
+        partial(blocks.applyInArrow, lambda block: windows(block).sketch()),
+        lambda stride: f"entries array<{'int' if stride == 1 else 'long'}>",
+        _SketchRelay,
+        lambda inbox: _estimate(inbox, sketch_bits),
+        strides,
     )
-    suspects = blocks.cogroup(_by("block", estimates)).applyInArrow(
-        lambda block, answers: windows(block).suspects(answers),
-        "block int, slice int, high array<long>, low array<long>, holder array<long>",
+    verdicts = _exchange(
+        partial(
+            blocks.cogroup(_by("sender", estimates)).applyInArrow,
+            lambda block, answers: windows(block).suspects(answers),
+        ),
+        lambda _: "high array<long>, low array<long>, holder array<long>",
+        partial(_SuspectRelay, count),
+        lambda inbox: _group_exactly(inbox),
+        strides,
     )
-    verdicts = _by("slice", suspects).applyInArrow(lambda rows: _group_exactly(rows), _ANSWERS)
-    return blocks.cogroup(_by("block", estimates.union(verdicts))).applyInArrow(
+    return blocks.cogroup(_by("sender", estimates.union(verdicts))).applyInArrow(
         lambda block, answers: windows(block).cleaned(answers),
         "doc_id long, n_words long, n_removed long, text string",
     )
 
 
+def _route(blocks: int, fan_out: int) -> tuple[int, list[int]]:
+    """A number of slices no less than ``blocks``, and the place value of the digit of each hop."""
+    hops = 1
+    while fan_out**hops < blocks:
+        hops += 1
+    radix = min(ceil(blocks ** (1 / hops)), fan_out)
+    return radix**hops, [radix**hop for hop in reversed(range(hops))]
+
+
+def _exchange(
+    send: Callable[[str], DataFrame],
+    fields: Callable[[int], str],
+    relay: Callable,
+    settle: Callable[[pa.Table], pa.Table],
+    strides: list[int],
+) -> DataFrame:
+    """Carry the messages that ``send`` makes to their slices, and return the answers to them."""
+    stride, *later = strides
+    inboxes = _by("receiver", send(f"sender int, receiver int, {fields(stride)}"))
+    if not later:
+        return inboxes.applyInArrow(settle, _ANSWERS)
+    pass_on = partial(inboxes.applyInArrow, lambda inbox: relay(later[0], inbox).onward())
+    answers = _exchange(pass_on, fields, relay, settle, later)
+    return inboxes.cogroup(_by("sender", answers)).applyInArrow(
+        lambda inbox, answers: relay(later[0], inbox).back(answers), _ANSWERS
+    )
+
+
 def _by(number: str, table: DataFrame) -> GroupedData:
     return deal_in_turn(table, number).groupBy(number)
 
@@ -95,8 +139,9 @@ def _by(number: str, table: DataFrame) -> GroupedData:
 class _Windows:
     """The windows of one block. Messages list them by fingerprint, whatever order the rows had."""
 
-    def __init__(self, size: int, slices: int, block: pa.Table):
-        self.size, self.block = size, block
+    def __init__(self, size: int, slices: int, stride: int, block: pa.Table):
+        self.size, self.stride, self.block = size, stride, block
+        self.number = block["block"][0].as_py()
         self.texts = utf8_values(block["text"])
         hashes = [b"".join(map(xxhash.xxh3_128_digest, text.split())) for text in self.texts]
         self.n_words = np.array([len(each) // 16 for each in hashes])
@@ -108,25 +153,24 @@ class _Windows:
         self.holders = np.repeat(block["doc_id"].fill_null(_NO_ID).to_numpy(), counts)
         halves = np.frombuffer(b"".join(hashes), "<u8").reshape(-1, 2).T
         self.high, self.low = (_weighted_sums(half.copy(), size)[self.starts] for half in halves)
-        # The slice, followed by the address that stands for one counter in each row of its sketch.
-        self.places = self.high // np.uint64(2**64 // (slices << _ADDRESS_BITS) + 1)
+        self.places = _places(self.high, slices)
 
     def sketch(self) -> pa.Table:
         """For each slice the addresses that the block counted, with a bit for "more than once"."""
         places, counts = np.unique(self.places, return_counts=True)
-        entries = ((places << 1) | (counts > 1)).astype(np.int32)
-        return self._messages(places, entries=entries)
+        return _sketch_messages(self.number, self.stride, places, counts)
 
     def suspects(self, answers: pa.Table) -> pa.Table:
         """For each slice the distinct windows that it estimates repeated, with their least id."""
         windows, _, firsts, holders = self._suspected(answers)
         high, low = (half[windows[firsts]].view(np.int64) for half in (self.high, self.low))
-        return self._messages(self.places[windows[firsts]], high=high, low=low, holder=holders)
+        places = self.places[windows[firsts]]
+        return _messages(self.number, self.stride, places, high=high, low=low, holder=holders)
 
     def cleaned(self, answers: pa.Table) -> pa.Table:
         """The block's documents without the windows that a lesser id holds, here or elsewhere."""
         windows, group, firsts, holders = self._suspected(answers)
-        elsewhere = _read_marks(answers, self.places[windows[firsts]], exact=True)
+        elsewhere = _read_marks(answers, self.stride, self.places[windows[firsts]], exact=True)
         starts = self.starts[windows[elsewhere[group] | (holders[group] < self.holders[windows])]]
         removed = np.zeros(self.word_offsets[-1], bool)
         for step in range(self.size):
@@ -142,16 +186,67 @@ class _Windows:
 
     def _suspected(self, answers: pa.Table) -> tuple[np.ndarray, ...]:
         places, place = np.unique(self.places, return_inverse=True)
-        windows = np.flatnonzero(_read_marks(answers, places, exact=False)[place])
+        windows = np.flatnonzero(_read_marks(answers, self.stride, places, exact=False)[place])
         order, *groups = _groups(self.high[windows], self.low[windows], self.holders[windows])
         return windows[order], *groups
 
-    def _messages(self, places: np.ndarray, **columns: np.ndarray) -> pa.Table:
-        """A row for each slice of the ascending ``places``, with its part of each array."""
-        slices, sizes = np.unique(places >> _ADDRESS_BITS, return_counts=True)
-        lists = {k: pa.ListArray.from_arrays(offsets_of(sizes), v) for k, v in columns.items()}
-        block = np.full(len(slices), self.block["block"][0].as_py(), np.int32)
-        return pa.table({"block": block, "slice": slices.astype(np.int32), **lists})
+
+class _SketchRelay:
+    """The sum of some blocks' sketches, for some of the slices."""
+
+    def __init__(self, stride: int, inbox: pa.Table):
+        self.stride, self.inbox = stride, inbox
+        entries = _flat(inbox["entries"])
+        self.places, self.place = np.unique(entries >> 1, return_inverse=True)
+        self.counts = np.bincount(self.place, (entries & 1) + 1)
+
+    def onward(self) -> pa.Table:
+        number = self.inbox["receiver"][0].as_py()
+        return _sketch_messages(number, self.stride, self.places, self.counts)
+
+    def back(self, answers: pa.Table) -> pa.Table:
+        repeated = _read_marks(answers, self.stride, self.places, exact=False)
+        return _answers(self.inbox, repeated[self.place], exact=False)
+
+
+class _SuspectRelay:
+    """The distinct suspects of some blocks, for some of the slices."""
+
+    def __init__(self, slices: int, stride: int, inbox: pa.Table):
+        self.stride, self.inbox = stride, inbox
+        high, low, self.holders = (_flat(inbox[name]) for name in ("high", "low", "holder"))
+        order, group, firsts, self.least = _groups(high.view(np.uint64), low, self.holders)
+        self.group = group[np.argsort(order)]
+        self.high, self.low = high[order[firsts]], low[order[firsts]]
+        self.places = _places(self.high.view(np.uint64), slices)
+
+    def onward(self) -> pa.Table:
+        columns = {"high": self.high, "low": self.low, "holder": self.least}
+        return _messages(self.inbox["receiver"][0].as_py(), self.stride, self.places, **columns)
+
+    def back(self, answers: pa.Table) -> pa.Table:
+        elsewhere = _read_marks(answers, self.stride, self.places, exact=True)
+        later = elsewhere[self.group] | (self.least[self.group] < self.holders)
+        return _answers(self.inbox, later, exact=True)
+
+
+def _places(high: np.ndarray, slices: int) -> np.ndarray:
+    """The slice, followed by the address that stands for one counter in each row of its sketch."""
+    return high // np.uint64(2**64 // (slices << _ADDRESS_BITS) + 1)
+
+
+def _sketch_messages(sender: int, stride: int, places: np.ndarray, counts: np.ndarray) -> pa.Table:
+    # On the last hop the receiver is the slice, so only the address is sent.
+    entries = ((places << 1) | (counts > 1)).astype(np.int32 if stride == 1 else np.int64)
+    return _messages(sender, stride, places, entries=entries)
+
+
+def _messages(sender: int, stride: int, places: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """A row for each next stop of the ascending ``places``, with its part of each array."""
+    digits, sizes = np.unique((places >> _ADDRESS_BITS) // stride, return_counts=True)
+    receivers = (digits * stride + sender % stride).astype(np.int32)
+    lists = {k: pa.ListArray.from_arrays(offsets_of(sizes), v) for k, v in columns.items()}
+    return pa.table({"sender": np.full_like(receivers, sender), "receiver": receivers, **lists})
 
 
 def _weighted_sums(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -203,13 +298,13 @@ def _answers(messages: pa.Table, marks: np.ndarray, exact: bool) -> pa.Table:
     padded[bits] = marks
     kinds = np.full(len(messages), exact)
     packed = binary_array(np.packbits(padded), bounds)
-    return pa.table([*messages.columns[:2], kinds, packed], ["block", "slice", "exact", "marks"])
+    return pa.table([*messages.columns[:2], kinds, packed], ["sender", "receiver", "exact", "marks"])
 
 
-def _read_marks(answers: pa.Table, places: np.ndarray, exact: bool) -> np.ndarray:
+def _read_marks(answers: pa.Table, stride: int, places: np.ndarray, exact: bool) -> np.ndarray:
     """The bits that came back in one exchange for the entries sent to ``places``."""
-    rows = answers.filter(pc.equal(answers["exact"], exact)).sort_by("slice")
-    _, bits = _bit_layout(np.unique(places >> _ADDRESS_BITS, return_counts=True)[1])
+    rows = answers.filter(pc.equal(answers["exact"], exact)).sort_by("receiver")
+    _, bits = _bit_layout(np.unique((places >> _ADDRESS_BITS) // stride, return_counts=True)[1])
     packed, _ = binary_parts(rows["marks"].combine_chunks())
     return np.unpackbits(packed).view(bool)[bits]
 

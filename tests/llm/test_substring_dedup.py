@@ -2,9 +2,11 @@ import random
 from importlib.resources import files
 from math import inf
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from barloom.llm import substring_dedup
 from barloom.llm.queries import repeated_passages
 from barloom.llm.substring_dedup import remove_repeated_windows
 from tests.llm.helpers import documents, prose, stated_in_sql, tuples, words
@@ -33,18 +35,25 @@ def test_the_job_matches_its_sql(spark, data_dir):
     assert any(0 < n_removed < n_words for _, n_words, n_removed, _ in found)
 
 
-@pytest.mark.parametrize("sketch_bits", [1, 22])
-def test_a_saturated_sketch_gives_the_same_result_as_a_wide_one(spark, sketch_bits):
+@pytest.mark.parametrize("options", [{"sketch_bits": 1}, {"sketch_bits": 22}, {"fan_out": 4}])
+def test_neither_a_saturated_sketch_nor_relays_change_the_result(spark, options):
     pick = random.Random(3)
     rows = [(n, " ".join(pick.choices("abcdeAé", k=pick.randrange(40)))) for n in range(-5, 120)]
     rows += [(n, "one hot passage in many documents") for n in range(200, 280)]
     rows += [(300, None), (301, ""), (None, "p q r s"), (None, "p q r s"), (None, rows[7][1])]
     rows += [(400, "t u v w"), (400, "t u v w"), (500, prose(1, 120_000)), (501, prose(1, 130_000))]
     docs = documents(spark, rows).withColumns({"block": F.lit("x"), "n_words": F.lit(0)})
-    found = remove_repeated_windows(docs, window_words=4, sketch_bits=sketch_bits).collect()
+    found = remove_repeated_windows(docs, window_words=4, **options).collect()
     assert tuples([(*row[:3], words(row.text)) for row in found]) == tuples([*brute_force(rows, 4)])
 
 
+def test_a_block_of_a_100_terabyte_corpus_still_sends_many_windows_to_a_message():
+    slices, strides = substring_dedup._route(10**14 // (8 << 20), fan_out=8192)
+    block = pa.table({"block": [7], "doc_id": [1], "text": [" ".join(map(str, range(1_200_000)))]})
+    messages = substring_dedup._Windows(13, slices, strides[0], block).sketch()
+    assert len(strides) == 2 and len(messages) < 1_200_000 / 300
+
+
 def test_what_is_left_keeps_its_lines(spark):
     rows = [(1, " a b c a b c"), (2, "title\n\na\tb c\nend\n")]
     found = remove_repeated_windows(documents(spark, rows), window_words=3)

@@ -43,7 +43,8 @@ def encode(docs: DataFrame, tokenizer_path: str, index_bytes: int = 6 << 20) ->
 
     No special tokens are added, but their strings in a text become their ids. Nothing is cut or
     padded, and a null or empty text has no ids. Every row is encoded on its own, so repeats stay.
-    Other columns pass through, except one named ``ids``.
+    A very long text is encoded whole, and an empty table stays empty. Other columns pass through,
+    except one named ``ids``.
 
     A partition with more than ``index_bytes`` of text is indexed in parts, to bound a task's
     memory.
@@ -61,7 +62,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Replace ``ids`` by the ``text`` that they spell, special tokens included.
 
     Null ids give the empty text, unknown ids are skipped, and bytes that are not UTF-8 become
-    U+FFFD. Other columns pass through, except one named ``text``.
+    U+FFFD. Other columns pass through, except one named ``text``. An empty table stays empty.
     """
     spellings = Vocabulary(tokenizer_path).spellings
 

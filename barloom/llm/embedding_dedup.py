@@ -101,7 +101,8 @@ def near_duplicate_vectors(
 
     A row links with nothing if its label is null, or its vector is null, zero or has a null or
     non-finite component. Vectors of unequal length never link. Repeated rows link with each other,
-    a null id is a component's least only if it has no other, and further columns are ignored.
+    a null id is a component's least only if it has no other, and further columns are ignored. An
+    empty table stays empty.
     """
     usable = F.expr(
         "label IS NOT NULL AND exists(embedding, x -> x != 0) "

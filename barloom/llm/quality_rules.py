@@ -71,6 +71,7 @@ def assess(
 
     A null text is an empty one. A value on a bound passes, and so does a ratio to a count of zero.
     Rows are judged one by one, so repeats fare alike. A column named ``quality`` is replaced.
+    A very long text is judged whole, and an empty table stays empty.
     """
 
     def verdict(counts: Column) -> Column:

@@ -59,6 +59,7 @@ def near_duplicate_classes(
     least id that a chain of links reaches. Null and blank texts share the fingerprint zero and link
     like any other. Repeated rows each get a row, a null id is never a class's least unless it has
     no other, and further columns are ignored. ``tile_rows`` bounds a task's work, not the result.
+    A very long text is read whole, and an empty table stays empty.
     """
     classes = _classes(docs.select("doc_id", "text"), shingle_words, max_distance, tile_rows)
     return classes.select("doc_id", "fingerprint", "component_id")

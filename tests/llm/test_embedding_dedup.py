@@ -89,6 +89,17 @@ def test_the_job_matches_brute_force(spark, data_dir):
     assert tuples(embedding_classes(spark, data_dir)) == tuples(brute_force(rows))
 
 
+def test_the_job_finds_near_copies_planted_in_the_sample(spark, data_dir, tmp_path):
+    random, rows = np.random.default_rng(5), read_corpus(spark, data_dir, "embeddings").collect()
+    for n, (_, vector, label) in enumerate(rows[:60] * 2):
+        moved = unit(np.array(vector)) + unit(random.normal(size=len(vector))) * n / 450
+        rows.append((-1 - n, moved.tolist(), label))
+    embeddings(spark, rows).write.parquet(str(tmp_path / "embeddings.parquet"))
+    expected = brute_force(rows)
+    assert 60 < sum(not kept for *_, kept in expected) < 120
+    assert tuples(embedding_classes(spark, str(tmp_path))) == tuples(expected)
+
+
 def test_unusable_rows_link_with_nothing_and_repeats_with_each_other(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     rows = [(n, vector, 0) for n, vector in enumerate(unusable * 2)]

@@ -57,6 +57,16 @@ def correlate_pairs(
         yield found[(found.days >= least_days) & (found.correlation >= threshold)]
 
 
+def strong_links(tile: pd.DataFrame, least_days: int, threshold: float) -> pd.DataFrame:
+    """Every pair of a tile whose correlation reaches ``threshold``, the lesser ticker first."""
+    left, right, correlation, days = _correlate_tile(tile, least_days)
+    strong = correlation >= threshold
+    pairs = np.nonzero(np.triu(strong) if left is right else strong)
+    a, b = np.sort([left[pairs[0]], right[pairs[1]]], axis=0)
+    values = {"correlation": correlation[pairs], "days": days[pairs].astype(np.int64)}
+    return pd.DataFrame({"year": tile.year.iloc[0], "ticker_a": a, "ticker_b": b, **values})
+
+
 def spanning_links(tile: pd.DataFrame, least_days: int, threshold: float) -> pd.DataFrame:
     """At most one link per ticker, connecting whatever the tile's strong pairs connect."""
     left, right, correlation, _ = _correlate_tile(tile, least_days)

@@ -3,7 +3,7 @@
 A ticker's year is a vector of at most 366 returns. Tickers are hashed into blocks of bounded size,
 and a task takes one tile, a pair of blocks, as a few matrix products. It sends on only what is
 asked for, such as a ticker's best peers, so no table of all pairs is ever built or shuffled.
-Strong pairs alone need no tiles: hashing finds their candidates in less than quadratic work.
+Strong pairs need few tiles: hashing finds most candidates in less than quadratic work.
 
 A pair's correlation is Pearson's over the days that both have. It exists only with ``least_days``
 such days and neither side constant on them.
@@ -13,7 +13,7 @@ from collections.abc import Callable
 from functools import partial
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from barloom.analytics import _matrices
@@ -27,7 +27,8 @@ ship_with_tasks(_matrices)
 
 LEAST_DAYS = 60
 BLOCK_TICKERS = 2048
-BUCKET = ["year", "stretch", "key"]
+RECALL = 0.95
+BUCKET = ["year", "key"]
 
 # A ticker traded in a part of the year if it has this share of the days of its fullest part.
 _TRADED_SHARE_OF_PART = 0.6
@@ -53,42 +54,47 @@ def closest_peers(
 
 
 def strong_pairs(
-    returns: DataFrame, threshold: float = 0.7, least_days: int = LEAST_DAYS, recall: float = 0.99
+    returns: DataFrame,
+    threshold: float = 0.7,
+    least_days: int = LEAST_DAYS,
+    recall: float = RECALL,
+    block_tickers: int = BLOCK_TICKERS,
 ) -> DataFrame:
     """Nearly all pairs whose correlation in a year reaches ``threshold``, each with its true value.
 
-    Only pairs that meet in a bucket of ``hash_buckets``, and whose sketches are close, are
-    correlated. ``recall`` is the chance that a pair just on the threshold meets, if both traded on
-    the same days. Stronger pairs are surer, and those with unlike histories a little less so.
+    Most tickers trade through the same stretch of a year. Of those, only pairs that meet in a
+    bucket of ``hash_buckets``, and whose sketches are close, are correlated. ``recall`` is the
+    chance that a pair just on the threshold meets; stronger pairs are surer. The few tickers that
+    were listed or delisted during the year would hash badly, and are compared exactly, in tiles.
     """
-    vectors = year_vectors(returns, least_days)
-    left, right = hash_buckets(vectors, threshold, recall)
+    vectors = with_stretches(year_vectors(returns, least_days))
+    entries = hash_buckets(vectors, threshold, recall)
     words = range(_matrices.SKETCH_WORDS)
     distance = sum(F.expr(f"bit_count(a.sketch[{word}] ^ b.sketch[{word}])") for word in words)
     candidates = (
-        left.alias("a")
-        .join(right.alias("b"), BUCKET)
-        .where("a.parts & b.parts = stretch")
-        .where("struct(a.parts, a.ticker) < struct(b.parts, b.ticker)")
+        entries.alias("a")
+        .join(entries.alias("b"), BUCKET)
+        .where("a.ticker < b.ticker")
         .where(distance <= _matrices.greatest_sketch_distance(threshold))
-        .select("year", F.least("a.ticker", "b.ticker"), F.greatest("a.ticker", "b.ticker"))
-        .toDF("year", "ticker_a", "ticker_b")
+        .selectExpr("year", "a.ticker AS ticker_a", "b.ticker AS ticker_b")
         .distinct()
     )
     for side in "ab":
         key = ["year", f"ticker_{side}"]
         own = vectors.select("year", "ticker", F.struct("days", "returns")).toDF(*key, side)
         candidates = candidates.join(own, key)
-    return candidates.mapInPandas(
-        partial(_matrices.correlate_pairs, least_days=least_days, threshold=threshold),
-        "year int, ticker_a string, ticker_b string, correlation double, days bigint",
+    schema = "year int, ticker_a string, ticker_b string, correlation double, days bigint"
+    hashed = candidates.mapInPandas(
+        partial(_matrices.correlate_pairs, least_days=least_days, threshold=threshold), schema
     )
+    tiled = _tiles_of_part_years(vectors, block_tickers).applyInPandas(
+        lambda tile: _matrices.strong_links(tile, least_days, threshold), schema
+    )
+    return hashed.union(tiled)
 
 
-def hash_buckets(
-    vectors: DataFrame, threshold: float, recall: float
-) -> tuple[DataFrame, DataFrame]:
-    """The two sides of the join on `BUCKET` in which strongly correlated tickers meet.
+def hash_buckets(vectors: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """The entries of the ``usual`` tickers in the self-join on `BUCKET` in which strong pairs meet.
 
     A key is a band of signs of random projections. Bands get longer with the logarithm of a year's
     tickers, so that buckets stay small even under a market factor, and more numerous so that recall
@@ -101,12 +107,10 @@ def hash_buckets(
     def hashes(rows: pd.DataFrame) -> pd.DataFrame:
         return _matrices.band_keys(rows, threshold, recall)
 
-    hashed = _stretches(vectors).withColumn(
-        "hashes", hashes(F.struct("days", "returns", "stretch", "tickers"))
+    hashed = vectors.where("usual").select(
+        "year", "ticker", hashes(F.struct("days", "returns", "stretch", "tickers")).alias("hashes")
     )
-    hashed = written(hashed.drop("days", "returns", "tickers"))
-    entries = hashed.selectExpr("*", "hashes.sketch", "explode(hashes.keys) AS key").drop("hashes")
-    return entries.where("on_left"), entries.where("on_right")
+    return written(hashed).selectExpr("year", "ticker", "hashes.sketch", "explode(hashes.keys) AS key")
 
 
 def linked_clusters(
@@ -168,32 +172,38 @@ def year_vectors(returns: DataFrame, least_days: int) -> DataFrame:
     return materialize(vectors.where(F.size("days") >= least_days))
 
 
-def _stretches(vectors: DataFrame) -> DataFrame:
-    """Copy each vector for every ``stretch`` of its year that it shares with some ticker.
+def with_stretches(vectors: DataFrame) -> DataFrame:
+    """Add each vector's ``stretch``: the sixths of the year in which it traded, as bits.
 
-    A ticker's ``parts`` are the sixths of the year in which it traded, as bits. A pair is hashed
-    over the parts that both have, with the ticker of lesser ``parts`` ``on_left``. So the many
-    tickers of a whole year meet each other over one stretch only.
+    It is ``usual`` if no other stretch of that year has more ``tickers``.
     """
     parts = range(_matrices.YEAR_PARTS)
     counts = [F.expr(f"size(filter(days, d -> d div {_matrices.PART_DAYS} = {n}))") for n in parts]
     enough = _TRADED_SHARE_OF_PART * F.array_max("counts")
     bits = sum(F.when(F.col("counts")[n] >= enough, 1 << n).otherwise(0) for n in parts)
-    vectors = vectors.withColumn("counts", F.array(counts)).withColumn("parts", bits).drop("counts")
-    years = vectors.groupBy("year").agg(
-        F.count("*").alias("tickers"), F.collect_set("parts").alias("others")
-    )
-    as_left, as_right = (
-        F.expr(f"transform(filter(others, other -> other {sign} parts), other -> other & parts)")
-        for sign in (">=", "<=")
+    vectors = vectors.withColumn("counts", F.array(counts)).withColumn("stretch", bits).drop("counts")
+    kinds = vectors.groupBy("year", "stretch").count().groupBy("year")
+    years = kinds.agg(F.max(F.struct("count", "stretch")).alias("most"), F.sum("count").alias("all"))
+    # There is one row for each year, so this side may be broadcast.
+    return vectors.join(F.broadcast(materialize(years)), "year").selectExpr(
+        *vectors.columns,
+        "stretch = most.stretch AS usual",
+        "most.count AS tickers",
+        "all - most.count AS others",
     )
-    # A year has one row here, with at most 63 kinds of parts, so this side may be broadcast.
-    return (
-        vectors.join(F.broadcast(years), "year")
-        .withColumn("stretch", F.explode(F.array_remove(F.array_union(as_left, as_right), 0)))
-        .withColumn("on_left", F.array_contains(as_left, F.col("stretch")))
-        .withColumn("on_right", F.array_contains(as_right, F.col("stretch")))
-        .drop("others")
+
+
+def _tiles_of_part_years(vectors: DataFrame, block_tickers: int) -> GroupedData:
+    """Tiles in which the tickers that are not ``usual`` meet all; theirs are the first blocks."""
+    first, later = (F.ceil(F.col(count) / block_tickers) for count in ("others", "tickers"))
+    lot, usual = F.xxhash64("ticker"), F.col("usual")
+    return _tiles(
+        vectors.where("others > 0").withColumns(
+            {
+                "block": F.when(usual, first + F.pmod(lot, later)).otherwise(F.pmod(lot, first)),
+                "blocks": F.when(usual, first).otherwise(first + later),
+            }
+        )
     )
 
 
@@ -211,11 +221,14 @@ def _for_each_tile(
     compute: Callable[[pd.DataFrame], pd.DataFrame],
     schema: str,
 ) -> DataFrame:
+    return _tiles(_with_blocks(vectors, block_tickers)).applyInPandas(compute, schema)
+
+
+def _tiles(blocked: DataFrame) -> GroupedData:
+    """Each vector in the tiles of its ``block`` with the first ``blocks`` of its year."""
     return (
-        _with_blocks(vectors, block_tickers)
-        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+        blocked.withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
         .drop("blocks", "other")
         .groupBy("year", "left", "right")
-        .applyInPandas(compute, schema)
     )

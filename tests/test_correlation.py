@@ -54,10 +54,11 @@ def test_closest_peers(spark, universe, block_tickers):
     assert_same_rows(found, expected.to_dict("records"))
 
 
-def test_a_high_recall_misses_no_pair_and_invents_none(spark, universe):
+@pytest.mark.parametrize("block_tickers", [2048, 1])
+def test_a_high_recall_misses_no_pair_and_invents_none(spark, universe, block_tickers):
     expected = pair_table(universe).query("ticker < peer and correlation >= 0.6").assign(year=2024)
     expected = expected.rename(columns={"ticker": "ticker_a", "peer": "ticker_b"})
-    found = correlation.strong_pairs(returns_table(spark, universe), 0.6, recall=1 - 1e-9)
+    found = correlation.strong_pairs(returns_table(spark, universe), 0.6, recall=1 - 1e-9, block_tickers=block_tickers)
     assert len(expected) > 50
     assert_same_rows(found, expected.to_dict("records"))
 
@@ -74,7 +75,7 @@ def test_the_share_of_pairs_that_meet_falls_as_a_market_grows(spark):
             "ticker": [f"T{n}" for n in range(count)], "days": [days] * count, "returns": [*returns]
         }
         vectors = spark.createDataFrame(pa.table(columns)).selectExpr("2024 AS year", "*")
-        entries, _ = correlation.hash_buckets(vectors, 0.7, recall=0.9)
+        entries = correlation.hash_buckets(correlation.with_stretches(vectors), 0.7, recall=0.9)
         sizes = entries.groupBy(correlation.BUCKET).count()
         meetings, largest = sizes.selectExpr("sum(count * (count - 1))", "max(count)").first()
         shares.append((meetings / (count * (count - 1)), largest / count))
@@ -82,6 +83,28 @@ def test_the_share_of_pairs_that_meet_falls_as_a_market_grows(spark):
     assert many < 0.09 and many < few / 2 and largest < 0.05
 
 
+def test_7000_tickers_with_part_years_join_far_fewer_rows_than_there_are_pairs(spark):
+    random, count = np.random.default_rng(3), 7000
+    # Neighbours are correlated at 0.72, all others at 0.3, and a tenth have only part of the year.
+    market, own = random.normal(size=250), random.normal(size=(count, 250))
+    paired = np.repeat(random.normal(size=(count // 2, 250)), 2, axis=0)
+    returns = np.sqrt(0.3) * market + np.sqrt(0.42) * paired + np.sqrt(0.28) * own
+    days = np.linspace(0, 365, 250).astype(np.int16)
+    traded = [slice(n % 150, n % 150 + 100) if n < 700 else slice(None) for n in range(count)]
+    columns = {
+        "ticker": list(map(str, range(count))),
+        "days": [days[part] for part in traded],
+        "returns": [row[part] for row, part in zip(returns, traded)],
+    }
+    vectors = spark.createDataFrame(pa.table(columns)).selectExpr("2024 AS year", "*")
+    entries = correlation.hash_buckets(correlation.with_stretches(vectors), 0.7, correlation.RECALL)
+    assert 2 * entries.count() < count * (count - 1) / 2 / 4
+
+    together = entries.selectExpr("key", "int(ticker) div 2 AS pair").groupBy("key", "pair").count()
+    strong = {n for n in range(350, 3500) if np.corrcoef(returns[2 * n : 2 * n + 2])[0, 1] >= 0.7}
+    assert len(strong & set(rows(together.where("count = 2"), "pair"))) > 0.93 * len(strong) > 1500
+
+
 @pytest.mark.parametrize("sample", ["sf0.001", "sf0.01", "sf0.1"])
 def test_hashing_finds_nine_in_ten_strong_pairs_of_the_samples(spark, data_dir, sample):
     folder = str(Path(data_dir).with_name(sample))

@@ -43,10 +43,7 @@ def ratio_adjusted(bars: DataFrame, contract_dates: DataFrame) -> DataFrame:
     before it when both were positive. A roll without such an instant changes nothing.
     """
     contracts, schedule = _contract_bars(bars), materialize(roll_schedule(contract_dates))
-    rolls = _closes_at_rolls(contracts.where("close > 0"), schedule)
-    steps = backward_steps(rolls, _CONTINUOUS_SERIES, {"scale": F.product(F.expr("new / old"))})
-    series = _stitch(contracts, schedule, "contin_adj_ratio")
-    series = interval_join(series, steps, _CONTINUOUS_SERIES, market_day(), "left")
+    series = _with_scale(_stitch(contracts, schedule, "contin_adj_ratio"), contracts, schedule)
     scaled = {name: F.expr(f"{name} * coalesce(scale, 1)") for name in PRICES}
     return series.withColumns(scaled).drop("scale")
 
@@ -58,14 +55,22 @@ def difference_adjusted(bars: DataFrame, contract_dates: DataFrame) -> DataFrame
     closes are those of the last instant before it when both traded; without one it adds nothing.
     """
     contracts, schedule = _contract_bars(bars), materialize(roll_schedule(contract_dates))
-    rolls = _closes_at_rolls(contracts, schedule)
-    steps = backward_steps(rolls, _CONTINUOUS_SERIES, {"shift": F.expr("sum(new - old)")})
-    series = _stitch(contracts, schedule, "contin_adj_absolute")
-    series = interval_join(series, steps, _CONTINUOUS_SERIES, market_day(), "left")
+    series = _with_shift(_stitch(contracts, schedule, "contin_adj_absolute"), contracts, schedule)
     shifted = {name: F.expr(f"{name} + coalesce(shift, 0)") for name in PRICES}
     return series.withColumns(shifted).drop("shift")
 
 
+def continuous_closes(bars: DataFrame, contract_dates: DataFrame) -> DataFrame:
+    """The ``close`` and ``contract`` of all three continuous series, from one stitching."""
+    contracts, schedule = _contract_bars(bars), materialize(roll_schedule(contract_dates))
+    series = _with_scale(_stitch(contracts, schedule, "contin_UNadj"), contracts, schedule)
+    closes = """stack(3, 'contin_UNadj', close,
+                         'contin_adj_ratio', close * coalesce(scale, 1),
+                         'contin_adj_absolute', close + coalesce(shift, 0)) AS (adjustment, close)"""
+    series = _with_shift(series, contracts, schedule)
+    return series.selectExpr(*_CONTINUOUS_SERIES, "ts", "contract", closes)
+
+
 def unmeasured_rolls(bars: DataFrame, schedule: DataFrame) -> DataFrame:
     """The ``root``, ``valid_from`` and ``timeframe`` of every roll that ``ratio_adjusted`` skips.
 
@@ -154,6 +159,18 @@ def _legs(schedule: DataFrame) -> DataFrame:
     )
 
 
+def _with_scale(series: DataFrame, contracts: DataFrame, schedule: DataFrame) -> DataFrame:
+    rolls = _closes_at_rolls(contracts.where("close > 0"), schedule)
+    steps = backward_steps(rolls, _CONTINUOUS_SERIES, {"scale": F.product(F.expr("new / old"))})
+    return interval_join(series, steps, _CONTINUOUS_SERIES, market_day(), "left")
+
+
+def _with_shift(series: DataFrame, contracts: DataFrame, schedule: DataFrame) -> DataFrame:
+    rolls = _closes_at_rolls(contracts, schedule)
+    steps = backward_steps(rolls, _CONTINUOUS_SERIES, {"shift": F.expr("sum(new - old)")})
+    return interval_join(series, steps, _CONTINUOUS_SERIES, market_day(), "left")
+
+
 def _closes_at_rolls(contracts: DataFrame, schedule: DataFrame) -> DataFrame:
     """Per roll and timeframe, the ``old`` and ``new`` close when both last traded before it."""
     return (

@@ -1,7 +1,5 @@
 """Checking series that the vendor serves ready-made against those derived from its raw bars."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +10,7 @@ from barloom.operators.resample import rolled_up_values
 from barloom.plans.joins import lookup_join
 
 _CHECKED_TIMEFRAMES = ("5min", "30min", "1hour")
-_CONTINUOUS = {
-    "contin_UNadj": futures.stitched,
-    "contin_adj_ratio": futures.ratio_adjusted,
-    "contin_adj_absolute": futures.difference_adjusted,
-}
+_CONTINUOUS = ("contin_UNadj", "contin_adj_ratio", "contin_adj_absolute")
 
 
 def timeframes_against_minutes(bars: DataFrame) -> DataFrame:
@@ -73,9 +67,7 @@ def continuous_against_contracts(
     """
     key = ["adjustment", "timeframe", "ticker"]
     vendor = bars.where("asset_type = 'futures'").where(F.col("adjustment").isin(*_CONTINUOUS))
-    derived = reduce(
-        DataFrame.unionByName, (make(bars, contract_dates) for make in _CONTINUOUS.values())
-    )
+    derived = futures.continuous_closes(bars, contract_dates)
     stitched = (
         lookup_join(derived, vendor.select(key).distinct(), key, "left_semi")
         .where("close IS NOT NULL")

@@ -10,10 +10,14 @@ other pair meets under the least key that both have.
 
 The *core* of a crowded home is its vectors within half the linking angle of its centre. By the
 triangle inequality they all link with each other, so they are counted instead of compared.
+
+The embeddings of one label often share a direction, and would then share their buckets too, without
+being close. They are hashed less half of that direction. This spreads them far apart, and at most
+doubles the angle of a linked pair, which four times the tables make up for.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 from math import sqrt
@@ -33,6 +37,11 @@ _AXES = 64
 _VECTORS_AT_ONCE = 1024
 # A core is narrower by this much of a cosine, which is far more than rounding can add.
 _CORE_MARGIN = 1e-9
+# Unit vectors share a direction if their mean is this long, unless that is the doing of a crowd: a
+# tenth of them at this cosine from it.
+_SHARED_PULL = 0.6
+_CROWD_COSINE = 0.97
+_COSINE = "aggregate(zip_with(unit, centre, (x, y) -> x * y), 0D, (sum, x) -> sum + x)"
 
 
 @dataclass(frozen=True)
@@ -52,6 +61,10 @@ class CrossPolytopes:
         if not (1 <= self.tables <= 128 and 1 <= self.probes <= self.hashes + 1 <= 9):
             raise ValueError("at most 128 tables, 8 hashes, and one more probe than hashes")
 
+    def for_shifted(self) -> "CrossPolytopes":
+        """The hashing for vectors that had half of a shared direction taken out."""
+        return replace(self, tables=min(4 * self.tables, 128), hashes=min(self.hashes + 1, 8))
+
     def keys(self, units: np.ndarray) -> np.ndarray:
         """For each unit vector its ``(tables, probes)`` bucket keys, which rise with the table.
 
@@ -141,11 +154,27 @@ def near_duplicate_vectors(
 def _hashed(distinct: DataFrame, hashing: CrossPolytopes) -> DataFrame:
     """Each node's bucket ``keys``, which count within the ``space`` of its label and length."""
     spaced = distinct.selectExpr("node", "xxhash64(label, size(embedding)) AS space", "embedding")
+    members = spaced.select("space", _unit("embedding").alias("unit"))
+    pulled = written(_centres(members, "space").where(F.col("pull") >= _SHARED_PULL))
+    in_crowd = F.expr(f"int({_COSINE} >= {_CROWD_COSINE}) AS in_crowd")
+    crowding = written(members.join(pulled, "space").select("space", in_crowd)).groupBy("space")
+    loose = crowding.agg(F.avg("in_crowd").alias("share")).where("share < 0.1")
+    shared = written(pulled.join(loose, "space").select("space", "centre"))
     return written(
-        spaced.mapInArrow(partial(_hash, hashing), "node long, space long, keys array<long>")
+        spaced.join(shared, "space", "left").mapInArrow(
+            partial(_hash, hashing), "node long, space long, keys array<long>"
+        )
     )
 
 
+def _centres(members: DataFrame, key: str) -> DataFrame:
+    """The mean ``unit`` vector of each ``key``, as its direction ``centre`` and length ``pull``."""
+    axes = members.select(key, F.posexplode("unit")).groupBy(key, "pos")
+    components = axes.agg(F.avg("col").alias("x")).groupBy(key)
+    means = components.agg(F.expr("sort_array(collect_list(struct(pos, x))).x AS mean"))
+    return means.select(key, _unit("mean").alias("centre"), _length("mean").alias("pull"))
+
+
 def _homes(hashed: DataFrame) -> DataFrame:
     """For each node that shares any ``buckets``: those, its ``home``, and that one's ``size``."""
     entries = hashed.selectExpr("node", "space", "explode(keys) AS key").selectExpr(
@@ -165,14 +194,10 @@ def _homes(hashed: DataFrame) -> DataFrame:
 def _cores(crowds: DataFrame, min_cosine: float) -> DataFrame:
     """The ``node``, ``home`` and ``copies`` of the vectors close to their home's mean direction."""
     members = written(crowds.select("node", "home", "copies", _unit("embedding").alias("unit")))
-    axes = members.select("home", F.posexplode("unit")).groupBy("home", "pos")
-    sums = axes.agg(F.sum("col").alias("sum")).groupBy("home")
-    centres = sums.agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("sums"))
-    cosine = F.expr("aggregate(zip_with(unit, centre, (x, y) -> x * y), 0D, (sum, x) -> sum + x)")
     half_angle_cosine = sqrt(max(1 + min_cosine, 0) / 2)
     return written(
-        members.join(written(centres.select("home", _unit("sums").alias("centre"))), "home")
-        .where(cosine >= half_angle_cosine + _CORE_MARGIN)
+        members.join(written(_centres(members, "home")), "home")
+        .where(F.expr(_COSINE) >= half_angle_cosine + _CORE_MARGIN)
         .select("node", "home", "copies")
     )
 
@@ -183,8 +208,11 @@ def _unit(vector: str) -> Column:
     def scaled(norm: Column) -> Column:
         return F.when(norm.between(1e-100, 1e100), F.transform(vector, lambda x: x / norm))
 
-    squares = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return let(F.sqrt(squares), scaled)
+    return let(_length(vector), scaled)
+
+
+def _length(vector: str) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
 
 
 def _links_within(cores: DataFrame) -> DataFrame:
@@ -223,12 +251,16 @@ def _nearest_axes(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return nearest, second, best - closeness[second, each]
 
 
-def _by_dimension(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """The rows of each vector length, with their vectors scaled to square without overflow."""
-    lengths = batch["embedding"].value_lengths().to_numpy()
-    for length in np.unique(lengths):
-        rows = batch.filter(lengths == length)
-        matrix = np.asarray(rows["embedding"].flatten(), np.float64).reshape(-1, length)
+def _by_shape(batch: pa.RecordBatch, other: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The rows whose vectors and ``other`` arrays are equally long, and those vectors as a matrix.
+
+    They are scaled to square without overflow.
+    """
+    own, others = (batch[name].value_lengths().fill_null(0) for name in ("embedding", other))
+    shapes = np.asarray(own, np.int64) << 32 | np.asarray(others)
+    for shape in np.unique(shapes):
+        rows = batch.filter(shapes == shape)
+        matrix = np.asarray(rows["embedding"].flatten(), np.float64).reshape(len(rows), -1)
         _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
         yield rows, np.ldexp(matrix, -exponents)
 
@@ -236,8 +268,12 @@ def _by_dimension(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.nd
 def _hash(hashing: CrossPolytopes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), _VECTORS_AT_ONCE):
-            for rows, matrix in _by_dimension(batch.slice(start, _VECTORS_AT_ONCE)):
-                keys = hashing.keys(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
+            for rows, matrix in _by_shape(batch.slice(start, _VECTORS_AT_ONCE), "centre"):
+                units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+                if len(centres := rows["centre"].flatten().to_numpy()):
+                    keys = hashing.for_shifted().keys(units - centres.reshape(units.shape) / 2)
+                else:
+                    keys = hashing.keys(units)
                 bounds = np.arange(len(keys) + 1) * keys[0].size
                 lists = pa.ListArray.from_arrays(bounds, keys.ravel())
                 yield rows.select(["node", "space"]).append_column("keys", lists)
@@ -248,7 +284,7 @@ def _verify(
 ) -> Iterator[pa.RecordBatch]:
     """For each node with links in a cell, their number and one node that they let it reach."""
     for whole in whole_cells(batches):
-        for cells, matrix in _by_dimension(whole):
+        for cells, matrix in _by_shape(whole, "keys"):
             nodes, copies = cells["node"].to_numpy(), cells["copies"].to_numpy()
             reaches, links = nodes.copy(), np.zeros(len(cells), np.int64)
             for rows, a, b in _links_by_cell(cells, matrix, min_cosine, hashing):
@@ -266,7 +302,7 @@ def _links_by_cell(
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """The rows of each cell, and the positions among them of the linked pairs that count there."""
     norms = np.linalg.norm(matrix, axis=1)
-    keys = cells["keys"].flatten().to_numpy().reshape(-1, hashing.tables, hashing.probes)
+    keys = cells["keys"].flatten().to_numpy().reshape(len(cells), -1, hashing.probes)
     side, home, bucket, key = (cells[name].to_numpy() for name in ("side", "home", "bucket", "key"))
     core = cells["core"].to_numpy(zero_copy_only=False)
     for start, stop in pairwise([*np.flatnonzero(cell_starts(cells)), len(cells)]):

@@ -84,6 +84,21 @@ def test_a_core_and_its_fringe_count_each_link_once_at_any_magnitude(spark):
     assert tuples(near_duplicate_vectors(table, tile_rows=16)) == tuples(brute_force(rows))
 
 
+def test_vectors_that_share_a_direction_are_spread_out_and_lose_no_link(spark, monkeypatch):
+    random = np.random.default_rng(6)
+    direction, *own = unit(random.normal(size=(4001, 64)))
+    # Unrelated vectors have a cosine of about 0.8, and 300 get a partner just over the threshold.
+    x = unit(np.sqrt(0.8) * direction + np.sqrt(0.2) * np.array(own))
+    noise = random.normal(size=x.shape)
+    y = 0.981 * x + np.sqrt(1 - 0.981**2) * unit(noise - (noise * x).sum(1, keepdims=True) * x)
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate([*x, *y[:300]])]
+    rows += [(5000 + n, vector.tolist(), 1) for n, vector in enumerate([*own[:50], 2 * own[0]])]
+    cell_rows = record_cell_rows(monkeypatch, embedding_dedup)
+    found = near_duplicate_vectors(embeddings(spark, rows)).where("NOT kept")
+    expected = [(4000 + n, 1, n, False) for n in range(300)] + [(5050, 1, 5000, False)]
+    assert tuples(found) == expected and cell_rows[0] < 10 * len(rows)
+
+
 def test_the_job_matches_brute_force(spark, data_dir):
     rows = read_corpus(spark, data_dir, "embeddings").collect()
     assert tuples(embedding_classes(spark, data_dir)) == tuples(brute_force(rows))

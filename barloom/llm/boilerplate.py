@@ -101,9 +101,10 @@ def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame
         .where(sites >= min_sites - margin)
     )
     certain = estimated.where(sites > min_sites + margin)
+    doubtful = estimated.where(sites <= min_sites + margin)
     carriers = lines.groupBy("line_hash", "site").agg(first_id)
     counted = (
-        written(carriers.join(estimated.where(sites <= min_sites + margin), "line_hash", "left_semi"))
+        written(carriers.join(doubtful, "line_hash", "left_semi"))
         .groupBy("line_hash")
         .agg(F.count("site").alias("sites"), F.min("first_id").alias("first_id"))
         .where(sites >= min_sites)

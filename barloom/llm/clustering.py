@@ -161,7 +161,7 @@ def _sum_clusters(
         np.add.at(sizes, nearest, 1)
         np.add.at(sums, nearest, points)
     if len(filled := np.flatnonzero(sizes).astype(np.int32)):
-        yield pa.record_batch({"cluster": filled, "size": sizes[filled], "sums": list(sums[filled])})
+        yield pa.record_batch({"cluster": filled, "size": sizes[filled], "sums": [*sums[filled]]})
 
 
 def _assign(

@@ -14,7 +14,7 @@ def whole_text(column: Column | str = "text") -> Column:
 
 
 def words_of(text: Column, most: int = -1) -> Column:
-    """The runs of characters between ASCII blanks. Beyond ``most`` parts, the rest stays unsplit."""
+    """The runs of characters between ASCII blanks, from a split into ``most`` parts or fewer."""
     return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+", most), "")
 
 

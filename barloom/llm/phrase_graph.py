@@ -121,7 +121,7 @@ class _Words:
         return keys
 
     def extended(self, phrases: np.ndarray, next_words: np.ndarray) -> np.ndarray:
-        """Number the distinct pairs of a phrase and a word from 0, in the order they first occur."""
+        """Number the distinct pairs of a phrase and a word from 0, as they first occur."""
         pairs = phrases.astype(np.int64) * (len(self.spellings) + 1) + next_words
         return pa.array(pairs).dictionary_encode().indices.to_numpy()
 
@@ -169,7 +169,9 @@ def _unary_paths(words: _Words, longest: int) -> dict:
     return {"weight": weights[first], "ends": ends[last], "path": paths}
 
 
-def _edges(paths: pa.RecordBatch, longest: int) -> tuple[_Words, np.ndarray, np.ndarray, np.ndarray]:
+def _edges(paths: pa.RecordBatch, longest: int) -> tuple[
+    _Words, np.ndarray, np.ndarray, np.ndarray
+]:
     """The place, size and weight of every edge, and of the shorter phrases that end a piece."""
     words = _Words(paths["path"])
     left = words.left(np.arange(len(words.ids)))

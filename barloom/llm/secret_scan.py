@@ -30,7 +30,7 @@ _SHORTEST_VALUE = 6
 _ACCESS = re.compile(rb"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(rb"[0-9a-f][0-9a-f]{23,}")
 
-# No gzip or zlib stream grows by more than a quarter of this factor, so one of any size is read whole.
+# No gzip or zlib stream grows by over a quarter of this factor, so one of any size is read whole.
 _BOMB_FACTOR = 4200
 _UNWRAP_BYTES = 256 << 20
 # What the layers around the one being scanned may take beyond 16 times the text, and the least that
@@ -62,7 +62,7 @@ def scan_secrets(docs: DataFrame, unwrap_bytes: int = _UNWRAP_BYTES) -> DataFram
 
     A bomb is reported as ``opaque``, over its own characters only, and the scan goes on behind it.
     That is a compressed stream that grows by over 4,000 times and ``unwrap_bytes`` more, needs a
-    window of over 128 MiB or holds an unbroken run of over 32 MiB, or a nest of thousands of layers.
+    window of over 128 MiB or holds an unbroken run of over 32 MiB, or thousands of nested layers.
     """
 
     def compute(texts: pa.Array) -> list[pa.Array]:
@@ -144,8 +144,8 @@ def _findings(plain: bytes, unwrap_bytes: int) -> Iterator[tuple[str, Span, int]
         elif inside:
             unwrapped += len(inside)
             inner = chain.from_iterable([decoder(inside) for decoder in DECODERS])
-            entry = _Entry(layer, inner, outer.depth + 1, outer.held + max(len(inside), _LAYER_BYTES))
-            worklist.append(entry)
+            held = outer.held + max(len(inside), _LAYER_BYTES)
+            worklist.append(entry := _Entry(layer, inner, outer.depth + 1, held))
             if entry.depth and not _is_new(seen, worklist):
                 worklist.pop()
                 continue

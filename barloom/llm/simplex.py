@@ -51,7 +51,7 @@ class Simplex:
 
 
 def distance_bounds(apexes: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The least and the greatest possible distance from each of ``apexes`` to each of ``others``."""
+    """The least and greatest possible distance from each of ``apexes`` to each of ``others``."""
     own, other = np.square(apexes).sum(axis=1)[:, None], np.square(others).sum(axis=1)
     level = own + other - 2 * apexes[:, :-1] @ others[:, :-1].T
     heights = 2 * np.outer(apexes[:, -1], others[:, -1])

@@ -298,7 +298,9 @@ def _answers(messages: pa.Table, marks: np.ndarray, exact: bool) -> pa.Table:
     padded[bits] = marks
     kinds = np.full(len(messages), exact)
     packed = binary_array(np.packbits(padded), bounds)
-    return pa.table([*messages.columns[:2], kinds, packed], ["sender", "receiver", "exact", "marks"])
+    return pa.table(
+        [*messages.columns[:2], kinds, packed], ["sender", "receiver", "exact", "marks"]
+    )
 
 
 def _read_marks(answers: pa.Table, stride: int, places: np.ndarray, exact: bool) -> np.ndarray:

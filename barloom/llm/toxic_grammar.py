@@ -139,7 +139,7 @@ def _negation(reach: int, symbol: int) -> Arc:
 
 
 def _threat(reaches: tuple[int, int], symbol: int) -> Arc:
-    """A violent verb is a threat only if it is intended or ordered, and a person follows closely."""
+    """A violent verb is a threat only if intended or ordered, and a person follows it closely."""
     intent, verb = reaches
     if symbol == END:
         return Arc(_CLAUSE_START, END)

@@ -83,7 +83,7 @@ class WebArchive:
         write_parquet(index, f"{self.folder}/index")
 
     def index(self) -> DataFrame:
-        """A row for each record: its page, payload and type, ``file``, ``offset`` and ``length``."""
+        """Each record's page, payload and type, and its ``file``, ``offset`` and ``length``."""
         return self.spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{self.folder}/index")
 
     def records(self, selected: DataFrame | None = None) -> DataFrame:

@@ -35,7 +35,7 @@ def unpack_record(member: bytes | memoryview) -> tuple[dict[str, str], bytes]:
 
 
 def split_message(message: bytes) -> tuple[dict[str, str], bytes]:
-    """The fields after the first line of a WARC record or an HTTP message, and what follows them."""
+    """The fields after the first line of a WARC record or an HTTP message, and the body."""
     head, _, body = message.partition(_BLANK_LINE)
     named = (line.partition(":") for line in head.decode().split("\r\n")[1:])
     return {name.lower(): value.strip() for name, _, value in named}, body

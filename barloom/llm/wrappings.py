@@ -96,9 +96,9 @@ def from_base64(data: bytes) -> Iterator[Layer]:
         run, locate = _rewritten(data, begin, end, gaps, lambda _: b"")
         for shift in range(4):
             digits = run[shift:].rstrip(b"=").translate(_URL_SAFE)
-            whole = digits[:-1] if len(digits) % 4 == 1 else digits
-            inside = binascii.a2b_base64(whole + b"==")
-            yield Layer(inside, _then(partial(_scaled, shift, len(run), 3, 4), locate), (begin, end))
+            usable = digits[:-1] if len(digits) % 4 == 1 else digits
+            in_run = partial(_scaled, shift, len(run), 3, 4)
+            yield Layer(binascii.a2b_base64(usable + b"=="), _then(in_run, locate), (begin, end))
 
 
 def from_utf16(data: bytes) -> Iterator[Layer]:

@@ -4,8 +4,8 @@ Cheap per-document filtering comes first, so that the shuffles see fewer rows. B
 before near-duplicates are sought, so that shared footers make no two pages look alike. Each stage's
 result is written under ``spark.checkpoint.dir``, and the next reads it from there.
 
-Every stage accepts nulls, repeated rows, very long texts, further columns and an empty table, as its
-operator does. The stages that change texts set ``n_chars`` anew, and add it if it is missing.
+Every stage accepts nulls, repeated rows, very long texts, further columns and an empty table, as
+its operator does. The stages that change texts set ``n_chars`` anew, and add it if it is missing.
 """
 
 from argparse import ArgumentParser

@@ -96,7 +96,7 @@ def test_a_line_on_every_page_is_split_when_nothing_is_broadcast(spark, monkeypa
 
     monkeypatch.setattr(boilerplate, "written", run_and_write)
     docs = spark.range(0, 6000, numPartitions=8).selectExpr(
-        "id AS doc_id", r"'footer' || if(id < 500, '\nline ' || id % 50, '') AS text", "id AS source"
+        "id AS doc_id", r"'menu' || if(id < 500, '\nline ' || id % 50, '') AS text", "id AS source"
     )
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

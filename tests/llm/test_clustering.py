@@ -26,7 +26,8 @@ def plain_clustering(rows, dimensions, clusters, rounds=3):
     points = [
         (vec_id, [floor(64 * x) for x in vector])
         for vec_id, vector in rows
-        if vector and len(vector) == dimensions and all(x is not None and isfinite(x) for x in vector)
+        if vector and len(vector) == dimensions
+        if all(x is not None and isfinite(x) for x in vector)
     ]
     drawn = sorted(("z" if n is None else digest(f"1:{n}"), point) for n, point in points)
     centroids = [point for _, point in drawn[:clusters]]

@@ -44,7 +44,9 @@ def plain_ranking(rows, min_count, top, percent=100):
     for (lang, words), a in counts.items():
         if len(words) > 1 and (lang, words) not in absorbed:
             n = counts[lang, ()]
-            parts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
+            parts = [
+                (counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))
+            ]
             head, tail = min(parts, key=lambda part: 1000 * a * n // (part[0] * part[1]))
             row = (" ".join(words), a, head, tail, n, 1000 * a * n // (head * tail))
             found.setdefault(lang, []).append(row)
@@ -104,10 +106,14 @@ def test_the_union_of_two_graphs_counts_both_corpora(spark):
 
 def test_a_pair_that_starts_a_third_of_all_edges_is_shared_among_ranges(spark, monkeypatch):
     pick, sizes = random.Random(3), []
-    rows = [("en", " ".join(f"of the w{pick.randrange(900)}" for _ in range(50))) for _ in range(200)]
+    rows = [
+        ("en", " ".join(f"of the w{pick.randrange(900)}" for _ in range(50))) for _ in range(200)
+    ]
 
     def measured(parcels, number, deal=graphs.deal_in_turn):
-        sizes.extend(size for _, size in parcels.groupBy(number).agg(F.sum(F.size("weights"))).collect())
+        sizes.extend(
+            size for _, size in parcels.groupBy(number).agg(F.sum(F.size("weights"))).collect()
+        )
         return deal(parcels, number)
 
     monkeypatch.setattr(graphs, "deal_in_turn", measured)
@@ -139,7 +145,8 @@ def test_scores_are_exact_beyond_64_bits_and_ties_go_to_the_first_cut(spark):
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(None, None), ("en", ""), ("en", " ., \n"), (None, "la " * 300_000), ("und", "la la")]
     docs = corpus(spark, rows).withColumns({"path": F.lit(1), "weight": F.lit("x"), "a": F.lit(0)})
-    assert tuples(strongest(collocations(docs).drop("cut"), 9)) == tuples(plain_ranking(rows, 100, 9))
+    found = strongest(collocations(docs).drop("cut"), 9)
+    assert tuples(found) == tuples(plain_ranking(rows, 100, 9))
     assert strongest(collocations(corpus(spark, [])), 9).collect() == []
 
 
@@ -148,7 +155,9 @@ def test_the_job_equals_plain_counting_and_its_sql(spark, data_dir):
     assert dict(found.dtypes) == {"lang": "string", "phrase": "string"} | dict.fromkeys(
         ["rank", "a", "l", "r", "n", "score"], "bigint"
     )
-    expected = plain_ranking(read_corpus(spark, data_dir).select("lang", "text").collect(), 100, 2000)
+    expected = plain_ranking(
+        read_corpus(spark, data_dir).select("lang", "text").collect(), 100, 2000
+    )
     statement = (files("barloom.llm") / "sql/strongest_phrases.sql").read_text()
     assert len(expected) > 50
     assert tuples(found) == tuples(expected) == tuples(stated_in_sql(statement, data_dir))

@@ -91,7 +91,9 @@ def test_odd_rows_in_many_runs_pack_the_same_however_they_are_partitioned(spark,
 def test_short_stretches_lose_no_id_and_leave_no_sequence_half_empty(spark, path, stretch_tokens):
     rows = [(n, prose(n, n * 7 % 190)) for n in range(200)]
     ids, docs = library_ids(path, [text for _, text in rows]), documents(spark, rows)
-    pieces = in_order(pack(docs, path, 1, Layout(512), stretch_tokens=stretch_tokens).collect(), 512)
+    pieces = in_order(
+        pack(docs, path, 1, Layout(512), stretch_tokens=stretch_tokens).collect(), 512
+    )
     assert [(p.doc_id, at) for p in pieces for at in range(p.start, p.start + p.length)] == [
         (n, at) for n, own in enumerate(ids) for at in range(len(own))
     ]

@@ -119,7 +119,9 @@ def test_a_deep_chain_of_escapes_leaves_a_long_clean_text_alone():
 
 
 def test_a_password_behind_44_megabytes_is_found_in_little_memory():
-    log = b"".join(b"%d request served, no errors to report in this line\n" % n for n in range(800_000))
+    log = b"".join(
+        b"%d request served, no errors to report in this line\n" % n for n in range(800_000)
+    )
     text = "log: " + base64.b64encode(gzip.compress(log + b"password=made.up", 1)).decode()
     tracemalloc.start()
     found, (_, peak) = find_secrets(text), tracemalloc.get_traced_memory()
@@ -142,7 +144,9 @@ def test_base64_is_joined_at_any_width_and_indentation(gap, width):
         data = b"." * offset + b"AKIA" + b"X7" * 8 + b" and more"
         for run in map(base64.b64encode, (data, gzip.compress(data, mtime=0))):
             lines = [run[at : at + width].decode() for at in range(0, len(run), width)]
-            assert "access" in [each.kind for each in find_secrets(f"key\n\n{gap.join(lines)}\nend")]
+            assert "access" in [
+                each.kind for each in find_secrets(f"key\n\n{gap.join(lines)}\nend")
+            ]
 
 
 def test_a_column_of_numbers_is_not_joined_into_a_secret():

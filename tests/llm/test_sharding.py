@@ -46,14 +46,21 @@ def plain_position(number, count, seed):
 
 
 def test_the_job_equals_a_plain_feistel_walk_and_takes_null_texts(spark, tmp_path):
-    documents(spark, [(3 * n, None) for n in range(103)]).write.parquet(f"{tmp_path}/documents.parquet")
-    found = shuffled_shards(spark, str(tmp_path)).select("doc_id", "size", "text_crc32", "slot", "shard")
-    assert tuples(found) == tuples([(3 * n, 8, 0, *divmod(plain_position(n, 103, 0), 24)) for n in range(103)])
+    docs = documents(spark, [(3 * n, None) for n in range(103)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = shuffled_shards(spark, str(tmp_path)).select(
+        "doc_id", "size", "text_crc32", "slot", "shard"
+    )
+    assert tuples(found) == tuples(
+        [(3 * n, 8, 0, *divmod(plain_position(n, 103, 0), 24)) for n in range(103)]
+    )
 
 
 def test_rows_that_differ_only_in_a_map_keep_their_slots_in_any_order(spark):
     def placed(*numbers):
-        table = spark.range(*numbers, numPartitions=1).selectExpr("1 AS doc_id", "map(0, id) AS tags")
+        table = spark.range(*numbers, numPartitions=1).selectExpr(
+            "1 AS doc_id", "map(0, id) AS tags"
+        )
         return tuples(assign_shards(table, 3))
 
     assert placed(0, 9, 1) == placed(8, -1, -1)

@@ -110,7 +110,9 @@ def hash_buckets(vectors: DataFrame, threshold: float, recall: float) -> DataFra
     hashed = vectors.where("usual").select(
         "year", "ticker", hashes(F.struct("days", "returns", "stretch", "tickers")).alias("hashes")
     )
-    return written(hashed).selectExpr("year", "ticker", "hashes.sketch", "explode(hashes.keys) AS key")
+    return written(hashed).selectExpr(
+        "year", "ticker", "hashes.sketch", "explode(hashes.keys) AS key"
+    )
 
 
 def linked_clusters(
@@ -181,9 +183,12 @@ def with_stretches(vectors: DataFrame) -> DataFrame:
     counts = [F.expr(f"size(filter(days, d -> d div {_matrices.PART_DAYS} = {n}))") for n in parts]
     enough = _TRADED_SHARE_OF_PART * F.array_max("counts")
     bits = sum(F.when(F.col("counts")[n] >= enough, 1 << n).otherwise(0) for n in parts)
-    vectors = vectors.withColumn("counts", F.array(counts)).withColumn("stretch", bits).drop("counts")
+    vectors = vectors.withColumn("counts", F.array(counts))
+    vectors = vectors.withColumn("stretch", bits).drop("counts")
     kinds = vectors.groupBy("year", "stretch").count().groupBy("year")
-    years = kinds.agg(F.max(F.struct("count", "stretch")).alias("most"), F.sum("count").alias("all"))
+    years = kinds.agg(
+        F.max(F.struct("count", "stretch")).alias("most"), F.sum("count").alias("all")
+    )
     # There is one row for each year, so this side may be broadcast.
     return vectors.join(F.broadcast(materialize(years)), "year").selectExpr(
         *vectors.columns,

@@ -9,7 +9,9 @@ from barloom.plans.joins import lookup_join
 from barloom.plans.scratch import written
 from barloom.plans.windows import day_by_day
 
-_ACTIONS = {"split": "ratio > 1", "reverse_split": "ratio > 0 AND ratio < 1", "dividend": "amount > 0"}
+_ACTIONS = {
+    "split": "ratio > 1", "reverse_split": "ratio > 0 AND ratio < 1", "dividend": "amount > 0"
+}
 
 
 def with_action_kinds(returns: DataFrame, splits: DataFrame, dividends: DataFrame) -> DataFrame:
@@ -31,15 +33,16 @@ def abnormal_returns(
     """The ``abnormal`` return on each ``day_offset`` within ``reach`` of an event of each ``kind``.
 
     ``returns`` has one ``total_return`` for each instrument and day, with the ``kinds`` of event on
-    it, and offsets count an instrument's own returns. The market is the day's plain mean. An event's
-    model is the least-squares line on the market over the ``history`` returns before its window. It
-    is left out if there are under ``min_history`` of them, or the market did not move in them.
+    it, and offsets count an instrument's own returns. The market is the day's plain mean. An
+    event's model is the least-squares line on the market over the ``history`` returns before its
+    window. It is left out if there are under ``min_history`` of them, or the market stood still.
     """
     returns = written(returns)
     market = returns.groupBy("day").agg(F.avg("total_return").alias("market"))
     in_order = day_by_day(*INSTRUMENT)
     before = in_order.rowsBetween(-reach - history, -reach - 1)
     point = F.struct("total_return", "market")
+    around = [F.lead(point, offset).over(in_order) for offset in range(-reach, reach + 1)]
     fitted = lookup_join(returns, market, ["day"]).select(
         *INSTRUMENT,
         "day",
@@ -48,7 +51,7 @@ def abnormal_returns(
         F.regr_intercept("total_return", "market").over(before).alias("alpha"),
         (F.count("*").over(before) >= min_history).alias("has_history"),
         (F.min("market").over(before) < F.max("market").over(before)).alias("market_moved"),
-        F.array(*(F.lead(point, k).over(in_order) for k in range(-reach, reach + 1))).alias("around"),
+        F.array(around).alias("around"),
     )
     return (
         fitted.where("has_history AND market_moved")
@@ -66,7 +69,8 @@ def abnormal_returns(
 
 
 def average_effects(abnormal: DataFrame) -> DataFrame:
-    """For each kind and offset: the events, their mean and deviation, and the running sum of means."""
+    """By kind and offset: the events, their mean and deviation, and the means' running sum."""
+    so_far = "PARTITION BY kind ORDER BY day_offset"
     return (
         abnormal.groupBy("kind", "day_offset")
         .agg(
@@ -74,8 +78,5 @@ def average_effects(abnormal: DataFrame) -> DataFrame:
             F.avg("abnormal").alias("mean_abnormal"),
             F.stddev("abnormal").alias("stddev_abnormal"),
         )
-        .selectExpr(
-            "*",
-            "sum(mean_abnormal) OVER (PARTITION BY kind ORDER BY day_offset) AS cumulative_abnormal",
-        )
+        .selectExpr("*", f"sum(mean_abnormal) OVER ({so_far}) AS cumulative_abnormal")
     )

@@ -148,7 +148,8 @@ def _sync(spark: SparkSession, options: Namespace) -> DataFrame:
     primary = BarStore(spark, options.primary)
     if options.dry_run:
         return barloom.changed_months(primary, BarStore(spark, options.store))
-    return barloom.sync_replica(primary, BarStore(spark, options.store, by_period=options.by_period))
+    replica = BarStore(spark, options.store, by_period=options.by_period)
+    return barloom.sync_replica(primary, replica)
 
 
 def _clean(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -160,7 +161,9 @@ def _clean(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _peek(spark: SparkSession, options: Namespace) -> DataFrame:
     """Read bars straight from the zips of a landing folder, without filing them."""
-    return barloom.scan_archives(spark, options.landing, options.where, skip_damage=options.skip_damage)
+    return barloom.scan_archives(
+        spark, options.landing, options.where, skip_damage=options.skip_damage
+    )
 
 
 def _purpose(function: Callable) -> str:

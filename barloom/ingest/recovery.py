@@ -103,7 +103,7 @@ def _recover_periods(store: BarStore) -> DataFrame:
     found = series_spans(store.bars_with_origin()).selectExpr(*SERIES, "rows AS rows_found")
     before = materialize(known.join(found, SERIES, "full"))
     store.finish_failed_commits()
-    repaired = "nvl2(rows, NOT (digest <=> known_digest AND rows <=> rows_found), false) AS repaired"
+    repaired = "rows IS NOT NULL AND (digest, rows) != (known_digest, rows_found) AS repaired"
     both = before.join(store.series_digests(), SERIES, "full")
     return both.selectExpr(*SERIES, "rows_found", *SPAN, repaired).fillna(0, ["rows_found", "rows"])
 

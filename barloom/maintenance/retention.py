@@ -23,7 +23,8 @@ def superseded_copies(store: BarStore) -> DataFrame:
 
     found = [(name, path) for name, table in tables.items() for path in table.superseded()]
     needed = {staging.folder for staging in store.failed_commits().values()}
-    for pattern in (f"{store.staging_prefix}-*", f"{store.bars_path}/{{.spark-staging-*,_temporary}}"):
+    unfinished_writes = f"{store.bars_path}/{{.spark-staging-*,_temporary}}"
+    for pattern in (f"{store.staging_prefix}-*", unfinished_writes):
         found += [("bars", path) for path in files.glob(spark, pattern) if path not in needed]
     return small_table(
         spark,

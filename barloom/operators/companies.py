@@ -50,7 +50,7 @@ def link_companies(listings: DataFrame, similarity: Fraction = Fraction(7, 10))
 
 
 def plain_name(name: Column) -> Column:
-    """A name's words less ``FORM_WORDS``, with A to Z lower-cased and single spaces between them."""
+    """A name's words less ``FORM_WORDS``, with A to Z lower-cased, joined by single spaces."""
     lowered = F.translate(name, ascii_uppercase, ascii_lowercase)
     words = F.regexp_extract_all(lowered, F.lit(r"[a-z0-9[^\x00-\x7F]]+"), 0)
     return F.array_join(F.filter(words, lambda word: ~word.isin(*FORM_WORDS)), " ")

@@ -64,9 +64,10 @@ def continuous_closes(bars: DataFrame, contract_dates: DataFrame) -> DataFrame:
     """The ``close`` and ``contract`` of all three continuous series, from one stitching."""
     contracts, schedule = _contract_bars(bars), materialize(roll_schedule(contract_dates))
     series = _with_scale(_stitch(contracts, schedule, "contin_UNadj"), contracts, schedule)
-    closes = """stack(3, 'contin_UNadj', close,
-                         'contin_adj_ratio', close * coalesce(scale, 1),
-                         'contin_adj_absolute', close + coalesce(shift, 0)) AS (adjustment, close)"""
+    closes = """stack(3,
+        'contin_UNadj', close,
+        'contin_adj_ratio', close * coalesce(scale, 1),
+        'contin_adj_absolute', close + coalesce(shift, 0)) AS (adjustment, close)"""
     series = _with_shift(series, contracts, schedule)
     return series.selectExpr(*_CONTINUOUS_SERIES, "ts", "contract", closes)
 

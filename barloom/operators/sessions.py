@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.clock import SESSION_CLOSE, SESSION_OPEN, clock_time, market_day, second_of_day
+from barloom.functions.clock import (
+    SESSION_CLOSE,
+    SESSION_OPEN,
+    clock_time,
+    market_day,
+    second_of_day,
+)
 from barloom.model import EQUITY_TYPES, INSTRUMENT
 from barloom.operators.filters import session_minutes
 from barloom.plans.scratch import materialize

@@ -6,5 +6,5 @@ from pyspark import cloudpickle
 
 
 def ship_with_tasks(module: ModuleType) -> None:
-    """Send a module's functions along with each task. Of this package it may import only such modules."""
+    """Send a module's functions with each task. From this package it may import only the like."""
     cloudpickle.register_pickle_by_value(module)

@@ -19,7 +19,7 @@ _LARGEST_PAIRED = 64
 
 
 def similar_groups(sets: DataFrame, least: Fraction) -> DataFrame:
-    """Give each distinct sorted array of ``tokens`` the number of its ``group``.
+    """Give each distinct sorted array of ``tokens`` the id of its ``group``.
 
     Two sets link if they share at least ``least`` of their union, which must be over a half.
 
@@ -29,17 +29,19 @@ def similar_groups(sets: DataFrame, least: Fraction) -> DataFrame:
     """
     if not Fraction(1, 2) < least <= 1:
         raise ValueError("the similarity must be over 1/2 and at most 1")
-    nodes = written(sets.select("tokens").distinct().withColumn("node", F.monotonically_increasing_id()))
+    distinct = sets.select("tokens").distinct()
+    nodes = written(distinct.withColumn("node", F.unhex(F.md5(F.to_json("tokens")))))
     ordered = written(_rarest_first(nodes))
     indexed, probing = (written(each) for each in _signatures(ordered, least))
 
     def united(table: DataFrame, links: DataFrame) -> DataFrame:
         labels = connected_components(links, []).toDF("group", "least")
-        return table.join(labels, "group", "left").withColumn("group", F.nvl("least", "group")).drop("least")
+        return table.join(labels, "group", "left").selectExpr("node", "nvl(least, group) AS group")
 
     firsts = written(indexed.groupBy("signature").agg(F.min("node").alias("b")))
     stars = indexed.join(firsts, "signature").selectExpr("node AS a", "b")
-    groups = written(united(nodes.selectExpr("node", "node AS group"), _linked(stars, ordered, least)))
+    alone = nodes.selectExpr("node", "node AS group")
+    groups = written(united(alone, _linked(stars, ordered, least)))
 
     rest = _strangers(*(written(each.join(groups, "node")) for each in (indexed, probing)), least)
     links = _linked(rest, ordered, least).selectExpr("group_a AS a", "group_b AS b")
@@ -61,8 +63,8 @@ def _signatures(ordered: DataFrame, least: Fraction) -> tuple[DataFrame, DataFra
 
     def of_prefix(share: Fraction, paired: str, single: str) -> DataFrame:
         overlap = f"({share.numerator} * size + {share.denominator - 1}) div {share.denominator}"
-        prefix = f"slice(tokens, 1, int(size - {overlap} + 2))"
-        tokens = ordered.selectExpr("node", "size", f"transform({prefix}, t -> xxhash64(t)) AS prefix")
+        prefix = f"transform(slice(tokens, 1, int(size - {overlap} + 2)), each -> xxhash64(each))"
+        tokens = ordered.selectExpr("node", "size", f"{prefix} AS prefix")
         pairs = tokens.where(paired).selectExpr("*", "posexplode(prefix)")
         pairs = pairs.selectExpr("*", "explode(slice(prefix, 1, pos)) AS first").selectExpr(
             "node", "size", "xxhash64(first, col) AS signature", "size - pos + 1 AS reach"
@@ -78,7 +80,7 @@ def _signatures(ordered: DataFrame, least: Fraction) -> tuple[DataFrame, DataFra
 
 
 def _strangers(indexed: DataFrame, probing: DataFrame, least: Fraction) -> DataFrame:
-    """The pairs of different groups that share a signature, and whose sizes and places allow a link."""
+    """The pairs of different groups that share a signature, and could overlap enough to link."""
     parties = indexed.groupBy("signature", "group").count().groupBy("signature")
     largest = written(parties.agg(F.max(F.struct("count", "group"))["group"].alias("largest")))
 

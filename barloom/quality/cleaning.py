@@ -24,9 +24,8 @@ def bar_verdicts(bars: DataFrame) -> DataFrame:
     but the greatest by volume, close, open, high, low and open interest. ``spike``, for a close far
     from those of the bars still left around it. Or else ``kept``.
     """
-    tests = FAULTS | {
-        "non_positive_price": f"{FAULTS['non_positive_price']} AND adjustment != 'contin_adj_absolute'"
-    }
+    tests = dict(FAULTS)
+    tests["non_positive_price"] += " AND adjustment != 'contin_adj_absolute'"
     fault = " ".join(f"WHEN {test} THEN '{name}'" for name, test in tests.items())
     # Identical rows are judged once, however many there are, and are written out again at the end.
     distinct = bars.groupBy(BAR_COLUMNS).agg(F.count("*").alias("copies"))
@@ -42,7 +41,9 @@ def bar_verdicts(bars: DataFrame) -> DataFrame:
         .otherwise("kept")
     )
     judged = lookup_join(distinct.join(best, _INSTANT, "left"), spiking, _INSTANT, "left")
-    others = distinct.selectExpr(*BAR_COLUMNS, "nvl(fault, 'repeated') AS verdict", "copies - 1 AS copies")
+    others = distinct.selectExpr(
+        *BAR_COLUMNS, "nvl(fault, 'repeated') AS verdict", "copies - 1 AS copies"
+    )
     return judged.select(*BAR_COLUMNS, first.alias("verdict")).union(_multiplied(others))
 
 
@@ -50,8 +51,8 @@ def publish_clean(bars: DataFrame, target: BarStore) -> None:
     """Write the kept bars to a new store, and all others to its quarantine, in one commit."""
     if target.catalog_table.exists():
         raise FileExistsError(f"there is a store at {target.root} already")
-    judged = written(bar_verdicts(bars))
-    target.import_bars(judged.where("verdict = 'kept'"), {_QUARANTINE: judged.where("verdict != 'kept'")})
+    judged, is_kept = written(bar_verdicts(bars)), F.col("verdict") == "kept"
+    target.import_bars(judged.where(is_kept), {_QUARANTINE: judged.where(~is_kept)})
 
 
 def quarantine(store: BarStore) -> DataFrame:

@@ -173,7 +173,8 @@ def monthly_adjustment_factors(bars: DataFrame) -> DataFrame:
     have their ``month``; every step is keyed on it and the ticker, as a bucketed copy is.
     """
     instant = ["ticker", "month", "asset_type", "timeframe", "ts"]
-    closes = bars.where("close > 0").groupBy(*instant, "adjustment").agg(F.max("close").alias("close"))
+    priced = bars.where("close > 0")
+    closes = priced.groupBy(*instant, "adjustment").agg(F.max("close").alias("close"))
     traded = closes.where("adjustment = 'UNADJUSTED'").selectExpr(*instant, "close AS traded")
     adjusted = closes.where("adjustment IN ('adj_split', 'adj_splitdiv')")
     factor = F.col("close") / F.col("traded")

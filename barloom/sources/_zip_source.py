@@ -72,14 +72,14 @@ class _Reader(datasource.DataSourceReader):
 
     def partitions(self) -> list[_Split]:
         file_system, root = locate(self._folder)
-        splits = []
+        splits, step = [], self._split_bytes
         for file in file_system.get_file_info(fs.FileSelector(root, recursive=True)):
             folders = dict(re.findall("/([^/=]+)=([^/]*)(?=/)", file.path))
             named = re.fullmatch(r"([0-9]+)\.zip", file.base_name)
             if file.is_file and named and folders.keys() >= set(_LEVELS):
-                stated = {"archive_id": int(named[1])} | {level: folders[level] for level in _LEVELS}
-                starts = range(0, file.size + 1, self._split_bytes) if self._admits(stated) else ()
-                splits += [_Split(file.path, range(a, a + self._split_bytes), stated) for a in starts]
+                stated = {"archive_id": int(named[1])} | {name: folders[name] for name in _LEVELS}
+                starts = range(0, file.size + 1, step) if self._admits(stated) else ()
+                splits += [_Split(file.path, range(at, at + step), stated) for at in starts]
         return splits
 
     def read(self, partition: _Split | None) -> Iterator[pa.RecordBatch]:
@@ -87,7 +87,8 @@ class _Reader(datasource.DataSourceReader):
             return
         file_system, _ = locate(self._folder)
         try:
-            with file_system.open_input_file(partition.path) as file, zipfile.ZipFile(file) as opened:
+            with file_system.open_input_file(partition.path) as file:
+                opened = zipfile.ZipFile(file)
                 for info in opened.infolist():
                     name = info.filename
                     stated = partition.stated | {"ticker": name.partition("_")[0], "member": name}
@@ -106,7 +107,9 @@ class _Reader(datasource.DataSourceReader):
         )
 
 
-def _lines(opened: zipfile.ZipFile, info: zipfile.ZipInfo, stated: dict) -> Iterator[pa.RecordBatch]:
+def _lines(
+    opened: zipfile.ZipFile, info: zipfile.ZipInfo, stated: dict
+) -> Iterator[pa.RecordBatch]:
     if info.header_offset < 0:
         raise zipfile.BadZipFile("its start is missing")
     for block in line_blocks(opened.open(info), 1 << 20):

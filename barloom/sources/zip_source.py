@@ -44,7 +44,8 @@ def scan_archives(
     reader = spark.read.format("bar_archives").option("ignoreCorruptFiles", skip_damage)
     lines = reader.load(absolute_path(folder), skipByFilters=True)
     # The parser would derive the ticker anew, which no filter could be pushed through.
-    parsed = parse_lines(lines.withColumnRenamed("ticker", "named")).withColumn("ticker", F.col("named"))
+    parsed = parse_lines(lines.withColumnRenamed("ticker", "named"))
+    parsed = parsed.withColumn("ticker", F.col("named"))
     sound = F.isnull("reason")
     if not skip_damage:
         place = "format_string('archive %d, %s line %d: %s', archive_id, member, line_no, reason)"

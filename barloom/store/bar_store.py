@@ -331,10 +331,8 @@ class BarStore:
 
     def _write(self, bars: DataFrame, version: int | None) -> None:
         """Replace the folders that some bars fall in, or, without a version, add to them."""
-        levels = self.folder_levels
-        stored = bars.select(
-            "ts", *model.VALUES, *levels, "delivery_id", F.lit(version).cast("long").alias("version")
-        )
+        levels, commit = self.folder_levels, F.lit(version).cast("long").alias("version")
+        stored = bars.select("ts", *model.VALUES, *levels, "delivery_id", commit)
         # A first write has nothing to replace, and is spared the extra move of every folder.
         first = not files.any_match(self.spark, self.bars_path)
         mode = "append" if version is None else "errorifexists" if first else "overwrite"

@@ -51,5 +51,6 @@ def read_bars(spark: SparkSession, path: str) -> DataFrame:
     """
     tree = "asset_type=*/adjustment=*"
     if files.any_match(spark, f"{path}/{tree}"):
-        return read_partitions(spark, path, BAR_SCHEMA, tree).select(BAR_COLUMNS).dropna(subset="ts")
+        rows = read_partitions(spark, path, BAR_SCHEMA, tree)
+        return rows.where("ts IS NOT NULL").select(BAR_COLUMNS)
     return spark.read.schema(BAR_SCHEMA).parquet(path)

@@ -68,10 +68,10 @@ class SnapshotTable:
     def superseded(self) -> list[str]:
         """The folders that no new read needs: earlier rows, and versions that failed. Logs stay."""
         current, published = self._current() or "", set(self._published())
-        failed = [each for each in files.glob(self.spark, f"{self.path}/v*") if each not in published]
+        failed = set(files.glob(self.spark, f"{self.path}/v*")) - published
         tables = files.glob(self.spark, f"{self.path}/v*/{{rows,details}}")
         earlier = [each for each in tables if each.rpartition("/")[0] in published]
-        return sorted(folder for folder in failed + earlier if folder < current)
+        return sorted(folder for folder in (*failed, *earlier) if folder < current)
 
     def reserve_version(self) -> int:
         """Claim the next version number. Numbers left by failed jobs are not used again."""

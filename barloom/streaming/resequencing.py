@@ -29,7 +29,7 @@ TICKET_SCHEMA = f"{REQUEST_SCHEMA}, path string, size bigint, plan string, posit
 
 
 def planned_zips(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """As ``landed_zips``, where paths also state a ``position=`` and, if there are several, a ``plan=``.
+    """As ``landed_zips``, where paths also state a ``position=`` and perhaps a ``plan=``.
 
     A file's modification time is its ``arrival``.
     """
@@ -110,7 +110,8 @@ class Resequencer:
         events = self._events()
         archives = events.groupBy("plan", "archive_id", "position")
         held = archives.agg(F.expr("every(event = 'held') AS held")).where("held").drop("held")
-        return lookup_join(held, events.groupBy("plan").agg(F.max("due").alias("waits_for")), ["plan"])
+        awaited = events.groupBy("plan").agg(F.max("due").alias("waits_for"))
+        return lookup_join(held, awaited, ["plan"])
 
     def _file_batch(self, events: DataFrame, batch_id: int) -> None:
         """Log a batch's events and file what it releases. Doing either twice changes nothing."""

@@ -39,8 +39,9 @@ def test_an_attached_copy_needs_no_exchange_for_a_window_or_a_join(spark, tmp_pa
 
     def work(bars):
         moves = bars.withColumn("before", F.lag("close").over(ticker_window(*SERIES).orderBy("ts")))
-        adjusted = bars.where("adjustment = 'adj_split'").selectExpr("ticker", "ts", "close AS other")
-        return moves.where("adjustment = 'UNADJUSTED'").join(adjusted, ["ticker", "ts"]).drop("month")
+        adjusted = bars.where("adjustment = 'adj_split'").selectExpr("ticker", "ts", "close AS new")
+        traded = moves.where("adjustment = 'UNADJUSTED'")
+        return traded.join(adjusted, ["ticker", "ts"]).drop("month")
 
     plain = work(bars_table(spark, BARS))
     assert shuffles(plain) and not shuffles(work(bucketed))
@@ -48,8 +49,11 @@ def test_an_attached_copy_needs_no_exchange_for_a_window_or_a_join(spark, tmp_pa
 
 
 def test_buckets_by_month_share_out_a_ticker(spark, tmp_path):
-    bars = write_bucketed(bars_table(spark, BARS), "by_month", str(tmp_path / "copy"), 16, by_month=True)
-    assert bars.where("ticker = 'AA' AND adjustment = 'adj_split'").select(F.input_file_name()).distinct().count() == 2
+    bars = write_bucketed(
+        bars_table(spark, BARS), "by_month", str(tmp_path / "copy"), 16, by_month=True
+    )
+    one_series = bars.where("ticker = 'AA' AND adjustment = 'adj_split'")
+    assert one_series.select(F.input_file_name()).distinct().count() == 2
     factors = monthly_adjustment_factors(bars)
     assert not shuffles(factors)
     assert rows(factors.where("ticker = 'AA'"), *factors.columns[-4:]) == [

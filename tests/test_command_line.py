@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from barloom import BarStore
 from barloom.cli import main
 from barloom.jobs import named_queries
 from barloom.model import SERIES
@@ -101,3 +102,25 @@ def test_a_listing_is_loaded_and_shown(spark, store, tmp_path, capsys):
     main(["show", store.root, "listings"])
     printed = capsys.readouterr().out
     assert "loaded 1 rows" in printed and "Made Up Co" in printed
+
+
+def test_a_store_is_cleaned_backed_up_and_compacted(spark, store, tmp_path, capsys):
+    store.import_bars(bars_table(spark, daily("2020-01-01", [1, None])))
+    clean, backup = (BarStore(spark, str(tmp_path / name)) for name in ("clean", "backup"))
+    for expected, *command in (
+        ("null_price", "clean", clean.root, store.root),
+        ("added", "sync", backup.root, clean.root, "--dry-run"),
+        ("added", "sync", backup.root, clean.root, "--by-period"),
+        ("files_before", "compact", backup.root),
+    ):
+        assert main(command) == 0 and expected in capsys.readouterr().out
+    assert backup.by_period and rows(backup.bars(), "close") == [1]
+
+
+def test_a_landed_zip_is_read_without_filing_it(spark, tmp_path, capsys):
+    (tmp_path / FX_REQUEST).mkdir(parents=True)
+    members = {f"{pair}_1.txt": payload("2020-01-01", 1) for pair in ("EURUSD", "USDJPY")}
+    (tmp_path / FX_REQUEST / "1.zip").write_bytes(zipped(members))
+    main(["peek", str(tmp_path), "--where", "ticker = 'USDJPY'"])
+    printed = capsys.readouterr().out
+    assert "USDJPY" in printed and "EURUSD" not in printed

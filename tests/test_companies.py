@@ -64,8 +64,11 @@ def test_one_history_follows_a_company_through_its_symbols(job):
         listing("Y", "", "2020-01-01", "2020-01-09"),
         listing("Z", "Holdings, Inc.", "2020-01-01", "2020-01-09"),
     ]
-    bars = daily("2020-01-01", [1, 1], ticker="OLD-DELISTED") + daily("2020-01-02", [1] * 5, ticker="NEW")
-    bars += [bar for ticker in ("OLD", "X", "Y", "Z") for bar in daily("2020-01-05", [1], ticker=ticker)]
+    bars = daily("2020-01-01", [1, 1], ticker="OLD-DELISTED")
+    bars += daily("2020-01-02", [1] * 5, ticker="NEW")
+    bars += [
+        bar for ticker in ("OLD", "X", "Y", "Z") for bar in daily("2020-01-05", [1], ticker=ticker)
+    ]
     histories = job("company_histories", listings=listings, bars=bars)
     assert rows(histories, "latest_ticker", "rows", "tickers") == [
         ("NEW", 6, 2), ("OLD", 1, 1), ("X", 1, 1), ("Y", 1, 1), ("Z", 1, 1)

@@ -58,7 +58,9 @@ def test_closest_peers(spark, universe, block_tickers):
 def test_a_high_recall_misses_no_pair_and_invents_none(spark, universe, block_tickers):
     expected = pair_table(universe).query("ticker < peer and correlation >= 0.6").assign(year=2024)
     expected = expected.rename(columns={"ticker": "ticker_a", "peer": "ticker_b"})
-    found = correlation.strong_pairs(returns_table(spark, universe), 0.6, recall=1 - 1e-9, block_tickers=block_tickers)
+    found = correlation.strong_pairs(
+        returns_table(spark, universe), 0.6, recall=1 - 1e-9, block_tickers=block_tickers
+    )
     assert len(expected) > 50
     assert_same_rows(found, expected.to_dict("records"))
 

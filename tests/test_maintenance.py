@@ -22,7 +22,10 @@ from tests.stores import assert_described, bar_files, die, rewritten_folders
 def append_days(spark, store: BarStore, first: str, days: int) -> None:
     """Leave the files that so many daily increments would, at the cost of one job."""
     tails = bars_table(spark, daily(first, range(days))).selectExpr(
-        "*", "bigint(close) AS delivery_id", "bigint(NULL) AS version", "trunc(ts, 'year') AS period"
+        "*",
+        "bigint(close) AS delivery_id",
+        "bigint(NULL) AS version",
+        "trunc(ts, 'year') AS period",
     )
     stored = tails if store.by_period else tails.drop("period")
     writer = stored.write.option("maxRecordsPerFile", 1)
@@ -98,14 +101,17 @@ def test_a_replica_takes_corrections_and_losses_and_keeps_its_other_files(
 
     replica = BarStore(spark, str(tmp_path / "replica"), by_period=by_period)
     same = months({1: 1}, "SAME")
-    replica.import_bars(bars_table(spark, months({1: 1, 2: 2, 3: 3}) + months({1: 1}, "GONE") + same))
+    replica.import_bars(
+        bars_table(spark, months({1: 1, 2: 2, 3: 3}) + months({1: 1}, "GONE") + same)
+    )
     with pytest.raises(FileNotFoundError):
         sync_replica(store, replica)
     store.import_bars(bars_table(spark, months({1: 1, 2: 9, 4: 4}) + same))
     before = bar_files(replica)
 
     assert not any("/bars/" in file for file in barloom.changed_months(store, replica).inputFiles())
-    assert rows(sync_replica(store, replica), "ticker", "month", "status", "rows_before", "rows") == [
+    synced = sync_replica(store, replica)
+    assert rows(synced, "ticker", "month", "status", "rows_before", "rows") == [
         ("AA", day("2024-02-01"), "changed", 1, 1),
         ("AA", day("2024-03-01"), "dropped", 1, 0),
         ("AA", day("2024-04-01"), "added", 0, 1),
@@ -138,10 +144,13 @@ def test_sync_store_replica(spark, data_dir):
         instants |= newest
         restated.file_bars(batch_id, [b for b in batch if b["adjustment"] not in RAW_ADJUSTMENTS])
 
-    old, new = by_month(held), by_month([b for own in instants.values() for b in own] + restated.bars())
+    merged = [each for own in instants.values() for each in own]
+    old, new = by_month(held), by_month(merged + restated.bars())
     expected = []
     for key in old.keys() | new.keys():
-        before, after = (Counter(tuple(map(b.get, BAR_COLUMNS)) for b in s[key]) for s in (old, new))
+        before, after = (
+            Counter(tuple(map(b.get, BAR_COLUMNS)) for b in s[key]) for s in (old, new)
+        )
         closes = [(b["ts"], b["close"]) for b in new[key] if b["close"] is not None]
         volumes = [b["volume"] for b in new[key] if b["volume"] is not None]
         differing = "changed" if before and after else "added" if after else "dropped"
@@ -149,6 +158,7 @@ def test_sync_store_replica(spark, data_dir):
             dict(zip(MONTH, key))
             | {"status": "same" if before == after else differing}
             | {"rows_before": len(old[key]), "rows": len(new[key])}
-            | {"close": max(closes)[1] if closes else None, "volume": sum(volumes) if volumes else None}
+            | {"close": max(closes)[1] if closes else None}
+            | {"volume": sum(volumes) if volumes else None}
         )
     assert_same_rows(sync_store_replica(spark, data_dir), expected)

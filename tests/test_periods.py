@@ -22,7 +22,9 @@ def periodic(spark, tmp_path) -> BarStore:
 
 
 def years(closes: dict[int, float], **overrides) -> list[dict]:
-    return [b for year, close in closes.items() for b in daily(f"{year}-06-01", [close], **overrides)]
+    return [
+        b for year, close in closes.items() for b in daily(f"{year}-06-01", [close], **overrides)
+    ]
 
 
 def test_a_week_that_overlaps_twenty_years_of_minutes_rewrites_one_period(spark, periodic):
@@ -46,7 +48,9 @@ def test_a_week_that_overlaps_twenty_years_of_minutes_rewrites_one_period(spark,
 def test_a_full_history_rewrites_only_the_periods_that_differ(spark, periodic):
     periodic.import_bars(bars_table(spark, years({2020: 1, 2021: 2, 2022: 3, 2023: 4})))
     before = bar_files(periodic)
-    file_batches(periodic, batches_table(spark, years({2020: 1, 2022: 9, 2023: 4, 2024: 5}, batch_id=7)))
+    file_batches(
+        periodic, batches_table(spark, years({2020: 1, 2022: 9, 2023: 4, 2024: 5}, batch_id=7))
+    )
 
     assert rewritten_folders(periodic, before) == {
         f"ticker=AA/period={year}-01-01" for year in (2021, 2022, 2024)
@@ -59,7 +63,9 @@ def test_a_full_history_rewrites_only_the_periods_that_differ(spark, periodic):
 def test_both_layouts_hold_the_same_bars_after_the_same_deliveries(spark, store, periodic):
     pick = random.Random(0)
     # New York's months and years end five hours after these midnights.
-    instants = [utc(f"{month}-01 0{hour}:00") for month in ("2023-12", "2024-01") for hour in (4, 5)]
+    instants = [
+        utc(f"{month}-01 0{hour}:00") for month in ("2023-12", "2024-01") for hour in (4, 5)
+    ]
 
     def delivery(batch_id):
         return [

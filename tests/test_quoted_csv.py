@@ -29,18 +29,21 @@ def test_any_dialect_in_any_blocks_is_read_as_pythons_csv_module_reads_it(spark,
         # Stray quotes in unquoted fields, text after a closing quote, and a field of many lines.
         noise = "".join(pick.choices(['"', '"', delimiter, "x", "\n"], k=300))
         text = f'{written.getvalue()}{noise}x"\n"' + "line\n" * 50 + '"'
-        land(tmp_path, "company_profiles", f"type{number}", "2026-01-01", "\N{BYTE ORDER MARK}" + text)
+        land(tmp_path, "company_profiles", f"type{number}", "2026-01-01", f"\ufeff{text}")
         records = csv.reader(io.StringIO(text, newline=""), delimiter=delimiter)
         expected += [(f"type{number}", record) for record in records if record]
 
     lines = read_metafiles(landed_metafiles(spark, tmp_path), **sizes).where("fields IS NOT NULL")
-    assert [(file, fields) for file, _, fields in rows(lines, "asset_type", "line_id", "fields")] == expected
+    assert [
+        (file, fields) for file, _, fields in rows(lines, "asset_type", "line_id", "fields")
+    ] == expected
 
 
 def test_quoted_values_load_whole_and_stay_text(store, tmp_path):
     path = tmp_path / "served"
     path.write_bytes(
-        b'ticker,name,sector,staff\r\n"004","Acme, Inc.",Tools,5\r\n"7","The ""B""\r\n Co\\",5" disks,""'
+        b'ticker,name,sector,staff\r\n"004","Acme, Inc.",Tools,5\r\n'
+        b'"7","The ""B""\r\n Co\\",5" disks,""'
     )
     assert load_metafile(store, path, "stock", "company_profiles") == 2
     table = store.metafile_table("stock", "company_profiles").read()

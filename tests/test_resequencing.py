@@ -63,7 +63,8 @@ def test_early_archives_wait_across_restarts_and_a_crash(spark, store, tmp_path,
 
     land(4, PLAN[4])
     done, first = catch_up(), PLAN[1]["archive_id"]
-    assert rows(done.releases(), "plan", "position", "released_by", "waited", "outcome", "rows") == [
+    released = done.releases()
+    assert rows(released, "plan", "position", "released_by", "waited", "outcome", "rows") == [
         ("nightly", 1, first, False, "filed", 2),
         ("nightly", 2, first, True, "unreadable", None),
         ("nightly", 3, first, True, "conflict", None),
@@ -74,11 +75,13 @@ def test_early_archives_wait_across_restarts_and_a_crash(spark, store, tmp_path,
     in_order = NaiveStore()
     for each in (*PLAN.values(), other):
         in_order.file_archive(each)
-    assert_same_rows(store.catalog().withColumnRenamed("delivery_id", "archive_id"), in_order.catalog())
+    assert_same_rows(
+        store.catalog().withColumnRenamed("delivery_id", "archive_id"), in_order.catalog()
+    )
     assert done.waiting().isEmpty()
 
 
-def test_a_timer_gives_up_on_a_position_and_a_straggler_is_still_filed(spark, store, tmp_path, land):
+def test_a_timer_gives_up_waiting_and_a_straggler_is_still_filed(spark, store, tmp_path, land):
     def wait_for_version(version: int) -> None:
         deadline = time.monotonic() + 120
         while store.catalog_table.current_version() < version:

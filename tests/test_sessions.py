@@ -43,7 +43,9 @@ def test_half_days_are_told_from_lulls_halts_and_bad_prints(spark, store):
     ]
 
     def last_bars(**options) -> list:
-        regular = store.bars(asset_type="stock", hours="regular", start=day("2024-07-09"), **options)
+        regular = store.bars(
+            asset_type="stock", hours="regular", start=day("2024-07-09"), **options
+        )
         return rows(regular.groupBy(market_day()).agg(F.max("ts").alias("ts")), "ts")
 
     assert last_bars() == [ny("2024-07-09 15:59"), ny("2024-11-29 15:59")]

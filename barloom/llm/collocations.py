@@ -50,7 +50,8 @@ def score_phrases(counts: DataFrame, absorb_percent: int = 100) -> DataFrame:
 
     for part, name in (("head", "l"), ("tail", "r")):
         known = counts.selectExpr("lang", f"phrase AS {part}", f"count AS {name}")
-        cuts = lookup_join(cuts, known, ["lang", part])
+        # Written out, so that Spark is free to split the join on a word that ends many phrases.
+        cuts = written(cuts.join(known, ["lang", part]))
     cuts = lookup_join(cuts, counts.where("words = 0").selectExpr("lang", "count AS n"), ["lang"])
     score = "1000 * a::decimal(19, 0) * n div (l::decimal(19, 0) * r)"
     weakest = cuts.groupBy("lang", "phrase", "a", "n").agg(
@@ -59,7 +60,8 @@ def score_phrases(counts: DataFrame, absorb_percent: int = 100) -> DataFrame:
     return (
         weakest.join(absorbed, ["lang", "phrase"], "left")
         .where(f"within IS NULL OR 100 * within < {absorb_percent} * a")
-        .select("lang", "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score", "weakest.cut")
+        .select("*", "weakest.*")
+        .select("lang", "phrase", "a", "l", "r", "n", "score", "cut")
     )
 
 

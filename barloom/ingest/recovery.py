@@ -31,8 +31,8 @@ def catalog_faults(store: BarStore) -> DataFrame:
         .when(F.struct(*SPAN) != F.struct(*found_span), "span_differs")
         .when(F.col("digest") != F.col("found_digest"), "content_differs")
     )
-    both = store.series_digests().join(found, SERIES, "full").withColumn("fault", fault)
-    return both.where("fault IS NOT NULL").select(*SERIES, *SPAN, *found_span, "fault")
+    both = store.catalog_table.read_or_empty().join(found, SERIES, "full")
+    return both.select(*SERIES, *SPAN, *found_span, fault.alias("fault")).where("fault IS NOT NULL")
 
 
 def recover(store: BarStore) -> DataFrame:
@@ -99,7 +99,7 @@ def recover_if_needed(store: BarStore) -> None:
 
 
 def _recover_periods(store: BarStore) -> DataFrame:
-    known = store.series_digests().selectExpr(*SERIES, "digest AS known_digest")
+    known = store.catalog_table.read_or_empty().selectExpr(*SERIES, "digest AS known_digest")
     found = series_spans(store.bars_with_origin()).selectExpr(*SERIES, "rows AS rows_found")
     before = materialize(known.join(found, SERIES, "full"))
     store.finish_failed_commits()

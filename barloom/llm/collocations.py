@@ -31,7 +31,6 @@ def score_phrases(counts: DataFrame, absorb_percent: int = 100) -> DataFrame:
     arithmetic, and ``cut`` the words before the first such. A phrase is left out if one longer
     phrase accounts for ``absorb_percent`` of its occurrences.
     """
-    counts = written(counts)
     cuts = (
         counts.where("words > 1")
         .selectExpr("*", "split(phrase, ' ') AS parts", "explode(sequence(1, words - 1)) AS cut")

@@ -30,6 +30,7 @@ from barloom.llm.batches import (
 )
 from barloom.llm.columns import whole_text
 from barloom.plans.scratch import written
+from barloom.plans.session import session_settings
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -44,6 +45,7 @@ _KEY_BITS = 63
 _SAMPLES_PER_RANGE = 32
 # The bounds of the ranges go to every task, and never take more than 8 MiB.
 _MOST_RANGES = 1 << 20
+_BATCH_BYTES = 4 << 20
 
 
 def phrase_graph(docs: DataFrame, longest: int = 5, block_bytes: int = 4 << 20) -> DataFrame:
@@ -78,7 +80,7 @@ def phrase_counts(
     graph = written(graph.select("lang", "weight", "ends", "path"))
     parcels = graph.mapInArrow(
         partial(_deal, longest, _range_bounds(graph, longest, range_edges)),
-        "range int, lang string, weights array<int>, edges binary",
+        "range int, lang string, weights array<long>, edges binary",
     )
     flows = (
         deal_in_turn(parcels, "range")
@@ -89,7 +91,9 @@ def phrase_counts(
         )
     )
     counts = flows.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
-    return counts.where(F.col("count") >= min_count)
+    small_batches = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)}
+    with session_settings(graph.sparkSession, small_batches):
+        return written(counts.where(F.col("count") >= min_count))
 
 
 class _Words:
@@ -201,18 +205,24 @@ def _range_bounds(graph: DataFrame, longest: int, range_edges: int) -> np.ndarra
 def _deal(
     longest: int, bounds: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Unroll paths into edges, and pack those of one range into a row, a line for each."""
-    for lang, paths in _by_language(_gathered(batches, 4 << 20)):
+    """Unroll paths into edges, and pack those of one range into a row, a line for each.
+
+    Equal ones are summed first, since a great many paths may end in the same word.
+    """
+    for lang, paths in _by_language(_gathered(batches, _BATCH_BYTES)):
         words, places, sizes, weights = _edges(paths, longest)
         keys = words.keys(places, sizes, longest)
         order = np.argsort(keys)
+        in_order = places[order], sizes[order]
+        distinct = run_starts(*(words.at(*in_order, step) for step in range(longest)))
+        weights, order = np.add.reduceat(weights[order], np.flatnonzero(distinct)), order[distinct]
         ranges = bounds.searchsorted(keys[order], "right").astype(np.int32)
         cuts = np.append(np.flatnonzero(run_starts(ranges)), len(ranges))
         yield pa.record_batch(
             {
                 "range": ranges[cuts[:-1]],
                 "lang": pa.repeat(lang, len(cuts) - 1),
-                "weights": pa.ListArray.from_arrays(cuts, pa.array(weights[order], pa.int32())),
+                "weights": pa.ListArray.from_arrays(cuts, weights),
                 "edges": _joined(words.spelt(places[order], sizes[order]), cuts, b"\n"),
             }
         )
@@ -247,7 +257,7 @@ def _flows(parcels: pa.RecordBatch, longest: int, least: int) -> Iterator[pa.Rec
     for length in range(longest + 1):
         first = _first_occurrences(phrases)
         flows = np.zeros(len(first), np.int64)
-        np.add.at(flows, phrases, weights.astype(np.int64))
+        np.add.at(flows, phrases, weights)
         rest = _KEY_BITS // longest * (longest - length)
         wanted = (flows >= least) | np.isin(keys[first] >> rest, borders >> rest)
         lengths = np.full(wanted.sum(), length, np.int32)

@@ -104,10 +104,12 @@ def test_the_union_of_two_graphs_counts_both_corpora(spark):
     assert tuples(phrase_counts(graph, 5)) == tuples(as_rows(plain_counts(old + new, 5)))
 
 
-def test_a_pair_that_starts_a_third_of_all_edges_is_shared_among_ranges(spark, monkeypatch):
+@pytest.mark.parametrize("shape", ["of the w{0}", "w{0} w{1} said."])
+def test_words_that_start_or_end_a_third_of_all_edges_crowd_no_range(spark, monkeypatch, shape):
     pick, sizes = random.Random(3), []
     rows = [
-        ("en", " ".join(f"of the w{pick.randrange(900)}" for _ in range(50))) for _ in range(200)
+        ("en", " ".join(shape.format(*pick.sample(range(900), 2)) for _ in range(50)))
+        for _ in range(200)
     ]
 
     def measured(parcels, number, deal=graphs.deal_in_turn):

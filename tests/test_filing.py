@@ -221,6 +221,7 @@ def test_increments_replace_instants_and_spare_restated_series(spark, store):
     assert_described(store)
 
 
+@pytest.mark.filterwarnings("ignore::barloom.UnfinishedCommitWarning")
 @pytest.mark.parametrize("remedy", ["run again", "recover"])
 def test_a_commit_that_dies_before_the_catalog_can_be_finished(spark, store, monkeypatch, remedy):
     store.import_bars(bars_table(spark, daily("2020-01-01", [1])))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from barloom import session_calendar
 from barloom.functions.clock import market_day
 from barloom.operators.queries import detect_early_closes
+from barloom.plans.parquet import write_parquet
 from barloom.sources.tables import read_table
 from tests.builders import bar, bars_table, day, ny, rows
+from tests.compare import assert_same_rows, run_sql, stated_queries
 
 
 def session(date: str, level, tickers: str = "ABCD") -> list[dict]:
@@ -23,7 +25,7 @@ def session(date: str, level, tickers: str = "ABCD") -> list[dict]:
     ]
 
 
-def test_half_days_are_told_from_lulls_halts_and_bad_prints(spark, store):
+def test_half_days_are_told_from_lulls_halts_and_bad_prints(spark, store, tmp_path):
     bars = [
         *session("2024-07-01", lambda minute: 1),
         *session("2024-07-02", lambda minute: not 100 < minute < 250),
@@ -41,6 +43,9 @@ def test_half_days_are_told_from_lulls_halts_and_bad_prints(spark, store):
         (ny("2024-07-03 09:30"), ny("2024-07-03 13:00"), 4),
         (ny("2024-11-29 09:30"), ny("2024-11-29 14:00"), 4),
     ]
+    write_parquet(store.bars(), str(tmp_path / "bars.parquet"))
+    _, statement = stated_queries()["detect_early_closes"]
+    assert_same_rows(calendar, run_sql(statement, str(tmp_path)))
 
     def last_bars(**options) -> list:
         regular = store.bars(

@@ -10,6 +10,7 @@ from barloom.sources import files
 from barloom.sources.archives import BINARY_FILE_SCHEMA
 from barloom.sources.tables import empty_table
 from barloom.store.bar_store import BarStore
+from barloom.store.partitions import few_listing_tasks
 from barloom.store.periods import PERIOD
 
 
@@ -19,9 +20,10 @@ def file_census(store: BarStore) -> DataFrame:
     if not files.any_match(store.spark, f"{store.bars_path}/asset_type=*"):
         return empty_table(store.spark, f"{levels}, files bigint, bytes bigint")
     reader = store.spark.read.format("binaryFile").schema(f"{BINARY_FILE_SCHEMA}, {levels}")
+    with few_listing_tasks(store.spark):
+        listed = reader.load(store.bars_path)
     return (
-        reader.load(store.bars_path)
-        .select(*store.folder_levels, "_metadata.file_size")
+        listed.select(*store.folder_levels, "_metadata.file_size")
         .fillna("", SERIES)
         .groupBy(store.folder_levels)
         .agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))

@@ -1,5 +1,7 @@
 """Reading and replacing the folders of a partitioned Parquet table."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -39,11 +41,15 @@ def read_partitions(
     if not files.any_match(spark, wanted):
         return empty_table(spark, schema)
     reader = spark.read.schema(schema).options(basePath=path, **VERIFY_PAGE_CHECKSUMS)
-    # Spark would start a task for every folder it lists; one per core does the same work sooner.
-    with session_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+    with few_listing_tasks(spark):
         return reader.parquet(wanted)
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Spark would start a task for every folder it lists; one per core does the work sooner."""
+    return session_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
+
+
 def read_bars(spark: SparkSession, path: str) -> DataFrame:
     """Bars kept outside a store: a plain Parquet table, or a tree of folders named by level.
 

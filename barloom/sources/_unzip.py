@@ -4,6 +4,7 @@ import io
 import lzma
 import re
 import struct
+import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -12,6 +13,7 @@ from typing import BinaryIO, TextIO
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 
 BLOCK_FIELDS = pa.schema(
@@ -59,6 +61,28 @@ def _open_path(path: str) -> BinaryIO:
     return open(inner, "rb") if is_mounted else file_system.open_input_file(inner)
 
 
+def land_batches(
+    batches: Iterator[pa.RecordBatch], folder: str, from_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Move each ``content`` of ``from_bytes`` or more to a file, and add the ``path`` of that.
+
+    Every attempt of a task writes files of its own, and names one only when it is complete.
+    """
+    for batch in batches:
+        is_large = pc.greater_equal(batch["size"], from_bytes).fill_null(False)
+        content, paths = batch["content"], [None] * len(batch)
+        for index in pc.indices_nonzero(is_large).to_pylist():
+            paths[index] = f"{folder}/{uuid.uuid4().hex}"
+            file_system, inner = locate(paths[index])
+            file_system.create_dir(inner.rpartition("/")[0])
+            with file_system.open_output_stream(inner, compression=None) as file:
+                file.write(content[index].as_buffer())
+        if any(paths):
+            content = pc.if_else(is_large, None, content)
+        landed = batch.set_column(batch.schema.get_field_index("content"), "content", content)
+        yield landed.append_column("path", pa.array(paths, pa.string()))
+
+
 def unzip_batches(
     batches: Iterator[pa.RecordBatch],
     keep: list[str],
@@ -88,7 +112,7 @@ def _beside(kept: pa.RecordBatch, blocks: list[dict]) -> pa.RecordBatch:
 
 
 def _archive_blocks(archive: dict, block_chars: int, or_bare: bool) -> Iterator[dict]:
-    in_memory = "content" in archive
+    in_memory = archive.get("path") is None
     # A failing disk or network is no verdict on the archive: the task fails and is tried again.
     corruption = (*CORRUPTION, OSError) if in_memory else CORRUPTION
     with io.BytesIO(archive["content"]) if in_memory else _open_path(archive["path"]) as file:

@@ -4,6 +4,9 @@ A table of archives has a row per zip, which it holds in ``content`` or points t
 ``size``. Either way, archives and the members of a large one are shared out among tasks, by byte
 range. Python only inflates. The text is shuffled in blocks of about a megabyte before Spark splits
 and parses it, so one huge archive or member keeps the whole cluster busy rather than one core.
+
+Content that spans several byte ranges is first written once to the shared folder. Its tasks then
+read their own members from there, and none is sent a copy of the whole.
 """
 
 from collections.abc import Sequence
@@ -19,7 +22,7 @@ from barloom import model
 from barloom.functions.symbols import is_contract, is_delisted, is_payload, payload_ticker
 from barloom.functions.text import is_blank, non_empty
 from barloom.plans.joins import lookup_join
-from barloom.plans.scratch import materialize
+from barloom.plans.scratch import materialize, scratch_path
 from barloom.plans.session import spread
 from barloom.plans.shipping import ship_with_tasks
 from barloom.sources import _unzip
@@ -87,8 +90,8 @@ def unzip(
     """
     keep = list(keep)
     if "content" in archives.columns:
-        sized = archives.withColumn("size", F.length("content"))
-        work = spread(_byte_ranges(sized, [*keep, "content"], split_bytes), *keep, "split")
+        landed = _land_large(archives, keep, split_bytes)
+        work = spread(_byte_ranges(landed, [*keep, "content", "path"], split_bytes), *keep, "split")
     else:
         tasks = _tasks_for_files(archives, keep, split_bytes)
         work = _byte_ranges(archives, [*keep, "path"], split_bytes).repartition(tasks)
@@ -160,6 +163,16 @@ def misfiled_tickers(archives: DataFrame) -> DataFrame:
     return named.select("archive_id", "ticker", "members", problem.alias("problem")).dropna()
 
 
+def _land_large(archives: DataFrame, keep: list[str], split_bytes: int) -> DataFrame:
+    """Give each zip its ``size``, and a ``path`` in place of ``content`` if it will be split."""
+    sized = archives.select(*keep, "content", F.length("content").cast("long").alias("size"))
+    schema = sized.withColumn("path", F.lit("")).schema.toNullable()
+    folder = scratch_path(archives.sparkSession, "zips")
+    return sized.mapInArrow(
+        partial(_unzip.land_batches, folder=folder, from_bytes=split_bytes), schema
+    )
+
+
 def _byte_ranges(archives: DataFrame, columns: list[str], split_bytes: int) -> DataFrame:
     """One row for every ``split_bytes`` of each zip."""
     ranges = archives.selectExpr(

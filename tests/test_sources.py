@@ -7,6 +7,7 @@ import pytest
 from barloom import ArchiveRequest, NotOfferedError, landed_zips, read_payload_folder, zip_files
 from barloom.functions.text import is_blank
 from barloom.model import REQUEST_SCHEMA, TABLE_SCHEMAS
+from barloom.plans.scratch import written
 from barloom.plans.session import session_settings
 from barloom.sources import archives, payloads
 from barloom.sources.requests import request_verdict
@@ -100,6 +101,18 @@ def test_one_archive_in_a_table_is_inflated_by_several_tasks(spark):
     assert len({task for _, task in inflated}) > 3
 
 
+def test_large_content_is_landed_once_and_reads_as_it_would_whole(spark, tmp_path, monkeypatch):
+    large = zipped({f"T{number}_1.txt": payload("2020-01-01", number) for number in range(30)})
+    contents = [large, large[:-40], large[40:], zipped({"AA_1.txt": GOOD}), b""]
+    table = archives_table(spark, [archive(*one) for one in enumerate(contents)])
+    monkeypatch.setattr(archives, "scratch_path", lambda *_: str(tmp_path / "landed"))
+    split, whole = written(archives.unzip(table, split_bytes=500)), written(archives.unzip(table))
+
+    assert sorted(file.read_bytes() for file in tmp_path.glob("landed/*")) == sorted(contents[:3])
+    assert_same_rows(split.where("error IS NULL"), whole.where("error IS NULL"))
+    assert rows(archives.unreadable_archives(split), "archive_id") == [1, 2, 4]
+
+
 def test_a_missing_zip_is_an_error_and_no_verdict(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent.zip"):
         zip_files(spark, [(tmp_path / "absent.zip", ArchiveRequest("fx", "1day"))])

@@ -36,7 +36,8 @@ def compact(store: BarStore, small_bytes: int = 16 << 20) -> DataFrame:
     Going by the average bounds the bytes rewritten for each file saved: a long history waits until
     enough small files have gathered. An ordinary folder becomes one file, and a very large one is
     shared among tasks. No bar, delivery id or digest changes, so neither a replica nor an adjusted
-    store has anything to catch up with, and a second run rewrites nothing.
+    store has anything to catch up with, and a second run rewrites nothing. The month digests that
+    lie with earlier commits are gathered in this one.
 
     Returns for every series ``files_before``, ``bytes_before``, ``files``, ``bytes``, and whether
     it was ``compacted``. A run that fails is finished by ``recover``, like any other commit.
@@ -50,7 +51,7 @@ def compact(store: BarStore, small_bytes: int = 16 << 20) -> DataFrame:
     if not fragmented.isEmpty():
         with store.staging() as staging:
             staging.hold(store.bars_with_origin(staging.limit_to(fragmented)))
-            store.commit(staging)
+            store.commit(staging, gather_digests=True)
 
     compacted = fragmented.selectExpr(*SERIES, "true AS compacted").distinct()
     return materialize(

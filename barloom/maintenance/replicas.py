@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from barloom.ingest.recovery import recover_if_needed
 from barloom.model import SERIES
-from barloom.plans.joins import lookup_join
 from barloom.plans.scratch import materialize
 from barloom.store import digests
 from barloom.store.bar_store import BarStore
@@ -19,10 +18,7 @@ def changed_months(primary: BarStore, replica: BarStore) -> DataFrame:
     """
     series = digests.differences(primary.series_digests(), replica.series_digests(), SERIES)
     series = materialize(series.select(SERIES))
-    new, old = (
-        lookup_join(store.month_digests(), series, SERIES, "left_semi")
-        for store in (primary, replica)
-    )
+    new, old = primary.month_digests(series), replica.month_digests(series)
     return digests.differences(new, old, digests.MONTH)
 
 

@@ -11,17 +11,18 @@ from barloom.store.snapshots import SnapshotTable
 def superseded_copies(store: BarStore) -> DataFrame:
     """The ``table``, ``path`` and ``bytes`` of every folder that no new read or recovery needs.
 
-    These are earlier versions of the catalog and the side tables, less their logs, and the bars
-    that failed jobs left behind, less those that ``recover`` has yet to restore from. Ask while no
-    other job writes to the store, and let reads that began earlier end before removing anything.
+    These are earlier versions of the catalog and the side tables, less their logs and the month
+    digests still in use, and the bars that failed jobs left behind, less those that ``recover`` has
+    yet to restore from. Ask while no other job writes to the store, and let reads that began
+    earlier end before removing anything.
     """
     spark = store.spark
-    tables = {"catalog": store.catalog_table}
-    tables |= {name: store.side_table(name) for name in SIDE_TABLE_SCHEMAS}
+    tables = {name: store.side_table(name) for name in SIDE_TABLE_SCHEMAS}
     for path in files.glob(spark, f"{store.root}/metafiles/asset_type=*/kind=*"):
         tables["/".join(path.split("/")[-3:])] = SnapshotTable(spark, path)
 
-    found = [(name, path) for name, table in tables.items() for path in table.superseded()]
+    found = [("catalog", path) for path in store.catalog_table.superseded(store.digest_versions())]
+    found += [(name, path) for name, table in tables.items() for path in table.superseded()]
     needed = {staging.folder for staging in store.failed_commits().values()}
     unfinished_writes = f"{store.bars_path}/{{.spark-staging-*,_temporary}}"
     for pattern in (f"{store.staging_prefix}-*", unfinished_writes):

@@ -13,6 +13,7 @@ import warnings
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +31,14 @@ from barloom.sources import files
 from barloom.store import digests
 from barloom.store.partitions import read_partitions, write_partitions
 from barloom.store.periods import PERIOD, period_of, prune_periods
-from barloom.store.snapshots import SnapshotTable
+from barloom.store.snapshots import DETAILS_VERSION, SnapshotTable
 from barloom.store.staging import DELIVERED_BAR_SCHEMA, Staging, sealed_stagings
 
 # delivery_id names the archive or batch a row came from. version names the commit that wrote the
 # folder whole, and is null on bars that were appended to it.
 _STORED_BAR_SCHEMA = f"{DELIVERED_BAR_SCHEMA}, version bigint"
+# A series' month digests stay with the commit that last changed it, which its catalog row names.
+_CATALOG_SCHEMA = f"{digests.NODE_SCHEMA}, {DETAILS_VERSION} bigint"
 _IMPORTS = "imports"
 SIDE_TABLE_SCHEMAS = {
     "splits": model.SPLIT_SCHEMA,
@@ -57,7 +60,7 @@ class BarStore:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.bars_path = f"{self.root}/bars"
-        self.catalog_table = SnapshotTable(spark, f"{self.root}/catalog", digests.NODE_SCHEMA)
+        self.catalog_table = SnapshotTable(spark, f"{self.root}/catalog", _CATALOG_SCHEMA)
         self.staging_prefix = f"{self.root}/_staging"
         self._period_marker = f"{self.root}/_BY_PERIOD"
         if by_period and not self.by_period:
@@ -134,24 +137,39 @@ class BarStore:
 
     def catalog(self) -> DataFrame:
         """Each series' first bar, last bar, row count and latest delivery; empty in a new store."""
-        return self.catalog_table.read_or_empty().drop("digest")
+        return self.catalog_table.read_or_empty().drop("digest", DETAILS_VERSION)
 
     def series_digests(self) -> DataFrame:
         """The catalog with a ``digest`` of each series' bars, the sum of those of its months."""
-        if self.catalog_table.details(digests.LEAF_SCHEMA) is None:
+        if not self.catalog_table.has_details():
             return digests.rolled_up(self.month_digests(), SERIES)
-        return self.catalog_table.read()
+        return self.catalog_table.read().drop(DETAILS_VERSION)
 
-    def month_digests(self) -> DataFrame:
+    def month_digests(self, series: DataFrame | None = None) -> DataFrame:
         """The span and ``digest`` of every series and New York ``month``, as of the last commit.
 
-        A store whose catalog was published without them has them measured from its bars.
+        Given a table of ``series``, only the commits that last changed those are read. A store
+        whose catalog was published without digests has them measured from its bars.
         """
-        leaves = self.catalog_table.details(digests.LEAF_SCHEMA)
-        if leaves is not None:
-            return leaves
-        measured = digests.month_digests(self._scan())
-        return materialize(measured) if files.any_match(self.spark, self.bars_path) else measured
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if series is None else rows.join(series.select(SERIES), SERIES, "left_semi")
+
+        if not self.catalog_table.has_details():
+            measured = wanted(digests.month_digests(self._scan()))
+            has_bars = files.any_match(self.spark, self.bars_path)
+            return materialize(measured) if has_bars else measured
+        place = [*SERIES, DETAILS_VERSION]
+        places, [versions] = materialize_with(
+            wanted(self._catalog_rows().select(place)), F.collect_set(DETAILS_VERSION)
+        )
+        leaves = self.catalog_table.details(digests.LEAF_SCHEMA, versions)
+        return leaves.join(places, place, "left_semi").drop(DETAILS_VERSION)
+
+    def digest_versions(self) -> set[int]:
+        """The commits whose month digests are still in use, the newest among them."""
+        [(versions,)] = self._catalog_rows().agg(F.collect_set(DETAILS_VERSION)).collect()
+        return {*versions, self.catalog_table.current_version()}
 
     def folders_of(self, rows: DataFrame, day: str | None = None) -> DataFrame:
         """The distinct folders that hold some bars, or the days in a column of series' rows."""
@@ -239,7 +257,8 @@ class BarStore:
             run_together(
                 self.spark,
                 lambda: self._write(_with_period(bars), version),
-                lambda: self._describe(version, digests.month_digests(bars), logs),
+                lambda: self._describe(version, digests.month_digests(bars)),
+                *self.catalog_table.writers(version, logs or {}),
             )
             self.catalog_table.publish(version)
 
@@ -257,6 +276,8 @@ class BarStore:
         staging: Staging,
         logs: Mapping[str, DataFrame] | None = None,
         appended: DataFrame | None = None,
+        *,
+        gather_digests: bool = False,
     ) -> None:
         """Put the staged bars in place, add any ``appended`` ones, and then publish the catalog.
 
@@ -266,23 +287,29 @@ class BarStore:
         Spans, digests and logs appear in one step, and no held bar is read for them. A job that
         stops before it leaves the old catalog in force and its staging in place, so it can be run
         again or finished by ``recover``.
+
+        Only the month digests of the series that change are written. ``gather_digests`` writes
+        those of all series, so that no earlier commit's are needed any more.
         """
-        staged, held, folders = staging.bars(), self.month_digests(), staging.folders()
-        arriving = digests.month_digests(staged)
+        staged, folders = staging.bars(), staging.folders()
+        months = digests.month_digests(staged)
+        compared = folders is None and self.by_period
+        if compared:
+            months = materialize(months)
+            changed = digests.differences(months, self.month_digests(months), digests.MONTH)
+
+        held, untouched = self._built_on([folders, appended], gather_digests)
         if folders is not None:
             placed = held.withColumn(PERIOD, period_of("month"))
             kept = placed.join(folders, self.folder_levels, "left_anti").drop(PERIOD)
-            months = kept.unionByName(arriving)
-        else:
-            if self.by_period:
-                arriving = materialize(arriving)
-                displaced = held.join(arriving, SERIES, "left_semi")
-                changed = digests.differences(arriving, displaced, digests.MONTH)
-                folders = staging.limit_to(self.folders_of(changed, "month"))
-            months = upsert_spans(held, arriving)
+            months = kept.unionByName(months)
+        elif held is not None:
+            months = upsert_spans(held, months)
         if appended is not None:
             added = digests.month_digests(appended)
             months = digests.rolled_up(months.unionByName(added), digests.MONTH)
+        if compared:
+            folders = staging.limit_to(self.folders_of(changed, "month"))
 
         def write_bars() -> None:
             self._replace(staged, folders, version)
@@ -291,7 +318,12 @@ class BarStore:
 
         version = self.catalog_table.reserve_version()
         staging.seal(version)
-        run_together(self.spark, write_bars, lambda: self._describe(version, months, logs))
+        run_together(
+            self.spark,
+            write_bars,
+            lambda: self._describe(version, months, untouched),
+            *self.catalog_table.writers(version, logs or {}),
+        )
         self.catalog_table.publish(version)
 
     def remeasure(self, repairs: Staging | None = None) -> None:
@@ -300,7 +332,7 @@ class BarStore:
         if repairs is not None:
             repairs.seal(version)
             self._replace(repairs.bars(), repairs.folders(), version)
-        self._describe(version, digests.month_digests(self._scan()), None)
+        self._describe(version, digests.month_digests(self._scan()))
         self.catalog_table.publish(version)
 
     def finish_failed_commits(self) -> None:
@@ -313,11 +345,31 @@ class BarStore:
         for left_over in failed.values():
             left_over.retire()
 
-    def _describe(
-        self, version: int, months: DataFrame, logs: Mapping[str, DataFrame] | None
-    ) -> None:
+    def _catalog_rows(self) -> DataFrame:
+        newest = self.catalog_table.current_version()
+        return self.catalog_table.read_or_empty().fillna(newest, [DETAILS_VERSION])
+
+    def _built_on(
+        self, amendments: list[DataFrame | None], everything: bool
+    ) -> tuple[DataFrame | None, DataFrame | None]:
+        """The held months that a commit must write again, and the catalog rows that it may keep.
+
+        A series that is replaced whole needs none of its months, and one in ``amendments`` all.
+        """
+        if everything or not self.catalog_table.has_details():
+            return self.month_digests(), None
+        amended = [rows.select(SERIES) for rows in amendments if rows is not None]
+        if not amended:
+            return None, self._catalog_rows()
+        series = materialize(reduce(DataFrame.union, amended).distinct())
+        return self.month_digests(series), self._catalog_rows().join(series, SERIES, "left_anti")
+
+    def _describe(self, version: int, months: DataFrame, others: DataFrame | None = None) -> None:
+        """Write some series' months, and a catalog of those series and any ``others``."""
         months = self.catalog_table.write_details(version, months)
-        self.catalog_table.write(version, digests.rolled_up(months, SERIES), logs)
+        rows = digests.rolled_up(months, SERIES)
+        rows = rows.withColumn(DETAILS_VERSION, F.lit(version).cast("long"))
+        self.catalog_table.write(version, rows if others is None else upsert_spans(others, rows))
 
     def _replace(self, bars: DataFrame, folders: DataFrame | None, version: int) -> None:
         bars = _with_period(bars)

@@ -1,10 +1,11 @@
 """Tables that are replaced whole, such as the catalog and the splits."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barloom.plans.parquet import VERIFY_PAGE_CHECKSUMS, write_parquet
 from barloom.plans.session import run_together
@@ -14,6 +15,7 @@ from barloom.sources.tables import empty_table
 _log = logging.getLogger(__name__)
 
 _MARKER = "_PUBLISHED"
+DETAILS_VERSION = "details_version"
 
 
 class SnapshotTable:
@@ -39,12 +41,19 @@ class SnapshotTable:
             raise FileNotFoundError(f"nothing has been stored at {self.path} yet")
         return self._read(self.schema, f"{current}/rows")
 
-    def details(self, schema: str) -> DataFrame | None:
-        """The table that the newest version's rows sum up, if it was written with one."""
+    def has_details(self) -> bool:
+        """True if the newest version was written with details, the rows that its own sum up."""
         current = self._current()
-        if current and files.any_match(self.spark, f"{current}/details"):
-            return self._read(schema, f"{current}/details")
-        return None
+        return current is not None and files.any_match(self.spark, f"{current}/details")
+
+    def details(self, schema: str, versions: Collection[int]) -> DataFrame:
+        """The details written with some versions, each row with its ``details_version``."""
+        if not versions:
+            return empty_table(self.spark, f"{schema}, {DETAILS_VERSION} bigint")
+        paths = [f"{self._folder(version)}/details" for version in versions]
+        folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3))
+        number = F.substr(folder, F.lit(2)).cast("bigint")
+        return self._read(schema, *paths).withColumn(DETAILS_VERSION, number)
 
     def read_or_empty(self) -> DataFrame:
         """The newest version, or no rows with the declared schema."""
@@ -65,11 +74,15 @@ class SnapshotTable:
         current = self._current()
         return _highest_version([current] if current else [])
 
-    def superseded(self) -> list[str]:
+    def superseded(self, details_in_use: Collection[int] = ()) -> list[str]:
         """The folders that no new read needs: earlier rows, and versions that failed. Logs stay."""
         current, published = self._current() or "", set(self._published())
         failed = set(files.glob(self.spark, f"{self.path}/v*")) - published
-        tables = files.glob(self.spark, f"{self.path}/v*/{{rows,details}}")
+        tables = files.glob(self.spark, f"{self.path}/v*/rows") + [
+            each
+            for each in files.glob(self.spark, f"{self.path}/v*/details")
+            if _highest_version([each.removesuffix("/details")]) not in details_in_use
+        ]
         earlier = [each for each in tables if each.rpartition("/")[0] in published]
         return sorted(folder for folder in (*failed, *earlier) if folder < current)
 
@@ -80,7 +93,7 @@ class SnapshotTable:
         return version
 
     def write_details(self, version: int, details: DataFrame) -> DataFrame:
-        """Write the table that a reserved version's rows will sum up, and read it back."""
+        """Write the details that are new in a reserved version, and read them back."""
         path = f"{self._folder(version)}/details"
         write_parquet(details, path)
         return self._read(details.schema.toDDL(), path)
@@ -89,11 +102,12 @@ class SnapshotTable:
         self, version: int, rows: DataFrame, logs: Mapping[str, DataFrame] | None = None
     ) -> None:
         """Write the rows and logs of a reserved version, which stays invisible for now."""
-        writers = [
-            partial(write_parquet, table, f"{self._folder(version)}/{name}")
-            for name, table in {"rows": rows, **(logs or {})}.items()
-        ]
-        run_together(self.spark, *writers)
+        run_together(self.spark, *self.writers(version, {"rows": rows, **(logs or {})}))
+
+    def writers(self, version: int, tables: Mapping[str, DataFrame]) -> list[partial]:
+        """An action for each of a reserved version's tables, to run beside other work."""
+        folder = self._folder(version)
+        return [partial(write_parquet, rows, f"{folder}/{name}") for name, rows in tables.items()]
 
     def publish(self, version: int) -> None:
         """Make a written version the current one."""

@@ -140,6 +140,30 @@ def test_digests_see_values_nulls_and_repeats_but_no_order(spark):
     assert found.pop("reordered") == found["plain"] and len(set(found.values())) == len(found)
 
 
+@pytest.mark.parametrize("layout", ["store", "periodic"])
+def test_a_commit_writes_the_month_digests_of_its_own_series_alone(spark, request, layout):
+    def newest_leaves() -> list[str]:
+        table = store.catalog_table
+        return rows(table.details(digests.LEAF_SCHEMA, [table.current_version()]), "ticker")
+
+    store = request.getfixturevalue(layout)
+    held = [each for name in ("AA", "BB", "CC") for each in years({2020: 1, 2021: 2}, ticker=name)]
+    store.import_bars(bars_table(spark, held))
+    store.import_bars(bars_table(spark, years({2022: 3})))
+    assert newest_leaves() == ["AA"]
+    merge_increments(store, batches_table(spark, daily("2021-07-01", [4], ticker="BB", batch_id=1)))
+    assert newest_leaves() == ["BB"] * 3 and store.digest_versions() == {1, 2, 3}
+    of_one = store.month_digests(store.catalog().where("ticker = 'AA'"))
+    assert {Path(file).parts[-3] for file in of_one.inputFiles()} == {"v0000000002"}
+
+    for copy in barloom.superseded_copies(store).collect():
+        shutil.rmtree(copy.path.removeprefix("file:"))
+    assert_described(store)
+    barloom.compact(store)
+    assert store.digest_versions() == {4}
+    assert_described(store)
+
+
 def test_a_catalog_without_digests_gains_them_and_tampering_shows(spark, store, tmp_path):
     store.import_bars(bars_table(spark, years({2020: 1}) + years({2020: 2}, ticker="BB")))
     store.catalog_table.replace(store.catalog())

@@ -12,8 +12,10 @@ The *core* of a crowded home is its vectors within half the linking angle of its
 triangle inequality they all link with each other, so they are counted instead of compared.
 
 The embeddings of one label often share a direction, and would then share their buckets too, without
-being close. They are hashed less half of that direction. This spreads them far apart, and at most
-doubles the angle of a linked pair, which four times the tables make up for.
+being close. They are hashed by their *residuals*, what is left of them without that direction. The
+shorter two residuals are, the wider their angle may be though the vectors link. So the lengths are
+cut into *shells*, each with tables for the widest angle of a pair whose longer residual lies in it.
+Vectors inside the innermost shell have too little left, and are hashed as they are.
 """
 
 from collections.abc import Iterator
@@ -41,6 +43,11 @@ _CORE_MARGIN = 1e-9
 # tenth of them at this cosine from it.
 _SHARED_PULL = 0.6
 _CROWD_COSINE = 0.97
+# From the outside in: the least cosine of a linked pair's residuals in a shell, and the hashes to
+# add so that eight times the tables still bring such a pair together 19 times in 20.
+_SHELLS = ((0.87, 1), (0.81, 0), (0.7, -1))
+# Stands for the keys of a shell that a vector has no partner in. No key is greater.
+_NO_KEY = np.iinfo(np.int64).max
 _COSINE = "aggregate(zip_with(unit, centre, (x, y) -> x * y), 0D, (sum, x) -> sum + x)"
 
 
@@ -61,10 +68,6 @@ class CrossPolytopes:
         if not (1 <= self.tables <= 128 and 1 <= self.probes <= self.hashes + 1 <= 9):
             raise ValueError("at most 128 tables, 8 hashes, and one more probe than hashes")
 
-    def for_shifted(self) -> "CrossPolytopes":
-        """The hashing for vectors that had half of a shared direction taken out."""
-        return replace(self, tables=min(4 * self.tables, 128), hashes=min(self.hashes + 1, 8))
-
     def keys(self, units: np.ndarray) -> np.ndarray:
         """For each unit vector its ``(tables, probes)`` bucket keys, which rise with the table.
 
@@ -88,6 +91,32 @@ class CrossPolytopes:
             keys[:, table] = np.vstack([own, own + swaps]).T
         return keys
 
+    def keys_around(self, units: np.ndarray, centres: np.ndarray, min_cosine: float) -> np.ndarray:
+        """As ``keys``, for vectors that share the directions ``centres``: all shells' tables.
+
+        The residuals of a linked pair are no further apart than the vectors, whose distance is at
+        most a ``chord``. So the sine of their angle is at most the chord over the longer of them.
+        """
+        residuals = units - centres * (units * centres).sum(axis=1, keepdims=True)
+        lengths, chord = np.linalg.norm(residuals, axis=1), sqrt(max(2 - 2 * min_cosine, 0))
+        parts, outer = [], np.inf
+        for shell, (cosine, added) in enumerate(_SHELLS):
+            inner = chord / sqrt(1 - cosine**2)
+            hashes = min(max(self.hashes + added, self.probes - 1, 1), 8)
+            # With eight hashes, the keys of more tables would not fit a long.
+            tables = min(8 * self.tables, 128 if hashes < 8 else 32)
+            hashing = replace(self, tables=tables, hashes=hashes)
+            keys = hashing._keys_where(residuals, (inner - chord <= lengths) & (lengths < outer))
+            parts.append(np.where(keys == _NO_KEY, keys, ~(keys * len(_SHELLS) + shell)))
+            outer = inner
+        return np.hstack([*parts, self._keys_where(units, lengths < outer)])
+
+    def _keys_where(self, vectors: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        keys = np.full((len(vectors), self.tables, self.probes), _NO_KEY)
+        if wanted.any():
+            keys[wanted] = self.keys(vectors[wanted])
+        return keys
+
 
 def rotate(columns: np.ndarray, rounds: np.ndarray) -> np.ndarray:
     """Flip the signs of column vectors and take their Hadamard transform, once for each round."""
@@ -130,7 +159,7 @@ def near_duplicate_vectors(
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    hashed = _hashed(distinct, hashing)
+    hashed = _hashed(distinct, min_cosine, hashing)
     homes = _homes(hashed)
     crowds = homes.where(F.col("size") > tile_rows).join(distinct, "node")
     cores = _cores(crowds, min_cosine)
@@ -151,7 +180,7 @@ def near_duplicate_vectors(
     )
 
 
-def _hashed(distinct: DataFrame, hashing: CrossPolytopes) -> DataFrame:
+def _hashed(distinct: DataFrame, min_cosine: float, hashing: CrossPolytopes) -> DataFrame:
     """Each node's bucket ``keys``, which count within the ``space`` of its label and length."""
     spaced = distinct.selectExpr("node", "xxhash64(label, size(embedding)) AS space", "embedding")
     members = spaced.select("space", _unit("embedding").alias("unit"))
@@ -162,7 +191,7 @@ def _hashed(distinct: DataFrame, hashing: CrossPolytopes) -> DataFrame:
     shared = written(pulled.join(loose, "space").select("space", "centre"))
     return written(
         spaced.join(shared, "space", "left").mapInArrow(
-            partial(_hash, hashing), "node long, space long, keys array<long>"
+            partial(_hash, min_cosine, hashing), "node long, space long, keys array<long>"
         )
     )
 
@@ -177,9 +206,8 @@ def _centres(members: DataFrame, key: str) -> DataFrame:
 
 def _homes(hashed: DataFrame) -> DataFrame:
     """For each node that shares any ``buckets``: those, its ``home``, and that one's ``size``."""
-    entries = hashed.selectExpr("node", "space", "explode(keys) AS key").selectExpr(
-        "node", "key", "xxhash64(space, key) AS bucket"
-    )
+    keys = hashed.selectExpr("node", "space", "explode(keys) AS key").where(f"key < {_NO_KEY}")
+    entries = keys.selectExpr("node", "key", "xxhash64(space, key) AS bucket")
     return written(
         entries.join(bucket_sizes(entries, more_than=1), "bucket")
         .groupBy("node")
@@ -265,13 +293,15 @@ def _by_shape(batch: pa.RecordBatch, other: str) -> Iterator[tuple[pa.RecordBatc
         yield rows, np.ldexp(matrix, -exponents)
 
 
-def _hash(hashing: CrossPolytopes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash(
+    min_cosine: float, hashing: CrossPolytopes, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), _VECTORS_AT_ONCE):
             for rows, matrix in _by_shape(batch.slice(start, _VECTORS_AT_ONCE), "centre"):
                 units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
                 if len(centres := rows["centre"].flatten().to_numpy()):
-                    keys = hashing.for_shifted().keys(units - centres.reshape(units.shape) / 2)
+                    keys = hashing.keys_around(units, centres.reshape(units.shape), min_cosine)
                 else:
                     keys = hashing.keys(units)
                 bounds = np.arange(len(keys) + 1) * keys[0].size

@@ -2,6 +2,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from barloom.llm import embedding_dedup
@@ -52,6 +53,22 @@ def test_pairs_on_the_threshold_share_a_bucket_and_probing_helps():
         assert recall(CrossPolytopes()) >= 0.997 > recall(CrossPolytopes(probes=1))
 
 
+@pytest.mark.parametrize("longer", [1.0, 0.41, 0.4, 0.342, 0.34, 0.281, 0.279, 0.2])
+def test_the_widest_linked_residuals_share_a_bucket_on_either_side_of_a_shell(longer):
+    random, centres = np.random.default_rng(7), np.tile(np.eye(64)[0], (400, 1))
+    own, noise = unit(random.normal(size=(2, 400, 64)) * (1 - centres))
+    across = unit(noise - (noise * own).sum(1, keepdims=True) * own)
+    x = np.sqrt(1 - longer**2) * centres + longer * own
+    # Of all vectors at a cosine of 0.98 from x, this one's residual turns furthest from that of x.
+    along, sine = np.sqrt(1 - longer**2) / 0.98, np.sqrt(1 - 0.98**2) / longer
+    y = along * centres + np.sqrt(1 - along**2) * (np.sqrt(1 - sine**2) * own + sine * across)
+    assert np.allclose((x * y).sum(1), 0.98)
+
+    a, b = (CrossPolytopes().keys_around(each, centres, 0.98) for each in (x, y))
+    shared = (a[..., None] == b[..., None, :]) & (a[..., None] < np.iinfo(np.int64).max)
+    assert shared.any(axis=(1, 2, 3)).mean() >= 0.93
+
+
 def test_crowds_chains_and_copies_match_brute_force(spark):
     random = np.random.default_rng(2)
     centre, across = np.linalg.qr(random.normal(size=(64, 2)))[0].T
@@ -84,19 +101,20 @@ def test_a_core_and_its_fringe_count_each_link_once_at_any_magnitude(spark):
     assert tuples(near_duplicate_vectors(table, tile_rows=16)) == tuples(brute_force(rows))
 
 
-def test_vectors_that_share_a_direction_are_spread_out_and_lose_no_link(spark, monkeypatch):
-    random = np.random.default_rng(6)
-    direction, *own = unit(random.normal(size=(4001, 64)))
-    # Unrelated vectors have a cosine of about 0.8, and 300 get a partner just over the threshold.
-    x = unit(np.sqrt(0.8) * direction + np.sqrt(0.2) * np.array(own))
-    noise = random.normal(size=x.shape)
-    y = 0.981 * x + np.sqrt(1 - 0.981**2) * unit(noise - (noise * x).sum(1, keepdims=True) * x)
-    rows = [(n, vector.tolist(), 0) for n, vector in enumerate([*x, *y[:300]])]
-    rows += [(5000 + n, vector.tolist(), 1) for n, vector in enumerate([*own[:50], 2 * own[0]])]
-    cell_rows = record_cell_rows(monkeypatch, embedding_dedup)
-    found = near_duplicate_vectors(embeddings(spark, rows)).where("NOT kept")
-    expected = [(4000 + n, 1, n, False) for n in range(300)] + [(5050, 1, 5000, False)]
-    assert tuples(found) == expected and cell_rows[0] < 10 * len(rows)
+def test_vectors_that_share_a_direction_lose_no_link_and_cost_in_proportion(spark, monkeypatch):
+    random, cell_rows = np.random.default_rng(6), record_cell_rows(monkeypatch, embedding_dedup)
+    for size, planted in ((4000, 300), (16000, 1200)):
+        direction, *own = unit(random.normal(size=(size + 1, 64)))
+        # Unrelated vectors have a cosine of about 0.8; some get a partner just over the threshold.
+        x = unit(np.sqrt(0.8) * direction + np.sqrt(0.2) * np.array(own))
+        noise = random.normal(size=x.shape)
+        y = 0.981 * x + np.sqrt(1 - 0.981**2) * unit(noise - (noise * x).sum(1, keepdims=True) * x)
+        rows = [(n, vector.tolist(), 0) for n, vector in enumerate([*x, *y[:planted]])]
+        rows += [(n - 99, vector.tolist(), 1) for n, vector in enumerate([*own[:50], 2 * own[0]])]
+        found = near_duplicate_vectors(embeddings(spark, rows)).where("NOT kept")
+        expected = [(size + n, 1, n, False) for n in range(planted)] + [(-49, 1, -99, False)]
+        assert tuples(found) == tuples(expected) and cell_rows[-1] < len(rows) / 2
+    assert cell_rows[1] <= 5 * cell_rows[0]
 
 
 def test_the_job_matches_brute_force(spark, data_dir):

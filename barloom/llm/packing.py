@@ -8,8 +8,8 @@ from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from operator import attrgetter
+from itertools import chain, groupby, islice
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +30,7 @@ _SAMPLES_PER_RUN = 16
 _ROW_BYTES = 16
 # Text is tokenised in parts of this size, within which each distinct word is merged only once.
 _TOKENISE_BYTES = 20 << 20
+_JOINED_TOKENS = 1 << 20
 _SENTENCE_END = r"""([.!?]["')\]]* ?|\n)$"""
 
 _PIECES = (
@@ -91,6 +92,20 @@ def sequences(pieces: DataFrame, length: int = 2048, padding_id: int = 0) -> Dat
     return pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), padded.alias("ids"))
 
 
+def packed_sequences(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    layout: Layout = Layout(),
+    padding_id: int = 0,
+) -> DataFrame:
+    """The `sequences` of `pack`, joined in the task that cut them, so that no id is shuffled."""
+    pieces = pack(docs, tokenizer_path, end_id, layout).select("sequence_id", "ids")
+    return pieces.mapInArrow(
+        partial(_joined, layout.length, padding_id), "sequence_id long, n_tokens long, ids binary"
+    )
+
+
 def cheapest_cuts(
     places: Sequence[int], penalties: Sequence[int], length: int, open_end: bool = False
 ) -> list[int]:
@@ -208,6 +223,24 @@ def _planned(
     return pieces, left, first_id + len(cuts) - 1
 
 
+def _joined(
+    length: int, padding_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Padded sequences, from pieces that come in order. A sequence may straddle batches."""
+    pieces = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+    whole = (
+        (number, np.frombuffer(b"".join(ids for _, ids in own), ID_TYPE))
+        for number, own in groupby(pieces, itemgetter(0))
+    )
+    while some := list(islice(whole, max(_JOINED_TOKENS // length, 1))):
+        numbers, tokens = zip(*some)
+        sizes = np.array([len(each) for each in tokens])
+        padded = np.full((len(some), length), padding_id, ID_TYPE)
+        padded[np.arange(length) < sizes[:, None]] = np.concatenate(tokens)
+        ids = binary_array(padded.ravel(), np.arange(len(some) + 1) * padded[0].nbytes)
+        yield pa.record_batch({"sequence_id": np.array(numbers), "n_tokens": sizes, "ids": ids})
+
+
 def _candidates(
     doc_bounds: np.ndarray, sentence_ends: np.ndarray, layout: Layout
 ) -> tuple[list[int], list[int]]:

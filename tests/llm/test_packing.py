@@ -8,10 +8,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from barloom.llm.packing import Layout, cheapest_cuts, pack, sequences
+from barloom.llm.packing import Layout, cheapest_cuts, pack, packed_sequences, sequences
 from barloom.llm.queries import packed_pieces
 from barloom.llm.vocabulary import tokenizer_file
-from tests.llm.helpers import documents, prose, sample_texts, tuples
+from barloom.plans.session import session_settings
+from tests.llm.helpers import documents, plan_of, prose, sample_texts, tuples
 
 
 @pytest.fixture(scope="module")
@@ -106,3 +107,13 @@ def test_short_stretches_lose_no_id_and_leave_no_sequence_half_empty(spark, path
 
 def test_an_empty_table_stays_empty(spark, path):
     assert pack(documents(spark, []), path, 1).collect() == []
+
+
+def test_sequences_joined_in_place_equal_the_shuffled_ones(spark, path):
+    texts = [prose(1, 300), None, "", "Short.", "Short.", prose(2, 40)]
+    docs, layout = documents(spark, enumerate(texts)), Layout(length=64)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        joined = packed_sequences(docs, path, 1, layout, padding_id=7)
+        assert plan_of(joined).count("Exchange") == 1
+        assert tuples(joined) == tuples(sequences(pack(docs, path, 1, layout), 64, padding_id=7))
+    assert packed_sequences(documents(spark, []), path, 1).collect() == []

@@ -9,13 +9,13 @@ its operator does. The stages that change texts set ``n_chars`` anew, and add it
 """
 
 from argparse import ArgumentParser
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.llm.boilerplate import remove_boilerplate
-from barloom.llm.packing import Layout, pack, sequences
+from barloom.llm.packing import Layout, pack, packed_sequences
 from barloom.llm.quality_rules import keep_passing
 from barloom.llm.queries import read_corpus
 from barloom.llm.secret_scan import redact_secrets
@@ -24,6 +24,8 @@ from barloom.llm.vocabulary import tokenizer_file
 from barloom.plans.parquet import write_parquet
 from barloom.plans.scratch import written
 
+_TOKENIZER = "word_bpe_49k.json"
+_END_ID = 1
 _LAYOUT = Layout(length=2048)
 
 
@@ -54,7 +56,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and return their pieces, with ids, in sequences of 2,048 tokens."""
-    return pack(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, layout=_LAYOUT)
+    return pack(docs, tokenizer_file(_TOKENIZER), _END_ID, _LAYOUT)
 
 
 STAGES = [
@@ -68,10 +70,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder, and return the packed pieces."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
-    return docs
+    return _through(STAGES, spark, sf_dir)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -81,7 +80,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("output", help="a new folder for the sequences")
     options = parser.parse_args(argv)
     spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
-    write_parquet(sequences(run(spark, options.data_dir), _LAYOUT.length), options.output)
+    cleaned = _through(STAGES[:-1], spark, options.data_dir)
+    padded = packed_sequences(cleaned, tokenizer_file(_TOKENIZER), _END_ID, _LAYOUT)
+    write_parquet(padded, options.output)
+
+
+def _through(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    docs = read_corpus(spark, sf_dir)
+    for _, stage in stages:
+        docs = written(stage(spark, docs, sf_dir))
+    return docs
 
 
 def _recounted(docs: DataFrame) -> DataFrame:

@@ -137,8 +137,8 @@ def upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_unadjusted_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Splice staged increments into the series that are never restated, and read those back."""
-    bars = read_table(spark, data_dir, "bars")
-    store = scratch_store(spark, bars.where(F.col("adjustment").isin(*model.RAW_ADJUSTMENTS)))
+    is_raw = F.col("adjustment").isin(*model.RAW_ADJUSTMENTS)
+    store = scratch_store(spark, read_table(spark, data_dir, "bars").where(is_raw), by_period=True)
     merge_increments(store, read_table(spark, data_dir, "arriving_bars"))
     return _bars_with_batch(store)
 

@@ -6,7 +6,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from barloom.llm.columns import named
@@ -49,6 +50,13 @@ def deal_in_turn(table: DataFrame, number: str) -> DataFrame:
     return table.repartitionById(max(spark.sparkContext.defaultParallelism, partitions), number)
 
 
+def total_and_flood(table: DataFrame, key: Column, size: Column) -> tuple[int, int]:
+    """The size of all rows, and the most that the other rows of one key add to its largest."""
+    keys = table.groupBy(key).agg(F.sum(size).alias("total"), F.max(size).alias("largest"))
+    [(total, flood)] = keys.selectExpr("sum(total)", "max(total - largest)").collect()
+    return total or 0, flood or 0
+
+
 def bounded(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that their last column holds at most ``limit`` bytes and one more value."""
     for batch in batches:

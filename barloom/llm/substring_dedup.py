@@ -35,9 +35,11 @@ from barloom.llm.batches import (
     deal_in_turn,
     offsets_of,
     run_starts,
+    total_and_flood,
     utf8_values,
 )
 from barloom.llm.columns import whole_text
+from barloom.plans.scratch import written
 
 # Odd multipliers that pick an entry's counter in each row of the sketch.
 _SKETCH_ROWS = np.uint64([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93])
@@ -70,12 +72,12 @@ def remove_repeated_windows(
     """
     if window_words < 1 or fan_out < 2:
         raise ValueError("a window needs a word, and a message at least two ways to go")
-    [(size,)] = docs.agg(F.sum(F.nvl(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).collect()
+    hashed, size = _hashed_evenly(docs, block_bytes)
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    count, strides = _route(max((size or 0) // block_bytes + 1, 4 * cores), fan_out)
+    count, strides = _route(max(size // block_bytes + 1, 4 * cores), fan_out)
     windows = partial(_Windows, window_words, count, strides[0])
-    numbered = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), count).cast("int").alias("block"),
+    numbered = hashed.select(
+        F.pmod("hash", count).cast("int").alias("block"),
         F.col("doc_id").cast("long"),
         whole_text().alias("text"),
     )
@@ -104,6 +106,21 @@ def remove_repeated_windows(
     )
 
 
+def _hashed_evenly(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with a ``hash`` that picks their block, and their size in bytes.
+
+    If identical rows would overfill a block, each row's place salts its hash. A task that is run
+    again may meet its rows in another order, so salted rows are written out before any is used.
+    """
+    hashed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("hash"))
+    size = F.nvl(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
+    total, flood = total_and_flood(hashed, F.col("hash"), size)
+    if flood > block_bytes:
+        salted = F.xxhash64("hash", F.monotonically_increasing_id())
+        hashed = written(hashed.withColumn("hash", salted))
+    return hashed, total
+
+
 def _route(blocks: int, fan_out: int) -> tuple[int, list[int]]:
     """A number of slices no less than ``blocks``, and the place value of the digit of each hop."""
     hops = 1

@@ -47,6 +47,23 @@ def test_neither_a_saturated_sketch_nor_relays_change_the_result(spark, options)
     assert tuples([(*row[:3], words(row.text)) for row in found]) == tuples([*brute_force(rows, 4)])
 
 
+def test_a_flood_of_identical_rows_is_shared_among_blocks(spark, monkeypatch):
+    largest = []
+
+    def measured(number, table, by=substring_dedup._by):
+        if number == "block":
+            largest.extend(table.groupBy(number).count().agg(F.max("count")).first())
+        return by(number, table)
+
+    monkeypatch.setattr(substring_dedup, "_by", measured)
+    rows = [(50, prose(3, 20) + " " + prose(70, 20))] * 900
+    rows += [(n, prose(n, 20)) for n in range(100)]
+    docs = documents(spark, rows).withColumn("hash", F.lit("x"))
+    found = remove_repeated_windows(docs, block_bytes=8000).collect()
+    assert tuples([(*row[:3], words(row.text)) for row in found]) == tuples([*brute_force(rows, 13)])
+    assert max(largest) < len(rows) / 10
+
+
 def test_a_block_of_a_100_terabyte_corpus_still_sends_many_windows_to_a_message():
     slices, strides = substring_dedup._route(10**14 // (8 << 20), fan_out=8192)
     block = pa.table({"block": [7], "doc_id": [1], "text": [" ".join(map(str, range(1_200_000)))]})

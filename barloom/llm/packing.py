@@ -18,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.batches import binary_array, bounded, deal_in_turn, offsets_of
+from barloom.llm.batches import binary_array, bounded, deal_in_turn, offsets_of, total_and_flood
 from barloom.llm.bpe import ID_TYPE, token_ids
 from barloom.llm.columns import long_array, whole_text
+from barloom.llm.sharding import numbered_rows
 from barloom.llm.vocabulary import Vocabulary
 from barloom.plans.scratch import written
 
@@ -70,12 +71,11 @@ def pack(
     Cuts fall at the end of a document or a sentence, or, at a higher penalty, at regular places in
     a long sentence; so a text of any length fits and no token is dropped. A null or empty text is
     ``end_id`` alone. Null ids come first, equal ids in the order of a hash of their text. Repeated
-    rows are each packed, further columns are ignored, and an empty table gives no pieces.
+    rows are each packed, and many rows of one id are shared among tasks like any others. Further
+    columns are ignored, and an empty table gives no pieces.
     """
-    runs = docs.select(
-        _run_number(docs, run_bytes).alias("run"),
-        F.col("doc_id").cast("long"),
-        whole_text().alias("text"),
+    runs = _in_runs(docs, run_bytes).select(
+        "run", F.col("doc_id").cast("long"), whole_text().alias("text")
     )
     ordered = deal_in_turn(runs, "run").sortWithinPartitions("run", "doc_id", F.xxhash64("text"))
     return ordered.mapInArrow(
@@ -134,22 +134,38 @@ def cheapest_cuts(
     return cuts[::-1]
 
 
-def _run_number(docs: DataFrame, run_bytes: int) -> Column:
-    """A number that rises with ``doc_id`` about once in ``run_bytes`` of text.
+def _in_runs(docs: DataFrame, run_bytes: int) -> DataFrame:
+    """The rows with a ``run``, a number that rises with their place in the order of packing.
+
+    The id serves as that place, unless the rows of one id would overfill a run. All rows are then
+    numbered, at the cost of one more shuffle, so that a run may end between any two of them.
+    """
+    size = (F.nvl(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES).alias("size")
+    placed = docs.selectExpr("doc_id", "text", "doc_id AS place")
+    sizes = written(placed.select("place", size))
+    total, flood = total_and_flood(sizes, F.col("place"), F.col("size"))
+    run_bytes = max(run_bytes, total // _MOST_RUNS)
+    if flood > run_bytes:
+        tied = docs.select("doc_id", "text", F.xxhash64(whole_text()).alias("tie"))
+        numbered, _ = numbered_rows(tied, ["doc_id", "tie"])
+        placed = numbered.selectExpr("row.doc_id", "row.text", "number AS place")
+        sizes = placed.select("place", size)
+    return placed.withColumn("run", _run_number(sizes, run_bytes))
+
+
+def _run_number(sizes: DataFrame, run_bytes: int) -> Column:
+    """A number that rises with ``place`` about once in ``run_bytes`` of ``size``.
 
     The bounds come from a sample by hash, weighted by size, so they are the same on every cluster.
     """
-    size = F.nvl(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
-    sizes = written(docs.select("doc_id", size.alias("size")))
-    [(total,)] = sizes.agg(F.sum("size")).collect()
-    spacing = max(run_bytes, (total or 0) // _MOST_RUNS) // _SAMPLES_PER_RUN + 1
-    sampled = sizes.where(F.pmod(F.xxhash64("doc_id"), spacing) < F.col("size"))
-    ids = np.unique(sampled.select("doc_id").dropna().toArrow()["doc_id"])
-    firsts = ids[_SAMPLES_PER_RUN::_SAMPLES_PER_RUN]
+    spacing = run_bytes // _SAMPLES_PER_RUN + 1
+    sampled = sizes.where(F.pmod(F.xxhash64("place"), spacing) < F.col("size"))
+    places = np.unique(sampled.select("place").dropna().toArrow()["place"])
+    firsts = places[_SAMPLES_PER_RUN::_SAMPLES_PER_RUN]
 
     def halve(passed: Column, step: Column) -> Column:
         first = F.get(long_array(firsts), (passed + step - 1).cast("int"))
-        return F.when(first <= F.col("doc_id"), passed + step).otherwise(passed)
+        return F.when(first <= F.col("place"), passed + step).otherwise(passed)
 
     steps = long_array(1 << bit for bit in reversed(range(len(firsts).bit_length())))
     return F.aggregate(steps, F.lit(0).cast("long"), halve).cast("int")

@@ -33,7 +33,7 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    numbered, count = _numbered(table.drop("shard", "slot"), order)
+    numbered, count = numbered_rows(table.drop("shard", "slot"), order)
     placed = numbered.select("row", permuted(F.col("number"), count, seed).alias("position"))
     return placed.selectExpr(
         "row.*", f"int(position % {shards}) AS shard", f"position div {shards} AS slot"
@@ -78,7 +78,7 @@ def permuted(number: Column, count: int, seed: int = 0) -> Column:
     return let(network(number.cast("long")), walk)
 
 
-def _numbered(table: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+def numbered_rows(table: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
     """Every ``row`` with its ``number`` from 0, and the count of rows.
 
     Each task numbers one range of the order. Only the sizes of the ranges are collected.

@@ -1,4 +1,5 @@
 import zlib
+from collections import Counter
 from itertools import accumulate, groupby, pairwise
 
 import numpy as np
@@ -88,6 +89,23 @@ def test_odd_rows_in_many_runs_pack_the_same_however_they_are_partitioned(spark,
     assert pieces == again and len({piece.sequence_id >> 32 for piece in pieces}) > 5
 
 
+def test_floods_of_null_ids_and_of_identical_rows_are_shared_among_runs(spark, path):
+    rows = [(None, prose(n, 30)) for n in range(300)] + [(7, prose(7, 30))] * 300
+    rows += [(n, prose(n, 30)) for n in range(8, 308)]
+    docs = documents(spark, rows).withColumns({"place": F.lit("x"), "tie": F.lit(0)})
+    pieces, again = (
+        in_order(pack(table, path, 1, Layout(128), run_bytes=6000).collect(), 128)
+        for table in (docs, docs.repartition(3))
+    )
+    assert pieces == again
+    firsts = [piece for piece in pieces if piece.start == 0]
+    assert [piece.doc_id for piece in firsts] == [doc_id for doc_id, _ in rows]
+    assert max(Counter(piece.sequence_id >> 32 for piece in firsts).values()) < 75
+    stream = np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4")
+    packed = np.split(stream, np.cumsum([piece.doc_tokens for piece in firsts])[:-1])
+    assert sorted(map(list, packed)) == sorted(library_ids(path, [text for _, text in rows]))
+
+
 @pytest.mark.parametrize("stretch_tokens", [1, 700])
 def test_short_stretches_lose_no_id_and_leave_no_sequence_half_empty(spark, path, stretch_tokens):
     rows = [(n, prose(n, n * 7 % 190)) for n in range(200)]

@@ -70,3 +70,17 @@ def record_cell_rows(monkeypatch, module) -> list[int]:
 
 def plan_of(table) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
+
+
+def task_read_sizes(table) -> list[list[int]]:
+    """For each shuffle that a finished query's last stage rearranged, the bytes read by each task."""
+    nodes, sizes = [table._jdf.queryExecution().executedPlan().executedPlan().plan()], []
+    for node in nodes:
+        if node.nodeName() == "AQEShuffleRead":
+            sizes.append([spec.dataSize() for spec in _items(node.partitionSpecs())])
+        nodes += _items(node.children())
+    return [[size if isinstance(size, int) else size.get() for size in read] for read in sizes]
+
+
+def _items(sequence) -> list:
+    return [sequence.apply(place) for place in range(sequence.size())]

@@ -8,7 +8,7 @@ from barloom.llm import boilerplate
 from barloom.llm.boilerplate import boilerplate_lines, remove_boilerplate
 from barloom.llm.queries import cross_site_lines
 from barloom.plans.session import session_settings
-from tests.llm.helpers import documents, plan_of, stated_in_sql, tuples
+from tests.llm.helpers import documents, plan_of, stated_in_sql, task_read_sizes, tuples
 
 
 def test_the_job_matches_its_sql(spark, data_dir):
@@ -87,11 +87,14 @@ def test_random_pages_are_cleaned_as_with_sets_of_sites_and_stubs_go(spark):
 
 
 def test_a_line_on_every_page_is_split_when_nothing_is_broadcast(spark, monkeypatch):
-    plans = []
+    plans, shares = [], []
 
     def run_and_write(table, write=boilerplate.written):
         table.collect()
         plans.append(plan_of(table))
+        if "LeftSemi" in plans[-1]:
+            sizes = max(task_read_sizes(table), key=sum)
+            shares.append(max(sizes) / sum(sizes))
         return write(table)
 
     monkeypatch.setattr(boilerplate, "written", run_and_write)
@@ -107,7 +110,7 @@ def test_a_line_on_every_page_is_split_when_nothing_is_broadcast(spark, monkeypa
     with session_settings(spark, scaled_down):
         assert boilerplate_lines(docs).count() == 51
     [semi_join] = [plan for plan in plans if "LeftSemi" in plan]
-    assert "skew=true" in semi_join
+    assert "skew=true" in semi_join and max(shares) < 0.25
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -2,7 +2,8 @@
 
 Cheap per-document filtering comes first, so that the shuffles see fewer rows. Boilerplate goes
 before near-duplicates are sought, so that shared footers make no two pages look alike. Each stage's
-result is written under ``spark.checkpoint.dir``, and the next reads it from there.
+result is written under ``spark.checkpoint.dir``, and the next reads it from there. It is removed
+once that next result is complete, so there are never more than two copies of the corpus.
 
 Every stage accepts nulls, repeated rows, very long texts, further columns and an empty table, as
 its operator does. The stages that change texts set ``n_chars`` anew, and add it if it is missing.
@@ -22,7 +23,8 @@ from barloom.llm.secret_scan import redact_secrets
 from barloom.llm.simhash import drop_near_duplicates
 from barloom.llm.vocabulary import tokenizer_file
 from barloom.plans.parquet import write_parquet
-from barloom.plans.scratch import written
+from barloom.plans.scratch import scratch_path, written
+from barloom.sources.files import WorkFolder
 
 _TOKENIZER = "word_bpe_49k.json"
 _END_ID = 1
@@ -86,9 +88,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _through(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in stages:
-        docs = written(stage(spark, docs, sf_dir))
+    docs, spent = read_corpus(spark, sf_dir), None
+    for name, stage in stages:
+        folder = WorkFolder(spark, scratch_path(spark, "stage"))
+        docs = written(stage(spark, docs, sf_dir), f"{folder.path}/{name}")
+        if spent is not None:
+            spent.remove()
+        spent = folder
     return docs
 
 

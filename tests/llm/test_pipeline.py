@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +72,12 @@ def test_the_command_writes_padded_sequences(spark, tmp_path):
     assert lengths == [4 * 2048] * 2
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
+def test_an_empty_corpus_gives_no_pieces_and_only_the_last_stage_is_kept(spark, tmp_path):
+    def stage_results() -> set[Path]:
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("barloom-stage-*/*"))
+
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    before = stage_results()
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert [folder.name for folder in stage_results() - before] == ["packing"]
+    assert (tmp_path / "documents.parquet").exists()

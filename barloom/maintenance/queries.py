@@ -8,9 +8,8 @@ from barloom.functions.clock import market_day, market_month
 from barloom.ingest.batches import file_batches, merge_increments
 from barloom.maintenance.replicas import changed_months, sync_replica
 from barloom.model import RAW_ADJUSTMENTS, SERIES
-from barloom.plans.session import run_together
 from barloom.sources.tables import read_table
-from barloom.store.bar_store import BarStore, scratch_store
+from barloom.store.bar_store import scratch_store, twin_stores
 from barloom.store.digests import MONTH
 from barloom.store.periods import PERIOD, period_of
 
@@ -29,14 +28,14 @@ def merge_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changed_store_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the months that merging the increments really changes, from two stores' digests."""
-    merged, unmerged = _twin_stores(spark, data_dir)
+    merged, unmerged = twin_stores(spark, read_table(spark, data_dir, "bars"))
     merge_increments(merged, read_table(spark, data_dir, "arriving_bars"))
     return changed_months(merged, unmerged)
 
 
 def sync_store_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """File the deliveries into a store, sync its backup, and report on each month of the backup."""
-    primary, replica = _twin_stores(spark, data_dir)
+    primary, replica = twin_stores(spark, read_table(spark, data_dir, "bars"))
     arriving = read_table(spark, data_dir, "arriving_bars")
     is_raw = F.col("adjustment").isin(*RAW_ADJUSTMENTS)
     merge_increments(primary, arriving.where(is_raw))
@@ -54,10 +53,3 @@ def sync_store_replica(spark: SparkSession, data_dir: str) -> DataFrame:
         "close",
         "volume",
     )
-
-
-def _twin_stores(spark: SparkSession, data_dir: str) -> tuple[BarStore, BarStore]:
-    bars = read_table(spark, data_dir, "bars")
-    one, other = (scratch_store(spark, by_period=True) for _ in range(2))
-    run_together(spark, lambda: one.import_bars(bars), lambda: other.import_bars(bars))
-    return one, other

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 
 from barloom.sources import files
 from barloom.sources.tables import small_table
-from barloom.store.bar_store import SIDE_TABLE_SCHEMAS, BarStore
-from barloom.store.snapshots import SnapshotTable
+from barloom.store.bar_store import BarStore
 
 
 def superseded_copies(store: BarStore) -> DataFrame:
@@ -16,11 +15,7 @@ def superseded_copies(store: BarStore) -> DataFrame:
     yet to restore from. Ask while no other job writes to the store, and let reads that began
     earlier end before removing anything.
     """
-    spark = store.spark
-    tables = {name: store.side_table(name) for name in SIDE_TABLE_SCHEMAS}
-    for path in files.glob(spark, f"{store.root}/metafiles/asset_type=*/kind=*"):
-        tables["/".join(path.split("/")[-3:])] = SnapshotTable(spark, path)
-
+    spark, tables = store.spark, store.side_tables()
     found = [("catalog", path) for path in store.catalog_table.superseded(store.digest_versions())]
     found += [(name, path) for name, table in tables.items() for path in table.superseded()]
     needed = {staging.folder for staging in store.failed_commits().values()}

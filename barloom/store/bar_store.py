@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from barloom import model
 from barloom.errors import UnfinishedCommitWarning
-from barloom.functions.clock import market_day
 from barloom.model import BAR_COLUMNS, BAR_TYPE, SERIES
 from barloom.operators import filters
 from barloom.operators.catalog import upsert_spans
@@ -30,9 +29,10 @@ from barloom.plans.session import run_together
 from barloom.sources import files
 from barloom.store import digests
 from barloom.store.partitions import read_partitions, write_partitions
-from barloom.store.periods import PERIOD, period_of, prune_periods
+from barloom.store.periods import PERIOD, prune_periods, with_period
 from barloom.store.snapshots import DETAILS_VERSION, SnapshotTable
 from barloom.store.staging import DELIVERED_BAR_SCHEMA, Staging, sealed_stagings
+from barloom.store.unfinished import as_if_finished
 
 # delivery_id names the archive or batch a row came from. version names the commit that wrote the
 # folder whole, and is null on bars that were appended to it.
@@ -98,14 +98,19 @@ class BarStore:
         closes in a calendar of ``sessions`` such as that of ``session_calendar``.
 
         While a commit is running, or has failed and awaits ``recover``, the series that it replaces
-        may be incomplete. Such a read gives an ``UnfinishedCommitWarning``.
+        are read from its staging, so they stay whole. Such a read gives an
+        ``UnfinishedCommitWarning``: the catalog is behind, and bars being appended may be missing.
         """
         levels = model.stated_levels(asset_type, adjustment, timeframe)
         tickers = None if ticker is None else filters.ticker_list(ticker)
         version = self.catalog_table.current_version()
         bars = self._scan(_folder_pattern(levels, tickers))
-        if self.failed_commits() or self.catalog_table.current_version() != version:
-            message = f"a commit to {self.root} is running or has failed; bars may be missing"
+        if unfinished := self.failed_commits():
+            bars = bars.select(*BAR_COLUMNS, PERIOD)
+            bars = as_if_finished(bars, unfinished, version, self.catalog())
+            bars = filters.select_bar_type(bars, **levels)
+        if unfinished or self.catalog_table.current_version() != version:
+            message = f"a commit to {self.root} is running or has failed; its bars may be missing"
             warnings.warn(message, UnfinishedCommitWarning, stacklevel=2)
         if self.by_period:
             bars = prune_periods(bars, start, end)
@@ -173,8 +178,7 @@ class BarStore:
 
     def folders_of(self, rows: DataFrame, day: str | None = None) -> DataFrame:
         """The distinct folders that hold some bars, or the days in a column of series' rows."""
-        placed = rows.withColumn(PERIOD, period_of(day)) if day else _with_period(rows)
-        return placed.select(self.folder_levels).distinct()
+        return with_period(rows, day).select(self.folder_levels).distinct()
 
     def imports(self) -> DataFrame:
         """A row for each time that ``import_bars`` wrote a series after the store's first load."""
@@ -233,6 +237,13 @@ class BarStore:
         )
         return SnapshotTable(self.spark, "/".join((self.root, "metafiles", *folders)))
 
+    def side_tables(self) -> dict[str, SnapshotTable]:
+        """The declared side tables and all stored metafiles, by their path below the root."""
+        tables = {name: self.side_table(name) for name in SIDE_TABLE_SCHEMAS}
+        for path in files.glob(self.spark, f"{self.root}/metafiles/asset_type=*/kind=*"):
+            tables["/".join(path.split("/")[-3:])] = SnapshotTable(self.spark, path)
+        return tables
+
     @contextmanager
     def staging(self) -> Iterator[Staging]:
         """A folder beside the bars to commit from. It is removed unless the block fails.
@@ -256,7 +267,7 @@ class BarStore:
             version = self.catalog_table.reserve_version()
             run_together(
                 self.spark,
-                lambda: self._write(_with_period(bars), version),
+                lambda: self._write(with_period(bars), version),
                 lambda: self._describe(version, digests.month_digests(bars)),
                 *self.catalog_table.writers(version, logs or {}),
             )
@@ -300,7 +311,7 @@ class BarStore:
 
         held, untouched = self._built_on([folders, appended], gather_digests)
         if folders is not None:
-            placed = held.withColumn(PERIOD, period_of("month"))
+            placed = with_period(held, "month")
             kept = placed.join(folders, self.folder_levels, "left_anti").drop(PERIOD)
             months = kept.unionByName(months)
         elif held is not None:
@@ -314,7 +325,7 @@ class BarStore:
         def write_bars() -> None:
             self._replace(staged, folders, version)
             if appended is not None:
-                self._write(_with_period(appended), None)
+                self._write(with_period(appended), None)
 
         version = self.catalog_table.reserve_version()
         staging.seal(version)
@@ -372,7 +383,7 @@ class BarStore:
         self.catalog_table.write(version, rows if others is None else upsert_spans(others, rows))
 
     def _replace(self, bars: DataFrame, folders: DataFrame | None, version: int) -> None:
-        bars = _with_period(bars)
+        bars = with_period(bars)
         if folders is not None:
             # Spark replaces only folders that it has a row for. One without an instant is no bar.
             levels = self.folder_levels
@@ -395,7 +406,7 @@ class BarStore:
         schema = f"{_STORED_BAR_SCHEMA}, {PERIOD} date" if by_period else _STORED_BAR_SCHEMA
         bars = read_partitions(self.spark, self.bars_path, schema, pattern).where("ts IS NOT NULL")
         # Spark files an empty string in the same folder as null, and a level is never null.
-        return (bars if by_period else _with_period(bars)).fillna("", SERIES)
+        return (bars if by_period else with_period(bars)).fillna("", SERIES)
 
 
 def scratch_store(
@@ -408,8 +419,11 @@ def scratch_store(
     return store
 
 
-def _with_period(bars: DataFrame) -> DataFrame:
-    return bars.withColumn(PERIOD, period_of(market_day()))
+def twin_stores(spark: SparkSession, bars: DataFrame) -> tuple[BarStore, BarStore]:
+    """Two scratch stores with periods, each holding ``bars``."""
+    one, other = (scratch_store(spark, by_period=True) for _ in range(2))
+    run_together(spark, lambda: one.import_bars(bars), lambda: other.import_bars(bars))
+    return one, other
 
 
 def _folder_pattern(levels: Mapping[str, str], tickers: list[str] | None) -> str:

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.clock import market_day
 from barloom.operators.filters import date_literal
 
 PERIOD = "period"
@@ -22,6 +23,11 @@ def period_of(day: Column | str) -> Column:
     return F.when(is_monthly, F.trunc(day, "month")).otherwise(F.trunc(day, "year"))
 
 
+def with_period(rows: DataFrame, day: str | None = None) -> DataFrame:
+    """Bars with the period of each, or other rows of a series with that of their column ``day``."""
+    return rows.withColumn(PERIOD, period_of(day or market_day()))
+
+
 def prune_periods(bars: DataFrame, start: date | None, end: date | None) -> DataFrame:
     """Keep the periods that reach into a range of days. Only folder names are looked at."""
     if start is not None:

@@ -100,7 +100,7 @@ def test_a_commit_that_dies_with_a_period_dropped_warns_and_is_finished(
         patch.setattr(bar_store, "write_partitions", drop_a_period_and_die)
         periodic.import_bars(bars_table(spark, years({2020: 1, 2021: 8})))
     with pytest.warns(UnfinishedCommitWarning):
-        periodic.bars()
+        assert rows(periodic.bars(), "close") == [1, 8]
 
     if remedy == "recover":
         assert rows(barloom.recover(periodic), "rows_found", "rows", "repaired") == [(2, 2, True)]

@@ -15,8 +15,9 @@ from barloom.ingest.recovery import catalog_faults, recover
 from barloom.ingest.side_tables import load_listing_file, load_metafile, load_served
 from barloom.ingest.sweeps import Swept, sweep_bundle, sweep_bundles
 from barloom.maintenance.compaction import compact
-from barloom.maintenance.replicas import changed_months, sync_replica
+from barloom.maintenance.replicas import changed_months, sync_replica, sync_side_tables
 from barloom.maintenance.retention import superseded_copies
+from barloom.maintenance.scrubbing import damaged_months, restore
 from barloom.operators.bundles import Bundle
 from barloom.operators.sessions import session_calendar
 from barloom.quality.cleaning import publish_clean, quarantine
@@ -42,6 +43,7 @@ __all__ = [
     "catalog_faults",
     "changed_months",
     "compact",
+    "damaged_months",
     "file_archive",
     "file_archives",
     "file_batches",
@@ -57,11 +59,13 @@ __all__ = [
     "read_payload_folder",
     "recover",
     "refresh_adjusted",
+    "restore",
     "scan_archives",
     "session_calendar",
     "superseded_copies",
     "sweep_bundle",
     "sweep_bundles",
     "sync_replica",
+    "sync_side_tables",
     "zip_files",
 ]

@@ -144,12 +144,22 @@ def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _sync(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Copy to a replica the months in which it differs from its primary store."""
+    """Copy to a replica the months and side tables in which it differs from its primary store."""
     primary = BarStore(spark, options.primary)
     if options.dry_run:
         return barloom.changed_months(primary, BarStore(spark, options.store))
     replica = BarStore(spark, options.store, by_period=options.by_period)
-    return barloom.sync_replica(primary, replica)
+    months = barloom.sync_replica(primary, replica)
+    barloom.sync_side_tables(primary, replica)
+    return months
+
+
+def _scrub(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Name the months whose bars are not what was committed, and mend them if given a backup."""
+    store = BarStore(spark, options.store)
+    if options.restore_from is None:
+        return barloom.damaged_months(store)
+    return barloom.restore(store, BarStore(spark, options.restore_from))
 
 
 def _clean(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -239,6 +249,7 @@ def _parser() -> ArgumentParser:
 
     add("show", _show, "store").add_argument("table", choices=_TABLES)
     add("recover", _recover, "store")
+    add("scrub", _scrub, "store").add_argument("--restore-from", help="a replica of the store")
     add("compact", _compact, "store")
     add("clean", _clean, "store", "source")
     add("refresh", _refresh, "store", "source")

@@ -1,12 +1,14 @@
 """Comparing two stores by their digests, and copying just what differs."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom.ingest.recovery import recover_if_needed
 from barloom.model import SERIES
 from barloom.plans.scratch import materialize
 from barloom.store import digests
 from barloom.store.bar_store import BarStore
+from barloom.store.snapshots import SnapshotTable
 
 
 def changed_months(primary: BarStore, replica: BarStore) -> DataFrame:
@@ -26,26 +28,56 @@ def sync_replica(primary: BarStore, replica: BarStore) -> DataFrame:
     """Make the replica hold exactly the primary's bars, and return the months that differed.
 
     Only the replica's folders with such a month are rewritten: periods if it has them, or else
-    whole series. The stores need not have the same layout. Side tables and logs are not copied.
+    whole series. The stores need not have the same layout. Logs are not copied, and side tables are
+    left to `sync_side_tables`.
 
     So that a mistake cannot empty a backup, this raises ``FileNotFoundError`` if the primary was
     never written, and ``RuntimeError`` while a commit to it is running or awaits ``recover``.
     """
-    if not primary.catalog_table.exists():
-        raise FileNotFoundError(f"there is no store at {primary.root}")
-    version = primary.catalog_table.current_version()
-    _require_unchanged(primary, version)
+    version = settled_version(primary)
     recover_if_needed(replica)
     changed = materialize(changed_months(primary, replica))
     if not changed.isEmpty():
         with replica.staging() as staging:
             folders = staging.limit_to(replica.folders_of(changed, "month"))
             staging.hold(primary.bars_with_origin(folders))
-            _require_unchanged(primary, version)
+            require_unchanged(primary, version)
             replica.commit(staging)
     return changed
 
 
-def _require_unchanged(store: BarStore, version: int) -> None:
+def sync_side_tables(primary: BarStore, replica: BarStore) -> list[str]:
+    """Copy each side table of the primary that the replica lacks or has otherwise, and name those.
+
+    Tables are compared by schema and content, in any row order. One that only the replica has stays.
+    """
+    copied = []
+    for name, table in primary.side_tables().items():
+        if table.exists():
+            rows = table.read()
+            copy = SnapshotTable(replica.spark, f"{replica.root}/{name}", table.schema)
+            if not copy.exists() or _fingerprint(copy.read()) != _fingerprint(rows):
+                copy.replace(rows)
+                copied.append(name)
+    return copied
+
+
+def settled_version(store: BarStore) -> int:
+    """The newest version of a store that was written and has no unfinished commit."""
+    if not store.catalog_table.exists():
+        raise FileNotFoundError(f"there is no store at {store.root}")
+    version = store.catalog_table.current_version()
+    require_unchanged(store, version)
+    return version
+
+
+def require_unchanged(store: BarStore, version: int) -> None:
+    """Raise ``RuntimeError`` if a commit has touched the bars since ``version``."""
     if store.failed_commits() or store.catalog_table.current_version() != version:
         raise RuntimeError(f"a commit to {store.root} is running or has failed")
+
+
+def _fingerprint(rows: DataFrame) -> tuple:
+    # JSON names each value's column, which a hash of the bare values would not.
+    hashed = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28, 0)")
+    return rows.dtypes, *rows.agg(F.count("*"), F.sum(hashed)).first()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.ingest.recovery import recover_if_needed
+from barloom.maintenance.guards import require_sound
 from barloom.model import SERIES, SERIES_SCHEMA
 from barloom.plans.scratch import materialize
 from barloom.sources import files
@@ -41,6 +42,7 @@ def compact(store: BarStore, small_bytes: int = 16 << 20) -> DataFrame:
 
     Returns for every series ``files_before``, ``bytes_before``, ``files``, ``bytes``, and whether
     it was ``compacted``. A run that fails is finished by ``recover``, like any other commit.
+    Bars that do not give their digests raise ``RuntimeError``, before any file is replaced.
     """
     recover_if_needed(store)
     before = materialize(file_census(store))
@@ -50,7 +52,8 @@ def compact(store: BarStore, small_bytes: int = 16 << 20) -> DataFrame:
     fragmented = materialize(store.folders_of(appended))
     if not fragmented.isEmpty():
         with store.staging() as staging:
-            staging.hold(store.bars_with_origin(staging.limit_to(fragmented)))
+            merged = staging.hold(store.bars_with_origin(staging.limit_to(fragmented)))
+            require_sound(store, merged, fragmented)
             store.commit(staging, gather_digests=True)
 
     compacted = fragmented.selectExpr(*SERIES, "true AS compacted").distinct()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barloom.ingest.recovery import recover_if_needed
 from barloom.model import SERIES
+from barloom.maintenance.guards import require_sound, require_unchanged, settled_version
 from barloom.plans.scratch import materialize
 from barloom.store import digests
 from barloom.store.bar_store import BarStore
@@ -31,8 +32,9 @@ def sync_replica(primary: BarStore, replica: BarStore) -> DataFrame:
     whole series. The stores need not have the same layout. Logs are not copied, and side tables are
     left to `sync_side_tables`.
 
-    So that a mistake cannot empty a backup, this raises ``FileNotFoundError`` if the primary was
-    never written, and ``RuntimeError`` while a commit to it is running or awaits ``recover``.
+    So that a mistake cannot spoil a backup, this raises ``FileNotFoundError`` if the primary was
+    never written. It raises ``RuntimeError`` while a commit to it is running or awaits ``recover``,
+    and if the bars to be copied do not give the primary's digests.
     """
     version = settled_version(primary)
     recover_if_needed(replica)
@@ -40,8 +42,9 @@ def sync_replica(primary: BarStore, replica: BarStore) -> DataFrame:
     if not changed.isEmpty():
         with replica.staging() as staging:
             folders = staging.limit_to(replica.folders_of(changed, "month"))
-            staging.hold(primary.bars_with_origin(folders))
+            copied = staging.hold(primary.bars_with_origin(folders))
             require_unchanged(primary, version)
+            require_sound(primary, copied, folders)
             replica.commit(staging)
     return changed
 
@@ -62,21 +65,6 @@ def sync_side_tables(primary: BarStore, replica: BarStore) -> list[str]:
     return copied
 
 
-def settled_version(store: BarStore) -> int:
-    """The newest version of a store that was written and has no unfinished commit."""
-    if not store.catalog_table.exists():
-        raise FileNotFoundError(f"there is no store at {store.root}")
-    version = store.catalog_table.current_version()
-    require_unchanged(store, version)
-    return version
-
-
-def require_unchanged(store: BarStore, version: int) -> None:
-    """Raise ``RuntimeError`` if a commit has touched the bars since ``version``."""
-    if store.failed_commits() or store.catalog_table.current_version() != version:
-        raise RuntimeError(f"a commit to {store.root} is running or has failed")
-
-
 def _fingerprint(rows: DataFrame) -> tuple:
     # JSON names each value's column, which a hash of the bare values would not.
     hashed = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28, 0)")

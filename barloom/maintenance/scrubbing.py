@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import market_month
-from barloom.maintenance.replicas import require_unchanged, settled_version
+from barloom.maintenance.guards import require_unchanged, settled_version, unsound_folders
 from barloom.plans.joins import lookup_join
 from barloom.plans.scratch import materialize, written
 from barloom.plans.session import session_settings
@@ -34,9 +34,12 @@ def damaged_months(store: BarStore) -> DataFrame:
     if not store.catalog_table.has_details():
         raise FileNotFoundError(f"{store.root} has no digests to check its bars against")
     with session_settings(store.spark, _SKIP_BROKEN_FILES):
-        faults = materialize(_faults(store.bars_with_origin(), store.month_digests()))
+        found = digests.month_digests(store.bars_with_origin())
+        faults = materialize(digests.differences(found, store.month_digests(), MONTH))
     require_unchanged(store, version)
-    return faults
+    return faults.selectExpr(
+        *MONTH, f"{_FAULT} AS fault", "rows_before AS rows", "rows AS rows_found"
+    )
 
 
 def restore(store: BarStore, backup: BarStore) -> DataFrame:
@@ -56,8 +59,7 @@ def restore(store: BarStore, backup: BarStore) -> DataFrame:
             wanted = damaged.where("fault != 'stray'")
             spare = _by_month(backup.bars_with_origin(folders), wanted, "left_semi")
             mended = written(sound.unionByName(spare), f"{staging.folder}/mended")
-        unsound = store.folders_of(_faults(mended, store.month_digests(folders)), "month")
-        whole = materialize(folders.subtract(unsound))
+        whole = materialize(folders.subtract(unsound_folders(store, mended, folders)))
         if not whole.isEmpty():
             staging.limit_to(whole)
             staging.hold(lookup_join(with_period(mended), whole, whole.columns, "left_semi"))
@@ -68,12 +70,6 @@ def restore(store: BarStore, backup: BarStore) -> DataFrame:
     return report.selectExpr(*damaged.columns, "nvl(restored, false) AS restored")
 
 
-def _faults(bars: DataFrame, committed: DataFrame) -> DataFrame:
-    return digests.differences(digests.month_digests(bars), committed, MONTH).selectExpr(
-        *MONTH, f"{_FAULT} AS fault", "rows_before AS rows", "rows AS rows_found"
-    )
-
-
 def _by_month(bars: DataFrame, months: DataFrame, how: str) -> DataFrame:
     dated = bars.withColumn("month", market_month())
     return lookup_join(dated, months.select(MONTH), MONTH, how).drop("month")

@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from barloom import BarStore, damaged_months, restore, sync_side_tables
+from barloom import BarStore, compact, damaged_months, restore, sync_replica, sync_side_tables
 from barloom.cli import main
-from barloom.model import SPLIT_SCHEMA
+from barloom.model import SERIES, SPLIT_SCHEMA
 from barloom.sources.tables import small_table
 from tests.builders import bar, bars_table, day, rows
 from tests.stores import assert_described, bar_files, rewritten_folders
@@ -73,6 +73,18 @@ def test_an_old_backup_mends_the_months_that_it_has_right_and_no_others(spark, t
     assert "BB" in printed and "AA" not in printed
 
 
+def test_damage_is_neither_copied_to_a_backup_nor_sealed_by_compaction(spark, tmp_path):
+    store = stored(spark, tmp_path / "store", HISTORY, by_period=False)
+    backup = stored(spark, tmp_path / "backup", HISTORY[1:], by_period=False)
+    bars_table(spark, HISTORY[:1]).write.parquet(store.bars_path, "append", SERIES)
+    before = bar_files(store) | bar_files(backup)
+    with pytest.raises(RuntimeError, match="1day/AA .* are damaged"):
+        sync_replica(store, backup)
+    with pytest.raises(RuntimeError, match="1day/AA .* are damaged"):
+        compact(store)
+    assert bar_files(store) | bar_files(backup) == before and not store.failed_commits()
+
+
 def test_a_store_without_digests_is_not_called_sound(store):
     with pytest.raises(FileNotFoundError, match="no store"):
         damaged_months(store)

@@ -7,6 +7,7 @@ to the characters of the text that hold them.
 
 import re
 from collections.abc import Iterator
+from functools import partial
 from hashlib import blake2b
 from itertools import accumulate, chain, pairwise
 from typing import NamedTuple
@@ -29,6 +30,7 @@ _ASSIGN = re.compile(
 _SHORTEST_VALUE = 6
 _ACCESS = re.compile(rb"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(rb"[0-9a-f][0-9a-f]{23,}")
+_CONTINUATION_BYTES = range(0x80, 0xC0)
 
 # No gzip or zlib stream grows by over a quarter of this factor, so one of any size is read whole.
 _BOMB_FACTOR = 4200
@@ -53,12 +55,15 @@ class Secret(NamedTuple):
     depth: int
 
 
-def scan_secrets(docs: DataFrame, unwrap_bytes: int = _UNWRAP_BYTES) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, unwrap_bytes: int = _UNWRAP_BYTES, *, with_names: bool = False
+) -> DataFrame:
     """Replace ``text`` by ``secrets``, an array of `Secret` ordered by start, kind and end.
 
-    The span of an assignment is its value. A null or empty text has no secrets, a very long one is
-    scanned whole, and an empty table stays empty. Rows are scanned one by one, so repeats stay, and
-    other columns pass through, except one named ``secrets``.
+    The span of an assignment is its value or, ``with_names``, all from the telling name to the end
+    of the value. A null or empty text has no secrets, a very long one is scanned whole, and an
+    empty table stays empty. Rows are scanned one by one, so repeats stay, and other columns pass
+    through, except one named ``secrets``.
 
     A bomb is reported as ``opaque``, over its own characters only, and the scan goes on behind it.
     That is a compressed stream that grows by over 4,000 times and ``unwrap_bytes`` more, needs a
@@ -66,7 +71,8 @@ def scan_secrets(docs: DataFrame, unwrap_bytes: int = _UNWRAP_BYTES) -> DataFram
     """
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        return [pa.array([find_secrets(text, unwrap_bytes) for text in texts.to_pylist()], _SPANS)]
+        find = partial(find_secrets, unwrap_bytes=unwrap_bytes, with_names=with_names)
+        return [pa.array([find(text) for text in texts.to_pylist()], _SPANS)]
 
     schema = "secrets array<struct<kind: string, start: long, end: long, depth: int>>"
     return map_column(docs.withColumn("text", whole_text()), "text", compute, schema)
@@ -98,20 +104,32 @@ def redact_secrets(
     return cleaned.select(row.alias("row")).select("row.*")
 
 
-def find_secrets(text: str, unwrap_bytes: int = _UNWRAP_BYTES) -> list[Secret]:
+def find_secrets(
+    text: str, unwrap_bytes: int = _UNWRAP_BYTES, *, with_names: bool = False
+) -> list[Secret]:
     """The secrets of one text, as `scan_secrets` reports them."""
     plain = text.encode()
     depths: dict[tuple[str, int, int], int] = {}
-    for kind, span, depth in _findings(plain, unwrap_bytes):
+    for kind, span, depth in _findings(plain, unwrap_bytes, with_names):
+        span = _whole_characters(plain, *span)
         depths[kind, *span] = min(depth, depths.get((kind, *span), depth))
 
     offsets = sorted({0, *(offset for _, *span in depths for offset in span)})
-    lengths = (len(plain[a:b].decode(errors="ignore")) for a, b in pairwise(offsets))
+    lengths = (len(plain[a:b].decode()) for a, b in pairwise(offsets))
     point = dict(zip(offsets, accumulate(lengths, initial=0)))
     secrets = [Secret(kind, point[a], point[b], depth) for (kind, a, b), depth in depths.items()]
     return sorted(secrets, key=lambda each: (each.start, KINDS.index(each.kind), each.end))
 
 
+def _whole_characters(plain: bytes, start: int, end: int) -> Span:
+    """Widen a span of UTF-8 bytes, since a compressed stream may end inside a character."""
+    while start < len(plain) and plain[start] in _CONTINUATION_BYTES:
+        start -= 1
+    while end < len(plain) and plain[end] in _CONTINUATION_BYTES:
+        end += 1
+    return start, end
+
+
 class _Entry(NamedTuple):
     """A layer on the worklist, the ``inner`` ones still to come, and the bytes held up to it."""
 
@@ -121,7 +139,7 @@ class _Entry(NamedTuple):
     held: int
 
 
-def _findings(plain: bytes, unwrap_bytes: int) -> Iterator[tuple[str, Span, int]]:
+def _findings(plain: bytes, unwrap_bytes: int, with_names: bool) -> Iterator[tuple[str, Span, int]]:
     """Work through all layers depth first, so that the list is the trail back to the text."""
     worklist = [_Entry(whole(plain), iter([whole(plain)]), -1, -16 * len(plain))]
     seen: dict[tuple[bytes, Span], int] = {}
@@ -149,7 +167,7 @@ def _findings(plain: bytes, unwrap_bytes: int) -> Iterator[tuple[str, Span, int]
             if entry.depth and not _is_new(seen, worklist):
                 worklist.pop()
                 continue
-            for kind, span in _matches(inside):
+            for kind, span in _matches(inside, with_names):
                 yield kind, _origin(worklist, *span), entry.depth
 
 
@@ -170,10 +188,10 @@ def _is_new(seen: dict[tuple[bytes, Span], int], worklist: list[_Entry]) -> bool
     return True
 
 
-def _matches(data: bytes) -> Iterator[tuple[str, tuple[int, int]]]:
+def _matches(data: bytes, with_names: bool) -> Iterator[tuple[str, tuple[int, int]]]:
     for match in _ASSIGN.finditer(data.lower()):
         if len(match[1]) >= _SHORTEST_VALUE:
-            yield "assign", match.span(1)
+            yield "assign", match.span(0 if with_names else 1)
     for kind, pattern in (("access", _ACCESS), ("hex", _HEX)):
         for match in pattern.finditer(data):
             yield kind, match.span()

@@ -54,9 +54,9 @@ WRAPPERS = {
 }
 
 
-def plain_spans(text):
+def plain_spans(text, with_names=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if with_names else group))
         for kind, pattern, group, shortest in PATTERNS
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -103,6 +103,21 @@ def test_a_cut_or_corrupt_stream_stops_nothing(name, kept, tail):
     assert find_secrets(text)[-1] == ("assign", len(text) - 7, len(text), 0)
 
 
+@settings(max_examples=500, database=None)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
+def test_spans_with_names_are_the_whole_matches(text):
+    found = find_secrets(text, with_names=True)
+    assert [each[:3] for each in found if not each.depth] == plain_spans(text, with_names=True)
+
+
+def test_a_stream_that_ends_inside_a_character_shifts_no_later_span():
+    # A stored zlib block, made up for the test, that turns corrupt among the emoji.
+    text = f"%78%01%00%00%11%ff%eetoken=made.up;{'😀' * 3000}, secret=made.up"
+    found = find_secrets(text)
+    assert any(each.depth for each in found)
+    assert [each[:3] for each in found if not each.depth] == plain_spans(text)
+
+
 def test_a_bomb_is_reported_rather_than_inflated():
     text = "see " + base64.b64encode(bz2.compress(bytes(20_000_000))).decode()
     assert [each[:3] for each in find_secrets(text, 1 << 20)] == [("opaque", 4, len(text))]
@@ -173,7 +188,7 @@ def test_a_layer_that_unwraps_to_itself_ends_the_search(monkeypatch):
 def test_the_job_reports_the_plain_spans_and_no_others(spark, data_dir):
     expected = []
     for doc_id, text in sample_texts(data_dir).items():
-        spans = plain_spans(text)
+        spans = plain_spans(text, with_names=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in PATTERNS]
         expected.append((doc_id, *counts, sha256(listed.encode()).hexdigest(), listed, 0))
@@ -185,8 +200,8 @@ def test_the_job_adds_wrapped_spans_to_the_plain_ones(spark, tmp_path):
     rows = [(n, f"secret: made.up, {text} end") for n, text in enumerate(wrapped)]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     for row in secret_spans(spark, str(tmp_path)).collect():
-        assert (row.n_assign, row.base_sha256) == (1, sha256(b"assign:8:15").hexdigest())
-        assert row.spans.startswith("assign:8:15,assign:") and row.n_wrapped
+        assert (row.n_assign, row.base_sha256) == (1, sha256(b"assign:0:15").hexdigest())
+        assert row.spans.startswith("assign:0:15,assign:") and row.n_wrapped
 
 
 def test_redaction_merges_overlaps_and_leaves_all_else(spark):

@@ -5,17 +5,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from barloom.plans.mounted import mounted_options
 from barloom.plans.session import session_settings
 
 # Spark's default, INT96, carries no statistics, so time filters could not skip row groups.
 MICROSECOND_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-
-# On a mounted file system Hadoop puts a checksum file beside every data file, which doubles the
-# files of a store. Parquet pages carry checksums of their own, and readers verify those instead.
-_NO_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
 VERIFY_PAGE_CHECKSUMS = {"parquet.page.verify-checksum.enabled": "true"}
 
 
@@ -47,4 +41,4 @@ def parquet_writer(table: DataFrame) -> DataFrameWriter:
         for name, kind in table.dtypes
         if kind in ("double", "timestamp")
     }
-    return table.write.options(**no_dictionaries, **_NO_CHECKSUM_FILES)
+    return table.write.options(**no_dictionaries, **mounted_options(table.sparkSession))

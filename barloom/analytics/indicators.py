@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barloom.model import SERIES
 from barloom.operators.closes import daily_closes, instant_closes
 from barloom.plans.blocks import BLOCK, with_block, within_block
+from barloom.plans.session import sorting_tasks
 from barloom.plans.windows import day_by_day
 
 # Natural logarithms: of the largest weight allowed inside a part, and of the range of a double.
@@ -56,7 +57,8 @@ def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> Da
     def smoothed(length: int) -> str:
         return f"{(length - 1) / (length - signal)!r}D * (ema_{length} - ema_{signal})"
 
-    averages = with_exponential_averages(instant_closes(bars), (fast, slow, signal))
+    closes = instant_closes(bars)
+    averages = with_exponential_averages(closes, (fast, slow, signal), sorting_tasks(bars))
     return averages.selectExpr(
         *SERIES,
         "ts",
@@ -67,31 +69,32 @@ def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> Da
     )
 
 
-def with_exponential_averages(closes: DataFrame, lengths: Sequence[int]) -> DataFrame:
+def with_exponential_averages(
+    closes: DataFrame, lengths: Sequence[int], tasks: int | None = None
+) -> DataFrame:
     """Add ``ema_<n>``, started at the first close, given one close per series and instant.
 
     The recursion ``e = d * e + (1 - d) * x`` unrolls to a running sum of ``x / d**k``, which a
     window can compute. Blocks are cut into parts short enough for ``d**k`` to stay in range, and
-    each part starts from the exact average that the parts before it add up to.
+    each part starts from the exact average that the parts before it add up to. The blocks are
+    dealt over ``tasks``, by default as many as the number of closes calls for.
     """
     if min(lengths) < 2:
         raise ValueError("an exponential average needs a length of at least 2")
     decays = {f"ema_{length}": (length - 1) / (length + 1) for length in lengths}
     part_rows = int(_LOG_LARGEST_WEIGHT / -math.log(min(decays.values())))
 
-    def numbered(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("index", F.row_number().over(within_block()) - 1)
-        return rows.selectExpr(
-            "*", f"index div {part_rows} AS part", f"index % {part_rows} + 1 AS k"
-        )
-
-    closes = with_block(closes)
-    rows = numbered(closes.join(_part_starts(numbered(closes), decays, part_rows), BLOCK))
+    closes = with_block(closes).repartition(tasks or sorting_tasks(closes), *BLOCK)
+    rows = closes.withColumn("index", F.row_number().over(within_block()) - 1)
+    rows = rows.selectExpr("*", f"index div {part_rows} AS part", f"index % {part_rows} + 1 AS k")
+    # A row takes just its own part's start into the next sort, not those of its whole block.
+    rows = rows.join(_part_starts(rows, decays, part_rows).hint("shuffle_hash"), BLOCK)
+    rows = rows.withColumn("start", F.expr("starts[part]")).drop("starts")
     rows = rows.withColumns({f"{name}_weight": F.pow(1 / d, "k") for name, d in decays.items()})
     in_part = Window.partitionBy(*BLOCK, "part").orderBy("k")
 
     def average(name: str) -> Column:
-        start, weight = F.expr(f"starts[part].{name}"), F.col(f"{name}_weight")
+        start, weight = F.col(f"start.{name}"), F.col(f"{name}_weight")
         so_far = F.sum(F.col("close") * weight).over(in_part)
         return (start + (1 - decays[name]) * so_far) / weight
 

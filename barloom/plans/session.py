@@ -1,5 +1,6 @@
 """Working within the caller's session: temporary settings, and keeping all its cores busy."""
 
+import math
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -9,6 +10,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+ROWS_PER_SORT_SETTING = "spark.barloom.rowsPerSort"
+_DEFAULT_ROWS_PER_SORT = 500_000
+
 # For each temporary (session, key, value): how many blocks rely on it, and the value it displaced.
 _in_force: dict[tuple[SparkSession, str, str], tuple[int, str | None]] = {}
 _in_force_lock = threading.Lock()
@@ -50,6 +54,16 @@ def spread(table: DataFrame, *columns: str) -> DataFrame:
     return table.repartition(tasks, F.xxhash64(*columns))
 
 
+def sorting_tasks(table: DataFrame) -> int:
+    """How many tasks keep all cores busy and get ``spark.barloom.rowsPerSort`` rows each at most.
+
+    The rows are counted. Spark would go by their compressed size, a fraction of that in memory.
+    """
+    spark = table.sparkSession
+    per_task = int(spark.conf.get(ROWS_PER_SORT_SETTING, str(_DEFAULT_ROWS_PER_SORT)))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(table.count() / per_task))
+
+
 @contextmanager
 def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     setting = (spark, key, value)

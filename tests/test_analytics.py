@@ -8,7 +8,7 @@ from barloom.analytics import alignment, cross_section, indicators, queries, ret
 from barloom.analytics.kmeans import with_clusters
 from barloom.model import BAR_TYPE, SERIES
 from barloom.plans.blocks import BARS_PER_BLOCK_SETTING
-from barloom.plans.session import session_settings
+from barloom.plans.session import ROWS_PER_SORT_SETTING, session_settings
 from tests.builders import NEW_YORK, bar, bars_table, daily, ny, returns_table, rows
 from tests.compare import run_sql
 from tests.naive import series_closes
@@ -42,6 +42,15 @@ def test_exponential_averages_remember_a_huge_tick_through_a_long_dense_series(s
     assert_recursive_averages(found.toArrow().to_pandas(), closes)
 
 
+def test_exponential_averages_of_more_bars_are_sorted_by_more_tasks(spark):
+    tasks = spark.sparkContext.defaultParallelism + 9
+    bars = [bar("2024-01-02 10:00", ticker=f"T{number}") for number in range(2 * tasks)]
+    with session_settings(spark, {ROWS_PER_SORT_SETTING: "2"}):
+        found = indicators.macd(bars_table(spark, bars))
+    assert found.rdd.getNumPartitions() == tasks
+    assert rows(found, "ema_26") == pytest.approx([10] * len(bars))
+
+
 @pytest.mark.parametrize("bars_per_block", ["16384", "1", "3"])
 def test_drawdowns_take_the_earliest_peak_and_trough(spark, bars_per_block):
     bars = [

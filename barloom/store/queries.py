@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barloom.model import SERIES, SPAN
 from barloom.operators.catalog import series_spans
 from barloom.plans.scratch import scratch_path, written
+from barloom.plans.session import sorting_tasks
 from barloom.quality.consistency import monthly_adjustment_factors
 from barloom.sources.tables import read_table
 from barloom.store.bar_store import scratch_store
@@ -42,8 +43,8 @@ def rebuild_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def bucketed_adjustment_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bucket all bars once, then set adjusted closes against unadjusted ones with no shuffle."""
     name, path = f"bars_{uuid.uuid4().hex}", scratch_path(spark, "buckets")
-    buckets = spark.sparkContext.defaultParallelism
-    bars = write_bucketed(read_table(spark, data_dir, "bars"), name, path, buckets, by_month=True)
+    bars = read_table(spark, data_dir, "bars")
+    bars = write_bucketed(bars, name, path, sorting_tasks(bars), by_month=True)
     with co_located(spark):
         factors = written(monthly_adjustment_factors(bars))
     spark.sql(f"DROP TABLE {name}")

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom.model import BAR_COLUMNS, SERIES
-from barloom.plans.session import session_settings
+from barloom.plans.session import ROWS_PER_SORT_SETTING, session_settings
 from barloom.plans.windows import ticker_window
 from barloom.quality.consistency import monthly_adjustment_factors
+from barloom.store import queries
 from barloom.store.buckets import attach_bucketed, co_located, write_bucketed
 from tests.builders import bars_table, daily, rows
 from tests.compare import assert_same_rows
@@ -60,3 +61,12 @@ def test_buckets_by_month_share_out_a_ticker(spark, tmp_path):
         (1, 0.5, 0.5, None),
         (3, 0.5, 1.0, 1.0),
     ]
+
+
+def test_the_job_makes_more_buckets_for_more_bars(spark, job, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "scratch_path", lambda *_: str(tmp_path / "copy"))
+    copies = spark.sparkContext.defaultParallelism + 1
+    with session_settings(spark, {ROWS_PER_SORT_SETTING: str(len(BARS))}):
+        factors = job("bucketed_adjustment_factors", bars=BARS * copies)
+    assert (tmp_path / "copy" / f"_BUCKETS-{copies}-ticker-month").exists()
+    assert rows(factors, "instants") == [1] * 4 + [3] * 4

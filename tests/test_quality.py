@@ -9,7 +9,7 @@ from barloom.model import DIVIDEND_SCHEMA, ROLL_SCHEMA, SERIES, SPLIT_SCHEMA
 from barloom.operators.catalog import series_spans
 from barloom.plans.blocks import BARS_PER_BLOCK_SETTING
 from barloom.plans.session import session_settings
-from barloom.quality import audits, clipping, consistency, events, outliers
+from barloom.quality import audits, cleaning, clipping, consistency, events, outliers
 from barloom.sources.tables import read_table
 from tests.builders import bar, bars_table, batches_table, daily, day, ny, rows
 from tests.compare import assert_same_rows
@@ -152,3 +152,21 @@ def test_rolls_that_leave_a_hole_or_an_unmeasured_jump(spark):
         dates.append(("ES", day(date), contract))
     audit = events.audit_rolls(bars_table(spark, bars), spark.createDataFrame(dates, ROLL_SCHEMA))
     assert rows(audit, "contract", "status") == [(roll[0], roll[-1]) for roll in rolls]
+
+
+def test_publishing_sets_aside_one_copy_of_a_bar_that_has_no_rival(spark, store, monkeypatch):
+    counts, written = [], cleaning.written
+
+    def counted(table):
+        counts.append((copy := written(table)).count())
+        return copy
+
+    monkeypatch.setattr(cleaning, "written", counted)
+    bars = daily("2020-01-01", [10] * 50)
+    cleaning.publish_clean(bars_table(spark, [*bars, bars[0], bars[0] | {"volume": 1}]), store)
+    assert sum(counts) == len(bars) + 2
+    assert_same_rows(store.bars(), bars)
+    assert rows(cleaning.quarantine(store), "verdict", "volume") == [
+        ("repeated", 100),
+        ("superseded", 1),
+    ]

@@ -7,7 +7,7 @@ from barloom.functions.aggregates import latest, span
 from barloom.functions.clock import market_day, market_month
 from barloom.ingest.batches import file_batches, merge_increments
 from barloom.maintenance.replicas import changed_months, sync_replica
-from barloom.model import RAW_ADJUSTMENTS, SERIES
+from barloom.model import RAW_ADJUSTMENTS, SERIES, TICKER_FIRST
 from barloom.sources.tables import read_table
 from barloom.store.bar_store import scratch_store, twin_stores
 from barloom.store.digests import MONTH
@@ -42,7 +42,7 @@ def sync_store_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     file_batches(primary, arriving.where(~is_raw))
 
     changed = sync_replica(primary, replica).drop("rows")
-    synced = replica.bars().groupBy(*SERIES, market_month().alias("month")).agg(
+    synced = replica.bars().groupBy(*TICKER_FIRST, market_month().alias("month")).agg(
         F.count("*").alias("rows"), latest("close").alias("close"), F.sum("volume").alias("volume")
     )
     return synced.join(changed, MONTH, "full").selectExpr(

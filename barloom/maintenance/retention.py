@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from barloom.sources import files
 from barloom.sources.tables import small_table
 from barloom.store.bar_store import BarStore
+from barloom.store.small_files import DRAFTS
 
 
 def superseded_copies(store: BarStore) -> DataFrame:
@@ -19,7 +20,7 @@ def superseded_copies(store: BarStore) -> DataFrame:
     found = [("catalog", path) for path in store.catalog_table.superseded(store.digest_versions())]
     found += [(name, path) for name, table in tables.items() for path in table.superseded()]
     needed = {staging.folder for staging in store.failed_commits().values()}
-    unfinished_writes = f"{store.bars_path}/{{.spark-staging-*,_temporary}}"
+    unfinished_writes = f"{store.bars_path}/{{.spark-staging-*,_temporary,{DRAFTS}-*}}"
     for pattern in (f"{store.staging_prefix}-*", unfinished_writes):
         found += [("bars", path) for path in files.glob(spark, pattern) if path not in needed]
     return small_table(

@@ -6,22 +6,31 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from barloom.sources import _folders
+
 _log = logging.getLogger(__name__)
 
-# The characters that Spark percent-encodes in a partition folder's name.
-_ENCODED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _GLOB_SYNTAX = re.compile(r"[\\*?\[\]{},]")
 
+partition_folder = _folders.partition_folder
+
 
 def _locate(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def partition_folder(column: str, value: str) -> str:
-    """The name of the folder that Spark writes a partition value to."""
-    encoded = _ENCODED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", value)
-    return f"{column}={encoded or '__HIVE_DEFAULT_PARTITION__'}"
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The operating system's name for a ``file:`` path, and None for any other scheme."""
+    file_system, hadoop_path = _locate(spark, path)
+    uri = file_system.makeQualified(hadoop_path).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
+def umask(spark: SparkSession) -> int:
+    """The permissions that this session withholds from new files and folders."""
+    hadoop = spark._jsparkSession.sessionState().newHadoopConf()
+    return spark._jvm.org.apache.hadoop.fs.permission.FsPermission.getUMask(hadoop).toShort()
 
 
 def glob_literal(text: str) -> str:
@@ -66,12 +75,14 @@ class WorkFolder:
     """A new, uniquely named folder for work in progress: the only kind this library ever removes.
 
     As a context manager it gives its path and is removed when the block ends, unless that fails.
+    With ``lazily``, the first write to it makes it.
     """
 
-    def __init__(self, spark: SparkSession, prefix: str):
+    def __init__(self, spark: SparkSession, prefix: str, *, lazily: bool = False):
         self.path = f"{prefix}-{uuid.uuid4().hex}"
         self._file_system, self._hadoop_path = _locate(spark, self.path)
-        self._file_system.mkdirs(self._hadoop_path)
+        if not lazily:
+            self._file_system.mkdirs(self._hadoop_path)
 
     def remove(self) -> None:
         """Remove the folder with everything that was written to it."""

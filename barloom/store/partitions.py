@@ -1,5 +1,6 @@
 """Reading and replacing the folders of a partitioned Parquet table."""
 
+import os
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from barloom.plans.parquet import VERIFY_PAGE_CHECKSUMS, write_parquet
 from barloom.plans.session import session_settings
 from barloom.sources import files
 from barloom.sources.tables import empty_table
+from barloom.store import small_files
 
 # A write costs per folder as well as per byte, so small shuffles must not collapse into one task.
 _KEEP_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
@@ -24,9 +26,13 @@ def write_partitions(
     The rebalance gives an ordinary folder one file and splits a very large one over many tasks.
     Each task writes its folders one after another, so memory does not grow with their number.
     """
-    arranged = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *order)
-    with session_settings(rows.sparkSession, _KEEP_SMALL_TASKS):
-        write_parquet(arranged, path, folders, mode=mode)
+    spark = rows.sparkSession
+    root = files.mounted_path(spark, path)
+    with session_settings(spark, _KEEP_SMALL_TASKS):
+        if root and (mode == "append" or not os.path.exists(root)):
+            small_files.add_files(rows, root, folders, order)
+        else:
+            _write_through_hadoop(rows, path, folders, order, mode)
 
 
 def read_partitions(
@@ -60,3 +66,10 @@ def read_bars(spark: SparkSession, path: str) -> DataFrame:
         rows = read_partitions(spark, path, BAR_SCHEMA, tree)
         return rows.where("ts IS NOT NULL").select(BAR_COLUMNS)
     return spark.read.schema(BAR_SCHEMA).parquet(path)
+
+
+def _write_through_hadoop(
+    rows: DataFrame, path: str, folders: list[str], order: list[str], mode: str
+) -> None:
+    arranged = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *order)
+    write_parquet(arranged, path, folders, mode=mode)

@@ -9,6 +9,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from barloom.plans.parquet import VERIFY_PAGE_CHECKSUMS, write_parquet
 
 
+def has_scratch_space(spark: SparkSession) -> bool:
+    """False on a cluster that names no shared folder."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    return folder is not None or context.master.startswith("local")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

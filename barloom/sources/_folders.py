@@ -1,6 +1,7 @@
 """The names of partition folders."""
 
 import re
+from urllib.parse import unquote
 
 # The characters that Spark percent-encodes in a partition folder's name.
 _ENCODED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -11,3 +12,9 @@ def partition_folder(column: str, value: str | None) -> str:
     """The name of the folder that Spark writes a partition value to."""
     encoded = _ENCODED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", value or "")
     return f"{column}={encoded or _NO_VALUE}"
+
+
+def partition_values(folders: str) -> dict[str, str | None]:
+    """The value that a path of partition folders states for each column."""
+    parts = (folder.partition("=") for folder in folders.split("/") if "=" in folder)
+    return {column: None if value == _NO_VALUE else unquote(value) for column, _, value in parts}

@@ -1,6 +1,7 @@
 """The part of ``small_files`` that runs in tasks, on Arrow batches."""
 
 import os
+import stat
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,11 +13,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-from barloom.sources._folders import partition_folder
+from barloom.sources._folders import partition_folder, partition_values
 
 Batches = Iterator[pa.RecordBatch]
 
 _BATCHES_PER_ROW_GROUP = 50
+_BATCH_ROWS = 20_000
+_FILES_PER_BATCH = 500
 
 
 def write_drafts(batches: Batches, drafts: str, levels: list[str], umask: int) -> Batches:
@@ -47,6 +50,105 @@ def place_drafts(batches: Batches, root: str, umask: int) -> Batches:
         yield batch
 
 
+def entries(folder: str) -> Iterator[os.DirEntry]:
+    """What a folder holds, less the names that Spark hides. A missing folder holds nothing."""
+    try:
+        found = os.scandir(folder)
+    except FileNotFoundError:
+        return
+    with found:
+        for entry in found:
+            if not entry.name.startswith(("_", ".")) and not entry.name.endswith("._COPYING_"):
+                yield entry
+
+
+def files_at(path: str) -> Iterator[tuple[str, int]]:
+    """The path and size of every file at or below a path. Empty ones do not count, as in Spark."""
+    try:
+        status = os.stat(path)
+    except FileNotFoundError:
+        return
+    if stat.S_ISDIR(status.st_mode):
+        for entry in entries(path):
+            yield from files_at(entry.path)
+    elif status.st_size:
+        yield path, status.st_size
+
+
+def one_level_down(path: str) -> Iterator[str]:
+    """The paths in a folder. A file stands for itself."""
+    return iter([path]) if os.path.isfile(path) else (entry.path for entry in entries(path))
+
+
+def list_entries(batches: Batches) -> Batches:
+    """The paths `one_level_down` from each ``path``."""
+    found = (each for path in _paths(batches) for each in one_level_down(path))
+    while some := list(islice(found, _BATCH_ROWS)):
+        yield pa.record_batch({"path": some})
+
+
+def list_files(batches: Batches) -> Batches:
+    """The ``path`` and ``size`` of the files at or below each ``path``."""
+    found = (each for path in _paths(batches) for each in files_at(path))
+    while some := list(islice(found, _BATCH_ROWS)):
+        yield pa.record_batch([pa.array(column) for column in zip(*some)], ["path", "size"])
+
+
+def read_files(batches: Batches, root: str, schema: pa.Schema, skip_broken: bool) -> Batches:
+    """The rows of the file at each ``path``, with the values that its folders state."""
+    paths, pieces, rows = [], [], 0
+    for path in _paths(batches):
+        for piece in _read_file(path, skip_broken):
+            is_full = rows >= _BATCH_ROWS or len(pieces) >= _FILES_PER_BATCH
+            if pieces and (is_full or piece.schema != pieces[0].schema):
+                yield _with_levels(pieces, paths, root, schema)
+                paths, pieces, rows = [], [], 0
+            paths.append(path)
+            pieces.append(piece)
+            rows += len(piece)
+    if pieces:
+        yield _with_levels(pieces, paths, root, schema)
+
+
+def _paths(batches: Batches) -> Iterator[str]:
+    return (path for batch in batches for path in batch["path"].to_pylist())
+
+
+def _read_file(path: str, skip_broken: bool) -> Batches:
+    options = {"page_checksum_verification": True, "coerce_int96_timestamp_unit": "us"}
+    # A file that has gone since it was listed is an error even when broken ones are skipped.
+    with pa.OSFile(path) as file:
+        try:
+            yield from pq.ParquetFile(file, **options).iter_batches(_BATCH_ROWS, use_threads=False)
+        except (OSError, ValueError, pa.ArrowNotImplementedError) as error:
+            if not skip_broken:
+                raise OSError(f"cannot read {path}: {error}") from error
+
+
+def _stated_levels(paths: list[str], root: str) -> dict[str, pa.Array]:
+    stated = [partition_values(path.removeprefix(root).rpartition("/")[0]) for path in paths]
+    return {
+        level: pa.array([each.get(level) for each in stated], pa.string())
+        for level in set().union(*stated)
+    }
+
+
+def _with_levels(
+    pieces: list[pa.RecordBatch], paths: list[str], root: str, schema: pa.Schema
+) -> pa.RecordBatch:
+    rows, levels = pa.Table.from_batches(pieces), _stated_levels(paths, root)
+    piece_of_row = np.repeat(np.arange(len(pieces)), [len(piece) for piece in pieces])
+
+    def column(field: pa.Field) -> pa.Array:
+        if field.name in levels:
+            return levels[field.name].cast(field.type).take(piece_of_row)
+        if field.name in rows.schema.names:
+            return rows[field.name].combine_chunks().cast(field.type)
+        return pa.nulls(len(rows), field.type)
+
+    return pa.record_batch([column(field) for field in schema], schema=schema)
+
+
 def _folder_names(keys: pa.RecordBatch) -> list[str]:
     values = zip(*(column.cast(pa.string()).to_pylist() for column in keys.columns))
     levels = keys.schema.names

@@ -27,7 +27,7 @@ from barloom.plans.joins import lookup_join
 from barloom.plans.scratch import materialize, materialize_with, scratch_path
 from barloom.plans.session import run_together
 from barloom.sources import files
-from barloom.store import digests
+from barloom.store import digests, small_files
 from barloom.store.partitions import read_partitions, write_partitions
 from barloom.store.periods import PERIOD, prune_periods, with_period
 from barloom.store.snapshots import DETAILS_VERSION, SnapshotTable
@@ -104,7 +104,8 @@ class BarStore:
         levels = model.stated_levels(asset_type, adjustment, timeframe)
         tickers = None if ticker is None else filters.ticker_list(ticker)
         version = self.catalog_table.current_version()
-        bars = self._scan(_folder_pattern(levels, tickers))
+        pattern = _folder_pattern(levels, tickers)
+        bars = self._scan(pattern, in_bulk=not (pattern or start or end))
         if unfinished := self.failed_commits():
             bars = bars.select(*BAR_COLUMNS, PERIOD)
             bars = as_if_finished(bars, unfinished, version, self.catalog())
@@ -132,8 +133,9 @@ class BarStore:
                 series.selectExpr(*key, "1 AS wanted"), F.collect_set(F.struct(*BAR_TYPE))
             )
             folders = _any_of(_folder_pattern(levels.asDict(), None) for levels in bar_types)
+            bars = self._scan(folders, in_bulk=False)
             # Spark prunes folders by a join only if the other side has a filter.
-            bars = lookup_join(self._scan(folders), wanted, key, "left_semi", F.expr("wanted = 1"))
+            bars = lookup_join(bars, wanted, key, "left_semi", F.expr("wanted = 1"))
         return bars.select(*BAR_COLUMNS, "delivery_id", "version")
 
     def failed_commits(self) -> dict[int, Staging]:
@@ -401,10 +403,17 @@ class BarStore:
         mode = "append" if version is None else "errorifexists" if first else "overwrite"
         write_partitions(stored, self.bars_path, levels, ["ts"], mode)
 
-    def _scan(self, pattern: str = "") -> DataFrame:
+    def _scan(self, pattern: str = "", *, in_bulk: bool = True) -> DataFrame:
+        """The stored bars. A read that Spark can narrow by folder or date is not ``in_bulk``."""
         by_period = self.by_period
         schema = f"{_STORED_BAR_SCHEMA}, {PERIOD} date" if by_period else _STORED_BAR_SCHEMA
-        bars = read_partitions(self.spark, self.bars_path, schema, pattern).where("ts IS NOT NULL")
+        bars = None
+        if in_bulk and (root := small_files.crowded_root(self.spark, self.bars_path)):
+            paths = small_files.paths_at_depth(self.spark, root, len(SERIES))
+            bars = small_files.read_if_small(paths, root, schema)
+        if bars is None:
+            bars = read_partitions(self.spark, self.bars_path, schema, pattern)
+        bars = bars.where("ts IS NOT NULL")
         # Spark files an empty string in the same folder as null, and a level is never null.
         return (bars if by_period else with_period(bars)).fillna("", SERIES)
 

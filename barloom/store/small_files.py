@@ -6,20 +6,30 @@ still deals out and sorts the work, but its tasks handle the files, through Arro
 Spark's own, so either can read and add to what the other wrote.
 """
 
+import math
 from functools import partial
+from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from barloom.plans.scratch import written
+from barloom.plans.scratch import has_scratch_space, materialize_with, written
 from barloom.plans.shipping import ship_with_tasks
 from barloom.sources import _folders, files
+from barloom.sources.tables import small_table
 from barloom.store import _small_files
 
 ship_with_tasks(_folders)
 ship_with_tasks(_small_files)
 
 DRAFTS = "_drafts"
+MANY_FILES_SETTING = "spark.barloom.manyFiles"
+_DEFAULT_MANY_FILES = 1000
+_SMALL_FILE_BYTES = 256 << 10
+_BYTES_PER_TASK = 32 << 20
+_OPEN_COST_BYTES = 8 << 10
 
 
 def add_files(rows: DataFrame, root: str, levels: list[str], order: list[str]) -> None:
@@ -40,3 +50,57 @@ def add_files(rows: DataFrame, root: str, levels: list[str], order: list[str]) -
         place = partial(_small_files.place_drafts, root=root, umask=umask)
         placed = drafts.coalesce(cores).mapInArrow(place, drafts.schema)
         placed.write.format("noop").mode("append").save()
+
+
+def crowded_root(spark: SparkSession, path: str) -> str | None:
+    """The mounted path of a table of ``spark.barloom.manyFiles`` small files or more, or else None.
+
+    Only that many files are looked at, since the answer picks a way to the same rows. Few or large
+    files are best left to Spark's reader, which can skip columns and row groups.
+    """
+    if (root := files.mounted_path(spark, path)) is None or not has_scratch_space(spark):
+        return None
+    many = int(spark.conf.get(MANY_FILES_SETTING, str(_DEFAULT_MANY_FILES)))
+    sizes = [size for _, size in islice(_small_files.files_at(root), many)]
+    return root if len(sizes) == many and sum(sizes) < many * _SMALL_FILE_BYTES else None
+
+
+def paths_at_depth(spark: SparkSession, root: str, depth: int) -> DataFrame:
+    """Every ``path`` so many levels down. Tasks list the last level; those above must be small."""
+    parents = [root]
+    for _ in range(depth - 1):
+        parents = [path for parent in parents for path in _small_files.one_level_down(parent)]
+    table = small_table(spark, "path string", [{"path": path} for path in parents])
+    paths = table.mapInArrow(_small_files.list_entries, table.schema)
+    return paths.repartition(spark.sparkContext.defaultParallelism, "path")
+
+
+def list_files(paths: DataFrame) -> DataFrame:
+    """The ``path`` and ``size`` of every file at or below some ``paths``."""
+    return paths.mapInArrow(_small_files.list_files, "path string, size bigint")
+
+
+def read_if_small(paths: DataFrame, root: str, schema: str) -> DataFrame | None:
+    """The rows of the files below some ``paths``, or None if those are large on average.
+
+    As with Spark's reader, the files are listed now, and a read fails if one has gone by then.
+    Page checksums are verified, and ``spark.sql.files.ignoreCorruptFiles`` counts as it is now.
+    """
+    spark, fields = paths.sparkSession, StructType.fromDDL(schema)
+    totals = F.count("*"), F.zeroifnull(F.sum("size"))
+    listed, [count, size] = materialize_with(list_files(paths), *totals)
+    if size > count * _SMALL_FILE_BYTES:
+        return None
+
+    cores = spark.sparkContext.defaultParallelism
+    waves = max(1, math.ceil((size + count * _OPEN_COST_BYTES) / _BYTES_PER_TASK / cores))
+    read = partial(
+        _small_files.read_files,
+        root=root,
+        schema=to_arrow_schema(fields),
+        skip_broken=spark.conf.get("spark.sql.files.ignoreCorruptFiles").lower() == "true",
+    )
+    rows = listed.repartition(waves * cores, "path").mapInArrow(read, fields)
+    # Spark would take the rows to be as few as the paths, and broadcast them in a join. The size of
+    # an RDD is unknown to it, and so is that of this union.
+    return rows.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), fields))

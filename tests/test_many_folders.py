@@ -1,5 +1,6 @@
 """Stores of many small folders, whose files are handled by tasks. All damage here is made up."""
 
+import shutil
 import stat
 from pathlib import Path
 
@@ -8,15 +9,17 @@ import pyarrow.parquet as pq
 import pytest
 
 import barloom
+from barloom import BarStore
 from barloom.plans.parquet import write_parquet
 from barloom.plans.scratch import written
 from barloom.plans.session import session_settings
 from barloom.store import _small_files
 from barloom.store.partitions import read_partitions, write_partitions
 from barloom.store.periods import with_period
+from barloom.store.small_files import MANY_FILES_SETTING
 from tests.builders import bar, bars_table, rows
 from tests.compare import assert_same_rows
-from tests.stores import bar_files
+from tests.stores import assert_described, bar_files
 from tests.test_store import AWKWARD_TICKERS
 
 HISTORY = [
@@ -27,6 +30,19 @@ HISTORY = [
 ]
 
 
+@pytest.fixture
+def crowded(spark, tmp_path):
+    store = BarStore(spark, str(tmp_path / "crowded"), by_period=True)
+    store.import_bars(bars_table(spark, HISTORY))
+    with session_settings(spark, {MANY_FILES_SETTING: "2"}):
+        yield store
+
+
+def january_of(store: BarStore, ticker: str) -> Path:
+    [file] = Path(store.bars_path).rglob(f"ticker={ticker}/period=2024-01-01/*.parquet")
+    return file
+
+
 def by_arrow(file: Path) -> bool:
     return "arrow" in pq.read_metadata(file).created_by
 
@@ -78,3 +94,32 @@ def test_a_first_load_that_fails_shows_no_bar_and_its_drafts_are_listed(spark, s
         store.import_bars(bars_table(spark, HISTORY))
     assert bar_files(store) and store.bars().isEmpty()
     assert rows(barloom.superseded_copies(store), "table") == ["bars"]
+
+
+def test_a_whole_read_lists_in_tasks_and_is_not_taken_for_small(crowded):
+    bars = crowded.bars()
+    assert bars.inputFiles() == []
+    assert int(str(bars._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > 1 << 40
+    assert_same_rows(bars, HISTORY)
+    assert len(crowded.bars(ticker="AA").inputFiles()) == 2
+
+    january_of(crowded, "AA").unlink()
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        bars.count()
+
+
+def test_a_whole_read_sees_flipped_bits_and_cut_doubled_and_foreign_files(spark, crowded):
+    flipped, cut, doubled = (january_of(crowded, ticker) for ticker in ("AA", "007", "7"))
+    column, content = pq.read_metadata(flipped).row_group(0).column(0), flipped.read_bytes()
+    at = column.data_page_offset + column.total_compressed_size - 6
+    flipped.write_bytes(content[:at] + bytes([content[at] ^ 1]) + content[at + 1 :])
+    with pytest.raises(Exception, match="CRC checksum"):
+        crowded.bars().collect()
+
+    cut.write_bytes(cut.read_bytes()[:100])
+    shutil.copyfile(doubled, doubled.with_name("again.parquet"))
+    foreign = with_period(bars_table(spark, [bar("2024-01-02 10:00", ticker="ZZ")]))
+    foreign.write.parquet(crowded.bars_path, "append", crowded.folder_levels)
+    assert rows(barloom.damaged_months(crowded), "ticker", "fault", "rows_found") == [
+        ("007", "lost", 0), ("7", "altered", 8), ("AA", "lost", 0), ("ZZ", "stray", 1)
+    ]

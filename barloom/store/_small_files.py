@@ -80,6 +80,12 @@ def one_level_down(path: str) -> Iterator[str]:
     return iter([path]) if os.path.isfile(path) else (entry.path for entry in entries(path))
 
 
+def name_folders(batches: Batches, root: str) -> Batches:
+    """The ``path`` of the folder that each row of levels stands for."""
+    for keys in filter(len, batches):
+        yield pa.record_batch({"path": [f"{root}/{name}" for name in _folder_names(keys)]})
+
+
 def list_entries(batches: Batches) -> Batches:
     """The paths `one_level_down` from each ``path``."""
     found = (each for path in _paths(batches) for each in one_level_down(path))

@@ -133,7 +133,7 @@ class BarStore:
                 series.selectExpr(*key, "1 AS wanted"), F.collect_set(F.struct(*BAR_TYPE))
             )
             folders = _any_of(_folder_pattern(levels.asDict(), None) for levels in bar_types)
-            bars = self._scan(folders, in_bulk=False)
+            bars = self._scan(folders, wanted)
             # Spark prunes folders by a join only if the other side has a filter.
             bars = lookup_join(bars, wanted, key, "left_semi", F.expr("wanted = 1"))
         return bars.select(*BAR_COLUMNS, "delivery_id", "version")
@@ -403,13 +403,22 @@ class BarStore:
         mode = "append" if version is None else "errorifexists" if first else "overwrite"
         write_partitions(stored, self.bars_path, levels, ["ts"], mode)
 
-    def _scan(self, pattern: str = "", *, in_bulk: bool = True) -> DataFrame:
-        """The stored bars. A read that Spark can narrow by folder or date is not ``in_bulk``."""
+    def _scan(
+        self, pattern: str = "", wanted: DataFrame | None = None, *, in_bulk: bool = True
+    ) -> DataFrame:
+        """The stored bars, or at least those of the ``wanted`` folders, which ``pattern`` covers.
+
+        A read that Spark can narrow by a selector or a date is not ``in_bulk``.
+        """
         by_period = self.by_period
         schema = f"{_STORED_BAR_SCHEMA}, {PERIOD} date" if by_period else _STORED_BAR_SCHEMA
         bars = None
         if in_bulk and (root := small_files.crowded_root(self.spark, self.bars_path)):
-            paths = small_files.paths_at_depth(self.spark, root, len(SERIES))
+            if wanted is None:
+                paths = small_files.paths_at_depth(self.spark, root, len(SERIES))
+            else:
+                levels = [level for level in self.folder_levels if level in wanted.columns]
+                paths = small_files.paths_of(wanted.select(levels), root)
             bars = small_files.read_if_small(paths, root, schema)
         if bars is None:
             bars = read_partitions(self.spark, self.bars_path, schema, pattern)

@@ -75,6 +75,13 @@ def paths_at_depth(spark: SparkSession, root: str, depth: int) -> DataFrame:
     return paths.repartition(spark.sparkContext.defaultParallelism, "path")
 
 
+def paths_of(folders: DataFrame, root: str) -> DataFrame:
+    """The ``path`` of each distinct row of a table's first levels. A row with a null has none."""
+    cores = folders.sparkSession.sparkContext.defaultParallelism
+    distinct = folders.dropna().repartition(cores, *folders.columns).distinct()
+    return distinct.mapInArrow(partial(_small_files.name_folders, root=root), "path string")
+
+
 def list_files(paths: DataFrame) -> DataFrame:
     """The ``path`` and ``size`` of every file at or below some ``paths``."""
     return paths.mapInArrow(_small_files.list_files, "path string, size bigint")

@@ -17,7 +17,7 @@ from barloom.store import _small_files
 from barloom.store.partitions import read_partitions, write_partitions
 from barloom.store.periods import with_period
 from barloom.store.small_files import MANY_FILES_SETTING
-from tests.builders import bar, bars_table, rows
+from tests.builders import bar, bars_table, batches_table, rows
 from tests.compare import assert_same_rows
 from tests.stores import assert_described, bar_files
 from tests.test_store import AWKWARD_TICKERS
@@ -123,3 +123,18 @@ def test_a_whole_read_sees_flipped_bits_and_cut_doubled_and_foreign_files(spark,
     assert rows(barloom.damaged_months(crowded), "ticker", "fault", "rows_found") == [
         ("007", "lost", 0), ("7", "altered", 8), ("AA", "lost", 0), ("ZZ", "stray", 1)
     ]
+
+
+def test_a_merge_lists_and_opens_only_the_periods_that_it_touches(spark, crowded):
+    fixes = [bar("2024-02-02 10:01", 9, ticker=ticker, batch_id=1) for ticker in AWKWARD_TICKERS]
+    fixes = batches_table(spark, fixes)
+    january_of(crowded, "AA").write_bytes(b"no parquet")
+    barloom.merge_increments(crowded, fixes)
+
+    touched = crowded.folders_of(fixes)
+    february = crowded.bars_with_origin(touched.union(touched))
+    assert february.inputFiles() == []
+    assert rows(february.fillna(0), "ticker", "close") == sorted(
+        (ticker, close) for ticker in AWKWARD_TICKERS for close in (0, 1, 9)
+    )
+    assert crowded.bars_with_origin(touched.where("ticker = 'none'")).isEmpty()

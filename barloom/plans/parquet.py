@@ -11,6 +11,14 @@ from barloom.plans.session import session_settings
 # Spark's default, INT96, carries no statistics, so time filters could not skip row groups.
 MICROSECOND_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 VERIFY_PAGE_CHECKSUMS = {"parquet.page.verify-checksum.enabled": "true"}
+# An overwrite gathers its folders out of sight first. So tasks may move their own files there, and
+# clear up after themselves, which Spark's driver would otherwise do folder by folder.
+_GATHER_IN_TASKS = {
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+    "mapreduce.fileoutputcommitter.task.cleanup.enabled": "true",
+}
+# Every file allocates a buffer of this size. Pages of numbers end at 20,000 rows, well within it.
+_SMALL_PAGE_BUFFERS = {"parquet.page.size": str(192 << 10)}
 
 
 def write_parquet(
@@ -26,6 +34,8 @@ def write_parquet(
     The mode ``overwrite`` replaces only the folders that the table has rows for.
     """
     writer = parquet_writer(table).option("partitionOverwriteMode", "dynamic")
+    if folders and mode == "overwrite":
+        writer.options(**_GATHER_IN_TASKS, **_SMALL_PAGE_BUFFERS)
     if mode == "append":
         # Under a shared id, this job would also commit the files that a killed one left behind.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))

@@ -49,3 +49,21 @@ def test_files_get_hadoops_umask_and_folders_keep_inheriting_their_group(spark,
         write_parquet(numbers(spark, 0, 1), str(tmp_path / "table"), ["folder"])
     [file] = tmp_path.glob("table/folder=0/*")
     assert [stat.S_IMODE(each.stat().st_mode) for each in (file, file.parent)] == [0o640, 0o2750]
+
+
+def test_replacing_small_folders_allocates_no_megabyte_for_each(spark, tmp_path):
+    table = spark.range(60).selectExpr("id", "id AS folder").coalesce(1)
+    with jvm_events(spark, tmp_path, "jdk.ObjectAllocationOutsideTLAB") as allocations:
+        write_parquet(table, str(tmp_path / "table"), ["folder"], mode="overwrite")
+    assert sum(each.getLong("allocationSize") >> 10 == 1024 for each in allocations) < 30
+
+
+def test_an_overwrite_that_fails_in_its_last_task_changes_nothing(spark, tmp_path):
+    path = str(tmp_path / "table")
+    write_parquet(numbers(spark, 0, 3), path, ["folder"])
+    failing = spark.range(10, 40, numPartitions=30).selectExpr(
+        "if(id < 39, id, raise_error('disk full')) AS id", "id % 3 AS folder"
+    )
+    with pytest.raises(Exception, match="disk full"):
+        write_parquet(failing, path, ["folder"], mode="overwrite")
+    assert rows(read_partitions(spark, path, "id bigint, folder bigint"), "id") == [0, 1, 2]

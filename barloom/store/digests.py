@@ -19,10 +19,11 @@ LEAF_SCHEMA = f"{NODE_SCHEMA}, month date"
 
 def month_digests(bars: DataFrame) -> DataFrame:
     """The leaves of some bars: each month's span, highest ``delivery_id`` and ``digest``."""
-    return bars.groupBy(*SERIES, market_month().alias("month")).agg(
+    hashed = bars.withColumn("_hash", _bar_hash())
+    return hashed.groupBy(*SERIES, market_month().alias("month")).agg(
         *span(),
         F.max("delivery_id").alias("delivery_id"),
-        F.sum(_bar_hash().cast("decimal(28, 0)")).alias("digest"),
+        _exact_sum("_hash").alias("digest"),
     )
 
 
@@ -51,6 +52,16 @@ def differences(new: DataFrame, old: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
+def _exact_sum(name: str) -> Column:
+    """The sum of 64-bit numbers. Summing their thirds as longs spares each row a decimal object."""
+    third = (1 << 21) - 1
+    high, middle, low = (
+        f"CAST(sum({part}) AS decimal(19, 0))"
+        for part in (f"{name} >> 42", f"({name} >> 21) & {third}", f"{name} & {third}")
+    )
+    return F.expr(f"{high} * {1 << 42}BD + {middle} * {1 << 21}BD + {low}").cast("decimal(38, 0)")
+
+
 def _bar_hash() -> Column:
     # Spark's hashes pass over nulls, so a value could move to a neighbouring column unnoticed.
     nulls = " + ".join(f"nvl2({name}, 0, {1 << place})" for place, name in enumerate(VALUES))

@@ -181,3 +181,13 @@ def test_an_adjusted_store_follows_a_merged_correction_with_a_lower_number(spark
     merge_increments(store, batches_table(spark, daily("2020-01-02", [99], batch_id=7)))
     assert rows(barloom.refresh_adjusted(store, periodic), "cause") == ["bars"]
     assert rows(periodic.bars(), "close") == [10, 12, 99]
+
+
+def test_a_digest_is_the_exact_sum_of_its_hashes_and_is_summed_in_longs(spark):
+    made = [bar("2024-01-02 10:00", close, batch_id=1) for close in range(50)] * 20
+    table = batches_table(spark, made).withColumnRenamed("batch_id", "delivery_id")
+    leaves = digests.month_digests(table)
+    hashes = rows(table.select(digests._bar_hash().alias("hash")), "hash")
+    assert rows(leaves, "digest") == [sum(hashes)] and abs(sum(hashes)) > 1 << 63
+    assert dict(leaves.dtypes)["digest"] == "decimal(38,0)"
+    assert "sum(cast(" not in leaves._jdf.queryExecution().optimizedPlan().toString()

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barloom.plans.scratch import has_scratch_space, materialize_with, written
+from barloom.plans.session import session_settings
 from barloom.plans.shipping import ship_with_tasks
 from barloom.sources import _folders, files
 from barloom.sources.tables import small_table
@@ -30,6 +31,8 @@ _DEFAULT_MANY_FILES = 1000
 _SMALL_FILE_BYTES = 256 << 10
 _BYTES_PER_TASK = 32 << 20
 _OPEN_COST_BYTES = 8 << 10
+# Under any lower limit Spark measures the whole batch after each row. The limit on rows remains.
+_BATCHES_BY_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": str((1 << 31) - 1)}
 
 
 def add_files(rows: DataFrame, root: str, levels: list[str], order: list[str]) -> None:
@@ -46,7 +49,9 @@ def add_files(rows: DataFrame, root: str, levels: list[str], order: list[str]) -
     with files.WorkFolder(spark, f"file:{root}/{DRAFTS}", lazily=True) as folder:
         local = folder.removeprefix("file:")
         write = partial(_small_files.write_drafts, drafts=local, levels=levels, umask=umask)
-        drafts = written(arranged.mapInArrow(write, "path string, folder string"), f"{folder}/list")
+        drafts = arranged.mapInArrow(write, "path string, folder string")
+        with session_settings(spark, _BATCHES_BY_ROWS):
+            drafts = written(drafts, f"{folder}/list")
         place = partial(_small_files.place_drafts, root=root, umask=umask)
         placed = drafts.coalesce(cores).mapInArrow(place, drafts.schema)
         placed.write.format("noop").mode("append").save()

@@ -138,3 +138,12 @@ def test_a_merge_lists_and_opens_only_the_periods_that_it_touches(spark, crowded
         (ticker, close) for ticker in AWKWARD_TICKERS for close in (0, 1, 9)
     )
     assert crowded.bars_with_origin(touched.where("ticker = 'none'")).isEmpty()
+
+
+def test_bars_reach_the_writing_tasks_in_batches_counted_by_rows(spark, store):
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with session_settings(spark, {limit: "1"}):
+        store.import_bars(bars_table(spark, HISTORY[:4] * 50))
+        assert spark.conf.get(limit) == "1"
+    [file] = bar_files(store)
+    assert by_arrow(file) and pq.read_metadata(file).num_row_groups == 1

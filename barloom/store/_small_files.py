@@ -86,6 +86,12 @@ def name_folders(batches: Batches, root: str) -> Batches:
         yield pa.record_batch({"path": [f"{root}/{name}" for name in _folder_names(keys)]})
 
 
+def keep_missing(batches: Batches, root: str) -> Batches:
+    """The rows of levels whose folder does not exist."""
+    for keys in filter(len, batches):
+        yield keys.filter([not os.path.lexists(f"{root}/{name}") for name in _folder_names(keys)])
+
+
 def list_entries(batches: Batches) -> Batches:
     """The paths `one_level_down` from each ``path``."""
     found = (each for path in _paths(batches) for each in one_level_down(path))

@@ -325,7 +325,10 @@ class BarStore:
             folders = staging.limit_to(self.folders_of(changed, "month"))
 
         def write_bars() -> None:
-            self._replace(staged, folders, version)
+            if folders is None:
+                self._write(with_period(staged), version, staging.chosen())
+            else:
+                self._replace(staged, folders, version)
             if appended is not None:
                 self._write(with_period(appended), None)
 
@@ -392,16 +395,18 @@ class BarStore:
             emptied = folders.join(bars.select(levels).distinct(), levels, "left_anti")
             bars = lookup_join(bars, folders, levels, "left_semi")
             bars = bars.unionByName(emptied, allowMissingColumns=True)
-        self._write(bars, version)
+        self._write(bars, version, folders)
 
-    def _write(self, bars: DataFrame, version: int | None) -> None:
+    def _write(
+        self, bars: DataFrame, version: int | None, expected: DataFrame | None = None
+    ) -> None:
         """Replace the folders that some bars fall in, or, without a version, add to them."""
         levels, commit = self.folder_levels, F.lit(version).cast("long").alias("version")
         stored = bars.select("ts", *model.VALUES, *levels, "delivery_id", commit)
         # A first write has nothing to replace, and is spared the extra move of every folder.
         first = not files.any_match(self.spark, self.bars_path)
         mode = "append" if version is None else "errorifexists" if first else "overwrite"
-        write_partitions(stored, self.bars_path, levels, ["ts"], mode)
+        write_partitions(stored, self.bars_path, levels, ["ts"], mode, expected)
 
     def _scan(
         self, pattern: str = "", wanted: DataFrame | None = None, *, in_bulk: bool = True

@@ -4,10 +4,13 @@ import os
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.model import BAR_COLUMNS, BAR_SCHEMA
+from barloom.plans.joins import lookup_join
 from barloom.plans.parquet import VERIFY_PAGE_CHECKSUMS, write_parquet
+from barloom.plans.scratch import materialize_with
 from barloom.plans.session import session_settings
 from barloom.sources import files
 from barloom.sources.tables import empty_table
@@ -16,21 +19,34 @@ from barloom.store import small_files
 # A write costs per folder as well as per byte, so small shuffles must not collapse into one task.
 _KEEP_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SHARE_OF_NEW_FOLDERS = 0.3
 
 
 def write_partitions(
-    rows: DataFrame, path: str, folders: list[str], order: list[str], mode: str = "overwrite"
+    rows: DataFrame,
+    path: str,
+    folders: list[str],
+    order: list[str],
+    mode: str = "overwrite",
+    expected: DataFrame | None = None,
 ) -> None:
     """Write ZSTD Parquet over the folders that ``rows`` fall in, or ``append`` to them.
 
     The rebalance gives an ordinary folder one file and splits a very large one over many tasks.
     Each task writes its folders one after another, so memory does not grow with their number.
+    A table of the ``expected`` folders speeds up an overwrite in which many of them are new.
     """
     spark = rows.sparkSession
     root = files.mounted_path(spark, path)
     with session_settings(spark, _KEEP_SMALL_TASKS):
         if root and (mode == "append" or not os.path.exists(root)):
             small_files.add_files(rows, root, folders, order)
+        elif mode == "overwrite" and (new := _many_new(expected, path, folders)) is not None:
+            # Only Spark's writer may drop held files. A new folder has none, and can do without it.
+            held = lookup_join(rows, new, folders, "left_anti")
+            added = lookup_join(rows, new, folders, "left_semi")
+            _write_through_hadoop(held, path, folders, order, mode)
+            small_files.add_files(added, root, folders, order)
         else:
             _write_through_hadoop(rows, path, folders, order, mode)
 
@@ -68,6 +84,18 @@ def read_bars(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BAR_SCHEMA).parquet(path)
 
 
+def _many_new(expected: DataFrame | None, path: str, folders: list[str]) -> DataFrame | None:
+    """The folders that a mounted table lacks, if they are worth a second pass over the rows."""
+    if expected is None or not (root := small_files.mounted_root(expected.sparkSession, path)):
+        return None
+    many, total = small_files.many_files(expected.sparkSession), expected.count()
+    if total < many:
+        return None
+    missing = small_files.missing_folders(expected.select(folders), root)
+    new, [count] = materialize_with(missing, F.count("*"))
+    return new if count >= total * _SHARE_OF_NEW_FOLDERS else None
+
+
 def _write_through_hadoop(
     rows: DataFrame, path: str, folders: list[str], order: list[str], mode: str
 ) -> None:

@@ -57,15 +57,25 @@ def add_files(rows: DataFrame, root: str, levels: list[str], order: list[str]) -
         placed.write.format("noop").mode("append").save()
 
 
+def many_files(spark: SparkSession) -> int:
+    """The number of files from which their cost outweighs that of a few more jobs."""
+    return int(spark.conf.get(MANY_FILES_SETTING, str(_DEFAULT_MANY_FILES)))
+
+
+def mounted_root(spark: SparkSession, path: str) -> str | None:
+    """The mounted path of a table, if it has one and there is a place to keep its listings."""
+    return files.mounted_path(spark, path) if has_scratch_space(spark) else None
+
+
 def crowded_root(spark: SparkSession, path: str) -> str | None:
     """The mounted path of a table of ``spark.barloom.manyFiles`` small files or more, or else None.
 
     Only that many files are looked at, since the answer picks a way to the same rows. Few or large
     files are best left to Spark's reader, which can skip columns and row groups.
     """
-    if (root := files.mounted_path(spark, path)) is None or not has_scratch_space(spark):
+    if (root := mounted_root(spark, path)) is None:
         return None
-    many = int(spark.conf.get(MANY_FILES_SETTING, str(_DEFAULT_MANY_FILES)))
+    many = many_files(spark)
     sizes = [size for _, size in islice(_small_files.files_at(root), many)]
     return root if len(sizes) == many and sum(sizes) < many * _SMALL_FILE_BYTES else None
 
@@ -87,6 +97,12 @@ def paths_of(folders: DataFrame, root: str) -> DataFrame:
     return distinct.mapInArrow(partial(_small_files.name_folders, root=root), "path string")
 
 
+def missing_folders(folders: DataFrame, root: str) -> DataFrame:
+    """The rows of a table's levels that have no folder yet."""
+    dealt = folders.repartition(folders.sparkSession.sparkContext.defaultParallelism)
+    return dealt.mapInArrow(partial(_small_files.keep_missing, root=root), folders.schema)
+
+
 def list_files(paths: DataFrame) -> DataFrame:
     """The ``path`` and ``size`` of every file at or below some ``paths``."""
     return paths.mapInArrow(_small_files.list_files, "path string, size bigint")

@@ -45,13 +45,18 @@ class Staging:
         path = f"{self.folder}/folders"
         return self.spark.read.parquet(path) if files.any_match(self.spark, path) else None
 
+    def chosen(self) -> DataFrame | None:
+        """The copies that count, or None if all do."""
+        path = f"{self.folder}/chosen"
+        reader = self.spark.read.options(**VERIFY_PAGE_CHECKSUMS)
+        return reader.parquet(path).select(_COPY) if files.any_match(self.spark, path) else None
+
     def bars(self) -> DataFrame:
         """The bars to commit."""
         reader = self.spark.read.schema(DELIVERED_BAR_SCHEMA).options(**VERIFY_PAGE_CHECKSUMS)
         bars = reader.parquet(f"{self.folder}/rows").where("ts IS NOT NULL")
-        if not files.any_match(self.spark, f"{self.folder}/chosen"):
+        if (chosen := self.chosen()) is None:
             return bars
-        chosen = reader.parquet(f"{self.folder}/chosen").select(_COPY)
         return lookup_join(bars, chosen, _COPY, "left_semi")
 
     def seal(self, version: int) -> None:

@@ -147,3 +147,19 @@ def test_bars_reach_the_writing_tasks_in_batches_counted_by_rows(spark, store):
         assert spark.conf.get(limit) == "1"
     [file] = bar_files(store)
     assert by_arrow(file) and pq.read_metadata(file).num_row_groups == 1
+
+
+@pytest.mark.parametrize("by_period", [False, True])
+def test_a_commit_leaves_only_held_folders_to_sparks_writer(spark, tmp_path, by_period):
+    store = BarStore(spark, str(tmp_path), by_period=by_period)
+    store.import_bars(bars_table(spark, HISTORY))
+    arriving = [bar("2024-01-02 10:00", 7, ticker=ticker) for ticker in ("", "N1", "N2")]
+    batch, before = [each | {"batch_id": 1} for each in arriving], bar_files(store)
+    with session_settings(spark, {MANY_FILES_SETTING: "2"}):
+        barloom.file_batches(store, batches_table(spark, batch), on_conflict="replace")
+
+    by_tasks = [file for file in bar_files(store) - before if by_arrow(file)]
+    folders = sorted(file.relative_to(store.bars_path).parts[3] for file in by_tasks)
+    assert folders == ["ticker=N1", "ticker=N2"]
+    assert_same_rows(store.bars(), [each for each in HISTORY if each["ticker"]] + arriving)
+    assert_described(store)

@@ -163,3 +163,16 @@ def test_a_commit_leaves_only_held_folders_to_sparks_writer(spark, tmp_path, by_
     assert folders == ["ticker=N1", "ticker=N2"]
     assert_same_rows(store.bars(), [each for each in HISTORY if each["ticker"]] + arriving)
     assert_described(store)
+
+
+def test_recovery_keeps_the_new_one_of_two_copies_that_tasks_wrote(spark, store):
+    store.import_bars(bars_table(spark, HISTORY))
+    again = bars_table(spark, HISTORY).where("ticker = 'A/B'")
+    again = again.selectExpr("*", f"{store.catalog_table.reserve_version()}L AS version")
+    write_partitions(again, store.bars_path, store.folder_levels, ["ts"], "append")
+    assert all(map(by_arrow, bar_files(store)))
+
+    with session_settings(spark, {MANY_FILES_SETTING: "2"}):
+        repaired = barloom.recover(store).where("repaired")
+    assert rows(repaired, "ticker", "rows_found", "rows") == [("A/B", 16, 8)]
+    assert_same_rows(store.bars(), HISTORY)

@@ -10,6 +10,7 @@ from barloom.plans.scratch import materialize
 from barloom.sources import files
 from barloom.sources.archives import BINARY_FILE_SCHEMA
 from barloom.sources.tables import empty_table
+from barloom.store import small_files
 from barloom.store.bar_store import BarStore
 from barloom.store.partitions import few_listing_tasks
 from barloom.store.periods import PERIOD
@@ -20,12 +21,16 @@ def file_census(store: BarStore) -> DataFrame:
     levels = f"{SERIES_SCHEMA}, {PERIOD} date" if store.by_period else SERIES_SCHEMA
     if not files.any_match(store.spark, f"{store.bars_path}/asset_type=*"):
         return empty_table(store.spark, f"{levels}, files bigint, bytes bigint")
-    reader = store.spark.read.format("binaryFile").schema(f"{BINARY_FILE_SCHEMA}, {levels}")
-    with few_listing_tasks(store.spark):
-        listed = reader.load(store.bars_path)
+    if root := small_files.crowded_root(store.spark, store.bars_path):
+        series = small_files.paths_at_depth(store.spark, root, len(SERIES))
+        listed = small_files.file_sizes(series, root, levels).withColumnRenamed("size", "file_size")
+    else:
+        reader = store.spark.read.format("binaryFile").schema(f"{BINARY_FILE_SCHEMA}, {levels}")
+        with few_listing_tasks(store.spark):
+            listed = reader.load(store.bars_path)
+        listed = listed.select(*store.folder_levels, "_metadata.file_size")
     return (
-        listed.select(*store.folder_levels, "_metadata.file_size")
-        .fillna("", SERIES)
+        listed.fillna("", SERIES)
         .groupBy(store.folder_levels)
         .agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
     )

@@ -106,6 +106,14 @@ def list_files(batches: Batches) -> Batches:
         yield pa.record_batch([pa.array(column) for column in zip(*some)], ["path", "size"])
 
 
+def label_files(batches: Batches, root: str, levels: list[str]) -> Batches:
+    """Each file's ``size``, with the text that its ``path`` states for each of ``levels``."""
+    for batch in filter(len, batches):
+        stated = _stated_levels(batch["path"].to_pylist(), root)
+        labels = {level: stated.get(level, pa.nulls(len(batch), pa.string())) for level in levels}
+        yield pa.record_batch({**labels, "size": batch["size"]})
+
+
 def read_files(batches: Batches, root: str, schema: pa.Schema, skip_broken: bool) -> Batches:
     """The rows of the file at each ``path``, with the values that its folders state."""
     paths, pieces, rows = [], [], 0

@@ -108,6 +108,15 @@ def list_files(paths: DataFrame) -> DataFrame:
     return paths.mapInArrow(_small_files.list_files, "path string, size bigint")
 
 
+def file_sizes(paths: DataFrame, root: str, levels: str) -> DataFrame:
+    """The ``size`` of every file below some ``paths``, and the values of a schema of ``levels``."""
+    fields = StructType.fromDDL(levels)
+    label = partial(_small_files.label_files, root=root, levels=fields.names)
+    as_text = ", ".join(f"{name} string" for name in fields.names)
+    labelled = list_files(paths).mapInArrow(label, f"{as_text}, size bigint")
+    return labelled.select(*(F.col(each.name).cast(each.dataType) for each in fields), "size")
+
+
 def read_if_small(paths: DataFrame, root: str, schema: str) -> DataFrame | None:
     """The rows of the files below some ``paths``, or None if those are large on average.
 

@@ -10,6 +10,7 @@ import pytest
 
 import barloom
 from barloom import BarStore
+from barloom.maintenance.compaction import file_census
 from barloom.plans.parquet import write_parquet
 from barloom.plans.scratch import written
 from barloom.plans.session import session_settings
@@ -176,3 +177,15 @@ def test_recovery_keeps_the_new_one_of_two_copies_that_tasks_wrote(spark, store)
         repaired = barloom.recover(store).where("repaired")
     assert rows(repaired, "ticker", "rows_found", "rows") == [("A/B", 16, 8)]
     assert_same_rows(store.bars(), HISTORY)
+
+
+def test_a_census_by_tasks_equals_that_of_sparks_listing(crowded):
+    file = january_of(crowded, "AA")
+    shutil.copyfile(file, file.with_name("again.parquet"))
+    shutil.copyfile(file, file.with_name("_hidden.parquet"))
+    census = file_census(crowded)
+    with session_settings(crowded.spark, {MANY_FILES_SETTING: "1000"}):
+        listed = file_census(crowded)
+    assert listed.inputFiles() and not census.inputFiles()
+    assert census.dtypes == listed.dtypes
+    assert_same_rows(census, listed)

@@ -29,7 +29,11 @@ def market_day(ts: Column | str = "ts") -> Column:
 
 def market_month(ts: Column | str = "ts") -> Column:
     """The first day of an instant's New York month."""
-    return F.trunc(market_day(ts), "month")
+    # New York is four to five hours behind UTC, so only one hour of a month needs the zone's rules.
+    as_daylight = F.unix_seconds(ts) + (STANDARD_OFFSET + HOUR)
+    day = F.date_from_unix_date(F.floor(as_daylight / DAY).cast("int"))
+    in_doubt = (F.pmod(as_daylight, F.lit(DAY)) < HOUR) & (F.dayofmonth(day) == 1)
+    return F.trunc(F.when(in_doubt, market_day(ts)).otherwise(day), "month")
 
 
 def second_of_day(ts: Column | str = "ts") -> Column:

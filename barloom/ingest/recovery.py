@@ -14,6 +14,7 @@ from barloom.store import digests
 from barloom.store.bar_store import BarStore
 
 _COPY = [*SPAN, "delivery_id", "version"]
+_DOUBLED = "copies > 1 AND NOT restored"
 
 
 def catalog_faults(store: BarStore) -> DataFrame:
@@ -43,6 +44,9 @@ def recover(store: BarStore) -> DataFrame:
     short is rolled back. A commit that failed midway is finished from its staging folder, which
     also brings back a series whose folder it had already dropped. Safe to run at any time.
 
+    One pass over the store measures every copy, for the choice and for the new catalog alike. Only
+    the series with several copies are read a second time.
+
     A store with periods takes no commit on top of a failed one, so that one is just written again.
 
     Returns per series the ``rows_found`` before, its span after, and whether it was ``repaired``:
@@ -53,6 +57,7 @@ def recover(store: BarStore) -> DataFrame:
         return _recover_periods(store)
     published = store.catalog_table.current_version()
     stored, failed = store.bars_with_origin(), store.failed_commits()
+    months = materialize(digests.month_digests(stored, "version"))
     staged = empty_table(store.spark, stored.schema)
     for version, left_over in failed.items():
         staged = staged.unionByName(left_over.bars().withColumn("version", F.lit(version)))
@@ -64,7 +69,7 @@ def recover(store: BarStore) -> DataFrame:
            found IS NULL AND spare.last_ts >= held_last_ts),
         false)"""
     series = materialize(
-        _best_copies(stored)
+        _best_copies(months)
         .join(spares, SERIES, "full")
         .join(store.catalog().selectExpr(*SERIES, "last_ts AS held_last_ts"), SERIES, "full")
         .withColumn("restored", F.expr(restored))
@@ -72,14 +77,16 @@ def recover(store: BarStore) -> DataFrame:
         .where("kept IS NOT NULL OR held_last_ts IS NOT NULL")
     )
 
-    def kept_of(bars: DataFrame, which: str) -> DataFrame:
+    def kept_of(rows: DataFrame, which: str) -> DataFrame:
         kept = series.where(which).selectExpr(*SERIES, "oldest", "kept.version AS kept")
-        return lookup_join(bars, kept, SERIES, "left_semi", F.expr("nvl(version, oldest) = kept"))
+        return lookup_join(rows, kept, SERIES, "left_semi", F.expr("nvl(version, oldest) = kept"))
 
+    doubled = kept_of(store.bars_with_origin(series.where(_DOUBLED)), _DOUBLED)
+    brought_back = kept_of(staged, "restored")
+    kept_months = digests.rolled_up(kept_of(months, "NOT restored"), digests.MONTH)
     with store.staging() as staging:
-        doubled = kept_of(stored, "copies > 1 AND NOT restored")
-        staging.hold(doubled.unionByName(kept_of(staged, "restored")))
-        store.remeasure(staging)
+        staging.hold(doubled.unionByName(brought_back))
+        store.remeasure(staging, kept_months.unionByName(digests.month_digests(brought_back)))
     for left_over in failed.values():
         left_over.retire()
     return series.selectExpr(
@@ -112,11 +119,11 @@ def _copies(rows: DataFrame, totals: list[Column]) -> DataFrame:
     return rows.groupBy(*SERIES, "version").agg(*totals, F.max("delivery_id").alias("delivery_id"))
 
 
-def _best_copies(stored: DataFrame) -> DataFrame:
+def _best_copies(months: DataFrame) -> DataFrame:
     """For each stored series, the copy ``found`` best. Appended bars belong to the ``oldest``."""
     in_series = Window.partitionBy(*SERIES)
     version = F.coalesce("version", F.min("version").over(in_series), F.lit(0))
-    copies = _copies(_copies(stored, span()).withColumn("version", version), merged_span())
+    copies = _copies(_copies(months, merged_span()).withColumn("version", version), merged_span())
     oldest = {f"held_{name}": F.first(name).over(in_series.orderBy("version")) for name in SPAN}
     usable_version = F.expr(f"if({IS_CONFLICT}, NULL, version)")
     return (

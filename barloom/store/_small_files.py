@@ -17,6 +17,10 @@ from barloom.sources._folders import partition_folder, partition_values
 
 Batches = Iterator[pa.RecordBatch]
 
+# The column of the levels that have none of their own, parted by what no folder's name can hold.
+JOINED = "_levels"
+SEPARATOR = "\0"
+
 _BATCHES_PER_ROW_GROUP = 50
 _BATCH_ROWS = 20_000
 _FILES_PER_BATCH = 500
@@ -177,14 +181,25 @@ def _folder_names(keys: pa.RecordBatch) -> list[str]:
 
 def _runs(batches: Batches, levels: list[str]) -> Iterator[tuple[str, pa.RecordBatch]]:
     for batch in filter(len, batches):
-        keys, rows = batch.select(levels), batch.drop_columns(levels)
+        names = [name for name in (JOINED, *levels) if name in batch.schema.names]
+        keys, rows = batch.select(names), batch.drop_columns(names)
         changes = [pc.run_end_encode(column).run_ends.to_numpy() for column in keys.columns]
         ends = np.unique(np.concatenate(changes)).tolist()
         starts = [0, *ends[:-1]]
-        for folder, start, end in zip(_folder_names(keys.take(starts)), starts, ends):
+        folders = _folder_names(_parted(keys.take(starts), levels))
+        for folder, start, end in zip(folders, starts, ends):
             yield folder, rows.slice(start, end - start)
 
 
+def _parted(keys: pa.RecordBatch, levels: list[str]) -> pa.RecordBatch:
+    """Keys with a column for each of ``levels``, those that came ``JOINED`` included."""
+    if joined := [level for level in levels if level not in keys.schema.names]:
+        values = (text.split(SEPARATOR) for text in keys[JOINED].to_pylist())
+        for level, *column in zip(joined, *values, strict=True):
+            keys = keys.append_column(level, pa.array(column, pa.string()))
+    return keys.select(levels)
+
+
 def _write_file(path: str, batches: Batches) -> None:
     group = list(islice(batches, _BATCHES_PER_ROW_GROUP))
     schema = pa.schema([field.with_nullable(True) for field in group[0].schema])

@@ -342,13 +342,24 @@ class BarStore:
         )
         self.catalog_table.publish(version)
 
-    def remeasure(self, repairs: Staging | None = None) -> None:
-        """Publish spans and digests measured from all bars, after putting ``repairs`` in place."""
+    def remeasure(self, repairs: Staging | None = None, months: DataFrame | None = None) -> None:
+        """Publish spans and digests measured from all bars, after putting ``repairs`` in place.
+
+        A caller that has just measured every bar gives the ``months`` of the repaired store, which
+        is then not read again.
+        """
+
+        def repair() -> None:
+            if repairs is not None:
+                repairs.seal(version)
+                self._replace(repairs.bars(), repairs.folders(), version)
+
         version = self.catalog_table.reserve_version()
-        if repairs is not None:
-            repairs.seal(version)
-            self._replace(repairs.bars(), repairs.folders(), version)
-        self._describe(version, digests.month_digests(self._scan()))
+        if months is None:
+            repair()
+            self._describe(version, digests.month_digests(self._scan()))
+        else:
+            run_together(self.spark, repair, lambda: self._describe(version, months))
         self.catalog_table.publish(version)
 
     def finish_failed_commits(self) -> None:

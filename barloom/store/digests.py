@@ -17,10 +17,10 @@ NODE_SCHEMA = f"{SERIES_SCHEMA}, {SPAN_SCHEMA}, delivery_id bigint, digest decim
 LEAF_SCHEMA = f"{NODE_SCHEMA}, month date"
 
 
-def month_digests(bars: DataFrame) -> DataFrame:
+def month_digests(bars: DataFrame, *also_by: str) -> DataFrame:
     """The leaves of some bars: each month's span, highest ``delivery_id`` and ``digest``."""
     hashed = bars.withColumn("_hash", _bar_hash())
-    return hashed.groupBy(*SERIES, market_month().alias("month")).agg(
+    return hashed.groupBy(*SERIES, market_month().alias("month"), *also_by).agg(
         *span(),
         F.max("delivery_id").alias("delivery_id"),
         _exact_sum("_hash").alias("digest"),

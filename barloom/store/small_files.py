@@ -13,7 +13,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from barloom.plans.scratch import has_scratch_space, materialize_with, written
 from barloom.plans.session import session_settings
@@ -43,8 +43,9 @@ def add_files(rows: DataFrame, root: str, levels: list[str], order: list[str]) -
     """
     spark = rows.sparkSession
     umask, cores = files.umask(spark), spark.sparkContext.defaultParallelism
+    rows, keys = _with_texts_joined(rows, levels)
     # One number sorts faster than the levels, the first of which tell few rows apart.
-    dealt = rows.hint("rebalance", *levels).withColumn("_folder", F.xxhash64(*levels))
+    dealt = rows.hint("rebalance", *keys).withColumn("_folder", F.xxhash64(*keys))
     arranged = dealt.sortWithinPartitions("_folder", *order).drop("_folder")
     with files.WorkFolder(spark, f"file:{root}/{DRAFTS}", lazily=True) as folder:
         local = folder.removeprefix("file:")
@@ -141,3 +142,15 @@ def read_if_small(paths: DataFrame, root: str, schema: str) -> DataFrame | None:
     # Spark would take the rows to be as few as the paths, and broadcast them in a join. The size of
     # an RDD is unknown to it, and so is that of this union.
     return rows.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), fields))
+
+
+def _with_texts_joined(rows: DataFrame, levels: list[str]) -> tuple[DataFrame, list[str]]:
+    """Rows with one column for all their text levels, and the columns that now name a folder.
+
+    The shuffle, the sort and Arrow each copy every text, at a cost per text more than per byte.
+    """
+    texts = [level for level in levels if rows.schema[level].dataType == StringType()]
+    values = (F.coalesce(level, F.lit("")) for level in texts)
+    joined = rows.withColumn(_small_files.JOINED, F.concat_ws(_small_files.SEPARATOR, *values))
+    others = [level for level in levels if level not in texts]
+    return joined.drop(*texts), [_small_files.JOINED, *others]

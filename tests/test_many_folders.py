@@ -67,6 +67,12 @@ def test_tasks_write_a_new_table_in_the_layout_of_sparks_writer(spark, tmp_path)
         write_partitions(table, str(own), levels, ["ts"], "errorifexists")
 
 
+def test_a_level_that_can_name_no_folder_fails_the_write_and_is_not_misfiled(spark, store):
+    with pytest.raises(Exception, match="ValueError"):
+        store.import_bars(bars_table(spark, [bar("2024-01-02 10:00", ticker="A\0B")]))
+    assert store.bars().isEmpty()
+
+
 def test_repeated_attempts_leave_each_row_once_with_the_permissions_asked_for(tmp_path):
     def attempt() -> list[pa.RecordBatch]:
         batches = [pa.record_batch({"id": [number], "key": ["a"]}) for number in range(120)]

@@ -62,6 +62,13 @@ def admit(copies: DataFrame, catalog: DataFrame, on_conflict: str = "refuse") ->
     return assessed.drop("clashes")
 
 
+def with_winners(copies: DataFrame) -> DataFrame:
+    """Mark the copy that ``wins``: of each series, the last ``accepted`` one among those given."""
+    position = F.when(F.col("accepted"), F.col("position"))
+    last_accepted = F.max_by("delivery_id", position).over(ticker_window(*SERIES))
+    return copies.withColumn("wins", last_accepted.eqNullSafe(F.col("delivery_id")))
+
+
 def _settled(copies: DataFrame) -> DataFrame:
     """Find the verdicts of all deliveries at once, starting from the conflicts with the catalog.
 
@@ -106,7 +113,5 @@ def _at_their_turn(copies: DataFrame) -> DataFrame:
         held: F.coalesce(F.last(if_accepted(name), ignorenulls=True).over(earlier), held)
         for name, held in zip(SPAN, HELD_SPAN)
     }
-    last_accepted = F.max_by("delivery_id", if_accepted("position")).over(ticker_window(*SERIES))
-    wins = last_accepted.eqNullSafe(F.col("delivery_id"))
-    weighed = copies.withColumns({**held_span, "clashes": clashes.eqNullSafe(True), "wins": wins})
-    return weighed.withColumn("status", span_status())
+    weighed = copies.withColumns({**held_span, "clashes": clashes.eqNullSafe(True)})
+    return with_winners(weighed).withColumn("status", span_status())

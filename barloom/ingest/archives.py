@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from barloom import errors
 from barloom.ingest import logs
-from barloom.ingest.admission import admit
+from barloom.ingest.admission import admit, with_winners
 from barloom.ingest.batches import commit_accepted
 from barloom.model import SERIES, SPAN
+from barloom.plans.joins import lookup_join
 from barloom.plans.scratch import materialize
 from barloom.sources import payloads
 from barloom.sources.requests import (
@@ -44,8 +45,9 @@ def file_archives(
 ) -> DataFrame:
     """File a table of archives, with the result of taking them one at a time by ``order_by``.
 
-    All are unzipped and parsed together into a staging table, weighed by their spans and committed
-    in one write, so the cost follows the bytes and not the number of archives.
+    All are unzipped and checked together, weighed by their spans and committed in one write, so the
+    cost follows the bytes and not the number of archives. Every line is checked, but a sound copy
+    that is refused or superseded is never turned into bars.
 
     Returns each archive's ``outcome``: ``not_offered``, ``unreadable``, ``damaged``, ``conflict``
     or ``filed``, the last with its ``tickers`` and ``rows``. With ``stop_at_refusal``, those after
@@ -58,9 +60,10 @@ def file_archives(
             "offered": ~is_restated_increment(),
         }
     )
-    parsed = payloads.parse_archives(archives.where("offered"), _DELIVERY)
+    blocks = materialize(payloads.payload_blocks(archives.where("offered"), _DELIVERY))
+    parsed = payloads.parse_blocks(blocks)
     deliveries = archives.select(*_DELIVERY, "offered")
-    return _file_parsed(store, deliveries, parsed, on_conflict, stop_at_refusal)
+    return _file_parsed(store, deliveries, parsed, on_conflict, stop_at_refusal, blocks)
 
 
 def file_unzipped(store: BarStore, lines: DataFrame, *, on_conflict: str = "refuse") -> DataFrame:
@@ -119,10 +122,15 @@ def _file_parsed(
     parsed: DataFrame,
     on_conflict: str,
     stop_at_refusal: bool,
+    blocks: DataFrame | None = None,
 ) -> DataFrame:
-    """Stage the parsed lines, give each delivery its outcome, and commit the accepted series."""
+    """Stage the parsed lines, give each delivery its outcome, and commit the accepted series.
+
+    Given the ``blocks`` that the lines come from, it weighs first and stages only what is needed.
+    """
     with store.staging() as staging:
-        parsed = staging.hold(parsed)
+        if blocks is None:
+            parsed = staging.hold(parsed)
         copies = materialize(_inspect_copies(parsed))
         faulty = F.bool_or("damaged").over(Window.partitionBy("delivery_id"))
         sound = copies.withColumn("faulty", faulty).where("rows > 0 AND NOT faulty")
@@ -132,11 +140,16 @@ def _file_parsed(
         reached = F.lit(True)
         if stop_at_refusal and (stop := first_refusal(outcomes)) is not None:
             reached = F.col("position") <= stop
+            # A copy behind the stop is not filed, so it supersedes none before it.
+            verdicts = with_winners(verdicts.where(reached))
+        if blocks is not None:
+            needed = _blocks_to_stage(blocks, copies.where(reached), verdicts)
+            parsed = staging.hold(payloads.parse_blocks(needed))
         reports = {
             logs.OUTCOMES: outcomes.where(reached),
             logs.DAMAGE: payloads.damage(parsed.where(reached)),
         }
-        commit_accepted(store, staging, verdicts.where(reached), reports)
+        commit_accepted(store, staging, verdicts, reports)
 
     logged = store.catalog_table.latest_log(logs.OUTCOMES, outcomes.schema.toDDL())
     unreached = deliveries.where(~reached).selectExpr(
@@ -145,6 +158,15 @@ def _file_parsed(
     return logged.unionByName(unreached, allowMissingColumns=True)
 
 
+def _blocks_to_stage(blocks: DataFrame, copies: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The blocks of the copies that go into the store, and of those with damage to log."""
+    # A payload that names no ticker is damage too, and a null would match nothing.
+    key, named = ["delivery_id", "named"], F.expr("nvl(ticker, '')")
+    needed = verdicts.where("wins").unionByName(copies.where("damaged"), allowMissingColumns=True)
+    needed = needed.withColumn("named", named).select(key)
+    return lookup_join(blocks.withColumn("named", named), needed, key, "left_semi").drop("named")
+
+
 def _inspect_copies(parsed: DataFrame) -> DataFrame:
     """The span and faults of every ticker in every archive."""
     return parsed.groupBy(*_DELIVERY, *SERIES).agg(

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from barloom.operators.bundles import Bundle, bundle_plan, plan_status
 from barloom.plans.joins import lookup_join
 from barloom.plans.ranks import with_rank
 from barloom.plans.scratch import materialize, materialize_with
+from barloom.plans.session import run_together
 from barloom.sources import files
 from barloom.sources.metafiles import EVENT_LAYOUTS
 from barloom.sources.tables import empty_table
@@ -141,14 +143,21 @@ def _sweep_side_tables(store: BarStore, bundles: DataFrame, served: DataFrame |
         bundle_plan(bundles).where(F.col("kind").isin(*EVENT_LAYOUTS)).select("bundle_id", *table),
         F.collect_set(F.struct(*table)),
     )
+    kinds, loaded = sorted({each.kind for each in tables}), {}
+
+    def load_kind(kind: str) -> None:
+        wanted = F.col("asset_type").isin([each.asset_type for each in tables if each.kind == kind])
+        load = load_events if "line" in served.columns else load_served
+        loaded[kind] = load(store, served.where(wanted), kind)
+
+    if served is not None and kinds:
+        run_together(store.spark, *(partial(load_kind, kind) for kind in kinds))
+
     tried, held = (empty_table(store.spark, schema) for schema in (_TRIED_SCHEMA, _HELD_SCHEMA))
-    for kind in sorted({each.kind for each in tables}):
+    for kind in kinds:
         layout, by_table = EVENT_LAYOUTS[kind], ["asset_type", F.lit(kind)]
-        if served is not None:
-            asset_types = [each.asset_type for each in tables if each.kind == kind]
-            wanted = F.col("asset_type").isin(asset_types)
-            load = load_events if "line" in served.columns else load_served
-            verdicts = load(store, served.where(wanted), kind).groupBy(*by_table)
+        if kind in loaded:
+            verdicts = loaded[kind].groupBy(*by_table)
             filed_on = F.expr("max(if(status = 'loaded', served_on, NULL))")
             refused = F.expr("count_if(status IN ('damaged', 'empty'))")
             tried = tried.union(verdicts.agg(filed_on, refused))

@@ -7,7 +7,7 @@ import struct
 import uuid
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from itertools import chain
 from typing import BinaryIO, TextIO
 from urllib.parse import quote
@@ -89,6 +89,7 @@ def unzip_batches(
     block_chars: int,
     with_text: bool,
     or_bare: bool,
+    plain_lines: Mapping[int, str] | None = None,
 ) -> Iterator[pa.RecordBatch]:
     """Turn rows that hold a zip, or name a byte range of one, into rows of ``BLOCK_FIELDS``."""
     for batch in batches:
@@ -100,17 +101,30 @@ def unzip_batches(
                     sources.append(index)
                     blocks.append(block if with_text else {**block, "text": ""})
                 if len(blocks) == _BLOCKS_PER_BATCH:
-                    yield _beside(batch.select(keep).take(sources), blocks)
+                    yield _beside(batch.select(keep).take(sources), blocks, plain_lines)
                     sources, blocks = [], []
         if blocks:
-            yield _beside(batch.select(keep).take(sources), blocks)
+            yield _beside(batch.select(keep).take(sources), blocks, plain_lines)
 
 
-def _beside(kept: pa.RecordBatch, blocks: list[dict]) -> pa.RecordBatch:
+def _beside(
+    kept: pa.RecordBatch, blocks: list[dict], plain_lines: Mapping[int, str] | None
+) -> pa.RecordBatch:
     added = pa.RecordBatch.from_pylist(blocks, BLOCK_FIELDS)
+    if plain_lines:
+        added = added.append_column("plain", _are_plain(added, plain_lines))
     return pa.record_batch(kept.columns + added.columns, kept.schema.names + added.schema.names)
 
 
+def _are_plain(blocks: pa.RecordBatch, plain_lines: Mapping[int, str]) -> pa.Array:
+    """True for a block whose every line is empty or matches the pattern for its width."""
+    plain = pa.repeat(False, len(blocks))
+    for width, line in plain_lines.items():
+        matched = pc.match_substring_regex(blocks["text"], rf"\A(?:(?:{line})?\n)*(?:{line})?\z")
+        plain = pc.if_else(pc.equal(blocks["width"], width), matched, plain)
+    return plain.fill_null(False)
+
+
 def _archive_blocks(archive: dict, block_chars: int, or_bare: bool) -> Iterator[dict]:
     in_memory = archive.get("path") is None
     # A failing disk or network is no verdict on the archive: the task fails and is tried again.

@@ -2,14 +2,14 @@
 
 A table of archives has a row per zip, which it holds in ``content`` or points to with ``path`` and
 ``size``. Either way, archives and the members of a large one are shared out among tasks, by byte
-range. Python only inflates. The text is shuffled in blocks of about a megabyte before Spark splits
-and parses it, so one huge archive or member keeps the whole cluster busy rather than one core.
+range. Python only inflates and screens the text. It is shuffled in blocks of about a megabyte
+before Spark splits and parses it, so one huge archive or member keeps the whole cluster busy.
 
 Content that spans several byte ranges is first written once to the shared folder. Its tasks then
 read their own members from there, and none is sent a copy of the whole.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
@@ -77,6 +77,7 @@ def unzip(
     *,
     with_text: bool = True,
     or_bare: bool = False,
+    plain_lines: Mapping[int, str] | None = None,
     block_chars: int = 1 << 20,
     split_bytes: int = 64 << 20,
 ) -> DataFrame:
@@ -87,6 +88,9 @@ def unzip(
     block starting at line 1. Content that is no intact zip ends with a row that has an ``error``.
     With ``or_bare``, content that does not begin like a zip is read as one member without a name.
     Its blocks keep their line endings, and ``first_line_no`` counts bytes there.
+
+    ``plain_lines`` gives an RE2 pattern for some widths. A block is then marked ``plain`` if each
+    of its lines is empty or matches the pattern for its archive's width.
     """
     keep = list(keep)
     if "content" in archives.columns:
@@ -99,6 +103,9 @@ def unzip(
         [*(work.schema[name] for name in keep), *from_arrow_schema(_unzip.BLOCK_FIELDS)]
     )
     options = {"block_chars": block_chars, "with_text": with_text, "or_bare": or_bare}
+    if plain_lines:
+        schema.add("plain", "boolean")
+        options["plain_lines"] = plain_lines
     return work.mapInArrow(partial(_unzip.unzip_batches, keep=keep, **options), schema)
 
 

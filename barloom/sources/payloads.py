@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import HOUR, has_clock_change, localize, utc_offset, wall_seconds
@@ -30,6 +30,12 @@ _FIELD_COUNT = "octet_length(line) - octet_length(replace(line, ',')) + 1"
 _LINE_PATTERNS = {
     width: STAMP + f",(?:{DECIMAL})?+" * 4 + f",(?:{WHOLE})?+" * (width - 5) for width in (5, 6, 7)
 }
+# The usual forms among those lines. RE2 checks a whole block of them for a fraction of the cost.
+_PLAIN_STAMP = r"[1-9]\d{3}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)?"
+_PLAIN_LINES = {
+    width: _PLAIN_STAMP + r",(?:-?\d+(?:\.\d*)?)?" * 4 + r",(?:-?\d{1,18})?" * (width - 5)
+    for width in _LINE_PATTERNS
+}
 
 
 def parse_deliveries(lines: DataFrame) -> DataFrame:
@@ -66,14 +72,25 @@ def parse_archives(archives: DataFrame, keep: Sequence[str]) -> DataFrame:
     with a blank or is empty, and, with the reason ``unreadable``, content that is no intact zip.
     Only damage keeps its ``member`` and ``line_no``.
     """
-    blocks = unzip(archives, [*keep, *BAR_TYPE]).drop("bytes")
-    lines = block_lines(blocks.where(F.col("error").isNotNull() | is_payload(F.col("member"))))
+    return parse_blocks(payload_blocks(archives, keep))
+
+
+def payload_blocks(archives: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The blocks of text in archives' payloads, each with its ``ticker``, and any ``error``."""
+    member = F.col("member")
+    blocks = unzip(archives, [*keep, *BAR_TYPE], plain_lines=_PLAIN_LINES).drop("bytes")
+    blocks = blocks.where(F.col("error").isNotNull() | is_payload(member))
+    return blocks.withColumn("ticker", payload_ticker(member))
+
+
+def parse_blocks(blocks: DataFrame) -> DataFrame:
+    """Parse some or all ``payload_blocks`` into the rows of ``parse_archives``."""
     line = F.col("line")
-    lines = lines.withColumn("line", F.when(~is_blank(line), line))
-    parsed = parse_lines(lines.where("line_no = 1 OR line IS NOT NULL"))
+    lines = block_lines(blocks).withColumn("line", F.when(~is_blank(line), line))
+    parsed = _parse(lines.where("line_no = 1 OR line IS NOT NULL"), F.col("plain"))
     place = {name: F.expr(f"nvl2(reason, {name}, NULL)") for name in ("member", "line_no")}
     reason = F.expr("nvl2(error, 'unreadable', reason)")
-    return parsed.withColumns({**place, "reason": reason}).drop("error")
+    return parsed.withColumns({**place, "reason": reason}).drop("error", "plain")
 
 
 def damage(parsed: DataFrame) -> DataFrame:
@@ -117,9 +134,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     A sound line costs one pattern match; only the others are looked at field by field.
     """
+    return _parse(lines.withColumn("ticker", payload_ticker(F.col("member"))), F.lit(False))
+
+
+def _parse(lines: DataFrame, screened: Column) -> DataFrame:
+    """Parse lines that have their ``ticker``. Those ``screened`` are known to be well formed."""
     line, width, wall = F.col("line"), F.col("width"), F.col("wall")
     stamp = F.substring_index(line, ",", 1)
-    well_formed = F.coalesce(
+    well_formed = screened | F.coalesce(
         *(F.when(width == count, matches(line, shape)) for count, shape in _LINE_PATTERNS.items())
     )
     reason = (
@@ -134,8 +156,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         for place, name in enumerate(VALUES, start=1)
     }
     return (
-        lines.withColumn("ticker", payload_ticker(F.col("member")))
-        .withColumn("wall", F.when(well_formed, stamp_seconds(stamp)))
+        lines.withColumn("wall", F.when(well_formed, stamp_seconds(stamp)))
         .withColumn("fields", F.split(line, ","))
         .withColumns({"reason": reason, "ts": localize(wall, F.col("asset_type")), **values})
         .withColumn("line", F.expr("nvl2(reason, line, NULL)"))

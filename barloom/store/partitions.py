@@ -11,7 +11,7 @@ from barloom.model import BAR_COLUMNS, BAR_SCHEMA
 from barloom.plans.joins import lookup_join
 from barloom.plans.parquet import VERIFY_PAGE_CHECKSUMS, write_parquet
 from barloom.plans.scratch import materialize_with
-from barloom.plans.session import session_settings
+from barloom.plans.session import run_together, session_settings
 from barloom.sources import files
 from barloom.sources.tables import empty_table
 from barloom.store import small_files
@@ -45,8 +45,11 @@ def write_partitions(
             # Only Spark's writer may drop held files. A new folder has none, and can do without it.
             held = lookup_join(rows, new, folders, "left_anti")
             added = lookup_join(rows, new, folders, "left_semi")
-            _write_through_hadoop(held, path, folders, order, mode)
-            small_files.add_files(added, root, folders, order)
+            run_together(
+                spark,
+                lambda: _write_through_hadoop(held, path, folders, order, mode),
+                lambda: small_files.add_files(added, root, folders, order),
+            )
         else:
             _write_through_hadoop(rows, path, folders, order, mode)
 
